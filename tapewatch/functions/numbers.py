@@ -43,8 +43,11 @@ def from_ticks(ticks: Column) -> Column:
 
 
 def six_decimals(value: Column) -> Column:
-    """Plain text with six decimals, rounded from the double's exact binary value."""
-    return F.replace(F.format_number(value, 6), F.lit(","))
+    """A value of 0 or more as plain text with six decimals, rounded from its exact binary value."""
+    # Formatting keeps 17 digits, so the fraction of a large value is formatted by itself.
+    whole = F.floor(value)
+    in_two_parts = F.concat(whole.cast("string"), F.substring(F.format_number(value - whole, 6), 2, 7))
+    return F.when(value.between(2**33, 2**62), in_two_parts).otherwise(F.replace(F.format_number(value, 6), F.lit(",")))
 
 
 def ratio(part: Column, whole: Column) -> Column:

@@ -16,12 +16,28 @@ from tapewatch.operators.matrix import BOOK_FEATURES, file_shapes, oriented_samp
 from tapewatch.operators.metrics import label_counts
 from tapewatch.operators.ranges import numbered
 from tapewatch.sources.feature_csv import write_feature_csv
+from tapewatch.sources.loose_files import read_matrix_files, read_replay_files, write_replay_files
 from tapewatch.sources.replays import replay_entries, replay_events, to_documents
 from tapewatch.sources.storage import checkpoint, replace_json, replace_table
 from tapewatch.sources.tables import MATRIX_LINES, REPLAY_FILES
 from tapewatch.sources.wire import EVENT_FIELDS, INJECTED_FIELDS
 
 
+def import_matrices(spark: SparkSession, files_path: str, lines_path: str) -> None:
+    """Load plain matrix files into a new table of lines."""
+    read_matrix_files(spark, files_path).write.parquet(lines_path)
+
+
+def import_replays(spark: SparkSession, files_path: str, replays_path: str) -> None:
+    """Load plain replay files into a new table of replays."""
+    read_replay_files(spark, files_path).write.parquet(replays_path)
+
+
+def export_replays(spark: SparkSession, replays_path: str, files_path: str) -> None:
+    """Write a table of replays out as plain JSON files, into a new folder."""
+    write_replay_files(REPLAY_FILES.read(spark, replays_path), files_path)
+
+
 def convert_matrices(
     spark: SparkSession, lines_path: str, output_dir: str, start: int = 0, max_rows: int | None = None
 ) -> DataFrame:

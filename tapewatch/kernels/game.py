@@ -145,7 +145,7 @@ class Noise:
         self.prices, self.placed = np.zeros(lots.shape, np.int64), np.zeros(lots.shape, bool)
         for turn, bid in enumerate(is_bid):
             best = np.where(bid, self.best_bid, self.best_ask)
-            anchor = (best.view(np.uint64) + np.uint64(TICK_ORIGIN)) / TICKS_PER_UNIT
+            anchor = _as_double(best)
             low, high = (
                 np.where(np.abs(best) == _NO_RANK, np.where(bid, *fixed), anchor * np.where(bid, *relative))
                 for relative, fixed in zip(zip(BID_BAND, ASK_BAND), zip(EMPTY_BID_BAND, EMPTY_ASK_BAND))
@@ -167,6 +167,16 @@ class Noise:
         return pa.ListArray.from_arrays(offsets, self.prices.T[self.placed.T])
 
 
+def _as_double(ticks):
+    """The double nearest to each price. Huge ones are split first, or they would be rounded twice."""
+    from_zero = ticks.view(np.uint64) + np.uint64(TICK_ORIGIN)
+    price = from_zero / TICKS_PER_UNIT
+    huge = from_zero > 2**53
+    whole, fraction = np.divmod(from_zero[huge], TICKS_PER_UNIT)
+    price[huge] = whole + fraction / TICKS_PER_UNIT
+    return price
+
+
 def _nearest_tenth(price):
     """Ticks of the price rounded to one decimal, as judged by the double's exact value."""
     tenths = price * 8 + price * 2

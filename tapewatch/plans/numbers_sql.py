@@ -1,0 +1,13 @@
+"""DuckDB SQL for numbers in text and for prices, shared by the other ``*_sql`` modules."""
+
+
+def number(text: str, padding: str = " ") -> str:
+    """ASCII decimal text as a finite double, else null."""
+    pattern = rf"{padding}*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?{padding}*"
+    value = f"try_cast({text} AS DOUBLE)"
+    return f"CASE WHEN regexp_full_match({text}, '{pattern}') AND isfinite({value}) THEN {value} END"
+
+
+def price(value: str) -> str:
+    """A double or its text, rounded half up to eight places."""
+    return f"try_cast(round(try_cast(trim({value}::VARCHAR) AS DECIMAL(38, 24)), 8) AS DECIMAL(20, 8))"
