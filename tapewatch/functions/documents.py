@@ -7,21 +7,21 @@ a null one, and the number 1 as against the string "1".
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tapewatch.functions.arrays import let
 
-
-def parse_document(text: Column) -> Column:
-    """The text as a variant, or null unless it is exactly one JSON value with distinct keys.
+def sealed_parse(text: Column) -> Column:
+    """The first half of a strict parse; hand the result, computed once, to ``unsealed``.
 
     Spark's parser stops after the first value and ignores what follows. So the text is parsed
     inside an array, followed by its own hash, which must come back as the second of two items.
     """
-    seal = F.xxhash64(text)
-    sealed = F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]"))
-    return let(
-        items(F.try_parse_json(sealed)),
-        lambda found: F.when((F.size(found) == 2) & (F.get(found, 1).try_cast("long") == seal), F.get(found, 0)),
-    )
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), F.xxhash64(text).cast("string"), F.lit("]")))
+
+
+def unsealed(sealed: Column, text: Column) -> Column:
+    """The text as a variant, or null unless it is exactly one JSON value with distinct keys."""
+    intact = F.try_variant_get(sealed, "$[1]", "bigint") == F.xxhash64(text)
+    only_one = F.try_variant_get(sealed, "$[2]", "variant").isNull()
+    return F.when(intact & only_one, F.try_variant_get(sealed, "$[0]", "variant"))
 
 
 def member(document: Column, key: str, as_type: str = "variant") -> Column:

@@ -3,15 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tapewatch.functions.numbers import (
-    PRICE_LIMIT,
-    TICK_ORIGIN,
-    TICKS_PER_UNIT,
-    decimal_value,
-    parse_number,
-    to_price,
-    to_ticks,
-)
+from tapewatch.functions.numbers import PRICE_LIMIT, decimal_value, parse_number, to_price
 
 LOTS_PER_UNIT = 100
 QUANTITY_LIMIT = 1e11
@@ -39,25 +31,6 @@ def entry_lots(parsed: Column) -> Column:
     return F.greatest(F.rint(parsed["quantity"] * LOTS_PER_UNIT), F.lit(0.0)).cast("long")
 
 
-def _entry_ticks(parsed: Column) -> Column:
-    # Doubles give the exact tick unless the price is huge or near a rounding boundary.
-    scaled = parsed["price"] * TICKS_PER_UNIT
-    nearest = F.rint(scaled)
-    return F.when(
-        (scaled < 1e15) & (F.abs(scaled - nearest) < 0.25), nearest.cast("long") - TICK_ORIGIN
-    ).otherwise(to_ticks(to_price(parsed["text"])))
-
-
-def pack_entries(side: Column) -> Column:
-    """A side's usable entries as one flat array of ticks, lots, ticks, lots and so on.
-
-    This is a fraction of the text's size in a shuffle, and reaches a task as a single buffer.
-    """
-    usable = F.filter(F.transform(side, parse_entry), is_usable)
-    packed = F.flatten(F.transform(usable, lambda entry: F.array(_entry_ticks(entry), entry_lots(entry))))
-    return F.coalesce(packed, F.array().cast("array<bigint>"))
-
-
 def mean_quantity(side: Column) -> Column:
     """The mean of a side's positive quantities, or 1 if it has none."""
     quantities = F.filter(F.transform(side, lambda entry: parse_number(F.get(entry, 1))), lambda q: q > 0)

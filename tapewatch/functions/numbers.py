@@ -13,7 +13,7 @@ PRICE_LIMIT = 1e11
 TICKS_PER_UNIT = 10**8
 TICK_ORIGIN = 5 * 10**18
 
-_DECIMAL_TEXT = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
+DECIMAL_TEXT = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
 
 
 def decimal_value(text: Column, padding: str = " ") -> Column:
@@ -21,7 +21,7 @@ def decimal_value(text: Column, padding: str = " ") -> Column:
 
     A plain cast would also accept ``NaN``, ``inf``, ``1f`` and hexadecimal.
     """
-    return F.when(text.rlike(rf"\A{padding}*+{_DECIMAL_TEXT}{padding}*+\z"), text.cast("double"))
+    return F.when(text.rlike(rf"\A{padding}*+{DECIMAL_TEXT}{padding}*+\z"), text.cast("double"))
 
 
 def parse_number(text: Column, padding: str = " ") -> Column:
@@ -38,16 +38,30 @@ def to_ticks(price: Column) -> Column:
     return (price * TICKS_PER_UNIT - TICK_ORIGIN).cast("long")
 
 
+def double_to_ticks(value: Column) -> Column:
+    """``to_ticks(to_price(value))``, without decimals unless the price is huge or hard to round."""
+    scaled = value * TICKS_PER_UNIT
+    nearest = F.rint(scaled)
+    is_clear_cut = (scaled < 1e15) & (F.abs(scaled - nearest) < 0.25)
+    return F.when(is_clear_cut, nearest.cast("long") - TICK_ORIGIN).otherwise(to_ticks(to_price(value)))
+
+
 def from_ticks(ticks: Column) -> Column:
     return ((ticks.cast("decimal(20,0)") + TICK_ORIGIN) * F.lit(1 / Decimal(TICKS_PER_UNIT))).cast(PRICE)
 
 
 def six_decimals(value: Column) -> Column:
     """A value of 0 or more as plain text with six decimals, rounded from its exact binary value."""
-    # Formatting keeps 17 digits, so the fraction of a large value is formatted by itself.
+    millionths = F.rint(value * 1e6)
+    is_clear_cut = (value < 1e8) & (F.abs(value * 1e6 - millionths) < 0.25)
+    # The formatter is slow, and keeps only 17 digits, so a large value's fraction goes by itself.
     whole = F.floor(value)
     in_two_parts = F.concat(whole.cast("string"), F.substring(F.format_number(value - whole, 6), 2, 7))
-    return F.when(value.between(2**33, 2**62), in_two_parts).otherwise(F.replace(F.format_number(value, 6), F.lit(",")))
+    return (
+        F.when(is_clear_cut, (millionths.cast("long").cast("decimal(18,0)") * F.lit(Decimal("1e-6"))).cast("string"))
+        .when(value.between(2**33, 2**62), in_two_parts)
+        .otherwise(F.replace(F.format_number(value, 6), F.lit(",")))
+    )
 
 
 def ratio(part: Column, whole: Column) -> Column:

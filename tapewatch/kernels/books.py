@@ -20,6 +20,9 @@ NO_PRICE = -(2**63)
 # the lowest rank is the best on either side.
 SIGNS = (-1, 1)
 
+# Above any real volume: the largest level has shrunk, and is looked for again when next needed.
+_UNKNOWN_LOTS = 2**63
+
 
 class _Ladder:
     """The price levels of one side, with running figures so that measuring does not scan them."""
@@ -29,49 +32,51 @@ class _Ladder:
         self.lots = {sign * price: lots for price, lots in zip(packed[::2], packed[1::2])}
         self.ranks = sorted(self.lots)
         self.total = sum(self.lots.values())
-        self.largest = None
+        self.largest = _UNKNOWN_LOTS
+        # The ranks that have appeared or vanished since the last measure.
         self.flipped = set()
 
-    def resize(self, rank, lots):
-        before = self.lots.get(rank, 0)
-        if lots == before:
-            return
-        self.total += lots - before
-        if lots:
-            self.lots[rank] = lots
-            if not before:
-                insort(self.ranks, rank)
-                self.flipped ^= {rank}
-        else:
-            del self.lots[rank], self.ranks[bisect_left(self.ranks, rank)]
-            self.flipped ^= {rank}
-        if self.largest is not None:
-            if lots > self.largest:
-                self.largest = lots
-            elif before == self.largest:
-                self.largest = None
-
     def quote(self, entries, opposite):
         """Set each entry's level to what is left after it trades. Returns the lots traded."""
-        traded = 0
-        facing = opposite.ranks
+        traded, sign, facing, resize = 0, self.sign, opposite.ranks, self.resize
         values = iter(entries)
-        for price, lots in zip(values, values):
-            rank = self.sign * price
-            while lots and facing and rank + facing[0] <= 0:
+        for price in values:
+            rank, lots = sign * price, next(values)
+            while lots and facing and facing[0] <= -rank:
                 available = opposite.lots[facing[0]]
                 taken = min(lots, available)
                 opposite.resize(facing[0], available - taken)
                 lots -= taken
                 traded += taken
-            self.resize(rank, lots)
+            resize(rank, lots)
         return traded
 
+    def resize(self, rank, lots):
+        before = self.lots.get(rank, 0)
+        if lots == before:
+            return
+        self.total += lots - before
+        if lots > self.largest:
+            self.largest = lots
+        elif before == self.largest:
+            self.largest = _UNKNOWN_LOTS
+        if not lots:
+            del self.lots[rank], self.ranks[bisect_left(self.ranks, rank)]
+        else:
+            self.lots[rank] = lots
+            if before:
+                return
+            insort(self.ranks, rank)
+        if rank in self.flipped:
+            self.flipped.remove(rank)
+        else:
+            self.flipped.add(rank)
+
     def best(self):
         return self.sign * self.ranks[0] if self.ranks else NO_PRICE
 
     def measure(self):
-        if self.largest is None:
+        if self.largest == _UNKNOWN_LOTS:
             self.largest = max(self.lots.values(), default=0)
         self.flipped.clear()
         return self.best(), len(self.ranks), self.total, self.largest
@@ -137,6 +142,7 @@ class ProbedLevelBook(LevelBook):
 
     INPUTS = (*LevelBook.INPUTS, "is_probe", "side", "price")
     MEASURES = ("has_book", "book_seq", "volume")
+    asked = 0, NO_PRICE
 
     def apply(self, seq, is_snapshot, bids, asks, is_probe, side, price):
         self.asked = side, price

@@ -1,12 +1,13 @@
 """Runs sorted Arrow batches through books. A task holds one book and two batches at a time."""
 
-from array import array
 from itertools import chain, pairwise, repeat
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from tapewatch.kernels.parsing import pack_entries
+
 # A row that holds a saved book in this column comes ahead of the events which continue from it.
 OPENING = "opening"
 # True on the rows of a group whose closing book is wanted.
@@ -28,20 +29,22 @@ def fold(batches, group, order, inputs, keep, open_book, close_book, schema, eac
         openings = batch[OPENING].to_pylist() if batch[OPENING].null_count < len(batch) else repeat(None)
         events = zip(*(_python_values(batch[name]) for name in inputs))
 
-        rows, measures, closings = [], array("q"), {}
+        rows, measures, closings = [], [], {}
         for row, (event, opening, last) in enumerate(zip(events, openings, is_last.tolist())):
             if book is None:
                 book = open_book(opening)
                 if opening:
                     continue
-            book.apply(*event)
-            measured = book.measure()
             closes = last and batch[CLOSES][row].as_py()
+            if closes:
+                # Some measures cover the time since the previous one.
+                book.measure()
+            book.apply(*event)
             if closes:
                 closings[len(rows)] = close_book(book)
             if closes or each_event:
                 rows.append(row)
-                measures.extend(measured)
+                measures += book.measure()
             if last:
                 book = None
         if rows:
@@ -58,8 +61,10 @@ def _differs_from_next(batch, following, columns):
 
 
 def _python_values(column):
+    """Whole numbers, with 0 for null; the sides of depth events become lists of ticks and lots."""
     if pa.types.is_list(column.type):
-        values, offsets = column.values.to_numpy().tolist(), column.offsets.to_numpy().tolist()
+        packed = pack_entries(column)
+        values, offsets = packed.values.to_numpy().tolist(), packed.offsets.to_numpy().tolist()
         return [values[start:end] for start, end in pairwise(offsets)]
     return column.cast(pa.int64()).fill_null(0).to_numpy().tolist()
 

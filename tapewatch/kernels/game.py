@@ -5,6 +5,7 @@ position is one number, the lots sold so far, on one of two queues: with the sus
 without it. Every array below has one column per pair.
 """
 
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -20,8 +21,10 @@ EMPTY_BID_BAND, EMPTY_ASK_BAND = (95.0, 100.0), (110.0, 115.0)
 
 # Asks rank by price and bids by minus their price, so the lowest rank is the best on either side.
 _NO_RANK = np.iinfo(np.int64).max
-# Levels past the market's sale that can still matter: the suspect's, two taken whole, the scored.
-_LOOKAHEAD = 1 + 2 + rules.SCORED_LEVELS
+# Levels past the market's sale that can still matter: the suspect's, the scored ones and, among
+# the bids, two that the market takes whole.
+_ASK_LOOKAHEAD = 1 + rules.SCORED_LEVELS
+_BID_LOOKAHEAD = _ASK_LOOKAHEAD + 2
 # Orders times pairs handled at once; small enough for the processor's cache.
 _TILE_CELLS = 120_000
 
@@ -29,7 +32,7 @@ _TILE_CELLS = 120_000
 class _Side:
     """One side of a batch of books, cut to the orders that a sale of ``reach`` lots can expose."""
 
-    def __init__(self, packed, sign, suspect, reach):
+    def __init__(self, packed, sign, suspect, reach, lookahead):
         offsets = packed.offsets.to_numpy()
         offsets = (offsets - offsets[0]) // 2
         values = packed.flatten().to_numpy()
@@ -42,7 +45,7 @@ class _Side:
         through = np.cumsum(certain)
         head = np.searchsorted(through[:-1], (through - certain)[self.start] + reach, "right")
         level = np.cumsum(np.append(True, self.ranks[1:] != self.ranks[:-1]))
-        self.count = np.minimum(np.searchsorted(level, level[head] + _LOOKAHEAD), offsets[1:]) - self.start
+        self.count = np.minimum(np.searchsorted(level, level[head] + lookahead), offsets[1:]) - self.start
 
     def best_rank(self, book):
         return self.ranks[np.where(self.count[book] > 0, self.start[book], -1)]
@@ -68,24 +71,35 @@ class _Queue:
 
     def __init__(self, ranks, lots):
         self.pairs = np.arange(ranks.shape[1])
-        order = np.argsort(ranks, axis=0, kind="stable")
-        self.ranks = self._at(ranks, order)
-        self.through = np.cumsum(self._at(lots, order), axis=0)
-        self.total, self.orders = self.through[-1], np.count_nonzero(lots, axis=0)
-        self.level = np.zeros_like(ranks)
-        np.cumsum(self.ranks[1:] != self.ranks[:-1], axis=0, out=self.level[1:])
-        self.level_end = np.tile(self.total, (len(ranks) + rules.SCORED_LEVELS, 1))
-        self.level_end.put(self.level * len(self.pairs) + self.pairs, self.through)
-
-    def _at(self, matrix, rows):
-        return matrix.take(rows * len(self.pairs) + self.pairs)
+        order = self._cells(np.argsort(ranks, axis=0, kind="stable"))
+        self.ranks, self.through = ranks.take(order), _running_total(lots.take(order))
+        self.total, self.orders = self.through[-1], (lots > 0).sum(axis=0, dtype=np.int32)
+        opens_level = np.zeros_like(ranks)
+        opens_level[1:] = self.ranks[1:] != self.ranks[:-1]
+        self.level = self._cells(_running_total(opens_level))
+        self.level_end = np.tile(self.total, len(ranks) + rules.SCORED_LEVELS)
+        self.level_end[self.level] = self.through
+
+    def _cells(self, rows):
+        """Flat indexes of the given row in each pair's column."""
+        return rows * len(self.pairs) + self.pairs
 
     def after(self, sold):
         """What the side looks like once its first ``sold`` lots are gone."""
-        filled = np.minimum(np.count_nonzero(self.through <= sold, axis=0), self.orders)
-        level = self._at(self.level, filled)
-        depth = self._at(self.level_end, level + rules.SCORED_LEVELS - 1) - sold
-        return _View(self._at(self.ranks, filled), depth, filled, self._at(self.level_end, level))
+        filled = np.minimum((self.through <= sold).sum(axis=0, dtype=np.int32), self.orders)
+        head = self._cells(filled)
+        level = self.level.take(head)
+        depth = self.level_end.take(level + (rules.SCORED_LEVELS - 1) * len(self.pairs)) - sold
+        return _View(self.ranks.take(head), depth, filled, self.level_end.take(level))
+
+
+def _running_total(matrix):
+    """Accumulate down the columns, in place. Adding whole rows is much faster if they are long."""
+    if len(matrix) > matrix.shape[1]:
+        return np.cumsum(matrix, axis=0, out=matrix)
+    for above, row in pairwise(matrix):
+        row += above
+    return matrix
 
 
 class _View(NamedTuple):
@@ -120,13 +134,13 @@ class Books:
     """A batch of books, ready to be played against sales of at most ``reach`` lots."""
 
     def __init__(self, batch: pa.RecordBatch, reach: int):
-        self.bids = _Side(batch["bids"], -1, batch["suspect_bid"], reach)
-        self.asks = _Side(batch["asks"], 1, batch["suspect_ask"], 0)
+        self.bids = _Side(batch["bids"], -1, batch["suspect_bid"], reach, _BID_LOOKAHEAD)
+        self.asks = _Side(batch["asks"], 1, batch["suspect_ask"], 0, _ASK_LOOKAHEAD)
         self.added, self.removed = batch["orders_added"].to_numpy(), batch["orders_removed"].to_numpy()
 
     def tiles(self, scenario_count):
         """Yield every (book, scenario) as index arrays, with books of like depth together."""
-        width = self.bids.count + self.asks.count + _LOOKAHEAD
+        width = self.bids.count + self.asks.count + _BID_LOOKAHEAD
         by_width = np.argsort(width)
         done, pairs = 0, len(width) * scenario_count
         while done < pairs:

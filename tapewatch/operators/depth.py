@@ -11,14 +11,14 @@ from pyspark.sql import functions as F
 
 from tapewatch.functions.book import each_side
 from tapewatch.functions.entries import entry_lots, is_usable, parse_entry
-from tapewatch.functions.numbers import to_price
+from tapewatch.functions.numbers import from_ticks, to_price
+from tapewatch.kernels.parsing import pack_entries
 from tapewatch.operators.execution import computed_once, lookup_table
 from tapewatch.operators.ranges import sums_before
 from tapewatch.operators.replay import since_last_reset
 from tapewatch.sources.storage import checkpoint
 
 EVENT_KEY = ["symbol", "seq"]
-LEVEL_KEY = ["symbol", "side", "price"]
 
 # The detector looks at each book this often.
 WINDOW_MS = 5_000
@@ -34,6 +34,12 @@ def snapshot_flag() -> Column:
     return F.coalesce("is_snapshot", F.lit(False))
 
 
+def packed_events(events: DataFrame) -> DataFrame:
+    """Replace each side by its usable entries as a flat array of ticks, lots, ticks, lots and so on."""
+    pack = F.arrow_udf(pack_entries, "array<bigint>")
+    return events.withColumns({"is_snapshot": snapshot_flag(), "bids": pack("bids"), "asks": pack("asks")})
+
+
 def level_updates(events: DataFrame) -> DataFrame:
     """One row per usable entry: the event's other columns, ``side``, ``pos``, ``price``, ``volume``."""
     others = [name for name in events.columns if name not in ("bids", "asks")]
@@ -56,9 +62,19 @@ def latest_snapshot_only(events: DataFrame) -> DataFrame:
     return kept.drop("_latest").dropDuplicates(EVENT_KEY)
 
 
-def _last_writes(updates: DataFrame, keys: Sequence[str]) -> DataFrame:
-    last = updates.groupBy(*keys).agg(F.max(F.struct("seq", "pos", "volume")).alias("last"))
-    return last.select(*keys, "last.*")
+def _writes(packed: DataFrame) -> DataFrame:
+    """One row per entry of packed events, with its ``side``, ``pos``, ``ticks`` and ``volume``."""
+    others = [name for name in packed.columns if name not in ("bids", "asks")]
+    sides = packed.select(*others, each_side("entries")).where(F.size("entries") > 0)
+    places = sides.withColumn("pos", F.explode(F.sequence(F.lit(0), F.size("entries") - 1, F.lit(2))))
+    ticks, volume = (F.get("entries", F.col("pos") + offset) for offset in (0, 1))
+    return places.select(*others, "side", "pos", ticks.alias("ticks"), volume.alias("volume"))
+
+
+def _last_writes(writes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    # One number for seq and pos, because a struct would turn the hash aggregate into a sort.
+    position = F.col("seq").cast("decimal(19,0)") * 2**31 + F.coalesce("pos", F.lit(0))
+    return writes.groupBy(*keys).agg(F.max("seq").alias("seq"), F.max_by("volume", position).alias("volume"))
 
 
 def merge_published_levels(stored: DataFrame | None, events: DataFrame) -> DataFrame:
@@ -67,18 +83,21 @@ def merge_published_levels(stored: DataFrame | None, events: DataFrame) -> DataF
     A deleted level stays as a row with no volume, and each symbol's latest snapshot as a row with
     no side. They are what stops a late event from reviving a level.
     """
-    columns = [*LEVEL_KEY, "seq", "pos", "volume"]
-    writes = level_updates(events.select(*EVENT_KEY, "bids", "asks")).select(*columns)
+    writes = _writes(packed_events(events).select(*EVENT_KEY, "bids", "asks"))
     writes = writes.unionByName(events.where("is_snapshot").select(*EVENT_KEY), allowMissingColumns=True)
     if stored is not None:
-        writes = writes.unionByName(stored)
-    merged = checkpoint(_last_writes(writes, LEVEL_KEY).withColumn("_is_reset", F.col("side").isNull()))
-    return since_last_reset(merged, ["symbol"], ["seq"], "_is_reset").select(*columns)
+        writes = writes.unionByName(stored, allowMissingColumns=True)
+    merged = checkpoint(_last_writes(writes, ["symbol", "side", "ticks"]).withColumn("_is_reset", F.isnull("side")))
+    return since_last_reset(merged, ["symbol"], ["seq"], "_is_reset").drop("_is_reset")
 
 
 def published_levels(stored: DataFrame) -> DataFrame:
     """The live levels in a table from ``merge_published_levels``."""
-    return stored.where(F.col("volume") > 0).select(*LEVEL_KEY, "volume", F.col("seq").alias("set_seq"))
+    return stored.where(F.col("volume") > 0).select("symbol", *_level_columns())
+
+
+def _level_columns() -> list[Column | str]:
+    return ["side", from_ticks(F.col("ticks")).alias("price"), "volume", F.col("seq").alias("set_seq")]
 
 
 def ladders_as_of(events: DataFrame, probes: DataFrame) -> DataFrame:
@@ -89,7 +108,7 @@ def ladders_as_of(events: DataFrame, probes: DataFrame) -> DataFrame:
     is the size of the input plus the size of the answer.
     """
     moments = probes.select(*EVENT_KEY).distinct().withColumn("is_probe", F.lit(True))
-    timeline = events.select(*EVENT_KEY, "bids", "asks", "is_snapshot", F.lit(False).alias("is_probe"))
+    timeline = packed_events(events).select(*EVENT_KEY, "bids", "asks", "is_snapshot", F.lit(False).alias("is_probe"))
     timeline = sums_before(
         timeline.unionByName(moments, allowMissingColumns=True),
         ["symbol"],
@@ -104,16 +123,15 @@ def ladders_as_of(events: DataFrame, probes: DataFrame) -> DataFrame:
     segment_ends = lookup_table(moments.groupBy(*segment).agg(F.max("moment").alias("last_moment")))
     seen = timeline.where("not is_probe").join(segment_ends, segment).where("moment <= last_moment")
 
-    level = [*segment, "last_moment", "side", "price"]
-    updates = level_updates(seen.select(*segment, "last_moment", "moment", "seq", "bids", "asks"))
+    level = [*segment, "last_moment", "side", "ticks"]
+    writes = _writes(seen.select(*segment, "last_moment", "moment", "seq", "bids", "asks"))
     replaced_at = F.lead("moment").over(Window.partitionBy(*level).orderBy("moment"))
     visible = (
-        _last_writes(updates, [*level, "moment"])
+        _last_writes(writes, [*level, "moment"])
         .withColumn("until", F.coalesce(replaced_at - 1, "last_moment"))
         .where(F.col("volume") > 0)
         .withColumn("moment", F.explode(F.sequence("moment", "until")))
-        .select(*LEVEL_KEY, "moment", "volume", F.col("seq").alias("set_seq"))
     )
     asked = probes.select("probe_id", *EVENT_KEY).join(moments.select(*EVENT_KEY, "moment"), EVENT_KEY)
     answers = visible.join(lookup_table(asked.drop("seq")), ["symbol", "moment"])
-    return answers.select("probe_id", "side", "price", "volume", "set_seq")
+    return answers.select("probe_id", *_level_columns())

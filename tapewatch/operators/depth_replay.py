@@ -12,21 +12,12 @@ from pyspark.sql import functions as F
 
 from tapewatch.functions.arrays import unpack
 from tapewatch.functions.book import ASK, BID
-from tapewatch.functions.entries import pack_entries
 from tapewatch.functions.numbers import from_ticks, ratio, to_price, to_ticks
 from tapewatch.kernels.books import NO_PRICE, LevelBook, ProbedLevelBook
 from tapewatch.operators.books import feature_columns
-from tapewatch.operators.depth import snapshot_flag
 from tapewatch.operators.replay import replay, since_last_reset, with_quoted_prices
 
 
-def packed_events(events: DataFrame) -> DataFrame:
-    """Parse the entries of each event into the form that a ``LevelBook`` applies."""
-    return events.withColumns(
-        {"is_snapshot": snapshot_flag(), "bids": pack_entries(F.col("bids")), "asks": pack_entries(F.col("asks"))}
-    )
-
-
 def describe_books(measured: DataFrame) -> DataFrame:
     """Give the measures of a ``LevelBook`` their types, and add ``persistent`` and ``cancel_rate``.
 
@@ -48,7 +39,7 @@ def replay_depth(
     events: DataFrame, keys: Sequence[str] = ("symbol",), order: Sequence[str] = ("seq",), keep: Sequence[str] = ()
 ) -> DataFrame:
     """One row per distinct event, describing the book after it; see ``describe_books``."""
-    return describe_books(replay(packed_events(events), keys, order, LevelBook, keep)).drop("bids", "asks")
+    return describe_books(replay(events, keys, order, LevelBook, keep)).drop("bids", "asks")
 
 
 def two_sided_features(described: DataFrame) -> DataFrame:
@@ -83,7 +74,7 @@ def levels_as_orders(described: DataFrame) -> DataFrame:
 
 def closing_books(events: DataFrame, keys: Sequence[str] = ("symbol",), order: Sequence[str] = ("seq",)) -> DataFrame:
     """Each group's book after its last event. Events before its last snapshot are never parsed."""
-    recent = packed_events(since_last_reset(events, keys, order, "is_snapshot"))
+    recent = since_last_reset(events, keys, order, "is_snapshot")
     return levels_as_orders(describe_books(replay(recent, keys, order, LevelBook, each_event=False)))
 
 
@@ -101,7 +92,7 @@ def volume_at_price(events: DataFrame, probes: DataFrame) -> DataFrame:
         (F.col("side") == ASK).alias("side"),
         F.when(F.col("side").isin(BID, ASK) & (price > 0), to_ticks(price)).otherwise(NO_PRICE).alias("price"),
     )
-    log = packed_events(events).select(
+    log = events.select(
         "symbol", *LevelBook.INPUTS, F.lit(False).alias("is_probe"), F.lit(0).cast("long").alias("probe_id")
     )
     log = log.unionByName(questions, allowMissingColumns=True)

@@ -10,7 +10,15 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tapewatch.functions.documents import has_key, integer_member, is_object, member, parse_document, string_member
+from tapewatch.functions.documents import (
+    has_key,
+    integer_member,
+    is_object,
+    member,
+    sealed_parse,
+    string_member,
+    unsealed,
+)
 from tapewatch.functions.numbers import ratio
 from tapewatch.operators.execution import computed_once
 from tapewatch.operators.ranges import numbered, sums_before
@@ -30,9 +38,10 @@ def classify_messages(messages: DataFrame) -> DataFrame:
 def _classified(messages: DataFrame) -> DataFrame:
     document, body = F.col("_document"), F.col("_body")
     parsed = (
-        computed_once(messages, _document=parse_document(F.col("payload")))
-        .withColumn("wrapped", has_key(document, "stream") & has_key(document, "data"))
-        .withColumn("_body", F.when(F.col("wrapped"), member(document, "data")).otherwise(document))
+        computed_once(messages, _document=sealed_parse(F.col("payload")))
+        .withColumn("_document", unsealed(document, F.col("payload")))
+        .withColumn("_body", F.when(has_key(document, "stream"), member(document, "data")))
+        .withColumns({"wrapped": body.isNotNull(), "_body": F.coalesce(body, document)})
     )
     kind = (
         F.when(~is_object(body), "malformed")

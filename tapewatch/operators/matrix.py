@@ -31,6 +31,10 @@ def _is_filled() -> Column:
     return F.col("line").rlike(r"\S")
 
 
+def _blank_separated_cells() -> Column:
+    return F.array_remove(F.split(F.replace("line", F.lit("\t"), F.lit(" ")), " "), "")
+
+
 def file_shapes(lines: DataFrame) -> DataFrame:
     """Each file's delimiter and ``status``, and the orientation and size of those that are ``ok``."""
     line = F.when(_is_filled(), F.col("line"))
@@ -38,7 +42,7 @@ def file_shapes(lines: DataFrame) -> DataFrame:
     measured = lines.select("file_id", line.alias("line")).withColumn(
         "commas", F.octet_length("line") - F.octet_length(F.replace("line", F.lit(",")))
     )
-    cells = F.when(commas > 0, commas + 1).otherwise(F.regexp_count("line", F.lit(r"[^ \t]+")))
+    cells = F.when(commas > 0, commas + 1).otherwise(F.size(_blank_separated_cells()))
     files = measured.withColumn("cells", cells).groupBy("file_id")
     files = files.agg(
         F.count("commas").alias("line_count"),
@@ -67,10 +71,13 @@ def file_shapes(lines: DataFrame) -> DataFrame:
 
 def _numbers(count: int | None) -> Column:
     """The line's cells as doubles, null where a cell is no number; all, or the first ``count``."""
-    limit = -1 if count is None else count + 1
-    cells = F.when(F.col("delimiter") == "comma", F.split("line", ",", limit))
-    cells = cells.otherwise(F.split(F.btrim("line", F.lit(" \t")), r"[ \t]+", limit))
-    return F.transform(cells if count is None else F.slice(cells, 1, count), lambda cell: parse_number(cell, r"\s"))
+    cells = F.when(F.col("delimiter") == "comma", F.split("line", ",")).otherwise(_blank_separated_cells())
+    if count is not None:
+        cells = F.slice(cells, 1, count)
+    # Without unusual letters in a line, a cast accepts nothing finite that is not a plain number.
+    finite = F.transform(cells.try_cast("array<double>"), lambda value: F.when(F.abs(value) < float("inf"), value))
+    checked = F.transform(cells, lambda cell: parse_number(cell, r"\s"))
+    return F.when(F.col("line").rlike(r"\A[\t\r -9Eaen]*\z"), finite).otherwise(checked)
 
 
 def oriented_samples(lines: DataFrame, shapes: DataFrame, feature_count: int | None = None) -> DataFrame:

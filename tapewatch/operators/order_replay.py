@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tapewatch.functions.arrays import unpack
 from tapewatch.functions.book import ASK
-from tapewatch.functions.numbers import from_ticks, to_price, to_ticks
+from tapewatch.functions.numbers import double_to_ticks, from_ticks
 from tapewatch.kernels.books import ACTIONS, OUTCOMES, OrderBook
 from tapewatch.operators.order_log import fault
 from tapewatch.operators.replay import replay, with_quoted_prices
@@ -28,7 +28,7 @@ def encoded_orders(events: DataFrame) -> DataFrame:
             "is_add": F.col("action").eqNullSafe("ADD") & F.col("order_id").isNotNull(),
             "id": F.coalesce("order_id", F.lit(0)),
             "side_code": F.col("side").eqNullSafe(ASK).cast("int"),
-            "ticks": F.when(is_priced, to_ticks(to_price(F.col("price")))).otherwise(0),
+            "ticks": F.when(is_priced, double_to_ticks(F.col("price"))).otherwise(0),
             "lots": F.coalesce("volume", F.lit(0)),
         }
     )

@@ -8,14 +8,17 @@ carries what the later ranges need to know.
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tapewatch.settings import RANGE_ROWS, task_count
+from tapewatch.operators.execution import computed_once
+from tapewatch.settings import HOT_GROUP_ROWS, task_count
 from tapewatch.sources.storage import checkpoint
 
 RANGE = "range_no"
 
+# Ranges are much smaller than a task's share, so that hashing them to tasks evens out.
+_RANGES_PER_SHARE = 8
 _SAMPLES_PER_RANGE = 32
 
 
@@ -24,13 +27,20 @@ class Cuts:
     """Where the hot groups of a table are cut.
 
     ``table`` has one row per hot group, with the sorted positions at which its ranges start.
-    It holds about two positions per task of the cluster at most, whatever the size of the data.
+    It holds about eight positions per task of the cluster at most, whatever the size of the data.
+    ``has_copies`` says that one row is repeated so often that no cut can make its range small.
     """
 
     keys: Sequence[str]
     order: Sequence[str]
     table: DataFrame
     most_per_group: int
+    has_copies: bool
+
+    def separate(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows of the hot groups, and the others."""
+        groups = F.broadcast(self.table.select(*self.keys))
+        return rows.join(groups, list(self.keys), "left_semi"), rows.join(groups, list(self.keys), "left_anti")
 
     def assign(self, rows: DataFrame) -> DataFrame:
         """Add ``RANGE``: counted from 0 within a hot group, and null in all other groups."""
@@ -42,7 +52,8 @@ class Cuts:
             further = F.col(RANGE) + (1 << bit)
             reached = F.get("_starts", further - 1) <= position
             found = found.withColumn(RANGE, F.when(reached, further).otherwise(F.col(RANGE)))
-        return found.drop("_starts")
+        # Without the barrier, a filter on the range would inline every step into the next.
+        return computed_once(found.drop("_starts"), **{RANGE: F.col(RANGE)})
 
     def last_ranges(self) -> DataFrame:
         """The keys of each hot group with its highest ``RANGE``."""
@@ -56,9 +67,10 @@ def find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Cut
     """
     spark = rows.sparkSession
     total = rows.count()
-    range_rows = max(RANGE_ROWS.of(spark), total // (2 * task_count(spark)))
-    if total < 2 * range_rows:
+    share = max(HOT_GROUP_ROWS.of(spark), total // task_count(spark))
+    if total <= share:
         return None
+    range_rows = max(1, share // _RANGES_PER_SHARE)
     stride = min(_SAMPLES_PER_RANGE, range_rows)
     group = Window.partitionBy(*keys)
     table = checkpoint(
@@ -66,14 +78,14 @@ def find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Cut
         .sample(fraction=stride / range_rows, seed=0)
         .withColumn("_sampled", F.count("*").over(group))
         .withColumn(RANGE, F.floor((F.row_number().over(group.orderBy("_position")) - 1) / stride))
-        .where((F.col("_sampled") >= 2 * stride) & (F.col(RANGE) > 0))
+        .where((F.col("_sampled") > _RANGES_PER_SHARE * stride) & (F.col(RANGE) > 0))
         .groupBy(*keys, RANGE)
         .agg(F.min("_position").alias("_start"))
         .groupBy(*keys)
-        .agg(F.sort_array(F.collect_set("_start")).alias("_starts"))
+        .agg(F.sort_array(F.collect_set("_start")).alias("_starts"), F.count("*").alias("_wanted"))
     )
-    most = table.agg(F.max(F.size("_starts"))).first()[0]
-    return Cuts(keys, order, table, most) if most else None
+    most, has_copies = table.agg(F.max(F.size("_starts")), F.max(F.size("_starts") < F.col("_wanted"))).first()
+    return Cuts(keys, order, table.drop("_wanted"), most, has_copies) if most else None
 
 
 def sums_before(
@@ -120,37 +132,29 @@ def _over_earlier_rows(
     aggregate: Callable[[Column], Column],
     combine: Callable[[Column, Column], Column],
 ) -> DataFrame:
-    cuts = find_cuts(rows, keys, order) if keys else None
-    if keys and not cuts:
-        if distinct:
-            rows = rows.repartition(*keys).dropDuplicates([*keys, *order])
-        earlier = _earlier(keys, order)
-        return rows.withColumns(
-            {name: combine(aggregate(value).over(earlier), F.lit(None)) for name, value in values.items()}
-        )
-
-    if distinct:
-        rows = rows.dropDuplicates([*keys, *order])
-    if cuts:
-        rows = cuts.assign(rows)
-    else:
+    def over(window: WindowSpec, carried: Callable[[str], Column]) -> dict[str, Column]:
+        return {name: combine(aggregate(value).over(window), carried(name)) for name, value in values.items()}
+
+    def without_copies(rows: DataFrame, group: Sequence[str]) -> DataFrame:
+        # Copies are dropped within the window's own shuffle.
+        return rows.repartition(*group).dropDuplicates([*group, *order]) if distinct else rows
+
+    if not keys:
         rows = checkpoint(rows.repartitionByRange(*order).withColumn(RANGE, F.spark_partition_id()))
+    elif cuts := find_cuts(rows, keys, order):
+        rows = cuts.assign(rows.dropDuplicates([*keys, *order]) if distinct and cuts.has_copies else rows)
+    else:
+        return without_copies(rows, keys).withColumns(over(_earlier(keys, order), lambda _: F.lit(None)))
+
     piece = [*keys, RANGE]
-    carried = (
-        rows.where(F.col(RANGE).isNotNull())
-        .groupBy(*piece)
-        .agg(*(aggregate(value).alias(name) for name, value in values.items()))
-        .select(*piece, *(aggregate(F.col(name)).over(_earlier(keys, [RANGE])).alias(f"_{name}") for name in values))
-    )
-    earlier = _earlier(piece, order)
-    return (
-        rows.join(F.broadcast(carried), piece, "left")
-        .withColumns(
-            {name: combine(aggregate(value).over(earlier), F.col(f"_{name}")) for name, value in values.items()}
-        )
-        .drop(RANGE, *(f"_{name}" for name in values))
-    )
+    cut = rows.where(F.col(RANGE).isNotNull()).withColumns(values).select(*piece, *order, *values)
+    summaries = (cut.distinct() if distinct else cut).groupBy(*piece)
+    summaries = summaries.agg(*(aggregate(F.col(name)).alias(name) for name in values))
+    before = (aggregate(F.col(name)).over(_earlier(keys, [RANGE])).alias(f"_{name}") for name in values)
+    joined = without_copies(rows, piece).join(F.broadcast(summaries.select(*piece, *before)), piece, "left")
+    completed = joined.withColumns(over(_earlier(piece, order), lambda name: F.col(f"_{name}")))
+    return completed.drop(RANGE, *(f"_{name}" for name in values))
 
 
-def _earlier(keys: Sequence[str], order: Sequence[str]):
+def _earlier(keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
     return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)

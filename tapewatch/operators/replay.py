@@ -57,7 +57,7 @@ def replay(
     log = _in_ranges(log, cuts, book_type) if cuts else _whole(log)
     return _fold(
         log if each_event else log.where(CLOSES),
-        [*keys, RANGE],
+        keys,
         order,
         book_type.INPUTS,
         shown,
@@ -95,15 +95,15 @@ def _whole(log: DataFrame) -> DataFrame:
 
 def _in_ranges(log: DataFrame, cuts: Cuts, book_type: type) -> DataFrame:
     piece = [*cuts.keys, RANGE]
-    ranged = cuts.assign(log)
-    hot = checkpoint(ranged.where(F.col(RANGE).isNotNull()).dropDuplicates([*cuts.keys, *cuts.order]))
+    hot, cold = cuts.separate(log)
+    hot = checkpoint(cuts.assign(hot.dropDuplicates([*cuts.keys, *cuts.order]) if cuts.has_copies else hot))
     proven = F.col("proven_range")
     plan = _openings(hot, cuts, book_type).withColumn(
         CLOSES, proven == F.max(proven).over(Window.partitionBy(*cuts.keys))
     )
     events = hot.join(F.broadcast(plan.select(*piece, proven, CLOSES)), piece).withColumn(RANGE, proven)
     return (
-        _whole(ranged.where(F.col(RANGE).isNull()))
+        _whole(cold)
         .unionByName(events.drop("proven_range"), allowMissingColumns=True)
         .unionByName(plan.where(F.col(RANGE) == proven).select(*piece, OPENING, CLOSES), allowMissingColumns=True)
     )
@@ -120,7 +120,7 @@ def _openings(hot: DataFrame, cuts: Cuts, book_type: type) -> DataFrame:
     def attempt(rows: DataFrame) -> DataFrame:
         return _fold(
             rows.withColumn(CLOSES, F.lit(True)),
-            piece,
+            cuts.keys,
             cuts.order,
             book_type.INPUTS,
             piece,
@@ -149,11 +149,13 @@ def _openings(hot: DataFrame, cuts: Cuts, book_type: type) -> DataFrame:
     return plan
 
 
-def _fold(log, group, order, inputs, keep, open_book, close_book, columns, each_event) -> DataFrame:
+def _fold(log, keys, order, inputs, keep, open_book, close_book, columns, each_event) -> DataFrame:
     schema = extended_schema(log.select(*keep), columns)
     arrow_schema = to_arrow_schema(schema)
-    # An opening row has no position, and nulls sort first.
-    arranged = log.repartition(task_count(log.sparkSession), *group).sortWithinPartitions(*group, *order)
+    # A log's ranges go to the tasks in turn. An opening row has no position, and nulls sort first.
+    tasks, group = task_count(log.sparkSession), [*keys, RANGE]
+    task = F.pmod(F.hash(*keys), F.lit(tasks)) + F.col(RANGE)
+    arranged = log.repartitionById(tasks, task).sortWithinPartitions(*group, *order)
     return arranged.mapInArrow(
         lambda batches: fold(batches, group, order, inputs, keep, open_book, close_book, arrow_schema, each_event),
         schema,

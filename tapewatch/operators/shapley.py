@@ -7,13 +7,15 @@ Papadimitriou, 1994), and no coalition has to be enumerated.
 """
 
 from collections.abc import Sequence
+from math import gcd
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tapewatch.operators.execution import computed_once
 from tapewatch.settings import task_count
 
+_ORDERINGS_PER_ROW = 20
+
 
 def shapley_values(internal_edges: DataFrame, group: Sequence[str]) -> DataFrame:
     """The exact ``shapley_value`` of each ``account`` on a group's edges.
@@ -38,12 +40,18 @@ def sampled_shapley_values(
     Ordering ``k`` sorts the accounts by a hash of the account and ``k``. No ordering is ever built:
     each edge compares the hashes of its own two ends, so even a huge group spreads over all tasks.
     """
-    edges = internal_edges.repartition(task_count(internal_edges.sparkSession), "buyer", "seller")
-    edges = computed_once(edges, buyer_key=F.xxhash64(F.lit(seed), "buyer"), seller_key=F.xxhash64(F.lit(seed), "seller"))
-    buyer_joins_later = F.filter(
-        F.sequence(F.lit(1), F.lit(orderings)), lambda k: F.xxhash64("buyer_key", k) > F.xxhash64("seller_key", k)
+    edge = [*group, "buyer", "seller", "volume"]
+    edges = internal_edges.select(*edge).repartition(task_count(internal_edges.sparkSession), "buyer", "seller")
+    keyed = edges.withColumns({f"{party}_key": F.xxhash64(F.lit(seed), party) for party in ("buyer", "seller")})
+    # Each generated row covers a run of orderings, so that hashing and not grouping sets the pace.
+    run = gcd(orderings, _ORDERINGS_PER_ROW)
+    buyer_is_later = " + ".join(f"int(xxhash64(buyer_key, k + {n}) > xxhash64(seller_key, k + {n}))" for n in range(run))
+    counted = (
+        keyed.withColumn("k", F.explode(F.sequence(F.lit(0), F.lit(orderings - 1), F.lit(run))))
+        .groupBy(*edge)
+        .agg(F.sum(F.expr(buyer_is_later)).alias("later"))
     )
-    ends = computed_once(edges, later=F.size(buyer_joins_later)).select(
+    ends = counted.select(
         *group,
         "volume",
         (F.col("buyer") == F.col("seller")).alias("is_self"),

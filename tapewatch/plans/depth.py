@@ -14,19 +14,15 @@ from tapewatch.sources.wire import from_wire, to_wire
 BOOK_MEASURES = ("best_bid", "best_ask", "bid_levels", "ask_levels", "bid_total", "ask_total")
 
 
-def _events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return DEPTH_EVENTS.load(spark, data_dir, spread=True)
-
-
 def depth_wire_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct event, exported in the wire format and parsed back."""
-    entries = _events(spark, data_dir).select(*EVENT_KEY, to_wire().alias("data")).distinct()
+    entries = DEPTH_EVENTS.load(spark, data_dir, spread=True).select(*EVENT_KEY, to_wire().alias("data")).distinct()
     return from_wire(replace_table(entries, scratch_folder(spark, "wire")))
 
 
 def explode_depth_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     """One typed level update per usable entry of every distinct event."""
-    events = _events(spark, data_dir).select(
+    events = DEPTH_EVENTS.load(spark, data_dir, spread=True).select(
         *EVENT_KEY,
         F.timestamp_millis(F.coalesce("event_ms", F.lit(0))).alias("ts"),
         depth.snapshot_flag().alias("is_snapshot"),
@@ -51,18 +47,18 @@ def depth_book_asof(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def replay_depth_books(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quotes, level counts and total lots of every symbol's book after each event."""
-    return depth_replay.replay_depth(_events(spark, data_dir)).select(*EVENT_KEY, *BOOK_MEASURES)
+    return depth_replay.replay_depth(DEPTH_EVENTS.load(spark, data_dir)).select(*EVENT_KEY, *BOOK_MEASURES)
 
 
 def depth_level_churn(spark: SparkSession, data_dir: str) -> DataFrame:
     """The levels that vanish, appear and persist at each event, and the cancel rate."""
-    books = depth_replay.replay_depth(_events(spark, data_dir))
+    books = depth_replay.replay_depth(DEPTH_EVENTS.load(spark, data_dir))
     return books.select(*EVENT_KEY, "cancelled", "new_levels", "persistent", "cancel_rate")
 
 
 def event_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """One labelled feature row per event that leaves a two-sided book."""
-    books = depth_replay.two_sided_features(depth_replay.replay_depth(_events(spark, data_dir), keep=["label"]))
+    books = depth_replay.two_sided_features(depth_replay.replay_depth(DEPTH_EVENTS.load(spark, data_dir), keep=["label"]))
     return books.select(*EVENT_KEY, *FEATURES, F.coalesce("label", F.lit(0)).alias("label"))
 
 
@@ -87,12 +83,12 @@ def depth_final_levels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def depth_at_price(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lots that rested at each probe's side and price in the replayed book."""
-    return depth_replay.volume_at_price(_events(spark, data_dir), DEPTH_PROBES.load(spark, data_dir))
+    return depth_replay.volume_at_price(DEPTH_EVENTS.load(spark, data_dir), DEPTH_PROBES.load(spark, data_dir))
 
 
 def depth_crossing_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which symbols' feeds cross stale levels, so that their ladders differ from the replayed books."""
-    return depth_replay.crossing_audit(_events(spark, data_dir))
+    return depth_replay.crossing_audit(DEPTH_EVENTS.load(spark, data_dir))
 
 
 def rank_symbols_by_risk(spark: SparkSession, data_dir: str) -> DataFrame:

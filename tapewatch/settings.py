@@ -16,8 +16,8 @@ class Setting:
         return int(spark.conf.get(self.key, str(self.default)))
 
 
-# Fewest rows in one range of a hot group. A group is cut once it would fill two ranges.
-RANGE_ROWS = Setting("spark.tapewatch.rangeRows", 250_000)
+# A group is hot, and is cut into ranges, if it has more rows than this and than a task's fair share.
+HOT_GROUP_ROWS = Setting("spark.tapewatch.hotGroupRows", 500_000)
 
 # Most rows in a lookup table that is broadcast. Larger ones are joined through a shuffle.
 BROADCAST_ROWS = Setting("spark.tapewatch.broadcastRows", 500_000)

@@ -10,7 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tapewatch.functions.documents import is_object, items, number_member, parse_document
+from tapewatch.functions.documents import is_object, items, number_member, sealed_parse, unsealed
 from tapewatch.functions.numbers import percent
 from tapewatch.operators.execution import computed_once, lookup_table
 from tapewatch.settings import PAGE_ITEMS
@@ -30,7 +30,8 @@ class Replays(NamedTuple):
 
 
 def _parsed(files: DataFrame) -> DataFrame:
-    parsed = computed_once(files, document=parse_document(F.col("body")))
+    parsed = computed_once(files, document=sealed_parse(F.col("body")))
+    parsed = parsed.withColumn("document", unsealed(F.col("document"), F.col("body")))
     parsed = parsed.withColumn("events", items(F.col("document")))
     return parsed.withColumn(
         "status",

@@ -17,8 +17,8 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import StructType
 
 from tapewatch.kernels.books import STATE_SCHEMA, LevelBook, OrderBook
-from tapewatch.operators.depth import WINDOW_MS, window_start
-from tapewatch.operators.depth_replay import describe_books, levels_as_orders, packed_events, two_sided_features
+from tapewatch.operators.depth import WINDOW_MS, packed_events, window_start
+from tapewatch.operators.depth_replay import describe_books, levels_as_orders, two_sided_features
 from tapewatch.operators.order_replay import closing_rows_as_books, encoded_orders
 from tapewatch.operators.replay import PACKED_BOOK, measure_columns, with_quoted_prices
 

@@ -13,7 +13,7 @@ from tests.support.made_up import made_up_tables, write_tables
 
 # So small that a few hundred rows take the paths meant for hot keys and for very large inputs.
 TINY_LIMITS = {
-    settings.RANGE_ROWS: 20,
+    settings.HOT_GROUP_ROWS: 64,
     settings.BROADCAST_ROWS: 0,
     settings.TASK_EDGES: 60,
     settings.SCENARIO_BLOCK: 5,
