@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tapewatch.operators import cascade, wash
 from tapewatch.operators.books import (
+    CAPTURE_ORDER,
     FEATURES,
     captured_books,
     stored_snapshots,
@@ -128,6 +129,6 @@ def detect_books(
         lambda: write_report(spark, run.artifacts(), f"{output_dir}/runs", run_id or new_run_id()),
         lambda: publish_alerts(run.alerts(), f"{output_dir}/alerts"),
         lambda: DetectionLog(spark, output_dir).upsert(run.detections()),
-        lambda: keep_newest(cache, snapshots, ["captured_at", "book_id"]),
+        lambda: keep_newest(cache, snapshots, CAPTURE_ORDER),
     )
     return run.verdicts

@@ -37,6 +37,9 @@ FEATURES = ("spread", "bid_vol", "ask_vol", "imbalance", "cancel_rate")
 MISSING_SPREAD_FEATURE = 10_000.0
 MISSING_SPREAD_STORED = 999_999_999
 
+# Captures of one symbol, oldest first.
+CAPTURE_ORDER = ["captured_at", "book_id"]
+
 
 def captured_books(captures: DataFrame) -> DataFrame:
     """Turn captures, whose ``resting`` orders are in arrival order, into books."""
@@ -81,6 +84,24 @@ def price_levels(books: DataFrame, keys: Sequence[str]) -> DataFrame:
     return sides.select(*keys, "side", F.inline(levels(F.col("items"))))
 
 
+def level_churn(before: DataFrame, after: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add to each book of ``after`` how its levels differ from those of the same key in ``before``.
+
+    The counts and ``cancel_rate`` are those that a depth replay reports for an event. Without a
+    counterpart in ``before``, every level is new.
+    """
+
+    def live_levels() -> Column:
+        return F.array_union(F.transform("bids", lambda order: -order["price"]), F.col("asks")["price"])
+
+    earlier = before.select(*keys, live_levels().alias("_before"))
+    paired = after.withColumn("_after", live_levels()).join(earlier, list(keys), "left")
+    was, live = F.coalesce("_before", F.array()), F.size("_after")
+    kept = F.size(F.array_intersect(was, "_after"))
+    counts = {"cancelled": F.size(was) - kept, "new_levels": live - kept, "persistent": kept}
+    return paired.withColumns(counts).withColumn("cancel_rate", ratio(F.col("cancelled"), live)).drop("_before", "_after")
+
+
 def cancel_rate() -> Column:
     return ratio(F.col("orders_removed"), F.col("orders_added"))
 

@@ -5,7 +5,7 @@ A *scorer* is any function that adds ``prob_spoofing`` to a table of features.
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from math import ceil, sqrt
+from math import ceil, log2, sqrt
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
@@ -20,9 +20,6 @@ from tapewatch.sources.storage import Location, checkpoint
 
 Scorer = Callable[[DataFrame], DataFrame]
 
-# Every partition sends its own split statistics for every tree node, so small inputs get few
-# partitions: their number grows with the square root of the rows, until each is this large.
-_ROWS_FOR_ONE_PARTITION = 2_500
 _MOST_ROWS_PER_PARTITION = 1_000_000
 
 
@@ -38,6 +35,11 @@ class ForestSettings:
     seed: int = 42
 
 
+def _partitions(rows: int) -> int:
+    """Each partition sends statistics for every tree node, so their number at first grows slowly."""
+    return ceil(max(2 ** round(log2(sqrt(rows) / 25)), rows / _MOST_ROWS_PER_PARTITION))
+
+
 @dataclass(frozen=True)
 class TrainingSet:
     """Weighted rows, laid out by their content alone so that a seed always gives the same forest."""
@@ -53,9 +55,8 @@ class TrainingSet:
         counts = label_counts(rows).first()
         if not (counts.normal and counts.spoofing):
             raise ValueError(f"training needs both labels, but has {counts.normal} of 0 and {counts.spoofing} of 1")
-        partitions = ceil(max(sqrt(counts.total / _ROWS_FOR_ONE_PARTITION), counts.total / _MOST_ROWS_PER_PARTITION))
         copies = rows.groupBy(*columns).count().withColumn("copy", F.explode(F.sequence(F.lit(1), "count")))
-        arranged = copies.repartition(partitions, *columns, "copy").sortWithinPartitions(*columns)
+        arranged = copies.repartition(_partitions(counts.total), *columns, "copy").sortWithinPartitions(*columns)
         weighted = arranged.select(*columns, class_weight(counts.normal, counts.spoofing).alias("class_weight"))
         return cls(checkpoint(weighted), counts.normal, counts.spoofing)
 

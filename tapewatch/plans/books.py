@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tapewatch.functions.book import suspect_order
 from tapewatch.operators import books
+from tapewatch.operators.ranges import maxima_before
 from tapewatch.sources.history import KEPT_SNAPSHOTS, keep_newest
 from tapewatch.sources.storage import scratch_folder
 from tapewatch.sources.stores import VersionedTable
@@ -63,10 +64,22 @@ def book_sweep_fills(spark: SparkSession, data_dir: str) -> DataFrame:
     return fills.select("book_id", "order_id", "side", "price", "filled", "remaining")
 
 
+def capture_level_churn(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The levels that vanished, appeared and stayed since each book's symbol was last captured."""
+    captures = BOOK_STATES.load(spark, data_dir).select("symbol", *books.CAPTURE_ORDER)
+    links = maxima_before(captures, ["symbol"], books.CAPTURE_ORDER, {"previous": F.struct(*books.CAPTURE_ORDER)})
+    after = load_books(spark, data_dir)
+    before = after.withColumnRenamed("book_id", "previous_book_id")
+    after = after.join(links.select("book_id", F.col("previous.book_id").alias("previous_book_id")), "book_id")
+    return books.level_churn(before, after, ["previous_book_id"]).select(
+        "book_id", "symbol", "previous_book_id", "cancelled", "new_levels", "persistent", "cancel_rate"
+    )
+
+
 def snapshot_history_retention(spark: SparkSession, data_dir: str, history_dir: str | None = None) -> DataFrame:
     """Merge the books into a stored history of each symbol's newest 100 snapshots, and read it back."""
     history = VersionedTable(spark, history_dir or scratch_folder(spark, "history"))
     identity = ["book_id", "symbol", "captured_at"]
     snapshots = books.stored_snapshots(load_books(spark, data_dir)).select(*identity, *SNAPSHOT_SUMMARY)
-    keep_newest(history, snapshots, ["captured_at", "book_id"], KEPT_SNAPSHOTS)
+    keep_newest(history, snapshots, books.CAPTURE_ORDER, KEPT_SNAPSHOTS)
     return history.read().select(*identity, "recency", *SNAPSHOT_SUMMARY)

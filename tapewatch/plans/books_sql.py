@@ -72,6 +72,21 @@ SELECT book_id, order_id, side, price, least(volume, greatest(market_order_volum
        volume - filled AS remaining
 FROM queue"""
 
+CHURN_BETWEEN_CAPTURES = f"""
+WITH {_BOOKS},
+linked AS (
+    SELECT book_id, symbol, lag(book_id) OVER (PARTITION BY symbol ORDER BY captured_at, book_id) AS previous_book_id
+    FROM book_states),
+counted AS (
+    SELECT *, (SELECT count(*) FROM levels WHERE book_id = l.previous_book_id) AS earlier,
+           (SELECT count(*) FROM levels WHERE book_id = l.book_id) AS live,
+           (SELECT count(*) FROM levels a JOIN levels b USING (side, price)
+            WHERE a.book_id = l.previous_book_id AND b.book_id = l.book_id) AS kept
+    FROM linked l)
+SELECT book_id, symbol, previous_book_id, (earlier - kept)::INT AS cancelled, (live - kept)::INT AS new_levels,
+       kept::INT AS persistent, coalesce(cancelled / nullif(live, 0), 0) AS cancel_rate
+FROM counted"""
+
 SNAPSHOT_HISTORY = f"""
 WITH {_BOOKS} SELECT book_id, symbol, captured_at, recency, {_STORED_SUMMARY} FROM books WHERE recency <= 100"""
 

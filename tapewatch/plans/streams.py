@@ -25,7 +25,7 @@ from tapewatch.sources.wire import from_wire
 from tapewatch.streaming import detector, feed, trackers
 from tapewatch.streaming.books import books_per_window
 from tapewatch.streaming.detector import WINDOW_KEY
-from tapewatch.streaming.playback import play_by_sequence, play_by_time
+from tapewatch.streaming.playback import play, play_by_sequence, play_by_time
 from tapewatch.streaming.runtime import Source, open_stream
 
 
@@ -98,7 +98,7 @@ def stream_order_books(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_wash_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The members and ringleaders of all circles, from tables maintained as trades stream in."""
-    source = play_by_time(tables.TRADES.load(spark, data_dir), "traded_at", "trade_id", scratch_folder(spark, "playback"))
+    source = play(tables.TRADES.load(spark, data_dir), ["traded_at", "trade_id"], scratch_folder(spark, "playback"))
     return VersionedTable(spark, f"{_drain(spark, trackers.track_communities, source)}/members").read()
 
 

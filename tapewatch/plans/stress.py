@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapewatch.operators import stress
-from tapewatch.operators.books import captured_books, newest
+from tapewatch.operators.books import CAPTURE_ORDER, captured_books, newest
 from tapewatch.plans.books import load_books
 from tapewatch.sources.storage import replace_table, scratch_folder
 from tapewatch.sources.tables import BOOK_STATES, SCENARIOS
@@ -34,7 +34,7 @@ def stress_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def stress_seeded_scenarios(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each symbol's latest book under the default scenarios, which are saved as a scenario table."""
     drawn = replace_table(stress.draw_scenarios(spark), SCENARIOS.path(output_dir or scratch_folder(spark, "grid")))
-    latest = captured_books(newest(BOOK_STATES.load(spark, data_dir), ["symbol"], ["captured_at", "book_id"], 1))
+    latest = captured_books(newest(BOOK_STATES.load(spark, data_dir), ["symbol"], CAPTURE_ORDER, 1))
     scores = stress.stress_scores(latest, ["symbol", "book_id"], stress.ScenarioGrid.of(drawn))
     return scores.join(drawn.drop("market_volume"), "scenario_id").select(
         "symbol", "scenario_id", "book_id", "market_volume", "noise", "noise_orders", "risk_score"

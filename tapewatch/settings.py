@@ -32,7 +32,7 @@ SCENARIO_BLOCK = Setting("spark.tapewatch.scenarioBlock", 4_096)
 PAGE_ITEMS = Setting("spark.tapewatch.pageItems", 10_000)
 
 # Rows in one micro-batch when an archive is played as a stream.
-PLAYBACK_ROWS = Setting("spark.tapewatch.playbackRows", 2_000_000)
+PLAYBACK_ROWS = Setting("spark.tapewatch.playbackRows", 1_000_000)
 
 
 def task_count(spark: SparkSession) -> int:

@@ -13,7 +13,7 @@ class Location:
     """A file or folder on a file system that every executor can reach."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self) -> bool:

@@ -5,7 +5,7 @@ offsets, so a restart finds it as it was. Books keep all their levels and never
 """
 
 from collections.abc import Callable, Iterable, Iterator
-from itertools import groupby
+from itertools import groupby, islice
 from operator import attrgetter, itemgetter
 from typing import NamedTuple
 
@@ -22,11 +22,13 @@ from tapewatch.operators.depth_replay import describe_books, levels_as_orders, t
 from tapewatch.operators.order_replay import closing_rows_as_books, encoded_orders
 from tapewatch.operators.replay import PACKED_BOOK, measure_columns, with_quoted_prices
 
+_FRAME_ROWS = 10_000
+
 
 def _per_symbol(
     events: DataFrame,
     inputs: Iterable[str],
-    advance: Callable[[list[tuple], GroupState], Iterable[tuple]],
+    advance: Callable[[list[tuple], GroupState], Iterator[tuple]],
     output: str,
     state_schema: str,
     timeout: str = GroupStateTimeout.NoTimeout,
@@ -41,8 +43,8 @@ def _per_symbol(
     def run(key: tuple, frames: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         arrived = [row for frame in frames if len(frame) for row in zip(*(values(frame[name]) for name in inputs))]
         # Heartbeats have no symbol. They have moved the watermark, which is all they are for.
-        rows = [] if key == (None,) else [(*key, *row) for row in advance(arrived, state)]
-        if rows:
+        results = iter(()) if key == (None,) else advance(arrived, state)
+        while rows := [(*key, *row) for row in islice(results, _FRAME_ROWS)]:
             # Spark pads these frames with nulls, which must not turn 64-bit integers into floats.
             yield pd.DataFrame(rows, columns=schema.names, dtype=object)
 

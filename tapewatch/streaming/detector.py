@@ -31,7 +31,7 @@ from tapewatch.sources.wire import REPLAY_FIELDS, from_wire
 from tapewatch.streaming.books import books_per_window
 from tapewatch.streaming.feed import ENTRY_SCHEMA, collect_feed
 from tapewatch.streaming.playback import play_by_time
-from tapewatch.streaming.runtime import Source, cached, open_stream, start
+from tapewatch.streaming.runtime import Source, cached, for_each_batch, open_stream
 
 WINDOW_KEY = ["symbol", "window_start"]
 
@@ -71,7 +71,7 @@ class Detector:
                 with cached(cascade.verdicts(scored, WINDOW_KEY, risks, self.leaders, self.thresholds)) as judged:
                     _publish(judged, output_dir, flagged_books, batch_id)
 
-        return start(books.writeStream.foreachBatch(judge), checkpoint_dir, drain)
+        return for_each_batch(books, judge, checkpoint_dir, drain)
 
 
 def _publish(judged: DataFrame, output_dir: str, flagged_books: VersionedTable, batch_id: int) -> None:
@@ -84,9 +84,9 @@ def _publish(judged: DataFrame, output_dir: str, flagged_books: VersionedTable,
     flagged = with_suspect(judged.where(F.col("severity").isNotNull()))
     concurrently(
         judged.sparkSession,
-        lambda: append_batch(verdicts, f"{output_dir}/verdicts", batch_id),
-        lambda: append_batch(alerts, f"{output_dir}/alerts", batch_id),
-        lambda: append_batch(detections, f"{output_dir}/detections", batch_id),
+        lambda: append_batch(verdicts.hint("rebalance"), f"{output_dir}/verdicts", batch_id),
+        lambda: append_batch(alerts.hint("rebalance"), f"{output_dir}/alerts", batch_id),
+        lambda: append_batch(detections.hint("rebalance"), f"{output_dir}/detections", batch_id),
         lambda: keep_newest(flagged_books, flagged, ["window_start"], batch_id=batch_id),
     )
 

@@ -9,7 +9,7 @@ from tapewatch.operators.feed import feed_totals, is_depth_message, normalize_me
 from tapewatch.sources.stores import VersionedTable, append_batch
 from tapewatch.sources.tables import FEED_MESSAGES
 from tapewatch.sources.wire import to_wire
-from tapewatch.streaming.runtime import Source, cached, open_stream, start
+from tapewatch.streaming.runtime import Source, cached, for_each_batch, open_stream
 
 # An entry of the collector's output; ``data`` is the event in the wire format.
 ENTRY_SCHEMA = "message_id bigint, received_at timestamp, symbol string, data string"
@@ -48,7 +48,7 @@ def collect_feed(
                 lambda: append_batch(counts, f"{output_dir}/message_counts", batch_id),
             )
 
-    return start(messages.writeStream.foreachBatch(publish), checkpoint_dir, drain)
+    return for_each_batch(messages, publish, checkpoint_dir, drain)
 
 
 def track_feed_totals(
@@ -62,4 +62,4 @@ def track_feed_totals(
         with cached(batch) as current:
             table.update(lambda _: current, batch_id)
 
-    return start(totals.writeStream.outputMode("complete").foreachBatch(publish), checkpoint_dir, drain)
+    return for_each_batch(totals, publish, checkpoint_dir, drain, "complete")

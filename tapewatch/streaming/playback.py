@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from math import ceil
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapewatch.operators.execution import lookup_table
@@ -11,19 +11,20 @@ from tapewatch.settings import PLAYBACK_ROWS, task_count
 from tapewatch.sources.stores import append_batch
 from tapewatch.streaming.runtime import StreamSource
 
-MIN_BATCHES = 3
-
 _MIN_FILE_ROWS = 5_000
 
 
-def play(rows: DataFrame, order: Sequence[Column | str], folder: str, total: int | None = None) -> StreamSource:
+def play(
+    rows: DataFrame, order: Sequence[str], folder: str, total: int | None = None, min_batches: int = 3
+) -> StreamSource:
     """Store rows as files that a stream reads in ``order``, in several batches of bounded size.
 
     Playing into the same folder again changes nothing, so a stopped job can simply be rerun.
+    ``total`` is the number of rows, if the caller knows it.
     """
     spark = rows.sparkSession
     total = rows.count() if total is None else total
-    batches = max(MIN_BATCHES, ceil(total / PLAYBACK_ROWS.of(spark)))
+    batches = max(min_batches, ceil(total / PLAYBACK_ROWS.of(spark)))
     files_per_batch = max(1, min(task_count(spark), total // batches // _MIN_FILE_ROWS))
     append_batch(rows.repartitionByRange(batches * files_per_batch, *order), folder, 0)
     return StreamSource(folder, options={"maxFilesPerTrigger": str(files_per_batch)})
@@ -39,7 +40,8 @@ def play_by_time(rows: DataFrame, time: str, tie: str, folder: str) -> StreamSou
         closing = F.timestamp_micros(F.lit(last)) + F.expr("interval 1 minute")
         heartbeat = rows.sparkSession.range(0, 1, numPartitions=1).select(closing.alias(time))
         rows = rows.unionByName(heartbeat, allowMissingColumns=True)
-    return play(rows, [time, tie], folder, total)
+    # Closing the last windows takes one more batch.
+    return play(rows, [time, tie], folder, total, min_batches=2)
 
 
 def play_by_sequence(events: DataFrame, folder: str) -> StreamSource:

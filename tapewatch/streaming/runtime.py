@@ -1,7 +1,7 @@
 """How streaming jobs read their input and when they run."""
 
 import re
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 
@@ -13,7 +13,9 @@ from tapewatch.sources.storage import Location
 TRIGGER_INTERVAL = "5 seconds"
 
 # A task sorts a symbol's share of a micro-batch in memory, so a backlog is read in portions.
-DEFAULT_BATCH_LIMIT = {"maxBytesPerTrigger": str(128 * 2**20)}
+DEFAULT_BATCH_LIMIT = {"maxBytesPerTrigger": str(64 * 2**20)}
+
+_ADAPTIVE = "spark.sql.adaptive.enabled"
 
 
 @dataclass(frozen=True)
@@ -61,3 +63,29 @@ def start(writer: DataStreamWriter, checkpoint_dir: str, drain: bool) -> Streami
     """Start or resume a query. With ``drain`` it stops after the input that is there now."""
     trigger = {"availableNow": True} if drain else {"processingTime": TRIGGER_INTERVAL}
     return writer.option("checkpointLocation", checkpoint_dir).trigger(**trigger).start()
+
+
+def for_each_batch(
+    stream: DataFrame,
+    handle: Callable[[DataFrame, int], None],
+    checkpoint_dir: str,
+    drain: bool,
+    output_mode: str = "append",
+) -> StreamingQuery:
+    """``start`` a query that calls ``handle(batch, batch_id)``, with adaptive execution available.
+
+    Spark turns that off for a stateful stream, whose own partitions must stay fixed. The batch
+    jobs inside ``handle`` still need it, to split skewed joins and to write files of a good size.
+    """
+    adaptive = stream.sparkSession.conf.get(_ADAPTIVE)
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        conf = batch.sparkSession.conf
+        before = conf.get(_ADAPTIVE)
+        conf.set(_ADAPTIVE, adaptive)
+        try:
+            handle(batch, batch_id)
+        finally:
+            conf.set(_ADAPTIVE, before)
+
+    return start(stream.writeStream.outputMode(output_mode).foreachBatch(run), checkpoint_dir, drain)

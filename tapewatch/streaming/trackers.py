@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tapewatch.operators import wash
-from tapewatch.operators.books import captured_books, stored_snapshots, with_risk_score
+from tapewatch.operators.books import CAPTURE_ORDER, captured_books, newest, stored_snapshots, with_risk_score
 from tapewatch.operators.depth import merge_published_levels
 from tapewatch.sources.history import keep_newest
 from tapewatch.sources.stores import VersionedTable
 from tapewatch.sources.tables import BOOK_STATES, DEPTH_EVENTS, ORDER_EVENTS, TRADES
 from tapewatch.streaming.books import books_per_event, books_per_window, late_events, order_books_per_batch
-from tapewatch.streaming.runtime import Source, cached, open_stream, start
+from tapewatch.streaming.runtime import Source, cached, for_each_batch, open_stream, start
 
 
 def _record(rows: DataFrame, table_dir: str, checkpoint_dir: str, drain: bool) -> StreamingQuery:
@@ -54,7 +54,7 @@ def track_published_levels(
     def merge(batch: DataFrame, batch_id: int) -> None:
         table.update(lambda stored: merge_published_levels(stored, batch), batch_id)
 
-    return start(open_stream(spark, source, DEPTH_EVENTS.schema).writeStream.foreachBatch(merge), checkpoint_dir, drain)
+    return for_each_batch(open_stream(spark, source, DEPTH_EVENTS.schema), merge, checkpoint_dir, drain)
 
 
 def track_latest_captures(
@@ -64,9 +64,10 @@ def track_latest_captures(
     table = VersionedTable(spark, table_dir)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        keep_newest(table, stored_snapshots(captured_books(batch)), ["captured_at", "book_id"], batch_id=batch_id)
+        latest = captured_books(newest(batch, ["symbol"], CAPTURE_ORDER, 1))
+        keep_newest(table, stored_snapshots(latest), CAPTURE_ORDER, batch_id=batch_id)
 
-    return start(open_stream(spark, source, BOOK_STATES.schema).writeStream.foreachBatch(merge), checkpoint_dir, drain)
+    return for_each_batch(open_stream(spark, source, BOOK_STATES.schema), merge, checkpoint_dir, drain)
 
 
 def track_order_books(
@@ -80,7 +81,7 @@ def track_order_books(
         with cached(batch) as changed:
             keep_newest(table, changed, ["last_seq"], batch_id=batch_id)
 
-    return start(books.drop("bids", "asks").writeStream.foreachBatch(merge), checkpoint_dir, drain)
+    return for_each_batch(books.drop("bids", "asks"), merge, checkpoint_dir, drain)
 
 
 def track_communities(
@@ -105,4 +106,4 @@ def track_communities(
         members.update(current_members, batch_id)
 
     new_edges = trades.select("buyer", "seller", "volume", F.lit(1).alias("trade_count"))
-    return start(new_edges.writeStream.foreachBatch(merge), checkpoint_dir, drain)
+    return for_each_batch(new_edges, merge, checkpoint_dir, drain)
