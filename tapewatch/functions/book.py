@@ -28,8 +28,9 @@ SUSPECT_BAND = Decimal("0.99")
 
 def each_side(name: str) -> Column:
     """A generator of two rows, each with a ``side`` and its ``bids`` or ``asks`` as ``name``."""
-    sides = ((BID, "bids"), (ASK, "asks"))
-    return F.inline(F.array(*(F.struct(F.lit(side).alias("side"), F.col(column).alias(name)) for side, column in sides)))
+    bids = F.struct(F.lit(BID).alias("side"), F.col("bids").alias(name))
+    asks = F.struct(F.lit(ASK).alias("side"), F.col("asks").alias(name))
+    return F.inline(F.array(bids, asks))
 
 
 def best_price(side: Column) -> Column:

@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapewatch.functions.numbers import percent
-from tapewatch.operators.books import FEATURES
-from tapewatch.operators.depth_replay import replay_depth, two_sided_features
+from tapewatch.operators.depth_replay import labelled_features
 from tapewatch.operators.episodes import EpisodeSettings, inject_episodes, plan_episodes
 from tapewatch.operators.execution import concurrently
 from tapewatch.operators.matrix import BOOK_FEATURES, file_shapes, oriented_samples, samples_to_depth
@@ -65,19 +64,17 @@ def inject_spoofing(
     spark: SparkSession, replays_path: str, output_dir: str, settings: EpisodeSettings = EpisodeSettings()
 ) -> DataFrame:
     """Inject seeded spoofing episodes and write labelled ``replays``. Returns the labelled events."""
-    events, rejected = replay_events(REPLAY_FILES.read(spark, replays_path, spread=True))
-    sizes = checkpoint(events.groupBy("file_id").agg(F.count("*").alias("events")))
+    events, sizes, rejected = replay_events(REPLAY_FILES.read(spark, replays_path, spread=True))
     episodes = plan_episodes(sizes, ["file_id"], settings)
     labelled = checkpoint(inject_episodes(events, episodes, ["file_id"]))
 
     total, spoofing = F.col("events"), F.col("spoofing")
     report = (
-        labelled.groupBy("file_id")
-        .agg(F.count("*").alias("events"), F.sum("label").alias("spoofing"))
-        .withColumns({"normal": total - spoofing, "spoofing_percent": percent(spoofing, total)})
-        .withColumn("episodes_requested", settings.requested(total))
+        sizes.withColumn("episodes_requested", settings.requested(total))
         .join(episodes.groupBy("file_id").agg(F.count("*").alias("episodes_placed")), "file_id", "left")
+        .join(labelled.groupBy("file_id").agg(F.sum("label").alias("spoofing")), "file_id", "left")
         .fillna(0)
+        .withColumns({"normal": total - spoofing, "spoofing_percent": percent(spoofing, total)})
     )
     concurrently(
         spark,
@@ -100,14 +97,12 @@ def inject_into_archive(events: DataFrame, plan: DataFrame, output_dir: str) ->
 
 def replay_features(events: DataFrame) -> DataFrame:
     """Replay each file as deltas on a book of its own: one labelled row per two-sided book."""
-    books = replay_depth(events.withColumn("is_snapshot", F.lit(False)), ["file_id"], ["seq"], ["label"])
-    label = F.coalesce("label", F.lit(0)).alias("label")
-    return two_sided_features(books).select("file_id", "seq", *FEATURES, label)
+    return labelled_features(events.withColumn("is_snapshot", F.lit(False)), ["file_id"])
 
 
 def build_features(spark: SparkSession, replays_path: str, output_dir: str) -> DataFrame:
     """Turn replays into training CSV in ``features``. Returns the rows with their file and event."""
-    events, rejected = replay_events(REPLAY_FILES.read(spark, replays_path, spread=True))
+    events, _, rejected = replay_events(REPLAY_FILES.read(spark, replays_path, spread=True))
     features = checkpoint(replay_features(events.withColumnRenamed("event_no", "seq")))
     concurrently(
         spark,
@@ -120,7 +115,7 @@ def build_features(spark: SparkSession, replays_path: str, output_dir: str) -> D
 
 def publish_replays(spark: SparkSession, replays_path: str, output_dir: str) -> DataFrame:
     """Write one stream entry per event to ``entries``, in file order. Returns them as stored."""
-    entries, rejected = replay_entries(REPLAY_FILES.read(spark, replays_path, spread=True))
+    entries, _, rejected = replay_entries(REPLAY_FILES.read(spark, replays_path, spread=True))
     stored, _ = concurrently(
         spark,
         lambda: replace_table(entries.sortWithinPartitions("file_id", "event_no"), f"{output_dir}/entries"),

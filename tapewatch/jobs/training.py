@@ -15,7 +15,7 @@ from tapewatch.operators.forest import ForestSettings, SpoofingFilter, TrainingS
 from tapewatch.operators.metrics import evaluate
 from tapewatch.sources.feature_csv import has_features, read_feature_cells, usable_rows, write_feature_csv
 from tapewatch.sources.replays import REPLAY_START_MS, REPLAY_STEP_MS, replay_events
-from tapewatch.sources.storage import Location, replace_table
+from tapewatch.sources.storage import Location, checkpoint, replace_table
 from tapewatch.sources.tables import REPLAY_FILES
 
 STAGES = ("convert", "inject", "features", "train")
@@ -34,8 +34,11 @@ def train_filter(
     model_dir: str,
     metrics_path: str,
     settings: ForestSettings = ForestSettings(),
-) -> SpoofingFilter:
-    """Fit the filter on feature CSV, skipping unusable rows, and save it with its test metrics."""
+) -> DataFrame:
+    """Fit the filter on feature CSV, skipping unusable rows, and save it with its test metrics.
+
+    Returns the test rows with their ``prob_spoofing``.
+    """
     train, test = concurrently(
         spark,
         lambda: usable_rows(read_feature_cells(spark, train_csv)),
@@ -46,14 +49,15 @@ def train_filter(
 
 def fit_and_save(
     train: DataFrame, test: DataFrame, model_dir: str, metrics_path: str, settings: ForestSettings = ForestSettings()
-) -> SpoofingFilter:
+) -> DataFrame:
     """``train_filter`` for labelled feature rows that are already typed."""
     spark = train.sparkSession
     training = TrainingSet.of(train)
     started = time.monotonic()
     fitted = SpoofingFilter.fit(training, settings)
     seconds = time.monotonic() - started
-    metrics, _ = concurrently(spark, lambda: evaluate(fitted.score(test)), lambda: fitted.save(model_dir))
+    scored, _ = concurrently(spark, lambda: checkpoint(fitted.score(test)), lambda: fitted.save(model_dir))
+    metrics = evaluate(scored)
     Location(spark, metrics_path).write_json(
         {
             "created_at": datetime.now(UTC).isoformat(timespec="seconds"),
@@ -66,7 +70,7 @@ def fit_and_save(
             "feature_importances": fitted.importances(),
         }
     )
-    return fitted
+    return scored
 
 
 def train_from_matrices(
@@ -92,10 +96,10 @@ def train_from_matrices(
     if "features" in due:
         _split_features(spark, f"{output_dir}/labelled/replays", f"{output_dir}/features")
     train_csv, test_csv = f"{output_dir}/features/train", f"{output_dir}/features/test"
-    fitted = train_filter(spark, train_csv, test_csv, f"{output_dir}/model", f"{output_dir}/metrics.json", forest)
+    train_filter(spark, train_csv, test_csv, f"{output_dir}/model", f"{output_dir}/metrics.json", forest)
 
     samples = spark.read.parquet(f"{output_dir}/features/samples")
-    scored = fitted.score(samples.where(has_features()))
+    scored = SpoofingFilter.load(spark, f"{output_dir}/model").score(samples.where(has_features()))
     return scored.unionByName(samples.where(~has_features()), allowMissingColumns=True)
 
 
@@ -105,9 +109,10 @@ def _split_features(spark: SparkSession, replays_path: str, output_dir: str) ->
     dataset = F.when(F.col("file_id") % HOLD_OUT_EVERY == 0, "test").otherwise("train")
     samples = events.select("file_id", "seq", dataset.alias("dataset"), "label")
     samples = samples.join(replay_features(events).drop("label"), ["file_id", "seq"], "left")
-    samples = replace_table(samples.withColumnRenamed("seq", "sample_no"), f"{output_dir}/samples").where(has_features())
+    samples = replace_table(samples.withColumnRenamed("seq", "sample_no"), f"{output_dir}/samples")
+    two_sided = samples.where(has_features())
     concurrently(
         spark,
-        lambda: write_feature_csv(samples.where("dataset = 'train'"), f"{output_dir}/train"),
-        lambda: write_feature_csv(samples.where("dataset = 'test'"), f"{output_dir}/test"),
+        lambda: write_feature_csv(two_sided.where("dataset = 'train'"), f"{output_dir}/train"),
+        lambda: write_feature_csv(two_sided.where("dataset = 'test'"), f"{output_dir}/test"),
     )

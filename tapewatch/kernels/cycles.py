@@ -1,6 +1,24 @@
 """Strongly connected components of a piece of a graph that is known to fit in one task."""
 
+from collections.abc import Sequence
+
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+
+
+def cyclic_vertices(edges: pa.Table, scope: Sequence[str]) -> pa.Table:
+    """Each ``vertex`` in a component of two or more, with the lowest of them as ``root``."""
+    name = [*scope, "vertex"]
+    ends = pa.concat_tables(edges.select([*scope, end]).rename_columns(name) for end in ("src", "dst"))
+    # Number the vertices in the order of their names, taking in one column at a time.
+    number = np.zeros(len(ends), np.int64)
+    for column in ends.columns:
+        rank = pc.rank(column.combine_chunks(), tiebreaker="dense").to_numpy().astype(np.int64)
+        _, first_end, number = np.unique(number * (len(ends) + 1) + rank, return_index=True, return_inverse=True)
+    root = strong_components(number[: len(edges)], number[len(edges) :], len(first_end))
+    vertices = ends.take(first_end)
+    return vertices.append_column("root", vertices["vertex"].take(root)).filter(np.bincount(root)[root] > 1)
 
 
 def strong_components(sources: np.ndarray, targets: np.ndarray, vertices: int) -> np.ndarray:

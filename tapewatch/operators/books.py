@@ -99,7 +99,7 @@ def level_churn(before: DataFrame, after: DataFrame, keys: Sequence[str]) -> Dat
     was, live = F.coalesce("_before", F.array()), F.size("_after")
     kept = F.size(F.array_intersect(was, "_after"))
     counts = {"cancelled": F.size(was) - kept, "new_levels": live - kept, "persistent": kept}
-    return paired.withColumns(counts).withColumn("cancel_rate", ratio(F.col("cancelled"), live)).drop("_before", "_after")
+    return paired.withColumns({**counts, "cancel_rate": ratio(counts["cancelled"], live)}).drop("_before", "_after")
 
 
 def cancel_rate() -> Column:
@@ -161,6 +161,11 @@ def with_features(books: DataFrame) -> DataFrame:
     return books.withColumns(largest).withColumns(features).drop(*largest)
 
 
+def suspect_orders(books: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The largest bid near the best bid, for each book that has a bid."""
+    return books.select(*keys, F.inline(F.array_compact(F.array(suspect_order(F.col("bids"))))))
+
+
 def with_suspect(books: DataFrame) -> DataFrame:
     """Fill in ``suspect_order_id``: a reported id stands, else the largest bid near the best one."""
     picked = suspect_order(F.col("bids"))["order_id"]

@@ -13,13 +13,10 @@ from collections.abc import Callable, Sequence
 from functools import reduce
 from math import ceil
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tapewatch.kernels.cycles import strong_components
+from tapewatch.kernels.cycles import cyclic_vertices
 from tapewatch.operators.execution import lookup_table
 from tapewatch.settings import BROADCAST_ROWS, TASK_EDGES, task_count
 from tapewatch.sources.storage import checkpoint, scratch_tables
@@ -58,45 +55,44 @@ def _solve_small_pieces(edges: DataFrame, scope: Sequence[str]) -> tuple[DataFra
             oversized = lookup_table(oversized)
             edges, large = edges.join(oversized, "piece", "left_anti"), edges.join(oversized, "piece", "left_semi")
 
-    def solve(bundle: pa.Table) -> pa.Table:
-        ends = pa.concat_tables(bundle.select([*scope, end]).rename_columns([*scope, "vertex"]) for end in ("src", "dst"))
-        number = np.zeros(len(ends), np.int64)
-        for column in ends.columns:
-            rank = pc.rank(column.combine_chunks(), tiebreaker="dense").to_numpy().astype(np.int64)
-            _, first_end, number = np.unique(number * (len(ends) + 1) + rank, return_index=True, return_inverse=True)
-        root = strong_components(number[: len(bundle)], number[len(bundle) :], len(first_end))
-        vertices = ends.take(first_end)
-        return vertices.append_column("root", vertices["vertex"].take(root)).filter(np.bincount(root)[root] > 1)
-
     bundles = max(task_count(spark), ceil(2 * total / limit))
     schema = edges.select(*scope, F.col("src").alias("vertex"), F.col("dst").alias("root")).schema.toNullable()
     bundled = edges.withColumn("piece", F.pmod("piece", F.lit(bundles)))
-    return bundled.groupBy("piece").applyInArrow(solve, schema), large
+    return bundled.groupBy("piece").applyInArrow(lambda bundle: cyclic_vertices(bundle, scope), schema), large
 
 
 def _solve_large_pieces(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
-    name = [*scope, "vertex"]
     with scratch_tables(edges.sparkSession) as store:
-        vertices = edges.select(*scope, F.explode(F.array("src", "dst")).alias("vertex")).distinct()
-        vertices = store(vertices.sortWithinPartitions(F.xxhash64(*name)).withColumn("id", F.monotonically_increasing_id()))
-        for end in ("src", "dst"):
-            edges = edges.join(vertices.withColumnRenamed("vertex", end), [*scope, end])
-            edges = edges.withColumn(end, F.col("id")).drop("id")
-        edges = store(edges.select("src", "dst"))
-
+        vertices, edges = _number_at_random(edges, scope, store)
         found = []
         while edges is not None:
-            labels = _lowest_neighbours(edges, store)
-            found.append(labels.where("upstream = downstream").select("vertex", F.col("upstream").alias("root")))
-            pieces = store(labels.where("upstream != downstream").select("vertex", F.xxhash64("upstream", "downstream").alias("piece")))
-            edges = edges.drop("piece").join(pieces.withColumnRenamed("vertex", "src"), "src")
-            edges = store(edges.join(pieces.withColumnRenamed("vertex", "dst"), ["dst", "piece"], "left_semi"))
-            solved, edges = _solve_small_pieces(store(_trim(edges, [])), [])
+            labels = store(_lowest_neighbours(edges, store))
+            found.append(labels.where("upstream = downstream").select("vertex", "upstream"))
+            solved, edges = _solve_small_pieces(store(_trim(store(_within_pieces(edges, labels)), [])), [])
             found.append(solved)
 
         members = store(reduce(DataFrame.union, found).toDF("id", "component").join(vertices, "id"))
         components = members.groupBy("component").agg(F.min("vertex").alias("root"), F.count("*").alias("size"))
-        return checkpoint(members.join(lookup_table(components.where("size > 1")), "component").select(*name, "root"))
+        named = members.join(lookup_table(components.where("size > 1")), "component")
+        return checkpoint(named.select(*scope, "vertex", "root"))
+
+
+def _number_at_random(edges: DataFrame, scope: Sequence[str], store: Store) -> tuple[DataFrame, DataFrame]:
+    """Each vertex with an ``id`` that follows its hash, and the edges between those ids."""
+    vertices = edges.select(*scope, F.explode(F.array("src", "dst")).alias("vertex")).distinct()
+    shuffled = vertices.sortWithinPartitions(F.xxhash64(*vertices.columns), *vertices.columns)
+    vertices = store(shuffled.withColumn("id", F.monotonically_increasing_id()))
+    for end in ("src", "dst"):
+        edges = edges.join(vertices.withColumnRenamed("vertex", end), [*scope, end])
+        edges = edges.withColumn(end, F.col("id")).drop("id")
+    return vertices, store(edges.select("src", "dst"))
+
+
+def _within_pieces(edges: DataFrame, labels: DataFrame) -> DataFrame:
+    """The edges between unsolved vertices with the same pair of labels, which names their ``piece``."""
+    unsolved = labels.where("upstream != downstream").select("vertex", F.xxhash64("upstream", "downstream"))
+    leaving = edges.select("src", "dst").join(unsolved.toDF("src", "piece"), "src")
+    return leaving.join(unsolved.toDF("dst", "piece"), ["dst", "piece"], "left_semi")
 
 
 def _lowest_neighbours(edges: DataFrame, store: Store) -> DataFrame:
@@ -115,7 +111,9 @@ def _lowest_neighbours(edges: DataFrame, store: Store) -> DataFrame:
         if pending <= BROADCAST_ROWS.of(edges.sparkSession):
             news = F.broadcast(news)
         listeners = arcs.union(labels.select("forward", "label", "vertex"))
-        offers = listeners.join(news, ["forward", "sender"]).select("forward", "vertex", "label")
+        told = listeners.join(news, ["forward", "sender"]).select("forward", "vertex", "label")
+        named = labels.where("label < vertex").select("forward", "vertex", "label").toDF("forward", "label", "lower")
+        offers = told.union(named.join(news, ["forward", "label"]).select("forward", "sender", "lower"))
         known = labels.select("forward", "vertex", "label", F.col("label").alias("before"))
         lowest = known.unionByName(offers, allowMissingColumns=True).groupBy("forward", "vertex")
         labels = store(lowest.agg(F.min("label").alias("label"), (F.min("label") < F.min("before")).alias("changed")))

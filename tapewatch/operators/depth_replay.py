@@ -14,7 +14,7 @@ from tapewatch.functions.arrays import unpack
 from tapewatch.functions.book import ASK, BID
 from tapewatch.functions.numbers import from_ticks, ratio, to_price, to_ticks
 from tapewatch.kernels.books import NO_PRICE, LevelBook, ProbedLevelBook
-from tapewatch.operators.books import feature_columns
+from tapewatch.operators.books import FEATURES, feature_columns
 from tapewatch.operators.replay import replay, since_last_reset, with_quoted_prices
 
 
@@ -50,17 +50,21 @@ def two_sided_features(described: DataFrame) -> DataFrame:
     )
 
 
+def labelled_features(events: DataFrame, keys: Sequence[str] = ("symbol",)) -> DataFrame:
+    """One training row per event that leaves a two-sided book. A missing ``label`` is 0."""
+    books = two_sided_features(replay_depth(events, keys, keep=["label"]))
+    return books.select(*keys, "seq", *FEATURES, F.coalesce("label", F.lit(0)).alias("label"))
+
+
 def levels_as_orders(described: DataFrame) -> DataFrame:
     """Turn described rows that carry a packed book into *books*, with one order per level."""
 
     def orders(side: str, first_id: Column) -> Column:
-        return unpack(
-            F.col(side),
-            LevelBook.WIDTH,
-            lambda place, ticks, lots: F.struct(
-                (first_id + place).cast("long").alias("order_id"), from_ticks(ticks).alias("price"), lots.alias("volume")
-            ),
-        )
+        def order(place: Column, ticks: Column, lots: Column) -> Column:
+            order_id = (first_id + place).cast("long")
+            return F.struct(order_id.alias("order_id"), from_ticks(ticks).alias("price"), lots.alias("volume"))
+
+        return unpack(F.col(side), LevelBook.WIDTH, order)
 
     return described.withColumns(
         {

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapewatch.operators.books import FEATURES
-from tapewatch.operators.metrics import class_weight, label_counts
+from tapewatch.operators.metrics import class_weight
 from tapewatch.sources.storage import Location, checkpoint
 
 Scorer = Callable[[DataFrame], DataFrame]
@@ -51,14 +51,15 @@ class TrainingSet:
     @classmethod
     def of(cls, labelled: DataFrame) -> "TrainingSet":
         columns = [*FEATURES, "label"]
-        rows = checkpoint(labelled.select(*columns))
-        counts = label_counts(rows).first()
-        if not (counts.normal and counts.spoofing):
-            raise ValueError(f"training needs both labels, but has {counts.normal} of 0 and {counts.spoofing} of 1")
-        copies = rows.groupBy(*columns).count().withColumn("copy", F.explode(F.sequence(F.lit(1), "count")))
-        arranged = copies.repartition(_partitions(counts.total), *columns, "copy").sortWithinPartitions(*columns)
-        weighted = arranged.select(*columns, class_weight(counts.normal, counts.spoofing).alias("class_weight"))
-        return cls(checkpoint(weighted), counts.normal, counts.spoofing)
+        distinct = checkpoint(labelled.groupBy(*columns).count())
+        counts = dict(distinct.groupBy("label").sum("count").collect())
+        normal, spoofing = counts.get(0, 0), counts.get(1, 0)
+        if not (normal and spoofing):
+            raise ValueError(f"training needs both labels, but has {normal} rows of 0 and {spoofing} of 1")
+        # Numbering the copies of a row lets even a very common one spread over all partitions.
+        copies = distinct.withColumn("copy", F.explode(F.sequence(F.lit(1), "count")))
+        arranged = copies.repartition(_partitions(normal + spoofing), *columns, "copy").sortWithinPartitions(*columns)
+        return cls(arranged.select(*columns, class_weight(normal, spoofing).alias("class_weight")), normal, spoofing)
 
 
 @dataclass(frozen=True)
@@ -80,7 +81,9 @@ class SpoofingFilter:
             seed=settings.seed,
         )
         assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="_features")
-        return cls(Pipeline(stages=[assembler, forest]).fit(training.rows))
+        # Declaring the two classes spares the estimator a pass to count them.
+        rows = training.rows.withMetadata("label", {"ml_attr": {"type": "nominal", "num_vals": 2}})
+        return cls(Pipeline(stages=[assembler, forest]).fit(rows))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "SpoofingFilter":

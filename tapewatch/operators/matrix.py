@@ -42,7 +42,7 @@ def file_shapes(lines: DataFrame) -> DataFrame:
     measured = lines.select("file_id", line.alias("line")).withColumn(
         "commas", F.octet_length("line") - F.octet_length(F.replace("line", F.lit(",")))
     )
-    cells = F.when(commas > 0, commas + 1).otherwise(F.size(_blank_separated_cells()))
+    cells = F.when(commas > 0, commas + 1).otherwise(F.array_size(_blank_separated_cells()))
     files = measured.withColumn("cells", cells).groupBy("file_id")
     files = files.agg(
         F.count("commas").alias("line_count"),

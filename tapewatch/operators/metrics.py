@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapewatch.functions.numbers import percent, ratio
+from tapewatch.operators.execution import concurrently
 from tapewatch.operators.ranges import sums_before
 from tapewatch.sources.storage import checkpoint
 
@@ -99,13 +100,16 @@ def area_under_roc(scored: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
 
 
 def evaluate(scored: DataFrame) -> dict:
-    """All the test metrics of labelled, scored rows, as a small document."""
-    scored = checkpoint(scored.select("label", "prob_spoofing"))
-    confusion = checkpoint(confusion_counts(scored))
-    report = {row.scope: row for row in class_report(confusion).collect()}
-    return {
-        **confusion.first().asDict(),
-        "accuracy": report["weighted"].accuracy,
-        **{f"{scope}_{name}": report[scope][name] for scope in ("weighted", "spoofing") for name in _MEASURES},
-        "roc_auc": area_under_roc(scored).first().roc_auc,
-    }
+    """All the test metrics of labelled, scored rows, as a small document. The rows should be stored."""
+
+    def measure_predictions() -> dict:
+        confusion = checkpoint(confusion_counts(scored))
+        report = {row.scope: row for row in class_report(confusion).collect()}
+        return {
+            **confusion.first().asDict(),
+            "accuracy": report["weighted"].accuracy,
+            **{f"{scope}_{name}": report[scope][name] for scope in ("weighted", "spoofing") for name in _MEASURES},
+        }
+
+    measures, area = concurrently(scored.sparkSession, measure_predictions, lambda: area_under_roc(scored).first())
+    return {**measures, "roc_auc": area.roc_auc}

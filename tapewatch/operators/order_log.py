@@ -59,7 +59,8 @@ def uncancelled_orders(events: DataFrame) -> DataFrame:
     """The accepted ADDs that no later event cancels, with their prices rounded."""
     last_first = Window.partitionBy(*_ORDER_KEY).orderBy(F.desc("seq"))
     changes = _audit(events).where("_opens or _closes").withColumn("_recency", F.row_number().over(last_first))
-    return changes.where("_recency = 1 and _opens").select(*events.columns).withColumn("price", to_price(F.col("price")))
+    still_open = changes.where("_recency = 1 and _opens").select(*events.columns)
+    return still_open.withColumn("price", to_price(F.col("price")))
 
 
 def cancel_rates(events: DataFrame) -> DataFrame:

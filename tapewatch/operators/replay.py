@@ -98,7 +98,7 @@ def _in_ranges(log: DataFrame, cuts: Cuts, book_type: type) -> DataFrame:
     hot, cold = cuts.separate(log)
     hot = checkpoint(cuts.assign(hot.dropDuplicates([*cuts.keys, *cuts.order]) if cuts.has_copies else hot))
     proven = F.col("proven_range")
-    plan = _openings(hot, cuts, book_type).withColumn(
+    plan = opening_books(hot, cuts, book_type).withColumn(
         CLOSES, proven == F.max(proven).over(Window.partitionBy(*cuts.keys))
     )
     events = hot.join(F.broadcast(plan.select(*piece, proven, CLOSES)), piece).withColumn(RANGE, proven)
@@ -109,7 +109,7 @@ def _in_ranges(log: DataFrame, cuts: Cuts, book_type: type) -> DataFrame:
     )
 
 
-def _openings(hot: DataFrame, cuts: Cuts, book_type: type) -> DataFrame:
+def opening_books(hot: DataFrame, cuts: Cuts, book_type: type) -> DataFrame:
     """One row per range, with its ``OPENING`` and the latest ``proven_range`` up to it."""
     piece = [*cuts.keys, RANGE]
     last_ranges = cuts.last_ranges()

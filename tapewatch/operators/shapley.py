@@ -45,11 +45,11 @@ def sampled_shapley_values(
     keyed = edges.withColumns({f"{party}_key": F.xxhash64(F.lit(seed), party) for party in ("buyer", "seller")})
     # Each generated row covers a run of orderings, so that hashing and not grouping sets the pace.
     run = gcd(orderings, _ORDERINGS_PER_ROW)
-    buyer_is_later = " + ".join(f"int(xxhash64(buyer_key, k + {n}) > xxhash64(seller_key, k + {n}))" for n in range(run))
+    buyer_is_later = [f"int(xxhash64(buyer_key, k + {n}) > xxhash64(seller_key, k + {n}))" for n in range(run)]
     counted = (
         keyed.withColumn("k", F.explode(F.sequence(F.lit(0), F.lit(orderings - 1), F.lit(run))))
         .groupBy(*edge)
-        .agg(F.sum(F.expr(buyer_is_later)).alias("later"))
+        .agg(F.sum(F.expr(" + ".join(buyer_is_later))).alias("later"))
     )
     ends = counted.select(
         *group,

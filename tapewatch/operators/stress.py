@@ -213,8 +213,10 @@ def risk_summary(scores: DataFrame, keys: Sequence[str]) -> DataFrame:
 def risk_totals(books: DataFrame, keys: Sequence[str], grid: ScenarioGrid) -> DataFrame:
     """Each book's total risk, with the mean standing in for scenarios that cannot run, and its worst."""
     if grid.runnable:
-        totals = stress_scores(books, keys, grid).groupBy(*keys)
-        totals = totals.agg((F.avg("risk_score") * grid.total).alias("total_risk"), F.max("risk_score").alias("max_risk"))
+        scores = stress_scores(books, keys, grid)
+        totals = scores.groupBy(*keys).agg(
+            (F.avg("risk_score") * grid.total).alias("total_risk"), F.max("risk_score").alias("max_risk")
+        )
     else:
         totals = books.select(*keys, F.lit(0.0).alias("total_risk"), F.lit(0.0).alias("max_risk"))
     return totals.select(

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapewatch.functions.book import suspect_order
 from tapewatch.operators import books
 from tapewatch.operators.ranges import maxima_before
 from tapewatch.sources.history import KEPT_SNAPSHOTS, keep_newest
@@ -54,7 +53,7 @@ def book_risk_score(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def book_suspect_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """The likeliest spoof order of every book that has a bid."""
-    return load_books(spark, data_dir).select("book_id", F.inline(F.array_compact(F.array(suspect_order(F.col("bids"))))))
+    return books.suspect_orders(load_books(spark, data_dir), ["book_id"])
 
 
 def book_sweep_fills(spark: SparkSession, data_dir: str) -> DataFrame:

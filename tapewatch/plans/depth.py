@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapewatch.operators import depth, depth_replay
-from tapewatch.operators.books import FEATURES, resting_orders, with_risk_score, with_suspect
+from tapewatch.operators.books import resting_orders, with_risk_score, with_suspect
 from tapewatch.operators.depth import EVENT_KEY
 from tapewatch.operators.ranges import ranked
 from tapewatch.sources.storage import replace_table, scratch_folder
@@ -58,8 +58,7 @@ def depth_level_churn(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def event_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """One labelled feature row per event that leaves a two-sided book."""
-    books = depth_replay.two_sided_features(depth_replay.replay_depth(DEPTH_EVENTS.load(spark, data_dir), keep=["label"]))
-    return books.select(*EVENT_KEY, *FEATURES, F.coalesce("label", F.lit(0)).alias("label"))
+    return depth_replay.labelled_features(DEPTH_EVENTS.load(spark, data_dir))
 
 
 def depth_event_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

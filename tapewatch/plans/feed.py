@@ -7,16 +7,17 @@ from tapewatch.operators import feed
 from tapewatch.operators.books import FEATURES, with_features, with_risk_score
 from tapewatch.operators.depth_replay import closing_books
 from tapewatch.operators.execution import lookup_table
-from tapewatch.sources.storage import checkpoint, scratch_folder
+from tapewatch.sources.storage import checkpoint, replace_table, scratch_folder
 from tapewatch.sources.tables import FEED_MESSAGES, INSTRUMENTS
 
 
-def feed_message_triage(spark: SparkSession, data_dir: str, set_aside_dir: str | None = None) -> DataFrame:
-    """The kind of every message. Those that are no depth data are also set aside, unchanged."""
+def feed_message_triage(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The kind of every message. Those that are no depth data go unchanged to the table ``set_aside``."""
     messages = FEED_MESSAGES.load(spark, data_dir, spread=True)
     not_depth = ~feed.is_depth_message()
     triaged = checkpoint(feed.classify_messages(messages).withColumn("payload", F.when(not_depth, F.col("payload"))))
-    triaged.where(not_depth).select(*messages.columns).write.parquet(set_aside_dir or scratch_folder(spark, "set-aside"))
+    output_dir = output_dir or scratch_folder(spark, "triage")
+    replace_table(triaged.where(not_depth).select(*messages.columns), f"{output_dir}/set_aside")
     return triaged.select("message_id", "kind", "wrapped", "payload_bytes")
 
 

@@ -41,7 +41,8 @@ def _in_sequence(spark: SparkSession, table: tables.Table, data_dir: str) -> Sou
 
 
 def _depth_as_logged(spark: SparkSession, data_dir: str) -> Source:
-    return play_by_time(tables.DEPTH_EVENTS.load(spark, data_dir), "logged_at", "seq", scratch_folder(spark, "playback"))
+    events = tables.DEPTH_EVENTS.load(spark, data_dir)
+    return play_by_time(events, "logged_at", "seq", scratch_folder(spark, "playback"))
 
 
 def _feed_as_received(spark: SparkSession, data_dir: str) -> Source:
@@ -86,8 +87,8 @@ def stream_level_upserts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_snapshot_cache(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's latest captured book, from a table maintained by the stream of captures."""
     output = _drain(spark, trackers.track_latest_captures, tables.BOOK_STATES.path(data_dir))
-    cache = VersionedTable(spark, output).read()
-    return cache.select("symbol", "book_id", "captured_at", *SNAPSHOT_SUMMARY, "suspect_order_id", "market_order_volume")
+    columns = ("symbol", "book_id", "captured_at", *SNAPSHOT_SUMMARY, "suspect_order_id", "market_order_volume")
+    return VersionedTable(spark, output).read().select(*columns)
 
 
 def stream_order_books(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,11 +105,10 @@ def stream_wash_communities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_spoofing_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The red-flag alerts of a detector that filters by imbalance and does not look at trades."""
-    source, grid = concurrently(
-        spark, lambda: _depth_as_logged(spark, data_dir), lambda: ScenarioGrid.of(tables.SCENARIOS.load(spark, data_dir))
-    )
-    books, folder = books_per_window(open_stream(spark, source, tables.DEPTH_EVENTS.schema)), scratch_folder(spark, "alerts")
-    detector.Detector(score_by_imbalance, grid).watch(books, folder, f"{folder}/checkpoint", drain=True).awaitTermination()
+    events = open_stream(spark, _depth_as_logged(spark, data_dir), tables.DEPTH_EVENTS.schema)
+    baseline = detector.Detector(score_by_imbalance, ScenarioGrid.of(tables.SCENARIOS.load(spark, data_dir)))
+    folder = scratch_folder(spark, "detector")
+    baseline.watch(books_per_window(events), folder, f"{folder}/checkpoint", drain=True).awaitTermination()
     findings = ("avg_risk", "max_risk", "prob_spoofing", "best_bid", "best_ask", "spread")
     return spark.read.parquet(f"{folder}/alerts").select(*WINDOW_KEY, "alert_type", "severity", *findings)
 

@@ -26,12 +26,12 @@ _COMPARISON = (
 )
 
 
-def _cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    return FEATURE_ROWS.load(spark, data_dir)
+def _counts_by_dataset(cast_rows: DataFrame) -> DataFrame:
+    return metrics.label_counts(cast_rows.withColumn("label", feature_csv.usable_label()), ["dataset"])
 
 
 def _dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return feature_csv.usable_rows(_cells(spark, data_dir).where(F.col("dataset") == name))
+    return feature_csv.usable_rows(FEATURE_ROWS.load(spark, data_dir).where(F.col("dataset") == name))
 
 
 def fitted_filter(spark: SparkSession, data_dir: str) -> SpoofingFilter:
@@ -48,7 +48,7 @@ def saved_filter(spark: SparkSession, data_dir: str) -> str:
 
 def load_feature_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The usable feature rows, as read back from train and test CSV. Skipped rows are counted."""
-    cells, folder = _cells(spark, data_dir), scratch_folder(spark, "csv")
+    cells, folder = FEATURE_ROWS.load(spark, data_dir), scratch_folder(spark, "csv")
     concurrently(
         spark,
         lambda: replace_csv(cells.where("dataset = 'train'"), f"{folder}/train"),
@@ -56,14 +56,13 @@ def load_feature_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     stored = feature_csv.read_feature_cells(spark, f"{folder}/{{train,test}}", ["row_id", "dataset"], multi_line=True)
     rows = checkpoint(feature_csv.cast_features(stored).withColumn("row_id", F.col("row_id").cast("long")))
-    replace_json(metrics.label_counts(rows.withColumn("label", feature_csv.usable_label()), ["dataset"]), f"{folder}/counts")
+    replace_json(_counts_by_dataset(rows), f"{folder}/counts")
     return rows.where(feature_csv.is_usable())
 
 
 def label_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Normal, spoofing and unusable rows in the training and the test data."""
-    rows = feature_csv.cast_features(_cells(spark, data_dir))
-    return metrics.label_counts(rows.withColumn("label", feature_csv.usable_label()), ["dataset"])
+    return _counts_by_dataset(feature_csv.cast_features(FEATURE_ROWS.load(spark, data_dir)))
 
 
 def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,14 +82,15 @@ def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact area under the ROC curve of the imbalance baseline, for each dataset."""
-    return metrics.area_under_roc(score_by_imbalance(feature_csv.usable_rows(_cells(spark, data_dir))), ["dataset"])
+    rows = feature_csv.usable_rows(FEATURE_ROWS.load(spark, data_dir))
+    return metrics.area_under_roc(score_by_imbalance(rows), ["dataset"])
 
 
 def train_spoofing_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the filter, save it with its metrics, and return its prediction for each test row."""
     folder, test = scratch_folder(spark, "model"), _dataset(spark, data_dir, "test")
-    fitted = fit_and_save(_dataset(spark, data_dir, "train"), test, folder, f"{folder}/metrics.json")
-    return metrics.with_prediction(fitted.score(test)).select("row_id", "label", "prob_spoofing", "prediction")
+    scored = fit_and_save(_dataset(spark, data_dir, "train"), test, folder, f"{folder}/metrics.json")
+    return metrics.with_prediction(scored).select("row_id", "label", "prob_spoofing", "prediction")
 
 
 def score_with_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -115,7 +115,7 @@ def compare_forest_settings(spark: SparkSession, data_dir: str) -> DataFrame:
     training, test = TrainingSet.of(_dataset(spark, data_dir, "train")), _dataset(spark, data_dir, "test")
 
     def assess(settings: ForestSettings) -> dict:
-        result = metrics.evaluate(SpoofingFilter.fit(training, settings).score(test))
+        result = metrics.evaluate(checkpoint(SpoofingFilter.fit(training, settings).score(test)))
         return {
             **result,
             "num_trees": settings.num_trees,

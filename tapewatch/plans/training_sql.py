@@ -42,7 +42,8 @@ counts AS (
            (SELECT count(*) FROM tested WHERE label = class) AS support
     FROM (VALUES ('normal', 0), ('spoofing', 1)) classes (scope, class)),
 classes AS (
-    SELECT scope, coalesce(hits / nullif(predicted, 0), 0) AS precision, coalesce(hits / nullif(support, 0), 0) AS recall,
+    SELECT scope, coalesce(hits / nullif(predicted, 0), 0) AS precision,
+           coalesce(hits / nullif(support, 0), 0) AS recall,
            coalesce(2 * hits / nullif(predicted + support, 0), 0) AS f1, support
     FROM counts),
 scopes AS (

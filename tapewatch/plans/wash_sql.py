@@ -45,7 +45,8 @@ internal AS (
     JOIN listed s ON s.account = seller AND s.coalition_id = b.coalition_id)"""
 
 TRADE_EDGES = f"""
-WITH {_TRADES} SELECT buyer, seller, sum(volume)::BIGINT AS volume, count(*) AS trade_count FROM complete GROUP BY ALL"""
+WITH {_TRADES}
+SELECT buyer, seller, sum(volume)::BIGINT AS volume, count(*) AS trade_count FROM complete GROUP BY ALL"""
 
 COMMUNITY_MEMBERS = f"WITH {_ACROSS_SYMBOLS} SELECT account, community_id, community_size FROM members"
 

@@ -23,7 +23,7 @@ HOT_GROUP_ROWS = Setting("spark.tapewatch.hotGroupRows", 500_000)
 BROADCAST_ROWS = Setting("spark.tapewatch.broadcastRows", 500_000)
 
 # Most edges in a piece of the trade graph that one task solves. Larger pieces are split first.
-TASK_EDGES = Setting("spark.tapewatch.taskEdges", 500_000)
+TASK_EDGES = Setting("spark.tapewatch.taskEdges", 1_000_000)
 
 # Scenarios that a stress-test task holds at a time.
 SCENARIO_BLOCK = Setting("spark.tapewatch.scenarioBlock", 4_096)

@@ -21,7 +21,9 @@ def write_feature_csv(rows: DataFrame, path: str) -> None:
     replace_csv(rows.select(*CSV_COLUMNS), path)
 
 
-def read_feature_cells(spark: SparkSession, path: str, extra: Sequence[str] = (), multi_line: bool = False) -> DataFrame:
+def read_feature_cells(
+    spark: SparkSession, path: str, extra: Sequence[str] = (), multi_line: bool = False
+) -> DataFrame:
     """The text of the ``extra`` columns and the six required ones, from a CSV file or a folder of them.
 
     Spark would apply one file's header to all, so files are grouped by header and each layout is

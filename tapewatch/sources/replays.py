@@ -7,7 +7,7 @@ small files is slow to list and to read. ``sources.loose_files`` converts to and
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapewatch.functions.documents import is_object, items, number_member, sealed_parse, unsealed
@@ -23,9 +23,10 @@ REPLAY_STEP_MS = 100
 
 
 class Replays(NamedTuple):
-    """The events of the accepted files, and the ``file_id`` and ``status`` of the others."""
+    """The events of the accepted files, how many ``events`` each has, and the others' ``status``."""
 
     events: DataFrame
+    sizes: DataFrame
     rejected: DataFrame
 
 
@@ -39,13 +40,16 @@ def _parsed(files: DataFrame) -> DataFrame:
     )
 
 
+def _worst_status() -> Column:
+    """A file is as bad as its worst document, and the statuses happen to sort that way."""
+    return F.min("status").alias("status")
+
+
 def audit_replays(files: DataFrame) -> DataFrame:
     """Each file's ``status`` and, if that is ``ok``, how many of its events are labelled spoofing."""
     labelled = F.filter("events", lambda event: number_member(event, "label") == 1)
-    counts = _parsed(files).groupBy("file_id")
-    counts = counts.agg(
-        F.min("status").alias("status"), F.sum(F.size("events")).alias("all"), F.sum(F.size(labelled)).alias("labelled")
-    )
+    counted = _parsed(files).withColumns({"all": F.size("events"), "labelled": F.size(labelled)})
+    counts = counted.groupBy("file_id").agg(_worst_status(), *(F.sum(name).alias(name) for name in ("all", "labelled")))
     events, spoofing = (F.when(F.col("status") == "ok", F.col(name)) for name in ("all", "labelled"))
     return counts.select(
         "file_id",
@@ -67,14 +71,17 @@ def replay_entries(files: DataFrame) -> Replays:
     return _split(files, F.from_json("body", "array<string>"), [F.col("event").alias("data")])
 
 
-def _split(files: DataFrame, elements, columns) -> Replays:
-    accepted = F.when(F.col("status") == "ok", elements)
-    rows = _parsed(files).select("file_id", "first_event_no", "status", F.posexplode_outer(accepted).alias("pos", "event"))
-    event_no = F.coalesce("first_event_no", F.lit(0)) + F.col("pos")
-    rows = checkpoint(rows.select("file_id", "status", event_no.alias("event_no"), *columns))
-    rejected = rows.where("status != 'ok'").groupBy("file_id").agg(F.min("status").alias("status"))
-    events = rows.where(F.col("event_no").isNotNull()).join(lookup_table(rejected), "file_id", "left_anti")
-    return Replays(events.drop("status"), rejected)
+def _split(files: DataFrame, elements: Column, columns: Sequence[Column]) -> Replays:
+    exploded = F.posexplode_outer(F.when(F.col("status") == "ok", elements)).alias("pos", "event")
+    event_no = (F.coalesce("first_event_no", F.lit(0)) + F.col("pos")).alias("event_no")
+    rows = checkpoint(_parsed(files).select("*", exploded).select("file_id", "status", event_no, *columns))
+    verdicts = checkpoint(rows.groupBy("file_id").agg(_worst_status(), F.count("event_no").alias("events")))
+    sizes, rejected = verdicts.where("status = 'ok'"), verdicts.where("status != 'ok'")
+
+    events, half_read = rows.where("event_no is not null").drop("status"), rejected.where("events > 0")
+    if not half_read.isEmpty():
+        events = events.join(lookup_table(half_read), "file_id", "left_anti")
+    return Replays(events, sizes.drop("status"), rejected.drop("events"))
 
 
 def to_documents(events: DataFrame, fields: Sequence[WireField]) -> DataFrame:

@@ -44,7 +44,8 @@ INJECTED_FIELDS = (
 
 def to_wire(fields: Sequence[WireField] = STREAM_FIELDS) -> Column:
     """The row's event as JSON text, with every key present."""
-    return F.to_json(F.struct(*(F.col(field.column).alias(field.key) for field in fields)), {"ignoreNullFields": "false"})
+    event = F.struct(*(F.col(field.column).alias(field.key) for field in fields))
+    return F.to_json(event, {"ignoreNullFields": "false"})
 
 
 def from_wire(entries: DataFrame, fields: Sequence[WireField] = STREAM_FIELDS) -> DataFrame:

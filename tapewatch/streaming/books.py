@@ -102,7 +102,7 @@ class _TimedEvent(NamedTuple):
     spoofing: bool
 
 
-_TIMED_EVENT = f"struct<window bigint, arrival bigint, seq bigint, is_snapshot boolean, {PACKED_BOOK}, spoofing boolean>"
+_TIMED_EVENT = f"window bigint, arrival bigint, seq bigint, is_snapshot boolean, {PACKED_BOOK}, spoofing boolean"
 
 
 def books_per_window(events: DataFrame, in_arrival_order: bool = False, lateness_ms: int = WINDOW_MS) -> DataFrame:
@@ -150,7 +150,7 @@ def books_per_window(events: DataFrame, in_arrival_order: bool = False, lateness
         _TimedEvent._fields,
         advance,
         f"window_start bigint, spoofing_events int, {measure_columns(LevelBook)}, {PACKED_BOOK}",
-        f"{STATE_SCHEMA}, waiting array<{_TIMED_EVENT}>, last_closed bigint",
+        f"{STATE_SCHEMA}, waiting array<struct<{_TIMED_EVENT}>>, last_closed bigint",
         GroupStateTimeout.EventTimeTimeout,
     )
     windows = windows.withColumn("window_start", F.timestamp_millis("window_start"))

@@ -162,7 +162,7 @@ def watch_replays(
     Each file stands for a symbol and is timed at ten events a second. Files name no market, so the
     suspect group of all the trades applies to every red flag.
     """
-    entries, rejected = replay_entries(REPLAY_FILES.read(spark, replays_path, spread=True))
+    entries, _, rejected = replay_entries(REPLAY_FILES.read(spark, replays_path, spread=True))
     timed = entries.withColumn("logged_at", F.timestamp_millis(REPLAY_START_MS + REPLAY_STEP_MS * F.col("event_no")))
     detector, source, _ = concurrently(
         spark,

@@ -40,7 +40,7 @@ def collect_feed(
             batch = batch.join(symbols.select("symbol", F.lit(True).alias("subscribed")), "symbol", "left")
             wanted &= F.col("subscribed").isNotNull()
         with cached(batch.withColumn("published", wanted)) as batch:
-            entries = batch.where(F.col("published") | is_heartbeat).select("message_id", "received_at", "symbol", "data")
+            entries = batch.where(F.col("published") | is_heartbeat).drop("kind", "subscribed", "published")
             counts = batch.where(~is_heartbeat).groupBy(F.lit(batch_id).alias("batch_id"), "kind", "published").count()
             concurrently(
                 spark,

@@ -2,6 +2,7 @@
 
 import math
 import re
+from bisect import bisect_left, bisect_right
 from dataclasses import dataclass, replace
 from datetime import UTC, datetime
 from decimal import ROUND_HALF_UP, Decimal
@@ -223,7 +224,7 @@ def replay_depth(batches):
         before, traded = {order.order_id for order in book.orders}, 0
         for event in snapshots[-1:] or events:
             for side, entries in (("BID", event["bids"]), ("ASK", event["asks"])):
-                for price, lots in _usable(entries):
+                for price, lots in usable_entries(entries):
                     book, filled = book.cancel((side, price)).submit(Order((side, price), side, price, lots))
                     traded += filled
         after = {order.order_id for order in book.orders}
@@ -231,7 +232,7 @@ def replay_depth(batches):
     return steps
 
 
-def _usable(entries):
+def usable_entries(entries):
     for entry in entries or []:
         values = [number(item) for item in (entry or [])[:2]]
         if len(values) == 2 and all(value is not None and abs(value) < 1e11 for value in values):
@@ -286,6 +287,6 @@ def replay_orders(events):
 
 def area_under_roc(rows, score):
     positives = [row[score] for row in rows if row["label"] == 1]
-    negatives = [row[score] for row in rows if row["label"] == 0]
-    wins = sum((p > n) + (p == n) / 2 for p in positives for n in negatives)
+    negatives = sorted(row[score] for row in rows if row["label"] == 0)
+    wins = sum(bisect_left(negatives, value) + bisect_right(negatives, value) for value in positives) / 2
     return wins / (len(positives) * len(negatives))

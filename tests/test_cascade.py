@@ -5,7 +5,6 @@ from datetime import timedelta
 from functools import cache
 
 import pytest
-from pyspark.sql import functions as F
 
 from tapewatch.jobs.detection import detect_books
 from tapewatch.operators import cascade as operators

@@ -45,9 +45,9 @@ def test_a_converted_range_is_written_in_order_over_several_documents(spark, mad
 def test_one_broken_document_rejects_its_whole_file(spark):
     # Made up: the second document of file 1 is cut off.
     documents = spark.createDataFrame([(1, 0, "[{}]"), (1, 1, "[{"), (2, 0, "[{}]"), (2, 1, "[{}]")], REPLAY_FILES.schema)
-    events, rejected = replay_events(documents)
+    events, sizes, rejected = replay_events(documents)
     assert sorted(events.select("file_id", "event_no").collect()) == [(2, 0), (2, 1)]
-    assert rejected.collect() == [(1, "bad_json")]
+    assert (sizes.collect(), rejected.collect()) == ([(2, 2)], [(1, "bad_json")])
     assert sorted(audit_replays(documents).select("file_id", "events").collect()) == [(1, None), (2, 2)]
 
 
