@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 
 from tapewatch.kernels.books import STATE_SCHEMA, LevelBook, OrderBook
 from tapewatch.operators.depth import WINDOW_MS, packed_events, window_start
-from tapewatch.operators.depth_replay import describe_books, levels_as_orders, two_sided_features
+from tapewatch.operators.depth_replay import describe_books, two_sided_features
 from tapewatch.operators.order_replay import closing_rows_as_books, encoded_orders
 from tapewatch.operators.replay import PACKED_BOOK, measure_columns, with_quoted_prices
 
@@ -105,11 +105,14 @@ class _TimedEvent(NamedTuple):
 _TIMED_EVENT = f"window bigint, arrival bigint, seq bigint, is_snapshot boolean, {PACKED_BOOK}, spoofing boolean"
 
 
-def books_per_window(events: DataFrame, in_arrival_order: bool = False, lateness_ms: int = WINDOW_MS) -> DataFrame:
+def books_per_window(
+    events: DataFrame, in_arrival_order: bool = False, lateness_ms: int = WINDOW_MS, with_levels: bool = True
+) -> DataFrame:
     """Each symbol's two-sided book, with its features, after every five-second window of ``logged_at``.
 
     Of a window with snapshots only the last snapshot applies; otherwise all its events do, ordered
     by ``seq`` or by arrival. ``spoofing_events`` counts the window's events with label 1.
+    ``with_levels`` also packs the whole book into ``bids`` and ``asks``; see ``levels_as_orders``.
 
     Windows follow event time and not micro-batches, so a backlog gives the same rows as a live
     feed. Events wait in the state until their window closes, ``lateness_ms`` after its end by the
@@ -131,7 +134,8 @@ def books_per_window(events: DataFrame, in_arrival_order: bool = False, lateness
                 continue
             for event in [event for event in members if event.is_snapshot][-1:] or members:
                 book.apply(event.seq, event.is_snapshot, event.bids, event.asks)
-            yield window, sum(event.spoofing for event in members), *book.measure(), *book.state()[2:]
+            levels = book.state()[2:] if with_levels else (None, None)
+            yield window, sum(event.spoofing for event in members), *book.measure(), *levels
             last_closed = window
         state.update((*book.state(), waiting, last_closed))
         if waiting:
@@ -154,7 +158,7 @@ def books_per_window(events: DataFrame, in_arrival_order: bool = False, lateness
         GroupStateTimeout.EventTimeTimeout,
     )
     windows = windows.withColumn("window_start", F.timestamp_millis("window_start"))
-    return levels_as_orders(two_sided_features(describe_books(windows)))
+    return two_sided_features(describe_books(windows))
 
 
 def late_events(events: DataFrame) -> DataFrame:

@@ -15,8 +15,9 @@ from pyspark.sql.streaming import StreamingQuery
 from tapewatch.functions.numbers import PRICE
 from tapewatch.jobs.detection import read_scenarios
 from tapewatch.operators import cascade
-from tapewatch.operators.books import FEATURES, with_suspect
+from tapewatch.operators.books import FEATURES, newest, with_suspect
 from tapewatch.operators.depth import WINDOW_MS
+from tapewatch.operators.depth_replay import levels_as_orders
 from tapewatch.operators.execution import concurrently, lookup_table
 from tapewatch.operators.feed import subscription_list
 from tapewatch.operators.forest import Scorer, SpoofingFilter
@@ -66,7 +67,7 @@ class Detector:
 
         def judge(batch: DataFrame, batch_id: int) -> None:
             with cached(self.scorer(batch)) as scored:
-                scores = cascade.stress_suspicious(scored, WINDOW_KEY, self.grid, self.thresholds)
+                scores = cascade.stress_suspicious(levels_as_orders(scored), WINDOW_KEY, self.grid, self.thresholds)
                 risks = mean_and_peak_risk(scores, WINDOW_KEY)
                 with cached(cascade.verdicts(scored, WINDOW_KEY, risks, self.leaders, self.thresholds)) as judged:
                     _publish(judged, output_dir, flagged_books, batch_id)
@@ -81,7 +82,8 @@ def _publish(judged: DataFrame, output_dir: str, flagged_books: VersionedTable,
     alerts = alerts.where("alert_type = 'SPOOFING'").drop("community_id", "ringleader")
     alerts = alerts.withColumn("prob_spoofing", F.round("prob_spoofing", 4))
     detections = cascade.detections(judged, WINDOW_KEY, flagged_only=True)
-    flagged = with_suspect(judged.where(F.col("severity").isNotNull()))
+    flagged = newest(judged.where(F.col("severity").isNotNull()), ["symbol"], ["window_start"], 1)
+    flagged = with_suspect(levels_as_orders(flagged))
     concurrently(
         judged.sparkSession,
         lambda: append_batch(verdicts.hint("rebalance"), f"{output_dir}/verdicts", batch_id),

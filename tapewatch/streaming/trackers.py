@@ -34,7 +34,7 @@ def record_window_books(
     spark: SparkSession, source: Source, table_dir: str, checkpoint_dir: str, drain: bool = False
 ) -> StreamingQuery:
     """Append the measures and features of each symbol's book every five seconds."""
-    books = books_per_window(open_stream(spark, source, DEPTH_EVENTS.schema))
+    books = books_per_window(open_stream(spark, source, DEPTH_EVENTS.schema), with_levels=False)
     return _record(books.drop("bids", "asks"), table_dir, checkpoint_dir, drain)
 
 

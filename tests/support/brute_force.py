@@ -228,7 +228,9 @@ def replay_depth(batches):
                     book, filled = book.cancel((side, price)).submit(Order((side, price), side, price, lots))
                     traded += filled
         after = {order.order_id for order in book.orders}
-        steps.append(Step(events, replace(book, added=len(after), removed=len(before - after)), len(after - before), traded))
+        steps.append(
+            Step(events, replace(book, added=len(after), removed=len(before - after)), len(after - before), traded)
+        )
     return steps
 
 

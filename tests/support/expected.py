@@ -77,7 +77,9 @@ def window_books(logs):
     return [
         ({"symbol": symbol, "window_start": start}, step.book)
         for symbol, events in logs.items()
-        for start, step in brute_force.replay_windows(events, lambda e: brute_force.window_start(e["logged_at"])).items()
+        for start, step in brute_force.replay_windows(
+            events, lambda e: brute_force.window_start(e["logged_at"])
+        ).items()
     ]
 
 

@@ -94,7 +94,9 @@ def depth_probes(rng):
             "symbol": rng.choice(["hotusdt", "hotusdt", "snapusdt", "dearbtc", "wipedusdt", "HOTUSDT"]),
             "seq": rng.choice([rng.randint(-40, 400), rng.randint(-40, 1200)]),
             "side": rng.choice(["BID", "BID", "ASK", "ASK", "bid", None]),
-            "price": rng.choice([None, NAN, INF, -1.0, 1e15, *(100 + rng.randint(-20, 20) / 4 + 1e-11 for _ in range(20))]),
+            "price": rng.choice(
+                [None, NAN, INF, -1.0, 1e15, *(100 + rng.randint(-20, 20) / 4 + 1e-11 for _ in range(20))]
+            ),
         }
         for _ in range(300)
     ]
@@ -137,7 +139,8 @@ def instruments(_):
     listed = [
         *(("HOTUSDT", "TRADING"), ("hotusdt", "TRADING"), ("HOTUSDT", "HALT"), ("SnapUSDT", "TRADING")),
         *(("QUIETETH", "TRADING"), ("HALTEDUSDT", "BREAK"), ("LOWERUSDT", "trading"), ("STRANGEXYZ", "TRADING")),
-        *(("PADDEDUSDT ", "TRADING"), (" ÉCUBTC", "TRADING"), ("ÉCUFDUSD", "TRADING"), (None, "TRADING"), ("XBNB", None)),
+        *(("PADDEDUSDT ", "TRADING"), (" ÉCUBTC", "TRADING"), ("ÉCUFDUSD", "TRADING")),
+        *((None, "TRADING"), ("XBNB", None)),
     ]
     return [{"symbol": symbol, "status": status} for symbol, status in listed * 2]
 
@@ -159,7 +162,9 @@ def matrix_lines(rng):
         mid, rows = 0.1, []
         for _ in range(count):
             mid += rng.choice([-1e-4, 0, 0, 1e-4])
-            levels = [(mid + n * 1e-4, rng.uniform(1, 9) / 1e6, mid - n * 1e-4, rng.uniform(1, 9) / 1e6) for n in range(1, 41)]
+            levels = [
+                (mid + n * 1e-4, rng.uniform(1, 9) / 1e6, mid - n * 1e-4, rng.uniform(1, 9) / 1e6) for n in range(1, 41)
+            ]
             cells = [f"{value:.7e}" for level in levels for value in level][:width]
             if rng.random() < 0.2:
                 cells[rng.randrange(width)] = rng.choice(["nan", "0", "-1", "text", "1e999", "1.2015255e-03"])
@@ -234,7 +239,9 @@ def book_states(rng):
             price = mid + (1 if side == "ASK" else -1) * tick * rng.randint(nearest, furthest)
             volume = rng.choice([1, 50, 50, 100, 100, 450, 2000, 2**33 if number % 9 == 0 else 10])
             noise = rng.choice([0, 0, 0, 1e-11, -1e-11])
-            resting.append({"order_id": order_id, "side": side, "price": price + noise, "volume": volume, "placed_ms": 0})
+            resting.append(
+                {"order_id": order_id, "side": side, "price": price + noise, "volume": volume, "placed_ms": 0}
+            )
         rows.append(
             {
                 "book_id": number,
@@ -252,7 +259,11 @@ def book_states(rng):
 
 def scenarios(rng):
     def noise_order():
-        return {"side": rng.choice(["BID", "ASK"]), "u": rng.choice([0.0, 0.999, rng.random()]), "volume": rng.choice([1, 50, 500])}
+        return {
+            "side": rng.choice(["BID", "ASK"]),
+            "u": rng.choice([0.0, 0.999, rng.random()]),
+            "volume": rng.choice([1, 50, 500]),
+        }
 
     return [
         {
@@ -272,7 +283,8 @@ def trades(rng):
     pairs = [
         *ring("long", 40),
         *ring("up", 3) + ring("down", 3) + [("up00", "bridge"), ("bridge", "down00"), ("down01", "long07")],
-        *[(f"chain{n}", f"chain{n + 1}") for n in range(8)] + [("chain4", "chain4"), ("alone", "alone"), ("up01", "up01")],
+        *[(f"chain{n}", f"chain{n + 1}") for n in range(8)],
+        *[("chain4", "chain4"), ("alone", "alone"), ("up01", "up01")],
         *[("ann", "Ann"), ("Ann", "ann "), ("ann ", "ann"), ("\U0001f600", "Ａ"), ("Ａ", "\U0001f600")],
         *[("é", "é"), ('say "a,b"', ""), ("", 'say "a,b"')],
         *[rng.choice([("dealer", client), (client, "dealer")]) for client in rng.choices(crowd, k=90)],
@@ -280,7 +292,11 @@ def trades(rng):
     ]
     reports = [("hotusdt", *pair, rng.choice([0, 10, 10, 10, 75, 2**36])) for pair in pairs]
     reports += [("snapusdt", *pair, 10) for pair in ring("tie", 2) + ring("up", 2) + ring("span", 3)[:2]]
-    reports += [("dearbtc", *ring("span", 3)[2], 5), ("quieteth", "chain8", "chain0", None), ("quieteth", None, "c1", 5)]
+    reports += [
+        ("dearbtc", *ring("span", 3)[2], 5),
+        ("quieteth", "chain8", "chain0", None),
+        ("quieteth", None, "c1", 5),
+    ]
     rows = [
         {"trade_id": number, "traded_at": START + timedelta(hours=rng.randrange(300))}
         | dict(zip(("symbol", "buyer", "seller", "volume"), report))
@@ -298,11 +314,13 @@ def coalitions(rng):
 
 def feature_rows(rng):
     names = ("spread", "bid_vol", "ask_vol", "imbalance", "cancel_rate", "label")
-    odd_cells = [None, "", "NaN", "inf", "1,5", "1e999", "1d", "spread", '"1"', "1\n", "\t1", "2", "1.0", " 1 ", "-0", "\\"]
+    odd_cells = [None, "", "NaN", "inf", "1,5", "1e999", "1d", "spread"]
+    odd_cells += ['"1"', "1\n", "\t1", "2", "1.0", " 1 ", "-0", "\\"]
     rows = []
     for number in range(900):
         label = int(rng.random() < 0.2)
-        bid, ask = rng.choice([4, 7, 12, 12, 30, 90 if label else 9]) * (400 if label else 100), rng.choice([400, 700, 1200])
+        bid = rng.choice([4, 7, 12, 12, 30, 90 if label else 9]) * (400 if label else 100)
+        ask = rng.choice([400, 700, 1200])
         values = (rng.randint(1, 8) / 4, bid, ask, abs(bid - ask) / (bid + ask), rng.randint(0, 3) / 10, label)
         row = dict(zip(names, map(str, values)), row_id=number, dataset="test" if number % 4 == 0 else "train")
         if rng.random() < 0.15:

@@ -82,7 +82,9 @@ def test_detection_log(data):
 
 
 def test_detection_history(data):
-    kept = sorted(expected_detections(data), key=lambda row: (row["detected_at"], row["book_id"], row["detection_type"]))
+    kept = sorted(
+        expected_detections(data), key=lambda row: (row["detected_at"], row["book_id"], row["detection_type"])
+    )
     recent = [row for row in kept[-1000:] if row["detected_at"] >= kept[-1]["detected_at"] - timedelta(days=7)]
     shown = only(recent[:100], "book_id", "detection_type", "symbol", "detected_at", "avg_risk", "ringleader")
     expected = [{"position": position, **row} for position, row in enumerate(shown, 1)]
@@ -104,7 +106,9 @@ def test_report_lists_each_artifact_with_its_records(data):
         "04_risk_summary.json": len(gated),
         "05_top5_scenarios.json": 5 * len(gated),
         "05_top5_scenarios.csv": 5 * len(gated),
-        "06_wash_trading_community.json": sum(row["symbol"] in critical for row in data.sql(wash_sql.SYMBOL_COMMUNITIES)),
+        "06_wash_trading_community.json": sum(
+            row["symbol"] in critical for row in data.sql(wash_sql.SYMBOL_COMMUNITIES)
+        ),
         "07_shapley_values.json": members,
         "07_shapley_values.csv": members,
         "10_final_result.json": len(verdicts),

@@ -21,7 +21,9 @@ def test_streamed_books_equal_the_replay(data):
 
 
 def test_level_churn(data):
-    expected = only(books_after_each_event(data), "symbol", "seq", "cancelled", "new_levels", "persistent", "cancel_rate")
+    expected = only(
+        books_after_each_event(data), "symbol", "seq", "cancelled", "new_levels", "persistent", "cancel_rate"
+    )
     assert_same(data.run(depth.depth_level_churn), expected, "symbol", "seq")
 
 
@@ -81,7 +83,9 @@ def test_crossing_audit(data):
 
 
 def test_symbols_ranked_by_risk(data):
-    latest = sorted((-round(steps[-1].book.score(), 9), symbol, steps[-1]) for symbol, steps in steps_by_symbol(data).items())
+    latest = sorted(
+        (-round(steps[-1].book.score(), 9), symbol, steps[-1]) for symbol, steps in steps_by_symbol(data).items()
+    )
     expected = [
         {
             "symbol": symbol,
@@ -101,7 +105,13 @@ def test_closing_books_of_a_raw_feed(any_size):
     for symbol, events in feed_logs(any_size).items():
         book = brute_force.replay_each(events)[-1].book
         expected.append(
-            {"symbol": symbol, "events": len(events), **book.quotes(), **book.features(), "heuristic_score": book.score()}
+            {
+                "symbol": symbol,
+                "events": len(events),
+                **book.quotes(),
+                **book.features(),
+                "heuristic_score": book.score(),
+            }
         )
     assert_same(any_size.run(feed.feed_to_book_scores), expected, "symbol")
 
@@ -125,11 +135,17 @@ def test_a_wall_a_push_and_a_collapse(spark):
         ("99.00:1 98.00:10 99.80:0", "100.10:40 100.50:50"),
     ]
     events = [
-        {"symbol": "x", "seq": seq, "bids": [e.split(":") for e in bids.split()], "asks": [e.split(":") for e in asks.split()]}
+        {
+            "symbol": "x",
+            "seq": seq,
+            "bids": [e.split(":") for e in bids.split()],
+            "asks": [e.split(":") for e in asks.split()],
+        }
         for seq, (bids, asks) in enumerate(phases)
     ]
     books = rows_of(two_sided_features(replay_depth(spark.createDataFrame(events, DEPTH_EVENTS.schema))).orderBy("seq"))
-    assert [(float(b["best_bid"]), float(b["best_ask"]), b["bid_vol"], b["ask_vol"], b["cancel_rate"]) for b in books] == [
+    seen = [(float(b["best_bid"]), float(b["best_ask"]), b["bid_vol"], b["ask_vol"], b["cancel_rate"]) for b in books]
+    assert seen == [
         (100.0, 100.5, 2000, 2500, 0),
         (100.2, 100.5, 50000, 1500, 0),
         (100.5, 100.6, 50000, 1500, 1 / 12),

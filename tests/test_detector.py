@@ -40,7 +40,10 @@ def test_verdicts_on_a_raw_feed(data):
 
 def test_verdicts_on_replay_files(data):
     books = [
-        ({"file_id": file_id, "window_no": number, "spoofing_events": sum(e["label"] == 1 for e in step.events)}, step.book)
+        (
+            {"file_id": file_id, "window_no": number, "spoofing_events": sum(e["label"] == 1 for e in step.events)},
+            step.book,
+        )
         for file_id, events in expected.replay_logs(data).items()
         for number, step in brute_force.replay_windows(events, lambda event: event["event_no"] // 50).items()
     ]

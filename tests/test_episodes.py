@@ -93,6 +93,8 @@ def injected(event, episodes):
 
 def test_injection_follows_the_plan_and_changes_nothing_else(data):
     plan = grouped(data.run(files.plan_spoof_episodes), "file_id")
-    expected = [injected(event, plan.get(file_id, [])) for file_id, events in replay_logs(data).items() for event in events]
+    expected = [
+        injected(event, plan.get(file_id, [])) for file_id, events in replay_logs(data).items() for event in events
+    ]
     assert {row["phase"] for row in expected} == {None, "spoof_wall", "cancel"}
     assert_same(data.run(files.inject_spoofing_replay), expected, "file_id", "event_no")

@@ -25,7 +25,9 @@ def test_a_converted_range_is_written_in_order_over_several_documents(spark, mad
         datasets.convert_matrices(spark, MATRIX_LINES.path(made_up.path), str(tmp_path), start=30, max_rows=100)
 
     converted = sorted(made_up.sql(files_sql.CONVERTED_EVENTS), key=lambda event: event["sample_no"])
-    chosen = grouped((e | {"event_ms": e["event_ms"] - 3000} for e in converted if 30 <= e["sample_no"] < 130), "file_id")
+    chosen = grouped(
+        (e | {"event_ms": e["event_ms"] - 3000} for e in converted if 30 <= e["sample_no"] < 130), "file_id"
+    )
     expected = [{"event_no": n, **event} for events in chosen.values() for n, event in enumerate(only(events, *EVENT))]
     documents = REPLAY_FILES.read(spark, f"{tmp_path}/replays")
     assert_same(only(rows_of(replay_events(documents).events), "event_no", *EVENT), expected, "file_id", "event_no")
@@ -35,7 +37,11 @@ def test_a_converted_range_is_written_in_order_over_several_documents(spark, mad
     shapes = made_up.sql(files_sql.MATRIX_SHAPES)
     assert_same(json_records(tmp_path / "rejected"), not_ok(shapes), "file_id")
     report = [
-        {"file_id": shape["file_id"], "samples_read": shape["sample_count"], "events_saved": len(chosen.get(shape["file_id"], []))}
+        {
+            "file_id": shape["file_id"],
+            "samples_read": shape["sample_count"],
+            "events_saved": len(chosen.get(shape["file_id"], [])),
+        }
         for shape in shapes
         if shape["status"] == "ok"
     ]
@@ -44,7 +50,9 @@ def test_a_converted_range_is_written_in_order_over_several_documents(spark, mad
 
 def test_one_broken_document_rejects_its_whole_file(spark):
     # Made up: the second document of file 1 is cut off.
-    documents = spark.createDataFrame([(1, 0, "[{}]"), (1, 1, "[{"), (2, 0, "[{}]"), (2, 1, "[{}]")], REPLAY_FILES.schema)
+    documents = spark.createDataFrame(
+        [(1, 0, "[{}]"), (1, 1, "[{"), (2, 0, "[{}]"), (2, 1, "[{}]")], REPLAY_FILES.schema
+    )
     events, sizes, rejected = replay_events(documents)
     assert sorted(events.select("file_id", "event_no").collect()) == [(2, 0), (2, 1)]
     assert (sizes.collect(), rejected.collect()) == ([(2, 2)], [(1, "bad_json")])
@@ -55,7 +63,9 @@ def test_labelled_replays_and_their_report(spark, made_up, tmp_path):
     wanted = EpisodeSettings(episodes=3, min_length=4, max_length=6, seed=5)
     events = rows_of(datasets.inject_spoofing(spark, REPLAY_FILES.path(made_up.path), str(tmp_path), wanted))
 
-    written = {row["file_id"]: json.loads(row["body"]) for row in rows_of(REPLAY_FILES.read(spark, f"{tmp_path}/replays"))}
+    written = {
+        row["file_id"]: json.loads(row["body"]) for row in rows_of(REPLAY_FILES.read(spark, f"{tmp_path}/replays"))
+    }
     for event in events:
         assert written[event["file_id"]][event["event_no"]] == {
             "e": event["event_type"],
@@ -84,7 +94,9 @@ def test_feature_csv_from_the_command_line(spark, made_up, tmp_path, monkeypatch
 
 
 def test_settings_become_options():
-    options = cli.build_parser().parse_args(["inject-spoofing", "--replays-path", "a", "--output-dir", "b", "--seed", "3"])
+    options = cli.build_parser().parse_args(
+        ["inject-spoofing", "--replays-path", "a", "--output-dir", "b", "--seed", "3"]
+    )
     assert (options.seed, options.max_multiplier, options.job) == (3, 15.0, datasets.inject_spoofing)
     with pytest.raises(SystemExit):
         cli.build_parser().parse_args(["inject-spoofing"])
@@ -101,7 +113,9 @@ def test_replays_survive_export_and_import(spark, made_up, tmp_path):
     datasets.export_replays(spark, REPLAY_FILES.path(made_up.path), f"{tmp_path}/plain")
     imported = rows_of(read_replay_files(spark, f"{tmp_path}/plain"))
     assert sorted(row["file_id"] for row in imported) == list(range(1, len(imported) + 1))
-    assert sorted(row["body"] for row in imported) == sorted(f"{row['body'] or ''}\n" for row in made_up.table("replay_files"))
+    assert sorted(row["body"] for row in imported) == sorted(
+        f"{row['body'] or ''}\n" for row in made_up.table("replay_files")
+    )
 
 
 def test_matrix_lines_keep_their_order_across_splits(spark, tmp_path):

@@ -51,7 +51,14 @@ def test_components_of_a_tangled_graph(spark, task_edges):
 
 
 def test_exact_shares_equal_the_mean_over_all_orderings(spark):
-    edges = [("a", "b", 100), ("b", "boss", 150), ("boss", "a", 200), ("c", "boss", 300), ("boss", "c", 250), ("a", "a", 7)]
+    edges = [
+        ("a", "b", 100),
+        ("b", "boss", 150),
+        ("boss", "a", 200),
+        ("c", "boss", 300),
+        ("boss", "c", 250),
+        ("a", "a", 7),
+    ]
     orderings = list(permutations(["a", "b", "c", "boss"]))
 
     def worth(members):
@@ -62,7 +69,9 @@ def test_exact_shares_equal_the_mean_over_all_orderings(spark):
         return sum(worth(order[: place + 1]) - worth(order[:place]) for order, place in places) / len(orderings)
 
     rows = [(*edge, 1) for edge in [*edges, ("c", "outsider", 900)]]
-    shares = wash.member_shares(spark.createDataFrame(rows, "buyer string, seller string, volume long, trade_count long"))
+    shares = wash.member_shares(
+        spark.createDataFrame(rows, "buyer string, seller string, volume long, trade_count long")
+    )
     assert {row.account: row.shapley_value for row in shares.collect()} == {name: value(name) for name in orderings[0]}
     assert wash.summarize_communities(shares).collect() == [("a", 4, 1007, 6, "boss", 450.0)]
 
@@ -70,7 +79,9 @@ def test_exact_shares_equal_the_mean_over_all_orderings(spark):
 def test_sampled_shares_are_close_add_up_and_repeat(spark, data):
     sampled = data.run(plans.shapley_sampled)
     exact = {row["account"]: row for row in data.sql(wash_sql.RANKED_MEMBER_SHARES)}
-    alone = {edge["buyer"]: edge["volume"] for edge in data.sql(wash_sql.TRADE_EDGES) if edge["buyer"] == edge["seller"]}
+    alone = {
+        edge["buyer"]: edge["volume"] for edge in data.sql(wash_sql.TRADE_EDGES) if edge["buyer"] == edge["seller"]
+    }
     assert_same(only(sampled, "account", "community_id"), only(exact.values(), "account", "community_id"), "account")
     for row in sampled:
         assert row["self_volume"] == alone.get(row["account"], 0)
@@ -88,7 +99,9 @@ def test_report_files(spark, made_up, tmp_path):
         members = rows_of(report_wash_trading(spark, TRADES.path(made_up.path), str(tmp_path)))
 
     pages = json_records(tmp_path / "communities.json")
-    listed = [{"account": account, "community_id": page["community_id"]} for page in pages for account in page["accounts"]]
+    listed = [
+        {"account": account, "community_id": page["community_id"]} for page in pages for account in page["accounts"]
+    ]
     assert_same(listed, only(members, "account", "community_id"), "account")
     assert [page["community_rank"] for page in pages] == sorted(page["community_rank"] for page in pages)
     assert all(page["is_suspect_group"] == (page["community_rank"] == 1) for page in pages)

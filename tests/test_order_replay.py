@@ -81,5 +81,9 @@ def test_refused_events_are_quarantined_whole(spark, made_up, tmp_path):
 
 def test_snapshots_are_written_as_json(spark, made_up, tmp_path):
     orders.order_book_snapshots(spark, made_up.path, str(tmp_path))
-    written = {row["symbol"]: [order["order_id"] for order in row["bids"]] for row in json_records(tmp_path / "snapshots")}
-    assert written == {symbol: [o.order_id for o in book.queue("BID")] for symbol, book in closing_books(made_up).items()}
+    written = {
+        row["symbol"]: [order["order_id"] for order in row["bids"]] for row in json_records(tmp_path / "snapshots")
+    }
+    assert written == {
+        symbol: [o.order_id for o in book.queue("BID")] for symbol, book in closing_books(made_up).items()
+    }

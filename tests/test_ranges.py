@@ -21,7 +21,9 @@ def skewed(spark):
     """Half of the rows have one key, and positions are bunched at the low end."""
     key = F.when(F.col("id") % 2 == 0, -1).otherwise(F.col("id") % 101)
     with limits(spark, {settings.HOT_GROUP_ROWS: 64}):
-        yield spark.range(20_000).select(key.alias("key"), (F.col("id") * F.col("id")).alias("at"), F.hash("id").alias("v"))
+        yield spark.range(20_000).select(
+            key.alias("key"), (F.col("id") * F.col("id")).alias("at"), F.hash("id").alias("v")
+        )
 
 
 def test_only_the_hot_group_is_cut_and_its_ranges_are_small(skewed):
@@ -37,7 +39,9 @@ def test_an_even_table_is_not_cut(skewed):
 @pytest.mark.parametrize("keys", [["key"], []])
 def test_running_values_equal_a_plain_window(skewed, keys):
     earlier = Window.partitionBy(*keys).orderBy("at").rowsBetween(Window.unboundedPreceding, -1)
-    expected = skewed.withColumns({"sum": F.coalesce(F.sum("v").over(earlier), F.lit(0)), "max": F.max("v").over(earlier)})
+    expected = skewed.withColumns(
+        {"sum": F.coalesce(F.sum("v").over(earlier), F.lit(0)), "max": F.max("v").over(earlier)}
+    )
     summed = sums_before(skewed, keys, ["at"], {"sum": F.col("v")})
     assert_same(rows_of(maxima_before(summed, keys, ["at"], {"max": F.col("v")})), rows_of(expected), "at")
 
@@ -60,10 +64,15 @@ def test_thousands_of_cuts_as_on_a_large_cluster(spark):
 
 
 @pytest.mark.parametrize(
-    "table, encode, book_type", [(DEPTH_EVENTS, lambda events: events, LevelBook), (ORDER_EVENTS, encoded_orders, OrderBook)]
+    "table, encode, book_type", [
+        (DEPTH_EVENTS, lambda events: events, LevelBook),
+        (ORDER_EVENTS, encoded_orders, OrderBook),
+    ]
 )
 def test_a_long_log_without_snapshots_is_replayed_in_many_ranges(spark, made_up, table, encode, book_type):
-    log = encode(table.load(spark, made_up.path).where("symbol = 'hotusdt'")).select("symbol", *book_type.INPUTS).distinct()
+    log = encode(
+        table.load(spark, made_up.path).where("symbol = 'hotusdt'")
+    ).select("symbol", *book_type.INPUTS).distinct()
     with limits(spark, {settings.HOT_GROUP_ROWS: 400}):
         cuts = find_cuts(log, ["symbol"], ["seq"])
         plan = rows_of(replay.opening_books(cuts.assign(log), cuts, book_type))

@@ -142,7 +142,9 @@ def test_detector(spark, made_up, interrupted):
     detector = Detector(score_by_imbalance, ScenarioGrid.of(tables.SCENARIOS.load(spark, made_up.path)), leaders)
 
     def job(spark, source, *locations, drain):
-        return detector.watch(books_per_window(open_stream(spark, source, tables.DEPTH_EVENTS.schema)), *locations, drain)
+        return detector.watch(
+            books_per_window(open_stream(spark, source, tables.DEPTH_EVENTS.schema)), *locations, drain
+        )
 
     output, window = interrupted(job, tables.DEPTH_EVENTS, *as_logged(made_up)), ("symbol", "window_start")
     alerts = expected.baseline_window_alerts(made_up)

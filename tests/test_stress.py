@@ -31,7 +31,10 @@ def near_percentile(scores, share, error):
 
 def test_risk_without_noise(data):
     expected = [
-        {"book_id": row["book_id"], "risk_score": brute_force.minimax(*book_and_suspect(row), row["market_order_volume"])}
+        {
+            "book_id": row["book_id"],
+            "risk_score": brute_force.minimax(*book_and_suspect(row), row["market_order_volume"]),
+        }
         for row in data.table("book_states")
     ]
     assert_same(data.run(stress.book_adversarial_risk), expected, "book_id")
@@ -124,7 +127,8 @@ def test_default_scenarios_are_uniform_and_depend_only_on_seed_and_id(spark):
     assert fmean(scenario["market_volume"] for scenario in drawn) == pytest.approx(1250, abs=150)
     assert fmean(order["u"] for order in noise) == pytest.approx(0.5, abs=0.1)
     assert fmean(order["side"] == "BID" for order in noise) == pytest.approx(0.5, abs=0.1)
-    assert rows_of(operators.draw_scenarios(spark, 7)) == drawn[:7] != rows_of(operators.draw_scenarios(spark, 7, seed=1))
+    assert rows_of(operators.draw_scenarios(spark, 7)) == drawn[:7]
+    assert rows_of(operators.draw_scenarios(spark, 7, seed=1)) != drawn[:7]
 
 
 def test_no_runnable_scenario(spark, made_up):
@@ -137,8 +141,20 @@ def test_no_runnable_scenario(spark, made_up):
 @pytest.mark.parametrize(
     "prices, counters, score, summary, riskiest",
     [
-        ((99.5, 110.0, 111.0), (5, 0), 149.94021522518932, (149.26, 151.67, 147.46, 0.70, 150.12), [35, 183, 75, 16, 81]),
-        ((99.75, 100.25, 100.5), (100, 90), 79.44021522518932, (54.31, 78.91, 31.49, 14.22, 77.11), [183, 75, 35, 81, 16]),
+        (
+            (99.5, 110.0, 111.0),
+            (5, 0),
+            149.94021522518932,
+            (149.26, 151.67, 147.46, 0.70, 150.12),
+            [35, 183, 75, 16, 81],
+        ),
+        (
+            (99.75, 100.25, 100.5),
+            (100, 90),
+            79.44021522518932,
+            (54.31, 78.91, 31.49, 14.22, 77.11),
+            [183, 75, 35, 81, 16],
+        ),
     ],
     ids=["wide spread", "narrow spread"],
 )
@@ -157,4 +173,6 @@ def test_known_scores_of_a_book_with_a_wall(spark, prices, counters, score, summ
     measured = with_features(with_risk_score(books)).first()
     assert (measured.heuristic_score, measured.bid_vol, measured.imbalance) == (score, 50_050, 0.9992011184341921)
     assert operators.risk_summary(scores, ["book_id"]).first() == (1, 200, *summary)
-    assert [row.scenario_id for row in operators.top_scenarios(scores, ["book_id"]).orderBy("risk_rank").collect()] == riskiest
+    assert [
+        row.scenario_id for row in operators.top_scenarios(scores, ["book_id"]).orderBy("risk_rank").collect()
+    ] == riskiest

@@ -31,7 +31,9 @@ def has_enough_of_each_label(rows, count):
 def test_the_forest_ranks_held_out_rows_about_as_well_as_imbalance_or_better(data):
     predictions, test = data.run(training.train_spoofing_forest), held_out(data)
     assert_same(only(predictions, "row_id", "label"), only(test, "row_id", "label"), "row_id")
-    assert all(0 <= row["prob_spoofing"] <= 1 and row["prediction"] == (row["prob_spoofing"] > 0.5) for row in predictions)
+    assert all(
+        0 <= row["prob_spoofing"] <= 1 and row["prediction"] == (row["prob_spoofing"] > 0.5) for row in predictions
+    )
     if has_enough_of_each_label(test, 30):
         assert area_under_roc(predictions, "prob_spoofing") >= area_under_roc(test, "imbalance") - 0.06
 
@@ -42,7 +44,9 @@ def test_the_made_up_rows_are_enough_to_judge_accuracy(made_up):
 
 def test_a_loaded_filter_scores_like_the_fitted_one_and_like_any_refit(data):
     scores = {row["row_id"]: row for row in data.run(training.score_with_saved_model)}
-    numeric = [row for row in data.table("feature_rows") if all(brute_force.number(row[f]) is not None for f in FEATURES)]
+    numeric = [
+        row for row in data.table("feature_rows") if all(brute_force.number(row[f]) is not None for f in FEATURES)
+    ]
     assert scores.keys() == {row["row_id"] for row in numeric}
     assert all(abs(row["prob_spoofing"] - row["prob_before_save"]) <= 1e-12 for row in scores.values())
     for row in data.run(training.train_spoofing_forest):
@@ -72,7 +76,9 @@ def test_forests_of_three_sizes(made_up):
         assert row["accuracy"] == (row["tn"] + row["tp"]) / len(test) == pytest.approx(row["weighted_recall"])
         assert row["roc_auc"] >= area_under_roc(test, "imbalance") - 0.08
     default = next(row for row in rows if row["num_trees"] == 80)
-    assert default["roc_auc"] == pytest.approx(area_under_roc(made_up.run(training.train_spoofing_forest), "prob_spoofing"))
+    assert default["roc_auc"] == pytest.approx(
+        area_under_roc(made_up.run(training.train_spoofing_forest), "prob_spoofing")
+    )
 
 
 def test_the_gate_scores_every_book(data):
@@ -104,7 +110,9 @@ def test_the_chain_scores_every_converted_event(data):
 def test_the_chain_resumes_from_saved_replays_and_its_features_match_them(spark, made_up, tmp_path):
     key = ("file_id", "sample_no")
     rows = rows_of(train_from_matrices(spark, MATRIX_LINES.path(made_up.path), str(tmp_path), forest=SMALL_FOREST))
-    assert_same(rows_of(train_from_matrices(spark, "unread", str(tmp_path), "features", forest=SMALL_FOREST)), rows, *key)
+    assert_same(
+        rows_of(train_from_matrices(spark, "unread", str(tmp_path), "features", forest=SMALL_FOREST)), rows, *key
+    )
 
     labelled = rows_of(replay_events(REPLAY_FILES.read(spark, f"{tmp_path}/labelled/replays")).events)
     expected = [
