@@ -43,7 +43,9 @@ JOBS = (
 
 
 def _parameters(job: Callable) -> list[inspect.Parameter]:
-    return [parameter for name, parameter in inspect.signature(job).parameters.items() if name != "spark"]
+    """The job's parameters after the session. Keyword-only ones are for callers in Python."""
+    _, *parameters = inspect.signature(job).parameters.values()
+    return [parameter for parameter in parameters if parameter.kind is not parameter.KEYWORD_ONLY]
 
 
 def _add_option(command: argparse.ArgumentParser, name: str, annotation: Any, default: Any) -> None:

@@ -3,15 +3,14 @@
 Whether a price crosses depends on every earlier trade, so no window function can state this.
 Everything here is a whole number: prices are ticks and volumes are lots. Batch and streaming
 replays share these classes, which is why they agree.
-
-A book's saved state is the tuple ``(last_seq, totals, bids, asks)``. Each side is a flat list of
-``WIDTH`` numbers per resting item, best first, starting with its price and lots.
 """
 
 from bisect import bisect_left, insort
+from collections.abc import Iterator, Sequence
 from heapq import heapify, heappop, heappush
-
-STATE_SCHEMA = "last_seq bigint, totals array<bigint>, bids array<bigint>, asks array<bigint>"
+from itertools import chain
+from operator import itemgetter
+from typing import NamedTuple, Protocol
 
 # Stands for the best price of an empty side.
 NO_PRICE = -(2**63)
@@ -24,34 +23,76 @@ SIGNS = (-1, 1)
 _UNKNOWN_LOTS = 2**63
 
 
+class State(NamedTuple):
+    """A saved book. Each side is a flat list of ``WIDTH`` numbers per item, price and lots first."""
+
+    last_seq: int | None
+    totals: list[int]
+    bids: list[int]
+    asks: list[int]
+
+
+STATE_SCHEMA = "last_seq bigint, totals array<bigint>, bids array<bigint>, asks array<bigint>"
+
+
+class Book(Protocol):
+    """What a replay needs of a kind of book, which is built from a ``State``."""
+
+    INPUTS: Sequence[str]  # The columns that ``apply`` takes, ``seq`` first.
+    MEASURES: Sequence[str]  # The columns that ``measure`` gives.
+    EMPTY: State
+    WIDTH: int  # Numbers per resting item.
+    ITEM_KEY: int  # Which of them identifies the item on its side.
+    RESET_FLAG: str | None  # The input that empties the book, if there is one.
+
+    def apply(self, *event) -> None: ...
+
+    def measure(self) -> tuple[int, ...]: ...
+
+    def quotes(self) -> tuple[int, int]:
+        """The best bid and the best ask."""
+
+    def sides(self) -> tuple[list[int], list[int]]:
+        """The bids and the asks as flat lists, best first."""
+
+    def state(self) -> State: ...
+
+    def keys_cleared(self, *event) -> tuple[list[int], list[int]]:
+        """Per side, the keys that the event just applied would also clear from any other book."""
+
+
+def items_of(packed: list[int], width: int) -> Iterator[tuple[int, ...]]:
+    """The tuples that a flat list consists of."""
+    return zip(*[iter(packed)] * width)
+
+
 class _Ladder:
     """The price levels of one side, with running figures so that measuring does not scan them."""
 
-    def __init__(self, sign, packed):
+    def __init__(self, sign: int, packed: list[int]):
         self.sign = sign
-        self.lots = {sign * price: lots for price, lots in zip(packed[::2], packed[1::2])}
+        self.lots = {sign * price: lots for price, lots in items_of(packed, 2)}
         self.ranks = sorted(self.lots)
         self.total = sum(self.lots.values())
         self.largest = _UNKNOWN_LOTS
         # The ranks that have appeared or vanished since the last measure.
         self.flipped = set()
 
-    def quote(self, entries, opposite):
+    def quote(self, entries: list[int], opposite: "_Ladder") -> int:
         """Set each entry's level to what is left after it trades. Returns the lots traded."""
-        traded, sign, facing, resize = 0, self.sign, opposite.ranks, self.resize
-        values = iter(entries)
+        traded, facing, values = 0, opposite.ranks, iter(entries)
         for price in values:
-            rank, lots = sign * price, next(values)
+            rank, lots = self.sign * price, next(values)
             while lots and facing and facing[0] <= -rank:
                 available = opposite.lots[facing[0]]
                 taken = min(lots, available)
                 opposite.resize(facing[0], available - taken)
                 lots -= taken
                 traded += taken
-            resize(rank, lots)
+            self.resize(rank, lots)
         return traded
 
-    def resize(self, rank, lots):
+    def resize(self, rank: int, lots: int) -> None:
         before = self.lots.get(rank, 0)
         if lots == before:
             return
@@ -60,33 +101,29 @@ class _Ladder:
             self.largest = lots
         elif before == self.largest:
             self.largest = _UNKNOWN_LOTS
+        self.lots[rank] = lots
         if not lots:
             del self.lots[rank], self.ranks[bisect_left(self.ranks, rank)]
-        else:
-            self.lots[rank] = lots
-            if before:
-                return
+            self.flipped ^= {rank}
+        elif not before:
             insort(self.ranks, rank)
-        if rank in self.flipped:
-            self.flipped.remove(rank)
-        else:
-            self.flipped.add(rank)
+            self.flipped ^= {rank}
 
-    def best(self):
+    def best(self) -> int:
         return self.sign * self.ranks[0] if self.ranks else NO_PRICE
 
-    def measure(self):
+    def measure(self) -> tuple[int, int, int, int]:
         if self.largest == _UNKNOWN_LOTS:
             self.largest = max(self.lots.values(), default=0)
         self.flipped.clear()
         return self.best(), len(self.ranks), self.total, self.largest
 
-    def packed(self):
+    def packed(self) -> list[int]:
         return [value for rank in self.ranks for value in (self.sign * rank, self.lots[rank])]
 
 
 class LevelBook:
-    """A book of price levels, driven by depth events."""
+    """A ``Book`` of ``(price, lots)`` levels, driven by depth events."""
 
     INPUTS = ("seq", "is_snapshot", "bids", "asks")
     MEASURES = (
@@ -94,12 +131,12 @@ class LevelBook:
         *("best_ask", "ask_levels", "ask_total", "largest_ask"),
         *("cancelled", "new_levels", "traded"),
     )
-    EMPTY = (None, [], [], [])
+    EMPTY = State(None, [], [], [])
     WIDTH = 2
     ITEM_KEY = 0
     RESET_FLAG = "is_snapshot"
 
-    def __init__(self, state):
+    def __init__(self, state: State):
         self.last_seq, _, bids, asks = state
         self._start_from(bids, asks)
 
@@ -118,23 +155,25 @@ class LevelBook:
             self.traded += self.asks.quote(asks, self.bids)
 
     def measure(self):
-        """The ``MEASURES``. Churn and traded lots cover the events since the previous call."""
+        """Churn and traded lots cover the events since the previous call."""
         levels = len(self.bids.ranks) + len(self.asks.ranks)
         flipped = len(self.bids.flipped) + len(self.asks.flipped)
         appeared = (flipped + levels - self.levels_before) // 2
-        measures = (*self.bids.measure(), *self.asks.measure(), flipped - appeared, appeared, self.traded)
+        measures = self.bids.measure() + self.asks.measure() + (flipped - appeared, appeared, self.traded)
         self.levels_before, self.traded = levels, 0
         return measures
 
     def quotes(self):
         return self.bids.best(), self.asks.best()
 
-    def keys_cleared(self, seq, is_snapshot, bids, asks, *_):
-        """Per side, keys that the event just applied would also clear from any other book."""
-        return bids[::2], asks[::2]
+    def sides(self):
+        return self.bids.packed(), self.asks.packed()
 
     def state(self):
-        return self.last_seq, [], self.bids.packed(), self.asks.packed()
+        return State(self.last_seq, [], *self.sides())
+
+    def keys_cleared(self, seq, is_snapshot, bids, asks, *_):
+        return bids[::2], asks[::2]
 
 
 class ProbedLevelBook(LevelBook):
@@ -165,29 +204,32 @@ _RANK, _SEQ, _LOTS, _ID = range(4)
 
 
 class OrderBook:
-    """A book of single orders in price-time priority, driven by an order log.
+    """A ``Book`` of ``(price, lots, order_id, seq)`` orders in price-time priority, driven by an order log.
 
     Each side is a heap of ``[rank, seq, lots, order_id]``. A cancelled order is emptied where it
-    lies and leaves the heap once it comes to the top.
+    lies, and leaves the heap when it comes to the top or when empty ones outnumber the rest.
     """
 
     INPUTS = ("seq", "action_code", "is_add", "id", "side_code", "ticks", "lots")
     MEASURES = ("outcome", "filled", "best_bid", "best_ask", "orders_added", "orders_removed", "traded_lots")
-    EMPTY = (None, [0, 0, 0], [], [])
+    EMPTY = State(None, [0, 0, 0], [], [])
     WIDTH = 4
     ITEM_KEY = 2
     RESET_FLAG = None
 
-    def __init__(self, state):
+    def __init__(self, state: State):
         self.last_seq, (self.added, self.removed, self.traded), *sides = state
-        self.heaps = [
+        queues = [
             sorted([sign * price, seq, lots, order_id] for price, lots, order_id, seq in items_of(side, self.WIDTH))
             for sign, side in zip(SIGNS, sides)
         ]
-        self.resting = {order[_ID]: order for heap in self.heaps for order in heap}
+        # A guessed opening may have a reused id on both sides. The later order stands.
+        self.resting = {order[_ID]: order for order in sorted(chain(*queues), key=itemgetter(_SEQ))}
+        self.heaps = [[order for order in queue if self.resting[order[_ID]] is order] for queue in queues]
         self.outcome, self.filled = _REFUSED, 0
 
     def apply(self, seq, action, is_add, order_id, side, price, lots):
+        """``is_add`` is also set for an invalid ADD, because a live id is the first thing wrong with it."""
         self.last_seq, self.filled = seq, 0
         if is_add and order_id in self.resting:
             self.outcome = _DUPLICATE
@@ -210,7 +252,8 @@ class OrderBook:
         else:
             self.outcome = _REFUSED
 
-    def _trade(self, facing, worst_rank, lots):
+    def _trade(self, facing: list[list[int]], worst_rank: int, lots: int) -> int:
+        """Fill orders from the top of a heap, as far as ``worst_rank``. Returns the lots left over."""
         left = lots
         while left and facing and facing[0][_RANK] <= worst_rank:
             head = facing[0]
@@ -223,14 +266,14 @@ class OrderBook:
         self.traded += self.filled
         return left
 
-    def _remove(self, order):
+    def _remove(self, order: list[int]) -> None:
         order[_LOTS] = 0
         del self.resting[order[_ID]]
         self.removed += 1
         for heap in self.heaps:
             while heap and not heap[0][_LOTS]:
                 heappop(heap)
-            if len(heap) > 2 * len(self.resting) + 64:
+            if len(heap) > 2 * len(self.resting):
                 heap[:] = [kept for kept in heap if kept[_LOTS]]
                 heapify(heap)
 
@@ -241,19 +284,15 @@ class OrderBook:
         bids, asks = self.heaps
         return -bids[0][_RANK] if bids else NO_PRICE, asks[0][_RANK] if asks else NO_PRICE
 
-    def keys_cleared(self, seq, action, is_add, order_id, *_):
-        """Per side, keys that the event just applied would also clear from any other book."""
-        missed = [order_id] if self.outcome == _UNKNOWN else []
-        return missed, missed
-
-    def state(self):
-        bids, asks = (
+    def sides(self):
+        return tuple(
             [n for rank, seq, lots, order_id in sorted(heap) if lots for n in (sign * rank, lots, order_id, seq)]
             for sign, heap in zip(SIGNS, self.heaps)
         )
-        return self.last_seq, [self.added, self.removed, self.traded], bids, asks
 
+    def state(self):
+        return State(self.last_seq, [self.added, self.removed, self.traded], *self.sides())
 
-def items_of(packed, width):
-    """The tuples that a flat side consists of."""
-    return zip(*[iter(packed)] * width)
+    def keys_cleared(self, seq, action, is_add, order_id, *_):
+        missed = [order_id] if self.outcome == _UNKNOWN else []
+        return missed, missed

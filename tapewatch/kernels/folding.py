@@ -1,6 +1,9 @@
 """Runs sorted Arrow batches through books. A task holds one book and two batches at a time."""
 
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
 from itertools import chain, pairwise, repeat
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -14,44 +17,59 @@ OPENING = "opening"
 CLOSES = "closes"
 
 
-def fold(batches, group, order, inputs, keep, open_book, close_book, schema, each_event):
-    """Apply every group's events to a book from ``open_book(opening)``; copies apply once.
+@dataclass(frozen=True)
+class Fold:
+    """Applies the ``inputs`` of each ``group``'s events to a book from ``open_book(opening)``.
 
-    Yields the ``keep`` columns of each event, then the book's measures after it, then columns
-    that are null except on a group's last event, where they hold ``close_book(book)``. Without
-    ``each_event`` only those last rows are yielded.
+    Rows that are equal in ``order`` are copies and apply once. The output has the ``keep`` columns
+    of each event, then the book's measures after it, then columns that are null except on a
+    group's last event, where they hold ``close_book(book)``. Without ``each_event`` it has only
+    those last rows.
     """
-    book = None
-    for batch, following in pairwise(chain((b for b in batches if b.num_rows), [None])):
-        is_last = _differs_from_next(batch, following, group)
-        distinct = is_last | _differs_from_next(batch, following, order)
-        batch, is_last = batch.filter(distinct), is_last[distinct]
-        openings = batch[OPENING].to_pylist() if batch[OPENING].null_count < len(batch) else repeat(None)
-        events = zip(*(_python_values(batch[name]) for name in inputs))
-
-        rows, measures, closings = [], [], {}
-        for row, (event, opening, last) in enumerate(zip(events, openings, is_last.tolist())):
-            if book is None:
-                book = open_book(opening)
-                if opening:
-                    continue
-            closes = last and batch[CLOSES][row].as_py()
-            if closes:
-                # Some measures cover the time since the previous one.
-                book.measure()
-            book.apply(*event)
-            if closes:
-                closings[len(rows)] = close_book(book)
-            if closes or each_event:
-                rows.append(row)
-                measures += book.measure()
-            if last:
-                book = None
-        if rows:
-            yield _output(batch.select(keep).take(np.array(rows)), measures, closings, schema)
-
-
-def _differs_from_next(batch, following, columns):
+
+    group: Sequence[str]
+    order: Sequence[str]
+    inputs: Sequence[str]
+    keep: Sequence[str]
+    open_book: Callable[[str | None], Any]
+    close_book: Callable[[Any], tuple]
+    each_event: bool
+
+    def run(self, batches: Iterator[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+        book = None
+        for batch, is_last in self._distinct(batches):
+            openings = batch[OPENING].to_pylist() if batch[OPENING].null_count < len(batch) else repeat(None)
+            events = zip(*(_python_values(batch[name]) for name in self.inputs))
+            rows, measures, closings = [], [], {}
+            for row, (event, opening, last) in enumerate(zip(events, openings, is_last)):
+                if book is None:
+                    book = self.open_book(opening)
+                    if opening:
+                        continue
+                closes = last and batch[CLOSES][row].as_py()
+                if closes:
+                    # Some measures cover the time since the previous one.
+                    book.measure()
+                book.apply(*event)
+                if closes:
+                    closings[len(rows)] = self.close_book(book)
+                if closes or self.each_event:
+                    rows.append(row)
+                    measures += book.measure()
+                if last:
+                    book = None
+            if rows:
+                yield _output(batch.select(self.keep).take(np.array(rows)), measures, closings, schema)
+
+    def _distinct(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[bool]]]:
+        """Each batch without copies, and which of its rows end their group."""
+        for batch, following in pairwise(chain(filter(len, batches), [None])):
+            is_last = _differs_from_next(batch, following, self.group)
+            distinct = is_last | _differs_from_next(batch, following, self.order)
+            yield batch.filter(distinct), is_last[distinct].tolist()
+
+
+def _differs_from_next(batch: pa.RecordBatch, following: pa.RecordBatch | None, columns: Sequence[str]) -> np.ndarray:
     differs = np.zeros(len(batch), bool)
     for name in columns:
         column = batch[name]
@@ -60,7 +78,7 @@ def _differs_from_next(batch, following, columns):
     return differs
 
 
-def _python_values(column):
+def _python_values(column: pa.Array) -> list:
     """Whole numbers, with 0 for null; the sides of depth events become lists of ticks and lots."""
     if pa.types.is_list(column.type):
         packed = pack_entries(column)
@@ -69,7 +87,7 @@ def _python_values(column):
     return column.cast(pa.int64()).fill_null(0).to_numpy().tolist()
 
 
-def _output(kept, measures, closings, schema):
+def _output(kept: pa.RecordBatch, measures: list[int], closings: dict[int, tuple], schema: pa.Schema) -> pa.RecordBatch:
     columns = [*kept.columns, *np.array(measures, np.int64).reshape(len(kept), -1).T]
     place = np.full(len(kept), -1)
     place[list(closings)] = np.arange(len(closings))

@@ -4,16 +4,21 @@ See ``operators.replay`` for the method. Trials and books travel between stages
 """
 
 import json
+from collections.abc import Iterator
 
 import pyarrow as pa
 
-from tapewatch.kernels.books import NO_PRICE, SIGNS, items_of
+from tapewatch.kernels.books import NO_PRICE, SIGNS, Book, State, items_of
 
 
 class Trial:
-    """A replay of one range from an assumed book, noting what it would do to any other book."""
+    """A replay of one range from an assumed book, noting what it would do to any other book.
 
-    def __init__(self, book_type, opening):
+    Items that it did not know of would be gone if the range ``cleared`` their key, or if the
+    other side's best price, at its ``best_ranks``, ever reached them.
+    """
+
+    def __init__(self, book_type: type[Book], opening: str | None):
         self.assumed = load_state(book_type, opening)
         self.book = book_type(self.assumed)
         self.reset_at = book_type.INPUTS.index(book_type.RESET_FLAG) if book_type.RESET_FLAG else None
@@ -21,7 +26,7 @@ class Trial:
         self.cleared = set(), set()
         self.best_ranks = [-NO_PRICE, -NO_PRICE]
 
-    def apply(self, *event):
+    def apply(self, *event) -> None:
         self.book.apply(*event)
         if self.reset_at is not None and event[self.reset_at]:
             self.was_reset = True
@@ -31,19 +36,19 @@ class Trial:
             if price != NO_PRICE and SIGNS[side] * price < self.best_ranks[side]:
                 self.best_ranks[side] = SIGNS[side] * price
 
-    def measure(self):
+    def measure(self) -> tuple:
         return ()
 
-    def report(self):
+    def report(self) -> tuple[str]:
         cleared = [list(keys) for keys in self.cleared]
         return (json.dumps([self.assumed, self.book.state(), self.was_reset, cleared, self.best_ranks]),)
 
 
-def load_state(book_type, opening):
-    return json.loads(opening) if opening else book_type.EMPTY
+def load_state(book_type: type[Book], opening: str | None) -> State:
+    return State(*json.loads(opening)) if opening else book_type.EMPTY
 
 
-def stitch(batches, book_type, schema):
+def stitch(batches: Iterator[pa.RecordBatch], book_type: type[Book], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
     """Chain the sorted ``(*keys, range, trial)`` rows of each log into an opening book per range.
 
     Yields ``(*keys, range, opening, proven_range, retry)``. ``proven_range`` is the latest range,
@@ -61,18 +66,22 @@ def stitch(batches, book_type, schema):
             text, retry = json.dumps(opening), False
             if trial:
                 assumed, closing, was_reset, *footprint = json.loads(trial)
+                assumed, closing = State(*assumed), State(*closing)
                 retry = not was_reset and _resting(book_type, assumed) != _resting(book_type, opening)
                 certain = was_reset or (certain and not retry)
                 opening = closing if was_reset else _carry(book_type, opening, assumed, closing, *footprint)
             yield pa.record_batch([[value] for value in (*keys, number, text, proven, retry)], schema=schema)
 
 
-def _resting(book_type, state):
-    return [{item[book_type.ITEM_KEY]: item for item in items_of(side, book_type.WIDTH)} for side in state[2:]]
+def _resting(book_type: type[Book], state: State) -> list[dict[int, tuple]]:
+    sides = (items_of(side, book_type.WIDTH) for side in (state.bids, state.asks))
+    return [{item[book_type.ITEM_KEY]: item for item in side} for side in sides]
 
 
-def _carry(book_type, opening, assumed, closing, cleared, best_ranks):
-    """Make the trial's changes to ``opening``. Exact if the trial assumed it, else a good guess."""
+def _carry(
+    book_type: type[Book], opening: State, assumed: State, closing: State, cleared: list, best_ranks: list
+) -> State:
+    """Make a trial's changes to ``opening``. Exact if the trial assumed it, else a good guess."""
     sides = []
     books = zip(*(_resting(book_type, state) for state in (opening, assumed, closing)))
     for side, (actual, before, after) in enumerate(books):
@@ -87,6 +96,6 @@ def _carry(book_type, opening, assumed, closing, cleared, best_ranks):
                 items[key] = item
         items.update((key, item) for key, item in after.items() if before.get(key) != item)
         sides.append([value for item in items.values() for value in item])
-    totals = [start + end - base for start, base, end in zip(opening[1], assumed[1], closing[1])]
-    last_seq = opening[0] if closing[0] == assumed[0] else closing[0]
-    return last_seq, totals, *sides
+    totals = [start + end - base for start, base, end in zip(opening.totals, assumed.totals, closing.totals)]
+    last_seq = opening.last_seq if closing.last_seq == assumed.last_seq else closing.last_seq
+    return State(last_seq, totals, *sides)

@@ -107,21 +107,12 @@ def ladders_as_of(events: DataFrame, probes: DataFrame) -> DataFrame:
     a level is given the run of moments that see it, and only those runs are expanded. The work
     is the size of the input plus the size of the answer.
     """
-    moments = probes.select(*EVENT_KEY).distinct().withColumn("is_probe", F.lit(True))
-    timeline = packed_events(events).select(*EVENT_KEY, "bids", "asks", "is_snapshot", F.lit(False).alias("is_probe"))
-    timeline = sums_before(
-        timeline.unionByName(moments, allowMissingColumns=True),
-        ["symbol"],
-        ["seq", "is_probe"],
-        {"moment": F.col("is_probe").cast("int"), "snapshots": snapshot_flag().cast("int")},
-        distinct=True,
-    )
-    # A segment runs from one snapshot to the next. An event's moment is the first that follows it.
     segment = ["symbol", "segment"]
-    timeline = checkpoint(timeline.withColumn("segment", F.col("snapshots") + snapshot_flag().cast("int")))
-    moments = timeline.where("is_probe")
+    snapshots = events.where("is_snapshot").select(*EVENT_KEY, "is_snapshot")
+    moments = checkpoint(_timeline(snapshots, probes).where("is_probe"))
     segment_ends = lookup_table(moments.groupBy(*segment).agg(F.max("moment").alias("last_moment")))
-    seen = timeline.where("not is_probe").join(segment_ends, segment).where("moment <= last_moment")
+    placed = _timeline(events.select(*EVENT_KEY, "is_snapshot", "bids", "asks"), probes).where("not is_probe")
+    seen = packed_events(placed.join(segment_ends, segment).where("moment <= last_moment"))
 
     level = [*segment, "last_moment", "side", "ticks"]
     writes = _writes(seen.select(*segment, "last_moment", "moment", "seq", "bids", "asks"))
@@ -135,3 +126,15 @@ def ladders_as_of(events: DataFrame, probes: DataFrame) -> DataFrame:
     asked = probes.select("probe_id", *EVENT_KEY).join(moments.select(*EVENT_KEY, "moment"), EVENT_KEY)
     answers = visible.join(lookup_table(asked.drop("seq")), ["symbol", "moment"])
     return answers.select("probe_id", *_level_columns())
+
+
+def _timeline(events: DataFrame, probes: DataFrame) -> DataFrame:
+    """The distinct events and probed moments, each with its ``segment`` and ``moment``.
+
+    A segment runs from one snapshot to the next. An event's moment is the first that sees it.
+    """
+    moments = probes.select(*EVENT_KEY).distinct().withColumn("is_probe", F.lit(True))
+    merged = events.withColumn("is_probe", F.lit(False)).unionByName(moments, allowMissingColumns=True)
+    marks = {"moment": F.col("is_probe").cast("int"), "segment": snapshot_flag().cast("int")}
+    counted = sums_before(merged, ["symbol"], ["seq", "is_probe"], marks, distinct=True)
+    return counted.withColumn("segment", F.col("segment") + marks["segment"])

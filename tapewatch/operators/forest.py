@@ -42,7 +42,7 @@ def _partitions(rows: int) -> int:
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Weighted rows, laid out by their content alone so that a seed always gives the same forest."""
+    """Weighted rows, laid out by their content alone, so the forest ignores how they were stored."""
 
     rows: DataFrame
     normal: int
@@ -79,6 +79,9 @@ class SpoofingFilter:
             numTrees=settings.num_trees,
             maxDepth=settings.max_depth,
             seed=settings.seed,
+            # Remember each row's node instead of walking the trees again for every level.
+            cacheNodeIds=True,
+            checkpointInterval=-1,
         )
         assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="_features")
         # Declaring the two classes spares the estimator a pass to count them.

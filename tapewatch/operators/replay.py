@@ -11,8 +11,9 @@ before it leave, and these opening books are found without any task reading the
 
 An opening is proven once every trial before it assumed the right book, or a snapshot came
 between, so a feed with snapshots needs one pass over the ends of its ranges. Other logs need a
-few passes, because a book soon forgets its past. Only proven openings are used: a range whose
-opening is still unproven in the end is replayed together with the range before it.
+few passes, provided that their book forgets its past within a range, as it does when most orders
+are soon cancelled. Only proven openings are used: a range whose opening is still unproven when
+the passes stop paying is replayed together with the range before it.
 """
 
 from collections.abc import Sequence
@@ -23,15 +24,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tapewatch.functions.numbers import from_ticks
-from tapewatch.kernels.books import NO_PRICE
-from tapewatch.kernels.folding import CLOSES, OPENING, fold
+from tapewatch.kernels.books import NO_PRICE, Book
+from tapewatch.kernels.folding import CLOSES, OPENING, Fold
 from tapewatch.kernels.stitching import Trial, load_state, stitch
 from tapewatch.operators.execution import extended_schema, lookup_table
 from tapewatch.operators.ranges import RANGE, Cuts, find_cuts
 from tapewatch.settings import task_count
 from tapewatch.sources.storage import checkpoint
 
-MAX_RETRIES = 5
+# Passes that may settle less than a quarter of the open ranges, before trying is given up.
+_SLOW_PASSES = 4
 
 PACKED_BOOK = "bids array<bigint>, asks array<bigint>"
 
@@ -40,35 +42,36 @@ def replay(
     log: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
-    book_type: type,
+    book_type: type[Book],
     keep: Sequence[str] = (),
     each_event: bool = True,
 ) -> DataFrame:
     """Apply the events of each ``keys`` group to its own book, in ``order``. Copies apply once.
 
-    ``log`` holds the book type's ``INPUTS``; ``keys`` and ``order`` are never null. The result
-    has the ``keys``, ``order`` and ``keep`` columns and the book's ``MEASURES`` after each event.
-    A group's last event also carries the closing book, packed in ``bids`` and ``asks``. Without
-    ``each_event`` only those last rows are returned.
+    ``log`` holds the book type's ``INPUTS``; ``keys`` and ``order`` are never null. It is read
+    more than once, so it should be a scan or stored.
+
+    The result has the ``keys``, ``order`` and ``keep`` columns and the book's ``MEASURES`` after
+    each event. A group's last event also carries the closing book, packed in ``bids`` and
+    ``asks``. Without ``each_event`` only those last rows are returned.
     """
     shown = list(dict.fromkeys([*keys, *order, *keep]))
     log = log.select(*dict.fromkeys([*shown, *book_type.INPUTS]))
     cuts = find_cuts(log, keys, order)
     log = _in_ranges(log, cuts, book_type) if cuts else _whole(log)
-    return _fold(
-        log if each_event else log.where(CLOSES),
-        keys,
-        order,
-        book_type.INPUTS,
-        shown,
+    fold = Fold(
+        group=[*keys, RANGE],
+        order=order,
+        inputs=book_type.INPUTS,
+        keep=shown,
         open_book=lambda opening: book_type(load_state(book_type, opening)),
-        close_book=lambda book: book.state()[2:],
-        columns=f"{measure_columns(book_type)}, {PACKED_BOOK}",
+        close_book=lambda book: book.sides(),
         each_event=each_event,
     )
+    return _run(fold, log if each_event else log.where(CLOSES), f"{measure_columns(book_type)}, {PACKED_BOOK}")
 
 
-def measure_columns(book_type: type) -> str:
+def measure_columns(book_type: type[Book]) -> str:
     return ", ".join(f"{name} bigint" for name in book_type.MEASURES)
 
 
@@ -93,23 +96,24 @@ def _whole(log: DataFrame) -> DataFrame:
     return log.withColumns({RANGE: F.lit(0), OPENING: F.lit(None).cast("string"), CLOSES: F.lit(True)})
 
 
-def _in_ranges(log: DataFrame, cuts: Cuts, book_type: type) -> DataFrame:
+def _in_ranges(log: DataFrame, cuts: Cuts, book_type: type[Book]) -> DataFrame:
+    """The log with the range that each event is replayed in, and a row with each range's opening."""
     piece = [*cuts.keys, RANGE]
     hot, cold = cuts.separate(log)
-    hot = checkpoint(cuts.assign(hot.dropDuplicates([*cuts.keys, *cuts.order]) if cuts.has_copies else hot))
+    if cuts.has_copies:
+        hot = checkpoint(hot.dropDuplicates([*cuts.keys, *cuts.order]))
+        log = cold.unionByName(hot)
     proven = F.col("proven_range")
-    plan = opening_books(hot, cuts, book_type).withColumn(
-        CLOSES, proven == F.max(proven).over(Window.partitionBy(*cuts.keys))
-    )
-    events = hot.join(F.broadcast(plan.select(*piece, proven, CLOSES)), piece).withColumn(RANGE, proven)
-    return (
-        _whole(cold)
-        .unionByName(events.drop("proven_range"), allowMissingColumns=True)
-        .unionByName(plan.where(F.col(RANGE) == proven).select(*piece, OPENING, CLOSES), allowMissingColumns=True)
-    )
+    plan = opening_books(cuts.assign(hot), cuts, book_type)
+    plan = plan.withColumn(CLOSES, proven == F.max(proven).over(Window.partitionBy(*cuts.keys)))
 
+    events = cuts.assign(log).join(F.broadcast(plan.select(*piece, proven, CLOSES)), piece, "left")
+    events = events.withColumns({RANGE: F.coalesce(proven, F.lit(0)), CLOSES: F.coalesce(CLOSES, F.lit(True))})
+    openings = plan.where(F.col(RANGE) == proven).select(*piece, OPENING, CLOSES)
+    return events.drop("proven_range").unionByName(openings, allowMissingColumns=True)
 
-def opening_books(hot: DataFrame, cuts: Cuts, book_type: type) -> DataFrame:
+
+def opening_books(hot: DataFrame, cuts: Cuts, book_type: type[Book]) -> DataFrame:
     """One row per range, with its ``OPENING`` and the latest ``proven_range`` up to it."""
     piece = [*cuts.keys, RANGE]
     last_ranges = cuts.last_ranges()
@@ -117,18 +121,10 @@ def opening_books(hot: DataFrame, cuts: Cuts, book_type: type) -> DataFrame:
     if book_type.RESET_FLAG:
         events = since_last_reset(events, piece, cuts.order, book_type.RESET_FLAG)
 
+    trial = Fold(piece, cuts.order, book_type.INPUTS, piece, partial(Trial, book_type), Trial.report, each_event=False)
+
     def attempt(rows: DataFrame) -> DataFrame:
-        return _fold(
-            rows.withColumn(CLOSES, F.lit(True)),
-            cuts.keys,
-            cuts.order,
-            book_type.INPUTS,
-            piece,
-            open_book=partial(Trial, book_type),
-            close_book=Trial.report,
-            columns="trial string",
-            each_event=False,
-        )
+        return _run(trial, rows.withColumn(CLOSES, F.lit(True)), "trial string")
 
     def chain(trials: DataFrame) -> DataFrame:
         schema = extended_schema(trials.select(*piece), f"{OPENING} string, proven_range int, retry boolean")
@@ -137,26 +133,25 @@ def opening_books(hot: DataFrame, cuts: Cuts, book_type: type) -> DataFrame:
 
     trials = checkpoint(attempt(events).unionByName(last_ranges, allowMissingColumns=True))
     plan = checkpoint(chain(trials))
-    for _ in range(MAX_RETRIES):
+    pending, slow_passes = plan.where("retry").count(), 0
+    while pending and slow_passes < _SLOW_PASSES:
         wrong = plan.where("retry")
-        if wrong.isEmpty():
-            break
         chosen = F.broadcast(wrong.select(*piece))
         again = events.join(chosen, piece, "left_semi")
         again = again.unionByName(wrong.select(*piece, OPENING), allowMissingColumns=True)
         trials = checkpoint(trials.join(chosen, piece, "left_anti").unionByName(attempt(again)))
         plan = checkpoint(chain(trials))
+        before, pending = pending, plan.where("retry").count()
+        slow_passes += 4 * pending > 3 * before
     return plan
 
 
-def _fold(log, keys, order, inputs, keep, open_book, close_book, columns, each_event) -> DataFrame:
-    schema = extended_schema(log.select(*keep), columns)
-    arrow_schema = to_arrow_schema(schema)
-    # A log's ranges go to the tasks in turn. An opening row has no position, and nulls sort first.
-    tasks, group = task_count(log.sparkSession), [*keys, RANGE]
-    task = F.pmod(F.hash(*keys), F.lit(tasks)) + F.col(RANGE)
-    arranged = log.repartitionById(tasks, task).sortWithinPartitions(*group, *order)
-    return arranged.mapInArrow(
-        lambda batches: fold(batches, group, order, inputs, keep, open_book, close_book, arrow_schema, each_event),
-        schema,
-    )
+def _run(fold: Fold, log: DataFrame, added_columns: str) -> DataFrame:
+    """Deal out the groups, with a log's ranges going to the tasks in turn, and fold each in order."""
+    *keys, range_no = fold.group
+    tasks = task_count(log.sparkSession)
+    dealt = log.repartitionById(tasks, F.pmod(F.hash(*keys), F.lit(tasks)) + F.col(range_no))
+    # An opening row has no position, and nulls sort first.
+    in_order = dealt.sortWithinPartitions(*fold.group, *fold.order)
+    schema = extended_schema(log.select(*fold.keep), added_columns)
+    return in_order.mapInArrow(partial(fold.run, schema=to_arrow_schema(schema)), schema)

@@ -22,6 +22,9 @@ class Location:
     def is_file(self) -> bool:
         return self._system.isFile(self._path)
 
+    def contains(self, qualified_path: str) -> bool:
+        return qualified_path.startswith(f"{self._system.makeQualified(self._path)}/")
+
     def names(self) -> list[str]:
         """Names of the entries that Spark's readers would see; none if the folder is missing."""
         if not self.exists():
@@ -57,12 +60,15 @@ class OwnFolder(Location):
 
 
 def _checkpoint_root(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        shared = spark.conf.get("spark.checkpoint.dir", None)
-        if not shared and not context.master.startswith("local"):
+    """This application's folder under ``spark.checkpoint.dir``. Only local mode may do without one."""
+    context, shared = spark.sparkContext, spark.conf.get("spark.checkpoint.dir", None)
+    current = context.getCheckpointDir()
+    if shared and not (current and Location(spark, shared).contains(current)):
+        context.setCheckpointDir(shared)
+    elif not current:
+        if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(shared or tempfile.mkdtemp(prefix="tapewatch-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="tapewatch-"))
     return context.getCheckpointDir()
 
 

@@ -7,6 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tapewatch.sources.storage import Location, OwnFolder
 
+# A write counts as complete once it has a _SUCCESS file, which some clusters turn off by default.
+_MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+
 
 def append_batch(rows: DataFrame, folder: str, batch_id: int) -> None:
     """Append a micro-batch to a folder exactly once, for readers in batch or as a stream.
@@ -17,7 +20,7 @@ def append_batch(rows: DataFrame, folder: str, batch_id: int) -> None:
     spark = rows.sparkSession
     staging = f"{folder}/_staging/{batch_id}"
     if not Location(spark, f"{staging}/_SUCCESS").exists():
-        rows.write.mode("overwrite").parquet(staging)
+        rows.write.options(**_MARK_SUCCESS).mode("overwrite").parquet(staging)
     stamp = 0
     for name in sorted(Location(spark, staging).names(), key=lambda name: (len(name), name)):
         stamp = max(stamp + 1, time.time_ns() // 1_000_000)
@@ -50,7 +53,7 @@ class VersionedTable:
             return
         merged = merge(None if latest is None else self._read(latest))
         version = OwnFolder(self._spark, self._path, f"{batch_id:010d}")
-        merged.write.parquet(version.path)
+        merged.write.options(**_MARK_SUCCESS).parquet(version.path)
         self._schema = merged.schema
         self._written.append(version)
         # The version before this one stays, for readers that are still on it.

@@ -84,7 +84,7 @@ def order_books_per_batch(events: DataFrame) -> DataFrame:
         if list(_apply_unseen(book, arrived)):
             saved = book.state()
             state.update(saved)
-            yield book.last_seq, *book.measure(), *saved[2:]
+            yield book.last_seq, *book.measure(), saved.bids, saved.asks
 
     encoded = encoded_orders(events).select("symbol", *OrderBook.INPUTS)
     output = f"last_seq bigint, {measure_columns(OrderBook)}, {PACKED_BOOK}"
@@ -134,7 +134,7 @@ def books_per_window(
                 continue
             for event in [event for event in members if event.is_snapshot][-1:] or members:
                 book.apply(event.seq, event.is_snapshot, event.bids, event.asks)
-            levels = book.state()[2:] if with_levels else (None, None)
+            levels = book.sides() if with_levels else (None, None)
             yield window, sum(event.spoofing for event in members), *book.measure(), *levels
             last_closed = window
         state.update((*book.state(), waiting, last_closed))

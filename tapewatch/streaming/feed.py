@@ -21,6 +21,7 @@ def collect_feed(
     output_dir: str,
     checkpoint_dir: str,
     drain: bool = False,
+    *,
     symbols: DataFrame | None = None,
 ) -> StreamingQuery:
     """Publish a raw feed's depth events, in arrival order, to the stream ``events``.

@@ -5,8 +5,10 @@ from statistics import fmean
 
 import pytest
 
+from tapewatch.jobs.datasets import inject_into_archive
 from tapewatch.operators.episodes import EpisodeSettings, plan_episodes
 from tapewatch.plans import files
+from tapewatch.sources.tables import DEPTH_EVENTS
 from tests.support import brute_force
 from tests.support.expected import replay_logs
 from tests.support.folders import Rounded, assert_same, grouped, rows_of
@@ -98,3 +100,21 @@ def test_injection_follows_the_plan_and_changes_nothing_else(data):
     ]
     assert {row["phase"] for row in expected} == {None, "spoof_wall", "cancel"}
     assert_same(data.run(files.inject_spoofing_replay), expected, "file_id", "event_no")
+
+
+def test_a_given_plan_is_applied_to_an_archive(spark, tmp_path):
+    sides = [[["9", "1"]], [["9", "2", "x"], ["8", "4"], ["7", "-1"]], [], [[None]], [["9", "1"]], [["9", "1"]]]
+    rows = [{"symbol": "x", "seq": 10 * n, "bids": bids, "label": 1} for n, bids in enumerate(sides)]
+    plan = spark.createDataFrame(
+        [("x", 1, 1, 6, "BID", 2.5)],
+        "symbol string, episode_id int, start_no bigint, end_no bigint, side string, multiplier double",
+    )
+    labelled = inject_into_archive(spark.createDataFrame(rows + rows[:2], DEPTH_EVENTS.schema), plan, str(tmp_path))
+    assert labelled.orderBy("seq").select("label", "bids").collect() == [
+        (0, [["9", "1"]]),
+        (1, [["9", "7.500000"], ["8", "4"], ["7", "-1"]]),
+        (0, []),
+        (1, [[None, "2.500000"]]),
+        (1, [["9", "0.000000"]]),
+        (1, [["9", "0.000000"]]),
+    ]

@@ -8,6 +8,7 @@ from tapewatch import cli, settings
 from tapewatch.jobs import datasets
 from tapewatch.operators.episodes import EpisodeSettings
 from tapewatch.plans import files_sql
+from tapewatch.plans.feed import feed_message_triage
 from tapewatch.sources.loose_files import read_matrix_files, read_replay_files
 from tapewatch.sources.replays import audit_replays, replay_events
 from tapewatch.sources.tables import MATRIX_LINES, REPLAY_FILES
@@ -127,3 +128,9 @@ def test_matrix_lines_keep_their_order_across_splits(spark, tmp_path):
     files = grouped(rows_of(read_matrix_files(session, str(tmp_path)).orderBy("line_no")), "file_id")
     assert [[row["line"] for row in files[number]] for number in (1, 2)] == list(content.values())
     assert len({row["line_no"] for row in files[1]}) == 300
+
+
+def test_messages_that_are_no_depth_data_are_set_aside_unchanged(spark, made_up, tmp_path):
+    kinds = {row["message_id"]: row["kind"] for row in rows_of(feed_message_triage(spark, made_up.path, str(tmp_path)))}
+    expected = [row for row in made_up.table("feed_messages") if kinds[row["message_id"]] in ("malformed", "other")]
+    assert_same(rows_of(spark.read.parquet(f"{tmp_path}/set_aside")), expected, "message_id")

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from tapewatch import settings
 from tapewatch.kernels.books import LevelBook, OrderBook
-from tapewatch.operators import replay
 from tapewatch.operators.order_replay import encoded_orders, replay_orders
 from tapewatch.operators.ranges import RANGE, find_cuts, maxima_before, numbered, sums_before
+from tapewatch.operators.replay import opening_books
 from tapewatch.sources.tables import DEPTH_EVENTS, ORDER_EVENTS
 from tests.support.folders import assert_same, limits, rows_of
 
@@ -63,27 +63,44 @@ def test_thousands_of_cuts_as_on_a_large_cluster(spark):
     assert cuts.assign(rows).where(F.col(RANGE) == F.col("id")).count() == 8_000
 
 
-@pytest.mark.parametrize(
-    "table, encode, book_type", [
-        (DEPTH_EVENTS, lambda events: events, LevelBook),
-        (ORDER_EVENTS, encoded_orders, OrderBook),
-    ]
-)
-def test_a_long_log_without_snapshots_is_replayed_in_many_ranges(spark, made_up, table, encode, book_type):
-    log = encode(
-        table.load(spark, made_up.path).where("symbol = 'hotusdt'")
-    ).select("symbol", *book_type.INPUTS).distinct()
-    with limits(spark, {settings.HOT_GROUP_ROWS: 400}):
+def settled_and_total_ranges(spark, log, book_type):
+    log = log.select("symbol", *book_type.INPUTS).distinct()
+    with limits(spark, {settings.HOT_GROUP_ROWS: log.count() // 2}):
         cuts = find_cuts(log, ["symbol"], ["seq"])
-        plan = rows_of(replay.opening_books(cuts.assign(log), cuts, book_type))
-    assert len({row["proven_range"] for row in plan}) > replay.MAX_RETRIES + 2
+        plan = rows_of(opening_books(cuts.assign(log), cuts, book_type))
+    return len({row["proven_range"] for row in plan}), len(plan)
 
 
-def test_a_log_that_never_forgets_is_still_exact(spark):
+def test_every_range_of_a_crossing_feed_without_snapshots_is_replayed_by_itself(spark, made_up):
+    events = DEPTH_EVENTS.load(spark, made_up.path).where("symbol = 'hotusdt'")
+    settled, total = settled_and_total_ranges(spark, events, LevelBook)
+    assert settled == total > 12
+
+
+def test_every_range_of_an_order_log_with_prompt_cancels_is_replayed_by_itself(spark):
+    rng = random.Random(5)
+    rows = [("x", -1, None, "ADD", -1, "BID", 1.0, 10)]
+    for n in range(2_000):
+        side, price = rng.choice([("BID", 100.0 - rng.randint(-1, 6)), ("ASK", 100.0 + rng.randint(-1, 6))])
+        rows.append(("x", 2 * n, None, "ADD", n + 15, side, price, rng.randint(1, 99)))
+        rows.append(("x", 2 * n + 1, None, "CANCEL", n, None, None, None))
+    events = spark.createDataFrame(rows, ORDER_EVENTS.schema)
+    settled, total = settled_and_total_ranges(spark, encoded_orders(events), OrderBook)
+    assert settled == total > 12
+    assert_cutting_changes_nothing(spark, events)
+
+
+def test_a_log_that_never_forgets_stays_mostly_whole_and_is_still_exact(spark):
     # Every event depends on all before it: nothing is cancelled, and one price takes all orders.
     rng = random.Random(5)
-    rows = [("x", n, None, "ADD", n, rng.choice(["BID", "ASK"]), 1.0, rng.randint(1, 99)) for n in range(400)]
+    rows = [("x", n, None, "ADD", n, rng.choice(["BID", "ASK"]), 1.0, rng.randint(1, 99)) for n in range(600)]
     events = spark.createDataFrame(rows, ORDER_EVENTS.schema)
-    with limits(spark, {settings.HOT_GROUP_ROWS: 64}):
+    settled, total = settled_and_total_ranges(spark, encoded_orders(events), OrderBook)
+    assert settled < total / 2
+    assert_cutting_changes_nothing(spark, events)
+
+
+def assert_cutting_changes_nothing(spark, events):
+    with limits(spark, {settings.HOT_GROUP_ROWS: events.count() // 2}):
         in_ranges = rows_of(replay_orders(events))
     assert_same(in_ranges, rows_of(replay_orders(events)), "seq")
