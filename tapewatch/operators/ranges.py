@@ -150,6 +150,7 @@ def _over_earlier_rows(
     cut = rows.where(F.col(RANGE).isNotNull()).withColumns(values).select(*piece, *order, *values)
     summaries = (cut.distinct() if distinct else cut).groupBy(*piece)
     summaries = summaries.agg(*(aggregate(F.col(name)).alias(name) for name in values))
+    # A window over a whole group, but of summaries: a few rows per task of the cluster.
     before = (aggregate(F.col(name)).over(_earlier(keys, [RANGE])).alias(f"_{name}") for name in values)
     joined = without_copies(rows, piece).join(F.broadcast(summaries.select(*piece, *before)), piece, "left")
     completed = joined.withColumns(over(_earlier(piece, order), lambda name: F.col(f"_{name}")))

@@ -46,17 +46,36 @@ def community_members(edges: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     return candidates.groupBy(*scope, F.col("vertex").alias("account")).agg(F.min("root").alias("community_id"))
 
 
-def community_edges(edges: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """The edges with both parties in one community, with its ``community_id``."""
+def _grown_members(edges: DataFrame, known: DataFrame, scope: Sequence[str]) -> DataFrame:
+    """``community_members`` of a graph that has only gained edges since its members were ``known``.
+
+    Communities can merge but never split, so each known one shrinks to its id before the search.
+    """
+    known = lookup_table(known.select(*scope, "account", F.col("community_id").alias("stand_in")))
+    for party in _PARTIES:
+        edges = edges.join(known.withColumnRenamed("account", party), [*scope, party], "left")
+        edges = edges.withColumn(party, F.coalesce("stand_in", party)).drop("stand_in")
+    found = lookup_table(community_members(checkpoint(edges.select(*scope, *_PARTIES).distinct()), scope))
+    others = known.where("account != stand_in").join(
+        found.withColumnRenamed("account", "stand_in"), [*scope, "stand_in"]
+    )
+    return found.unionByName(others.drop("stand_in"))
+
+
+def community_edges(edges: DataFrame, scope: Sequence[str] = (), known: DataFrame | None = None) -> DataFrame:
+    """The edges with both parties in one community, with its ``community_id``.
+
+    ``known`` may hold the members that were found among some of the same edges, to save work.
+    """
     edges = checkpoint(edges)
-    members = lookup_table(community_members(edges, scope))
+    members = lookup_table(community_members(edges, scope) if known is None else _grown_members(edges, known, scope))
     bought = edges.join(members.withColumnRenamed("account", "buyer"), [*scope, "buyer"])
     return bought.join(members.withColumnRenamed("account", "seller"), [*scope, "seller", "community_id"], "left_semi")
 
 
-def member_shares(edges: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+def member_shares(edges: DataFrame, scope: Sequence[str] = (), known: DataFrame | None = None) -> DataFrame:
     """The stored ``shapley_values`` of every member of a community."""
-    return checkpoint(shapley_values(community_edges(edges, scope), [*scope, "community_id"]))
+    return checkpoint(shapley_values(community_edges(edges, scope, known), [*scope, "community_id"]))
 
 
 def summarize_communities(shares: DataFrame, scope: Sequence[str] = ()) -> DataFrame:

@@ -31,7 +31,7 @@ SCENARIO_BLOCK = Setting("spark.tapewatch.scenarioBlock", 4_096)
 # Items in one JSON list of an output: events of a replay document, accounts of a community.
 PAGE_ITEMS = Setting("spark.tapewatch.pageItems", 10_000)
 
-# Rows in one micro-batch when an archive is played as a stream.
+# Rows in one micro-batch when an archive is played to a job that keeps books.
 PLAYBACK_ROWS = Setting("spark.tapewatch.playbackRows", 1_000_000)
 
 

@@ -36,9 +36,9 @@ def read_feature_cells(
         missing = [name for name in wanted if name not in names]
         if missing:
             raise ValueError(f"{files[0]} lacks the columns: {', '.join(missing)}")
-        schema = StructType([StructField(f"c{place}", StringType()) for place in range(len(names))])
+        schema = StructType([StructField(name, StringType()) for name in names])
         cells = spark.read.csv([unquote(file) for file in files], schema, header=True, escape='"', multiLine=multi_line)
-        layouts.append(cells.select(*(F.col(f"c{names.index(name)}").alias(name) for name in wanted)))
+        layouts.append(cells.select(*wanted))
     if not layouts:
         raise ValueError(f"{path} has no header and lacks the columns: {', '.join(wanted)}")
     return reduce(DataFrame.union, layouts)

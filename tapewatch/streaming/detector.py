@@ -105,7 +105,7 @@ def watch_depth(
 ) -> StreamingQuery:
     """Run the detector on a stream of depth events."""
     detector = Detector.load(spark, model_dir, trades_path, scenarios_path)
-    books = books_per_window(open_stream(spark, source, DEPTH_EVENTS.schema))
+    books = books_per_window(open_stream(spark, source, DEPTH_EVENTS.schema, in_portions=True))
     return detector.watch(books, output_dir, checkpoint_dir, drain)
 
 
@@ -133,12 +133,14 @@ def watch_feed(
     )
     handed_over = f"{output_dir}/feed/events"
     Location(spark, handed_over).make_folder()
-    events = from_wire(open_stream(spark, handed_over, ENTRY_SCHEMA))
+    events = from_wire(open_stream(spark, handed_over, ENTRY_SCHEMA, in_portions=True))
     events = events.withColumnsRenamed({"received_at": "logged_at", "message_id": "seq"})
     books = books_per_window(events, in_arrival_order=True)
 
     with ExitStack() as running:
-        collector = collect_feed(spark, source, f"{output_dir}/feed", f"{checkpoint_dir}/collector", drain, symbols)
+        collector = collect_feed(
+            spark, source, f"{output_dir}/feed", f"{checkpoint_dir}/collector", drain, symbols=symbols
+        )
         running.callback(collector.stop)
         if drain:
             collector.awaitTermination()

@@ -14,40 +14,39 @@ from tapewatch.streaming.runtime import StreamSource
 _MIN_FILE_ROWS = 5_000
 
 
-def play(
-    rows: DataFrame, order: Sequence[str], folder: str, total: int | None = None, min_batches: int = 3
-) -> StreamSource:
-    """Store rows as files that a stream reads in ``order``, in several batches of bounded size.
+def play(rows: DataFrame, order: Sequence[str], folder: str, batches: int = 3) -> StreamSource:
+    """Store rows as files that a stream reads in ``order``, in batches of equal size.
 
     Playing into the same folder again changes nothing, so a stopped job can simply be rerun.
-    ``total`` is the number of rows, if the caller knows it.
     """
-    spark = rows.sparkSession
-    total = rows.count() if total is None else total
-    batches = max(min_batches, ceil(total / PLAYBACK_ROWS.of(spark)))
-    files_per_batch = max(1, min(task_count(spark), total // batches // _MIN_FILE_ROWS))
-    append_batch(rows.repartitionByRange(batches * files_per_batch, *order), folder, 0)
-    return StreamSource(folder, options={"maxFilesPerTrigger": str(files_per_batch)})
+    return _play(rows, order, folder, rows.count(), batches)
 
 
 def play_by_time(rows: DataFrame, time: str, tie: str, folder: str) -> StreamSource:
-    """Play in order of ``time``, and end with a heartbeat that lets the last windows close.
+    """``play`` in order of ``time`` and in bounded batches, then let the last windows close.
 
-    A heartbeat is a row that holds nothing but a time. Jobs read it as a clock and not as data.
+    They are closed by a heartbeat: a row that holds nothing but a time, which jobs read as a
+    clock and not as data. That takes a batch of its own.
     """
     total, last = rows.agg(F.count("*"), F.unix_micros(F.max(time))).first()
     if total:
         closing = F.timestamp_micros(F.lit(last)) + F.expr("interval 1 minute")
         heartbeat = rows.sparkSession.range(0, 1, numPartitions=1).select(closing.alias(time))
         rows = rows.unionByName(heartbeat, allowMissingColumns=True)
-    # Closing the last windows takes one more batch.
-    return play(rows, [time, tie], folder, total, min_batches=2)
+    return _play(rows, [time, tie], folder, total, max(2, ceil(total / PLAYBACK_ROWS.of(rows.sparkSession))))
 
 
 def play_by_sequence(events: DataFrame, folder: str) -> StreamSource:
-    """Play each symbol's events in order of ``seq``, with all symbols advancing side by side."""
-    seq = F.col("seq").cast("double")
+    """``play`` each symbol's events in order of ``seq``, side by side and in bounded batches."""
+    seq, total = F.col("seq").cast("double"), events.count()
     spans = lookup_table(events.groupBy("symbol").agg(F.min(seq).alias("_first"), F.max(seq).alias("_last")))
     progress = (seq - F.col("_first")) / (F.col("_last") - F.col("_first") + 1)
     placed = events.join(spans, "symbol").select(*events.columns, progress.alias("progress"))
-    return play(placed, ["progress", "seq"], folder, events.count())
+    batches = max(3, ceil(total / PLAYBACK_ROWS.of(events.sparkSession)))
+    return _play(placed, ["progress", "seq"], folder, total, batches)
+
+
+def _play(rows: DataFrame, order: Sequence[str], folder: str, total: int, batches: int) -> StreamSource:
+    files_per_batch = max(1, min(task_count(rows.sparkSession), total // batches // _MIN_FILE_ROWS))
+    append_batch(rows.repartitionByRange(batches * files_per_batch, *order), folder, 0)
+    return StreamSource(folder, options={"maxFilesPerTrigger": str(files_per_batch)})

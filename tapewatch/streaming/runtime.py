@@ -12,9 +12,7 @@ from tapewatch.sources.storage import Location
 
 TRIGGER_INTERVAL = "5 seconds"
 
-# A task sorts a symbol's share of a micro-batch in memory, so a backlog is read in portions.
-DEFAULT_BATCH_LIMIT = {"maxBytesPerTrigger": str(64 * 2**20)}
-
+_PORTION = {"maxBytesPerTrigger": str(64 * 2**20)}
 _ADAPTIVE = "spark.sql.adaptive.enabled"
 
 
@@ -24,19 +22,23 @@ class StreamSource:
 
     path: str
     format: str = "parquet"
-    options: Mapping[str, str] = field(default_factory=DEFAULT_BATCH_LIMIT.copy)
+    options: Mapping[str, str] = field(default_factory=dict)
 
 
 # A folder of Parquet files, another file source, or a stream opened with any connector.
 Source = str | StreamSource | DataFrame
 
 
-def open_stream(spark: SparkSession, source: Source, schema: str) -> DataFrame:
-    """Read a source as a stream with a declared schema."""
+def open_stream(spark: SparkSession, source: Source, schema: str, in_portions: bool = False) -> DataFrame:
+    """Read a source as a stream with a declared schema.
+
+    Jobs that keep books sort a symbol's share of a micro-batch in one task. They ask for the
+    backlog of a plain folder ``in_portions``; any other source must bring its own rate limit.
+    """
     if isinstance(source, DataFrame):
         return source
     if isinstance(source, str):
-        source = StreamSource(source)
+        source = StreamSource(source, options=_PORTION if in_portions else {})
     path = source.path
     if Location(spark, path).is_file():
         # A file stream wants a folder or a pattern, so a lone file is named by a pattern.

@@ -11,8 +11,10 @@ from pyspark.sql.streaming import StreamingQuery
 from tapewatch.operators import wash
 from tapewatch.operators.books import CAPTURE_ORDER, captured_books, newest, stored_snapshots, with_risk_score
 from tapewatch.operators.depth import merge_published_levels
+from tapewatch.operators.execution import concurrently
 from tapewatch.sources.history import keep_newest
-from tapewatch.sources.stores import VersionedTable
+from tapewatch.sources.storage import Location, checkpoint
+from tapewatch.sources.stores import VersionedTable, append_batch
 from tapewatch.sources.tables import BOOK_STATES, DEPTH_EVENTS, ORDER_EVENTS, TRADES
 from tapewatch.streaming.books import books_per_event, books_per_window, late_events, order_books_per_batch
 from tapewatch.streaming.runtime import Source, cached, for_each_batch, open_stream, start
@@ -26,7 +28,7 @@ def record_event_books(
     spark: SparkSession, source: Source, table_dir: str, checkpoint_dir: str, drain: bool = False
 ) -> StreamingQuery:
     """Append the measures of each symbol's book after every depth event."""
-    books = books_per_event(open_stream(spark, source, DEPTH_EVENTS.schema))
+    books = books_per_event(open_stream(spark, source, DEPTH_EVENTS.schema, in_portions=True))
     return _record(books, table_dir, checkpoint_dir, drain)
 
 
@@ -34,7 +36,7 @@ def record_window_books(
     spark: SparkSession, source: Source, table_dir: str, checkpoint_dir: str, drain: bool = False
 ) -> StreamingQuery:
     """Append the measures and features of each symbol's book every five seconds."""
-    books = books_per_window(open_stream(spark, source, DEPTH_EVENTS.schema), with_levels=False)
+    books = books_per_window(open_stream(spark, source, DEPTH_EVENTS.schema, in_portions=True), with_levels=False)
     return _record(books.drop("bids", "asks"), table_dir, checkpoint_dir, drain)
 
 
@@ -42,7 +44,8 @@ def record_late_events(
     spark: SparkSession, source: Source, table_dir: str, checkpoint_dir: str, drain: bool = False
 ) -> StreamingQuery:
     """Append the depth events that came too late to be applied in sequence."""
-    return _record(late_events(open_stream(spark, source, DEPTH_EVENTS.schema)), table_dir, checkpoint_dir, drain)
+    late = late_events(open_stream(spark, source, DEPTH_EVENTS.schema, in_portions=True))
+    return _record(late, table_dir, checkpoint_dir, drain)
 
 
 def track_published_levels(
@@ -75,7 +78,7 @@ def track_order_books(
 ) -> StreamingQuery:
     """Match an order stream and keep each symbol's quotes, counters and risk score."""
     table = VersionedTable(spark, table_dir)
-    books = with_risk_score(order_books_per_batch(open_stream(spark, source, ORDER_EVENTS.schema)))
+    books = with_risk_score(order_books_per_batch(open_stream(spark, source, ORDER_EVENTS.schema, in_portions=True)))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         with cached(batch) as changed:
@@ -89,21 +92,28 @@ def track_communities(
 ) -> StreamingQuery:
     """Keep the trade graph in ``edges``, and its communities and ringleaders in ``members``.
 
-    No trade is ever too late, so every ``trade_id`` stays in the state store. Run a long stream
-    with Spark's RocksDB state store.
+    A copy of a trade may come at any time, so ids are remembered for good. They go to the folder
+    ``trade_ids`` and not to the state store, which would have to hold them all.
     """
     edges, members = VersionedTable(spark, f"{output_dir}/edges"), VersionedTable(spark, f"{output_dir}/members")
-    trades = open_stream(spark, source, TRADES.schema).where(wash.is_complete_trade()).dropDuplicates(["trade_id"])
+    ids_dir = f"{output_dir}/trade_ids"
+    Location(spark, ids_dir).make_folder()
 
-    def current_members(_: DataFrame | None) -> DataFrame:
-        shares = wash.member_shares(edges.read())
+    def grown(known: DataFrame | None) -> DataFrame:
+        shares = wash.member_shares(edges.read(), known=known)
         named = wash.with_community(shares, wash.summarize_communities(shares))
         return named.select("account", "community_id", "shapley_value", "is_ringleader")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch) as new:
-            edges.update(lambda stored: wash.sum_edges(new if stored is None else stored.unionByName(new)), batch_id)
-        members.update(current_members, batch_id)
-
-    new_edges = trades.select("buyer", "seller", "volume", F.lit(1).alias("trade_count"))
-    return for_each_batch(new_edges, merge, checkpoint_dir, drain)
+        seen = spark.read.schema("trade_id bigint, batch_id bigint").parquet(ids_dir)
+        fresh = wash.distinct_trades(batch).join(seen.where(F.col("batch_id") < batch_id), "trade_id", "left_anti")
+        fresh = checkpoint(fresh)
+        new = fresh.select("buyer", "seller", "volume", F.lit(1).alias("trade_count"))
+        concurrently(
+            spark,
+            lambda: append_batch(fresh.selectExpr("trade_id", f"bigint({batch_id}) as batch_id"), ids_dir, batch_id),
+            lambda: edges.update(lambda old: wash.sum_edges(new if old is None else old.unionByName(new)), batch_id),
+        )
+        members.update(grown, batch_id)
+
+    return for_each_batch(open_stream(spark, source, TRADES.schema), merge, checkpoint_dir, drain)
