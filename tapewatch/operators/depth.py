@@ -1,22 +1,17 @@
-"""Depth events as the venue published them: entries, thinning and ladders. Nothing trades here.
+"""Depth events one by one: their entries, their five-second windows, and thinning an archive.
 
 A *depth event* has ``symbol``, ``seq``, ``is_snapshot`` and the text entries ``bids`` and ``asks``.
-For books in which crossing prices trade, see ``operators.depth_replay``.
+For what they add up to, see ``operators.ladders`` and ``operators.depth_replay``.
 """
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapewatch.functions.book import each_side
 from tapewatch.functions.entries import entry_lots, is_usable, parse_entry
-from tapewatch.functions.numbers import from_ticks, to_price
+from tapewatch.functions.numbers import to_price
 from tapewatch.kernels.parsing import pack_entries
 from tapewatch.operators.execution import computed_once, lookup_table
-from tapewatch.operators.ranges import sums_before
-from tapewatch.operators.replay import since_last_reset
-from tapewatch.sources.storage import checkpoint
 
 EVENT_KEY = ["symbol", "seq"]
 
@@ -60,81 +55,3 @@ def latest_snapshot_only(events: DataFrame) -> DataFrame:
     latest = lookup_table(events.where("is_snapshot").groupBy(*batch).agg(F.max("seq").alias("_latest")))
     kept = events.join(latest, batch, "left").where(F.coalesce("_latest", "seq") == F.col("seq"))
     return kept.drop("_latest").dropDuplicates(EVENT_KEY)
-
-
-def _writes(packed: DataFrame) -> DataFrame:
-    """One row per entry of packed events, with its ``side``, ``pos``, ``ticks`` and ``volume``."""
-    others = [name for name in packed.columns if name not in ("bids", "asks")]
-    sides = packed.select(*others, each_side("entries")).where(F.size("entries") > 0)
-    places = sides.withColumn("pos", F.explode(F.sequence(F.lit(0), F.size("entries") - 1, F.lit(2))))
-    ticks, volume = (F.get("entries", F.col("pos") + offset) for offset in (0, 1))
-    return places.select(*others, "side", "pos", ticks.alias("ticks"), volume.alias("volume"))
-
-
-def _last_writes(writes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    # One number for seq and pos, because a struct would turn the hash aggregate into a sort.
-    position = F.col("seq").cast("decimal(19,0)") * 2**31 + F.coalesce("pos", F.lit(0))
-    return writes.groupBy(*keys).agg(F.max("seq").alias("seq"), F.max_by("volume", position).alias("volume"))
-
-
-def merge_published_levels(stored: DataFrame | None, events: DataFrame) -> DataFrame:
-    """Fold events, in any order and with any repeats, into a table of the last write per level.
-
-    A deleted level stays as a row with no volume, and each symbol's latest snapshot as a row with
-    no side. They are what stops a late event from reviving a level.
-    """
-    writes = _writes(packed_events(events).select(*EVENT_KEY, "bids", "asks"))
-    writes = writes.unionByName(events.where("is_snapshot").select(*EVENT_KEY), allowMissingColumns=True)
-    if stored is not None:
-        writes = writes.unionByName(stored, allowMissingColumns=True)
-    merged = checkpoint(_last_writes(writes, ["symbol", "side", "ticks"]).withColumn("_is_reset", F.isnull("side")))
-    return since_last_reset(merged, ["symbol"], ["seq"], "_is_reset").drop("_is_reset")
-
-
-def published_levels(stored: DataFrame) -> DataFrame:
-    """The live levels in a table from ``merge_published_levels``."""
-    return stored.where(F.col("volume") > 0).select("symbol", *_level_columns())
-
-
-def _level_columns() -> list[Column | str]:
-    return ["side", from_ticks(F.col("ticks")).alias("price"), "volume", F.col("seq").alias("set_seq")]
-
-
-def ladders_as_of(events: DataFrame, probes: DataFrame) -> DataFrame:
-    """The published levels at each probe's ``symbol`` and ``seq``, with the ``set_seq`` of each.
-
-    Probes are never paired with events. Each symbol's probed moments are numbered, every write to
-    a level is given the run of moments that see it, and only those runs are expanded. The work
-    is the size of the input plus the size of the answer.
-    """
-    segment = ["symbol", "segment"]
-    snapshots = events.where("is_snapshot").select(*EVENT_KEY, "is_snapshot")
-    moments = checkpoint(_timeline(snapshots, probes).where("is_probe"))
-    segment_ends = lookup_table(moments.groupBy(*segment).agg(F.max("moment").alias("last_moment")))
-    placed = _timeline(events.select(*EVENT_KEY, "is_snapshot", "bids", "asks"), probes).where("not is_probe")
-    seen = packed_events(placed.join(segment_ends, segment).where("moment <= last_moment"))
-
-    level = [*segment, "last_moment", "side", "ticks"]
-    writes = _writes(seen.select(*segment, "last_moment", "moment", "seq", "bids", "asks"))
-    replaced_at = F.lead("moment").over(Window.partitionBy(*level).orderBy("moment"))
-    visible = (
-        _last_writes(writes, [*level, "moment"])
-        .withColumn("until", F.coalesce(replaced_at - 1, "last_moment"))
-        .where(F.col("volume") > 0)
-        .withColumn("moment", F.explode(F.sequence("moment", "until")))
-    )
-    asked = probes.select("probe_id", *EVENT_KEY).join(moments.select(*EVENT_KEY, "moment"), EVENT_KEY)
-    answers = visible.join(lookup_table(asked.drop("seq")), ["symbol", "moment"])
-    return answers.select("probe_id", *_level_columns())
-
-
-def _timeline(events: DataFrame, probes: DataFrame) -> DataFrame:
-    """The distinct events and probed moments, each with its ``segment`` and ``moment``.
-
-    A segment runs from one snapshot to the next. An event's moment is the first that sees it.
-    """
-    moments = probes.select(*EVENT_KEY).distinct().withColumn("is_probe", F.lit(True))
-    merged = events.withColumn("is_probe", F.lit(False)).unionByName(moments, allowMissingColumns=True)
-    marks = {"moment": F.col("is_probe").cast("int"), "segment": snapshot_flag().cast("int")}
-    counted = sums_before(merged, ["symbol"], ["seq", "is_probe"], marks, distinct=True)
-    return counted.withColumn("segment", F.col("segment") + marks["segment"])

@@ -56,10 +56,12 @@ class TrainingSet:
         normal, spoofing = counts.get(0, 0), counts.get(1, 0)
         if not (normal and spoofing):
             raise ValueError(f"training needs both labels, but has {normal} rows of 0 and {spoofing} of 1")
-        # Numbering the copies of a row lets even a very common one spread over all partitions.
-        copies = distinct.withColumn("copy", F.explode(F.sequence(F.lit(1), "count")))
-        arranged = copies.repartition(_partitions(normal + spoofing), *columns, "copy").sortWithinPartitions(*columns)
-        return cls(arranged.select(*columns, class_weight(normal, spoofing).alias("class_weight")), normal, spoofing)
+        # The copies of a common row are dealt out in shares, and only multiplied after the shuffle.
+        partitions = _partitions(normal + spoofing)
+        shares = distinct.withColumn("share", F.explode(F.sequence(F.lit(1), F.least("count", F.lit(partitions)))))
+        arranged = shares.repartition(partitions, *columns, "share").sortWithinPartitions(*columns)
+        copies = arranged.withColumn("copy", F.explode(F.sequence("share", "count", F.lit(partitions))))
+        return cls(copies.select(*columns, class_weight(normal, spoofing).alias("class_weight")), normal, spoofing)
 
 
 @dataclass(frozen=True)

@@ -10,6 +10,7 @@ from tapewatch.functions.arrays import let
 from tapewatch.functions.numbers import PRICE, parse_number, six_decimals, to_price
 from tapewatch.operators.execution import computed_once, lookup_table
 from tapewatch.operators.ranges import numbered
+from tapewatch.settings import task_count
 from tapewatch.sources.replays import REPLAY_START_MS, REPLAY_STEP_MS
 from tapewatch.sources.wire import DELTA
 
@@ -93,9 +94,8 @@ def oriented_samples(lines: DataFrame, shapes: DataFrame, feature_count: int | N
     by_feature = lines.where("transposed")
     if feature_count is not None:
         place = F.row_number().over(Window.partitionBy("file_id").orderBy("line_no"))
-        last_wanted = by_feature.select("file_id", F.col("line_no").alias("last_line"), place.alias("place"))
-        last_wanted = lookup_table(last_wanted.where(F.col("place") == feature_count))
-        by_feature = by_feature.join(last_wanted, "file_id", "left").where("line_no <= coalesce(last_line, line_no)")
+        wanted = by_feature.select("file_id", "line_no", place.alias("place")).where(F.col("place") <= feature_count)
+        by_feature = by_feature.join(wanted, ["file_id", "line_no"], "left_semi")
     return _transposed(by_feature).unionByName(by_sample)
 
 
@@ -107,6 +107,7 @@ def _transposed(lines: DataFrame) -> DataFrame:
         return F.transform(starts, lambda start: F.slice(cells, start, _STRIP))
 
     cut = lines.select("file_id", "line_no", F.posexplode(let(_numbers(None), strips)).alias("strip", "cells"))
+    cut = cut.repartition(task_count(lines.sparkSession), "file_id", "strip")
     blocks = cut.groupBy("file_id", "strip").agg(
         F.sort_array(F.collect_list(F.struct("line_no", "cells")))["cells"].alias("block")
     )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapewatch.operators import depth, depth_replay
+from tapewatch.operators import depth, depth_replay, ladders
 from tapewatch.operators.books import resting_orders, with_risk_score, with_suspect
 from tapewatch.operators.depth import EVENT_KEY
 from tapewatch.operators.ranges import ranked
@@ -42,7 +42,7 @@ def latest_snapshot_only(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def depth_book_asof(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ladder that the feed had published as of each probe. Nothing trades, so it may be crossed."""
-    return depth.ladders_as_of(DEPTH_EVENTS.load(spark, data_dir), DEPTH_PROBES.load(spark, data_dir))
+    return ladders.ladders_as_of(DEPTH_EVENTS.load(spark, data_dir), DEPTH_PROBES.load(spark, data_dir))
 
 
 def replay_depth_books(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,9 +11,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tapewatch.operators.books import FEATURES
 from tapewatch.operators.cascade import VERDICT
-from tapewatch.operators.depth import EVENT_KEY, published_levels
+from tapewatch.operators.depth import EVENT_KEY
 from tapewatch.operators.execution import concurrently
 from tapewatch.operators.forest import score_by_imbalance
+from tapewatch.operators.ladders import published_levels
 from tapewatch.operators.stress import ScenarioGrid
 from tapewatch.plans.books import SNAPSHOT_SUMMARY
 from tapewatch.plans.depth import BOOK_MEASURES

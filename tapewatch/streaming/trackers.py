@@ -10,8 +10,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tapewatch.operators import wash
 from tapewatch.operators.books import CAPTURE_ORDER, captured_books, newest, stored_snapshots, with_risk_score
-from tapewatch.operators.depth import merge_published_levels
 from tapewatch.operators.execution import concurrently
+from tapewatch.operators.ladders import merge_published_levels
 from tapewatch.sources.history import keep_newest
 from tapewatch.sources.storage import Location, checkpoint
 from tapewatch.sources.stores import VersionedTable, append_batch

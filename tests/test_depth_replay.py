@@ -3,6 +3,7 @@
 import math
 
 from tapewatch.operators.depth_replay import replay_depth, two_sided_features
+from tapewatch.operators.ladders import ladders_as_of
 from tapewatch.plans import depth, feed, files, streams
 from tapewatch.sources.tables import DEPTH_EVENTS
 from tests.support import brute_force
@@ -151,3 +152,10 @@ def test_a_wall_a_push_and_a_collapse(spark):
         (100.5, 100.6, 50000, 1500, 1 / 12),
         (100.0, 100.1, 1200, 5000, 3 / 12),
     ]
+
+
+def test_a_level_that_rests_through_many_probes_is_seen_by_each(spark):
+    rows = [{"symbol": "x", "seq": 3, "bids": [["9", "1"]]}, {"symbol": "x", "seq": 900, "bids": [["9.0", "0"]]}]
+    probes = spark.range(1_000).selectExpr("id as probe_id", "'x' as symbol", "id as seq")
+    ladders = ladders_as_of(spark.createDataFrame(rows, DEPTH_EVENTS.schema), probes)
+    assert sorted(ladders.collect()) == [(probe, "BID", 9, 100, 3) for probe in range(3, 900)]

@@ -5,8 +5,8 @@ from datetime import timedelta
 
 import pytest
 
-from tapewatch.operators.depth import published_levels
 from tapewatch.operators.forest import score_by_imbalance
+from tapewatch.operators.ladders import published_levels
 from tapewatch.operators.stress import ScenarioGrid
 from tapewatch.operators.wash import ringleaders
 from tapewatch.plans import books_sql, depth_sql, feed_sql, streams, wash_sql

@@ -3,6 +3,7 @@
 import json
 
 import pytest
+from pyspark.sql import functions as F
 
 from tapewatch.jobs.training import train_filter, train_from_matrices
 from tapewatch.operators import metrics
@@ -59,6 +60,14 @@ def test_the_forest_does_not_depend_on_how_its_rows_were_partitioned(spark, made
     assert first.importances() == pytest.approx(second.importances(), abs=1e-12)
 
 
+def test_a_very_common_row_keeps_all_its_copies_and_is_spread_out(spark):
+    features = [f"double(if(id < 30001, 0, id)) as {name}" for name in FEATURES]
+    prepared = TrainingSet.of(spark.range(40_000).selectExpr(*features, "int(id >= 39000) as label"))
+    common = prepared.rows.where("spread = 0").groupBy(F.spark_partition_id()).count().collect()
+    assert (prepared.normal, prepared.spoofing, prepared.rows.count()) == (39_000, 1_000, 40_000)
+    assert sum(count for _, count in common) == 30_001 and len(common) > 3
+
+
 def test_feature_importances(made_up):
     rows = made_up.run(training.forest_feature_importances)
     assert sorted((row["position"], row["feature"]) for row in rows) == list(enumerate(FEATURES))
