@@ -7,6 +7,10 @@ a null one, and the number 1 as against the string "1".
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tapewatch.functions.arrays import let
+
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
 
 def sealed_parse(text: Column) -> Column:
     """The first half of a strict parse; hand the result, computed once, to ``unsealed``.
@@ -24,6 +28,24 @@ def unsealed(sealed: Column, text: Column) -> Column:
     return F.when(intact & only_one, F.try_variant_get(sealed, "$[0]", "variant"))
 
 
+def is_json(text: Column) -> Column:
+    return let(sealed_parse(text), lambda sealed: unsealed(sealed, text)).isNotNull()
+
+
+def array_items(text: Column) -> Column:
+    """The elements, as variants, of a text that is exactly one JSON array; else null.
+
+    It is sealed in the same way, but never becomes a single variant, whose size is limited.
+    """
+    seal = F.xxhash64(text)
+    sealed = F.concat(F.lit("["), text, F.lit(",["), seal.cast("string"), F.lit("]]"))
+
+    def if_intact(found: Column) -> Column:
+        return F.when((F.size(found) == 2) & (F.get(F.get(found, 1), 0).try_cast("long") == seal), F.get(found, 0))
+
+    return let(F.from_json(sealed, "array<array<variant>>", _STRICT), if_intact)
+
+
 def member(document: Column, key: str, as_type: str = "variant") -> Column:
     """The value of ``key``; null if it is missing or cannot be read as ``as_type``."""
     return F.try_variant_get(document, f"$.{key}", as_type)
@@ -52,8 +74,3 @@ def has_key(document: Column, key: str) -> Column:
 
 def is_object(document: Column) -> Column:
     return F.try_variant_get(document, "$", "struct<>").isNotNull()
-
-
-def items(document: Column) -> Column:
-    """The elements of a JSON array, or null for any other value."""
-    return F.try_variant_get(document, "$", "array<variant>")

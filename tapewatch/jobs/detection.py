@@ -77,7 +77,7 @@ def run_cascade(
     thresholds: cascade.Thresholds = cascade.Thresholds(),
     store_stages: bool = False,
 ) -> DetectionRun:
-    """Judge captured books. ``store_stages`` is for callers that will read several of the stages."""
+    """Assess captured books. ``store_stages`` is for callers that will read several of the stages."""
     store: Callable[[DataFrame], DataFrame] = checkpoint if store_stages else lambda rows: rows
 
     def find_groups() -> tuple[DataFrame, DataFrame]:
@@ -90,8 +90,8 @@ def run_cascade(
         return books, scores, checkpoint(mean_and_peak_risk(scores, _BOOK))
 
     (shares, leaders), (books, scores, risks) = concurrently(captures.sparkSession, find_groups, test_books)
-    judged = cascade.verdicts(books.drop("bids", "asks"), _BOOK, risks, leaders, thresholds)
-    return DetectionRun(books, scores, shares, store(judged))
+    assessed = cascade.verdicts(books.drop("bids", "asks"), _BOOK, risks, leaders, thresholds)
+    return DetectionRun(books, scores, shares, store(assessed))
 
 
 def read_scenarios(spark: SparkSession, path: str | None) -> DataFrame:

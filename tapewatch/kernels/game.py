@@ -2,249 +2,119 @@
 
 No book is copied or searched. The market only ever eats into the bids from the front, so a
 position is one number, the lots sold so far, on one of two queues: with the suspect order or
-without it. Every array below has one column per pair.
+without it.
 """
 
-from itertools import pairwise
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
 from tapewatch.functions import book as rules
-from tapewatch.functions.numbers import TICK_ORIGIN, TICKS_PER_UNIT
+from tapewatch.functions.numbers import TICKS_PER_UNIT
+from tapewatch.kernels.noise import Noise
+from tapewatch.kernels.queues import NO_RANK, Queue, Side, View
 
-# Where a noise order is priced: a band relative to its side's best price, or a fixed band if
-# that side is empty.
-BID_BAND, ASK_BAND = (0.95, 1.0), (1.0, 1.05)
-EMPTY_BID_BAND, EMPTY_ASK_BAND = (95.0, 100.0), (110.0, 115.0)
-
-# Asks rank by price and bids by minus their price, so the lowest rank is the best on either side.
-_NO_RANK = np.iinfo(np.int64).max
 # Levels past the market's sale that can still matter: the suspect's, the scored ones and, among
 # the bids, two that the market takes whole.
 _ASK_LOOKAHEAD = 1 + rules.SCORED_LEVELS
 _BID_LOOKAHEAD = _ASK_LOOKAHEAD + 2
+
 # Orders times pairs handled at once; small enough for the processor's cache.
 _TILE_CELLS = 120_000
 
 
-class _Side:
-    """One side of a batch of books, cut to the orders that a sale of ``reach`` lots can expose."""
-
-    def __init__(self, packed, sign, suspect, reach, lookahead):
-        offsets = packed.offsets.to_numpy()
-        offsets = (offsets - offsets[0]) // 2
-        values = packed.flatten().to_numpy()
-        self.start, self.suspect = offsets[:-1], suspect.to_numpy()
-        self.ranks, self.lots = np.append(sign * values[::2], _NO_RANK), np.append(values[1::2], 0)
-
-        reach = min(reach, self.lots.sum())
-        certain = self.lots.copy()
-        certain[(self.start + self.suspect)[self.suspect >= 0]] = 0
-        through = np.cumsum(certain)
-        head = np.searchsorted(through[:-1], (through - certain)[self.start] + reach, "right")
-        level = np.cumsum(np.append(True, self.ranks[1:] != self.ranks[:-1]))
-        self.count = np.minimum(np.searchsorted(level, level[head] + lookahead), offsets[1:]) - self.start
-
-    def best_rank(self, book):
-        return self.ranks[np.where(self.count[book] > 0, self.start[book], -1)]
-
-    def queue(self, book, noise, with_suspect=True):
-        count = self.count[book]
-        place = np.arange(count.max() + 1)[:, None]
-        present = place < count if with_suspect else (place < count) & (place != self.suspect[book])
-        order = np.where(present, self.start[book] + place, -1)
-        return _Queue(np.vstack([self.ranks[order], noise[0]]), np.vstack([self.lots[order], noise[1]]))
-
-    def suspect_span(self, book, noise):
-        """The lots queued ahead of the suspect, and its own lots (0 if it is not on this side)."""
-        order = np.where(self.suspect[book] >= 0, self.start[book] + self.suspect[book], -1)
-        place = np.arange(self.count[book].max())[:, None]
-        earlier = np.where(place < np.minimum(self.suspect, self.count)[book], self.start[book] + place, -1)
-        ahead = self.lots[earlier].sum(axis=0) + (noise[1] * (noise[0] < self.ranks[order])).sum(axis=0)
-        return ahead, self.lots[order]
-
-
-class _Queue:
-    """Orders in priority order, padded with empty ones, with running totals by order and level."""
-
-    def __init__(self, ranks, lots):
-        self.pairs = np.arange(ranks.shape[1])
-        order = self._cells(np.argsort(ranks, axis=0, kind="stable"))
-        self.ranks, self.through = ranks.take(order), _running_total(lots.take(order))
-        self.total, self.orders = self.through[-1], (lots > 0).sum(axis=0, dtype=np.int32)
-        opens_level = np.zeros_like(ranks)
-        opens_level[1:] = self.ranks[1:] != self.ranks[:-1]
-        self.level = self._cells(_running_total(opens_level))
-        self.level_end = np.tile(self.total, len(ranks) + rules.SCORED_LEVELS)
-        self.level_end[self.level] = self.through
-
-    def _cells(self, rows):
-        """Flat indexes of the given row in each pair's column."""
-        return rows * len(self.pairs) + self.pairs
-
-    def after(self, sold):
-        """What the side looks like once its first ``sold`` lots are gone."""
-        filled = np.minimum((self.through <= sold).sum(axis=0, dtype=np.int32), self.orders)
-        head = self._cells(filled)
-        level = self.level.take(head)
-        depth = self.level_end.take(level + (rules.SCORED_LEVELS - 1) * len(self.pairs)) - sold
-        return _View(self.ranks.take(head), depth, filled, self.level_end.take(level))
-
-
-def _running_total(matrix):
-    """Accumulate down the columns, in place. Adding whole rows is much faster if they are long."""
-    if len(matrix) > matrix.shape[1]:
-        return np.cumsum(matrix, axis=0, out=matrix)
-    for above, row in pairwise(matrix):
-        row += above
-    return matrix
-
-
-class _View(NamedTuple):
-    best_rank: np.ndarray
-    depth: np.ndarray
-    orders_filled: np.ndarray
-    best_level_end: np.ndarray
-
-
-class Scenarios:
-    """A block of scenarios. Noise orders are matrices with one row per turn, padded with no lots."""
-
-    def __init__(self, rows: pa.StructArray):
-        self.ids = rows.field("scenario_id").to_numpy()
-        self.market_volume = rows.field("market_volume").to_numpy()
-        counts = rows.field("noise").value_lengths().to_numpy()
-        drawn = np.arange(counts.max()) < counts[:, None]
-        orders = rows.field("noise").flatten()
-        self.is_bid, self.u, self.lots = (
-            self._by_turn(drawn, orders.field(name)) for name in ("is_bid", "u", "volume")
-        )
-
-    @staticmethod
-    def _by_turn(drawn, column):
-        values = column.to_numpy(zero_copy_only=False)
-        matrix = np.zeros(drawn.shape, values.dtype)
-        matrix[drawn] = values
-        return matrix.T
-
-
 class Books:
     """A batch of books, ready to be played against sales of at most ``reach`` lots."""
 
     def __init__(self, batch: pa.RecordBatch, reach: int):
-        self.bids = _Side(batch["bids"], -1, batch["suspect_bid"], reach, _BID_LOOKAHEAD)
-        self.asks = _Side(batch["asks"], 1, batch["suspect_ask"], 0, _ASK_LOOKAHEAD)
+        self.bids = Side(batch["bids"], -1, batch["suspect_bid"], reach, _BID_LOOKAHEAD)
+        self.asks = Side(batch["asks"], 1, batch["suspect_ask"], 0, _ASK_LOOKAHEAD)
         self.added, self.removed = batch["orders_added"].to_numpy(), batch["orders_removed"].to_numpy()
 
-    def tiles(self, scenario_count):
+    def quotes(self, book: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return -self.bids.best_rank(book), self.asks.best_rank(book)
+
+    def tiles(self, scenario_count: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Yield every (book, scenario) as index arrays, with books of like depth together."""
         width = self.bids.count + self.asks.count + _BID_LOOKAHEAD
         by_width = np.argsort(width)
         done, pairs = 0, len(width) * scenario_count
+
+        def pairs_that_fit(pair: int) -> int:
+            return max(1, _TILE_CELLS // int(width[by_width[min(pair, pairs - 1) // scenario_count]]))
+
         while done < pairs:
-            furthest = min(pairs - 1, done + _TILE_CELLS // width[by_width[done // scenario_count]])
-            size = max(1, _TILE_CELLS // width[by_width[furthest // scenario_count]])
+            size = pairs_that_fit(done + pairs_that_fit(done))
             place, scenario = np.divmod(np.arange(done, min(pairs, done + size)), scenario_count)
             yield by_width[place], scenario
             done += size
 
 
-class Noise:
-    """A scenario's noise orders as placed in a book: each is priced off the quotes before it."""
-
-    def __init__(self, books, book, is_bid, u, lots):
-        self.best_bid, self.best_ask = -books.bids.best_rank(book), books.asks.best_rank(book)
-        self.prices, self.placed = np.zeros(lots.shape, np.int64), np.zeros(lots.shape, bool)
-        for turn, bid in enumerate(is_bid):
-            best = np.where(bid, self.best_bid, self.best_ask)
-            anchor = _as_double(best)
-            low, high = (
-                np.where(np.abs(best) == _NO_RANK, np.where(bid, *fixed), anchor * np.where(bid, *relative))
-                for relative, fixed in zip(zip(BID_BAND, ASK_BAND), zip(EMPTY_BID_BAND, EMPTY_ASK_BAND))
-            )
-            price = _nearest_tenth(low + (high - low) * u[turn])
-            placed = (lots[turn] > 0) & np.where(bid, price < self.best_ask, price > self.best_bid)
-            self.best_bid = np.where(placed & bid, np.maximum(self.best_bid, price), self.best_bid)
-            self.best_ask = np.where(placed & ~bid, np.minimum(self.best_ask, price), self.best_ask)
-            self.prices[turn], self.placed[turn] = price, placed
-        self.count = self.placed.sum(axis=0, dtype=np.int32)
-        self.bids = np.where(self.placed & is_bid, -self.prices, _NO_RANK), lots * (self.placed & is_bid)
-        self.asks = np.where(self.placed & ~is_bid, self.prices, _NO_RANK), lots * (self.placed & ~is_bid)
-
-    def quotes(self):
-        return [pa.array(best, mask=np.abs(best) == _NO_RANK) for best in (self.best_bid, self.best_ask)]
-
-    def price_lists(self):
-        offsets = np.append(0, np.cumsum(self.count)).astype(np.int32)
-        return pa.ListArray.from_arrays(offsets, self.prices.T[self.placed.T])
-
-
-def _as_double(ticks):
-    """The double nearest to each price. Huge ones are split first, or they would be rounded twice."""
-    from_zero = ticks.view(np.uint64) + np.uint64(TICK_ORIGIN)
-    price = from_zero / TICKS_PER_UNIT
-    huge = from_zero > 2**53
-    whole, fraction = np.divmod(from_zero[huge], TICKS_PER_UNIT)
-    price[huge] = whole + fraction / TICKS_PER_UNIT
-    return price
-
-
-def _nearest_tenth(price):
-    """Ticks of the price rounded to one decimal, as judged by the double's exact value."""
-    tenths = price * 8 + price * 2
-    lost = price * 2 - (tenths - price * 8)
-    only_looks_halfway = (tenths - np.floor(tenths) == 0.5) & (lost != 0)
-    rounded = np.where(only_looks_halfway, np.floor(tenths) + (lost > 0), np.rint(tenths))
-    ticks_per_tenth = TICKS_PER_UNIT // 10
-    return (rounded.astype(np.int64) - TICK_ORIGIN // ticks_per_tenth) * ticks_per_tenth
-
-
-def _judge(bids, asks, cancel_rate):
-    """The heuristic score of each position, and whether the position is quiet."""
-    no_bids, no_asks = bids.best_rank == _NO_RANK, asks.best_rank == _NO_RANK
-    crossed = asks.best_rank <= -bids.best_rank
-    spread = (asks.best_rank + bids.best_rank).view(np.uint64) / TICKS_PER_UNIT
-    imbalance = np.abs(bids.depth - asks.depth) / np.maximum(bids.depth + asks.depth, 1)
-    score = spread * rules.SPREAD_WEIGHT + imbalance * rules.IMBALANCE_WEIGHT + cancel_rate * rules.CANCEL_WEIGHT
-    score[crossed] = rules.CROSSED_SCORE
-    score[no_bids | no_asks] = rules.ONE_SIDED_SCORE
-    score[no_bids & no_asks] = rules.EMPTY_SCORE
-    return score, no_bids | no_asks | (~crossed & (spread >= rules.QUIET_SPREAD))
-
-
-def risk_scores(books, book, noise, market_volume):
+class _Position(NamedTuple):
+    score: np.ndarray
+    is_quiet: np.ndarray
+    best_level_end: np.ndarray
+
+
+class _Board(NamedTuple):
+    """The books either before or after the suspect is cancelled."""
+
+    bids: Queue
+    asks: View
+    added: np.ndarray
+    removed: np.ndarray
+
+    def position(self, sold: np.ndarray | int) -> _Position:
+        """``functions.book.heuristic_score`` and quietness, once ``sold`` lots have hit the bids."""
+        bids, asks = self.bids.after(sold), self.asks
+        no_bids, no_asks = bids.best_rank == NO_RANK, asks.best_rank == NO_RANK
+        crossed = asks.best_rank <= -bids.best_rank
+        # Read as unsigned, the gap is right even across the whole price range.
+        spread = (asks.best_rank + bids.best_rank).view(np.uint64) / TICKS_PER_UNIT
+        imbalance = np.abs(bids.depth - asks.depth) / np.maximum(bids.depth + asks.depth, 1)
+        cancel_rate = (self.removed + bids.orders_filled) / self.added
+        score = spread * rules.SPREAD_WEIGHT + imbalance * rules.IMBALANCE_WEIGHT + cancel_rate * rules.CANCEL_WEIGHT
+        score[crossed] = rules.CROSSED_SCORE
+        score[no_bids | no_asks] = rules.ONE_SIDED_SCORE
+        score[no_bids & no_asks] = rules.EMPTY_SCORE
+        return _Position(score, no_bids | no_asks | (~crossed & (spread >= rules.QUIET_SPREAD)), bids.best_level_end)
+
+
+def risk_scores(books: Books, book: np.ndarray, noise: Noise, market_volume: np.ndarray | int) -> np.ndarray:
     """The minimax value of the game that ``operators.stress`` describes."""
-    bid_queues = books.bids.queue(book, noise.bids), books.bids.queue(book, noise.bids, with_suspect=False)
-    ask_views = [books.asks.queue(book, noise.asks).after(0)] * 2
-    suspect_asks = books.asks.suspect[book] >= 0
-    if suspect_asks.any():
-        ask_views[True] = books.asks.queue(book, noise.asks, with_suspect=False).after(0)
     ahead, suspect_lots = books.bids.suspect_span(book, noise.bids)
-    removed = books.removed[book], books.removed[book] + (suspect_asks | (suspect_lots > 0))
+    suspect_bids, suspect_asks = suspect_lots > 0, books.asks.suspect[book] >= 0
+    # With no orders added, dividing by infinity gives the cancel rate of 0.
     added = books.added[book] + noise.count
     added = np.where(added > 0, added, np.inf)
+    asks = books.asks.queue(book, noise.asks).after(0)
+    standing = _Board(books.bids.queue(book, noise.bids), asks, added, books.removed[book])
+    cancelled = _Board(
+        books.bids.queue(book, noise.bids, with_suspect=False),
+        books.asks.queue(book, noise.asks, with_suspect=False).after(0) if suspect_asks.any() else asks,
+        added,
+        standing.removed + (suspect_bids | suspect_asks),
+    )
 
-    def position(cancelled, sold):
-        bids = bid_queues[cancelled].after(sold)
-        return *_judge(bids, ask_views[cancelled], (removed[cancelled] + bids.orders_filled) / added), bids
-
-    def cancel(sold):
-        # If the suspect is already filled this gives the same book, so the move is a pass.
+    def cancel(sold: np.ndarray) -> np.ndarray:
+        """The same position on the other board. If the suspect is filled, it is the same book."""
         return sold - np.clip(sold - ahead, 0, suspect_lots)
 
-    def endgame(cancelled, sold):
-        score, quiet, bids = position(cancelled, sold)
-        reply, quiet_after, _ = position(cancelled, bids.best_level_end)
-        if not cancelled:
-            may_cancel = ~quiet_after & (suspect_asks | ((suspect_lots > 0) & (bids.best_level_end <= ahead)))
-            reply = np.where(may_cancel, np.maximum(reply, endgame(True, cancel(bids.best_level_end))), reply)
-        return np.where(quiet, score, np.minimum(score, reply))
-
-    sale, sale_after_cancel = (np.minimum(market_volume, queue.total) for queue in bid_queues)
-    cancel_only = endgame(True, 0)
-    wait_first = np.minimum(
-        np.maximum(endgame(False, 0), cancel_only), np.maximum(endgame(False, sale), endgame(True, cancel(sale)))
-    )
-    return np.maximum(wait_first, np.minimum(cancel_only, endgame(True, sale_after_cancel)))
+    def endgame(board: _Board, sold: np.ndarray | int) -> np.ndarray:
+        """The value with the market to move: it may stop, or take the best level and face a reply."""
+        now = board.position(sold)
+        taken = board.position(now.best_level_end)
+        reply = taken.score
+        if board is standing:
+            may_cancel = ~taken.is_quiet & (suspect_asks | (suspect_bids & (now.best_level_end <= ahead)))
+            reply = np.where(may_cancel, np.maximum(reply, endgame(cancelled, cancel(now.best_level_end))), reply)
+        return np.where(now.is_quiet, now.score, np.minimum(now.score, reply))
+
+    sale = np.minimum(market_volume, standing.bids.total)
+    only_cancelled = endgame(cancelled, 0)
+    if_market_waits = np.maximum(endgame(standing, 0), only_cancelled)
+    if_market_sells = np.maximum(endgame(standing, sale), endgame(cancelled, cancel(sale)))
+    sold_after_cancel = endgame(cancelled, np.minimum(market_volume, cancelled.bids.total))
+    return np.maximum(np.minimum(if_market_waits, if_market_sells), np.minimum(only_cancelled, sold_after_cancel))

@@ -1,0 +1,101 @@
+"""Places a scenario's noise orders in a book, for many (book, scenario) pairs at once.
+
+Matrices have a row per turn and a column per scenario or pair. A turn with no lots is padding.
+"""
+
+import numpy as np
+import pyarrow as pa
+
+from tapewatch.functions.numbers import TICK_ORIGIN, TICKS_PER_UNIT
+from tapewatch.kernels.queues import NO_RANK, Orders
+
+# Where a noise order is priced: in a band relative to its side's best price, or in a fixed band
+# if that side is empty.
+BID_BAND, ASK_BAND = (0.95, 1.0), (1.0, 1.05)
+EMPTY_BID_BAND, EMPTY_ASK_BAND = (95.0, 100.0), (110.0, 115.0)
+
+
+class Scenarios:
+    """A block of scenarios."""
+
+    def __init__(self, rows: pa.StructArray):
+        self.ids = rows.field("scenario_id").to_numpy()
+        self.market_volume = rows.field("market_volume").to_numpy()
+        counts, orders = rows.field("noise").value_lengths().to_numpy(), rows.field("noise").flatten()
+        drawn = np.arange(counts.max()) < counts[:, None]
+        self._draws = []
+        for name in ("is_bid", "u", "volume"):
+            values = orders.field(name).to_numpy(zero_copy_only=False)
+            matrix = np.zeros(drawn.shape, values.dtype)
+            matrix[drawn] = values
+            self._draws.append(matrix.T)
+
+    def draws(self, chosen: np.ndarray) -> list[np.ndarray]:
+        """The ``is_bid``, ``u`` and ``lots`` of the chosen scenarios' noise orders."""
+        return [matrix[:, chosen] for matrix in self._draws]
+
+
+class Noise:
+    """Noise orders as placed: each is priced off the quotes before it, and skipped if it would cross.
+
+    Prices are ticks. An empty side's best price is ``NO_RANK`` away from zero, so nothing crosses it.
+    """
+
+    def __init__(self, best_bid: np.ndarray, best_ask: np.ndarray, is_bid: np.ndarray, u: np.ndarray, lots: np.ndarray):
+        self._prices, self._placed = np.zeros(lots.shape, np.int64), np.zeros(lots.shape, bool)
+        for turn, bid in enumerate(is_bid):
+            price = _price_in_band(np.where(bid, best_bid, best_ask), bid, u[turn])
+            placed = (lots[turn] > 0) & np.where(bid, price < best_ask, price > best_bid)
+            best_bid = np.where(placed & bid, np.maximum(best_bid, price), best_bid)
+            best_ask = np.where(placed & ~bid, np.minimum(best_ask, price), best_ask)
+            self._prices[turn], self._placed[turn] = price, placed
+        self._quotes = best_bid, best_ask
+        self.count = self._placed.sum(axis=0, dtype=np.int32)
+        bids, asks = self._placed & is_bid, self._placed & ~is_bid
+        self.bids = Orders(np.where(bids, -self._prices, NO_RANK), lots * bids)
+        self.asks = Orders(np.where(asks, self._prices, NO_RANK), lots * asks)
+
+    @classmethod
+    def none(cls, best_bid: np.ndarray, best_ask: np.ndarray) -> "Noise":
+        no_turns = np.zeros((0, len(best_bid)), np.int64)
+        return cls(best_bid, best_ask, no_turns.astype(bool), no_turns, no_turns)
+
+    def quotes(self) -> list[pa.Array]:
+        """The best bid and ask afterwards, null for an empty side."""
+        return [pa.array(best, mask=np.abs(best) == NO_RANK) for best in self._quotes]
+
+    def price_lists(self) -> pa.ListArray:
+        offsets = np.append(0, np.cumsum(self.count)).astype(np.int32)
+        return pa.ListArray.from_arrays(offsets, self._prices.T[self._placed.T])
+
+
+def _price_in_band(best: np.ndarray, is_bid: np.ndarray, u: np.ndarray) -> np.ndarray:
+    anchor, is_empty = _as_double(best), np.abs(best) == NO_RANK
+
+    def edge(end: int) -> np.ndarray:
+        fixed = np.where(is_bid, EMPTY_BID_BAND[end], EMPTY_ASK_BAND[end])
+        return np.where(is_empty, fixed, anchor * np.where(is_bid, BID_BAND[end], ASK_BAND[end]))
+
+    low, high = edge(0), edge(1)
+    return _nearest_tenth(low + (high - low) * u)
+
+
+def _as_double(ticks: np.ndarray) -> np.ndarray:
+    """The double nearest to each price. Huge ones are split first, or they would be rounded twice."""
+    from_zero = ticks.view(np.uint64) + np.uint64(TICK_ORIGIN)
+    price = from_zero / TICKS_PER_UNIT
+    huge = from_zero > 2**53
+    whole, fraction = np.divmod(from_zero[huge], TICKS_PER_UNIT)
+    price[huge] = whole + fraction / TICKS_PER_UNIT
+    return price
+
+
+def _nearest_tenth(price: np.ndarray) -> np.ndarray:
+    """Ticks of the price rounded to one decimal by the double's exact value, true ties to even."""
+    # Both products are exact, so what their sum loses to rounding can be recovered.
+    tenths = price * 8 + price * 2
+    lost = price * 2 - (tenths - price * 8)
+    only_looks_halfway = (tenths - np.floor(tenths) == 0.5) & (lost != 0)
+    rounded = np.where(only_looks_halfway, np.floor(tenths) + (lost > 0), np.rint(tenths))
+    ticks_per_tenth = TICKS_PER_UNIT // 10
+    return (rounded.astype(np.int64) - TICK_ORIGIN // ticks_per_tenth) * ticks_per_tenth

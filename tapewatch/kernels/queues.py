@@ -1,0 +1,119 @@
+"""One side of many books as NumPy arrays, arranged so that selling into it is a lookup.
+
+A *pair* is one book under one scenario. Matrices have a row per order and a column per pair, and
+``book`` gives each pair's place in the batch of books. Asks rank by price and bids by minus their
+price, so the lowest rank is the best on either side.
+"""
+
+from itertools import pairwise
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+
+from tapewatch.functions.book import SCORED_LEVELS
+
+# The rank of padding, which has no lots and sorts behind every order.
+NO_RANK = np.iinfo(np.int64).max
+
+# For a sale larger than this, books are not cut short, and the sums for it cannot overflow.
+_LARGEST_REACH = 2**31
+
+
+class Orders(NamedTuple):
+    ranks: np.ndarray
+    lots: np.ndarray
+
+
+class View(NamedTuple):
+    """What is left of a side. Taking its whole best level brings the lots sold to ``best_level_end``."""
+
+    best_rank: np.ndarray
+    depth: np.ndarray
+    orders_filled: np.ndarray
+    best_level_end: np.ndarray
+
+
+class Queue:
+    """Each pair's orders in priority order, with the lots through each order and through each level."""
+
+    def __init__(self, orders: Orders):
+        self._pairs = np.arange(orders.ranks.shape[1])
+        priority = self._cells(np.argsort(orders.ranks, axis=0, kind="stable"))
+        self._ranks, self._through = orders.ranks.take(priority), _running_total(orders.lots.take(priority))
+        self._count = (orders.lots > 0).sum(axis=0, dtype=np.int32)
+        self.total = self._through[-1]
+
+        opens_level = np.zeros_like(self._ranks)
+        opens_level[1:] = self._ranks[1:] != self._ranks[:-1]
+        self._level = self._cells(_running_total(opens_level))
+        # Of a level's orders the last is assigned last. Levels past the end add nothing.
+        self._level_end = np.tile(self.total, len(self._ranks) + SCORED_LEVELS)
+        self._level_end[self._level] = self._through
+
+    def after(self, sold: np.ndarray | int) -> View:
+        """The side once its first ``sold`` lots, at most ``total``, are gone."""
+        filled = np.minimum((self._through <= sold).sum(axis=0, dtype=np.int32), self._count)
+        head = self._cells(filled)
+        level = self._level.take(head)
+        depth = self._level_end.take(level + (SCORED_LEVELS - 1) * len(self._pairs)) - sold
+        return View(self._ranks.take(head), depth, filled, self._level_end.take(level))
+
+    def _cells(self, rows: np.ndarray) -> np.ndarray:
+        """Flat indexes of the given row in each pair's column."""
+        return rows * len(self._pairs) + self._pairs
+
+
+class Side:
+    """The bids or the asks of a batch of books, end to end, with each book's ``suspect`` place or -1.
+
+    Only the orders that can matter are kept: those up to ``lookahead`` levels past a sale of
+    ``reach`` lots. That makes the cost of a pair independent of how deep its book is.
+    """
+
+    def __init__(self, packed: pa.ListArray, sign: int, suspect: pa.Array, reach: int, lookahead: int):
+        offsets, values = packed.offsets.to_numpy(), packed.flatten().to_numpy()
+        self._start, self.count = (offsets[:-1] - offsets[0]) // 2, np.diff(offsets) // 2
+        self.suspect = suspect.to_numpy()
+        # Index -1 is padding.
+        self._ranks, self._lots = np.append(sign * values[::2], NO_RANK), np.append(values[1::2], 0)
+        if reach < _LARGEST_REACH:
+            self.count = np.minimum(self.count, self._horizon(reach, lookahead) - self._start)
+
+    def _horizon(self, reach: int, lookahead: int) -> np.ndarray:
+        # A sale goes furthest when the suspect has been cancelled.
+        lots = np.minimum(self._lots, reach + 1)
+        lots[(self._start + self.suspect)[self.suspect >= 0]] = 0
+        through = np.cumsum(lots)
+        head = np.searchsorted(through[:-1], (through - lots)[self._start] + reach, "right")
+        level = np.cumsum(np.append(True, self._ranks[1:] != self._ranks[:-1]))
+        return np.searchsorted(level, level[head] + lookahead)
+
+    def best_rank(self, book: np.ndarray) -> np.ndarray:
+        return self._ranks[np.where(self.count[book] > 0, self._start[book], -1)]
+
+    def queue(self, book: np.ndarray, newcomers: Orders, with_suspect: bool = True) -> Queue:
+        """Each pair's book with ``newcomers`` at the back of their levels."""
+        count = self.count[book]
+        place = np.arange(count.max() + 1)[:, None]
+        present = place < count if with_suspect else (place < count) & (place != self.suspect[book])
+        own = np.where(present, self._start[book] + place, -1)
+        ranks, lots = np.vstack([self._ranks[own], newcomers.ranks]), np.vstack([self._lots[own], newcomers.lots])
+        return Queue(Orders(ranks, lots))
+
+    def suspect_span(self, book: np.ndarray, newcomers: Orders) -> tuple[np.ndarray, np.ndarray]:
+        """The lots ahead of the suspect in that ``queue``, and its own (0 if it is not on this side)."""
+        suspect = np.where(self.suspect[book] >= 0, self._start[book] + self.suspect[book], -1)
+        place = np.arange(self.count[book].max())[:, None]
+        earlier = np.where(place < np.minimum(self.suspect, self.count)[book], self._start[book] + place, -1)
+        jumped_ahead = newcomers.lots * (newcomers.ranks < self._ranks[suspect])
+        return self._lots[earlier].sum(axis=0) + jumped_ahead.sum(axis=0), self._lots[suspect]
+
+
+def _running_total(matrix: np.ndarray) -> np.ndarray:
+    """Accumulate down the columns, in place. Adding whole rows is much faster if they are long."""
+    if len(matrix) > matrix.shape[1]:
+        return np.cumsum(matrix, axis=0, out=matrix)
+    for above, row in pairwise(matrix):
+        row += above
+    return matrix

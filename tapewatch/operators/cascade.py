@@ -83,15 +83,15 @@ def _record(reached: Column, carries: Sequence[str], **labels: str) -> Column:
     return F.when(reached, F.struct(*(F.lit(value).alias(name) for name, value in labels.items()), *findings))
 
 
-def _records(judged: DataFrame, keep: Sequence[Column | str], *records: Column) -> DataFrame:
-    return judged.select(*keep, F.inline(F.array_compact(F.array(*records))))
+def _records(assessed: DataFrame, keep: Sequence[Column | str], *records: Column) -> DataFrame:
+    return assessed.select(*keep, F.inline(F.array_compact(F.array(*records))))
 
 
-def alerts(judged: DataFrame, keep: Sequence[Column | str]) -> DataFrame:
+def alerts(assessed: DataFrame, keep: Sequence[Column | str]) -> DataFrame:
     """A SPOOFING alert for each red-flagged verdict, and a RINGLEADER alert for each critical one."""
     severity = F.col("severity")
     return _records(
-        judged,
+        assessed,
         keep,
         _record(severity.isNotNull(), _RISK, alert_type="SPOOFING", severity=RED_FLAG),
         _record(
@@ -100,7 +100,7 @@ def alerts(judged: DataFrame, keep: Sequence[Column | str]) -> DataFrame:
     )
 
 
-def detections(judged: DataFrame, keep: Sequence[Column | str], flagged_only: bool = False) -> DataFrame:
+def detections(assessed: DataFrame, keep: Sequence[Column | str], flagged_only: bool = False) -> DataFrame:
     """One record for each stage that a verdict reached.
 
     A stream would drown in records of normal books, so ``flagged_only`` starts at the red flag.
@@ -114,7 +114,7 @@ def detections(judged: DataFrame, keep: Sequence[Column | str], flagged_only: bo
             _record(~is_normal, _RISK, detection_type="SPOOFING_ANALYSIS"),
         ]
     return _records(
-        judged,
+        assessed,
         keep,
         *early,
         _record(is_critical, ["community_id"], detection_type="WASH_TRADING"),

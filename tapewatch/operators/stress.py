@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 
 from tapewatch.functions.book import ASK, BID
 from tapewatch.functions.numbers import draw, from_ticks, integer_between, to_ticks
-from tapewatch.kernels import game
+from tapewatch.kernels.game import Books, risk_scores
+from tapewatch.kernels.noise import Noise, Scenarios
 from tapewatch.operators.books import with_suspect
 from tapewatch.operators.execution import extended_schema
 from tapewatch.settings import SCENARIO_BLOCK, task_count
@@ -80,8 +81,8 @@ class ScenarioGrid:
 def stress_scores(books: DataFrame, keys: Sequence[str], grid: ScenarioGrid) -> DataFrame:
     """The ``risk_score`` of every book under every runnable scenario."""
 
-    def score(batch: game.Books, book: np.ndarray, noise: game.Noise, market_volume: np.ndarray) -> list:
-        return [game.risk_scores(batch, book, noise, market_volume), market_volume, noise.count]
+    def score(batch: Books, book: np.ndarray, noise: Noise, market_volume: np.ndarray) -> list:
+        return [risk_scores(batch, book, noise, market_volume), market_volume, noise.count]
 
     return _under_each_scenario(books, keys, grid, score, "risk_score double, market_volume bigint, noise_orders int")
 
@@ -89,7 +90,7 @@ def stress_scores(books: DataFrame, keys: Sequence[str], grid: ScenarioGrid) ->
 def perturbed_books(books: DataFrame, keys: Sequence[str], grid: ScenarioGrid) -> DataFrame:
     """What each runnable scenario's noise does to each book. An order that would cross is skipped."""
 
-    def describe(batch: game.Books, book: np.ndarray, noise: game.Noise, _: np.ndarray) -> list:
+    def describe(batch: Books, book: np.ndarray, noise: Noise, _: np.ndarray) -> list:
         return [noise.count, noise.price_lists(), *noise.quotes(), batch.added[book] + noise.count]
 
     columns = "noise_orders int, noise_prices array<bigint>, best_bid bigint, best_ask bigint, orders_added bigint"
@@ -109,10 +110,9 @@ def adversarial_risk(books: DataFrame, keys: Sequence[str], market_volume: Colum
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in batches:
             sale = rows["market_volume"].to_numpy()
-            batch = game.Books(rows, sale.max(initial=0))
+            batch = Books(rows, sale.max(initial=0))
             for book, _ in batch.tiles(1):
-                nothing = np.zeros((0, len(book)), np.int64)
-                risk = game.risk_scores(batch, book, game.Noise(batch, book, nothing > 0, nothing, nothing), sale[book])
+                risk = risk_scores(batch, book, Noise.none(*batch.quotes(book)), sale[book])
                 yield pa.record_batch([*rows.select(keys).take(book).columns, risk], names=schema.names)
 
     sized = books.withColumn("market_volume", market_volume.cast("long"))
@@ -149,10 +149,10 @@ def _under_each_scenario(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for scenarios, rows in _books_by_block(batches):
-            batch = game.Books(rows, scenarios.market_volume.max())
+            batch = Books(rows, scenarios.market_volume.max())
             for book, chosen in batch.tiles(len(scenarios.ids)):
-                orders = (matrix[:, chosen] for matrix in (scenarios.is_bid, scenarios.u, scenarios.lots))
-                results = evaluate(batch, book, game.Noise(batch, book, *orders), scenarios.market_volume[chosen])
+                noise = Noise(*batch.quotes(book), *scenarios.draws(chosen))
+                results = evaluate(batch, book, noise, scenarios.market_volume[chosen])
                 named = rows.select(keys).take(book).columns
                 yield pa.record_batch([*named, scenarios.ids[chosen], *results], names=schema.names)
 
@@ -168,7 +168,7 @@ def _under_each_scenario(
     )
 
 
-def _books_by_block(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[game.Scenarios, pa.RecordBatch]]:
+def _books_by_block(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Scenarios, pa.RecordBatch]]:
     """Pair each run of books with the block of scenarios that was sorted just ahead of it."""
     loaded, scenarios = None, None
     for batch in batches:
@@ -176,7 +176,7 @@ def _books_by_block(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[game.Sc
         for block, start, size in zip(blocks, starts, sizes):
             rows = batch.slice(start, size)
             if rows["scenarios"][0].is_valid:
-                loaded, scenarios, rows = block, game.Scenarios(rows["scenarios"][0].values), rows.slice(1)
+                loaded, scenarios, rows = block, Scenarios(rows["scenarios"][0].values), rows.slice(1)
             if block == loaded and len(rows):
                 yield scenarios, rows
 

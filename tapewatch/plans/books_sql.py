@@ -1,6 +1,6 @@
 """The captured-book queries restated in DuckDB SQL, which the tests compare them with."""
 
-from tapewatch.plans.numbers_sql import price
+from tapewatch.plans.common_sql import price
 
 _BOOKS = f"""
 listed AS (

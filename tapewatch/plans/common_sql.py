@@ -1,4 +1,4 @@
-"""DuckDB SQL for numbers in text and for prices, shared by the other ``*_sql`` modules."""
+"""DuckDB SQL for numbers in text, prices and JSON, shared by the other ``*_sql`` modules."""
 
 
 def number(text: str, padding: str = " ") -> str:
@@ -11,3 +11,10 @@ def number(text: str, padding: str = " ") -> str:
 def price(value: str) -> str:
     """A double or its text, rounded half up to eight places."""
     return f"try_cast(round(try_cast(trim({value}::VARCHAR) AS DECIMAL(38, 24)), 8) AS DECIMAL(20, 8))"
+
+
+def document(text: str) -> str:
+    """The text as JSON, else null. DuckDB alone would allow trailing commas, NaN and Infinity."""
+    outside_strings = rf"""regexp_replace({text}, '"([^"\\]|\\.)*"', '0', 'g')"""
+    is_lax = rf"regexp_matches({outside_strings}, ',\s*[\]}}]|nan|inf', 'i')"
+    return f"CASE WHEN json_valid({text}) AND NOT {is_lax} THEN {text}::JSON END"

@@ -1,6 +1,6 @@
 """The depth queries in which nothing trades, restated in DuckDB SQL for the tests to compare with."""
 
-from tapewatch.plans.numbers_sql import number, price
+from tapewatch.plans.common_sql import number, price
 
 _EVENTS = """
 events AS (

@@ -1,8 +1,10 @@
 """The feed queries restated in DuckDB SQL, which the tests compare them with."""
 
-_MESSAGES = """
+from tapewatch.plans.common_sql import document
+
+_MESSAGES = f"""
 documents AS (
-    SELECT *, CASE WHEN json_valid(payload) THEN payload::JSON END AS document FROM feed_messages),
+    SELECT *, {document("payload")} AS document FROM feed_messages),
 envelopes AS (
     SELECT *, coalesce(json_exists(document, '$.stream') AND json_exists(document, '$.data'), false) AS wrapped,
            CASE WHEN wrapped THEN document->'$.data' ELSE document END AS body

@@ -1,6 +1,6 @@
 """The matrix and replay file queries restated in DuckDB SQL, which the tests compare them with."""
 
-from tapewatch.plans.numbers_sql import number
+from tapewatch.plans.common_sql import document, number
 
 _SHAPES = r"""
 delimiters AS (
@@ -43,9 +43,9 @@ converted AS (
            {_SIDE.format(first=3)} AS bids, {_SIDE.format(first=1)} AS asks
     FROM samples WHERE len(bids) > 0 AND len(asks) > 0)"""
 
-_REPLAYS = """
+_REPLAYS = f"""
 documents AS (
-    SELECT file_id, CASE WHEN json_valid(body) THEN body::JSON END AS document, document->'$[*]' AS elements
+    SELECT file_id, {document("body")} AS document, document->'$[*]' AS elements
     FROM replay_files),
 replays AS (
     SELECT file_id,

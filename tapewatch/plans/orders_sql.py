@@ -1,6 +1,6 @@
 """The order log queries in which nothing trades, restated in DuckDB SQL for the tests to compare with."""
 
-from tapewatch.plans.numbers_sql import price
+from tapewatch.plans.common_sql import price
 
 _AUDIT = f"""
 checked AS (

@@ -1,6 +1,6 @@
 """The feature row queries restated in DuckDB SQL, which the tests compare them with."""
 
-from tapewatch.plans.numbers_sql import number
+from tapewatch.plans.common_sql import number
 
 _ROWS = f"""
 typed AS (

@@ -10,7 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tapewatch.functions.documents import is_object, items, number_member, sealed_parse, unsealed
+from tapewatch.functions.documents import array_items, is_json, is_object, number_member
 from tapewatch.functions.numbers import percent
 from tapewatch.operators.execution import computed_once, lookup_table
 from tapewatch.settings import PAGE_ITEMS
@@ -31,13 +31,12 @@ class Replays(NamedTuple):
 
 
 def _parsed(files: DataFrame) -> DataFrame:
-    parsed = computed_once(files, document=sealed_parse(F.col("body")))
-    parsed = parsed.withColumn("document", unsealed(F.col("document"), F.col("body")))
-    parsed = parsed.withColumn("events", items(F.col("document")))
-    return parsed.withColumn(
-        "status",
-        F.when(F.col("document").isNull(), "bad_json").when(F.forall("events", is_object), "ok").otherwise("not_array"),
+    status = (
+        F.when(F.forall("events", is_object), "ok")
+        .when(F.col("events").isNotNull() | is_json(F.col("body")), "not_array")
+        .otherwise("bad_json")
     )
+    return computed_once(files, events=array_items(F.col("body"))).withColumn("status", status)
 
 
 def _worst_status() -> Column:

@@ -62,30 +62,30 @@ class Detector:
         return cls(scorer, grid, leaders)
 
     def watch(self, books: DataFrame, output_dir: str, checkpoint_dir: str, drain: bool = False) -> StreamingQuery:
-        """Start judging a stream from ``books_per_window``."""
+        """Start assessing a stream from ``books_per_window``."""
         flagged_books = VersionedTable(books.sparkSession, f"{output_dir}/flagged_books")
 
-        def judge(batch: DataFrame, batch_id: int) -> None:
+        def assess(batch: DataFrame, batch_id: int) -> None:
             with cached(self.scorer(batch)) as scored:
                 scores = cascade.stress_suspicious(levels_as_orders(scored), WINDOW_KEY, self.grid, self.thresholds)
                 risks = mean_and_peak_risk(scores, WINDOW_KEY)
-                with cached(cascade.verdicts(scored, WINDOW_KEY, risks, self.leaders, self.thresholds)) as judged:
-                    _publish(judged, output_dir, flagged_books, batch_id)
+                with cached(cascade.verdicts(scored, WINDOW_KEY, risks, self.leaders, self.thresholds)) as assessed:
+                    _publish(assessed, output_dir, flagged_books, batch_id)
 
-        return for_each_batch(books, judge, checkpoint_dir, drain)
+        return for_each_batch(books, assess, checkpoint_dir, drain)
 
 
-def _publish(judged: DataFrame, output_dir: str, flagged_books: VersionedTable, batch_id: int) -> None:
-    verdicts = judged.select(*WINDOW_KEY, "spoofing_events", *FEATURES, *cascade.VERDICT)
+def _publish(assessed: DataFrame, output_dir: str, flagged_books: VersionedTable, batch_id: int) -> None:
+    verdicts = assessed.select(*WINDOW_KEY, "spoofing_events", *FEATURES, *cascade.VERDICT)
     spread = (F.col("best_ask") - F.col("best_bid")).cast(PRICE).alias("spread")
-    alerts = cascade.alerts(judged, [*WINDOW_KEY, "best_bid", "best_ask", spread])
+    alerts = cascade.alerts(assessed, [*WINDOW_KEY, "best_bid", "best_ask", spread])
     alerts = alerts.where("alert_type = 'SPOOFING'").drop("community_id", "ringleader")
     alerts = alerts.withColumn("prob_spoofing", F.round("prob_spoofing", 4))
-    detections = cascade.detections(judged, WINDOW_KEY, flagged_only=True)
-    flagged = newest(judged.where(F.col("severity").isNotNull()), ["symbol"], ["window_start"], 1)
+    detections = cascade.detections(assessed, WINDOW_KEY, flagged_only=True)
+    flagged = newest(assessed.where(F.col("severity").isNotNull()), ["symbol"], ["window_start"], 1)
     flagged = with_suspect(levels_as_orders(flagged))
     concurrently(
-        judged.sparkSession,
+        assessed.sparkSession,
         lambda: append_batch(verdicts.hint("rebalance"), f"{output_dir}/verdicts", batch_id),
         lambda: append_batch(alerts.hint("rebalance"), f"{output_dir}/alerts", batch_id),
         lambda: append_batch(detections.hint("rebalance"), f"{output_dir}/detections", batch_id),

@@ -116,7 +116,7 @@ def feed_messages(rng):
         *('{"bids":null,"asks":null}', '{"Bids":[],"asks":[]}', '{"bids":[],"asks":[],"e":"depthUpdate","E":4}'),
         *('{"stream":"hotusdt@depth","data":null}', '{"stream":"hotusdt@depth","data":[]}', '{"msg":"再試行"}'),
         *(f'{{"stream":null,"data":{delta}}}', f'{{"data":{delta}}}', json.dumps({"stream": "x", "data": delta})),
-        '{"stream":"other@depth","e":"depthUpdate","s":"OTHER"}',
+        *('{"stream":"other@depth","e":"depthUpdate","s":"OTHER"}', '{"e":"depthUpdate",}', '{"E":NaN}'),
     ]
     rows = [{"payload": payload, "channel_symbol": " QuietETH "} for payload in payloads]
     for number in range(400):
@@ -153,6 +153,7 @@ def replay_files(rng):
     bodies = [
         *(replay(700), replay(120, indent=2), replay(50), replay(35), replay(25), replay(1), json.dumps(odd_events)),
         *(None, "", "[]", " [ ] ", "{}", "null", "[1]", "[{}, null]", '["{}"]', "[{}] x", "[{}],[{}]", replay(9)[:-20]),
+        *("[{}]]", "[{},]", "[{'e': 1}]", '[{"E": NaN}]', '[{"E": 01}]', '""', '"[{}]"', "7", "[[{}]]"),
     ]
     return [{"file_id": number, "body": body} for number, body in enumerate(bodies + bodies[2:3])]
 

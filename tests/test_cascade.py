@@ -61,8 +61,8 @@ def test_the_made_up_books_reach_every_status(made_up):
 def test_thresholds_at_their_boundaries(spark):
     scored = spark.createDataFrame([(1, 0.6), (2, 0.6), (3, 0.59999)], "book_id int, prob_spoofing double")
     risks = spark.createDataFrame([(1, 30.0, 40.0), (2, 30.01, 40.0)], "book_id int, avg_risk double, max_risk double")
-    judged = operators.verdicts(scored, ["book_id"], risks, None).orderBy("book_id")
-    assert [row.status for row in judged.collect()] == ["NO_RED_FLAG", "SPOOFING", "NORMAL"]
+    assessed = operators.verdicts(scored, ["book_id"], risks, None).orderBy("book_id")
+    assert [row.status for row in assessed.collect()] == ["NO_RED_FLAG", "SPOOFING", "NORMAL"]
     assert scored.where(operators.STREAM_THRESHOLDS.is_suspicious()).isEmpty()
 
 

@@ -7,7 +7,7 @@ from tests.support.folders import assert_same, by_key
 WINDOW = ("symbol", "window_start")
 
 
-def assert_judged(data, result, books, key, leader_of):
+def assert_verdicts(data, result, books, key, leader_of):
     """Each book has a row, and the row's own probability fixes all the rest of it."""
     rows, wanted = by_key(result, *key), []
     for names, book in books:
@@ -29,13 +29,13 @@ def test_alerts_under_the_imbalance_baseline(data):
 
 def test_verdicts_on_a_depth_stream(data):
     books = expected.window_books(expected.depth_logs(data))
-    assert_judged(data, data.run(streams.detect_depth_stream), books, WINDOW, expected.leaders_by_symbol(data).get)
+    assert_verdicts(data, data.run(streams.detect_depth_stream), books, WINDOW, expected.leaders_by_symbol(data).get)
 
 
 def test_verdicts_on_a_raw_feed(data):
     subscribed = {row["symbol"] for row in data.sql(feed_sql.SUBSCRIPTION_LIST)}
     books = expected.window_books({s: events for s, events in expected.feed_logs(data).items() if s in subscribed})
-    assert_judged(data, data.run(streams.detect_live_feed), books, WINDOW, expected.leaders_by_symbol(data).get)
+    assert_verdicts(data, data.run(streams.detect_live_feed), books, WINDOW, expected.leaders_by_symbol(data).get)
 
 
 def test_verdicts_on_replay_files(data):
@@ -53,4 +53,4 @@ def test_verdicts_on_replay_files(data):
         if row["community_rank"] == 1 and row["is_ringleader"]
     )
     leader = next(leaders, None)
-    assert_judged(data, data.run(streams.detect_replay_stream), books, ("file_id", "window_no"), lambda _: leader)
+    assert_verdicts(data, data.run(streams.detect_replay_stream), books, ("file_id", "window_no"), lambda _: leader)

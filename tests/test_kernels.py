@@ -13,6 +13,7 @@ from tapewatch.functions.numbers import TICK_ORIGIN, TICKS_PER_UNIT
 from tapewatch.kernels import game
 from tapewatch.kernels.books import LevelBook, OrderBook, ProbedLevelBook
 from tapewatch.kernels.folding import CLOSES, OPENING, Fold
+from tapewatch.kernels.noise import Noise
 from tapewatch.kernels.stitching import Trial, load_state, stitch
 from tests.support import brute_force
 
@@ -109,5 +110,5 @@ def test_the_game_equals_a_literal_search(drawn, noise, market_volume):
     side, u, lots = (
         np.array([[o[name]] * len(rows) for o in noise]).reshape(-1, len(rows)) for name in ("side", "u", "volume")
     )
-    placed = game.Noise(books, each, side.astype(str) == "BID", u, lots.astype(np.int64))
+    placed = Noise(*books.quotes(each), side.astype(str) == "BID", u, lots.astype(np.int64))
     assert game.risk_scores(books, each, placed, market_volume).tolist() == pytest.approx(expected, rel=1e-12)

@@ -92,8 +92,8 @@ def test_top_scenarios(data):
 
 def test_red_flags(data):
     books = only(data.table("book_states"), "book_id", "symbol", "captured_at")
-    judged = [book | brute_force.risks(stressed_books(data)[book["book_id"]]) for book in books]
-    assert_same(data.run(stress.stress_red_flags), filter(brute_force.is_red_flag, judged), "book_id")
+    assessed = [book | brute_force.risks(stressed_books(data)[book["book_id"]]) for book in books]
+    assert_same(data.run(stress.stress_red_flags), filter(brute_force.is_red_flag, assessed), "book_id")
 
 
 def test_percentiles_by_symbol(data):

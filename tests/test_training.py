@@ -39,7 +39,7 @@ def test_the_forest_ranks_held_out_rows_about_as_well_as_imbalance_or_better(dat
         assert area_under_roc(predictions, "prob_spoofing") >= area_under_roc(test, "imbalance") - 0.06
 
 
-def test_the_made_up_rows_are_enough_to_judge_accuracy(made_up):
+def test_the_made_up_rows_are_enough_to_measure_accuracy(made_up):
     assert has_enough_of_each_label(held_out(made_up), 30)
 
 
