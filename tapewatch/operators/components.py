@@ -47,15 +47,14 @@ def _trim(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
 
 def _solve_small_pieces(edges: DataFrame, scope: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
     """The components of the pieces that fit in a task, and the edges of the others, if any."""
-    spark = edges.sparkSession
-    limit, total, large = TASK_EDGES.of(spark), edges.count(), None
+    limit, total, large = TASK_EDGES.of(edges.sparkSession), edges.count(), None
     if total > limit:
         oversized = checkpoint(edges.groupBy("piece").count().where(F.col("count") > limit).select("piece"))
         if not oversized.isEmpty():
             oversized = lookup_table(oversized)
             edges, large = edges.join(oversized, "piece", "left_anti"), edges.join(oversized, "piece", "left_semi")
 
-    bundles = max(task_count(spark), ceil(2 * total / limit))
+    bundles = max(task_count(edges), ceil(2 * total / limit))
     schema = edges.select(*scope, F.col("src").alias("vertex"), F.col("dst").alias("root")).schema.toNullable()
     bundled = edges.withColumn("piece", F.pmod("piece", F.lit(bundles)))
     return bundled.groupBy("piece").applyInArrow(lambda bundle: cyclic_vertices(bundle, scope), schema), large

@@ -107,7 +107,7 @@ def _transposed(lines: DataFrame) -> DataFrame:
         return F.transform(starts, lambda start: F.slice(cells, start, _STRIP))
 
     cut = lines.select("file_id", "line_no", F.posexplode(let(_numbers(None), strips)).alias("strip", "cells"))
-    cut = cut.repartition(task_count(lines.sparkSession), "file_id", "strip")
+    cut = cut.repartition(task_count(lines), "file_id", "strip")
     blocks = cut.groupBy("file_id", "strip").agg(
         F.sort_array(F.collect_list(F.struct("line_no", "cells")))["cells"].alias("block")
     )

@@ -65,9 +65,8 @@ def find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Cut
 
     The sample only places the boundaries: every row lands in exactly one range.
     """
-    spark = rows.sparkSession
     total = rows.count()
-    share = max(HOT_GROUP_ROWS.of(spark), total // task_count(spark))
+    share = max(HOT_GROUP_ROWS.of(rows.sparkSession), total // task_count(rows))
     if total <= share:
         return None
     range_rows = max(1, share // _RANGES_PER_SHARE)

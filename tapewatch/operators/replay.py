@@ -149,7 +149,7 @@ def opening_books(hot: DataFrame, cuts: Cuts, book_type: type[Book]) -> DataFram
 def _run(fold: Fold, log: DataFrame, added_columns: str) -> DataFrame:
     """Deal out the groups, with a log's ranges going to the tasks in turn, and fold each in order."""
     *keys, range_no = fold.group
-    tasks = task_count(log.sparkSession)
+    tasks = task_count(log)
     dealt = log.repartitionById(tasks, F.pmod(F.hash(*keys), F.lit(tasks)) + F.col(range_no))
     # An opening row has no position, and nulls sort first.
     in_order = dealt.sortWithinPartitions(*fold.group, *fold.order)

@@ -41,7 +41,7 @@ def sampled_shapley_values(
     each edge compares the hashes of its own two ends, so even a huge group spreads over all tasks.
     """
     edge = [*group, "buyer", "seller", "volume"]
-    edges = internal_edges.select(*edge).repartition(task_count(internal_edges.sparkSession), "buyer", "seller")
+    edges = internal_edges.select(*edge).repartition(task_count(internal_edges), "buyer", "seller")
     keyed = edges.withColumns({f"{party}_key": F.xxhash64(F.lit(seed), party) for party in ("buyer", "seller")})
     # Each generated row covers a run of orderings, so that hashing and not grouping sets the pace.
     run = gcd(orderings, _ORDERINGS_PER_ROW)

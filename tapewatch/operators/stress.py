@@ -156,7 +156,7 @@ def _under_each_scenario(
                 named = rows.select(keys).take(book).columns
                 yield pa.record_batch([*named, scenarios.ids[chosen], *results], names=schema.names)
 
-    tasks = task_count(books.sparkSession)
+    tasks = task_count(books)
     dealt = _packed_books(books, keys).withColumn("task", F.pmod(F.hash(*keys), F.lit(tasks)))
     dealt = dealt.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(grid.block_count - 1))))
     copies = grid.blocks.withColumn("task", F.explode(F.sequence(F.lit(0), F.lit(tasks - 1))))

@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 @dataclass(frozen=True)
@@ -35,6 +35,15 @@ PAGE_ITEMS = Setting("spark.tapewatch.pageItems", 10_000)
 PLAYBACK_ROWS = Setting("spark.tapewatch.playbackRows", 1_000_000)
 
 
-def task_count(spark: SparkSession) -> int:
-    """Tasks for a stage whose cost is CPU time, which adaptive execution would size by bytes."""
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+def task_count(rows: DataFrame) -> int:
+    """Tasks for a stage whose cost is CPU time, which adaptive execution would merge into too few.
+
+    At least one per core, and beyond that one per megabyte that the optimizer expects, up to the
+    session's shuffle partitions.
+    """
+    spark = rows.sparkSession
+    cores, partitions = spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if partitions <= cores:
+        return cores
+    megabytes = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) >> 20
+    return max(cores, min(partitions, megabytes))

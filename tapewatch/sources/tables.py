@@ -33,7 +33,7 @@ class Table:
         """
         rows = spark.read.schema(self.schema).parquet(path)
         if spread and len(rows.inputFiles()) < spark.sparkContext.defaultParallelism:
-            return rows.repartition(task_count(spark), *self.identity)
+            return rows.repartition(task_count(rows), *self.identity)
         return rows
 
 

@@ -50,7 +50,13 @@ class Detector:
 
     @classmethod
     def load(
-        cls, spark: SparkSession, model_dir: str, trades_path: str, scenarios_path: str | None, by_symbol: bool = True
+        cls,
+        spark: SparkSession,
+        model_dir: str,
+        trades_path: str,
+        scenarios_path: str | None = None,
+        thresholds: cascade.Thresholds = cascade.STREAM_THRESHOLDS,
+        by_symbol: bool = True,
     ) -> "Detector":
         """Load the saved filter and find the suspect group of each symbol, or of the whole market."""
         scorer, grid, leaders = concurrently(
@@ -59,7 +65,7 @@ class Detector:
             lambda: ScenarioGrid.of(read_scenarios(spark, scenarios_path)),
             lambda: lookup_table(ringleaders(TRADES.read(spark, trades_path), ["symbol"] if by_symbol else [])),
         )
-        return cls(scorer, grid, leaders)
+        return cls(scorer, grid, leaders, thresholds)
 
     def watch(self, books: DataFrame, output_dir: str, checkpoint_dir: str, drain: bool = False) -> StreamingQuery:
         """Start assessing a stream from ``books_per_window``."""
@@ -101,10 +107,11 @@ def watch_depth(
     output_dir: str,
     checkpoint_dir: str,
     scenarios_path: str | None = None,
+    thresholds: cascade.Thresholds = cascade.STREAM_THRESHOLDS,
     drain: bool = False,
 ) -> StreamingQuery:
     """Run the detector on a stream of depth events."""
-    detector = Detector.load(spark, model_dir, trades_path, scenarios_path)
+    detector = Detector.load(spark, model_dir, trades_path, scenarios_path, thresholds)
     books = books_per_window(open_stream(spark, source, DEPTH_EVENTS.schema, in_portions=True))
     return detector.watch(books, output_dir, checkpoint_dir, drain)
 
@@ -118,6 +125,7 @@ def watch_feed(
     output_dir: str,
     checkpoint_dir: str,
     scenarios_path: str | None = None,
+    thresholds: cascade.Thresholds = cascade.STREAM_THRESHOLDS,
     symbol_limit: int | None = None,
     drain: bool = False,
 ) -> None:
@@ -128,7 +136,7 @@ def watch_feed(
     """
     detector, symbols = concurrently(
         spark,
-        lambda: Detector.load(spark, model_dir, trades_path, scenarios_path),
+        lambda: Detector.load(spark, model_dir, trades_path, scenarios_path, thresholds),
         lambda: lookup_table(subscription_list(INSTRUMENTS.read(spark, instruments_path), symbol_limit)),
     )
     handed_over = f"{output_dir}/feed/events"
@@ -160,17 +168,19 @@ def watch_replays(
     output_dir: str,
     checkpoint_dir: str,
     scenarios_path: str | None = None,
+    thresholds: cascade.Thresholds = cascade.STREAM_THRESHOLDS,
 ) -> DataFrame:
     """Play replays through the detector, and return its verdicts beside the known spoofing labels.
 
     Each file stands for a symbol and is timed at ten events a second. Files name no market, so the
-    suspect group of all the trades applies to every red flag.
+    suspect group of all the trades applies to every red flag. A rerun with the same folders resumes
+    the same playback; other replays need new folders.
     """
     entries, _, rejected = replay_entries(REPLAY_FILES.read(spark, replays_path, spread=True))
     timed = entries.withColumn("logged_at", F.timestamp_millis(REPLAY_START_MS + REPLAY_STEP_MS * F.col("event_no")))
     detector, source, _ = concurrently(
         spark,
-        lambda: Detector.load(spark, model_dir, trades_path, scenarios_path, by_symbol=False),
+        lambda: Detector.load(spark, model_dir, trades_path, scenarios_path, thresholds, by_symbol=False),
         lambda: play_by_time(timed, "logged_at", "file_id", f"{output_dir}/entries"),
         lambda: replace_json(rejected, f"{output_dir}/rejected"),
     )

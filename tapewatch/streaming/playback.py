@@ -47,6 +47,6 @@ def play_by_sequence(events: DataFrame, folder: str) -> StreamSource:
 
 
 def _play(rows: DataFrame, order: Sequence[str], folder: str, total: int, batches: int) -> StreamSource:
-    files_per_batch = max(1, min(task_count(rows.sparkSession), total // batches // _MIN_FILE_ROWS))
+    files_per_batch = max(1, min(task_count(rows), total // batches // _MIN_FILE_ROWS))
     append_batch(rows.repartitionByRange(batches * files_per_batch, *order), folder, 0)
     return StreamSource(folder, options={"maxFilesPerTrigger": str(files_per_batch)})

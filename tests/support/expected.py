@@ -45,6 +45,11 @@ def feed_logs(data):
     return grouped((event for event in events if event["symbol"] is not None), "symbol")
 
 
+def subscribed_feed_logs(data):
+    subscribed = {row["symbol"] for row in data.sql(feed_sql.SUBSCRIPTION_LIST)}
+    return {symbol: events for symbol, events in feed_logs(data).items() if symbol in subscribed}
+
+
 @cache
 def steps_by_symbol(data):
     return {symbol: brute_force.replay_each(events) for symbol, events in depth_logs(data).items()}

@@ -1,6 +1,6 @@
 """Five-second books and the live detector's verdicts on them, against brute force."""
 
-from tapewatch.plans import feed_sql, streams, wash_sql
+from tapewatch.plans import streams, wash_sql
 from tests.support import brute_force, expected
 from tests.support.folders import assert_same, by_key
 
@@ -33,8 +33,7 @@ def test_verdicts_on_a_depth_stream(data):
 
 
 def test_verdicts_on_a_raw_feed(data):
-    subscribed = {row["symbol"] for row in data.sql(feed_sql.SUBSCRIPTION_LIST)}
-    books = expected.window_books({s: events for s, events in expected.feed_logs(data).items() if s in subscribed})
+    books = expected.window_books(expected.subscribed_feed_logs(data))
     assert_verdicts(data, data.run(streams.detect_live_feed), books, WINDOW, expected.leaders_by_symbol(data).get)
 
 

@@ -57,7 +57,8 @@ def test_thousands_of_cuts_as_on_a_large_cluster(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.shuffle.partitions", "1000")
     session.conf.set(settings.HOT_GROUP_ROWS.key, "8")
-    rows = session.range(8_000).withColumn("key", F.signum(F.col("id") + 1))
+    # The join makes the optimizer expect a large table.
+    rows = session.range(8_000).join(session.range(8_000), "id").withColumn("key", F.signum(F.col("id") + 1))
     cuts = find_cuts(rows, ["key"], ["id"])
     assert cuts.most_per_group == 7_999
     assert cuts.assign(rows).where(F.col(RANGE) == F.col("id")).count() == 8_000

@@ -1,6 +1,8 @@
 """Streaming jobs that are stopped and resumed, and made to repeat a batch, lose and repeat nothing."""
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
 
 import pytest
@@ -17,7 +19,7 @@ from tapewatch.sources.stores import VersionedTable
 from tapewatch.sources.wire import from_wire
 from tapewatch.streaming import feed, trackers
 from tapewatch.streaming.books import books_per_window
-from tapewatch.streaming.detector import Detector
+from tapewatch.streaming.detector import Detector, watch_feed
 from tapewatch.streaming.runtime import open_stream
 from tests.support import expected
 from tests.support.folders import assert_same, by_key, grouped, only, rows_of
@@ -160,3 +162,26 @@ def test_detector(spark, made_up, interrupted):
     assert by_key(rows_of(spark.read.parquet(f"{output}/detections")), *window, "detection_type").keys() == stages
     latest = [max(own, key=lambda alert: alert["window_start"]) for own in grouped(alerts, "symbol").values()]
     assert_holds(VersionedTable(spark, f"{output}/flagged_books").read(), only(latest, *window, "avg_risk"), "symbol")
+
+
+def test_a_live_feed_stops_as_a_whole_and_resumes(spark, made_up, model_dir, tmp_path):
+    messages = sorted(made_up.table("feed_messages"), key=lambda message: message["received_at"])
+    heartbeat = {"received_at": messages[-1]["received_at"] + timedelta(minutes=1)}
+    inputs = tables.INSTRUMENTS.path(made_up.path), model_dir, tables.TRADES.path(made_up.path)
+    arguments = spark, f"{tmp_path}/in", *inputs, f"{tmp_path}/out", f"{tmp_path}/checkpoint"
+    (tmp_path / "in").mkdir()
+
+    write_table(tmp_path / "in/first.parquet", tables.FEED_MESSAGES, messages[:200])
+    with ThreadPoolExecutor(1) as pool:
+        live = pool.submit(watch_feed, *arguments)
+        while not (live.done() or (tmp_path / "checkpoint/detector/commits/0").exists()):
+            time.sleep(0.2)
+        for query in spark.streams.active[:1]:
+            query.stop()
+        live.result()
+    assert not spark.streams.active
+
+    write_table(tmp_path / "in/second.parquet", tables.FEED_MESSAGES, [*messages[200:], heartbeat])
+    watch_feed(*arguments, drain=True)
+    wanted = [key | book.features() for key, book in expected.window_books(expected.subscribed_feed_logs(made_up))]
+    assert_holds(spark.read.parquet(f"{tmp_path}/out/verdicts"), wanted, "symbol", "window_start")
