@@ -20,9 +20,6 @@ TINY_LIMITS = {
     settings.PAGE_ITEMS: 16,
 }
 
-# The tests are many short jobs, for which compiling quickly beats compiling well.
-QUICK_JVM = "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
-
 
 def pytest_addoption(parser):
     parser.addoption("--sample", default="sf0.001", help="the folder under TEST_DATA_DIR to use as sample tables")
@@ -35,7 +32,6 @@ def spark(tmp_path_factory):
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",
-            "spark.driver.extraJavaOptions": QUICK_JVM,
             "spark.ui.showConsoleProgress": "false",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             # Not UTC, so that any dependence on the session's time zone shows.
