@@ -3,11 +3,14 @@
 import json
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+# Computes a DataFrame into shared storage and returns it as stored.
+Store = Callable[[DataFrame], DataFrame]
+
 
 class Location:
     """A file or folder on a file system that every executor can reach."""
@@ -83,24 +86,48 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stored_table(rows: DataFrame, path: str | None = None) -> DataFrame:
+    """Write ``rows`` as a new Parquet table, by default in scratch space, and return them as stored."""
+    path = path or scratch_folder(rows.sparkSession, "table")
+    rows.write.parquet(path, compression="zstd")
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, prefix: str) -> Iterator[str]:
+    """Yield a fresh path in scratch space, and remove it when the block ends."""
+    folder = OwnFolder(spark, _checkpoint_root(spark), prefix)
+    try:
+        yield folder.path
+    finally:
+        folder.remove()
+
+
 @contextmanager
-def scratch_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+def scratch_tables(spark: SparkSession) -> Iterator[Store]:
     """Yield a function that stores a DataFrame as Parquet until the block ends.
 
     Loops of joins use this in place of ``checkpoint``, which hands on the optimizer's size
     estimates: they multiply at every join, while a written table has a true size.
     """
-    folder = OwnFolder(spark, _checkpoint_root(spark), "loop")
+    with temporary_folder(spark, "loop") as folder:
+        yield lambda rows: stored_table(rows, f"{folder}/{uuid.uuid4().hex}")
 
-    def store(rows: DataFrame) -> DataFrame:
-        path = f"{folder.path}/{uuid.uuid4().hex}"
-        rows.write.parquet(path)
-        return spark.read.schema(rows.schema).parquet(path)
 
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Hold session settings for the actions of a block, and restore the earlier values after it."""
+    earlier = {key: spark.conf.get(key, None) for key in settings}
     try:
-        yield store
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
     finally:
-        folder.remove()
+        for key, value in earlier.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def replace_table(rows: DataFrame, path: str) -> DataFrame:
