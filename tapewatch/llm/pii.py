@@ -150,8 +150,8 @@ def _scored_spans(text: Column, recognizer: Recognizer) -> Column:
             + CONTEXT_BONUS * _mentions(nearby, recognizer.context)
             - CONTEXT_PENALTY * _mentions(nearby, IMPERSONAL_WORDS),
         )
-        score = F.round(F.least(score, F.lit(1.0)), 2)
-        return F.struct(F.lit(recognizer.kind).alias("kind"), start.alias("start"), end.alias("end"), score.alias("score"))
+        score = F.round(F.least(score, F.lit(1.0)), 2).alias("score")
+        return F.struct(F.lit(recognizer.kind).alias("kind"), start.alias("start"), end.alias("end"), score)
 
     def with_scores(found: Column) -> Column:
         each = spans.with_excerpts(text, lambda excerpt: F.transform(found, lambda match: scored(match, excerpt)))

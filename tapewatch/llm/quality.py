@@ -128,7 +128,9 @@ def _failed_rules(counts: Column, rules: Sequence[Rule]) -> Column:
     return F.array_compact(F.array(*map(failure, rules)).cast("array<string>"))
 
 
-def apply_rules(docs: DataFrame, rules: Sequence[Rule] = RULES, stop_words: Mapping[str, str] = STOP_WORDS) -> DataFrame:
+def apply_rules(
+    docs: DataFrame, rules: Sequence[Rule] = RULES, stop_words: Mapping[str, str] = STOP_WORDS
+) -> DataFrame:
     """Add the columns of ``text_counts``, ``failed_rules`` and ``kept``, replacing any of those names.
 
     A ``lang`` column is used if there is one. A value exactly on a bound passes, and so does a ratio with
