@@ -1,0 +1,35 @@
+"""Connected components by large-star and small-star steps (Kiveris and others, 2014).
+
+Every step is a minimum per node and a join, so no task gathers a node's neighbours, and the number of
+steps is logarithmic even for a long chain.
+"""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tapewatch.sources.storage import Store
+
+
+def _is_stars(edges: DataFrame) -> bool:
+    """Whether no node has two roots, and no root has one."""
+    roles = edges.select("node", F.lit(1).alias("roots"), F.lit(0).alias("is_root"))
+    roles = roles.union(edges.select("root", F.lit(0), F.lit(1)))
+    return roles.groupBy("node").agg((F.sum("roots") + F.max("is_root")).alias("roles")).where("roles > 1").count() == 0
+
+
+def component_roots(links: DataFrame, store: Store) -> DataFrame:
+    """The (node, root) of each node of the links (one, other) but the roots: the smallest of their components."""
+
+    def lowest_roots(edges: DataFrame) -> DataFrame:
+        return store(edges.groupBy("node").agg(F.min("root").alias("lowest")))
+
+    node, root, lowest = F.col("node"), F.col("root"), F.col("lowest")
+    edges = links.select(F.greatest("one", "other").alias("node"), F.least("one", "other").alias("root"))
+    edges = store(edges.where(node != root).distinct())
+    while not _is_stars(edges):
+        large = edges.join(lowest_roots(edges).withColumnRenamed("node", "root"), "root", "left")
+        edges = store(large.select(node, F.coalesce(lowest, root).alias("root")))
+        small = edges.join(lowest_roots(edges), "node")
+        moved = F.when(root == lowest, node).otherwise(root)
+        edges = store(small.select(moved.alias("node"), lowest.alias("root")).distinct())
+    return edges

@@ -1,0 +1,55 @@
+"""The exact Jaccard test of candidate texts, on their shingles themselves rather than on hashes."""
+
+from array import array
+from collections import defaultdict
+from collections.abc import Iterator
+from dataclasses import dataclass
+from fractions import Fraction
+
+import numpy as np
+import pyarrow as pa
+
+LINK_SCHEMA = "one bigint, other bigint"
+
+
+@dataclass(frozen=True)
+class Verifier:
+    width: int
+    threshold: Fraction
+
+    def pairs(self, ones: pa.Array, others: pa.Array) -> pa.Array:
+        """Whether each pair of binary texts is similar."""
+        sets = ((self._shingles(one.as_py()), self._shingles(other.as_py())) for one, other in zip(ones, others))
+        return pa.array([self._similar(len(one & other), len(one) + len(other)) for one, other in sets], pa.bool_())
+
+    def tiles(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """For each row of two blocks of (set_id, text), links that connect whatever their similar pairs do."""
+        for batch in batches:
+            blocks = ((ones.as_py(), others.as_py()) for ones, others in zip(batch["ones"], batch["others"]))
+            links = np.array([link for pair in blocks for link in self._spanning_links(*pair)], np.int64)
+            yield pa.record_batch(dict(zip(("one", "other"), links.reshape(-1, 2).T)))
+
+    def _spanning_links(self, ones: list[dict], others: list[dict]) -> Iterator[tuple[int, int]]:
+        holders, sizes = defaultdict(lambda: array("i")), np.zeros(len(others), np.int64)
+        for place, other in enumerate(others):
+            shingles = self._shingles(other["text"])
+            sizes[place] = len(shingles)
+            for shingle in shingles:
+                holders[shingle].append(place)
+        groups = np.arange(len(others))
+        for one in ones:
+            shingles = self._shingles(one["text"])
+            met = np.frombuffer(b"".join(holders.get(shingle, b"") for shingle in shingles), np.int32)
+            partners = np.flatnonzero(self._similar(np.bincount(met, minlength=len(others)), len(shingles) + sizes))
+            # One link into each group that is already connected is as good as all of them.
+            reached, firsts = np.unique(groups[partners], return_index=True)
+            yield from ((one["set_id"], others[partner]["set_id"]) for partner in partners[firsts])
+            if len(reached) > 1:
+                groups[np.isin(groups, reached)] = reached[0]
+
+    def _shingles(self, text: bytes) -> set[tuple[bytes, ...]]:
+        words = text.lower().split()
+        return set(zip(*(words[step:] for step in range(min(self.width, len(words))))))
+
+    def _similar(self, common: int | np.ndarray, total: int | np.ndarray) -> bool | np.ndarray:
+        return common * self.threshold.denominator >= (total - common) * self.threshold.numerator
