@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from tapewatch.llm import bpe, decontamination, pii, quality, secret_scan, sharding, url_filter
 from tapewatch.llm.frames import spread, whole_text
+from tapewatch.llm.jaccard_join import group_near_duplicates
+from tapewatch.llm.substring_dedup import remove_repeated_words
+from tapewatch.llm.suffix_dedup import remove_repeated_bytes
 from tapewatch.sources.tables import Table
 
 DOCUMENTS = Table("documents", ("doc_id",), "doc_id bigint, text string, lang string, source string, n_chars bigint")
@@ -117,3 +120,25 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its number of five-word shingles, and the first document linked to it at a similarity of 0.8."""
+    return group_near_duplicates(DOCUMENTS.load(spark, data_dir)).select("doc_id", "n_shingles", "component_id")
+
+
+def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: how many of its bytes lie in repeated 200-byte strings, and a digest of the others."""
+    return remove_repeated_bytes(_documents(spark, data_dir)).select(
+        "doc_id",
+        F.octet_length(whole_text()).cast("long").alias("n_bytes"),
+        "n_removed",
+        F.size("removed_spans").cast("long").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
+
+
+def repeated_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: how many of its words lie in repeated runs of 35, and a digest of the others."""
+    cleaned = remove_repeated_words(_documents(spark, data_dir))
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
