@@ -118,7 +118,7 @@ class _Memo(dict):
         return value
 
 
-class _Encoder:
+class Encoder:
     """Turns UTF-8 texts into packed 32-bit ids."""
 
     def __init__(self, vocabulary: Vocabulary):
@@ -152,7 +152,7 @@ class _Encoder:
         return array("i", merge_symbols(symbols, self._vocabulary.merges)).tobytes()
 
 
-def _encoded(encoder: _Encoder, texts: pa.Array) -> Iterator[pa.Array]:
+def _encoded(encoder: Encoder, texts: pa.Array) -> Iterator[pa.Array]:
     packed, ends = bytearray(), [0]
     for number, text in enumerate(texts, 1):
         packed += encoder.encode(text.as_py())
@@ -176,7 +176,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     def token_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         # A worker keeps a broadcast value from task to task, and with it the words that it has seen.
         if "encoder" not in shared.value:
-            shared.value["encoder"] = _Encoder(Vocabulary(**shared.value["fields"]))
+            shared.value["encoder"] = Encoder(Vocabulary(**shared.value["fields"]))
         for texts in batches:
             yield from _encoded(shared.value["encoder"], texts)
 
