@@ -20,7 +20,7 @@ from tapewatch.operators.books import (
 from tapewatch.operators.execution import concurrently, lookup_table
 from tapewatch.operators.forest import Scorer, SpoofingFilter
 from tapewatch.operators.stress import ScenarioGrid, draw_scenarios, mean_and_peak_risk, risk_summary, top_scenarios
-from tapewatch.sources.history import DetectionLog, keep_newest, publish_alerts
+from tapewatch.sources.history import KEPT_SNAPSHOTS, DetectionLog, keep_newest, publish_alerts
 from tapewatch.sources.report import new_run_id, write_report
 from tapewatch.sources.storage import checkpoint
 from tapewatch.sources.stores import VersionedTable
@@ -112,7 +112,7 @@ def detect_books(
     """Run the cascade over captured books with a saved filter. Returns the verdicts.
 
     The run's report goes to ``runs/<run_id>`` under ``output_dir``. The tables ``alerts``,
-    ``detections`` and ``latest_snapshots`` there are shared by all runs.
+    ``detections``, ``latest_snapshots`` and ``snapshot_history`` there are shared by all runs.
     """
     run = run_cascade(
         BOOK_STATES.read(spark, books_path, spread=True),
@@ -124,11 +124,13 @@ def detect_books(
     )
     snapshots = stored_snapshots(run.books.drop(*FEATURES, "prob_spoofing"))
     cache = VersionedTable(spark, f"{output_dir}/latest_snapshots")
+    history = VersionedTable(spark, f"{output_dir}/snapshot_history")
     concurrently(
         spark,
         lambda: write_report(spark, run.artifacts(), f"{output_dir}/runs", run_id or new_run_id()),
         lambda: publish_alerts(run.alerts(), f"{output_dir}/alerts"),
         lambda: DetectionLog(spark, output_dir).upsert(run.detections()),
         lambda: keep_newest(cache, snapshots, CAPTURE_ORDER),
+        lambda: keep_newest(history, snapshots, CAPTURE_ORDER, KEPT_SNAPSHOTS),
     )
     return run.verdicts

@@ -80,11 +80,20 @@ def _differs_from_next(batch: pa.RecordBatch, following: pa.RecordBatch | None,
 
 def _python_values(column: pa.Array) -> list:
     """Whole numbers, with 0 for null; the sides of depth events become lists of ticks and lots."""
+    return _as_list(pack_entries(column) if pa.types.is_list(column.type) else column.cast(pa.int64()).fill_null(0))
+
+
+def _as_list(column: pa.Array) -> list:
     if pa.types.is_list(column.type):
-        packed = pack_entries(column)
-        values, offsets = packed.values.to_numpy().tolist(), packed.offsets.to_numpy().tolist()
-        return [values[start:end] for start, end in pairwise(offsets)]
-    return column.cast(pa.int64()).fill_null(0).to_numpy().tolist()
+        values, offsets = _as_list(column.flatten()), column.offsets.to_numpy()
+        return [values[start:end] for start, end in pairwise((offsets - offsets[0]).tolist())]
+    return column.to_numpy(zero_copy_only=False).tolist()
+
+
+def as_tuples(events: pa.Table) -> Iterator[tuple]:
+    """The rows of a table without nulls, turned into Python objects only a few thousand at a time."""
+    for batch in filter(len, events.to_batches(max_chunksize=4_096)):
+        yield from zip(*map(_as_list, batch.columns))
 
 
 def _output(kept: pa.RecordBatch, measures: list[int], closings: dict[int, tuple], schema: pa.Schema) -> pa.RecordBatch:

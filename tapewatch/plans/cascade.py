@@ -4,7 +4,6 @@ All but ``detect_captured_books`` use the imbalance baseline as their filter, so
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tapewatch.jobs.detection import DetectionRun, detect_books, run_cascade
 from tapewatch.operators.books import FEATURES
@@ -54,9 +53,7 @@ def detection_history(spark: SparkSession, data_dir: str, hours: int = 168, limi
     """The earliest records of the last ``hours`` in the log, once it is trimmed to its newest 1,000."""
     log = _logged_detections(spark, data_dir)
     log.trim()
-    newest = log.read().agg(F.unix_micros(F.max("detected_at"))).first()[0]
-    since = None if newest is None else F.timestamp_micros(F.lit(newest - hours * 3_600_000_000))
-    return log.history(since, limit).drop("prob_spoofing", "max_risk", "community_id")
+    return log.history(log.hours_before_newest(hours), limit).drop("prob_spoofing", "max_risk", "community_id")
 
 
 def write_run_report(spark: SparkSession, data_dir: str) -> DataFrame:

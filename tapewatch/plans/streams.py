@@ -1,7 +1,7 @@
 """Queries that run a streaming job over a recorded table until it is drained, and return its output.
 
-Jobs that take their input in any order read the table directly. For the others it is played back
-in the order in which it would have arrived.
+The table is played in several batches: in the order in which it would have arrived where the job
+needs that, and otherwise in none.
 """
 
 from collections.abc import Callable
@@ -20,46 +20,52 @@ from tapewatch.plans.books import SNAPSHOT_SUMMARY
 from tapewatch.plans.depth import BOOK_MEASURES
 from tapewatch.plans.training import saved_filter
 from tapewatch.sources import tables
+from tapewatch.sources.history import DetectionLog
 from tapewatch.sources.storage import scratch_folder
 from tapewatch.sources.stores import VersionedTable
 from tapewatch.sources.wire import from_wire
 from tapewatch.streaming import detector, feed, trackers
 from tapewatch.streaming.books import books_per_window
 from tapewatch.streaming.detector import WINDOW_KEY
-from tapewatch.streaming.playback import play, play_by_sequence, play_by_time
-from tapewatch.streaming.runtime import Source, open_stream
+from tapewatch.streaming.playback import Playback, play, play_by_sequence, play_by_time
+from tapewatch.streaming.runtime import open_stream
 
 
-def _drain(spark: SparkSession, job: Callable[..., StreamingQuery], source: Source) -> str:
-    """Run a job over all of a source, and return the folder that it wrote to."""
+def _drain(spark: SparkSession, job: Callable[..., StreamingQuery], playback: Playback) -> str:
+    """Run a job over all of a playback, and return the folder that it wrote to."""
     folder = scratch_folder(spark, job.__name__)
-    job(spark, source, f"{folder}/output", f"{folder}/checkpoint", drain=True).awaitTermination()
+    job(spark, playback.source, f"{folder}/output", f"{folder}/checkpoint", drain=playback)
     return f"{folder}/output"
 
 
-def _in_sequence(spark: SparkSession, table: tables.Table, data_dir: str) -> Source:
+def _in_any_order(spark: SparkSession, table: tables.Table, data_dir: str) -> Playback:
+    return play(table.load(spark, data_dir), scratch_folder(spark, "playback"))
+
+
+def _in_sequence(spark: SparkSession, table: tables.Table, data_dir: str) -> Playback:
     return play_by_sequence(table.load(spark, data_dir), scratch_folder(spark, "playback"))
 
 
-def _depth_as_logged(spark: SparkSession, data_dir: str) -> Source:
+def _depth_as_logged(spark: SparkSession, data_dir: str) -> Playback:
     events = tables.DEPTH_EVENTS.load(spark, data_dir)
-    return play_by_time(events, "logged_at", "seq", scratch_folder(spark, "playback"))
+    return play_by_time(events, "symbol", "logged_at", "seq", scratch_folder(spark, "playback"))
 
 
-def _feed_as_received(spark: SparkSession, data_dir: str) -> Source:
+def _feed_as_received(spark: SparkSession, data_dir: str) -> Playback:
     messages = tables.FEED_MESSAGES.load(spark, data_dir)
-    return play_by_time(messages, "received_at", "message_id", scratch_folder(spark, "playback"))
+    return play_by_time(messages, "channel_symbol", "received_at", "message_id", scratch_folder(spark, "playback"))
 
 
 def ingest_depth_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean snapshot and delta events that the collector publishes from the raw feed."""
-    output = _drain(spark, feed.collect_feed, tables.FEED_MESSAGES.path(data_dir))
+    output = _drain(spark, feed.collect_feed, _in_any_order(spark, tables.FEED_MESSAGES, data_dir))
     return from_wire(spark.read.schema(feed.ENTRY_SCHEMA).parquet(f"{output}/events")).drop("received_at")
 
 
 def stream_feed_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's running totals at its end: messages, depth updates, bytes in and out, and rates."""
-    return VersionedTable(spark, _drain(spark, feed.track_feed_totals, tables.FEED_MESSAGES.path(data_dir))).read()
+    output = _drain(spark, feed.track_feed_totals, _in_any_order(spark, tables.FEED_MESSAGES, data_dir))
+    return VersionedTable(spark, output).read()
 
 
 def stream_depth_books(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,13 +87,13 @@ def stream_late_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_level_upserts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The currently published price levels, from a table maintained by the depth stream."""
-    output = _drain(spark, trackers.track_published_levels, tables.DEPTH_EVENTS.path(data_dir))
+    output = _drain(spark, trackers.track_published_levels, _in_any_order(spark, tables.DEPTH_EVENTS, data_dir))
     return published_levels(VersionedTable(spark, output).read())
 
 
 def stream_snapshot_cache(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's latest captured book, from a table maintained by the stream of captures."""
-    output = _drain(spark, trackers.track_latest_captures, tables.BOOK_STATES.path(data_dir))
+    output = _drain(spark, trackers.track_latest_captures, _in_any_order(spark, tables.BOOK_STATES, data_dir))
     columns = ("symbol", "book_id", "captured_at", *SNAPSHOT_SUMMARY, "suspect_order_id", "market_order_volume")
     return VersionedTable(spark, output).read().select(*columns)
 
@@ -100,38 +106,50 @@ def stream_order_books(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_wash_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The members and ringleaders of all circles, from tables maintained as trades stream in."""
-    source = play(tables.TRADES.load(spark, data_dir), ["traded_at", "trade_id"], scratch_folder(spark, "playback"))
-    return VersionedTable(spark, f"{_drain(spark, trackers.track_communities, source)}/members").read()
+    output = _drain(spark, trackers.track_communities, _in_any_order(spark, tables.TRADES, data_dir))
+    return VersionedTable(spark, f"{output}/members").read()
 
 
 def stream_spoofing_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The red-flag alerts of a detector that filters by imbalance and does not look at trades."""
-    events = open_stream(spark, _depth_as_logged(spark, data_dir), tables.DEPTH_EVENTS.schema)
+    playback = _depth_as_logged(spark, data_dir)
+    events = open_stream(spark, playback.source, tables.DEPTH_EVENTS.schema)
     baseline = detector.Detector(score_by_imbalance, ScenarioGrid.of(tables.SCENARIOS.load(spark, data_dir)))
     folder = scratch_folder(spark, "detector")
-    baseline.watch(books_per_window(events), folder, f"{folder}/checkpoint", drain=True).awaitTermination()
+    baseline.watch(books_per_window(events), folder, f"{folder}/checkpoint", drain=playback)
     findings = ("avg_risk", "max_risk", "prob_spoofing", "best_bid", "best_ask", "spread")
     return spark.read.parquet(f"{folder}/alerts").select(*WINDOW_KEY, "alert_type", "severity", *findings)
 
 
-def detect_depth_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train the filter and run the live detector on the depth stream: a verdict per symbol and window."""
-    source, model_dir = concurrently(
+def _watched_depth(spark: SparkSession, data_dir: str) -> str:
+    """Train the filter, run the live detector over the depth stream, and return its output folder."""
+    playback, model_dir = concurrently(
         spark, lambda: _depth_as_logged(spark, data_dir), lambda: saved_filter(spark, data_dir)
     )
     folder = scratch_folder(spark, "detector")
-    detector.watch_depth(spark, source, drain=True, **_locations(data_dir, model_dir, folder)).awaitTermination()
-    return spark.read.parquet(f"{folder}/verdicts").select(*WINDOW_KEY, *FEATURES, *VERDICT)
+    detector.watch_depth(spark, playback.source, drain=playback, **_locations(data_dir, model_dir, folder))
+    return folder
+
+
+def detect_depth_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train the filter and run the live detector on the depth stream: a verdict per symbol and window."""
+    return spark.read.parquet(f"{_watched_depth(spark, data_dir)}/verdicts").select(*WINDOW_KEY, *FEATURES, *VERDICT)
+
+
+def live_detection_history(spark: SparkSession, data_dir: str, hours: int = 168) -> DataFrame:
+    """What ``detect_depth_stream`` logged in the ``hours`` up to its newest detection. Only those days are read."""
+    log = DetectionLog(spark, _watched_depth(spark, data_dir))
+    return log.read(since=log.hours_before_newest(hours))
 
 
 def detect_live_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Like ``detect_depth_stream``, from the raw feed of the subscribed symbols through the collector."""
-    source, model_dir = concurrently(
+    playback, model_dir = concurrently(
         spark, lambda: _feed_as_received(spark, data_dir), lambda: saved_filter(spark, data_dir)
     )
     folder = scratch_folder(spark, "detector")
     instruments = tables.INSTRUMENTS.path(data_dir)
-    detector.watch_feed(spark, source, instruments, drain=True, **_locations(data_dir, model_dir, folder))
+    detector.watch_feed(spark, playback.source, instruments, drain=playback, **_locations(data_dir, model_dir, folder))
     return spark.read.parquet(f"{folder}/verdicts").select(*WINDOW_KEY, *FEATURES, *VERDICT)
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tapewatch.operators.books import newest
 from tapewatch.sources.storage import Location, checkpoint
-from tapewatch.sources.stores import VersionedTable
+from tapewatch.sources.stores import BatchFolder, VersionedTable
 
 KEPT_DETECTIONS = 1_000
 KEPT_SNAPSHOTS = 100
@@ -37,7 +37,7 @@ def keep_newest(
         arrived = newest(rows, ["symbol"], order, count).drop("recency")
         return newest(known.unionByName(arrived).dropDuplicates(["symbol", *order]), ["symbol"], order, count)
 
-    table.update(merge, batch_id)
+    table.upsert(rows, ["symbol"], merge, batch_id)
 
 
 class DetectionLog:
@@ -52,7 +52,11 @@ class DetectionLog:
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark, self._path = spark, f"{folder}/detections"
-        Location(spark, self._path).make_folder()
+        self._batches = BatchFolder(spark, self._path, partition="day")
+
+    def append(self, records: DataFrame, batch_id: int) -> None:
+        """Add a micro-batch of new records, exactly once."""
+        self._batches.append(records.withColumn("day", _day(F.col("detected_at"))).hint("rebalance", "day"), batch_id)
 
     def upsert(self, records: DataFrame) -> None:
         """Insert or replace records. Only the days that they fall on are rewritten."""
@@ -77,6 +81,15 @@ class DetectionLog:
             records = records.where((F.col("day") <= _day(until)) & (time <= until))
         return records.drop("day")
 
+    def hours_before_newest(self, hours: int) -> Column | None:
+        """A time to read from, or None if the log is empty. Only its last day is read to find it."""
+        days = Location(self._spark, self._path).names()
+        if not days:
+            return None
+        last_day = self._stored().where(F.col("day") == max(days).removeprefix("day="))
+        newest = last_day.agg(F.unix_micros(F.max("detected_at"))).first()[0]
+        return F.timestamp_micros(F.lit(newest - hours * _MICROS_PER_DAY // 24))
+
     def history(self, since: Column | None = None, limit: int = 100) -> DataFrame:
         """The earliest ``limit`` records from a time on, with their ``position`` from 1."""
         earliest = self.read(since).orderBy(*self.ORDER).limit(limit)

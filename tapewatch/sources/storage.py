@@ -16,7 +16,7 @@ class Location:
     """A file or folder on a file system that every executor can reach."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+        self._spark, self._path = spark, getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self) -> bool:
@@ -45,8 +45,20 @@ class Location:
         finally:
             stream.close()
 
-    def move_to(self, target: "Location", modified_ms: int) -> None:
-        self._system.setTimes(self._path, modified_ms, -1)
+    def publish_json(self, document: dict) -> None:
+        """Write a new JSON file under a hidden name first, so that no reader meets it half written."""
+        hidden = Location(self._spark, f"{self._path.getParent()}/_{uuid.uuid4().hex}")
+        hidden.write_json(document)
+        hidden.move_to(self)
+
+    def read_json(self) -> dict:
+        stream = self._system.open(self._path)
+        try:
+            return json.loads(stream.readAllBytes())
+        finally:
+            stream.close()
+
+    def move_to(self, target: "Location") -> None:
         if not self._system.rename(self._path, target._path):
             raise OSError(f"could not move {self._path} to {target._path}")
 
@@ -55,7 +67,8 @@ class OwnFolder(Location):
     """A new, uniquely named folder. It is the only kind of location that the library removes."""
 
     def __init__(self, spark: SparkSession, parent: str, prefix: str):
-        self.path = f"{parent}/{prefix}-{uuid.uuid4().hex}"
+        self.name = f"{prefix}-{uuid.uuid4().hex}"
+        self.path = f"{parent}/{self.name}"
         super().__init__(spark, self.path)
 
     def remove(self) -> None:

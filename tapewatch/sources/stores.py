@@ -1,70 +1,112 @@
 """Parquet folders that stay correct when a batch is retried or a job is restarted."""
 
-import time
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from tapewatch.settings import TABLE_BUCKETS
 from tapewatch.sources.storage import Location, OwnFolder
 
 # A write counts as complete once it has a _SUCCESS file, which some clusters turn off by default.
-_MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
+_MANIFEST = "_manifest.json"
 
-def append_batch(rows: DataFrame, folder: str, batch_id: int) -> None:
-    """Append a micro-batch to a folder exactly once, for readers in batch or as a stream.
+# Gives a table's new rows from its stored ones, or from None at first.
+Merge = Callable[[DataFrame | None], DataFrame]
 
-    The files are completed out of the readers' sight and then moved in, so a retry only moves
-    what is left. A file stream meets them in the order of the partitions of ``rows``.
-    """
-    spark = rows.sparkSession
-    staging = f"{folder}/_staging/{batch_id}"
-    if not Location(spark, f"{staging}/_SUCCESS").exists():
-        rows.write.options(**_MARK_SUCCESS).mode("overwrite").parquet(staging)
-    stamp = 0
-    for name in sorted(Location(spark, staging).names(), key=lambda name: (len(name), name)):
-        stamp = max(stamp + 1, time.time_ns() // 1_000_000)
-        Location(spark, f"{staging}/{name}").move_to(Location(spark, f"{folder}/{batch_id:010d}-{name}"), stamp)
+
+def last_complete(spark: SparkSession, parent: str, prefix: str = "", mark: str = "_SUCCESS") -> str | None:
+    """The path of the last folder in ``parent`` whose name starts with ``prefix`` and that has its ``mark``."""
+    names = sorted((name for name in Location(spark, parent).names() if name.startswith(prefix)), reverse=True)
+    return next((f"{parent}/{name}" for name in names if Location(spark, f"{parent}/{name}/{mark}").exists()), None)
+
+
+class BatchFolder:
+    """A folder that micro-batches are appended to exactly once, for readers in batch or as a stream."""
+
+    def __init__(self, spark: SparkSession, path: str, partition: str | None = None):
+        self._spark, self._path, self._partition = spark, path, partition
+        self._staged: OwnFolder | None = None
+        Location(spark, path).make_folder()
+
+    def append(self, rows: DataFrame, batch_id: int) -> None:
+        """Complete the files out of the readers' sight, then move them in. A retry only moves what is left.
+
+        They appear in the order of the partitions of ``rows``.
+        """
+        spark, batch = self._spark, f"{batch_id:010d}"
+        staged = last_complete(spark, f"{self._path}/_staging", batch)
+        if staged is None:
+            # Only the latest batch is ever retried, so the mark of the one before has done its work.
+            if self._staged:
+                self._staged.remove()
+            self._staged = OwnFolder(spark, f"{self._path}/_staging", batch)
+            rows.write.options(**MARK_SUCCESS).parquet(staged := self._staged.path, partitionBy=self._partition)
+        for part in Location(spark, staged).names() if self._partition else [""]:
+            Location(spark, f"{self._path}/{part}").make_folder()
+            for name in sorted(Location(spark, f"{staged}/{part}").names(), key=lambda name: (len(name), name)):
+                target = Location(spark, f"{self._path}/{part}/{batch}-{name}")
+                Location(spark, f"{staged}/{part}/{name}").move_to(target)
 
 
 class VersionedTable:
-    """A keyed table that is merged into by writing its next version beside the current one.
+    """A keyed table in hash buckets. A merge writes only the buckets that it touches, as a new version.
 
-    Readers see only complete versions. There is one writer at a time.
+    A version is complete once it has its manifest, which says in which version each bucket now lies. Readers
+    see only complete versions. There is one writer at a time.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark, self._path = spark, path
-        self._written: list[OwnFolder] = []
-        self._schema = None
+        self._written: dict[str, OwnFolder] = {}
 
     def read(self) -> DataFrame:
-        latest = self._latest()
-        if latest is None:
+        manifest = self._manifest()
+        if manifest is None:
             raise FileNotFoundError(f"nothing has been stored at {self._path}")
-        return self._read(latest)
+        return self._read(manifest, manifest["versions"])
+
+    def update(self, merge: Merge, batch_id: int | None = None) -> None:
+        """``upsert`` for a table without a key, all of whose rows may change."""
+        self.upsert(None, (), merge, batch_id)
+
+    def upsert(self, arrived: DataFrame | None, key: Sequence[str], merge: Merge, batch_id: int | None = None) -> None:
+        """Replace the buckets in which the ``key`` of an ``arrived`` row falls by ``merge`` of their rows.
 
-    def update(self, merge: Callable[[DataFrame | None], DataFrame], batch_id: int | None = None) -> None:
-        """Store ``merge(current rows or None)``. A ``batch_id`` that is already stored is skipped."""
-        latest = self._latest()
-        stored_id = -1 if latest is None else int(latest.split("-")[0])
+        A ``batch_id`` that is already stored is skipped.
+        """
+        last = self._manifest()
+        stored_id, versions = (last["batch_id"], last["versions"]) if last else (-1, {})
         batch_id = stored_id + 1 if batch_id is None else batch_id
         if batch_id <= stored_id:
             return
-        merged = merge(None if latest is None else self._read(latest))
+        buckets = last["buckets"] if last else TABLE_BUCKETS.of(self._spark)
+        bucket, touched = F.pmod(F.hash(*key), F.lit(buckets)) if key else F.lit(0), set(versions)
+        if last and key:
+            touched = {f"bucket={number}" for (number,) in arrived.select(bucket).distinct().collect()}
+            if not touched:
+                return
+        merged = merge(self._read(last, touched & set(versions)) if last else None)
+
         version = OwnFolder(self._spark, self._path, f"{batch_id:010d}")
-        merged.write.options(**_MARK_SUCCESS).parquet(version.path)
-        self._schema = merged.schema
-        self._written.append(version)
-        # The version before this one stays, for readers that are still on it.
-        while len(self._written) > 2:
-            self._written.pop(0).remove()
-
-    def _latest(self) -> str | None:
-        newest_first = sorted(Location(self._spark, self._path).names(), reverse=True)
-        complete = (name for name in newest_first if Location(self._spark, f"{self._path}/{name}/_SUCCESS").exists())
-        return next(complete, None)
-
-    def _read(self, name: str) -> DataFrame:
-        reader = self._spark.read.schema(self._schema) if self._schema else self._spark.read
-        return reader.parquet(f"{self._path}/{name}")
+        bucketed = merged.withColumn("bucket", bucket)
+        (bucketed.hint("rebalance", "bucket") if key else bucketed).write.parquet(version.path, partitionBy="bucket")
+        now = {name: holder for name, holder in versions.items() if name not in touched}
+        now |= dict.fromkeys(version.names(), version.name)
+        manifest = {"batch_id": batch_id, "buckets": buckets, "schema": merged.schema.jsonValue(), "versions": now}
+        Location(self._spark, f"{version.path}/{_MANIFEST}").publish_json(manifest)
+        # What the version before this one needs stays, for readers that are still on it.
+        for unused in self._written.keys() - {*now.values(), *versions.values()}:
+            self._written.pop(unused).remove()
+        self._written[version.name] = version
+
+    def _manifest(self) -> dict | None:
+        version = last_complete(self._spark, self._path, mark=_MANIFEST)
+        return version and Location(self._spark, f"{version}/{_MANIFEST}").read_json()
+
+    def _read(self, manifest: dict, buckets: Sequence[str]) -> DataFrame:
+        paths = (f"{self._path}/{manifest['versions'][name]}/{name}" for name in buckets)
+        return self._spark.read.schema(StructType.fromJson(manifest["schema"])).parquet(*paths)

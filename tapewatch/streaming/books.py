@@ -2,94 +2,169 @@
 
 Each symbol's book lives in Spark's state store and is checkpointed together with the source's
 offsets, so a restart finds it as it was. Books keep all their levels and never expire.
+
+No event vanishes: one that cannot be applied is listed in a side table; see ``unapplied_events``.
 """
 
-from collections.abc import Callable, Iterable, Iterator
+import heapq
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from dataclasses import dataclass
+from functools import partial
 from itertools import groupby, islice
 from operator import attrgetter, itemgetter
 from typing import NamedTuple
 
-import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import StructType
 
-from tapewatch.kernels.books import STATE_SCHEMA, LevelBook, OrderBook
+from tapewatch.kernels.books import STATE_SCHEMA, LevelBook, OrderBook, State
+from tapewatch.kernels.folding import as_tuples
 from tapewatch.operators.depth import WINDOW_MS, packed_events, window_start
 from tapewatch.operators.depth_replay import describe_books, two_sided_features
+from tapewatch.operators.execution import concurrently
 from tapewatch.operators.order_replay import closing_rows_as_books, encoded_orders
 from tapewatch.operators.replay import PACKED_BOOK, measure_columns, with_quoted_prices
+from tapewatch.sources.stores import BatchFolder
+from tapewatch.streaming.runtime import Drain, cached, for_each_batch
+
+# Why an event was not applied: it is a copy of one just seen, or its book has moved past it.
+# The state keeps no history, so the second also holds for a copy that comes much later.
+REPEATED, PASSED = "repeated", "passed"
+
+# A book to go on from, as of a ``seq``.
+OPENING_SCHEMA = f"symbol string, seq bigint, {PACKED_BOOK}"
 
 _FRAME_ROWS = 10_000
 
 
+class _Unapplied(NamedTuple):
+    seq: int
+    reason: str
+
+
+@dataclass(frozen=True)
+class BookStream:
+    """The output of a stateful operator, and how to ``finish`` those of its rows that are results."""
+
+    rows: DataFrame
+    finish: Callable[[DataFrame], DataFrame]
+
+    def start(
+        self, handle: Callable[[DataFrame, int], None], output_dir: str, checkpoint_dir: str, drain: Drain
+    ) -> StreamingQuery:
+        """Call ``handle(results, batch_id)`` for each batch, and list its unapplied events under ``output_dir``."""
+        side_table = BatchFolder(self.rows.sparkSession, _unapplied_path(output_dir))
+
+        def set_aside(events: DataFrame, batch_id: int) -> None:
+            if events.count():
+                side_table.append(events.hint("rebalance"), batch_id)
+
+        def split(batch: DataFrame, batch_id: int) -> None:
+            with cached(batch) as rows:
+                is_result = F.col("reason").isNull()
+                results = self.finish(rows.where(is_result).drop("unapplied", "reason"))
+                unapplied = rows.where(~is_result).select("symbol", F.col("unapplied").alias("seq"), "reason")
+                writes = partial(handle, results, batch_id), partial(set_aside, unapplied, batch_id)
+                concurrently(rows.sparkSession, *writes)
+
+        return for_each_batch(self.rows, split, checkpoint_dir, drain)
+
+
+def _unapplied_path(output_dir: str) -> str:
+    return f"{output_dir}/_side/unapplied"
+
+
+def unapplied_events(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The ``symbol``, ``seq`` and ``reason`` of each event that the job with this output could not apply."""
+    return spark.read.schema("symbol string, seq bigint, reason string").parquet(_unapplied_path(output_dir))
+
+
 def _per_symbol(
     events: DataFrame,
-    inputs: Iterable[str],
-    advance: Callable[[list[tuple], GroupState], Iterator[tuple]],
+    inputs: Sequence[str],
+    order: Sequence[str],
+    advance: Callable[[pa.Table, GroupState], Iterator[tuple]],
     output: str,
     state_schema: str,
     timeout: str = GroupStateTimeout.NoTimeout,
 ) -> DataFrame:
-    """Call ``advance`` with a symbol's new ``inputs`` as tuples; it yields tuples of ``output``."""
-    schema = StructType.fromDDL(f"symbol string, {output}")
+    """Call ``advance`` with a symbol's new ``inputs``, sorted; it yields tuples of ``output``, or ``_Unapplied``."""
+    schema = StructType.fromDDL(f"symbol string, unapplied bigint, reason string, {output}")
+    columns, no_result = to_arrow_schema(events.select(*inputs).schema), (None,) * (len(schema) - 3)
+
+    def as_table(frame: pd.DataFrame) -> pa.Table:
+        return pa.table([pa.array(frame[column.name].to_numpy(), column.type) for column in columns], schema=columns)
 
-    def values(column: pd.Series) -> list:
-        cells = column.tolist()
-        return [cell.tolist() for cell in cells] if cells and isinstance(cells[0], np.ndarray) else cells
+    def widened(row: tuple) -> tuple:
+        return (*row, *no_result) if isinstance(row, _Unapplied) else (None, None, *row)
 
     def run(key: tuple, frames: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        arrived = [row for frame in frames if len(frame) for row in zip(*(values(frame[name]) for name in inputs))]
         # Heartbeats have no symbol. They have moved the watermark, which is all they are for.
-        results = iter(()) if key == (None,) else advance(arrived, state)
-        while rows := [(*key, *row) for row in islice(results, _FRAME_ROWS)]:
+        has_symbol = key != (None,)
+        tables = [as_table(frame) for frame in frames if has_symbol and len(frame)]
+        arrived = pa.concat_tables(tables or [columns.empty_table()]).sort_by([(name, "ascending") for name in order])
+        results = advance(arrived, state) if has_symbol else iter(())
+        while rows := [(*key, *widened(row)) for row in islice(results, _FRAME_ROWS)]:
             # Spark pads these frames with nulls, which must not turn 64-bit integers into floats.
             yield pd.DataFrame(rows, columns=schema.names, dtype=object)
 
     return events.groupBy("symbol").applyInPandasWithState(run, schema, state_schema, "append", timeout)
 
 
-def _apply_unseen(book: LevelBook | OrderBook, events: list[tuple]) -> Iterator[int]:
-    """Apply, in order, the events that the book has not passed yet. Yields the seq after each."""
-    for event in sorted(events, key=itemgetter(0)):
-        if book.last_seq is None or event[0] > book.last_seq:
-            book.apply(*event)
-            yield book.last_seq
+def _apply(book: LevelBook | OrderBook, event: Sequence) -> _Unapplied | None:
+    """Apply an event unless the book has reached it already."""
+    if book.last_seq is not None and event[0] <= book.last_seq:
+        return _Unapplied(event[0], REPEATED if event[0] == book.last_seq else PASSED)
+    book.apply(*event)
+    return None
 
 
-def books_per_event(events: DataFrame) -> DataFrame:
+def books_per_event(events: DataFrame, openings: DataFrame | None = None) -> BookStream:
     """``replay_depth`` on a stream in which each symbol's events first arrive in order of batch.
 
-    Order within a batch is free, and copies may come at any later time.
+    Order within a batch is free, and copies may come at any later time. ``openings`` is a stream of
+    ``OPENING_SCHEMA`` that brings, with the first batch, the books to go on from.
     """
 
-    def advance(arrived: list[tuple], state: GroupState) -> Iterator[tuple]:
+    def advance(arrived: pa.Table, state: GroupState) -> Iterator[tuple]:
         book = LevelBook(state.getOption or LevelBook.EMPTY)
-        for seq in _apply_unseen(book, arrived):
-            yield seq, *book.measure()
+        for is_event, seq, is_snapshot, *sides in as_tuples(arrived):
+            if is_event:
+                yield _apply(book, (seq, is_snapshot, *sides)) or (seq, *book.measure())
+            else:
+                book = LevelBook(State(seq, [], *sides))
         state.update(book.state())
 
-    packed = packed_events(events).select("symbol", *LevelBook.INPUTS)
+    packed = packed_events(events).select("symbol", *LevelBook.INPUTS, F.lit(True).alias("is_event"))
+    if openings is not None:
+        packed = packed.unionByName(openings.withColumns({"is_snapshot": F.lit(True), "is_event": F.lit(False)}))
     output = f"seq bigint, {measure_columns(LevelBook)}"
-    return describe_books(_per_symbol(packed, LevelBook.INPUTS, advance, output, STATE_SCHEMA))
+    books = _per_symbol(packed, ["is_event", *LevelBook.INPUTS], ["is_event", "seq"], advance, output, STATE_SCHEMA)
+    return BookStream(books, describe_books)
 
 
-def order_books_per_batch(events: DataFrame) -> DataFrame:
+def order_books_per_batch(events: DataFrame) -> BookStream:
     """Match an order stream, arriving as for ``books_per_event``; emit each book that a batch changed."""
 
-    def advance(arrived: list[tuple], state: GroupState) -> Iterator[tuple]:
+    def advance(arrived: pa.Table, state: GroupState) -> Iterator[tuple]:
         book = OrderBook(state.getOption or OrderBook.EMPTY)
-        if list(_apply_unseen(book, arrived)):
+        seq_before = book.last_seq
+        yield from filter(None, (_apply(book, event) for event in as_tuples(arrived)))
+        if book.last_seq != seq_before:
             saved = book.state()
             state.update(saved)
             yield book.last_seq, *book.measure(), saved.bids, saved.asks
 
     encoded = encoded_orders(events).select("symbol", *OrderBook.INPUTS)
     output = f"last_seq bigint, {measure_columns(OrderBook)}, {PACKED_BOOK}"
-    books = _per_symbol(encoded, OrderBook.INPUTS, advance, output, STATE_SCHEMA)
-    return closing_rows_as_books(with_quoted_prices(books)).drop("outcome", "filled")
+    books = _per_symbol(encoded, OrderBook.INPUTS, ["seq"], advance, output, STATE_SCHEMA)
+    return BookStream(books, lambda rows: closing_rows_as_books(with_quoted_prices(rows)).drop("outcome", "filled"))
 
 
 class _TimedEvent(NamedTuple):
@@ -100,14 +175,18 @@ class _TimedEvent(NamedTuple):
     bids: list
     asks: list
     spoofing: bool
+    is_last: bool
 
 
-_TIMED_EVENT = f"window bigint, arrival bigint, seq bigint, is_snapshot boolean, {PACKED_BOOK}, spoofing boolean"
+_TIMED_EVENT = (
+    f"window bigint, arrival bigint, seq bigint, is_snapshot boolean, {PACKED_BOOK}, spoofing boolean, is_last boolean"
+)
+_position = itemgetter(0, 1, 2)
 
 
 def books_per_window(
     events: DataFrame, in_arrival_order: bool = False, lateness_ms: int = WINDOW_MS, with_levels: bool = True
-) -> DataFrame:
+) -> BookStream:
     """Each symbol's two-sided book, with its features, after every five-second window of ``logged_at``.
 
     Of a window with snapshots only the last snapshot applies; otherwise all its events do, ordered
@@ -116,19 +195,26 @@ def books_per_window(
 
     Windows follow event time and not micro-batches, so a backlog gives the same rows as a live
     feed. Events wait in the state until their window closes, ``lateness_ms`` after its end by the
-    clock of this symbol or of the whole stream. Anything that arrives later is not applied.
+    clock of this symbol or of the whole stream. An event is unapplied if its symbol has closed that
+    window or a later one. A book is released after an event that is marked ``is_last``.
     """
 
-    def advance(arrived: list[tuple], state: GroupState) -> Iterator[tuple]:
+    def advance(arrived: pa.Table, state: GroupState) -> Iterator[tuple]:
         *saved, waiting, last_closed = state.getOption or (*LevelBook.EMPTY, [], None)
         book = LevelBook(saved)
-        distinct = {row[:3]: row for row in (*waiting, *arrived) if last_closed is None or row[0] > last_closed}
-        in_order = [_TimedEvent._make(distinct[position]) for position in sorted(distinct)]
-        clock = max(state.getCurrentWatermarkMs(), in_order[-1].window - lateness_ms if in_order else 0)
-
-        waiting = []
-        for window, members in groupby(in_order, attrgetter("window")):
-            members = list(members)
+        latest = max((row[0] for row in (*waiting[-1:], *as_tuples(arrived[-1:]))), default=0)
+        clock = max(state.getCurrentWatermarkMs(), latest - lateness_ms)
+        in_order = map(_TimedEvent._make, heapq.merge(waiting, as_tuples(arrived), key=_position))
+
+        waiting, has_ended = [], False
+        for window, events_and_copies in groupby(in_order, attrgetter("window")):
+            if last_closed is not None and window <= last_closed:
+                yield from (_Unapplied(event.seq, PASSED) for event in events_and_copies)
+                continue
+            members = []
+            for _, copies in groupby(events_and_copies, _position):
+                members.append(next(copies))
+                yield from (_Unapplied(copy.seq, REPEATED) for copy in copies)
             if window + WINDOW_MS > clock:
                 waiting += map(tuple, members)
                 continue
@@ -136,43 +222,57 @@ def books_per_window(
                 book.apply(event.seq, event.is_snapshot, event.bids, event.asks)
             levels = book.sides() if with_levels else (None, None)
             yield window, sum(event.spoofing for event in members), *book.measure(), *levels
-            last_closed = window
+            last_closed, has_ended = window, members[-1].is_last
+        if has_ended and not waiting:
+            state.remove()
+            return
         state.update((*book.state(), waiting, last_closed))
         if waiting:
             state.setTimeoutTimestamp(waiting[0][0] + WINDOW_MS)
 
-    label = F.col("label") if "label" in events.columns else F.lit(0)
+    def optional(name: str) -> Column:
+        return F.col(name) if name in events.columns else F.lit(None)
+
     timed = packed_events(events.withWatermark("logged_at", f"{lateness_ms} milliseconds")).withColumns(
         {
             "window": F.unix_millis(window_start(F.col("logged_at"))),
             "arrival": F.unix_micros("logged_at") if in_arrival_order else F.lit(0).cast("long"),
-            "spoofing": label.eqNullSafe(1),
+            "spoofing": optional("label").eqNullSafe(1),
+            "is_last": optional("is_last").eqNullSafe(True),
         }
     )
+    # Spark would silently drop the rows behind the watermark. Without a time of their own, none is behind it.
+    untimed = F.lit(None).cast("timestamp").alias("logged_at", metadata=timed.schema["logged_at"].metadata)
     windows = _per_symbol(
-        timed.select("symbol", "logged_at", *_TimedEvent._fields),
+        timed.select("symbol", untimed, *_TimedEvent._fields),
         _TimedEvent._fields,
+        _position(_TimedEvent._fields),
         advance,
         f"window_start bigint, spoofing_events int, {measure_columns(LevelBook)}, {PACKED_BOOK}",
         f"{STATE_SCHEMA}, waiting array<struct<{_TIMED_EVENT}>>, last_closed bigint",
         GroupStateTimeout.EventTimeTimeout,
     )
-    windows = windows.withColumn("window_start", F.timestamp_millis("window_start"))
-    return two_sided_features(describe_books(windows))
+    return BookStream(windows, lambda rows: two_sided_features(describe_books(_with_window_times(rows))))
 
 
-def late_events(events: DataFrame) -> DataFrame:
+def _with_window_times(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("window_start", F.timestamp_millis("window_start"))
+
+
+def late_events(events: DataFrame) -> BookStream:
     """Events whose symbol had a higher ``seq`` in an earlier window, on a stream in ``logged_at`` order."""
 
-    def advance(arrived: list[tuple], state: GroupState) -> Iterator[tuple]:
-        first_window, first_seq = min(arrived)
+    def advance(arrived: pa.Table, state: GroupState) -> Iterator[tuple]:
+        first_window, first_seq = next(as_tuples(arrived[:1]))
         current, highest_before, highest, reported = state.getOption or (first_window, None, first_seq, [])
         reported = set(reported)
-        for window, seq in sorted(arrived):
+        for window, seq in as_tuples(arrived):
             if window > current:
                 current, highest_before, reported = window, highest, set()
             highest = max(highest, seq)
-            if window == current and highest_before is not None and seq < highest_before and seq not in reported:
+            if window < current:
+                yield _Unapplied(seq, PASSED)
+            elif highest_before is not None and seq < highest_before and seq not in reported:
                 reported.add(seq)
                 yield seq, window, highest_before
         state.update((current, highest_before, highest, sorted(reported)))
@@ -180,8 +280,9 @@ def late_events(events: DataFrame) -> DataFrame:
     late = _per_symbol(
         events.select("symbol", "seq", F.unix_millis(window_start(F.col("logged_at"))).alias("window")),
         ["window", "seq"],
+        ["window", "seq"],
         advance,
         "seq bigint, window_start bigint, last_seq bigint",
         "window bigint, highest_before bigint, highest bigint, reported array<bigint>",
     )
-    return late.withColumn("window_start", F.timestamp_millis("window_start"))
+    return BookStream(late, _with_window_times)

@@ -1,12 +1,14 @@
 """The live detector: the cascade on every symbol's book, every five seconds.
 
-Under its ``output_dir`` a detector appends to the Parquet folders ``verdicts``, ``alerts`` and
-``detections``, and keeps each symbol's latest red-flagged book in the ``VersionedTable``
-``flagged_books``. A failed batch is retried after a restart, and nothing is written twice.
+Under its ``output_dir`` a detector appends to the Parquet folders ``verdicts`` and ``alerts`` and to a
+``DetectionLog``, which can be read by time. It keeps each symbol's latest red-flagged book in the
+``VersionedTable`` ``flagged_books``, and its newest hundred in ``snapshot_history``. A failed batch is
+retried after a restart, and nothing is written twice.
 """
 
 from contextlib import ExitStack
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,20 +25,20 @@ from tapewatch.operators.feed import subscription_list
 from tapewatch.operators.forest import Scorer, SpoofingFilter
 from tapewatch.operators.stress import ScenarioGrid, mean_and_peak_risk
 from tapewatch.operators.wash import ringleaders
-from tapewatch.sources.history import keep_newest
+from tapewatch.sources.history import KEPT_SNAPSHOTS, DetectionLog, keep_newest
 from tapewatch.sources.replays import REPLAY_START_MS, REPLAY_STEP_MS, replay_entries
 from tapewatch.sources.storage import Location, replace_json
-from tapewatch.sources.stores import VersionedTable, append_batch
+from tapewatch.sources.stores import BatchFolder, VersionedTable
 from tapewatch.sources.tables import DEPTH_EVENTS, INSTRUMENTS, REPLAY_FILES, TRADES
 from tapewatch.sources.wire import REPLAY_FIELDS, from_wire
-from tapewatch.streaming.books import books_per_window
+from tapewatch.streaming.books import BookStream, books_per_window
 from tapewatch.streaming.feed import ENTRY_SCHEMA, collect_feed
 from tapewatch.streaming.playback import play_by_time
-from tapewatch.streaming.runtime import Source, cached, for_each_batch, open_stream
+from tapewatch.streaming.runtime import Drain, Source, cached, for_each_batch, open_stream
 
 WINDOW_KEY = ["symbol", "window_start"]
 
-_REPLAY_ENTRY_SCHEMA = "file_id bigint, event_no bigint, logged_at timestamp, data string"
+_REPLAY_ENTRY_SCHEMA = "file_id bigint, event_no bigint, logged_at timestamp, data string, is_last boolean"
 
 
 @dataclass(frozen=True)
@@ -67,36 +69,46 @@ class Detector:
         )
         return cls(scorer, grid, leaders, thresholds)
 
-    def watch(self, books: DataFrame, output_dir: str, checkpoint_dir: str, drain: bool = False) -> StreamingQuery:
+    def watch(self, books: BookStream, output_dir: str, checkpoint_dir: str, drain: Drain = False) -> StreamingQuery:
         """Start assessing a stream from ``books_per_window``."""
-        flagged_books = VersionedTable(books.sparkSession, f"{output_dir}/flagged_books")
+        findings = _Findings(books.rows.sparkSession, output_dir)
 
         def assess(batch: DataFrame, batch_id: int) -> None:
             with cached(self.scorer(batch)) as scored:
                 scores = cascade.stress_suspicious(levels_as_orders(scored), WINDOW_KEY, self.grid, self.thresholds)
                 risks = mean_and_peak_risk(scores, WINDOW_KEY)
                 with cached(cascade.verdicts(scored, WINDOW_KEY, risks, self.leaders, self.thresholds)) as assessed:
-                    _publish(assessed, output_dir, flagged_books, batch_id)
-
-        return for_each_batch(books, assess, checkpoint_dir, drain)
-
-
-def _publish(assessed: DataFrame, output_dir: str, flagged_books: VersionedTable, batch_id: int) -> None:
-    verdicts = assessed.select(*WINDOW_KEY, "spoofing_events", *FEATURES, *cascade.VERDICT)
-    spread = (F.col("best_ask") - F.col("best_bid")).cast(PRICE).alias("spread")
-    alerts = cascade.alerts(assessed, [*WINDOW_KEY, "best_bid", "best_ask", spread])
-    alerts = alerts.where("alert_type = 'SPOOFING'").drop("community_id", "ringleader")
-    alerts = alerts.withColumn("prob_spoofing", F.round("prob_spoofing", 4))
-    detections = cascade.detections(assessed, WINDOW_KEY, flagged_only=True)
-    flagged = newest(assessed.where(F.col("severity").isNotNull()), ["symbol"], ["window_start"], 1)
-    flagged = with_suspect(levels_as_orders(flagged))
-    concurrently(
-        assessed.sparkSession,
-        lambda: append_batch(verdicts.hint("rebalance"), f"{output_dir}/verdicts", batch_id),
-        lambda: append_batch(alerts.hint("rebalance"), f"{output_dir}/alerts", batch_id),
-        lambda: append_batch(detections.hint("rebalance"), f"{output_dir}/detections", batch_id),
-        lambda: keep_newest(flagged_books, flagged, ["window_start"], batch_id=batch_id),
-    )
+                    findings.publish(assessed, batch_id)
+
+        return books.start(assess, output_dir, checkpoint_dir, drain)
+
+
+class _Findings:
+    """The tables that a detector writes."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self._verdicts, self._alerts = BatchFolder(spark, f"{folder}/verdicts"), BatchFolder(spark, f"{folder}/alerts")
+        self._log = DetectionLog(spark, folder)
+        self._latest = VersionedTable(spark, f"{folder}/flagged_books")
+        self._history = VersionedTable(spark, f"{folder}/snapshot_history")
+
+    def publish(self, assessed: DataFrame, batch_id: int) -> None:
+        verdicts = assessed.select(*WINDOW_KEY, "spoofing_events", *FEATURES, *cascade.VERDICT)
+        spread = (F.col("best_ask") - F.col("best_bid")).cast(PRICE).alias("spread")
+        alerts = cascade.alerts(assessed, [*WINDOW_KEY, "best_bid", "best_ask", spread])
+        alerts = alerts.where("alert_type = 'SPOOFING'").drop("community_id", "ringleader")
+        alerts = alerts.withColumn("prob_spoofing", F.round("prob_spoofing", 4))
+        # A streamed book has no id of its own.
+        book = F.xxhash64(*WINDOW_KEY).alias("book_id"), "symbol", F.col("window_start").alias("detected_at")
+        flagged = with_suspect(levels_as_orders(assessed.where(F.col("severity").isNotNull())))
+        concurrently(
+            assessed.sparkSession,
+            lambda: self._verdicts.append(verdicts.hint("rebalance"), batch_id),
+            lambda: self._alerts.append(alerts.hint("rebalance"), batch_id),
+            lambda: self._log.append(cascade.detections(assessed, book, flagged_only=True), batch_id),
+            lambda: keep_newest(self._latest, flagged, ["window_start"], 1, batch_id),
+            lambda: keep_newest(self._history, flagged, ["window_start"], KEPT_SNAPSHOTS, batch_id),
+        )
 
 
 def watch_depth(
@@ -108,11 +120,11 @@ def watch_depth(
     checkpoint_dir: str,
     scenarios_path: str | None = None,
     thresholds: cascade.Thresholds = cascade.STREAM_THRESHOLDS,
-    drain: bool = False,
+    drain: Drain = False,
 ) -> StreamingQuery:
     """Run the detector on a stream of depth events."""
     detector = Detector.load(spark, model_dir, trades_path, scenarios_path, thresholds)
-    books = books_per_window(open_stream(spark, source, DEPTH_EVENTS.schema, in_portions=True))
+    books = books_per_window(open_stream(spark, source, DEPTH_EVENTS.schema))
     return detector.watch(books, output_dir, checkpoint_dir, drain)
 
 
@@ -127,7 +139,7 @@ def watch_feed(
     scenarios_path: str | None = None,
     thresholds: cascade.Thresholds = cascade.STREAM_THRESHOLDS,
     symbol_limit: int | None = None,
-    drain: bool = False,
+    drain: Drain = False,
 ) -> None:
     """Run the collector and the detector on a raw feed, until it is drained or one of them stops.
 
@@ -141,21 +153,20 @@ def watch_feed(
     )
     handed_over = f"{output_dir}/feed/events"
     Location(spark, handed_over).make_folder()
-    events = from_wire(open_stream(spark, handed_over, ENTRY_SCHEMA, in_portions=True))
+    events = from_wire(open_stream(spark, handed_over, ENTRY_SCHEMA))
     events = events.withColumnsRenamed({"received_at": "logged_at", "message_id": "seq"})
     books = books_per_window(events, in_arrival_order=True)
 
+    collect = partial(collect_feed, spark, source, f"{output_dir}/feed", f"{checkpoint_dir}/collector", symbols=symbols)
+    watch = partial(detector.watch, books, output_dir, f"{checkpoint_dir}/detector")
+    if drain:
+        for _ in [None] if drain is True else drain:
+            collect(drain=True).awaitTermination()
+            watch(drain=True).awaitTermination()
+        return
     with ExitStack() as running:
-        collector = collect_feed(
-            spark, source, f"{output_dir}/feed", f"{checkpoint_dir}/collector", drain, symbols=symbols
-        )
-        running.callback(collector.stop)
-        if drain:
-            collector.awaitTermination()
-        watcher = detector.watch(books, output_dir, f"{checkpoint_dir}/detector", drain)
-        running.callback(watcher.stop)
-        if drain:
-            watcher.awaitTermination()
+        running.callback((collector := collect(in_order=True)).stop)
+        running.callback((watcher := watch()).stop)
         while not (watcher.awaitTermination(1) or collector.awaitTermination(1)):
             continue
 
@@ -176,18 +187,22 @@ def watch_replays(
     suspect group of all the trades applies to every red flag. A rerun with the same folders resumes
     the same playback; other replays need new folders.
     """
-    entries, _, rejected = replay_entries(REPLAY_FILES.read(spark, replays_path, spread=True))
-    timed = entries.withColumn("logged_at", F.timestamp_millis(REPLAY_START_MS + REPLAY_STEP_MS * F.col("event_no")))
-    detector, source, _ = concurrently(
+    entries, sizes, rejected = replay_entries(REPLAY_FILES.read(spark, replays_path, spread=True))
+    timed = entries.join(lookup_table(sizes), "file_id").select(
+        *entries.columns,
+        F.timestamp_millis(REPLAY_START_MS + REPLAY_STEP_MS * F.col("event_no")).alias("logged_at"),
+        (F.col("event_no") == F.col("events") - 1).alias("is_last"),
+    )
+    detector, playback, _ = concurrently(
         spark,
         lambda: Detector.load(spark, model_dir, trades_path, scenarios_path, thresholds, by_symbol=False),
-        lambda: play_by_time(timed, "logged_at", "file_id", f"{output_dir}/entries"),
+        lambda: play_by_time(timed, "file_id", "logged_at", "file_id", f"{output_dir}/entries"),
         lambda: replace_json(rejected, f"{output_dir}/rejected"),
     )
-    events = from_wire(open_stream(spark, source, _REPLAY_ENTRY_SCHEMA), REPLAY_FIELDS).withColumns(
+    events = from_wire(open_stream(spark, playback.source, _REPLAY_ENTRY_SCHEMA), REPLAY_FIELDS).withColumns(
         {"symbol": F.col("file_id").cast("string"), "seq": F.col("event_no"), "is_snapshot": F.lit(False)}
     )
-    detector.watch(books_per_window(events), output_dir, checkpoint_dir, drain=True).awaitTermination()
+    detector.watch(books_per_window(events), output_dir, checkpoint_dir, drain=playback)
 
     elapsed_ms = F.unix_millis("window_start") - REPLAY_START_MS
     return spark.read.parquet(f"{output_dir}/verdicts").select(

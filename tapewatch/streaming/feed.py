@@ -6,10 +6,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tapewatch.operators.execution import concurrently
 from tapewatch.operators.feed import feed_totals, is_depth_message, normalize_messages
-from tapewatch.sources.stores import VersionedTable, append_batch
+from tapewatch.sources.stores import BatchFolder, VersionedTable
 from tapewatch.sources.tables import FEED_MESSAGES
 from tapewatch.sources.wire import to_wire
-from tapewatch.streaming.runtime import Source, cached, for_each_batch, open_stream
+from tapewatch.streaming.runtime import Drain, Source, cached, for_each_batch, open_stream
 
 # An entry of the collector's output; ``data`` is the event in the wire format.
 ENTRY_SCHEMA = "message_id bigint, received_at timestamp, symbol string, data string"
@@ -20,15 +20,18 @@ def collect_feed(
     source: Source,
     output_dir: str,
     checkpoint_dir: str,
-    drain: bool = False,
+    drain: Drain = False,
     *,
     symbols: DataFrame | None = None,
+    in_order: bool = False,
 ) -> StreamingQuery:
-    """Publish a raw feed's depth events, in arrival order, to the stream ``events``.
+    """Publish a raw feed's depth events to the stream ``events``.
 
     With ``symbols``, a lookup table, only their events are published. Heartbeats are passed on.
-    Whatever is dropped is counted, by batch and kind, in ``message_counts``.
+    Whatever is dropped is counted, by batch and kind, in ``message_counts``. With ``in_order``, a batch's
+    files appear in arrival order, so a reader that looks in between never sees a later event first.
     """
+    events, message_counts = (BatchFolder(spark, f"{output_dir}/{name}") for name in ("events", "message_counts"))
     is_heartbeat = F.col("message_id").isNull()
     messages = normalize_messages(open_stream(spark, source, FEED_MESSAGES.schema))
     messages = messages.select(
@@ -45,15 +48,15 @@ def collect_feed(
             counts = batch.where(~is_heartbeat).groupBy(F.lit(batch_id).alias("batch_id"), "kind", "published").count()
             concurrently(
                 spark,
-                lambda: append_batch(entries.orderBy("received_at", "message_id"), f"{output_dir}/events", batch_id),
-                lambda: append_batch(counts, f"{output_dir}/message_counts", batch_id),
+                lambda: events.append(entries.orderBy("received_at", "message_id") if in_order else entries, batch_id),
+                lambda: message_counts.append(counts, batch_id),
             )
 
     return for_each_batch(messages, publish, checkpoint_dir, drain)
 
 
 def track_feed_totals(
-    spark: SparkSession, source: Source, table_dir: str, checkpoint_dir: str, drain: bool = False
+    spark: SparkSession, source: Source, table_dir: str, checkpoint_dir: str, drain: Drain = False
 ) -> StreamingQuery:
     """Keep a feed's running ``feed_totals`` in a one-row ``VersionedTable``."""
     table = VersionedTable(spark, table_dir)

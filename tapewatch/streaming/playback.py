@@ -1,52 +1,99 @@
-"""Plays recorded data to the streaming jobs, for backtests and for catching up on an archive."""
+"""Plays recorded data to the streaming jobs, for backtests and for catching up on an archive.
 
-from collections.abc import Sequence
+Order comes from the data alone. The rows are sorted into batches, and a batch reaches the folder that the
+job reads only once the job has finished the one before. File times and listing order play no part.
+"""
+
+import uuid
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
 from math import ceil
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapewatch.operators.execution import lookup_table
 from tapewatch.settings import PLAYBACK_ROWS, task_count
-from tapewatch.sources.stores import append_batch
+from tapewatch.sources.storage import Location, OwnFolder, session_settings
+from tapewatch.sources.stores import MARK_SUCCESS, last_complete
 from tapewatch.streaming.runtime import StreamSource
 
 _MIN_FILE_ROWS = 5_000
 
+# Windows that fall due between two batches can wait for the second.
+_NO_IDLE_BATCHES = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+
+
+@dataclass(frozen=True)
+class Playback:
+    """Batches that wait for a job. Give the job ``source`` to read, and the playback itself as ``drain``."""
+
+    spark: SparkSession
+    waiting: str
+    source: StreamSource
 
-def play(rows: DataFrame, order: Sequence[str], folder: str, batches: int = 3) -> StreamSource:
-    """Store rows as files that a stream reads in ``order``, in batches of equal size.
+    def __iter__(self) -> Iterator[None]:
+        """Release one batch a step. There is always a last step, in which a resumed job can finish."""
+        names = sorted(Location(self.spark, self.waiting).names(), key=lambda name: (len(name), name))
+        for name in names:
+            target = Location(self.spark, f"{self.source.path}/{uuid.uuid4().hex}")
+            Location(self.spark, f"{self.waiting}/{name}").move_to(target)
+            if name != names[-1]:
+                with session_settings(self.spark, _NO_IDLE_BATCHES):
+                    yield
+        yield
 
-    Playing into the same folder again changes nothing, so a stopped job can simply be rerun.
+
+def play(rows: DataFrame, folder: str, batches: int = 3) -> Playback:
+    """Deal rows out to batches without a shuffle, for the jobs that take their input in any order.
+
+    Playing into the same folder again resumes the same playback, so a stopped job can simply be rerun.
     """
-    return _play(rows, order, folder, rows.count(), batches)
+    return _stored(rows.withColumn("batch", F.pmod(F.monotonically_increasing_id(), F.lit(batches))), folder)
 
 
-def play_by_time(rows: DataFrame, time: str, tie: str, folder: str) -> StreamSource:
-    """``play`` in order of ``time`` and in bounded batches, then let the last windows close.
+def play_by_time(rows: DataFrame, book: str, time: str, tie: str, folder: str) -> Playback:
+    """``play`` in order of ``time``, with a bounded share of each ``book`` a batch, and let the last windows close.
 
     They are closed by a heartbeat: a row that holds nothing but a time, which jobs read as a
-    clock and not as data. That takes a batch of its own.
+    clock and not as data.
     """
-    total, last = rows.agg(F.count("*"), F.unix_micros(F.max(time))).first()
+    books = rows.groupBy(book).agg(F.count("*").alias("rows"), F.unix_micros(F.max(time)).alias("last"))
+    total, busiest, last = books.agg(F.sum("rows"), F.max("rows"), F.max("last")).first()
     if total:
         closing = F.timestamp_micros(F.lit(last)) + F.expr("interval 1 minute")
         heartbeat = rows.sparkSession.range(0, 1, numPartitions=1).select(closing.alias(time))
         rows = rows.unionByName(heartbeat, allowMissingColumns=True)
-    return _play(rows, [time, tie], folder, total, max(2, ceil(total / PLAYBACK_ROWS.of(rows.sparkSession))))
+    return _in_order(rows, [time, tie], folder, total or 0, busiest or 0, fewest_batches=2)
 
 
-def play_by_sequence(events: DataFrame, folder: str) -> StreamSource:
-    """``play`` each symbol's events in order of ``seq``, side by side and in bounded batches."""
-    seq, total = F.col("seq").cast("double"), events.count()
-    spans = lookup_table(events.groupBy("symbol").agg(F.min(seq).alias("_first"), F.max(seq).alias("_last")))
+def play_by_sequence(events: DataFrame, folder: str) -> Playback:
+    """``play`` each symbol's events in order of ``seq``, side by side and with a bounded share of each a batch."""
+    seq = F.col("seq").cast("double")
+    extent = F.min(seq).alias("_first"), F.max(seq).alias("_last"), F.count("*").alias("_rows")
+    spans = lookup_table(events.groupBy("symbol").agg(*extent))
+    total, busiest = spans.agg(F.sum("_rows"), F.max("_rows")).first()
     progress = (seq - F.col("_first")) / (F.col("_last") - F.col("_first") + 1)
     placed = events.join(spans, "symbol").select(*events.columns, progress.alias("progress"))
-    batches = max(3, ceil(total / PLAYBACK_ROWS.of(events.sparkSession)))
-    return _play(placed, ["progress", "seq"], folder, total, batches)
+    return _in_order(placed, ["progress", "seq"], folder, total or 0, busiest or 0, fewest_batches=3)
+
+
+def _in_order(
+    rows: DataFrame, order: Sequence[str], folder: str, total: int, busiest: int, fewest_batches: int
+) -> Playback:
+    """A batch is as large as the cluster can take: it is limited by the rows of its busiest task."""
+    tasks = task_count(rows)
+    batches = max(fewest_batches, ceil(max(busiest, total / tasks) / PLAYBACK_ROWS.of(rows.sparkSession)))
+    files_per_batch = max(1, min(tasks, total // batches // _MIN_FILE_ROWS))
+    ranges = rows.repartitionByRange(batches * files_per_batch, *order)
+    return _stored(ranges.withColumn("batch", F.floor(F.spark_partition_id() / files_per_batch)), folder)
 
 
-def _play(rows: DataFrame, order: Sequence[str], folder: str, total: int, batches: int) -> StreamSource:
-    files_per_batch = max(1, min(task_count(rows), total // batches // _MIN_FILE_ROWS))
-    append_batch(rows.repartitionByRange(batches * files_per_batch, *order), folder, 0)
-    return StreamSource(folder, options={"maxFilesPerTrigger": str(files_per_batch)})
+def _stored(batched: DataFrame, folder: str) -> Playback:
+    spark = batched.sparkSession
+    waiting = last_complete(spark, folder, "waiting")
+    if waiting is None:
+        waiting = OwnFolder(spark, folder, "waiting").path
+        batched.write.options(**MARK_SUCCESS).parquet(waiting, partitionBy="batch")
+    Location(spark, f"{folder}/released").make_folder()
+    return Playback(spark, waiting, StreamSource(f"{folder}/released", options={"recursiveFileLookup": "true"}))

@@ -1,7 +1,7 @@
 """How streaming jobs read their input and when they run."""
 
 import re
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 
@@ -12,7 +12,8 @@ from tapewatch.sources.storage import Location
 
 TRIGGER_INTERVAL = "5 seconds"
 
-_PORTION = {"maxBytesPerTrigger": str(64 * 2**20)}
+# By default a file stream ignores a file that is dated a week before the newest one.
+_ANY_FILE_TIME = {"maxFileAge": "36500d"}
 _ADAPTIVE = "spark.sql.adaptive.enabled"
 
 
@@ -28,22 +29,25 @@ class StreamSource:
 # A folder of Parquet files, another file source, or a stream opened with any connector.
 Source = str | StreamSource | DataFrame
 
+# Whether a job stops after the input that is there now. A ``playback.Playback`` drains it at each of its steps.
+Drain = bool | Iterable[None]
 
-def open_stream(spark: SparkSession, source: Source, schema: str, in_portions: bool = False) -> DataFrame:
+
+def open_stream(spark: SparkSession, source: Source, schema: str) -> DataFrame:
     """Read a source as a stream with a declared schema.
 
-    Jobs that keep books sort a symbol's share of a micro-batch in one task. They ask for the
-    backlog of a plain folder ``in_portions``; any other source must bring its own rate limit.
+    All the new files of a folder form one batch, so neither their names nor their times decide the order
+    of events. To work through a large backlog in bounded batches, see ``playback``.
     """
     if isinstance(source, DataFrame):
         return source
     if isinstance(source, str):
-        source = StreamSource(source, options=_PORTION if in_portions else {})
+        source = StreamSource(source)
     path = source.path
     if Location(spark, path).is_file():
         # A file stream wants a folder or a pattern, so a lone file is named by a pattern.
         path = re.sub(r"[^/]+$", r"{\g<0>}", path)
-    return spark.readStream.load(path, source.format, schema, **source.options)
+    return spark.readStream.load(path, source.format, schema, **{**_ANY_FILE_TIME, **source.options})
 
 
 @contextmanager
@@ -61,20 +65,23 @@ def cached(batch: DataFrame) -> Iterator[DataFrame]:
         batch.unpersist()
 
 
-def start(writer: DataStreamWriter, checkpoint_dir: str, drain: bool) -> StreamingQuery:
-    """Start or resume a query. With ``drain`` it stops after the input that is there now."""
-    trigger = {"availableNow": True} if drain else {"processingTime": TRIGGER_INTERVAL}
-    return writer.option("checkpointLocation", checkpoint_dir).trigger(**trigger).start()
+def _start(writer: DataStreamWriter, drain: Drain) -> StreamingQuery:
+    if isinstance(drain, bool):
+        return writer.trigger(**{"availableNow": True} if drain else {"processingTime": TRIGGER_INTERVAL}).start()
+    for _ in drain:
+        query = writer.trigger(availableNow=True).start()
+        query.awaitTermination()
+    return query
 
 
 def for_each_batch(
     stream: DataFrame,
     handle: Callable[[DataFrame, int], None],
     checkpoint_dir: str,
-    drain: bool,
+    drain: Drain,
     output_mode: str = "append",
 ) -> StreamingQuery:
-    """``start`` a query that calls ``handle(batch, batch_id)``, with adaptive execution available.
+    """Start or resume a query that calls ``handle(batch, batch_id)``, with adaptive execution available.
 
     Spark turns that off for a stateful stream, whose own partitions must stay fixed. The batch
     jobs inside ``handle`` still need it, to split skewed joins and to write files of a good size.
@@ -90,4 +97,5 @@ def for_each_batch(
         finally:
             conf.set(_ADAPTIVE, before)
 
-    return start(stream.writeStream.outputMode(output_mode).foreachBatch(run), checkpoint_dir, drain)
+    writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint_dir)
+    return _start(writer.foreachBatch(run), drain)

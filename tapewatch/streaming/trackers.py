@@ -1,67 +1,107 @@
 """Streaming jobs that keep a table up to date. Each resumes from its checkpoint after a stop.
 
 Jobs named ``record_*`` append to a Parquet folder. Those named ``track_*`` maintain a
-``VersionedTable``, in which a replayed batch changes nothing.
+``VersionedTable``, in which a replayed batch changes nothing. Jobs that need their events in
+order list those that they could not apply; see ``books.unapplied_events``.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tapewatch.kernels.books import LevelBook
 from tapewatch.operators import wash
 from tapewatch.operators.books import CAPTURE_ORDER, captured_books, newest, stored_snapshots, with_risk_score
+from tapewatch.operators.depth_replay import describe_books
 from tapewatch.operators.execution import concurrently
 from tapewatch.operators.ladders import merge_published_levels
+from tapewatch.operators.replay import replay
 from tapewatch.sources.history import keep_newest
 from tapewatch.sources.storage import Location, checkpoint
-from tapewatch.sources.stores import VersionedTable, append_batch
+from tapewatch.sources.stores import BatchFolder, VersionedTable
 from tapewatch.sources.tables import BOOK_STATES, DEPTH_EVENTS, ORDER_EVENTS, TRADES
-from tapewatch.streaming.books import books_per_event, books_per_window, late_events, order_books_per_batch
-from tapewatch.streaming.runtime import Source, cached, for_each_batch, open_stream, start
+from tapewatch.streaming.books import (
+    OPENING_SCHEMA,
+    BookStream,
+    books_per_event,
+    books_per_window,
+    late_events,
+    order_books_per_batch,
+)
+from tapewatch.streaming.runtime import Drain, Source, for_each_batch, open_stream
 
+# The rows of an archive come before those of batch 0.
+_ARCHIVE_BATCH = -1
 
-def _record(rows: DataFrame, table_dir: str, checkpoint_dir: str, drain: bool) -> StreamingQuery:
-    return start(rows.writeStream.format("parquet").option("path", table_dir), checkpoint_dir, drain)
+
+def _record(stream: BookStream, table_dir: str, checkpoint_dir: str, drain: Drain) -> StreamingQuery:
+    table = BatchFolder(stream.rows.sparkSession, table_dir)
+
+    def append(rows: DataFrame, batch_id: int) -> None:
+        table.append(rows.drop("bids", "asks"), batch_id)
+
+    return stream.start(append, table_dir, checkpoint_dir, drain)
+
+
+def _catch_up(spark: SparkSession, archive_path: str, table_dir: str, folder: str) -> DataFrame:
+    """Record an archive's books once, through the batch replay. Returns its closing books as a stream."""
+    openings, done = BatchFolder(spark, f"{folder}/openings"), Location(spark, f"{folder}/caught_up.json")
+    if not done.exists():
+        replayed = checkpoint(replay(DEPTH_EVENTS.read(spark, archive_path), ["symbol"], ["seq"], LevelBook))
+        BatchFolder(spark, table_dir).append(describe_books(replayed).drop("bids", "asks"), _ARCHIVE_BATCH)
+        openings.append(replayed.where("bids is not null").select("symbol", "seq", "bids", "asks"), _ARCHIVE_BATCH)
+        done.publish_json({"archive_path": archive_path})
+    return open_stream(spark, f"{folder}/openings", OPENING_SCHEMA)
 
 
 def record_event_books(
-    spark: SparkSession, source: Source, table_dir: str, checkpoint_dir: str, drain: bool = False
+    spark: SparkSession,
+    source: Source,
+    table_dir: str,
+    checkpoint_dir: str,
+    drain: Drain = False,
+    archive_path: str | None = None,
 ) -> StreamingQuery:
-    """Append the measures of each symbol's book after every depth event."""
-    books = books_per_event(open_stream(spark, source, DEPTH_EVENTS.schema, in_portions=True))
+    """Append the measures of each symbol's book after every depth event.
+
+    With ``archive_path`` the job first catches up on that table in batch, where a hot symbol is split over
+    many tasks, and the stream goes on from the books that it leaves. Name the same archive on a restart.
+    """
+    openings = _catch_up(spark, archive_path, table_dir, f"{checkpoint_dir}/archive") if archive_path else None
+    books = books_per_event(open_stream(spark, source, DEPTH_EVENTS.schema), openings)
     return _record(books, table_dir, checkpoint_dir, drain)
 
 
 def record_window_books(
-    spark: SparkSession, source: Source, table_dir: str, checkpoint_dir: str, drain: bool = False
+    spark: SparkSession, source: Source, table_dir: str, checkpoint_dir: str, drain: Drain = False
 ) -> StreamingQuery:
     """Append the measures and features of each symbol's book every five seconds."""
-    books = books_per_window(open_stream(spark, source, DEPTH_EVENTS.schema, in_portions=True), with_levels=False)
-    return _record(books.drop("bids", "asks"), table_dir, checkpoint_dir, drain)
+    books = books_per_window(open_stream(spark, source, DEPTH_EVENTS.schema), with_levels=False)
+    return _record(books, table_dir, checkpoint_dir, drain)
 
 
 def record_late_events(
-    spark: SparkSession, source: Source, table_dir: str, checkpoint_dir: str, drain: bool = False
+    spark: SparkSession, source: Source, table_dir: str, checkpoint_dir: str, drain: Drain = False
 ) -> StreamingQuery:
     """Append the depth events that came too late to be applied in sequence."""
-    late = late_events(open_stream(spark, source, DEPTH_EVENTS.schema, in_portions=True))
+    late = late_events(open_stream(spark, source, DEPTH_EVENTS.schema))
     return _record(late, table_dir, checkpoint_dir, drain)
 
 
 def track_published_levels(
-    spark: SparkSession, source: Source, table_dir: str, checkpoint_dir: str, drain: bool = False
+    spark: SparkSession, source: Source, table_dir: str, checkpoint_dir: str, drain: Drain = False
 ) -> StreamingQuery:
     """Merge depth events, in any order, into a level table; read it with ``published_levels``."""
     table = VersionedTable(spark, table_dir)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        table.update(lambda stored: merge_published_levels(stored, batch), batch_id)
+        table.upsert(batch, ["symbol"], lambda stored: merge_published_levels(stored, batch), batch_id)
 
     return for_each_batch(open_stream(spark, source, DEPTH_EVENTS.schema), merge, checkpoint_dir, drain)
 
 
 def track_latest_captures(
-    spark: SparkSession, source: Source, table_dir: str, checkpoint_dir: str, drain: bool = False
+    spark: SparkSession, source: Source, table_dir: str, checkpoint_dir: str, drain: Drain = False
 ) -> StreamingQuery:
     """Keep each symbol's latest captured book, with its orders. Captures may come in any order."""
     table = VersionedTable(spark, table_dir)
@@ -74,30 +114,30 @@ def track_latest_captures(
 
 
 def track_order_books(
-    spark: SparkSession, source: Source, table_dir: str, checkpoint_dir: str, drain: bool = False
+    spark: SparkSession, source: Source, table_dir: str, checkpoint_dir: str, drain: Drain = False
 ) -> StreamingQuery:
     """Match an order stream and keep each symbol's quotes, counters and risk score."""
     table = VersionedTable(spark, table_dir)
-    books = with_risk_score(order_books_per_batch(open_stream(spark, source, ORDER_EVENTS.schema, in_portions=True)))
+    books = order_books_per_batch(open_stream(spark, source, ORDER_EVENTS.schema))
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch) as changed:
-            keep_newest(table, changed, ["last_seq"], batch_id=batch_id)
+    def merge(changed: DataFrame, batch_id: int) -> None:
+        keep_newest(table, with_risk_score(changed).drop("bids", "asks"), ["last_seq"], batch_id=batch_id)
 
-    return for_each_batch(books.drop("bids", "asks"), merge, checkpoint_dir, drain)
+    return books.start(merge, table_dir, checkpoint_dir, drain)
 
 
 def track_communities(
-    spark: SparkSession, source: Source, output_dir: str, checkpoint_dir: str, drain: bool = False
+    spark: SparkSession, source: Source, output_dir: str, checkpoint_dir: str, drain: Drain = False
 ) -> StreamingQuery:
     """Keep the trade graph in ``edges``, and its communities and ringleaders in ``members``.
 
     A copy of a trade may come at any time, so ids are remembered for good. They go to the folder
-    ``trade_ids`` and not to the state store, which would have to hold them all.
+    ``trade_ids`` and not to the state store, which would have to hold them all. A batch reads only
+    the files there whose ids overlap its own.
     """
     edges, members = VersionedTable(spark, f"{output_dir}/edges"), VersionedTable(spark, f"{output_dir}/members")
     ids_dir = f"{output_dir}/trade_ids"
-    Location(spark, ids_dir).make_folder()
+    trade_ids = BatchFolder(spark, ids_dir)
 
     def grown(known: DataFrame | None) -> DataFrame:
         shares = wash.member_shares(edges.read(), known=known)
@@ -105,14 +145,19 @@ def track_communities(
         return named.select("account", "community_id", "shapley_value", "is_ringleader")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
+        trades = checkpoint(wash.distinct_trades(batch))
+        in_reach = F.col("trade_id").between(*trades.agg(F.min("trade_id"), F.max("trade_id")).first())
         seen = spark.read.schema("trade_id bigint, batch_id bigint").parquet(ids_dir)
-        fresh = wash.distinct_trades(batch).join(seen.where(F.col("batch_id") < batch_id), "trade_id", "left_anti")
-        fresh = checkpoint(fresh)
+        fresh = checkpoint(trades.join(seen.where(in_reach & (F.col("batch_id") < batch_id)), "trade_id", "left_anti"))
         new = fresh.select("buyer", "seller", "volume", F.lit(1).alias("trade_count"))
+
+        def summed(old: DataFrame | None) -> DataFrame:
+            return wash.sum_edges(new if old is None else old.unionByName(new))
+
         concurrently(
             spark,
-            lambda: append_batch(fresh.selectExpr("trade_id", f"bigint({batch_id}) as batch_id"), ids_dir, batch_id),
-            lambda: edges.update(lambda old: wash.sum_edges(new if old is None else old.unionByName(new)), batch_id),
+            lambda: trade_ids.append(fresh.selectExpr("trade_id", f"bigint({batch_id}) as batch_id"), batch_id),
+            lambda: edges.upsert(new, ["buyer", "seller"], summed, batch_id),
         )
         members.update(grown, batch_id)
 

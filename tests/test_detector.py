@@ -1,8 +1,12 @@
 """Five-second books and the live detector's verdicts on them, against brute force."""
 
+from datetime import timedelta
+
+import pytest
+
 from tapewatch.plans import streams, wash_sql
 from tests.support import brute_force, expected
-from tests.support.folders import assert_same, by_key
+from tests.support.folders import assert_same, by_key, rows_of
 
 WINDOW = ("symbol", "window_start")
 
@@ -32,6 +36,21 @@ def test_verdicts_on_a_depth_stream(data):
     assert_verdicts(data, data.run(streams.detect_depth_stream), books, WINDOW, expected.leaders_by_symbol(data).get)
 
 
+@pytest.mark.parametrize(("folder", "hours"), [("sample", 168), ("made_up", 0)])
+def test_live_detections_are_looked_up_by_time(spark, request, folder, hours):
+    data = request.getfixturevalue(folder)
+    flagged = [row for row in data.run(streams.detect_depth_stream) if row["severity"]]
+    newest = max((row["window_start"] for row in flagged), default=None)
+    wanted = [
+        {"symbol": row["symbol"], "detected_at": row["window_start"], "detection_type": stage}
+        for row in flagged
+        for stage in ("SPOOFING", "WASH_TRADING", "RINGLEADER")
+        if row["window_start"] >= newest - timedelta(hours=hours) and (stage == "SPOOFING" or row["ringleader"])
+    ]
+    found = rows_of(streams.live_detection_history(spark, data.path, hours))
+    assert_same(only(found, *wanted[0]), wanted, *wanted[0])
+
+
 def test_verdicts_on_a_raw_feed(data):
     books = expected.window_books(expected.subscribed_feed_logs(data))
     assert_verdicts(data, data.run(streams.detect_live_feed), books, WINDOW, expected.leaders_by_symbol(data).get)

@@ -14,6 +14,7 @@ from tapewatch.operators.wash import ringleaders
 from tapewatch.plans import books_sql, depth_sql, feed_sql, streams, wash_sql
 from tapewatch.plans.depth import BOOK_MEASURES
 from tapewatch.sources import tables
+from tapewatch.sources.history import KEPT_SNAPSHOTS, DetectionLog
 from tapewatch.sources.storage import checkpoint
 from tapewatch.sources.stores import VersionedTable
 from tapewatch.sources.wire import from_wire
@@ -159,7 +160,11 @@ def test_detector(spark, made_up, interrupted):
         for stage in ("SPOOFING", "WASH_TRADING", "RINGLEADER")
         if stage == "SPOOFING" or key[0] in expected.leaders_by_symbol(made_up)
     }
-    assert by_key(rows_of(spark.read.parquet(f"{output}/detections")), *window, "detection_type").keys() == stages
+    logged = rows_of(DetectionLog(spark, output).read())
+    assert by_key(logged, "symbol", "detected_at", "detection_type").keys() == stages
+    newest_first = sorted(alerts, key=lambda alert: alert["window_start"], reverse=True)
+    history = [alert for own in grouped(newest_first, "symbol").values() for alert in own[:KEPT_SNAPSHOTS]]
+    assert_holds(VersionedTable(spark, f"{output}/snapshot_history").read(), only(history, *window), *window)
     latest = [max(own, key=lambda alert: alert["window_start"]) for own in grouped(alerts, "symbol").values()]
     assert_holds(VersionedTable(spark, f"{output}/flagged_books").read(), only(latest, *window, "avg_risk"), "symbol")
 
