@@ -18,6 +18,7 @@ from tapewatch.streaming import detector, feed, trackers
 JOBS = (
     datasets.import_matrices,
     datasets.import_replays,
+    datasets.export_matrices,
     datasets.export_replays,
     datasets.convert_matrices,
     datasets.inject_spoofing,

@@ -4,13 +4,32 @@ Variants keep what ``from_json`` loses: keys that differ only by case, a missing
 a null one, and the number 1 as against the string "1".
 """
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapewatch.functions.arrays import let
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+_NUMBER_ITEM = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?(?=\s*+[,\]])"
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+# From the last match up to the next number in an array, stepping over strings.
+_NEXT_NUMBER_ITEM = rf'\G((?:[^"\[,]++|{_STRING}|[\[,](?!\s*+{_NUMBER_ITEM}))*+[\[,]\s*+)({_NUMBER_ITEM})'
+
+
+def accepting_repeated_keys(rows: DataFrame) -> DataFrame:
+    """Let the last value of a repeated key win in the JSON parsed from ``rows``, as it does in most parsers.
+
+    Spark offers this only as a setting of the session, where it must stay until the plan runs.
+    """
+    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    return rows
+
+
+def with_number_text(text: Column) -> Column:
+    """Put quotes around the numbers in arrays, which parsing would otherwise respell: 1.50 as 1.5, 1e2 as 100.0."""
+    return F.when(text.rlike(r"[\[,]\s*+-?\d"), F.regexp_replace(text, _NEXT_NUMBER_ITEM, '$1"$2"')).otherwise(text)
+
 
 def sealed_parse(text: Column) -> Column:
     """The first half of a strict parse; hand the result, computed once, to ``unsealed``.
@@ -18,11 +37,12 @@ def sealed_parse(text: Column) -> Column:
     Spark's parser stops after the first value and ignores what follows. So the text is parsed
     inside an array, followed by its own hash, which must come back as the second of two items.
     """
-    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), F.xxhash64(text).cast("string"), F.lit("]")))
+    seal = F.xxhash64(text).cast("string")
+    return F.try_parse_json(F.concat(F.lit("["), with_number_text(text), F.lit(","), seal, F.lit("]")))
 
 
 def unsealed(sealed: Column, text: Column) -> Column:
-    """The text as a variant, or null unless it is exactly one JSON value with distinct keys."""
+    """The text as a variant, or null unless it is exactly one JSON value."""
     intact = F.try_variant_get(sealed, "$[1]", "bigint") == F.xxhash64(text)
     only_one = F.try_variant_get(sealed, "$[2]", "variant").isNull()
     return F.when(intact & only_one, F.try_variant_get(sealed, "$[0]", "variant"))
@@ -38,7 +58,7 @@ def array_items(text: Column) -> Column:
     It is sealed in the same way, but never becomes a single variant, whose size is limited.
     """
     seal = F.xxhash64(text)
-    sealed = F.concat(F.lit("["), text, F.lit(",["), seal.cast("string"), F.lit("]]"))
+    sealed = F.concat(F.lit("["), with_number_text(text), F.lit(",["), seal.cast("string"), F.lit("]]"))
 
     def if_intact(found: Column) -> Column:
         return F.when((F.size(found) == 2) & (F.get(F.get(found, 1), 0).try_cast("long") == seal), F.get(found, 0))

@@ -15,7 +15,7 @@ from tapewatch.operators.matrix import BOOK_FEATURES, file_shapes, oriented_samp
 from tapewatch.operators.metrics import label_counts
 from tapewatch.operators.ranges import numbered
 from tapewatch.sources.feature_csv import write_feature_csv
-from tapewatch.sources.loose_files import read_matrix_files, read_replay_files, write_replay_files
+from tapewatch.sources.loose_files import read_matrix_files, read_replay_files, write_matrix_files, write_replay_files
 from tapewatch.sources.replays import replay_entries, replay_events, to_documents
 from tapewatch.sources.storage import checkpoint, replace_json, replace_table
 from tapewatch.sources.tables import MATRIX_LINES, REPLAY_FILES
@@ -32,8 +32,13 @@ def import_replays(spark: SparkSession, files_path: str, replays_path: str) -> N
     read_replay_files(spark, files_path).write.parquet(replays_path)
 
 
+def export_matrices(spark: SparkSession, lines_path: str, files_path: str) -> None:
+    """Write a table of matrix lines out as plain text files, into a new folder."""
+    write_matrix_files(MATRIX_LINES.read(spark, lines_path), files_path)
+
+
 def export_replays(spark: SparkSession, replays_path: str, files_path: str) -> None:
-    """Write a table of replays out as plain JSON files, into a new folder."""
+    """Write a table of replays out as plain files, one JSON array each, into a new folder."""
     write_replay_files(REPLAY_FILES.read(spark, replays_path), files_path)
 
 
@@ -44,16 +49,11 @@ def convert_matrices(
     lines = MATRIX_LINES.read(spark, lines_path, spread=True)
     shapes = checkpoint(file_shapes(lines))
     events = checkpoint(samples_to_depth(oriented_samples(lines, shapes, BOOK_FEATURES), start, max_rows))
-
-    def write_replays() -> None:
-        in_order = numbered(events, ["file_id"], ["sample_no"], "event_no", first=0)
-        replace_table(to_documents(in_order, EVENT_FIELDS), f"{output_dir}/replays")
-
     saved = events.groupBy("file_id").agg(F.count("*").alias("events_saved"))
     report = shapes.where("status = 'ok'").select("file_id", F.col("sample_count").alias("samples_read"))
     concurrently(
         spark,
-        write_replays,
+        lambda: replace_table(to_documents(events, EVENT_FIELDS, "sample_no"), f"{output_dir}/replays"),
         lambda: replace_json(shapes.where("status != 'ok'").select("file_id", "status"), f"{output_dir}/rejected"),
         lambda: replace_json(report.join(saved, "file_id", "left").fillna(0), f"{output_dir}/report"),
     )

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapewatch.functions.documents import (
+    accepting_repeated_keys,
     has_key,
     integer_member,
     is_object,
@@ -38,7 +39,7 @@ def classify_messages(messages: DataFrame) -> DataFrame:
 def _classified(messages: DataFrame) -> DataFrame:
     document, body = F.col("_document"), F.col("_body")
     parsed = (
-        computed_once(messages, _document=sealed_parse(F.col("payload")))
+        computed_once(accepting_repeated_keys(messages), _document=sealed_parse(F.col("payload")))
         .withColumn("_document", unsealed(document, F.col("payload")))
         .withColumn("_body", F.when(has_key(document, "stream"), member(document, "data")))
         .withColumns({"wrapped": body.isNotNull(), "_body": F.coalesce(body, document)})

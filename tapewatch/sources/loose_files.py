@@ -3,7 +3,7 @@
 Imported files get a ``file_id`` from 1 in the order of their paths, and keep their ``path``.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tapewatch.operators.execution import lookup_table
@@ -18,9 +18,30 @@ def read_replay_files(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_replay_files(documents: DataFrame, path: str) -> None:
-    """Write each row of ``tables.REPLAY_FILES`` as a file of its own, into a new folder."""
-    pages = documents.select("file_id", F.coalesce("first_event_no", F.lit(0)).alias("first_event_no"), "body")
-    pages.write.partitionBy("file_id", "first_event_no").text(path)
+    """Write each replay of ``tables.REPLAY_FILES`` as one file, into a new folder.
+
+    The documents of a long replay are streamed into one array: where two meet, their brackets become a comma.
+    """
+    in_file = Window.partitionBy("file_id").orderBy("first_event_no")
+    body = F.col("body")
+    body = F.when(F.lag("file_id").over(in_file).isNull(), body).otherwise(F.regexp_replace(body, r"\A\s*\[", ""))
+    body = F.when(F.lead("file_id").over(in_file).isNull(), body).otherwise(F.regexp_replace(body, r"]\s*\z", ","))
+    _write_lines(documents.withColumn("line", body), "first_event_no", path)
+
+
+def write_matrix_files(lines: DataFrame, path: str) -> None:
+    """Write each matrix of ``tables.MATRIX_LINES`` as one file, into a new folder."""
+    _write_lines(lines.repartition("file_id"), "line_no", path)
+
+
+def _write_lines(lines_by_file: DataFrame, order: str, path: str) -> None:
+    in_order = lines_by_file.sortWithinPartitions("file_id", order).select("file_id", "line")
+    in_order.write.partitionBy("file_id").option("maxRecordsPerFile", 0).text(path)
+
+
+def exported_file_id() -> Column:
+    """The id that an imported file had when it was exported, from its ``path``."""
+    return F.regexp_extract("path", r"/file_id=(-?\d+)/[^/]*$", 1).try_cast("long")
 
 
 def read_matrix_files(spark: SparkSession, path: str) -> DataFrame:

@@ -7,10 +7,17 @@ small files is slow to list and to read. ``sources.loose_files`` converts to and
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tapewatch.functions.documents import array_items, is_json, is_object, number_member
+from tapewatch.functions.documents import (
+    accepting_repeated_keys,
+    array_items,
+    is_json,
+    is_object,
+    number_member,
+    with_number_text,
+)
 from tapewatch.functions.numbers import percent
 from tapewatch.operators.execution import computed_once, lookup_table
 from tapewatch.settings import PAGE_ITEMS
@@ -36,7 +43,7 @@ def _parsed(files: DataFrame) -> DataFrame:
         .when(F.col("events").isNotNull() | is_json(F.col("body")), "not_array")
         .otherwise("bad_json")
     )
-    return computed_once(files, events=array_items(F.col("body"))).withColumn("status", status)
+    return computed_once(accepting_repeated_keys(files), events=array_items(F.col("body"))).withColumn("status", status)
 
 
 def _worst_status() -> Column:
@@ -67,7 +74,7 @@ def replay_events(files: DataFrame) -> Replays:
 
 def replay_entries(files: DataFrame) -> Replays:
     """Events as ``file_id``, ``event_no`` and their own JSON text in ``data``."""
-    return _split(files, F.from_json("body", "array<string>"), [F.col("event").alias("data")])
+    return _split(files, F.from_json(with_number_text(F.col("body")), "array<string>"), [F.col("event").alias("data")])
 
 
 def _split(files: DataFrame, elements: Column, columns: Sequence[Column]) -> Replays:
@@ -83,19 +90,17 @@ def _split(files: DataFrame, elements: Column, columns: Sequence[Column]) -> Rep
     return Replays(events, sizes.drop("status"), rejected.drop("events"))
 
 
-def to_documents(events: DataFrame, fields: Sequence[WireField]) -> DataFrame:
-    """Gather events, numbered from 0 by ``event_no``, into rows of ``tables.REPLAY_FILES``.
+def to_documents(events: DataFrame, fields: Sequence[WireField], order: str = "event_no") -> DataFrame:
+    """Gather stored events into rows of ``tables.REPLAY_FILES``. Any other ``order`` than ``event_no`` may have gaps.
 
     A long file becomes several documents, so that none has to be built whole in one task.
     """
-    page = F.floor(F.col("event_no") / PAGE_ITEMS.of(events.sparkSession))
-    in_order = F.sort_array(F.collect_list(F.struct("event_no", "data")))["data"]
-    return (
-        events.withColumn("data", to_wire(fields))
-        .groupBy("file_id", page.alias("page"))
-        .agg(
-            F.min("event_no").alias("first_event_no"),
-            F.concat(F.lit("["), F.array_join(in_order, ","), F.lit("]")).alias("body"),
-        )
-        .drop("page")
-    )
+    paged = events.withColumn("page", F.floor(F.col(order) / PAGE_ITEMS.of(events.sparkSession)))
+    in_order = F.sort_array(F.collect_list(F.struct(order, to_wire(fields).alias("data"))))["data"]
+    body = F.concat(F.lit("["), F.array_join(in_order, ","), F.lit("]")).alias("body")
+    pages = paged.groupBy("file_id", "page")
+    if order == "event_no":
+        return pages.agg(F.min(order).alias("first_event_no"), body).drop("page")
+    earlier = F.sum("count").over(Window.partitionBy("file_id").orderBy("page")) - F.col("count")
+    firsts = pages.count().select("file_id", "page", earlier.alias("first_event_no"))
+    return firsts.join(pages.agg(body), ["file_id", "page"]).drop("page")

@@ -119,6 +119,21 @@ def test_replays_survive_export_and_import(spark, made_up, tmp_path):
     )
 
 
+def test_a_replay_of_many_documents_stays_one_book_through_export_and_import(spark, made_up, tmp_path):
+    def features(page_items):
+        folder = f"{tmp_path}/{page_items}"
+        with limits(spark, {settings.PAGE_ITEMS: page_items}):
+            datasets.convert_matrices(spark, MATRIX_LINES.path(made_up.path), folder)
+        datasets.export_replays(spark, f"{folder}/replays", f"{folder}/plain")
+        datasets.import_replays(spark, f"{folder}/plain", f"{folder}/imported")
+        return rows_of(datasets.build_features(spark, f"{folder}/imported", folder))
+
+    assert_same(features(7), features(10**9), "file_id", "event_no")
+    for file_id, events in grouped(made_up.sql(files_sql.CONVERTED_EVENTS), "file_id").items():
+        (exported,) = tmp_path.glob(f"7/plain/file_id={file_id}/part-*")
+        assert [event["E"] for event in json.loads(exported.read_text())] == sorted(e["event_ms"] for e in events)
+
+
 def test_matrix_lines_keep_their_order_across_splits(spark, tmp_path):
     content = {"a b.txt": [f"{n} {n * n}" if n % 3 else "" for n in range(300)], "c.csv": ["1,2", "3,4"]}
     for name, lines in content.items():
