@@ -49,12 +49,13 @@ def saved_filter(spark: SparkSession, data_dir: str) -> str:
 def load_feature_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The usable feature rows, as read back from train and test CSV. Skipped rows are counted."""
     cells, folder = FEATURE_ROWS.load(spark, data_dir), scratch_folder(spark, "csv")
-    concurrently(
+    has_breaks, *_ = concurrently(
         spark,
+        lambda: cells.where(F.concat_ws("", *feature_csv.CSV_COLUMNS).rlike(r"[\r\n]")).count() > 0,
         lambda: replace_csv(cells.where("dataset = 'train'"), f"{folder}/train"),
         lambda: replace_csv(cells.where("dataset != 'train'"), f"{folder}/test"),
     )
-    stored = feature_csv.read_feature_cells(spark, f"{folder}/{{train,test}}", ["row_id", "dataset"], multi_line=True)
+    stored = feature_csv.read_feature_cells(spark, f"{folder}/{{train,test}}", ["row_id", "dataset"], has_breaks)
     rows = checkpoint(feature_csv.cast_features(stored).withColumn("row_id", F.col("row_id").cast("long")))
     replace_json(_counts_by_dataset(rows), f"{folder}/counts")
     return rows.where(feature_csv.is_usable())

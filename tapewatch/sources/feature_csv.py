@@ -3,7 +3,6 @@
 import csv
 from collections.abc import Sequence
 from functools import reduce
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,8 +10,8 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from tapewatch.functions.numbers import parse_number
 from tapewatch.operators.books import FEATURES
-from tapewatch.operators.execution import computed_once
-from tapewatch.sources.storage import replace_csv
+from tapewatch.operators.execution import computed_once, lookup_table
+from tapewatch.sources.storage import checkpoint, replace_csv
 
 CSV_COLUMNS = (*FEATURES, "label")
 
@@ -26,29 +25,32 @@ def read_feature_cells(
 ) -> DataFrame:
     """The text of the ``extra`` columns and the six required ones, from a CSV file or a folder of them.
 
-    Spark would apply one file's header to all, so files are grouped by header and each layout is
-    read by name. ``multi_line`` allows line breaks in quoted cells, but a file is then read whole.
+    Spark would apply one file's header to all, so each distinct header is a layout that is read by name,
+    from the files that have it. ``multi_line`` allows line breaks in quoted cells, but a file is then read whole.
     """
-    wanted = [*extra, *CSV_COLUMNS]
-    layouts = []
-    for header, files in _files_by_header(spark, path):
+    wanted, layouts = [*extra, *CSV_COLUMNS], []
+    files = checkpoint(_file_headers(spark, path))
+    headers = files.groupBy("header").agg(F.min("_file")).collect()
+    for header, example in headers:
         names = [name.strip() for name in next(csv.reader([header]))]
         missing = [name for name in wanted if name not in names]
         if missing:
-            raise ValueError(f"{files[0]} lacks the columns: {', '.join(missing)}")
+            raise ValueError(f"{example} lacks the columns: {', '.join(missing)}")
         schema = StructType([StructField(name, StringType()) for name in names])
-        cells = spark.read.csv([unquote(file) for file in files], schema, header=True, escape='"', multiLine=multi_line)
+        cells = spark.read.csv(path, schema, header=True, escape='"', multiLine=multi_line)
+        if len(headers) > 1:
+            own = lookup_table(files.where(F.col("header") == header).select("_file"))
+            cells = cells.join(own, cells["_metadata.file_path"] == own["_file"], "left_semi")
         layouts.append(cells.select(*wanted))
     if not layouts:
         raise ValueError(f"{path} has no header and lacks the columns: {', '.join(wanted)}")
     return reduce(DataFrame.union, layouts)
 
 
-def _files_by_header(spark: SparkSession, path: str) -> list:
+def _file_headers(spark: SparkSession, path: str) -> DataFrame:
     lines = spark.read.text(path).where("_metadata.file_block_start = 0 and trim(value) != ''")
     lines = lines.select("_metadata.file_path", "value", F.monotonically_increasing_id().alias("place"))
-    headers = lines.groupBy("file_path").agg(F.min_by("value", "place").alias("header"))
-    return headers.groupBy("header").agg(F.sort_array(F.collect_list("file_path"))).collect()
+    return lines.groupBy(F.col("file_path").alias("_file")).agg(F.min_by("value", "place").alias("header"))
 
 
 def cast_features(cells: DataFrame) -> DataFrame:
