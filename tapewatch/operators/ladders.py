@@ -14,7 +14,7 @@ from tapewatch.operators.depth import EVENT_KEY, packed_events, snapshot_flag
 from tapewatch.operators.execution import concurrently, lookup_table
 from tapewatch.operators.ranges import maxima_before, sums_before
 from tapewatch.operators.replay import since_last_reset
-from tapewatch.sources.storage import checkpoint
+from tapewatch.sources.storage import checkpoint, stored_table
 
 _SEGMENT = ["symbol", "segment"]
 _MOMENTS_PER_STRETCH = 256
@@ -46,15 +46,15 @@ def ladders_as_of(events: DataFrame, probes: DataFrame) -> DataFrame:
     a level is given the run of moments that see it, and only those runs are expanded. The work
     is the size of the input plus the size of the answer.
     """
-    snapshots = events.where("is_snapshot").select(*EVENT_KEY, "is_snapshot")
-    moments = checkpoint(_timeline(snapshots, probes).where("is_probe"))
-    asked, segment_ends, placed = concurrently(
+    probed = events.join(lookup_table(probes.select("symbol").distinct()), "symbol", "left_semi")
+    timeline = stored_table(_timeline(probed.select(*EVENT_KEY, "is_snapshot", "bids", "asks"), probes))
+    moments = timeline.where("is_probe")
+    asked, segment_ends = concurrently(
         events.sparkSession,
         lambda: lookup_table(probes.join(moments, EVENT_KEY).select("probe_id", "symbol", "moment")),
         lambda: lookup_table(moments.groupBy(*_SEGMENT).agg(F.max("moment").alias("last_moment"))),
-        lambda: _timeline(events.select(*EVENT_KEY, "is_snapshot", "bids", "asks"), probes).where("not is_probe"),
     )
-    seen = placed.join(segment_ends, _SEGMENT).where("moment <= last_moment")
+    seen = timeline.where("not is_probe").join(segment_ends, _SEGMENT).where("moment <= last_moment")
     return _each_moment(_runs(seen)).join(asked, ["symbol", "moment"]).select("probe_id", *_level_columns())
 
 

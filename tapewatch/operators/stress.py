@@ -55,9 +55,12 @@ def draw_scenarios(spark: SparkSession, count: int = 200, seed: int = 42) -> Dat
 
 @dataclass(frozen=True)
 class ScenarioGrid:
-    """The runnable scenarios, packed into blocks of bounded size. Build it once and reuse it."""
+    """The runnable scenarios, packed into blocks of bounded size. Build it once and reuse it.
 
-    blocks: DataFrame
+    A grid that is counted as a single block is held as an Arrow table, and travels to the books with their tasks.
+    """
+
+    blocks: DataFrame | pa.Table
     block_count: int
     runnable: int
     total: int
@@ -75,7 +78,7 @@ class ScenarioGrid:
             .agg(F.collect_list(F.struct("scenario_id", "market_volume", noise.alias("noise"))).alias("scenarios"))
             .withColumn("scenarios", F.sort_array("scenarios"))
         )
-        return cls(checkpoint(blocks), block_count, runnable, total)
+        return cls(blocks.toArrow() if block_count == 1 else checkpoint(blocks), block_count, runnable, total)
 
 
 def stress_scores(books: DataFrame, keys: Sequence[str], grid: ScenarioGrid) -> DataFrame:
@@ -140,15 +143,15 @@ def _packed_books(books: DataFrame, keep: Sequence[str]) -> DataFrame:
 def _under_each_scenario(
     books: DataFrame, keys: Sequence[str], grid: ScenarioGrid, evaluate: Callable[..., list], columns: str
 ) -> DataFrame:
-    """Deal the books evenly over the tasks, each of which also gets the scenarios, a block at a time.
+    """Evaluate the books where they are if the grid is one block, and else bring the two together in a shuffle.
 
-    The shuffle moves a book once per block and not once per scenario, and the grid is neither
-    collected nor broadcast, so it may be of any size.
+    That deals the books evenly over the tasks, each of which also gets the scenarios, a block at a time. It
+    moves a book once per block and not once per scenario, so the grid may be of any size.
     """
     schema = extended_schema(books.select(*keys), f"scenario_id bigint, {columns}")
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for scenarios, rows in _books_by_block(batches):
+    def run(pairs: Iterator[tuple[Scenarios, pa.RecordBatch]]) -> Iterator[pa.RecordBatch]:
+        for scenarios, rows in pairs:
             batch = Books(rows, scenarios.market_volume.max())
             for book, chosen in batch.tiles(len(scenarios.ids)):
                 noise = Noise(*batch.quotes(book), *scenarios.draws(chosen))
@@ -156,6 +159,11 @@ def _under_each_scenario(
                 named = rows.select(keys).take(book).columns
                 yield pa.record_batch([*named, scenarios.ids[chosen], *results], names=schema.names)
 
+    if grid.block_count == 1:
+        held = [Scenarios(block.values) for block in grid.blocks["scenarios"]]
+        return _packed_books(books, keys).mapInArrow(
+            lambda batches: run((scenarios, rows) for rows in filter(len, batches) for scenarios in held), schema
+        )
     tasks = task_count(books)
     dealt = _packed_books(books, keys).withColumn("task", F.pmod(F.hash(*keys), F.lit(tasks)))
     dealt = dealt.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(grid.block_count - 1))))
@@ -164,7 +172,7 @@ def _under_each_scenario(
         dealt.unionByName(copies, allowMissingColumns=True)
         .repartitionById(tasks, "task")
         .sortWithinPartitions("block", F.col("scenarios").isNull())
-        .mapInArrow(run, schema)
+        .mapInArrow(lambda batches: run(_books_by_block(batches)), schema)
     )
 
 
