@@ -9,7 +9,6 @@ merging two levels, are therefore merge joins with no shuffle. Levels of equally
 there are logarithmically many, and an entry is rewritten logarithmically often.
 """
 
-import json
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -97,7 +96,7 @@ class SuffixIndex:
         buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
         self._state = {"min_length": min_length, "buckets": buckets, "levels": [], "matches": []}
         if manifests := Location(spark, f"{folder}/manifests").names():
-            self._state = json.loads(spark.read.text(f"{folder}/manifests/{max(manifests)}", wholetext=True).first()[0])
+            self._state = Location(spark, f"{folder}/manifests/{max(manifests)}").read_json()
         if self._state["min_length"] != min_length:
             raise ValueError(f"{folder} was built for matches of {self._state['min_length']} bytes")
 
@@ -116,7 +115,7 @@ class SuffixIndex:
             while levels and levels[-1][1] == size:
                 name, size = self._write_level(self._merged(levels.pop()[0], name)), 2 * size
         state = {**self._state, "levels": [*levels, (name, size)], "matches": [*self._state["matches"], matches]}
-        Location(self._spark, f"{self._folder}/manifests/{len(state['matches']):010d}.json").write_json(state)
+        Location(self._spark, f"{self._folder}/manifests/{len(state['matches']):010d}.json").publish_json(state)
         self._state = state
         for retired in self._own.keys() - {*state["matches"], *dict(state["levels"])}:
             self._own.pop(retired).remove()
@@ -151,9 +150,8 @@ class SuffixIndex:
 
     def _new_folder(self, prefix: str) -> str:
         folder = OwnFolder(self._spark, self._folder, prefix)
-        name = folder.path.rpartition("/")[2]
-        self._own[name] = folder
-        return name
+        self._own[folder.name] = folder
+        return folder.name
 
     def _write_level(self, entries: DataFrame) -> str:
         name = self._new_folder("level")

@@ -14,11 +14,13 @@ SCHEMAS = {
     "benchmark": {"item_id": "int64", "text": "string"},
 }
 
+# All made up.
 ODD_URLS = (
     *(None, "", "example.net/en/", "://", "https://", "https://net", "https://net/", "https://a.net?x=/", "x://.net/"),
     *("HTTPS://WWW.Example.NET/en/a", "https://example.net/EN/", "https://example.net/en", "https://anexample.net/en/"),
-    *("https://example.com/de/x#y", "https://example.com:80/de/", "https://É.org/fr/\nx", "a://b.org/fr/?u=c://d.net/"),
-    *("https://casino.org/fr/1", "https://big-casino7.org/de/", "https://roads.org/", "https://" + "a." * 5000 + "net/"),
+    *("https://example.com/de/x#y", "https://example.com:80/de/", "https://É.org/fr/\nx"),
+    *("https://casino.org/fr/1", "https://big-casino7.org/de/", "https://roads.org/"),
+    *("a://b.org/fr/?u=c://d.net/", "https://" + "a." * 5000 + "net/"),
 )
 
 
@@ -27,7 +29,8 @@ class Corpus:
     path: str
 
     def rows(self, table, *columns):
-        return [tuple(row.values()) for row in pq.read_table(f"{self.path}/{table}.parquet", columns=list(columns)).to_pylist()]
+        stored = pq.read_table(f"{self.path}/{table}.parquet", columns=list(columns))
+        return [tuple(row.values()) for row in stored.to_pylist()]
 
     @property
     def documents(self):

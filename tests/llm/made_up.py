@@ -14,7 +14,7 @@ def prose(rng, n_words, vocabulary=5000):
 
     def word():
         number = rng.randrange(vocabulary)
-        return "".join("bdfgklmnprstvz"[number // 14**place % 14] + "aeioué"[(number + place) % 6] for place in range(4))
+        return "".join("bdfgklmnprstvz"[number // 14**at % 14] + "aeioué"[(number + at) % 6] for at in range(4))
 
     return " ".join(rng.choice(("the", "of", "and", "to")) if rng.random() < 0.33 else word() for _ in range(n_words))
 
@@ -34,7 +34,8 @@ def odd_documents():
     passage, copied, twice = prose(rng, 60), prose(rng, 90), prose(rng, 50)
     texts = [
         *(None, "", " \t\r\n\v\f", "one", "ONE", "one one", "two words", "two\n\nwords ", "\ufeffmark\x00nul"),
-        "İstanbul ΟΔΟΣ Straße e\u0301 \u00a0no\u00a0break\u2003em\x85next\x1cfile 😀 日本語 it's 3½ <|endoftext|>x",
+        "İstanbul ΟΔΟΣ Straße e\u0301 \u00a0no\u00a0break\u2003em\x85next\x1cfile",
+        "😀 日本語 it's 3½ <|endoftext|>x",
         *(copied, copied, copied.upper(), copied.replace(" ", " \n"), edited(rng, copied, 1), edited(rng, copied, 9)),
         *(f"{prose(rng, rng.randrange(40))} {passage} {prose(rng, rng.randrange(40))}" for _ in range(6)),
         f"{twice}\n{prose(rng, 5)}\n{twice}",

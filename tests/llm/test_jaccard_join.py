@@ -59,7 +59,7 @@ def test_very_long_texts(spark):
 
 def test_one_document_of_each_group_stays(spark):
     rows = odd_documents()
-    firsts = {row for row, (doc_id, _, component) in zip(rows, brute_force.near_duplicates(rows)) if doc_id == component}
+    firsts = {row for row, (doc_id, _, first) in zip(rows, brute_force.near_duplicates(rows)) if doc_id == first}
     assert bag(drop_near_duplicates(frame(spark, rows)).collect()) == bag(firsts)
 
 

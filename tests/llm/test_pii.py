@@ -67,7 +67,7 @@ def test_redaction(spark):
         "": "",
         "nothing here": "nothing here",
         "a@b.co": "<EMAIL>",
-        "﻿😀 a@b.co﻿ and 10.0.0.1.": "﻿😀 <EMAIL>﻿ and <IP>.",
+        "\ufeff😀 a@b.co\ufeff and 10.0.0.1.": "\ufeff😀 <EMAIL>\ufeff and <IP>.",
         "root@10.0.0.1 or +1 202 555 0143x@b.co!": "<EMAIL> or <PHONE>!",
     }
     assert sorted(redact_pii(frame(spark, enumerate(cases))).collect()) == list(enumerate(cases.values()))

@@ -62,5 +62,6 @@ def test_each_rule_catches_its_kind_of_junk(spark):
 
 def test_a_table_of_ones_own_has_inclusive_bounds(spark):
     rules = [Rule("symbols", "symbols_per_word", maximum=0.5), Rule("lines", "n_lines", minimum=2, from_words=3)]
-    assert failures(spark, [None, "a #", "a ##", "a b c", "a b\nc"], rules=rules) == [[], [], ["symbols"], ["lines"], []]
+    texts = [None, "a #", "a ##", "a b c", "a b\nc"]
+    assert failures(spark, texts, rules=rules) == [[], [], ["symbols"], ["lines"], []]
     assert keep_good(frame(spark, [(1, None)]), rules=[]).count() == 1

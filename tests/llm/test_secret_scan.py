@@ -35,7 +35,7 @@ def test_leaked_secrets(spark, corpus):
 
 def test_jumbled_fragments_match_the_plain_patterns(spark):
     fragments = (
-        *("token", "Api_Key=", "passwd :", "ſecret=", "toKen=", "=", " ", "'", '"', "abc", "é😀", "\n"),
+        *("token", "Api_Key=", "passwd :", "ſecret=", "to\u212aen=", "=", " ", "'", '"', "abc", "é😀", "\n"),
         *("AKIA", "Q7Q7Q7Q7", "0123456789ab", "f"),
     )
     rng = random.Random(2)
