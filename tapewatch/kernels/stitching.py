@@ -51,26 +51,22 @@ def load_state(book_type: type[Book], opening: str | None) -> State:
 def stitch(batches: Iterator[pa.RecordBatch], book_type: type[Book], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
     """Chain the sorted ``(*keys, range, trial)`` rows of each log into an opening book per range.
 
-    Yields ``(*keys, range, opening, proven_range, retry)``. ``proven_range`` is the latest range,
-    up to this one, whose opening is certain. ``retry`` says that the range's trial assumed
-    another opening. The last range of a log needs no trial and comes with a null one.
+    Yields ``(*keys, range, opening, retry)``. ``retry`` says that the range's trial assumed another
+    opening; once none did, all are certain. The last range of a log needs no trial and comes with a null one.
     """
     log = None
     for batch in batches:
         for row in range(len(batch)):
             *keys, number, trial = (column[row].as_py() for column in batch.columns)
             if keys != log:
-                log, opening, certain = keys, book_type.EMPTY, True
-            if certain:
-                proven = number
+                log, opening = keys, book_type.EMPTY
             text, retry = json.dumps(opening), False
             if trial:
                 assumed, closing, was_reset, *footprint = json.loads(trial)
                 assumed, closing = State(*assumed), State(*closing)
                 retry = not was_reset and _resting(book_type, assumed) != _resting(book_type, opening)
-                certain = was_reset or (certain and not retry)
                 opening = closing if was_reset else _carry(book_type, opening, assumed, closing, *footprint)
-            yield pa.record_batch([[value] for value in (*keys, number, text, proven, retry)], schema=schema)
+            yield pa.record_batch([[value] for value in (*keys, number, text, retry)], schema=schema)
 
 
 def _resting(book_type: type[Book], state: State) -> list[dict[int, tuple]]:

@@ -6,7 +6,7 @@ carries what the later ranges need to know.
 """
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -55,6 +55,12 @@ class Cuts:
         # Without the barrier, a filter on the range would inline every step into the next.
         return computed_once(found.drop("_starts"), **{RANGE: F.col(RANGE)})
 
+    def merged(self, fewest: int) -> "Cuts":
+        """Join up to four neighbouring ranges into one, as long as that leaves a group ``fewest`` of them."""
+        stride = F.greatest(F.least(F.floor((F.size("_starts") + 1) / fewest), F.lit(4)), F.lit(1))
+        table = checkpoint(self.table.withColumn("_starts", F.filter("_starts", lambda _, at: (at + 1) % stride == 0)))
+        return replace(self, table=table, most_per_group=table.agg(F.max(F.size("_starts"))).first()[0])
+
     def last_ranges(self) -> DataFrame:
         """The keys of each hot group with its highest ``RANGE``."""
         return self.table.select(*self.keys, F.size("_starts").alias(RANGE))

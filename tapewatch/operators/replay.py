@@ -12,10 +12,12 @@ before it leave, and these opening books are found without any task reading the
 An opening is proven once every trial before it assumed the right book, or a snapshot came
 between, so a feed with snapshots needs one pass over the ends of its ranges. Other logs need a
 few passes, provided that their book forgets its past within a range, as it does when most orders
-are soon cancelled. Only proven openings are used: a range whose opening is still unproven when
-the passes stop paying is replayed together with the range before it.
+are soon cancelled. If the passes stop paying, neighbouring ranges are merged and tried again. A log
+that never forgets ends up in about eight ranges, which settle one a pass; that is exact but no
+faster than one task, and is reported as a ``SequentialLogWarning``.
 """
 
+import warnings
 from collections.abc import Sequence
 from functools import partial
 
@@ -32,12 +34,17 @@ from tapewatch.operators.ranges import RANGE, Cuts, find_cuts
 from tapewatch.settings import task_count
 from tapewatch.sources.storage import checkpoint
 
-# Passes that may settle less than a quarter of the open ranges, before trying is given up.
+# Passes that may settle less than a quarter of the open ranges, before ranges are merged.
 _SLOW_PASSES = 4
+_FEWEST_RANGES = 8
 
 PACKED_BOOK = "bids array<bigint>, asks array<bigint>"
 
 
+class SequentialLogWarning(RuntimeWarning):
+    """A hot log whose ranges cannot be replayed side by side, because each depends on all before it."""
+
+
 def replay(
     log: DataFrame,
     keys: Sequence[str],
@@ -58,7 +65,7 @@ def replay(
     shown = list(dict.fromkeys([*keys, *order, *keep]))
     log = log.select(*dict.fromkeys([*shown, *book_type.INPUTS]))
     cuts = find_cuts(log, keys, order)
-    log = _in_ranges(log, cuts, book_type) if cuts else _whole(log)
+    log = in_ranges(log, cuts, book_type) if cuts else _whole(log)
     fold = Fold(
         group=[*keys, RANGE],
         order=order,
@@ -96,28 +103,28 @@ def _whole(log: DataFrame) -> DataFrame:
     return log.withColumns({RANGE: F.lit(0), OPENING: F.lit(None).cast("string"), CLOSES: F.lit(True)})
 
 
-def _in_ranges(log: DataFrame, cuts: Cuts, book_type: type[Book]) -> DataFrame:
+def in_ranges(log: DataFrame, cuts: Cuts, book_type: type[Book]) -> DataFrame:
     """The log with the range that each event is replayed in, and a row with each range's opening."""
     piece = [*cuts.keys, RANGE]
     hot, cold = cuts.separate(log)
     if cuts.has_copies:
         hot = checkpoint(hot.dropDuplicates([*cuts.keys, *cuts.order]))
         log = cold.unionByName(hot)
-    proven = F.col("proven_range")
-    plan = opening_books(cuts.assign(hot), cuts, book_type)
-    plan = plan.withColumn(CLOSES, proven == F.max(proven).over(Window.partitionBy(*cuts.keys)))
+    while (plan := _opening_books(hot, cuts, book_type)) is None:
+        cuts = cuts.merged(_FEWEST_RANGES)
+    plan = plan.withColumn(CLOSES, F.col(RANGE) == F.max(RANGE).over(Window.partitionBy(*cuts.keys)))
 
-    events = cuts.assign(log).join(F.broadcast(plan.select(*piece, proven, CLOSES)), piece, "left")
-    events = events.withColumns({RANGE: F.coalesce(proven, F.lit(0)), CLOSES: F.coalesce(CLOSES, F.lit(True))})
-    openings = plan.where(F.col(RANGE) == proven).select(*piece, OPENING, CLOSES)
-    return events.drop("proven_range").unionByName(openings, allowMissingColumns=True)
+    events = cuts.assign(log).join(F.broadcast(plan.select(*piece, CLOSES)), piece, "left")
+    events = events.withColumns({RANGE: F.coalesce(RANGE, F.lit(0)), CLOSES: F.coalesce(CLOSES, F.lit(True))})
+    return events.unionByName(plan.select(*piece, OPENING, CLOSES), allowMissingColumns=True)
 
 
-def opening_books(hot: DataFrame, cuts: Cuts, book_type: type[Book]) -> DataFrame:
-    """One row per range, with its ``OPENING`` and the latest ``proven_range`` up to it."""
+def _opening_books(hot: DataFrame, cuts: Cuts, book_type: type[Book]) -> DataFrame | None:
+    """One row per range, with its proven ``OPENING``. None if the ranges are too short to settle."""
     piece = [*cuts.keys, RANGE]
     last_ranges = cuts.last_ranges()
-    events = hot.join(F.broadcast(last_ranges), piece, "left_anti").withColumn(OPENING, F.lit(None).cast("string"))
+    events = cuts.assign(hot).join(F.broadcast(last_ranges), piece, "left_anti")
+    events = events.withColumn(OPENING, F.lit(None).cast("string"))
     if book_type.RESET_FLAG:
         events = since_last_reset(events, piece, cuts.order, book_type.RESET_FLAG)
 
@@ -127,14 +134,16 @@ def opening_books(hot: DataFrame, cuts: Cuts, book_type: type[Book]) -> DataFram
         return _run(trial, rows.withColumn(CLOSES, F.lit(True)), "trial string")
 
     def chain(trials: DataFrame) -> DataFrame:
-        schema = extended_schema(trials.select(*piece), f"{OPENING} string, proven_range int, retry boolean")
+        schema = extended_schema(trials.select(*piece), f"{OPENING} string, retry boolean")
         arranged = trials.repartition(*cuts.keys).sortWithinPartitions(*piece)
         return arranged.mapInArrow(partial(stitch, book_type=book_type, schema=to_arrow_schema(schema)), schema)
 
     trials = checkpoint(attempt(events).unionByName(last_ranges, allowMissingColumns=True))
     plan = checkpoint(chain(trials))
     pending, slow_passes = plan.where("retry").count(), 0
-    while pending and slow_passes < _SLOW_PASSES:
+    while pending:
+        if slow_passes == _SLOW_PASSES and cuts.most_per_group + 1 >= 2 * _FEWEST_RANGES:
+            return None
         wrong = plan.where("retry")
         chosen = F.broadcast(wrong.select(*piece))
         again = events.join(chosen, piece, "left_semi")
@@ -143,6 +152,9 @@ def opening_books(hot: DataFrame, cuts: Cuts, book_type: type[Book]) -> DataFram
         plan = checkpoint(chain(trials))
         before, pending = pending, plan.where("retry").count()
         slow_passes += 4 * pending > 3 * before
+    if slow_passes >= _SLOW_PASSES:
+        slowest = wrong.select(*cuts.keys).first().asDict()
+        warnings.warn(f"the ranges of {slowest} had to be settled one after another", SequentialLogWarning, 2)
     return plan
 
 

@@ -1,6 +1,7 @@
 """Hot groups are really cut, and cutting them changes no result."""
 
 import random
+import warnings
 from collections import Counter
 
 import pytest
@@ -11,7 +12,8 @@ from tapewatch import settings
 from tapewatch.kernels.books import LevelBook, OrderBook
 from tapewatch.operators.order_replay import encoded_orders, replay_orders
 from tapewatch.operators.ranges import RANGE, find_cuts, maxima_before, numbered, sums_before
-from tapewatch.operators.replay import opening_books
+from tapewatch.operators.replay import SequentialLogWarning, in_ranges
+from tapewatch.sources.storage import checkpoint
 from tapewatch.sources.tables import DEPTH_EVENTS, ORDER_EVENTS
 from tests.support.folders import assert_same, limits, rows_of
 
@@ -64,12 +66,19 @@ def test_thousands_of_cuts_as_on_a_large_cluster(spark):
     assert cuts.assign(rows).where(F.col(RANGE) == F.col("id")).count() == 8_000
 
 
-def settled_and_total_ranges(spark, log, book_type):
-    log = log.select("symbol", *book_type.INPUTS).distinct()
-    with limits(spark, {settings.HOT_GROUP_ROWS: log.count() // 2}):
+def range_sizes_and_first_count(spark, log, book_type, shares=2):
+    """The events in each range that a log is replayed in, and into how many ranges it was first cut."""
+    log = checkpoint(log.select("symbol", *book_type.INPUTS).distinct())
+    with limits(spark, {settings.HOT_GROUP_ROWS: log.count() // shares}):
         cuts = find_cuts(log, ["symbol"], ["seq"])
-        plan = rows_of(opening_books(cuts.assign(log), cuts, book_type))
-    return len({row["proven_range"] for row in plan}), len(plan)
+        sizes = in_ranges(log, cuts, book_type).where("seq is not null").groupBy(RANGE).count().collect()
+    return [size for _, size in sizes], cuts.most_per_group + 1
+
+
+def settled_and_total_ranges(spark, log, book_type):
+    with warnings.catch_warnings(action="error", category=SequentialLogWarning):
+        sizes, total = range_sizes_and_first_count(spark, log, book_type)
+    return len(sizes), total
 
 
 def test_every_range_of_a_crossing_feed_without_snapshots_is_replayed_by_itself(spark, made_up):
@@ -91,14 +100,15 @@ def test_every_range_of_an_order_log_with_prompt_cancels_is_replayed_by_itself(s
     assert_cutting_changes_nothing(spark, events)
 
 
-def test_a_log_that_never_forgets_stays_mostly_whole_and_is_still_exact(spark):
+def test_a_log_that_never_forgets_is_reported_but_still_cut_and_exact(spark):
     # Every event depends on all before it: nothing is cancelled, and one price takes all orders.
     rng = random.Random(5)
     rows = [("x", n, None, "ADD", n, rng.choice(["BID", "ASK"]), 1.0, rng.randint(1, 99)) for n in range(600)]
     events = spark.createDataFrame(rows, ORDER_EVENTS.schema)
-    settled, total = settled_and_total_ranges(spark, encoded_orders(events), OrderBook)
-    assert settled < total / 2
-    assert_cutting_changes_nothing(spark, events)
+    with pytest.warns(SequentialLogWarning, match="'x'"):
+        sizes, total = range_sizes_and_first_count(spark, encoded_orders(events), OrderBook, shares=5)
+        assert_cutting_changes_nothing(spark, events)
+    assert len(sizes) < total / 2 and max(sizes) <= len(rows) / 4
 
 
 def assert_cutting_changes_nothing(spark, events):
