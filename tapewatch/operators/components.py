@@ -1,15 +1,17 @@
 """Strongly connected components of a directed graph of any size.
 
-Edges that cannot lie on a cycle are trimmed first. What remains falls into *pieces* that no
-component crosses, at first one per scope. Pieces that are counted as small are solved side by
-side in tasks. A large piece is split with joins: every vertex learns the lowest vertex upstream
-of it and the lowest downstream. Where the two are the same, the vertex is in that one's
-component; otherwise its component lies among the vertices with the same pair, which form a new
-piece. Vertices are numbered at random, so few splits are needed (Fleischer, Hendrickson and
-Pinar, 2000; Yan et al., 2014).
+Edges that cannot lie on a cycle are trimmed first, and what remains is cut into *pieces* that no
+component crosses. A split is made with joins: every vertex learns the lowest vertex upstream of it
+and the lowest downstream. Where the two are the same, the vertex is in that one's component;
+otherwise its component lies among the vertices with the same pair, which form a piece. The busiest
+vertices are numbered lowest, so the first split takes out the component around a dealer, and the
+others at random, so few splits are needed (Fleischer, Hendrickson and Pinar, 2000; Yan et al., 2014).
+
+A graph is always split, whatever its size, unless a scope has cut it already. Only pieces that are
+then counted as small are solved in tasks, side by side.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from functools import reduce
 from math import ceil
 
@@ -19,9 +21,10 @@ from pyspark.sql import functions as F
 from tapewatch.kernels.cycles import cyclic_vertices
 from tapewatch.operators.execution import lookup_table
 from tapewatch.settings import BROADCAST_ROWS, TASK_EDGES, task_count
-from tapewatch.sources.storage import checkpoint, scratch_tables
+from tapewatch.sources.storage import Store, checkpoint, scratch_tables
 
-Store = Callable[[DataFrame], DataFrame]
+# The ids of monotonically_increasing_id() stay below this for up to eight million partitions.
+_IDS_PER_DEGREE_CLASS = 1 << 56
 
 
 def strongly_connected(edges: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
@@ -31,7 +34,10 @@ def strongly_connected(edges: DataFrame, scope: Sequence[str] = ()) -> DataFrame
     ``scope`` columns is a graph of its own.
     """
     links = edges.where("src != dst").select(*scope, "src", "dst", F.xxhash64(F.lit(0), *scope).alias("piece"))
-    solved, large = _solve_small_pieces(checkpoint(_trim(links, scope)), scope)
+    trimmed = checkpoint(_trim(links, scope))
+    if not scope:
+        return _solve_large_pieces(trimmed, scope)
+    solved, large = _solve_small_pieces(trimmed, scope)
     return solved if large is None else solved.unionByName(_solve_large_pieces(large, scope))
 
 
@@ -62,7 +68,7 @@ def _solve_small_pieces(edges: DataFrame, scope: Sequence[str]) -> tuple[DataFra
 
 def _solve_large_pieces(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
     with scratch_tables(edges.sparkSession) as store:
-        vertices, edges = _number_at_random(edges, scope, store)
+        vertices, edges = _number_busiest_first(edges, scope, store)
         found = []
         while edges is not None:
             labels = store(_lowest_neighbours(edges, store))
@@ -76,11 +82,12 @@ def _solve_large_pieces(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
         return checkpoint(named.select(*scope, "vertex", "root"))
 
 
-def _number_at_random(edges: DataFrame, scope: Sequence[str], store: Store) -> tuple[DataFrame, DataFrame]:
-    """Each vertex with an ``id`` that follows its hash, and the edges between those ids."""
-    vertices = edges.select(*scope, F.explode(F.array("src", "dst")).alias("vertex")).distinct()
-    shuffled = vertices.sortWithinPartitions(F.xxhash64(*vertices.columns), *vertices.columns)
-    vertices = store(shuffled.withColumn("id", F.monotonically_increasing_id()))
+def _number_busiest_first(edges: DataFrame, scope: Sequence[str], store: Store) -> tuple[DataFrame, DataFrame]:
+    """Each vertex with an ``id`` that falls with its degree and then follows its hash, and the edges between ids."""
+    ends = edges.select(*scope, F.explode(F.array("src", "dst")).alias("vertex"))
+    shuffled = ends.groupBy(*ends.columns).count().sortWithinPartitions(F.xxhash64(*ends.columns), *ends.columns)
+    number = F.monotonically_increasing_id() - F.floor(F.log2("count")) * _IDS_PER_DEGREE_CLASS
+    vertices = store(shuffled.select(*ends.columns, number.alias("id")))
     for end in ("src", "dst"):
         edges = edges.join(vertices.withColumnRenamed("vertex", end), [*scope, end])
         edges = edges.withColumn(end, F.col("id")).drop("id")

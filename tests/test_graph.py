@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from tapewatch import settings
 from tapewatch.jobs.wash import report_wash_trading
 from tapewatch.kernels.cycles import strong_components
-from tapewatch.operators import wash
+from tapewatch.operators import components, wash
 from tapewatch.operators.components import strongly_connected
 from tapewatch.plans import wash as plans
 from tapewatch.plans import wash_sql
@@ -50,6 +50,40 @@ def test_components_of_a_tangled_graph(spark, task_edges):
     assert sorted(found) == [(vertex, root) for vertex, root in enumerate(roots) if roots.count(root) > 1]
 
 
+def test_communities_equal_plain_reachability(data):
+    sellers = {}
+    for trade in data.table("trades"):
+        if None not in (trade["buyer"], trade["seller"], trade["volume"]):
+            sellers.setdefault(trade["buyer"], set()).add(trade["seller"])
+
+    def reached_from(account):
+        reached, frontier = set(), sellers[account]
+        while frontier:
+            reached |= frontier
+            frontier = set().union(*(sellers.get(buyer, ()) for buyer in frontier)) - reached
+        return reached
+
+    reach = {account: reached_from(account) for account in sellers}
+    circles = {account: [other for other in reach[account] if account in reach.get(other, ())] for account in reach}
+    wanted = {account: min(circle) for account, circle in circles.items() if circle}
+    for query in (plans.wash_communities, plans.wash_trading_report):
+        assert {row["account"]: row["community_id"] for row in data.run(query)} == wanted
+
+
+def test_no_task_gets_the_component_around_a_dealer(spark, monkeypatch):
+    solve, handed_to_tasks = components._solve_small_pieces, []
+
+    def counting(edges, scope):
+        handed_to_tasks.append(edges.count())
+        return solve(edges, scope)
+
+    monkeypatch.setattr(components, "_solve_small_pieces", counting)
+    star = [pair for account in range(200) for pair in ((account, 500), (500, account))]
+    edges = spark.createDataFrame([*star, (500, 600), (600, 601), (601, 600)], "src bigint, dst bigint")
+    assert strongly_connected(edges).groupBy("root").count().orderBy("root").collect() == [(0, 201), (600, 2)]
+    assert handed_to_tasks == [2]
+
+
 def test_exact_shares_equal_the_mean_over_all_orderings(spark):
     edges = [
         ("a", "b", 100),
