@@ -95,5 +95,8 @@ def _stored(batched: DataFrame, folder: str) -> Playback:
     if waiting is None:
         waiting = OwnFolder(spark, folder, "waiting").path
         batched.write.options(**MARK_SUCCESS).parquet(waiting, partitionBy="batch")
+        if not Location(spark, waiting).names():
+            # An empty table is one empty batch, so that the job still creates its outputs.
+            batched.drop("batch").limit(0).write.parquet(f"{waiting}/batch=0")
     Location(spark, f"{folder}/released").make_folder()
     return Playback(spark, waiting, StreamSource(f"{folder}/released", options={"recursiveFileLookup": "true"}))
