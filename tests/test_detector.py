@@ -6,7 +6,7 @@ import pytest
 
 from tapewatch.plans import streams, wash_sql
 from tests.support import brute_force, expected
-from tests.support.folders import assert_same, by_key, rows_of
+from tests.support.folders import assert_same, by_key, only, rows_of
 
 WINDOW = ("symbol", "window_start")
 
