@@ -20,10 +20,13 @@ from tapewatch.llm import segments
 from tapewatch.llm.components import component_roots
 from tapewatch.llm.frames import attach, digest, row_key, spread, unused_name, whole_text, workspace
 from tapewatch.llm.overlaps import LINK_SCHEMA, Verifier
+from tapewatch.settings import task_count
 from tapewatch.sources.storage import Store, scratch_tables, stored_table
 
-# Bytes of text on either side of a tile. A short text counts as a thousandth of that.
+# Bytes of text that a tile indexes, where a short text counts as a thousandth of that, and how many times as
+# much it streams past the index.
 BLOCK_BYTES = 1 << 20
+_BLOCKS_PER_PARTY = 4
 
 
 def _distinct_sets(docs: DataFrame, partitioning: segments.Partitioning) -> DataFrame:
@@ -49,89 +52,67 @@ def _open_sets(sets: DataFrame, partitioning: segments.Partitioning) -> DataFram
 
 
 def _list_members(entries: DataFrame, store: Store) -> DataFrame:
-    """Who is filed in, and who is ``probing``, each inverted list. Lists of deletions have the inverted signature."""
-    signature, wholes, deletions = F.col("signature"), F.col("wholes"), F.col("deletions")
-    is_whole = F.col("share").isNotNull()
-    lengths = entries.groupBy(signature).agg(F.count("share").alias("wholes"), F.count_if(~is_whole).alias("deletions"))
-    lengths = store(lengths.where((wholes > 0) & (wholes + deletions > 1)))
-    by_segment = (
-        entries.join(lengths, "signature")
-        .repartition("seat")
-        .groupBy("seat", "segment", "spare")
-        .agg(
-            F.sum(F.when(is_whole, wholes - 1).otherwise(0)).alias("exact_cost"),
-            F.sum(F.when(is_whole, deletions).otherwise(wholes)).alias("near_cost"),
-            F.sum(F.col("share") * (wholes - 1)).alias("popularity"),
-            F.collect_list(F.when(is_whole, signature)).alias("subset"),
-            F.collect_list(F.when(~is_whole, signature)).alias("deleted"),
-        )
+    """Measure the inverted lists, and let each seat allocate its probes by their lengths."""
+    lengths = entries.groupBy("signature").agg(
+        F.count("share").alias("wholes"), F.count_if(F.col("share").isNull()).alias("deletions")
     )
-
-    def inverted(name: str) -> Column:
-        return F.transform(name, lambda value: F.bitwise_not(value))
-
-    def probe(cost: Column, probed: Column, filed: Column) -> Column:
-        return F.struct(cost.alias("cost"), probed.alias("probed"), filed.alias("filed"))
-
-    # Allowing one difference counts only on top of the exact probe, so it must never be the cheaper of the two.
-    exact = probe(F.col("exact_cost"), F.col("subset"), F.col("subset"))
-    near = probe(F.greatest("exact_cost", "near_cost"), F.concat(inverted("subset"), "deleted"), inverted("deleted"))
-    probes = by_segment.select("*", F.posexplode(F.array(exact, near)).alias("step", "probe"))
-    costliest = Window.partitionBy("seat").orderBy(*map(F.desc, ("probe.cost", "segment", "step")))
-    whole_seat = costliest.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    typicality = F.sum("popularity").over(whole_seat).alias("typicality")
-    allocated = probes.select(
-        F.struct(typicality, F.shiftright("seat", 1).alias("set_id")).alias("member"),
-        F.when(F.row_number().over(costliest) > F.col("spare"), F.col("probe.probed")).alias("probed"),
-        "probe.filed",
-    )
-    roles = allocated.select("member", F.posexplode(F.array("filed", "probed")).alias("role", "lists"))
-    return roles.select("member", (F.col("role") == 1).alias("probing"), F.explode("lists").alias("list_id"))
+    matched = entries.join(store(lengths.where("wholes > 0 AND wholes + deletions > 1")), "signature")
+    entry = F.struct("segment", "signature", "share", "wholes", "deletions")
+    seats = matched.repartition("seat").groupBy("seat", "spare").agg(F.collect_list(entry).alias("entries"))
+    return seats.mapInArrow(segments.allocate_probes, segments.MEMBER_SCHEMA)
 
 
 def _meetings(members: DataFrame, store: Store) -> DataFrame:
     """The members of the lists in which a probe finds another set, each with its list's most typical member."""
     lists = members.groupBy("list_id").agg(
-        F.max("member").alias("leader"),
-        ((F.min("probing") < F.max("probing")) & (F.min("member.set_id") < F.max("member.set_id"))).alias("met"),
+        F.struct(F.max("typicality").alias("typicality"), F.max_by("set_id", "typicality").alias("id")).alias("leader"),
+        ((F.min("probing") < F.max("probing")) & (F.min("set_id") < F.max("set_id"))).alias("met"),
     )
-    leaders = store(lists.where("met").select("list_id", "leader"))
-    return members.join(leaders, "list_id").select("list_id", "member.set_id", "probing", "leader")
+    return members.drop("typicality").join(store(lists.where("met").drop("met")), "list_id")
 
 
 def _families(meetings: DataFrame, texts: DataFrame, verifier: Verifier, store: Store) -> DataFrame:
     """Each set with its ``family``: twice its hub's id, plus 1 if the two are similar."""
-    hubs = store(meetings.groupBy("set_id").agg(F.max("leader")["set_id"].alias("hub")))
+    hubs = store(meetings.groupBy("set_id").agg(F.max("leader")["id"].alias("hub")))
     hub_texts = texts.select(F.col("set_id").alias("hub"), F.col("text").alias("hub_text"))
     similar = F.arrow_udf(verifier.pairs, "boolean")("text", "hub_text")
     pairs = hubs.join(texts, "set_id").join(hub_texts, "hub")
     return pairs.select("set_id", "text", (2 * F.col("hub") + similar.cast("long")).alias("family"))
 
 
-def _links_between(
-    meetings: DataFrame, families: DataFrame, verifier: Verifier, block_bytes: int, store: Store
-) -> DataFrame:
-    """Verify the families that meet in a list against each other, block by block."""
+def _visits(meetings: DataFrame, families: DataFrame, block_bytes: int, store: Store) -> DataFrame:
+    """Each pair of families that meet in a list, with their bytes. The smaller is the ``visitor``."""
+    weight = F.sum(F.greatest(F.length("text"), F.lit(block_bytes // 1000))).alias("bytes")
     present = meetings.join(families.select("set_id", "family"), "set_id").select("list_id", "family", "probing")
-    present = store(present.distinct())
-    probing = present.where("probing").select("list_id", F.col("family").alias("one"))
-    filed = present.where("NOT probing").select("list_id", F.col("family").alias("other"))
-    met = probing.join(filed, "list_id").where((F.col("one") != F.col("other")) | (F.col("one") % 2 == 0))
-    pairs = store(met.select(F.least("one", "other"), F.greatest("one", "other")).toDF("one", "other").distinct())
-
-    involved = families.join(pairs.select(F.explode(F.array("one", "other")).alias("family")), "family", "left_semi")
-    weight = F.greatest(F.length("text"), F.lit(block_bytes // 1000))
-    counts = store(involved.groupBy("family").agg(F.ceil(F.sum(weight) / block_bytes).alias("blocks")))
-    blocks = store(
-        families.join(counts, "family")
-        .groupBy("family", F.pmod(F.xxhash64("set_id"), F.col("blocks")).alias("block"))
-        .agg(F.collect_list(F.struct("set_id", "text")).alias("sets"))
+    present = store(present.distinct().join(store(families.groupBy("family").agg(weight)), "family"))
+    probing = present.where("probing").select("list_id", F.struct("bytes", "family").alias("one"))
+    filed = present.where("NOT probing").select("list_id", F.struct("bytes", "family").alias("other"))
+    met = probing.join(filed, "list_id").where("one.family != other.family OR one.family % 2 = 0")
+    return met.select(F.least("one", "other").alias("visitor"), F.greatest("one", "other").alias("host")).distinct()
+
+
+def _tiles(visits: DataFrame, families: DataFrame, block_bytes: int, store: Store) -> DataFrame:
+    """Cut each host into blocks and its visitors into parties. A tile is one block with one party."""
+
+    def one_of(count: str) -> Column:
+        return F.pmod(F.xxhash64("set_id"), F.col(count))
+
+    def each_of(count: str) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+
+    layouts = visits.groupBy(F.col("host.family").alias("host")).agg(
+        F.ceil(F.max("host.bytes") / block_bytes).alias("blocks"),
+        F.ceil(F.sum("visitor.bytes") / (_BLOCKS_PER_PARTY * block_bytes)).alias("parties"),
     )
-    ones, others = (blocks.toDF(side, f"{side}_block", f"{side}s") for side in ("one", "other"))
-    # Tiles are named first and filled afterwards, so that those of one large family spread over many tasks.
-    tiles = store(pairs.join(ones.drop("ones"), "one").join(others.drop("others"), "other"))
-    filled = tiles.join(ones, ["one", "one_block"]).join(others, ["other", "other_block"])
-    return filled.select("ones", "others").mapInArrow(verifier.tiles, LINK_SCHEMA)
+    layouts = store(layouts)
+    hosts = families.join(layouts, F.col("family") == F.col("host"))
+    hosts = hosts.withColumns({"block": one_of("blocks"), "party": each_of("parties")})
+    visitors = visits.select("visitor.family", F.col("host.family").alias("host")).join(layouts, "host")
+    visitors = visitors.join(families, "family").withColumns({"block": each_of("blocks"), "party": one_of("parties")})
+    both = hosts.withColumn("is_visitor", F.lit(False)).unionByName(visitors.withColumn("is_visitor", F.lit(True)))
+    # Two tiles with one hash would only compare more pairs.
+    tiled = both.select(F.xxhash64("host", "block", "party").alias("tile"), "is_visitor", "set_id", "text")
+    return tiled.repartition(task_count(tiled), "tile").sortWithinPartitions("tile", "is_visitor")
 
 
 def _links(sets: DataFrame, partitioning: segments.Partitioning, block_bytes: int, store: Store) -> DataFrame:
@@ -144,7 +125,8 @@ def _links(sets: DataFrame, partitioning: segments.Partitioning, block_bytes: in
     texts = open_sets.select("set_id", F.col("text").cast("binary"))
     families = store(_families(meetings, texts, verifier, store))
     to_hubs = families.where(F.col("family") % 2 == 1).select("set_id", F.shiftright("family", 1))
-    return _links_between(meetings, families, verifier, block_bytes, store).union(to_hubs)
+    tiles = _tiles(store(_visits(meetings, families, block_bytes, store)), families, block_bytes, store)
+    return tiles.mapInArrow(verifier.tiles, LINK_SCHEMA).union(to_hubs)
 
 
 def _labels(sets: DataFrame, roots: DataFrame, store: Store) -> DataFrame:

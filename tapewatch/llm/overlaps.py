@@ -5,6 +5,9 @@ from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import lru_cache
+from itertools import batched, chain, groupby, repeat
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -17,35 +20,41 @@ class Verifier:
     width: int
     threshold: Fraction
 
-    def pairs(self, ones: pa.Array, others: pa.Array) -> pa.Array:
-        """Whether each pair of binary texts is similar."""
-        sets = ((self._shingles(one.as_py()), self._shingles(other.as_py())) for one, other in zip(ones, others))
+    def pairs(self, texts: pa.Array, hub_texts: pa.Array) -> pa.Array:
+        """Whether each binary text is similar to that of its hub, which the next rows are likely to share."""
+        shingles = lru_cache(maxsize=2)(self._shingles)
+        sets = ((shingles(hub.as_py()), shingles(text.as_py())) for text, hub in zip(texts, hub_texts))
         return pa.array([self._similar(len(one & other), len(one) + len(other)) for one, other in sets], pa.bool_())
 
     def tiles(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """For each row of two blocks of (set_id, text), links that connect whatever their similar pairs do."""
-        for batch in batches:
-            blocks = ((ones.as_py(), others.as_py()) for ones, others in zip(batch["ones"], batch["others"]))
-            links = np.array([link for pair in blocks for link in self._spanning_links(*pair)], np.int64)
-            yield pa.record_batch(dict(zip(("one", "other"), links.reshape(-1, 2).T)))
-
-    def _spanning_links(self, ones: list[dict], others: list[dict]) -> Iterator[tuple[int, int]]:
-        holders, sizes = defaultdict(lambda: array("i")), np.zeros(len(others), np.int64)
-        for place, other in enumerate(others):
-            shingles = self._shingles(other["text"])
-            sizes[place] = len(shingles)
-            for shingle in shingles:
-                holders[shingle].append(place)
-        groups = np.arange(len(others))
-        for one in ones:
-            shingles = self._shingles(one["text"])
-            met = np.frombuffer(b"".join(holders.get(shingle, b"") for shingle in shingles), np.int32)
-            partners = np.flatnonzero(self._similar(np.bincount(met, minlength=len(others)), len(shingles) + sizes))
-            # One link into each group that is already connected is as good as all of them.
-            reached, firsts = np.unique(groups[partners], return_index=True)
-            yield from ((one["set_id"], others[partner]["set_id"]) for partner in partners[firsts])
+        """Links that connect whatever the similar pairs of a visitor and a host of one tile do.
+
+        Rows are (tile, is_visitor, set_id, text), sorted by the first two.
+        """
+        rows = chain.from_iterable(zip(*(column.to_pylist() for column in batch.columns)) for batch in batches)
+        links = chain.from_iterable(self._spanning_links(tile) for _, tile in groupby(rows, itemgetter(0)))
+        for part in batched(links, 10_000):
+            yield pa.record_batch(list(np.array(part, np.int64).T), names=["one", "other"])
+
+    def _spanning_links(self, tile: Iterator[tuple]) -> Iterator[tuple[int, int]]:
+        hosts, sizes, groups, holders = [], array("q"), array("q"), defaultdict(lambda: array("i"))
+        for _, is_visitor, set_id, text in tile:
+            shingles = self._shingles(text)
+            if not is_visitor:
+                for shingle in shingles:
+                    holders[shingle].append(len(hosts))
+                groups.append(len(hosts))
+                hosts.append(set_id)
+                sizes.append(len(shingles))
+                continue
+            met = np.frombuffer(b"".join(map(holders.get, shingles, repeat(b""))), np.int32)
+            common, group = np.bincount(met, minlength=len(hosts)), np.asarray(groups)
+            partners = np.flatnonzero(self._similar(common, len(shingles) + np.asarray(sizes)))
+            # One link into each group of hosts that is already connected is as good as all of them.
+            reached, firsts = np.unique(group[partners], return_index=True)
+            yield from ((set_id, hosts[partner]) for partner in partners[firsts])
             if len(reached) > 1:
-                groups[np.isin(groups, reached)] = reached[0]
+                group[np.isin(group, reached)] = reached[0]
 
     def _shingles(self, text: bytes) -> set[tuple[bytes, ...]]:
         words = text.lower().split()

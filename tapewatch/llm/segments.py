@@ -20,6 +20,7 @@ from tapewatch.llm.packed import GOLDEN, flat_words, mix, offsets, opens_run, pl
 MEASURE_SCHEMA = "struct<size:bigint,own_distance:bigint,guest_distance:bigint>"
 SUBSET_SCHEMA = "signature bigint, seat bigint"
 ENTRY_SCHEMA = "signature bigint, seat bigint, segment int, spare int, share float"
+MEMBER_SCHEMA = "list_id bigint, set_id bigint, probing boolean, typicality double"
 
 
 class Sets(NamedTuple):
@@ -90,7 +91,7 @@ class Partitioning:
                 )
 
     def _sets(self, texts: pa.Array) -> Sets:
-        words, _, bounds = flat_words(pc.ascii_lower(texts))
+        words, *_, bounds = flat_words(pc.ascii_lower(texts))
         n_words = np.diff(bounds)
         counts = np.maximum(n_words - self.width + 1, n_words > 0)
         first = np.repeat(bounds[:-1], counts) + places_within(counts)
@@ -134,3 +135,40 @@ class Partitioning:
         row, segment = np.repeat(np.arange(len(sizes)), n_segments), places_within(n_segments)
         signature = np.diff(offsets(tokens)[offsets(count)]) + mix(ceilings[row] << 31 ^ segment)
         return Subsets(row, segment, count, signature, tokens)
+
+
+def allocate_probes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Who is filed in, and who is probing, each inverted list. A list of deletions has the inverted signature.
+
+    A row is a seat with those of its ``entries`` that match another, as (segment, signature, share, wholes,
+    deletions); the last two are the lengths of the signature's lists. A segment's exact probe looks for its
+    subset, and its near probe for one shingle more or less. The seat skips the costliest that it can spare.
+    ``typicality`` is how many other sets hold the subset of an average one of its shingles.
+    """
+    for batch in batches:
+        row = batch["entries"].value_parent_indices().to_numpy().astype(np.int64)
+        fields = batch["entries"].flatten().flatten()
+        segment, signature, share, wholes, deletions = (field.to_numpy(zero_copy_only=False) for field in fields)
+        is_whole = ~np.isnan(share)
+        slots, slot = np.unique(row << 32 | segment, return_inverse=True)
+        exact_cost = np.bincount(slot, is_whole * (wholes - 1))
+        # A near probe counts only on top of the exact one, so it must never be the cheaper of the two.
+        near_cost = np.maximum(exact_cost, np.bincount(slot, np.where(is_whole, deletions, wholes)))
+
+        owner = np.repeat(slots >> 32, 2)
+        by_cost = np.lexsort((np.column_stack([exact_cost, near_cost]).ravel(), owner))
+        taken = np.empty(len(owner), bool)
+        costlier = np.searchsorted(owner, owner, "right") - np.arange(len(owner)) - 1
+        taken[by_cost] = costlier >= batch["spare"].to_numpy()[owner]
+        exact, near = taken.reshape(-1, 2)[slot].T
+
+        filed = np.where(is_whole, signature, ~signature)
+        member = np.concatenate([row, row[exact & is_whole], row[near]])
+        yield pa.record_batch(
+            {
+                "list_id": np.concatenate([filed, filed[exact & is_whole], ~filed[near]]),
+                "set_id": batch["seat"].to_numpy()[member] >> 1,
+                "probing": np.arange(len(member)) >= len(row),
+                "typicality": np.bincount(row, np.nan_to_num(share) * (wholes - 1))[member],
+            }
+        )
