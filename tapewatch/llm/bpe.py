@@ -21,8 +21,8 @@ from tokenizers import Tokenizer
 
 from tapewatch.llm.frames import whole_text
 
-# A worker remembers the ids of this many words of up to so many bytes, twice over: about 200 MB at most.
-MEMO_WORDS, MEMO_WORD_BYTES = 600_000, 48
+# A worker remembers the ids of this many words, and a third as many chunks, of up to so many bytes: about 150 MB.
+MEMO_WORDS, MEMO_WORD_BYTES = 690_000, 48
 
 # Bytes of ids that a task gathers before it hands them to Spark.
 _OUTPUT_BYTES = 4 << 20
@@ -103,15 +103,15 @@ def merge_symbols(symbols: list[int], merges: Mapping[tuple[int, int], tuple[int
 
 
 class _Memo(dict):
-    """A bounded cache. When it is full the newer half goes, because common words come early."""
+    """A bounded cache. When it is full the newest quarter goes, because common words come early."""
 
-    def __init__(self, compute: Callable):
-        self._compute = compute
+    def __init__(self, compute: Callable, capacity: int):
+        self._compute, self._capacity = compute, capacity
 
     def __missing__(self, key):
         value = self._compute(key)
-        if len(self) >= MEMO_WORDS:
-            for _ in range(len(self) // 2):
+        if len(self) >= self._capacity:
+            for _ in range(len(self) // 4):
                 self.popitem()
         if len(key) <= MEMO_WORD_BYTES:
             self[key] = value
@@ -132,21 +132,33 @@ class Encoder:
         # No word reaches over these cuts, so the chunks between them can be encoded and remembered one by one.
         keeps_spaces = bool(self._pre_tokenize(self._normalize(" \t\n\v\f\r")))
         self._chunks = re.compile(rb"(?<=[!-~])(?= )").split if keeps_spaces else bytes.split
-        self._chunk_ids, self._word_ids = _Memo(self._encode_chunk), _Memo(self._encode_word)
+        self._chunk_ids, self._word_ids = _Memo(self._encode_chunk, MEMO_WORDS // 3), _Memo(self._merge, MEMO_WORDS)
+        # Most chunks are one word of Latin letters and some punctuation. Its letters are prepared once and for all.
+        spellings = {letter: "".join(self._words(letter)) for letter in map(chr, range(0x250)) if letter.isalpha()}
+        letters = {letter: form for letter, form in spellings.items() if self._words(f"a{letter}a") == [f"a{form}a"]}
+        self._spellings = str.maketrans(letters)
+        self._as_plain_word = re.compile(f"([{''.join(letters)}]+)([!-&(-/:;?]*)" if letters else "(?!)").fullmatch
 
     def encode(self, text: bytes) -> bytes:
         return b"".join(map(self._chunk_ids.__getitem__, self._chunks(text)))
 
+    def _words(self, text: str) -> list[str]:
+        return [word for word, _ in self._pre_tokenize(self._normalize(text))]
+
     def _encode_chunk(self, chunk: bytes) -> bytes:
+        text, special_ids = chunk.decode(errors="replace"), self._vocabulary.special_ids
+        parts = self._around_specials(text)
+        if len(parts) == 1 and (plain := self._as_plain_word(text)):
+            return self._word_ids[plain[1].translate(self._spellings)] + self._chunk_ids[plain[2].encode()]
         packed = []
-        for number, part in enumerate(self._around_specials(chunk.decode(errors="replace"))):
+        for number, part in enumerate(parts):
             if number % 2:
-                packed.append(array("i", [self._vocabulary.special_ids[part]]))
+                packed.append(array("i", [special_ids[part]]))
             else:
-                packed += [self._word_ids[word] for word, _ in self._pre_tokenize(self._normalize(part))]
+                packed += [self._word_ids[word] for word in self._words(part)]
         return b"".join(packed)
 
-    def _encode_word(self, word: str) -> bytes:
+    def _merge(self, word: str) -> bytes:
         ids = self._vocabulary.ids
         symbols = [*map(ids.__getitem__, word[:-1]), ids[word[-1] + self._vocabulary.word_end]]
         return array("i", merge_symbols(symbols, self._vocabulary.merges)).tobytes()

@@ -42,12 +42,14 @@ def test_token_round_trip(spark, corpus):
     assert bag(found) == bag(expected(*row) for row in corpus.documents)
 
 
-PIECES = (" ", "  ", "\n", " ", "\x1c", "\x85", "'s", "'LL", "Σ", "İ", "́", "<|endoftext|>", "<|", "aaaa", "the")
+PIECES = (" ", "  ", "\n", "\u00a0", "\x1c", "\x85", "'s", "'LL", "Σ", "İ", "\u0301")
+PIECES += ("<|endoftext|>", "<|", "aaaa", "the")
+LATIN = st.text(st.characters(max_codepoint=0x250), max_size=4)
 
 
 @pytest.mark.parametrize("name", [WORD_LEVEL, BYTE_LEVEL])
 @settings(max_examples=1000, deadline=None)
-@given(st.lists(st.sampled_from(PIECES) | st.text(max_size=4)).map("".join))
+@given(st.lists(st.sampled_from(PIECES) | LATIN | st.text(max_size=4)).map("".join))
 def test_any_text_gets_the_ids_of_the_library(name, text):
     assert array("i", encoder(name).encode(text.encode())).tolist() == library_ids(name, text)
 
@@ -64,7 +66,8 @@ def test_a_very_long_word_and_a_full_memo(monkeypatch):
     monkeypatch.setattr(bpe, "MEMO_WORDS", 50)
     rng = random.Random(1)
     text = prose(rng, 5000) + "".join(rng.choices(string.ascii_lowercase, k=200_000))
-    assert array("i", encoder(WORD_LEVEL).encode(text.encode())).tolist() == library_ids(WORD_LEVEL, text)
+    packed = bpe.Encoder(bpe.Vocabulary.load(WORD_LEVEL)).encode(text.encode())
+    assert array("i", packed).tolist() == library_ids(WORD_LEVEL, text)
 
 
 def test_byte_level_tokens_decode_to_the_text(spark):
