@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tapewatch.functions.numbers import PRICE
 from tapewatch.jobs.detection import read_scenarios
 from tapewatch.operators import cascade
-from tapewatch.operators.books import FEATURES, newest, with_suspect
+from tapewatch.operators.books import FEATURES, with_suspect
 from tapewatch.operators.depth import WINDOW_MS
 from tapewatch.operators.depth_replay import levels_as_orders
 from tapewatch.operators.execution import concurrently, lookup_table
@@ -34,7 +34,7 @@ from tapewatch.sources.wire import REPLAY_FIELDS, from_wire
 from tapewatch.streaming.books import BookStream, books_per_window
 from tapewatch.streaming.feed import ENTRY_SCHEMA, collect_feed
 from tapewatch.streaming.playback import play_by_time
-from tapewatch.streaming.runtime import Drain, Source, cached, for_each_batch, open_stream
+from tapewatch.streaming.runtime import Drain, Source, cached, open_stream
 
 WINDOW_KEY = ["symbol", "window_start"]
 
