@@ -13,7 +13,10 @@ GOLDEN, _FIRST_MIX, _SECOND_MIX = map(np.uint64, (0x9E3779B97F4A7C15, 0xBF58476D
 
 
 class Words(NamedTuple):
+    """Each word's 64-bit hash, and its start and size in the flat bytes."""
+
     hashes: np.ndarray
+    starts: np.ndarray
     sizes: np.ndarray
     bounds: np.ndarray
 
@@ -58,7 +61,7 @@ def octets(data: np.ndarray) -> np.ndarray:
 
 
 def flat_words(texts: pa.Array) -> Words:
-    """The 64-bit hash and the size in bytes of each run of anything but ASCII white space."""
+    """The runs of anything but ASCII white space."""
     data, bounds = flat_bytes(texts)
     solid = (data != 0x20) & ((data < 0x09) | (data > 0x0D))
     continues = np.zeros(len(data) + 1, bool)
@@ -73,4 +76,4 @@ def flat_words(texts: pa.Array) -> Words:
     # The shift drops the bytes that follow the word.
     content = octets(data)[np.repeat(starts, pieces) + skipped] << 8 * (8 - np.minimum(remaining, 8))
     totals = offsets(mix(mix(content) + remaining))
-    return Words(np.diff(totals[offsets(pieces)]), sizes, np.searchsorted(starts, bounds))
+    return Words(np.diff(totals[offsets(pieces)]), starts, sizes, np.searchsorted(starts, bounds))

@@ -6,17 +6,20 @@ that they cover. A stretch whose anchor occurs nowhere else holds no repeat. The
 this module reads their bodies and decides window by window.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tapewatch.llm.frames import digest
+from tapewatch.llm.frames import digest, row_key, whole_text
 from tapewatch.llm.packed import opens_run
-from tapewatch.llm.spans import merged, span
+from tapewatch.llm.spans import gaps, merged, span
+from tapewatch.settings import task_count
 from tapewatch.sources.storage import Store, stored_table
 
 _BODIES_AT_ONCE = 16_384
@@ -31,6 +34,22 @@ class Stretches(NamedTuple):
     times: np.ndarray
 
 
+@dataclass(frozen=True)
+class Comparison:
+    """How to find the windows that *rivals*, different bodies with one ``anchor``, have in common.
+
+    ``in_task`` gets rows that each hold all the ``rivals`` of an anchor, if they are at most ``task_rivals``.
+    It returns ``shared_ranges``. The windows of a larger crowd are cut by ``window_at`` out of the ``units``
+    of each ``body``, and counted across the cluster.
+    """
+
+    anchor: Column
+    in_task: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+    task_rivals: int
+    units: Column
+    window_at: Callable[[Column, Column], Column]
+
+
 def find_stretches(units: np.ndarray, anchors: np.ndarray, bounds: np.ndarray, length: int) -> Stretches:
     """Group the windows of a block of bytes or words by their ``anchors``, leaving out those that cross texts."""
     opens = opens_run(anchors)
@@ -60,44 +79,60 @@ def suspects_by_row(suspects: DataFrame) -> DataFrame:
     return suspects.groupBy("row_key").agg(F.sort_array(F.collect_set(stretch)).alias("stretches"))
 
 
-def counted_windows(rivals: DataFrame, window_at: Callable[[Column], Column], store: Store) -> DataFrame:
-    """Decide between rival bodies by counting their windows one by one, which works for any number of rivals."""
-    numbered = rivals.withColumn("first", F.explode(F.sequence(F.lit(0), F.col("windows") - 1)))
-    windows = store(numbered.select("body_key", "first", "copies", digest(window_at(F.col("first"))).alias("window")))
-    shared = store(windows.groupBy("window").count().where(F.col("count") > 1).select("window"))
-    repeated = windows.where(F.col("copies") == 1).join(shared, "window", "left_semi")
-    return repeated.select("body_key", "first", (F.col("first") + 1).alias("stop"))
+def shared_ranges(body_keys: pa.Array, shared: np.ndarray) -> pa.RecordBatch:
+    """The runs (body_key, first, stop) of shared windows, from one row of flags a body."""
+    row, edge = np.nonzero(np.diff(shared, axis=1, prepend=False, append=False))
+    first, stop = edge.astype(np.int32).reshape(-1, 2).T
+    return pa.record_batch({"body_key": body_keys.take(row[::2]), "first": first, "stop": stop})
+
+
+def _counted_windows(rivals: DataFrame, comparison: Comparison) -> DataFrame:
+    """Decide between any number of rival bodies by counting their windows one by one.
+
+    The count names the body of each window that occurs once, and a body's other windows are repeated. So a
+    common window is summed up where it is read, and is never joined back to its bodies.
+    """
+    first = F.col("first")
+    dealt = rivals.repartition(task_count(rivals), "body_no").withColumn("units", comparison.units)
+    windows = dealt.withColumn("first", F.explode(F.sequence(F.lit(0), F.col("windows") - 1)))
+    counts = windows.groupBy(digest(comparison.window_at(F.col("units"), first))).agg(
+        F.count("*").alias("count"), F.max("body_no").alias("body_no"), F.max(first).alias("first")
+    )
+    lone = counts.where(F.col("count") == 1).repartition("body_no").groupBy("body_no")
+    lone = lone.agg(F.sort_array(F.collect_list(first)).alias("lone"))
+    lone_spans = F.transform(F.coalesce("lone", F.array()), lambda place: span(place, place + 1))
+    repeated = F.filter(gaps(lone_spans, F.col("windows")), lambda gap: gap["start"] < gap["end"])
+    judged = rivals.where(F.col("copies") == 1).join(lone, "body_no", "left")
+    return judged.select("body_key", F.inline(repeated))
 
 
 def repeated_spans(
-    contents: DataFrame,
-    suspects: DataFrame,
-    length: int,
-    anchor: Column,
-    decide: Callable[[DataFrame], DataFrame],
-    store: Store,
+    docs: DataFrame, suspects: DataFrame, length: int, comparison: Comparison, store: Store
 ) -> DataFrame:
     """The stored (row_key, removed_spans): the maximal runs covered by windows that occur more than once.
 
-    ``contents`` holds the binary ``content`` of each ``row_key``, and ``suspects`` is a stored
-    ``suspects_by_row``. A body with several copies is repeated as a whole, which settles copies and common
-    passages with one count. Different bodies with one ``anchor`` are rivals; ``decide`` returns the ranges of
-    windows (body_key, first, stop) that one of them shares with another.
+    ``suspects`` is a stored ``suspects_by_row``. A body with several copies is repeated as a whole, which
+    settles copies and common passages with one count. Only rivals are compared window by window.
     """
 
     def with_body(stretch: Column) -> Column:
         body = F.substring("content", stretch["offset"] + 1, stretch["size"])
         return stretch.withField("body", body).dropFields("offset", "size")
 
+    contents = docs.select(row_key().alias("row_key"), whole_text().cast("binary").alias("content"))
     read = contents.join(suspects, "row_key").select("row_key", F.inline(F.transform("stretches", with_body)))
-    occurrences = store(read.withColumns({"body_key": digest(F.col("body")), "anchor": anchor}))
+    occurrences = store(read.withColumns({"body_key": digest(F.col("body")), "anchor": comparison.anchor}))
     traits = occurrences.drop("row_key", "start", "times").columns
     bodies = store(occurrences.groupBy(*traits).agg(F.sum("times").alias("copies")))
 
     anchors = bodies.groupBy("anchor").agg(F.count("*").alias("rivals"), F.min("copies").alias("fewest"))
     contested = store(anchors.where((F.col("rivals") > 1) & (F.col("fewest") == 1)).drop("fewest"))
     whole = bodies.where(F.col("copies") > 1).select("body_key", F.lit(0), "windows")
-    repeated = store(decide(bodies.join(contested, "anchor")).union(whole))
+    rivals = store(bodies.join(contested, "anchor").withColumn("body_no", F.monotonically_increasing_id()))
+    crowded = F.col("rivals") > comparison.task_rivals
+    groups = rivals.where(~crowded).groupBy("anchor").agg(F.collect_list(F.struct(*bodies.columns)).alias("rivals"))
+    compared = groups.mapInArrow(comparison.in_task, "body_key binary, first int, stop int")
+    repeated = store(compared.union(_counted_windows(rivals.where(crowded), comparison)).union(whole))
 
     start = F.col("start")
     end = start + F.col("stop") + (F.col("times") - 1) * F.col("windows") + length - 1

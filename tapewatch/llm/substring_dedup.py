@@ -9,13 +9,15 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapewatch.functions.arrays import let
 from tapewatch.llm import repeats
 from tapewatch.llm.frames import attach, row_key, whole_text, with_fields, words_of, workspace
-from tapewatch.llm.packed import flat_words, offsets
+from tapewatch.llm.packed import flat_bytes, flat_words, offsets, places_within
 from tapewatch.llm.recompression import top_symbols
 from tapewatch.llm.spans import gaps, total_length
 from tapewatch.sources.storage import scratch_tables
@@ -23,26 +25,30 @@ from tapewatch.sources.storage import scratch_tables
 # The ranks of symbols are packed into 64 bits, which bounds a window.
 MAX_WINDOW = 10_000
 
+# Most rivals that one task compares. The windows of a larger crowd are counted across the cluster.
+TASK_RIVALS = 256
+
 _BLOCK_WORDS = 1 << 16
 _SCHEMA = "row_key binary, start int, windows int, times int, offset int, size int, anchor bigint"
 
 
 def _symbol_stretches(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    """The stretches of windows with one top symbol. Offsets count the bytes of words joined by single spaces."""
+    """The stretches of windows with one top symbol."""
     for batch in batches:
-        hashes, sizes, bounds = flat_words(batch["text"])
-        byte_at = offsets(sizes + 1)
+        hashes, starts, sizes, bounds = flat_words(batch["text"])
+        _, text_starts = flat_bytes(batch["text"])
         for first in range(0, len(hashes) - length + 1, _BLOCK_WORDS):
             block = hashes[first : first + _BLOCK_WORDS + length - 1]
             symbols, chosen = top_symbols(block, length)
             row, start, windows, times = repeats.find_stretches(block, chosen, bounds - first, length)
             top, word, totals = symbols.where(chosen[start]), first + start, offsets(block)
+            last_word = word + windows + length - 2
             numbers = {
                 "start": word - bounds[row],
                 "windows": windows,
                 "times": times,
-                "offset": byte_at[word] - byte_at[bounds[row]],
-                "size": byte_at[word + windows + length - 1] - byte_at[word] - 1,
+                "offset": starts[word] - text_starts[row],
+                "size": starts[last_word] + sizes[last_word] - starts[word],
             }
             yield pa.record_batch(
                 {
@@ -54,6 +60,22 @@ def _symbol_stretches(batches: Iterator[pa.RecordBatch], length: int) -> Iterato
             )
 
 
+def _shared_windows(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+    """Verify rivals on their words themselves: each word, and then each window, is looked up in a dictionary."""
+    for batch in batches:
+        rivals = batch["rivals"].flatten()
+        windows, copies = (rivals.field(name).to_numpy() for name in ("windows", "copies"))
+        words = pc.ascii_split_whitespace(rivals.field("body").cast(pa.string(), safe=False))
+        row, first = np.repeat(np.arange(len(windows)), windows), places_within(windows)
+        numbers = words.flatten().dictionary_encode().indices.to_numpy()
+        spelled = sliding_window_view(numbers, length)[words.offsets.to_numpy()[row] + first]
+        packed = pa.Array.from_buffers(pa.binary(spelled[0].nbytes), len(spelled), [None, pa.py_buffer(spelled)])
+        which = packed.dictionary_encode().indices.to_numpy()
+        shared = np.zeros((len(windows), windows.max()), bool)
+        shared[row, first] = (np.bincount(which)[which] > 1) & (copies[row] == 1)
+        yield repeats.shared_ranges(rivals.field("body_key"), shared)
+
+
 def _remaining(words: Column, removed: Column) -> Column:
     def between(gap: Column) -> Column:
         places = F.array_repeat(gap["start"], gap["end"] - gap["start"])
@@ -68,11 +90,12 @@ def _remaining(words: Column, removed: Column) -> Column:
     )
 
 
-def remove_repeated_words(docs: DataFrame, window: int = 35) -> DataFrame:
+def remove_repeated_words(docs: DataFrame, window: int = 35, task_rivals: int = TASK_RIVALS) -> DataFrame:
     """Remove each word inside a run of ``window`` words that also starts anywhere else.
 
     Adds ``n_words``, ``removed_spans`` (maximal runs of words), ``n_removed`` and ``kept_text`` (the other words,
     joined by spaces), replacing any of those names. Words are compared as they are, white space aside.
+    ``task_rivals`` never changes the result.
 
     Repeats may overlap and lie in one document, but never cross documents. No occurrence is spared, so there
     are no ties: copies, and repeated rows, lose all their words. A null, empty or shorter text loses none.
@@ -81,9 +104,13 @@ def remove_repeated_words(docs: DataFrame, window: int = 35) -> DataFrame:
     if not 1 <= window <= MAX_WINDOW:
         raise ValueError(f"a window needs 1 to {MAX_WINDOW} words")
 
-    def window_at(place: Column) -> Column:
-        return F.concat_ws(" ", F.slice(F.split("body", " "), place + 1, window))
-
+    comparison = repeats.Comparison(
+        anchor=F.col("anchor"),
+        in_task=partial(_shared_windows, length=window),
+        task_rivals=task_rivals,
+        units=words_of(F.col("body")),
+        window_at=lambda words, first: F.concat_ws(" ", F.slice(words, first + 1, window)),
+    )
     texts = docs.select(row_key().alias("row_key"), whole_text().alias("text"))
     with workspace(docs.sparkSession) as store:
         with scratch_tables(docs.sparkSession) as briefly:
@@ -92,10 +119,7 @@ def remove_repeated_words(docs: DataFrame, window: int = 35) -> DataFrame:
             shared = briefly(counts.where(F.col("count") > 1).select("anchor"))
             suspects = stretches.join(shared, "anchor", "left_semi").select(*stretches.columns)
             suspects = store(repeats.suspects_by_row(suspects))
-        spaced = F.ltrim(F.regexp_replace("text", r"\s{2,}+|[\t-\r]", " "))
-        contents = texts.select("row_key", spaced.cast("binary").alias("content"))
-        decide = partial(repeats.counted_windows, window_at=window_at, store=store)
-        spans = repeats.repeated_spans(contents, suspects, window, F.col("anchor"), decide, store)
+        spans = repeats.repeated_spans(docs, suspects, window, comparison, store)
     removed = F.coalesce("removed_spans", F.array())
     result = let(words_of(whole_text()), lambda words: _remaining(words, removed))
     return with_fields(attach(docs, row_key(), spans), result)

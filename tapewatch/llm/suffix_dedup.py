@@ -38,9 +38,9 @@ def _neighbour_matches(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def _shared_windows(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     reach = length - sort_depth(length)
     for batch in batches:
-        keys, bodies, *numbers = batch["rivals"].flatten().flatten()
-        lead, windows, copies = (column.to_numpy() for column in numbers)
-        data, bounds = flat_bytes(bodies)
+        rivals = batch["rivals"].flatten()
+        lead, windows, copies = (rivals.field(name).to_numpy() for name in ("lead", "windows", "copies"))
+        data, bounds = flat_bytes(rivals.field("body"))
         # One row a body, with its suffix at column ``reach``. What lies outside the body is in none of its windows.
         aligned = sliding_window_view(np.pad(data, (reach, length)), reach + length)[bounds[:-1] + lead]
         rank_ahead, common_ahead = _neighbour_matches(aligned[:, reach:])
@@ -53,9 +53,7 @@ def _shared_windows(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[
             class_behind = np.cumsum(common_behind < behind)[rank_behind[rows]]
             _, which, counts = np.unique(class_ahead << 32 | class_behind, return_inverse=True, return_counts=True)
             shared[rows, lead[rows] - behind] = (counts[which] > 1) & (copies[rows] == 1)
-        row, edge = np.nonzero(np.diff(shared, axis=1, prepend=False, append=False))
-        first, stop = edge.astype(np.int32).reshape(-1, 2).T
-        yield pa.record_batch({"body_key": keys.take(row[::2]), "first": first, "stop": stop})
+        yield repeats.shared_ranges(rivals.field("body_key"), shared)
 
 
 def _suspects(index: SuffixIndex) -> DataFrame:
@@ -64,14 +62,6 @@ def _suspects(index: SuffixIndex) -> DataFrame:
 
 
 def _without_repeats(docs: DataFrame, suspects: DataFrame, length: int, task_rivals: int, store: Store) -> DataFrame:
-    def decide(contest: DataFrame) -> DataFrame:
-        rivals, crowded = store(contest), F.col("rivals") > task_rivals
-        rival = F.struct("body_key", "body", "lead", "windows", "copies")
-        groups = rivals.where(~crowded).groupBy("anchor").agg(F.collect_list(rival).alias("rivals"))
-        extended = groups.mapInArrow(partial(_shared_windows, length=length), "body_key binary, first int, stop int")
-        counted = repeats.counted_windows(rivals.where(crowded), lambda at: F.substring("body", at + 1, length), store)
-        return extended.union(counted)
-
     def remaining(whole: Column) -> Column:
         def piece(gap: Column) -> Column:
             return F.hex(F.substring(whole, gap["start"] + 1, gap["end"] - gap["start"]))
@@ -79,9 +69,14 @@ def _without_repeats(docs: DataFrame, suspects: DataFrame, length: int, task_riv
         return F.unhex(F.array_join(F.transform(gaps(removed, F.length(whole)), piece), ""))
 
     content, removed = whole_text().cast("binary"), F.col("removed_spans")
-    contents = docs.select(row_key().alias("row_key"), content.alias("content"))
-    anchor = F.xxhash64(F.substring("body", F.col("lead") + 1, sort_depth(length)))
-    marked = attach(docs, row_key(), repeats.repeated_spans(contents, suspects, length, anchor, decide, store))
+    comparison = repeats.Comparison(
+        anchor=F.xxhash64(F.substring("body", F.col("lead") + 1, sort_depth(length))),
+        in_task=partial(_shared_windows, length=length),
+        task_rivals=task_rivals,
+        units=F.col("body"),
+        window_at=lambda body, first: F.substring(body, first + 1, length),
+    )
+    marked = attach(docs, row_key(), repeats.repeated_spans(docs, suspects, length, comparison, store))
     kept = F.when(F.size(removed) > 0, let(content, remaining)).otherwise(content)
     marked = marked.withColumn("removed_spans", F.coalesce(removed, F.array()))
     return marked.withColumns({"n_removed": total_length(removed), "kept_bytes": kept})

@@ -77,13 +77,17 @@ def test_byte_matches_of_every_size(spark, alphabet, length, batches, task_rival
     assert_cut(result, "kept_bytes", expected_bytes(rows, length))
 
 
-@pytest.mark.parametrize(("vocabulary", "longest_run", "length"), [(2, 1, 12), (4, 30, 35), (900, 1, 35), (900, 2, 1)])
-def test_word_matches_of_every_size(spark, vocabulary, longest_run, length):
+@pytest.mark.parametrize(
+    ("vocabulary", "longest_run", "length", "task_rivals"),
+    [(2, 1, 12, 256), (4, 30, 35, 30), (900, 1, 35, 2), (900, 2, 1, 256)],
+)
+def test_word_matches_of_every_size(spark, vocabulary, longest_run, length, task_rivals):
     rng = random.Random(vocabulary)
     runs = ([f"w{rng.randrange(vocabulary)}"] * rng.randint(1, longest_run) for _ in range(120 * length))
     source = [word for run in runs for word in run][: 120 * length]
     rows = list(enumerate(rng.choice((" ", "\n", " \t")).join(["", *text]) for text in patchwork(rng, source, length)))
-    assert_cut(remove_repeated_words(frame(spark, rows), length), "kept_text", expected_words(rows, length))
+    result = remove_repeated_words(frame(spark, rows), length, task_rivals)
+    assert_cut(result, "kept_text", expected_words(rows, length))
 
 
 def test_texts_longer_than_a_block(spark):
