@@ -10,7 +10,7 @@ there are logarithmically many, and an entry is rewritten logarithmically often.
 """
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from functools import partial
 
@@ -106,15 +106,18 @@ class SuffixIndex:
         return [size for _, size in self._state["levels"]]
 
     def add(self, suffixes: DataFrame) -> None:
-        """Sort a batch's stored ``sampled_suffixes``, scan them against every level, and merge equal levels."""
+        """Merge equal levels, then sort a batch's stored ``sampled_suffixes`` and scan them against every level.
+
+        Merging waits for the next batch, because only a scan profits from it.
+        """
         levels = list(self._state["levels"])
         with session_settings(self._spark, {"spark.sql.legacy.bucketedTableScan.outputOrdering": "true"}):
-            name, size = self._write_level(self._sorted(suffixes)), 1
-            matches = self._new_folder("matches")
-            stored_table(self._matches_of(suffixes, name), f"{self._folder}/{matches}")
-            while levels and levels[-1][1] == size:
-                name, size = self._write_level(self._merged(levels.pop()[0], name)), 2 * size
-        state = {**self._state, "levels": [*levels, (name, size)], "matches": [*self._state["matches"], matches]}
+            while len(levels) > 1 and levels[-2][1] == levels[-1][1]:
+                (older, size), (newer, _) = levels[-2:]
+                levels[-2:] = [(self._write_level(self._merged(older, newer)), 2 * size)]
+            name, matches = self._write_level(self._sorted(suffixes)), self._new_folder("matches")
+            stored_table(self._matches_of(suffixes, name, dict(levels)), f"{self._folder}/{matches}")
+        state = {**self._state, "levels": [*levels, (name, 1)], "matches": [*self._state["matches"], matches]}
         Location(self._spark, f"{self._folder}/manifests/{len(state['matches']):010d}.json").publish_json(state)
         self._state = state
         for retired in self._own.keys() - {*state["matches"], *dict(state["levels"])}:
@@ -131,9 +134,9 @@ class SuffixIndex:
         heads_tie = F.row_number().over(tie) == 1
         return dealt.withColumns({"tied": ~heads_tie | F.lead("tied").over(tie).isNotNull(), "heads_tie": heads_tie})
 
-    def _matches_of(self, suffixes: DataFrame, name: str) -> DataFrame:
+    def _matches_of(self, suffixes: DataFrame, name: str, levels: Iterable[str]) -> DataFrame:
         found = suffixes.where("tied").select("place").union(self._read_level(name).where("tied").select("place"))
-        for level, _ in self._state["levels"]:
+        for level in levels:
             found = found.union(self._scan(level, name, "inner").select(F.explode(F.array("older", "newer"))))
         return found
 
