@@ -1,14 +1,17 @@
 """Strongly connected components of a directed graph of any size.
 
 Edges that cannot lie on a cycle are trimmed first, and what remains is cut into *pieces* that no
-component crosses. A split is made with joins: every vertex learns the lowest vertex upstream of it
-and the lowest downstream. Where the two are the same, the vertex is in that one's component;
-otherwise its component lies among the vertices with the same pair, which form a piece. The busiest
-vertices are numbered lowest, so the first split takes out the component around a dealer, and the
-others at random, so few splits are needed (Fleischer, Hendrickson and Pinar, 2000; Yan et al., 2014).
-
-A graph is always split, whatever its size, unless a scope has cut it already. Only pieces that are
-then counted as small are solved in tasks, side by side.
+component crosses (Fleischer, Hendrickson and Pinar, 2000; Yan et al., 2014). Cuts are made with joins:
+
+1. A search forwards and backwards from the busiest vertex takes out the component around a dealer, and
+   with it the hottest join key. What was reached only forwards, only backwards or not at all is a piece.
+   Every graph is cut like this, whatever its size, unless a scope has cut it already.
+2. In a piece that is counted as too large for a task, every vertex learns the lowest vertex upstream of it
+   and the lowest downstream. Where the two are the same, the vertex is in that one's component; otherwise
+   its component lies among the vertices with the same pair, which form a new piece. Busy vertices are
+   numbered lowest and the others at random, so few such splits are needed.
+
+Pieces that are counted as small are solved in tasks, side by side.
 """
 
 from collections.abc import Sequence
@@ -26,6 +29,12 @@ from tapewatch.sources.storage import Store, checkpoint, scratch_tables
 # The ids of monotonically_increasing_id() stay below this for up to eight million partitions.
 _IDS_PER_DEGREE_CLASS = 1 << 56
 
+# A pass of the search makes several hops, which share one exchange of the edges. A search that outlasts its
+# passes is on a very long path, which the split by labels crosses in logarithmic time.
+_HOPS_PER_PASS, _SEARCH_PASSES = 5, 6
+
+_FORWARDS, _BACKWARDS, _BOTH_WAYS = 1, 2, 3
+
 
 def strongly_connected(edges: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """Each ``vertex`` on a cycle through another vertex, with the lowest of its component as ``root``.
@@ -34,11 +43,18 @@ def strongly_connected(edges: DataFrame, scope: Sequence[str] = ()) -> DataFrame
     ``scope`` columns is a graph of its own.
     """
     links = edges.where("src != dst").select(*scope, "src", "dst", F.xxhash64(F.lit(0), *scope).alias("piece"))
-    trimmed = checkpoint(_trim(links, scope))
-    if not scope:
-        return _solve_large_pieces(trimmed, scope)
-    solved, large = _solve_small_pieces(trimmed, scope)
-    return solved if large is None else solved.unionByName(_solve_large_pieces(large, scope))
+    if scope:
+        return _solve_pieces(checkpoint(_trim(links, scope)), scope)
+    with scratch_tables(edges.sparkSession) as store:
+        trimmed = store(_trim(links, scope).select("src", "dst"))
+        reached = _search_from_busiest(trimmed, store)
+        if reached is None:
+            return _solve_large_pieces(trimmed, scope)
+        rest = checkpoint(_outside_component(trimmed, reached))
+    members = reached.where(F.col("ways") == _BOTH_WAYS)
+    root, size = members.agg(F.min("vertex"), F.count("*")).first()
+    named = members.select("vertex", F.lit(root).cast(members.schema["vertex"].dataType).alias("root"))
+    return _solve_pieces(rest, scope).unionByName(named.where(F.lit(size > 1)))
 
 
 def _trim(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
@@ -51,6 +67,42 @@ def _trim(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
     return edges
 
 
+def _arcs(edges: DataFrame) -> DataFrame:
+    """Each edge as a way from a ``sender`` to a ``vertex``, once ``forward`` and once not."""
+    return edges.select(F.expr("stack(2, true, src, dst, false, dst, src) as (forward, sender, vertex)"))
+
+
+def _search_from_busiest(edges: DataFrame, store: Store) -> DataFrame | None:
+    """Each ``vertex`` with the ``ways`` in which it is reached from the busiest. None if the search takes too long."""
+    arcs = _arcs(edges)
+    busiest = arcs.groupBy("vertex").count().orderBy(F.desc("count"), "vertex").limit(1)
+    reached = store(busiest.selectExpr("explode(array(true, false)) as forward", "vertex", "true as new"))
+    for _ in range(_SEARCH_PASSES):
+        frontier, visits = reached.where("new").drop("new"), reached.drop("new").withColumn("hop", F.lit(0))
+        for hop in range(1, _HOPS_PER_PASS + 1):
+            ahead = arcs.join(frontier.toDF("forward", "sender"), ["forward", "sender"])
+            frontier = ahead.select("forward", "vertex").distinct()
+            visits = visits.union(frontier.withColumn("hop", F.lit(hop)))
+        reached = store(visits.groupBy("forward", "vertex").agg((F.min("hop") == _HOPS_PER_PASS).alias("new")))
+        if reached.where("new").isEmpty():
+            ways = F.sum(F.when(F.col("forward"), _FORWARDS).otherwise(_BACKWARDS))
+            return lookup_table(reached.groupBy("vertex").agg(ways.alias("ways")))
+    return None
+
+
+def _outside_component(edges: DataFrame, reached: DataFrame) -> DataFrame:
+    """The edges between vertices that a search reached in the same one way or in none, which names their ``piece``."""
+    for end in ("src", "dst"):
+        edges = edges.join(reached.toDF(end, f"{end}_ways"), end, "left").fillna({f"{end}_ways": 0})
+    within = edges.where((F.col("src_ways") == F.col("dst_ways")) & (F.col("src_ways") != _BOTH_WAYS))
+    return within.select("src", "dst", F.col("src_ways").alias("piece"))
+
+
+def _solve_pieces(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
+    solved, large = _solve_small_pieces(edges, scope)
+    return solved if large is None else solved.unionByName(_solve_large_pieces(large, scope))
+
+
 def _solve_small_pieces(edges: DataFrame, scope: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
     """The components of the pieces that fit in a task, and the edges of the others, if any."""
     limit, total, large = TASK_EDGES.of(edges.sparkSession), edges.count(), None
@@ -107,7 +159,7 @@ def _lowest_neighbours(edges: DataFrame, store: Store) -> DataFrame:
     Both directions spread in the same jobs. A vertex takes labels from its neighbours and from
     the vertex that its label names; that shortcut crosses a long cycle in logarithmic time.
     """
-    arcs = edges.select(F.expr("stack(2, true, src, dst, false, dst, src) as (forward, sender, vertex)"))
+    arcs = _arcs(edges)
     own = arcs.select("forward", F.col("sender").alias("vertex"), F.col("sender").alias("label"))
     heard = arcs.select("forward", "vertex", F.least("sender", "vertex").alias("label"))
     labels = own.union(heard).groupBy("forward", "vertex").agg(F.min("label").alias("label"))

@@ -84,6 +84,26 @@ def test_no_task_gets_the_component_around_a_dealer(spark, monkeypatch):
     assert handed_to_tasks == [2]
 
 
+@pytest.mark.parametrize("length", [2, 5, 6, 7, 30, 31])
+def test_a_circle_is_whole_however_many_hops_it_takes(spark, length):
+    circle = [(n, (n + 1) % length) for n in range(length)]
+    feeding, fed = [(100, 101), (101, 100), (101, 0)], [(0, 200), (200, 201), (201, 200)]
+    found = strongly_connected(spark.createDataFrame([*circle, *feeding, *fed], "src bigint, dst bigint")).collect()
+    assert sorted(found) == [*((n, 0) for n in range(length)), (100, 100), (101, 100), (200, 200), (201, 200)]
+
+
+def test_the_busiest_vertex_need_not_lie_on_a_circle(spark):
+    pairs = [(n, n ^ 1) for n in range(8)]
+    through = [(0, 9), (2, 9), (9, 4), (9, 6)]
+    found = strongly_connected(spark.createDataFrame([*pairs, *through], "src bigint, dst bigint")).collect()
+    assert sorted(found) == [(n, n & ~1) for n in range(8)]
+
+
+@pytest.mark.parametrize("edges", [[], [("a", "a")], [("a", "b"), ("b", "c"), ("c", "d")]])
+def test_a_graph_without_circles_has_no_components(spark, edges):
+    assert strongly_connected(spark.createDataFrame(edges, "src string, dst string")).collect() == []
+
+
 def test_exact_shares_equal_the_mean_over_all_orderings(spark):
     edges = [
         ("a", "b", 100),
