@@ -1,6 +1,6 @@
 """The cascade over a table of captured books, with everything that a run leaves behind."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +21,7 @@ from tapewatch.operators.execution import concurrently, lookup_table
 from tapewatch.operators.forest import Scorer, SpoofingFilter
 from tapewatch.operators.stress import ScenarioGrid, draw_scenarios, mean_and_peak_risk, risk_summary, top_scenarios
 from tapewatch.sources.history import KEPT_SNAPSHOTS, DetectionLog, keep_newest, publish_alerts
-from tapewatch.sources.report import new_run_id, write_report
+from tapewatch.sources.report import new_run_id, timed, write_report
 from tapewatch.sources.storage import checkpoint
 from tapewatch.sources.stores import VersionedTable
 from tapewatch.sources.tables import BOOK_STATES, SCENARIOS, TRADES
@@ -32,12 +32,13 @@ _BY_SYMBOL = ["symbol"]
 
 @dataclass(frozen=True)
 class DetectionRun:
-    """The stages of one run of the cascade."""
+    """The stages of one run of the cascade. The trade graph is searched beside the others, so its time overlaps."""
 
     books: DataFrame
     stress_scores: DataFrame
     member_shares: DataFrame
     verdicts: DataFrame
+    stage_seconds: Mapping[str, float]
 
     def alerts(self) -> DataFrame:
         return cascade.alerts(self.verdicts, ["book_id", "symbol", F.col("captured_at").alias("alerted_at")])
@@ -79,19 +80,23 @@ def run_cascade(
 ) -> DetectionRun:
     """Assess captured books. ``store_stages`` is for callers that will read several of the stages."""
     store: Callable[[DataFrame], DataFrame] = checkpoint if store_stages else lambda rows: rows
+    seconds: dict[str, float] = {}
 
+    @timed(seconds, "trade_graph")
     def find_groups() -> tuple[DataFrame, DataFrame]:
         shares = wash.member_shares(wash.trade_graph(trades, _BY_SYMBOL), _BY_SYMBOL)
         return shares, lookup_table(wash.suspect_groups(wash.summarize_communities(shares, _BY_SYMBOL), _BY_SYMBOL))
 
     def test_books() -> tuple[DataFrame, DataFrame, DataFrame]:
-        books = checkpoint(scorer(with_features(with_risk_score(captured_books(captures)))))
-        scores = store(cascade.stress_suspicious(books, _BOOK, ScenarioGrid.of(scenarios), thresholds))
-        return books, scores, checkpoint(mean_and_peak_risk(scores, _BOOK))
+        with timed(seconds, "filter"):
+            books = checkpoint(scorer(with_features(with_risk_score(captured_books(captures)))))
+        with timed(seconds, "stress_test"):
+            scores = store(cascade.stress_suspicious(books, _BOOK, ScenarioGrid.of(scenarios), thresholds))
+            return books, scores, checkpoint(mean_and_peak_risk(scores, _BOOK))
 
     (shares, leaders), (books, scores, risks) = concurrently(captures.sparkSession, find_groups, test_books)
     assessed = cascade.verdicts(books.drop("bids", "asks"), _BOOK, risks, leaders, thresholds)
-    return DetectionRun(books, scores, shares, store(assessed))
+    return DetectionRun(books, scores, shares, store(assessed), seconds)
 
 
 def read_scenarios(spark: SparkSession, path: str | None) -> DataFrame:
@@ -127,7 +132,7 @@ def detect_books(
     history = VersionedTable(spark, f"{output_dir}/snapshot_history")
     concurrently(
         spark,
-        lambda: write_report(spark, run.artifacts(), f"{output_dir}/runs", run_id or new_run_id()),
+        lambda: write_report(spark, run.artifacts(), f"{output_dir}/runs", run_id or new_run_id(), run.stage_seconds),
         lambda: publish_alerts(run.alerts(), f"{output_dir}/alerts"),
         lambda: DetectionLog(spark, output_dir).upsert(run.detections()),
         lambda: keep_newest(cache, snapshots, CAPTURE_ORDER),

@@ -58,8 +58,8 @@ def detection_history(spark: SparkSession, data_dir: str, hours: int = 168, limi
 
 def write_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save every stage of a run under a new run id, and list the artifacts with their record counts."""
-    artifacts = _baseline_run(spark, data_dir, store_stages=True).artifacts()
-    return write_report(spark, artifacts, scratch_folder(spark, "runs"), new_run_id())
+    run = _baseline_run(spark, data_dir, store_stages=True)
+    return write_report(spark, run.artifacts(), scratch_folder(spark, "runs"), new_run_id(), run.stage_seconds)
 
 
 def detect_captured_books(spark: SparkSession, data_dir: str) -> DataFrame:

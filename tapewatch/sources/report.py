@@ -1,7 +1,9 @@
 """A run's report: JSON and CSV artifacts in a folder of its own, listed by a manifest."""
 
+import time
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from datetime import UTC, datetime
 from functools import partial, reduce
 
@@ -16,11 +18,25 @@ def new_run_id() -> str:
     return f"{datetime.now(UTC):%Y%m%d_%H%M%S}_{uuid.uuid4().hex[:8]}"
 
 
-def write_report(spark: SparkSession, artifacts: Mapping[str, DataFrame], output_dir: str, run_id: str) -> DataFrame:
+@contextmanager
+def timed(stage_seconds: dict[str, float], stage: str) -> Iterator[None]:
+    """Note the wall-clock seconds of a block under the name of its stage."""
+    started = time.perf_counter()
+    yield
+    stage_seconds[stage] = round(time.perf_counter() - started, 3)
+
+
+def write_report(
+    spark: SparkSession,
+    artifacts: Mapping[str, DataFrame],
+    output_dir: str,
+    run_id: str,
+    stage_seconds: Mapping[str, float] | None = None,
+) -> DataFrame:
     """Write each table in the format that its name ends in, then ``manifest.json``.
 
-    The manifest lists only complete artifacts, also when a write fails. The result has one row per
-    artifact, with the number of ``records`` read back from it.
+    The manifest lists only complete artifacts, also when a write fails, and any ``stage_seconds``. The
+    result has one row per artifact, with the number of ``records`` read back from it.
     """
     if run_id in ("", ".", "..") or "/" in run_id:
         raise ValueError(f"a run id must be a plain folder name, not {run_id!r}")
@@ -29,6 +45,8 @@ def write_report(spark: SparkSession, artifacts: Mapping[str, DataFrame], output
 
     def write_manifest() -> None:
         manifest = {"run_id": run_id, "run_dir": run_dir, "files": sorted(complete)}
+        if stage_seconds:
+            manifest["stage_seconds"] = dict(stage_seconds)
         Location(spark, f"{run_dir}/manifest.json").write_json(manifest)
 
     def write(name: str) -> None:

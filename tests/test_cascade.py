@@ -140,6 +140,8 @@ def test_a_second_run_adds_a_report_but_no_alerts_or_detections(spark, made_up,
 
     manifest = json.loads((tmp_path / "runs/second/manifest.json").read_text())
     assert (manifest["run_id"], len(manifest["files"])) == ("second", 10)
+    assert set(manifest["stage_seconds"]) == {"filter", "stress_test", "trade_graph"}
+    assert min(manifest["stage_seconds"].values()) > 0
     reported = json_records(tmp_path / "runs/second/10_final_result.json")
     assert_same(only(reported, "book_id", "status"), only(verdicts, "book_id", "status"), "book_id")
     latest = made_up.sql(books_sql.LATEST_SNAPSHOTS)
