@@ -37,8 +37,9 @@ from tapewatch.streaming.runtime import Drain, cached, for_each_batch
 # The state keeps no history, so the second also holds for a copy that comes much later.
 REPEATED, PASSED = "repeated", "passed"
 
-# A book to go on from, as of a ``seq``.
+# A book to go on from, as of a ``seq``. One of orders also has the ``totals`` of its counters.
 OPENING_SCHEMA = f"symbol string, seq bigint, {PACKED_BOOK}"
+ORDER_OPENING_SCHEMA = f"{OPENING_SCHEMA}, totals array<bigint>"
 
 _FRAME_ROWS = 10_000
 
@@ -149,21 +150,31 @@ def books_per_event(events: DataFrame, openings: DataFrame | None = None) -> Boo
     return BookStream(books, describe_books)
 
 
-def order_books_per_batch(events: DataFrame) -> BookStream:
-    """Match an order stream, arriving as for ``books_per_event``; emit each book that a batch changed."""
+def order_books_per_batch(events: DataFrame, openings: DataFrame | None = None) -> BookStream:
+    """Match an order stream, arriving as for ``books_per_event``; emit each book that a batch changed.
+
+    ``openings`` is a stream of ``ORDER_OPENING_SCHEMA`` that brings, with the first batch, the books to go on from.
+    """
+    opening = ["seq", "totals", "bids", "asks"]
 
     def advance(arrived: pa.Table, state: GroupState) -> Iterator[tuple]:
         book = OrderBook(state.getOption or OrderBook.EMPTY)
         seq_before = book.last_seq
-        yield from filter(None, (_apply(book, event) for event in as_tuples(arrived)))
+        if not arrived["is_event"][0].as_py():
+            book, arrived = OrderBook(next(as_tuples(arrived[:1].select(opening)))), arrived[1:]
+        yield from filter(None, (_apply(book, event) for event in as_tuples(arrived.select(OrderBook.INPUTS))))
         if book.last_seq != seq_before:
             saved = book.state()
             state.update(saved)
             yield book.last_seq, *book.measure(), saved.bids, saved.asks
 
-    encoded = encoded_orders(events).select("symbol", *OrderBook.INPUTS)
+    encoded = encoded_orders(events).select("symbol", *OrderBook.INPUTS, F.lit(True).alias("is_event"))
+    if openings is not None:
+        # Nulls would turn the 64-bit integers of these columns into floats.
+        unused = {name: F.lit(0).cast(encoded.schema[name].dataType) for name in (*OrderBook.INPUTS[1:], "is_event")}
+        encoded = encoded.withColumns(dict.fromkeys(opening[1:], F.array())).unionByName(openings.withColumns(unused))
     output = f"last_seq bigint, {measure_columns(OrderBook)}, {PACKED_BOOK}"
-    books = _per_symbol(encoded, OrderBook.INPUTS, ["seq"], advance, output, STATE_SCHEMA)
+    books = _per_symbol(encoded, encoded.columns[1:], ["is_event", "seq"], advance, output, STATE_SCHEMA)
     return BookStream(books, lambda rows: closing_rows_as_books(with_quoted_prices(rows)).drop("outcome", "filled"))
 
 

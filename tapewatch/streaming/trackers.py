@@ -5,6 +5,8 @@ Jobs named ``record_*`` append to a Parquet folder. Those named ``track_*`` main
 order list those that they could not apply; see ``books.unapplied_events``.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -15,6 +17,7 @@ from tapewatch.operators.books import CAPTURE_ORDER, captured_books, newest, sto
 from tapewatch.operators.depth_replay import describe_books
 from tapewatch.operators.execution import concurrently
 from tapewatch.operators.ladders import merge_published_levels
+from tapewatch.operators.order_replay import replay_orders
 from tapewatch.operators.replay import replay
 from tapewatch.sources.history import keep_newest
 from tapewatch.sources.storage import Location, checkpoint
@@ -22,6 +25,7 @@ from tapewatch.sources.stores import BatchFolder, VersionedTable
 from tapewatch.sources.tables import BOOK_STATES, DEPTH_EVENTS, ORDER_EVENTS, TRADES
 from tapewatch.streaming.books import (
     OPENING_SCHEMA,
+    ORDER_OPENING_SCHEMA,
     BookStream,
     books_per_event,
     books_per_window,
@@ -43,15 +47,18 @@ def _record(stream: BookStream, table_dir: str, checkpoint_dir: str, drain: Drai
     return stream.start(append, table_dir, checkpoint_dir, drain)
 
 
-def _catch_up(spark: SparkSession, archive_path: str, table_dir: str, folder: str) -> DataFrame:
-    """Record an archive's books once, through the batch replay. Returns its closing books as a stream."""
+def _catch_up(
+    spark: SparkSession, archive_path: str | None, run: Callable[[], DataFrame], schema: str, checkpoint_dir: str
+) -> DataFrame | None:
+    """``run`` an archive's batch replay, once for a checkpoint. Returns its closing books as a stream."""
+    if not archive_path:
+        return None
+    folder = f"{checkpoint_dir}/archive"
     openings, done = BatchFolder(spark, f"{folder}/openings"), Location(spark, f"{folder}/caught_up.json")
     if not done.exists():
-        replayed = checkpoint(replay(DEPTH_EVENTS.read(spark, archive_path), ["symbol"], ["seq"], LevelBook))
-        BatchFolder(spark, table_dir).append(describe_books(replayed).drop("bids", "asks"), _ARCHIVE_BATCH)
-        openings.append(replayed.where("bids is not null").select("symbol", "seq", "bids", "asks"), _ARCHIVE_BATCH)
+        openings.append(run(), _ARCHIVE_BATCH)
         done.publish_json({"archive_path": archive_path})
-    return open_stream(spark, f"{folder}/openings", OPENING_SCHEMA)
+    return open_stream(spark, f"{folder}/openings", schema)
 
 
 def record_event_books(
@@ -67,7 +74,13 @@ def record_event_books(
     With ``archive_path`` the job first catches up on that table in batch, where a hot symbol is split over
     many tasks, and the stream goes on from the books that it leaves. Name the same archive on a restart.
     """
-    openings = _catch_up(spark, archive_path, table_dir, f"{checkpoint_dir}/archive") if archive_path else None
+
+    def record_archive() -> DataFrame:
+        replayed = checkpoint(replay(DEPTH_EVENTS.read(spark, archive_path), ["symbol"], ["seq"], LevelBook))
+        BatchFolder(spark, table_dir).append(describe_books(replayed).drop("bids", "asks"), _ARCHIVE_BATCH)
+        return replayed.where("bids is not null").select("symbol", "seq", "bids", "asks")
+
+    openings = _catch_up(spark, archive_path, record_archive, OPENING_SCHEMA, checkpoint_dir)
     books = books_per_event(open_stream(spark, source, DEPTH_EVENTS.schema), openings)
     return _record(books, table_dir, checkpoint_dir, drain)
 
@@ -114,15 +127,29 @@ def track_latest_captures(
 
 
 def track_order_books(
-    spark: SparkSession, source: Source, table_dir: str, checkpoint_dir: str, drain: Drain = False
+    spark: SparkSession,
+    source: Source,
+    table_dir: str,
+    checkpoint_dir: str,
+    drain: Drain = False,
+    archive_path: str | None = None,
 ) -> StreamingQuery:
-    """Match an order stream and keep each symbol's quotes, counters and risk score."""
+    """Match an order stream and keep each symbol's quotes, counters and risk score.
+
+    ``archive_path`` names an order log to catch up on in batch first, as in ``record_event_books``.
+    """
     table = VersionedTable(spark, table_dir)
-    books = order_books_per_batch(open_stream(spark, source, ORDER_EVENTS.schema))
 
     def merge(changed: DataFrame, batch_id: int) -> None:
         keep_newest(table, with_risk_score(changed).drop("bids", "asks"), ["last_seq"], batch_id=batch_id)
 
+    def match_archive() -> DataFrame:
+        closing = replay_orders(ORDER_EVENTS.read(spark, archive_path), each_event=False)
+        totals = F.array("orders_added", "orders_removed", "traded_lots")
+        return closing.select("symbol", "seq", "bids", "asks", totals.alias("totals"))
+
+    openings = _catch_up(spark, archive_path, match_archive, ORDER_OPENING_SCHEMA, checkpoint_dir)
+    books = order_books_per_batch(open_stream(spark, source, ORDER_EVENTS.schema), openings)
     return books.start(merge, table_dir, checkpoint_dir, drain)
 
 
