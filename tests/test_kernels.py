@@ -30,9 +30,7 @@ EVENTS = {
         lambda event: (event[0], event[0] == 0, *event[1:])
     ),
 }
-PLAN = pa.schema(
-    {"key": pa.int64(), "range": pa.int64(), OPENING: pa.string(), "proven": pa.int64(), "retry": pa.bool_()}
-)
+PLAN = pa.schema({"key": pa.int64(), "range": pa.int64(), OPENING: pa.string(), "retry": pa.bool_()})
 
 
 def replayed(book, events):
@@ -41,6 +39,15 @@ def replayed(book, events):
     return book
 
 
+def proven_ranges(plan, was_reset):
+    """The rows of a plan before which no trial needs a retry, counting from the last range with a snapshot."""
+    certain = True
+    for row in plan:
+        if certain:
+            yield row
+        certain = was_reset.get(row["range"]) or (certain and not row["retry"])
+
+
 @pytest.mark.parametrize("book_type", EVENTS)
 @THOROUGH
 @given(drawn=st.data(), size=st.integers(1, 5))
@@ -50,12 +57,14 @@ def test_a_proven_opening_is_the_true_book_and_every_pass_proves_more(book_type,
     ]
     ranges = list(batched(events, size))
     trials, to_try, proven_before = [None] * len(ranges), dict.fromkeys(range(len(ranges) - 1)), 0
+    was_reset = {}
     while to_try:
         for number, opening in to_try.items():
-            (trials[number],) = replayed(Trial(book_type, opening), ranges[number]).report()
+            trial = replayed(Trial(book_type, opening), ranges[number])
+            (trials[number],), was_reset[number] = trial.report(), trial.was_reset
         tried = pa.record_batch({"key": [0] * len(ranges), "range": range(len(ranges)), "trial": trials})
         plan = pa.Table.from_batches(stitch([tried], book_type, PLAN)).to_pylist()
-        proven = [row for row in plan if row["proven"] == row["range"]]
+        proven = list(proven_ranges(plan, was_reset))
         for row in proven:
             truth = replayed(book_type(book_type.EMPTY), events[: size * row["range"]])
             assert book_type(load_state(book_type, row[OPENING])).state() == truth.state()
