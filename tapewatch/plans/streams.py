@@ -12,10 +12,11 @@ from pyspark.sql.streaming import StreamingQuery
 from tapewatch.operators.books import FEATURES
 from tapewatch.operators.cascade import VERDICT
 from tapewatch.operators.depth import EVENT_KEY
-from tapewatch.operators.execution import concurrently
+from tapewatch.operators.execution import concurrently, lookup_table
 from tapewatch.operators.forest import score_by_imbalance
 from tapewatch.operators.ladders import published_levels
 from tapewatch.operators.stress import ScenarioGrid
+from tapewatch.operators.wash import ringleaders
 from tapewatch.plans.books import SNAPSHOT_SUMMARY
 from tapewatch.plans.depth import BOOK_MEASURES
 from tapewatch.plans.training import saved_filter
@@ -110,13 +111,19 @@ def stream_wash_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     return VersionedTable(spark, f"{output}/members").read()
 
 
-def stream_spoofing_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The red-flag alerts of a detector that filters by imbalance and does not look at trades."""
+def _watched_by_imbalance(spark: SparkSession, data_dir: str, leaders: DataFrame | None = None) -> str:
+    """Run a detector that filters by imbalance over the depth stream, and return its output folder."""
     playback = _depth_as_logged(spark, data_dir)
     events = open_stream(spark, playback.source, tables.DEPTH_EVENTS.schema)
-    baseline = detector.Detector(score_by_imbalance, ScenarioGrid.of(tables.SCENARIOS.load(spark, data_dir)))
+    baseline = detector.Detector(score_by_imbalance, ScenarioGrid.of(tables.SCENARIOS.load(spark, data_dir)), leaders)
     folder = scratch_folder(spark, "detector")
     baseline.watch(books_per_window(events), folder, f"{folder}/checkpoint", drain=playback)
+    return folder
+
+
+def stream_spoofing_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The red-flag alerts of a detector that filters by imbalance and does not look at trades."""
+    folder = _watched_by_imbalance(spark, data_dir)
     findings = ("avg_risk", "max_risk", "prob_spoofing", "best_bid", "best_ask", "spread")
     return spark.read.parquet(f"{folder}/alerts").select(*WINDOW_KEY, "alert_type", "severity", *findings)
 
@@ -136,10 +143,12 @@ def detect_depth_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{_watched_depth(spark, data_dir)}/verdicts").select(*WINDOW_KEY, *FEATURES, *VERDICT)
 
 
-def live_detection_history(spark: SparkSession, data_dir: str, hours: int = 168) -> DataFrame:
-    """What ``detect_depth_stream`` logged in the ``hours`` up to its newest detection. Only those days are read."""
-    log = DetectionLog(spark, _watched_depth(spark, data_dir))
-    return log.read(since=log.hours_before_newest(hours))
+def live_detection_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Everything that a live detector logs when it filters by imbalance, looked up by UTC day."""
+    leaders = lookup_table(ringleaders(tables.TRADES.load(spark, data_dir), ["symbol"]))
+    log = DetectionLog(spark, _watched_by_imbalance(spark, data_dir, leaders))
+    findings = ("avg_risk", "max_risk", "community_id", "ringleader")
+    return log.daily_lookups().select("symbol", "detected_at", "detection_type", "since", "position", *findings)
 
 
 def detect_live_feed(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapewatch.operators.books import newest
+from tapewatch.operators.ranges import numbered
 from tapewatch.sources.storage import Location, checkpoint
 from tapewatch.sources.stores import BatchFolder, VersionedTable
 
@@ -49,6 +50,8 @@ class DetectionLog:
     )
     KEY = ["book_id", "detection_type"]
     ORDER = ["detected_at", *KEY]
+    # The id of a streamed book is a hash, so lookups go by symbol first.
+    SYMBOL_ORDER = ["detected_at", "symbol", "detection_type", "book_id"]
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark, self._path = spark, f"{folder}/detections"
@@ -90,12 +93,30 @@ class DetectionLog:
         newest = last_day.agg(F.unix_micros(F.max("detected_at"))).first()[0]
         return F.timestamp_micros(F.lit(newest - hours * _MICROS_PER_DAY // 24))
 
+    def lookup(
+        self,
+        since: Column | None,
+        until: Column | None = None,
+        limit: int | None = None,
+        order: Sequence[str] = SYMBOL_ORDER,
+    ) -> DataFrame:
+        """The records with ``since <= detected_at < until``, or the first ``limit``, with their ``position`` from 1."""
+        records = self.read(since, until)
+        if until is not None:
+            records = records.where(F.col("detected_at") < until)
+        if limit is not None:
+            records = records.orderBy(*order).limit(limit)
+        return numbered(records, [], order, "position").select("position", *records.columns)
+
+    def daily_lookups(self) -> DataFrame:
+        """The ``lookup`` of every UTC day that has records, all in one plan, with its midnight as ``since``."""
+        midnight = F.timestamp_micros(F.unix_date("day").cast("long") * _MICROS_PER_DAY)
+        records = numbered(self._stored(), ["day"], self.SYMBOL_ORDER, "position")
+        return records.withColumn("since", midnight).drop("day")
+
     def history(self, since: Column | None = None, limit: int = 100) -> DataFrame:
         """The earliest ``limit`` records from a time on, with their ``position`` from 1."""
-        earliest = self.read(since).orderBy(*self.ORDER).limit(limit)
-        record = F.struct(*dict.fromkeys([*self.ORDER, *earliest.columns]))
-        listed = earliest.agg(F.sort_array(F.collect_list(record)).alias("records")).select(F.posexplode("records"))
-        return listed.select((F.col("pos") + 1).alias("position"), *(f"col.{name}" for name in earliest.columns))
+        return self.lookup(since, limit=limit, order=self.ORDER).withColumn("position", F.col("position").cast("int"))
 
     def _stored(self) -> DataFrame:
         return self._spark.read.schema(self.SCHEMA).parquet(self._path)

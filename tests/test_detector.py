@@ -1,14 +1,16 @@
 """Five-second books and the live detector's verdicts on them, against brute force."""
 
-from datetime import timedelta
-
-import pytest
+from datetime import UTC, timedelta
+from operator import itemgetter
 
 from tapewatch.plans import streams, wash_sql
+from tapewatch.sources.tables import DEPTH_EVENTS, SCENARIOS, TRADES
 from tests.support import brute_force, expected
-from tests.support.folders import assert_same, by_key, only, rows_of
+from tests.support.folders import DataFolder, assert_same, by_key, grouped
+from tests.support.made_up import write_tables
 
 WINDOW = ("symbol", "window_start")
+RECORD = ("detected_at", "symbol", "detection_type")
 
 
 def assert_verdicts(data, result, books, key, leader_of):
@@ -36,19 +38,37 @@ def test_verdicts_on_a_depth_stream(data):
     assert_verdicts(data, data.run(streams.detect_depth_stream), books, WINDOW, expected.leaders_by_symbol(data).get)
 
 
-@pytest.mark.parametrize(("folder", "hours"), [("sample", 168), ("made_up", 0)])
-def test_live_detections_are_looked_up_by_time(spark, request, folder, hours):
-    data = request.getfixturevalue(folder)
-    flagged = [row for row in data.run(streams.detect_depth_stream) if row["severity"]]
-    newest = max((row["window_start"] for row in flagged), default=None)
-    wanted = [
-        {"symbol": row["symbol"], "detected_at": row["window_start"], "detection_type": stage}
-        for row in flagged
-        for stage in ("SPOOFING", "WASH_TRADING", "RINGLEADER")
-        if row["window_start"] >= newest - timedelta(hours=hours) and (stage == "SPOOFING" or row["ringleader"])
+def daily_detections(data):
+    leaders, records = expected.leaders_by_symbol(data), []
+    for alert in expected.baseline_window_alerts(data):
+        time = alert["window_start"].astimezone(UTC)
+        common = {"symbol": alert["symbol"], "detected_at": time, "since": time.replace(hour=0, minute=0, second=0)}
+        common |= dict.fromkeys(("avg_risk", "max_risk", "community_id", "ringleader"))
+        stages = {"SPOOFING": {"avg_risk": alert["avg_risk"], "max_risk": alert["max_risk"]}}
+        if leader := leaders.get(alert["symbol"]):
+            stages["WASH_TRADING"] = {"community_id": leader["community_id"]}
+            stages["RINGLEADER"] = {"ringleader": leader["ringleader"], "avg_risk": alert["avg_risk"]}
+        records += [{**common, "detection_type": stage, **carried} for stage, carried in stages.items()]
+    days = grouped(sorted(records, key=itemgetter(*RECORD)), "since")
+    return [record | {"position": position} for day in days.values() for position, record in enumerate(day, 1)]
+
+
+def test_live_detections_are_looked_up_for_every_day(data):
+    assert_same(data.run(streams.live_detection_history), daily_detections(data), *RECORD)
+
+
+def test_live_detections_reach_back_further_than_a_week(spark, made_up, tmp_path):
+    events = made_up.table("depth_events")
+    a_month_later = [
+        event | {"symbol": f"{event['symbol']}2", "logged_at": event["logged_at"] + timedelta(days=30)}
+        for event in events
     ]
-    found = rows_of(streams.live_detection_history(spark, data.path, hours))
-    assert_same(only(found, *wanted[0]), wanted, *wanted[0])
+    others = {SCENARIOS: made_up.table("scenarios"), TRADES: made_up.table("trades")}
+    data = DataFolder(spark, write_tables(tmp_path, {DEPTH_EVENTS: events + a_month_later, **others}))
+    found = data.run(streams.live_detection_history)
+    times = [row["detected_at"] for row in found]
+    assert max(times) - min(times) >= timedelta(days=30)
+    assert_same(found, daily_detections(data), *RECORD)
 
 
 def test_verdicts_on_a_raw_feed(data):
