@@ -10,6 +10,8 @@ It is one projection of built-in functions, with no shuffle.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +23,9 @@ from tapewatch.llm.randomness import discovery_cutoff, infer_alphabet, randomnes
 
 RANDOM = "random"
 
+# The symbols that base64 and base64url add to letters and digits. Either pair also separates names in a path.
+_SEPARATORS = ("+/", "_-")
+
 
 @dataclass(frozen=True)
 class Shape:
@@ -55,8 +60,45 @@ def _shaped(text: Column, shape: Shape) -> Column:
     return F.transform(long_enough, lambda match: _finding(shape.kind, match, F.lit(None)))
 
 
+def _runs(token: Column, symbols: str, min_length: int) -> Column:
+    """A token's long runs of letters, digits and ``symbols``: without the plain words at their ends, and ``whole``."""
+    words = rf"^[{symbols}]?(?:[a-z]{{3,}}+[{symbols}])++"
+
+    def placed(run: Column) -> Column:
+        def part(skipped: Column | int, length: Column) -> Column:
+            start = token["start"] + run["start"] + skipped
+            return spans.span(start, start + length).withField("value", F.substring(run["value"], skipped + 1, length))
+
+        before, after = (F.length(F.regexp_extract(end, words, 0)) for end in (run["value"], F.reverse(run["value"])))
+        length = F.length(run["value"])
+        return part(before, F.greatest(length - before - after, F.lit(0))).withField("whole", part(0, length))
+
+    member = f"[A-Za-z0-9{symbols}]"
+    return F.transform(spans.matches(token["value"], f"(?<!{member}){member}{{{min_length},}}+"), placed)
+
+
+def _parts(token: Column, min_length: int) -> Column:
+    """The token itself or, if it fits no encoding, its long parts that do.
+
+    It is split at each pair of separators in turn, so that a key that holds the other pair stays whole.
+    A run that is too short without its plain words keeps them, unless another part holds the rest of it.
+    """
+
+    def is_short(run: Column) -> Column:
+        return run["end"] - run["start"] < min_length
+
+    runs = spans.in_order(F.concat(*(_runs(token, symbols, min_length) for symbols in _SEPARATORS)))
+    parts = F.transform(
+        spans.without_covered(runs, is_short),
+        lambda run: F.when(is_short(run), run["whole"]).otherwise(run.dropFields("whole")),
+    )
+    distinct = let(parts, lambda found: F.filter(found, lambda part, at: ~part.eqNullSafe(F.get(found, at - 1))))
+    is_mixed = reduce(and_, (token["value"].rlike(f"[{symbols}]") for symbols in _SEPARATORS))
+    return F.when(is_mixed, distinct).otherwise(F.array(token))
+
+
 def _tested_tokens(text: Column, min_length: int) -> Column:
-    """The tokens that mix letters and digits in one known encoding, each with its p-value."""
+    """The tokens, or parts of one, that mix letters and digits in one known encoding, each with its p-value."""
 
     def tested(match: Column) -> Column:
         token = match["value"]
@@ -65,7 +107,8 @@ def _tested_tokens(text: Column, min_length: int) -> Column:
         return _finding(RANDOM, match, p_value)
 
     tokens = spans.matches(text, rf"(?<![\w+/-])[\w+/-]{{{min_length},}}+")
-    return F.filter(F.transform(tokens, tested), lambda token: token["p_value"].isNotNull())
+    parts = F.flatten(F.transform(tokens, lambda token: _parts(token, min_length)))
+    return F.filter(F.transform(parts, tested), lambda token: token["p_value"].isNotNull())
 
 
 def _not_dismissed(tokens: Column, rate: float) -> Column:
@@ -90,7 +133,7 @@ def secret_spans(
     """The (kind, start, end, p_value) of the secrets in a text, by start.
 
     Tokens of ``min_length`` characters or more are tested. Those that pass have the kind ``random``
-    and a p-value, unless a known shape covers them. Spans of two shapes may overlap.
+    and a p-value, unless another span covers them. Spans of two shapes, or two parts of a token, may overlap.
     """
     if min_length < 2:
         raise ValueError("the tests need tokens of two characters or more")

@@ -54,6 +54,25 @@ def test_random_keys_of_every_encoding_are_found_and_names_are_not(spark):
     assert not any(found_in(spark, STRUCTURED))
 
 
+@pytest.mark.parametrize(
+    ("encoding", "before", "after"),
+    [
+        ("base62", "é GET /api-keys/", ""),
+        ("base62", "my_app/tokens/", "/last-used"),
+        ("base64url", "/api-keys/", "/usage"),
+        ("base64", "keys/signing_key-", "_old"),
+    ],
+)
+def test_a_key_is_found_whole_in_a_token_that_fits_no_encoding(spark, encoding, before, after):
+    # The keys are made up for the test.
+    rng = random.Random(6)
+    keys = ["".join(rng.choices(randomness.ENCODINGS[encoding], k=40)) for _ in range(300)]
+    found = found_in(spark, [before + token + after for token in (*keys, *STRUCTURED)])
+    whole = [(RANDOM, len(before), len(before) + 40)]
+    assert sum([span[:3] for span in spans] == whole for spans in found[: len(keys)]) > 0.9 * len(keys)
+    assert not any(found[len(keys) :])
+
+
 def test_each_test_rejects_its_own_kind_of_structure(spark):
     token, alphabet = F.col("text"), F.lit(randomness.ENCODINGS["hex"])
     values = F.transform(F.split(token, ""), lambda symbol: F.conv(symbol, 16, 10).cast("int"))
