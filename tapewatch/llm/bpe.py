@@ -7,7 +7,6 @@ Decoding concatenates the vocabulary's strings, in the JVM.
 
 import heapq
 import json
-import os
 import re
 from array import array
 from collections.abc import Callable, Iterator, Mapping
@@ -17,9 +16,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from tapewatch.llm.frames import whole_text
+from tapewatch.llm.tokenizer_files import byte_characters, read_tokenizer_file
 
 # A worker remembers the ids of this many words, and a third as many chunks, of up to so many bytes: about 150 MB.
 MEMO_WORDS, MEMO_WORD_BYTES = 690_000, 48
@@ -30,13 +29,6 @@ _OUTPUT_BYTES = 4 << 20
 _PLACE_BITS = 32
 
 
-def _byte_characters() -> list[str]:
-    """The character that stands for each byte: itself if it is printable, else the next free one from 256."""
-    printable = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
-    spare = iter(range(0x100, 0x200))
-    return [chr(byte if byte in printable else next(spare)) for byte in range(0x100)]
-
-
 @dataclass(frozen=True)
 class Vocabulary:
     """A byte-level BPE tokenizer.
@@ -55,8 +47,7 @@ class Vocabulary:
     @classmethod
     def load(cls, name: str, folder: str | None = None) -> "Vocabulary":
         """Read a tokenizer JSON file from a local folder, by default ``$TOKENIZER_DIR``. Executors need no copy."""
-        with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), encoding="utf-8") as file:
-            definition = json.load(file)
+        definition = json.loads(read_tokenizer_file(name, folder))
         model, added = definition["model"], definition["added_tokens"]
         ids, word_end = model["vocab"], model.get("end_of_word_suffix") or ""
         if (
@@ -122,6 +113,8 @@ class Encoder:
     """Turns UTF-8 texts into packed 32-bit ids."""
 
     def __init__(self, vocabulary: Vocabulary):
+        from tokenizers import Tokenizer
+
         self._vocabulary = vocabulary
         # Unicode tables differ between libraries, so the one that defines the file format prepares the words.
         prepared = Tokenizer.from_str(vocabulary.preparation)
@@ -210,7 +203,7 @@ def decode(rows: DataFrame, vocabulary: Vocabulary, readable: bool | None = None
     ids = F.coalesce("token_ids", F.array())
     if not (vocabulary.has_decoder if readable is None else readable):
         return rows.withColumn("decoded", _concatenated(ids, vocabulary.strings(), " "))
-    byte_of = {character: byte for byte, character in enumerate(_byte_characters())}
+    byte_of = {character: byte for byte, character in enumerate(byte_characters())}
 
     def restored(token: str) -> bytes:
         if token in vocabulary.special_ids:

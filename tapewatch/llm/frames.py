@@ -26,7 +26,8 @@ def words_of(text: Column, pattern: str = WORD) -> Column:
 
 def lower_ascii(text: Column) -> Column:
     """Lower-case A to Z and nothing else."""
-    return F.translate(text, _CAPITALS, _CAPITALS.lower())
+    is_ascii = F.octet_length(text) == F.length(text)
+    return F.when(is_ascii, F.lower(text)).otherwise(F.translate(text, _CAPITALS, _CAPITALS.lower()))
 
 
 def digest(value: Column) -> Column:

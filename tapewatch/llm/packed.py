@@ -3,6 +3,8 @@
 ``bounds`` always holds where each text starts in its flat array, and at the end where the last one stops.
 """
 
+from collections.abc import Iterator
+from itertools import pairwise, starmap
 from typing import NamedTuple
 
 import numpy as np
@@ -55,6 +57,18 @@ def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(content or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
+def cut_bytes(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The reverse of ``flat_bytes``, without a copy."""
+    buffers = [None, pa.py_buffer(np.ascontiguousarray(bounds, np.int64)), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)
+
+
+def blocks_of(texts: pa.Array, size: int) -> Iterator[slice]:
+    """Runs of whole texts that start within ``size`` bytes of each other."""
+    _, bounds = flat_bytes(texts)
+    return starmap(slice, pairwise([*np.flatnonzero(opens_run(bounds[:-1] // size)).tolist(), len(texts)]))
+
+
 def octets(data: np.ndarray) -> np.ndarray:
     """The eight bytes from each place as one number, with zeros past the end."""
     return np.ndarray(len(data), "<u8", np.pad(data, (0, 8)), strides=(1,))
