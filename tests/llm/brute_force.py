@@ -138,3 +138,33 @@ def near_duplicates(rows, width=5, threshold=0.8):
         return min(ids, default=None)
 
     return [(doc_id, len(shingles), smallest(label)) for (doc_id, _), shingles, label in zip(rows, sets, labels)]
+
+
+def letter_runs(text):
+    return re.findall("[a-z\xc0-\xff]+", lowered(text))
+
+
+def one_edit_apart(one, other):
+    shorter, longer = sorted((one, other), key=len)
+    if len(shorter) == len(longer):
+        return sum(a != b for a, b in zip(one, other)) == 1
+    same = next((place for place, (a, b) in enumerate(zip(shorter, longer)) if a != b), len(shorter))
+    return shorter[same:] == longer[same + 1 :]
+
+
+def spelling_variants(counts, dominance=10):
+    """The (word, form, root, n, n_near, form_n) of counted words, by comparing all pairs."""
+    near, forms = {word: [] for word in counts}, {}
+    for one, other in combinations(counts, 2):
+        if abs(len(one) - len(other)) < 2 and one_edit_apart(one, other):
+            near[one].append(other)
+            near[other].append(one)
+    for word, others in near.items():
+        best = min(others, key=lambda other: (-counts[other], other), default=None)
+        if best and counts[best] >= dominance * counts[word]:
+            forms[word] = best
+
+    def root(word):
+        return root(forms[word]) if word in forms else word
+
+    return [(w, forms.get(w), root(w), n, len(near[w]), counts.get(forms.get(w))) for w, n in counts.items()]
