@@ -8,16 +8,24 @@ from pyspark.sql import functions as F
 from tapewatch.llm import bpe, decontamination, pii, quality, secret_scan, sharding, url_filter
 from tapewatch.llm.frames import spread, whole_text
 from tapewatch.llm.jaccard_join import group_near_duplicates
+from tapewatch.llm.lattice import PieceModel
+from tapewatch.llm.lm_scoring import LanguageModel
 from tapewatch.llm.substring_dedup import remove_repeated_words
 from tapewatch.llm.suffix_dedup import remove_repeated_bytes
+from tapewatch.llm.token_alignment import align_tokens, with_link_counts
+from tapewatch.llm.token_links import TokenizerPair
 from tapewatch.sources.tables import Table
 
 DOCUMENTS = Table("documents", ("doc_id",), "doc_id bigint, text string, lang string, source string, n_chars bigint")
 PAGES = Table("pages", ("page_id",), "page_id bigint, url string, html string")
 
 TOKENIZER = "word_bpe_49k.json"
+BYTE_TOKENIZER, PIECE_TOKENIZER = "byte_bpe_50k.json", "piece_bpe_32k.model"
 SHARDS = 16
 
+# The language model does not learn from one document in this many.
+HOLD_OUT_EVERY = 10
+
 # Verdict, host and path prefix.
 URL_RULES = (
     ("block", "net", "/"),
@@ -142,3 +150,21 @@ def repeated_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: how many of its words lie in repeated runs of 35, and a digest of the others."""
     cleaned = remove_repeated_words(_documents(spark, data_dir))
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: its log10 probability by subword lattice and by word counts, learned from those not held out."""
+    remainder = F.crc32(F.col("doc_id").cast("string")) % HOLD_OUT_EVERY
+    docs = _documents(spark, data_dir).withColumn("held_out", F.coalesce(remainder == 0, F.lit(True)))
+    model = LanguageModel.fit(docs.where("not held_out"), PieceModel.load(PIECE_TOKENIZER))
+    train_tokens = F.lit(model.train_tokens).cast("long").alias("train_tokens")
+    return model.score(docs).select("doc_id", "held_out", "n_tokens", "n_known", train_tokens, "base_score", "score")
+
+
+def tokenizer_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: how the tokens of two tokenizers group and overlap, and how common its links are in the corpus."""
+    aligned = align_tokens(_documents(spark, data_dir), TokenizerPair.load(BYTE_TOKENIZER, PIECE_TOKENIZER))
+    counts = ("doc_id", "n_a", "n_b", "n_groups", "n_links")
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256")
+    counted = with_link_counts(aligned.select(*counts, digest, "pairs"))
+    return counted.select(*counts, "n_best", "count_sum", "groups_sha256")
