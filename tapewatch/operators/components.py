@@ -1,17 +1,17 @@
 """Strongly connected components of a directed graph of any size.
 
 Edges that cannot lie on a cycle are trimmed first, and what remains is cut into *pieces* that no
-component crosses (Fleischer, Hendrickson and Pinar, 2000; Yan et al., 2014). Cuts are made with joins:
-
-1. A search forwards and backwards from the busiest vertex takes out the component around a dealer, and
-   with it the hottest join key. What was reached only forwards, only backwards or not at all is a piece.
-   Every graph is cut like this, whatever its size, unless a scope has cut it already.
-2. In a piece that is counted as too large for a task, every vertex learns the lowest vertex upstream of it
-   and the lowest downstream. Where the two are the same, the vertex is in that one's component; otherwise
-   its component lies among the vertices with the same pair, which form a new piece. Busy vertices are
-   numbered lowest and the others at random, so few such splits are needed.
-
-Pieces that are counted as small are solved in tasks, side by side.
+component crosses (Fleischer, Hendrickson and Pinar, 2000; Hong, Rodia and Olukotun, 2013). Pieces that are
+counted as small are solved in tasks, side by side. The others are cut with joins, all of them at once:
+
+1. A search forwards and backwards from the busiest vertex of each piece takes out the component around a
+   dealer, and with it the hottest join key. What was reached only forwards, only backwards or not at all is
+   a new piece. Every graph is cut like this, whatever its size, unless a scope has cut it already.
+2. These pieces fall apart into islands that no edge connects, so separate circles go to separate tasks.
+3. A piece that defies both, such as a very long cycle, is split by labels (Yan et al., 2014). Every vertex
+   learns the lowest vertex upstream of it and the lowest downstream. Where the two are the same, the vertex
+   is in that one's component; otherwise its component lies among the vertices with the same pair. Busy
+   vertices are numbered lowest and the others at random, so few such splits are needed.
 """
 
 from collections.abc import Sequence
@@ -23,15 +23,22 @@ from pyspark.sql import functions as F
 
 from tapewatch.kernels.cycles import cyclic_vertices
 from tapewatch.operators.execution import lookup_table
+from tapewatch.operators.islands import component_roots
 from tapewatch.settings import BROADCAST_ROWS, TASK_EDGES, task_count
-from tapewatch.sources.storage import Store, checkpoint, scratch_tables
+from tapewatch.sources.storage import Store, checkpoint, observed_checkpoint, scratch_tables
 
 # The ids of monotonically_increasing_id() stay below this for up to eight million partitions.
 _IDS_PER_DEGREE_CLASS = 1 << 56
 
 # A pass of the search makes several hops, which share one exchange of the edges. A search that outlasts its
 # passes is on a very long path, which the split by labels crosses in logarithmic time.
-_HOPS_PER_PASS, _SEARCH_PASSES = 5, 6
+_HOPS_PER_PASS, _SEARCH_PASSES = 3, 10
+
+# Searches after which a piece that is still large is split by labels.
+_SEARCHES = 3
+
+# A task solves this many edges in less time than it takes to start the jobs that would find their islands.
+_FEW_EDGES = 20_000
 
 _FORWARDS, _BACKWARDS, _BOTH_WAYS = 1, 2, 3
 
@@ -43,18 +50,21 @@ def strongly_connected(edges: DataFrame, scope: Sequence[str] = ()) -> DataFrame
     ``scope`` columns is a graph of its own.
     """
     links = edges.where("src != dst").select(*scope, "src", "dst", F.xxhash64(F.lit(0), *scope).alias("piece"))
-    if scope:
-        return _solve_pieces(checkpoint(_trim(links, scope)), scope)
-    with scratch_tables(edges.sparkSession) as store:
-        trimmed = store(_trim(links, scope).select("src", "dst"))
-        reached = _search_from_busiest(trimmed, store)
-        if reached is None:
-            return _solve_large_pieces(trimmed, scope)
-        rest = checkpoint(_outside_component(trimmed, reached))
-    members = reached.where(F.col("ways") == _BOTH_WAYS)
-    root, size = members.agg(F.min("vertex"), F.count("*")).first()
-    named = members.select("vertex", F.lit(root).cast(members.schema["vertex"].dataType).alias("root"))
-    return _solve_pieces(rest, scope).unionByName(named.where(F.lit(size > 1)))
+    trimmed = checkpoint(_trim(links, scope))
+    return _solve_pieces(trimmed, scope, _SEARCHES) if scope else _search_pieces(trimmed, scope, _SEARCHES)
+
+
+def components_through(edges: DataFrame, new: DataFrame) -> DataFrame:
+    """``strongly_connected`` for a graph in which every cycle passes through one of the ``new`` edges.
+
+    One search starts from all of those at once, and only what lies both after and before one is solved.
+    """
+    links = edges.where("src != dst").withColumn("piece", F.lit(0).cast("long"))
+    reached = _search(links, _arcs(new.where("src != dst")).drop("sender").distinct(), [])
+    if reached is None:
+        return _solve_large_pieces(checkpoint(_trim(links, [])), [])
+    region, seen = observed_checkpoint(_reached_alike(links, reached, []).where(F.col("ways") == _BOTH_WAYS))
+    return _solve_pieces(_by_island(region.drop("ways"), [], seen.rows), [], _SEARCHES)
 
 
 def _trim(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
@@ -67,40 +77,78 @@ def _trim(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
     return edges
 
 
-def _arcs(edges: DataFrame) -> DataFrame:
+def _arcs(edges: DataFrame, kept: Sequence[str] = ()) -> DataFrame:
     """Each edge as a way from a ``sender`` to a ``vertex``, once ``forward`` and once not."""
-    return edges.select(F.expr("stack(2, true, src, dst, false, dst, src) as (forward, sender, vertex)"))
+    return edges.select(*kept, F.expr("stack(2, true, src, dst, false, dst, src) as (forward, sender, vertex)"))
 
 
-def _search_from_busiest(edges: DataFrame, store: Store) -> DataFrame | None:
-    """Each ``vertex`` with the ``ways`` in which it is reached from the busiest. None if the search takes too long."""
-    arcs = _arcs(edges)
-    busiest = arcs.groupBy("vertex").count().orderBy(F.desc("count"), "vertex").limit(1)
-    reached = store(busiest.selectExpr("explode(array(true, false)) as forward", "vertex", "true as new"))
-    for _ in range(_SEARCH_PASSES):
-        frontier, visits = reached.where("new").drop("new"), reached.drop("new").withColumn("hop", F.lit(0))
-        for hop in range(1, _HOPS_PER_PASS + 1):
-            ahead = arcs.join(frontier.toDF("forward", "sender"), ["forward", "sender"])
-            frontier = ahead.select("forward", "vertex").distinct()
-            visits = visits.union(frontier.withColumn("hop", F.lit(hop)))
-        reached = store(visits.groupBy("forward", "vertex").agg((F.min("hop") == _HOPS_PER_PASS).alias("new")))
-        if reached.where("new").isEmpty():
-            ways = F.sum(F.when(F.col("forward"), _FORWARDS).otherwise(_BACKWARDS))
-            return lookup_table(reached.groupBy("vertex").agg(ways.alias("ways")))
+def _busiest(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
+    """The vertex of each piece that has the most edges, once for each direction. Ties are broken at random."""
+    degrees = _arcs(edges, [*scope, "piece"]).groupBy(*scope, "piece", "vertex").count()
+    best = degrees.groupBy(*scope, "piece").agg(F.max(F.struct("count", F.xxhash64("vertex"), "vertex")).alias("best"))
+    return best.select(*scope, F.explode(F.lit([True, False])).alias("forward"), "best.vertex")
+
+
+def _ahead(arcs: DataFrame, frontier: DataFrame, scope: Sequence[str]) -> DataFrame:
+    senders = frontier.select(*scope, "forward", F.col("vertex").alias("sender"))
+    return arcs.join(senders, senders.columns).drop("sender")
+
+
+def _search(edges: DataFrame, pivots: DataFrame, scope: Sequence[str]) -> DataFrame | None:
+    """Each ``vertex`` with the ``ways`` in which it is reached from any pivot. None if the search takes too long.
+
+    A vertex is expanded at the hop after that which first reached it, and so only once in each direction.
+    """
+    arcs, hop = _arcs(edges, scope), F.col("hop")
+    with scratch_tables(edges.sparkSession) as store:
+        reached = store(pivots.withColumn("hop", F.lit(0)))
+        for _ in range(_SEARCH_PASSES):
+            for done in range(_HOPS_PER_PASS):
+                visits = _ahead(arcs, reached.where(hop == done), scope).withColumn("hop", F.lit(done + 1))
+                reached = reached.unionByName(visits).groupBy(*scope, "forward", "vertex").agg(F.min(hop).alias("hop"))
+            # Counting from the end of the pass gives every pass the same plan, whose code is compiled once.
+            reached = store(reached.withColumn("hop", hop - _HOPS_PER_PASS))
+            if reached.where(hop == 0).isEmpty():
+                ways = F.sum(F.when(F.col("forward"), _FORWARDS).otherwise(_BACKWARDS))
+                return lookup_table(reached.groupBy(*scope, "vertex").agg(ways.alias("ways")))
     return None
 
 
-def _outside_component(edges: DataFrame, reached: DataFrame) -> DataFrame:
-    """The edges between vertices that a search reached in the same one way or in none, which names their ``piece``."""
-    for end in ("src", "dst"):
-        edges = edges.join(reached.toDF(end, f"{end}_ways"), end, "left").fillna({f"{end}_ways": 0})
-    within = edges.where((F.col("src_ways") == F.col("dst_ways")) & (F.col("src_ways") != _BOTH_WAYS))
-    return within.select("src", "dst", F.col("src_ways").alias("piece"))
+def _reached_alike(edges: DataFrame, reached: DataFrame, scope: Sequence[str]) -> DataFrame:
+    """The edges between vertices that a search reached in the same ``ways``, or in none. No cycle uses any other."""
+    for end, ways in (("src", "ways"), ("dst", "_ways")):
+        edges = edges.join(reached.toDF(*scope, end, ways), [*scope, end], "left").fillna({ways: 0})
+    return edges.where("ways = _ways").drop("_ways")
+
+
+def _search_pieces(edges: DataFrame, scope: Sequence[str], searches: int) -> DataFrame:
+    """Take the component of its busiest vertex out of every piece, and solve what is left."""
+    reached = _search(edges, _busiest(edges, scope), scope) if searches else None
+    if reached is None:
+        return _solve_large_pieces(edges, scope)
+    piece, is_inside = [*scope, "piece"], F.col("ways") == _BOTH_WAYS
+    alike, seen = observed_checkpoint(_reached_alike(edges, reached, scope), rest=F.count_if(~is_inside))
+    members = alike.where(is_inside).select(*piece, F.col("src").alias("vertex")).distinct()
+    named = members.join(lookup_table(members.groupBy(*piece).agg(F.min("vertex").alias("root"))), piece)
+    rest = alike.where(~is_inside).withColumn("piece", F.xxhash64("piece", "ways")).drop("ways")
+    return _solve_pieces(_by_island(rest, scope, seen.rest), scope, searches - 1).unionByName(named.drop("piece"))
+
+
+def _by_island(edges: DataFrame, scope: Sequence[str], count: int) -> DataFrame:
+    """Make a piece of each group of these ``count`` edges that hangs together, whatever their direction."""
+    if count <= min(_FEW_EDGES, TASK_EDGES.of(edges.sparkSession)):
+        return edges
+    with scratch_tables(edges.sparkSession) as store:
+        # Two vertices with one hash would only put two islands into one piece.
+        ends = {"one": F.xxhash64(*scope, "src"), "other": F.xxhash64(*scope, "dst")}
+        links = store(_trim(edges, scope).withColumns(ends))
+        rooted = links.join(component_roots(links, store).withColumnRenamed("node", "one"), "one", "left")
+        return checkpoint(rooted.select(*scope, "src", "dst", F.xxhash64(F.coalesce("root", "one")).alias("piece")))
 
 
-def _solve_pieces(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
+def _solve_pieces(edges: DataFrame, scope: Sequence[str], searches: int) -> DataFrame:
     solved, large = _solve_small_pieces(edges, scope)
-    return solved if large is None else solved.unionByName(_solve_large_pieces(large, scope))
+    return solved if large is None else solved.unionByName(_search_pieces(checkpoint(large), scope, searches))
 
 
 def _solve_small_pieces(edges: DataFrame, scope: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:

@@ -30,7 +30,12 @@ def lookup_table(rows: DataFrame) -> DataFrame:
     Beyond the limit it is joined through a shuffle, where adaptive execution splits hot keys.
     """
     stored = checkpoint(rows)
-    return F.broadcast(stored) if stored.count() <= BROADCAST_ROWS.of(rows.sparkSession) else stored
+    return broadcast_if_small(stored, stored.count())
+
+
+def broadcast_if_small(rows: DataFrame, count: int) -> DataFrame:
+    """``lookup_table`` for narrow rows that are stored and counted already."""
+    return F.broadcast(rows) if count <= BROADCAST_ROWS.of(rows.sparkSession) else rows
 
 
 def extended_schema(rows: DataFrame, columns: str) -> StructType:

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tapewatch.operators.components import strongly_connected
+from tapewatch.operators.components import components_through, strongly_connected
 from tapewatch.operators.execution import lookup_table
 from tapewatch.operators.ranges import ranked
 from tapewatch.operators.shapley import shapley_values
@@ -39,43 +39,67 @@ def trade_graph(trades: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     return sum_edges(distinct_trades(trades, scope).withColumn("trade_count", F.lit(1)), scope)
 
 
+def _links(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
+    return edges.select(*scope, F.col("buyer").alias("src"), F.col("seller").alias("dst"))
+
+
+def _members(on_cycles: DataFrame, links: DataFrame, scope: Sequence[str]) -> DataFrame:
+    candidates = on_cycles.union(links.where("src = dst"))
+    return candidates.groupBy(*scope, F.col("vertex").alias("account")).agg(F.min("root").alias("community_id"))
+
+
 def community_members(edges: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """Each ``account`` in a community, with its ``community_id``. ``edges`` should be stored."""
-    links = edges.select(*scope, F.col("buyer").alias("src"), F.col("seller").alias("dst"))
-    candidates = strongly_connected(links, scope).union(links.where("src = dst"))
-    return candidates.groupBy(*scope, F.col("vertex").alias("account")).agg(F.min("root").alias("community_id"))
+    links = _links(edges, scope)
+    return _members(strongly_connected(links, scope), links, scope)
 
 
-def _grown_members(edges: DataFrame, known: DataFrame, scope: Sequence[str]) -> DataFrame:
-    """``community_members`` of a graph that has only gained edges since its members were ``known``.
+def _grown_members(edges: DataFrame, known: DataFrame, new: DataFrame) -> DataFrame:
+    """``community_members`` of a graph that has gained the ``new`` edges since its members were ``known``.
 
-    Communities can merge but never split, so each known one shrinks to its id before the search.
+    Communities can merge but never split, so each known one shrinks to its id. Every circle that is
+    left then passes through a new edge.
     """
-    known = lookup_table(known.select(*scope, "account", F.col("community_id").alias("stand_in")))
-    for party in _PARTIES:
-        edges = edges.join(known.withColumnRenamed("account", party), [*scope, party], "left")
-        edges = edges.withColumn(party, F.coalesce("stand_in", party)).drop("stand_in")
-    found = lookup_table(community_members(checkpoint(edges.select(*scope, *_PARTIES).distinct()), scope))
-    others = known.where("account != stand_in").join(
-        found.withColumnRenamed("account", "stand_in"), [*scope, "stand_in"]
-    )
-    return found.unionByName(others.drop("stand_in"))
+    known = lookup_table(known.select("account", F.col("community_id").alias("stand_in")))
 
+    def shrunk(pairs: DataFrame) -> DataFrame:
+        for party in _PARTIES:
+            pairs = pairs.join(known.withColumnRenamed("account", party), party, "left")
+            pairs = pairs.withColumn(party, F.coalesce("stand_in", party)).drop("stand_in")
+        return _links(pairs, []).distinct()
 
-def community_edges(edges: DataFrame, scope: Sequence[str] = (), known: DataFrame | None = None) -> DataFrame:
-    """The edges with both parties in one community, with its ``community_id``.
+    links = checkpoint(shrunk(edges))
+    found = lookup_table(_members(components_through(links, shrunk(new)), links, []))
+    others = known.where("account != stand_in").join(found.withColumnRenamed("account", "stand_in"), "stand_in")
+    return found.unionByName(others.drop("stand_in"))
 
-    ``known`` may hold the members that were found among some of the same edges, to save work.
-    """
-    edges = checkpoint(edges)
-    members = lookup_table(community_members(edges, scope) if known is None else _grown_members(edges, known, scope))
+
+def _inside(edges: DataFrame, members: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     bought = edges.join(members.withColumnRenamed("account", "buyer"), [*scope, "buyer"])
     return bought.join(members.withColumnRenamed("account", "seller"), [*scope, "seller", "community_id"], "left_semi")
 
 
-def member_shares(edges: DataFrame, scope: Sequence[str] = (), known: DataFrame | None = None) -> DataFrame:
+def community_edges(edges: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+    """The edges with both parties in one community, with its ``community_id``."""
+    edges = checkpoint(edges)
+    return _inside(edges, lookup_table(community_members(edges, scope)), scope)
+
+
+def member_shares(edges: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """The stored ``shapley_values`` of every member of a community."""
-    return checkpoint(shapley_values(community_edges(edges, scope, known), [*scope, "community_id"]))
+    return checkpoint(shapley_values(community_edges(edges, scope), [*scope, "community_id"]))
+
+
+def changed_shares(edges: DataFrame, known: DataFrame, new: DataFrame, traded: DataFrame) -> DataFrame:
+    """The ``member_shares`` of just the communities that have changed since their members were ``known``.
+
+    ``traded`` holds the edges that have gained a trade since then, and ``new`` those of them that had none before.
+    """
+    edges = checkpoint(edges)
+    members = lookup_table(_grown_members(edges, known, new))
+    changed = lookup_table(_inside(traded, members).select("community_id").distinct())
+    inside = _inside(edges, lookup_table(members.join(changed, "community_id", "left_semi")))
+    return checkpoint(shapley_values(inside, ["community_id"]))
 
 
 def summarize_communities(shares: DataFrame, scope: Sequence[str] = ()) -> DataFrame:

@@ -5,8 +5,10 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
+from types import SimpleNamespace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 # Computes a DataFrame into shared storage and returns it as stored.
 Store = Callable[[DataFrame], DataFrame]
@@ -25,8 +27,13 @@ class Location:
     def is_file(self) -> bool:
         return self._system.isFile(self._path)
 
+    @property
+    def qualified(self) -> str:
+        """The absolute path, with the scheme of its file system."""
+        return str(self._system.makeQualified(self._path))
+
     def contains(self, qualified_path: str) -> bool:
-        return qualified_path.startswith(f"{self._system.makeQualified(self._path)}/")
+        return qualified_path.startswith(f"{self.qualified}/")
 
     def names(self) -> list[str]:
         """Names of the entries that Spark's readers would see; none if the folder is missing."""
@@ -99,6 +106,17 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def observed_checkpoint(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, SimpleNamespace]:
+    """``checkpoint``, with the number of ``rows`` and any small ``aggregates``, taken in the same pass.
+
+    They are observed in its last stage, where Spark counts a retried task once, and come back as JSON values.
+    """
+    observation = Observation()
+    figures = F.struct(F.count("*").alias("rows"), *(value.alias(name) for name, value in aggregates.items()))
+    stored = checkpoint(rows.observe(observation, F.to_json(figures, {"ignoreNullFields": "false"}).alias("figures")))
+    return stored, SimpleNamespace(**json.loads(observation.get["figures"]))
+
+
 def stored_table(rows: DataFrame, path: str | None = None) -> DataFrame:
     """Write ``rows`` as a new Parquet table, by default in scratch space, and return them as stored."""
     path = path or scratch_folder(rows.sparkSession, "table")

@@ -7,12 +7,13 @@ import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tapewatch import settings
 from tapewatch.jobs.wash import report_wash_trading
 from tapewatch.kernels.cycles import strong_components
 from tapewatch.operators import components, wash
-from tapewatch.operators.components import strongly_connected
+from tapewatch.operators.components import components_through, strongly_connected
 from tapewatch.plans import wash as plans
 from tapewatch.plans import wash_sql
 from tapewatch.sources.tables import TRADES
@@ -92,6 +93,51 @@ def test_a_circle_is_whole_however_many_hops_it_takes(spark, length):
     assert sorted(found) == [*((n, 0) for n in range(length)), (100, 100), (101, 100), (200, 200), (201, 200)]
 
 
+def test_no_vertex_is_expanded_twice_in_one_direction(spark, monkeypatch):
+    ahead, expanded = components._ahead, []
+
+    def recording(arcs, frontier, scope):
+        expanded.extend(frontier.select("forward", "vertex").collect())
+        return ahead(arcs, frontier, scope)
+
+    monkeypatch.setattr(components, "_ahead", recording)
+    edges = [pair for n in range(1, 30) for pair in ((0, n), (n, 0), (n, n + 100), (n + 100, 0))]
+    assert strongly_connected(spark.createDataFrame(edges, "src bigint, dst bigint")).count() == 59
+    assert len(expanded) == len(set(expanded)) == 2 * 59
+
+
+def test_separate_circles_without_a_dealer_spread_over_many_tasks(spark, monkeypatch):
+    solve, bundle_sizes = components._solve_small_pieces, []
+
+    def measuring(edges, scope):
+        bundle_sizes.extend(size for _, size in edges.groupBy(F.pmod("piece", F.lit(8))).count().collect())
+        return solve(edges, scope)
+
+    monkeypatch.setattr(components, "_solve_small_pieces", measuring)
+    circles = spark.range(30_000).selectExpr("id as src", "id - id % 6 + (id + 1) % 6 as dst")
+    assert strongly_connected(circles).where("root = vertex - vertex % 6").count() == 30_000
+    assert len(bundle_sizes) == 8 and max(bundle_sizes) < 30_000 / 6
+
+
+def test_one_search_takes_the_dealers_out_of_all_large_scopes(spark):
+    star = [pair for account in range(1, 12) for pair in ((account, 50), (50, account))]
+    edges = [(symbol, *pair) for symbol in "abc" for pair in [*star[2 * "abc".index(symbol) :], (70, 71), (71, 70)]]
+    with limits(spark, {settings.TASK_EDGES: 8}):
+        found = strongly_connected(spark.createDataFrame(edges, "symbol string, src bigint, dst bigint"), ["symbol"])
+    sizes = sorted(found.groupBy("symbol", "root").count().collect())
+    assert sizes == [("a", 1, 12), ("a", 70, 2), ("b", 2, 11), ("b", 70, 2), ("c", 3, 10), ("c", 70, 2)]
+
+
+def test_a_search_from_new_edges_finds_the_circles_that_they_close(spark):
+    rng = random.Random(8)
+    acyclic = {tuple(sorted(rng.sample(range(80), 2))) for _ in range(200)}
+    new = [(60, 20), (79, 70), (5, 1), (30, 30), (12, 77)]
+    roots = lowest_mutually_reachable([*acyclic, *new], 80)
+    graph, new = (spark.createDataFrame(sorted(edges), "src bigint, dst bigint") for edges in ({*acyclic, *new}, new))
+    wanted = [(vertex, root) for vertex, root in enumerate(roots) if roots.count(root) > 1]
+    assert sorted(components_through(graph, new).collect()) == wanted != []
+
+
 def test_the_busiest_vertex_need_not_lie_on_a_circle(spark):
     pairs = [(n, n ^ 1) for n in range(8)]
     through = [(0, 9), (2, 9), (9, 4), (9, 6)]
