@@ -16,6 +16,17 @@ def array_total(values: Column) -> Column:
     return F.aggregate(values, F.lit(0).cast("long"), lambda total, value: total + value)
 
 
+def running_totals(values: Column) -> Column:
+    """0 and the sum up to each of some whole numbers, by doubling. Appending to an accumulator would be quadratic."""
+
+    def doubled(totals: Column, step: Column) -> Column:
+        return F.transform(totals, lambda total, at: total + F.coalesce(F.get(totals, at - step), F.lit(0)))
+
+    powers = F.sequence(F.lit(0), F.floor(F.log2(F.size(values) + 1)))
+    steps = F.transform(powers, lambda power: F.pow(2, power).cast("int"))
+    return F.aggregate(steps, F.array_prepend(values, F.lit(0).cast("long")), doubled)
+
+
 def unpack(packed: Column, width: int, build: Callable[..., Column]) -> Column:
     """Cut a flat array into items of ``width`` values, each made by ``build(place, *values)``."""
     slots = F.slice(packed, 1, (F.size(packed) / width).cast("int"))

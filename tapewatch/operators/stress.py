@@ -7,23 +7,24 @@ whole best bid level and the manipulator may answer by cancelling.
 
 A *scenario* has a ``scenario_id``, the ``market_volume`` sold, and ``noise`` orders of
 ``(side, u, volume)`` that join the book first. One without a market volume cannot run.
+
+Each book is prepared once and then stands beside every scenario in turn. All of it is built-in expressions;
+see ``functions.noise`` and ``functions.game``.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cache
 from math import ceil
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tapewatch.functions.book import ASK, BID
-from tapewatch.functions.numbers import draw, from_ticks, integer_between, to_ticks
-from tapewatch.kernels.game import Books, risk_scores
-from tapewatch.kernels.noise import Noise, Scenarios
+from tapewatch.functions.book import ASK, BID, best_price
+from tapewatch.functions.game import minimax_risk, playable
+from tapewatch.functions.noise import no_orders, placed_noise, quote
+from tapewatch.functions.numbers import draw, from_ticks, integer_between
 from tapewatch.operators.books import with_suspect
-from tapewatch.operators.execution import extended_schema
 from tapewatch.settings import SCENARIO_BLOCK, task_count
 from tapewatch.sources.storage import checkpoint
 
@@ -57,146 +58,106 @@ def draw_scenarios(spark: SparkSession, count: int = 200, seed: int = 42) -> Dat
 class ScenarioGrid:
     """The runnable scenarios, packed into blocks of bounded size. Build it once and reuse it.
 
-    A grid that is counted as a single block is held as an Arrow table, and travels to the books with their tasks.
+    A grid that is counted as a single block is held as a constant, and travels to the books with their tasks.
+    ``reach`` is its largest sale.
     """
 
-    blocks: DataFrame | pa.Table
+    blocks: DataFrame | Column
     block_count: int
     runnable: int
     total: int
+    reach: int
 
     @classmethod
     def of(cls, scenarios: DataFrame) -> "ScenarioGrid":
-        total, runnable = scenarios.agg(F.count("*"), F.count("market_volume")).first()
+        total, runnable, reach = scenarios.agg(F.count("*"), F.count("market_volume"), F.max("market_volume")).first()
         block_count = max(1, ceil(runnable / SCENARIO_BLOCK.of(scenarios.sparkSession)))
-        noise = F.transform(
-            "noise", lambda order: F.struct((order["side"] == BID).alias("is_bid"), order["u"], order["volume"])
-        )
-        blocks = (
-            scenarios.where(F.col("market_volume").isNotNull())
-            .groupBy(F.pmod(F.hash("scenario_id"), F.lit(block_count)).alias("block"))
-            .agg(F.collect_list(F.struct("scenario_id", "market_volume", noise.alias("noise"))).alias("scenarios"))
-            .withColumn("scenarios", F.sort_array("scenarios"))
-        )
-        return cls(blocks.toArrow() if block_count == 1 else checkpoint(blocks), block_count, runnable, total)
+        usable = scenarios.where(F.col("market_volume").isNotNull())
+        packed = F.sort_array(F.collect_list(F.struct("scenario_id", "market_volume", "noise"))).alias("scenarios")
+        if block_count == 1:
+            only = usable.agg(packed)
+            blocks = F.from_json(F.lit(only.select(F.to_json("scenarios")).first()[0]), only.schema[0].dataType)
+        else:
+            block = F.pmod(F.hash("scenario_id"), F.lit(block_count)).alias("block")
+            blocks = checkpoint(usable.groupBy(block).agg(packed))
+        return cls(blocks, block_count, runnable, total, reach or 0)
 
 
-def stress_scores(books: DataFrame, keys: Sequence[str], grid: ScenarioGrid) -> DataFrame:
-    """The ``risk_score`` of every book under every runnable scenario."""
+@cache
+def _expressions() -> dict[str, Column]:
+    """The large expressions, which are built once: a live detector needs them at every trigger."""
+    book = map(F.col, ("bids", "asks", "suspect_order_id", "orders_added", "orders_removed", "_reach"))
+    return {
+        "_book": playable(*book),
+        "_placed": placed_noise(F.col("_bid"), F.col("_ask"), F.col("noise")),
+        "risk_score": minimax_risk(F.col("_book"), F.col("_orders"), F.col("market_volume")),
+    }
 
-    def score(batch: Books, book: np.ndarray, noise: Noise, market_volume: np.ndarray) -> list:
-        return [risk_scores(batch, book, noise, market_volume), market_volume, noise.count]
 
-    return _under_each_scenario(books, keys, grid, score, "risk_score double, market_volume bigint, noise_orders int")
+def _named(name: str) -> Column:
+    return _expressions()[name].alias(name)
 
 
-def perturbed_books(books: DataFrame, keys: Sequence[str], grid: ScenarioGrid) -> DataFrame:
-    """What each runnable scenario's noise does to each book. An order that would cross is skipped."""
+def stress_scores(books: DataFrame, keys: Sequence[str], grid: ScenarioGrid) -> DataFrame:
+    """The ``risk_score`` of every book under every runnable scenario."""
+    pairs, noise_orders = _under_each_scenario(books, keys, grid), F.size("_orders").alias("noise_orders")
+    return pairs.select(*keys, "scenario_id", _named("risk_score"), "market_volume", noise_orders)
 
-    def describe(batch: Books, book: np.ndarray, noise: Noise, _: np.ndarray) -> list:
-        return [noise.count, noise.price_lists(), *noise.quotes(), batch.added[book] + noise.count]
 
-    columns = "noise_orders int, noise_prices array<bigint>, best_bid bigint, best_ask bigint, orders_added bigint"
-    return _under_each_scenario(books, keys, grid, describe, columns).withColumns(
-        {
-            "noise_prices": F.transform("noise_prices", from_ticks),
-            "best_bid": from_ticks(F.col("best_bid")),
-            "best_ask": from_ticks(F.col("best_ask")),
-        }
+def perturbed_books(books: DataFrame, keys: Sequence[str], grid: ScenarioGrid) -> DataFrame:
+    """What each runnable scenario's noise does to each book. An order that would cross is skipped."""
+    return _under_each_scenario(books, [*keys, "orders_added"], grid).select(
+        *keys,
+        "scenario_id",
+        F.size("_orders").alias("noise_orders"),
+        F.transform("_orders.ticks", from_ticks).alias("noise_prices"),
+        from_ticks(F.col("_placed.bid.ticks")).alias("best_bid"),
+        from_ticks(F.col("_placed.ask.ticks")).alias("best_ask"),
+        (F.col("orders_added") + F.size("_orders")).alias("orders_added"),
     )
 
 
 def adversarial_risk(books: DataFrame, keys: Sequence[str], market_volume: Column) -> DataFrame:
     """The ``risk_score`` of each book as it stands, against a sale of its own ``market_volume``."""
-    schema = extended_schema(books.select(*keys), "risk_score double")
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in batches:
-            sale = rows["market_volume"].to_numpy()
-            batch = Books(rows, sale.max(initial=0))
-            for book, _ in batch.tiles(1):
-                risk = risk_scores(batch, book, Noise.none(*batch.quotes(book)), sale[book])
-                yield pa.record_batch([*rows.select(keys).take(book).columns, risk], names=schema.names)
-
-    sized = books.withColumn("market_volume", market_volume.cast("long"))
-    return _packed_books(sized, [*keys, "market_volume"]).mapInArrow(score, schema)
-
-
-def _packed_books(books: DataFrame, keep: Sequence[str]) -> DataFrame:
-    def packed(side: str) -> Column:
-        return F.flatten(F.transform(side, lambda order: F.array(to_ticks(order["price"]), order["volume"])))
-
-    def suspect_place(side: str) -> Column:
-        return F.coalesce(F.array_position(F.col(side)["order_id"], F.col("suspect_order_id")), F.lit(0)) - 1
-
-    return with_suspect(books).select(
-        *keep,
-        packed("bids").alias("bids"),
-        packed("asks").alias("asks"),
-        suspect_place("bids").alias("suspect_bid"),
-        suspect_place("asks").alias("suspect_ask"),
-        "orders_added",
-        "orders_removed",
-    )
+    sized = with_suspect(books).withColumn("_reach", market_volume.cast("long"))
+    undisturbed = F.struct(F.col("_reach").alias("market_volume"), no_orders().alias("_orders"))
+    prepared = sized.select(*keys, "_reach", _named("_book")).select("*", F.inline(F.array(undisturbed)))
+    return prepared.select(*keys, _named("risk_score"))
 
 
-def _under_each_scenario(
-    books: DataFrame, keys: Sequence[str], grid: ScenarioGrid, evaluate: Callable[..., list], columns: str
-) -> DataFrame:
-    """Evaluate the books where they are if the grid is one block, and else bring the two together in a shuffle.
+def _under_each_scenario(books: DataFrame, keys: Sequence[str], grid: ScenarioGrid) -> DataFrame:
+    """Each prepared book beside each scenario, with the noise ``_orders`` that this places in it.
 
-    That deals the books evenly over the tasks, each of which also gets the scenarios, a block at a time. It
-    moves a book once per block and not once per scenario, so the grid may be of any size.
+    If the grid is one block, the books stay where they are. Otherwise a shuffle deals them evenly over the tasks,
+    each of which also gets the scenarios, a block at a time. It moves a book once per block and not once per
+    scenario, so the grid may be of any size.
     """
-    schema = extended_schema(books.select(*keys), f"scenario_id bigint, {columns}")
-
-    def run(pairs: Iterator[tuple[Scenarios, pa.RecordBatch]]) -> Iterator[pa.RecordBatch]:
-        for scenarios, rows in pairs:
-            batch = Books(rows, scenarios.market_volume.max())
-            for book, chosen in batch.tiles(len(scenarios.ids)):
-                noise = Noise(*batch.quotes(book), *scenarios.draws(chosen))
-                results = evaluate(batch, book, noise, scenarios.market_volume[chosen])
-                named = rows.select(keys).take(book).columns
-                yield pa.record_batch([*named, scenarios.ids[chosen], *results], names=schema.names)
-
+    quotes = quote(best_price(F.col("bids"))).alias("_bid"), quote(best_price(F.col("asks"))).alias("_ask")
+    sized = with_suspect(books).withColumn("_reach", F.lit(grid.reach).cast("long"))
+    prepared = sized.select(*keys, *quotes, _named("_book"))
     if grid.block_count == 1:
-        held = [Scenarios(block.values) for block in grid.blocks["scenarios"]]
-        return _packed_books(books, keys).mapInArrow(
-            lambda batches: run((scenarios, rows) for rows in filter(len, batches) for scenarios in held), schema
-        )
-    tasks = task_count(books)
-    dealt = _packed_books(books, keys).withColumn("task", F.pmod(F.hash(*keys), F.lit(tasks)))
-    dealt = dealt.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(grid.block_count - 1))))
-    copies = grid.blocks.withColumn("task", F.explode(F.sequence(F.lit(0), F.lit(tasks - 1))))
-    return (
-        dealt.unionByName(copies, allowMissingColumns=True)
-        .repartitionById(tasks, "task")
-        .sortWithinPartitions("block", F.col("scenarios").isNull())
-        .mapInArrow(lambda batches: run(_books_by_block(batches)), schema)
-    )
-
-
-def _books_by_block(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[Scenarios, pa.RecordBatch]]:
-    """Pair each run of books with the block of scenarios that was sorted just ahead of it."""
-    loaded, scenarios = None, None
-    for batch in batches:
-        blocks, starts, sizes = np.unique(batch["block"].to_numpy(), return_index=True, return_counts=True)
-        for block, start, size in zip(blocks, starts, sizes):
-            rows = batch.slice(start, size)
-            if rows["scenarios"][0].is_valid:
-                loaded, scenarios, rows = block, Scenarios(rows["scenarios"][0].values), rows.slice(1)
-            if block == loaded and len(rows):
-                yield scenarios, rows
+        pairs = prepared.select("*", F.inline(grid.blocks))
+    else:
+        tasks = task_count(books)
+        dealt = prepared.withColumn("task", F.pmod(F.hash(*keys), F.lit(tasks)))
+        dealt = dealt.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(grid.block_count - 1))))
+        copies = grid.blocks.withColumn("task", F.explode(F.sequence(F.lit(0), F.lit(tasks - 1))))
+        block_first = Window.partitionBy("task", "block").orderBy(F.col("scenarios").isNull())
+        its_block = F.nth_value("scenarios", 1).over(block_first.rowsBetween(Window.unboundedPreceding, 0))
+        met = dealt.unionByName(copies, allowMissingColumns=True).repartition(tasks, "task", "block")
+        met = met.withColumn("_block", its_block).where(F.col("scenarios").isNull())
+        pairs = met.select(*prepared.columns, F.inline("_block"))
+    return pairs.select("*", _named("_placed")).withColumn("_orders", F.col("_placed.orders"))
 
 
 def _cents(value: Column) -> Column:
     return F.round(value, 2)
 
 
-def mean_and_peak_risk(scores: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Each book's ``avg_risk`` and ``max_risk``, rounded to two places as they are reported."""
+def mean_and_peak_risk(scores: DataFrame, keys: Sequence[str], *more: Column) -> DataFrame:
+    """Each book's ``avg_risk`` and ``max_risk``, rounded to two places as they are reported, and ``more``."""
     return scores.groupBy(*keys).agg(
-        _cents(F.avg("risk_score")).alias("avg_risk"), _cents(F.max("risk_score")).alias("max_risk")
+        _cents(F.avg("risk_score")).alias("avg_risk"), _cents(F.max("risk_score")).alias("max_risk"), *more
     )
 
 

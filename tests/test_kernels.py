@@ -1,21 +1,15 @@
 """Properties of the task-side code, on many small random inputs and without Spark."""
 
-from decimal import Decimal
 from itertools import batched
 
-import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tapewatch.functions.numbers import TICK_ORIGIN, TICKS_PER_UNIT
-from tapewatch.kernels import game
 from tapewatch.kernels.books import LevelBook, OrderBook, ProbedLevelBook
 from tapewatch.kernels.folding import CLOSES, OPENING, Fold
-from tapewatch.kernels.noise import Noise
 from tapewatch.kernels.stitching import Trial, load_state, stitch
-from tests.support import brute_force
 
 THOROUGH = settings(max_examples=300, deadline=None, derandomize=True)
 
@@ -88,36 +82,3 @@ def test_a_fold_ignores_copies_and_batch_boundaries(drawn, batch_rows):
 
     with_copies = [(key, seq, *event) for seq, (key, event, copies) in enumerate(drawn) for _ in range(copies)]
     assert folded(with_copies, batch_rows) == folded(set(with_copies), len(drawn))
-
-
-NAMES = st.sampled_from(["BID", "ASK"])
-ORDERS = st.lists(st.tuples(NAMES, st.integers(-1, 12), LOTS), max_size=25)
-NOISE = st.lists(
-    st.fixed_dictionaries({"side": NAMES, "u": st.sampled_from([0.0, 0.3, 0.9, 0.99]), "volume": LOTS}), max_size=5
-)
-
-
-@THOROUGH
-@given(st.lists(st.tuples(ORDERS, st.integers(0, 12)), min_size=1, max_size=3), NOISE, st.integers(1, 20))
-def test_the_game_equals_a_literal_search(drawn, noise, market_volume):
-    rows, expected = [], []
-    for orders, suspect in drawn:
-        resting = (
-            brute_force.Order(number, side, 20 + Decimal(distance if side == "ASK" else -distance) / 4, lots)
-            for number, (side, distance, lots) in enumerate(orders)
-        )
-        book, row = brute_force.Book(tuple(resting), 3, 1), {"orders_added": 3, "orders_removed": 1}
-        for side in ("bid", "ask"):
-            queue = book.queue(side.upper())
-            row[f"{side}s"] = [n for o in queue for n in (int(o.price * TICKS_PER_UNIT) - TICK_ORIGIN, o.volume)]
-            row[f"suspect_{side}"] = next((place for place, o in enumerate(queue) if o.order_id == suspect), -1)
-        rows.append(row)
-        expected.append(brute_force.minimax(brute_force.add_noise(book, noise)[0], suspect, market_volume))
-
-    schema = pa.schema({name: pa.list_(pa.int64()) if name in ("bids", "asks") else pa.int64() for name in rows[0]})
-    books, each = game.Books(pa.RecordBatch.from_pylist(rows, schema), market_volume), np.arange(len(rows))
-    side, u, lots = (
-        np.array([[o[name]] * len(rows) for o in noise]).reshape(-1, len(rows)) for name in ("side", "u", "volume")
-    )
-    placed = Noise(*books.quotes(each), side.astype(str) == "BID", u, lots.astype(np.int64))
-    assert game.risk_scores(books, each, placed, market_volume).tolist() == pytest.approx(expected, rel=1e-12)

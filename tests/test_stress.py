@@ -13,7 +13,8 @@ from tapewatch.plans import stress
 from tapewatch.sources.tables import BOOK_STATES, SCENARIOS
 from tests.support import brute_force
 from tests.support.expected import book_and_suspect, stressed_books
-from tests.support.folders import Rounded, assert_same, grouped, only, rows_of
+from tests.support.folders import DataFolder, Rounded, assert_same, grouped, only, rows_of
+from tests.support.made_up import write_tables
 
 
 def all_rows(data):
@@ -50,6 +51,28 @@ def test_risk_under_each_scenario(any_size):
     assert_same(any_size.run(stress.stress_scores), expected, "book_id", "scenario_id")
 
 
+def test_the_game_equals_a_literal_search_on_dense_random_books(spark, tmp_path):
+    rng, sides = random.Random(5), {"BID": -1, "ASK": 1}
+
+    def capture(book_id):
+        resting = [
+            {"order_id": n, "side": side, "price": 20 + sides[side] * rng.randint(-1, 12) / 4, "volume": rng.randint(1, 5)}
+            for n, side in enumerate(rng.choices(list(sides), k=rng.randrange(40)), 1)
+        ]
+        counters = {"orders_added": 3, "orders_removed": 1, "market_order_volume": rng.randrange(21)}
+        return {"book_id": book_id, "symbol": "x", "resting": resting, "suspect_order_id": rng.randrange(13), **counters}
+
+    def scenario(number):
+        draws = zip(rng.choices(list(sides), k=number % 6), rng.choices((0.0, 0.3, 0.9, 0.99), k=5))
+        noise = [{"side": side, "u": u, "volume": rng.randint(1, 5)} for side, u in draws]
+        return {"scenario_id": number, "market_volume": rng.randint(1, 20), "noise": noise}
+
+    tables = {BOOK_STATES: list(map(capture, range(200))), SCENARIOS: list(map(scenario, range(18)))}
+    data = DataFolder(spark, write_tables(tmp_path, tables))
+    test_risk_under_each_scenario(data)
+    test_risk_without_noise(data)
+
+
 def test_summary(data):
     summaries, expected = data.run(stress.stress_risk_summary), []
     for row in summaries:
