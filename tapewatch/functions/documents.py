@@ -4,6 +4,10 @@ Variants keep what ``from_json`` loses: keys that differ only by case, a missing
 a null one, and the number 1 as against the string "1".
 """
 
+import re
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +19,7 @@ _NUMBER_ITEM = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?(?=\s*+[,\]])"
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
 # From the last match up to the next number in an array, stepping over strings.
 _NEXT_NUMBER_ITEM = rf'\G((?:[^"\[,]++|{_STRING}|[\[,](?!\s*+{_NUMBER_ITEM}))*+[\[,]\s*+)({_NUMBER_ITEM})'
+_NEXT_BRACE = re.compile(rf'(?:[^"{{}}]++|{_STRING})*+([{{}}]|\Z)')
 
 
 def accepting_repeated_keys(rows: DataFrame) -> DataFrame:
@@ -66,6 +71,24 @@ def array_items(text: Column) -> Column:
     return let(F.from_json(sealed, "array<array<variant>>", _STRICT), if_intact)
 
 
+def _top_objects(text: str) -> Iterator[str]:
+    depth = 0
+    for found in _NEXT_BRACE.finditer(text):
+        if found[1] == "{" and (depth := depth + 1) == 1:
+            start = found.start(1)
+        elif found[1] == "}" and (depth := depth - 1) == 0:
+            yield text[start : found.end()]
+
+
+def object_texts(array_text: Column) -> Column:
+    """Cut a valid JSON array of objects into their own texts. Spark's parsers would respell numbers and escapes."""
+
+    def cut(texts: pa.Array) -> pa.Array:
+        return pa.array([list(_top_objects(text or "")) for text in texts.to_pylist()], pa.list_(pa.string()))
+
+    return F.arrow_udf(cut, "array<string>")(array_text)
+
+
 def member(document: Column, key: str, as_type: str = "variant") -> Column:
     """The value of ``key``; null if it is missing or cannot be read as ``as_type``."""
     return F.try_variant_get(document, f"$.{key}", as_type)

@@ -10,36 +10,43 @@ from pyspark.sql import functions as F
 from tapewatch.functions.numbers import percent
 from tapewatch.operators.depth_replay import labelled_features
 from tapewatch.operators.episodes import EpisodeSettings, inject_episodes, plan_episodes
-from tapewatch.operators.execution import concurrently
+from tapewatch.operators.execution import concurrently, lookup_table
 from tapewatch.operators.matrix import BOOK_FEATURES, file_shapes, oriented_samples, samples_to_depth
 from tapewatch.operators.metrics import label_counts
 from tapewatch.operators.ranges import numbered
 from tapewatch.sources.feature_csv import write_feature_csv
 from tapewatch.sources.loose_files import read_matrix_files, read_replay_files, write_matrix_files, write_replay_files
-from tapewatch.sources.replays import replay_entries, replay_events, to_documents
+from tapewatch.sources.replays import audit_replays, replay_entries, replay_events, to_documents
 from tapewatch.sources.storage import checkpoint, replace_json, replace_table
 from tapewatch.sources.tables import MATRIX_LINES, REPLAY_FILES
 from tapewatch.sources.wire import EVENT_FIELDS, INJECTED_FIELDS
 
 
-def import_matrices(spark: SparkSession, files_path: str, lines_path: str) -> None:
-    """Load plain matrix files into a new table of lines."""
-    read_matrix_files(spark, files_path).write.parquet(lines_path)
+def import_matrices(spark: SparkSession, files_path: str, output_dir: str) -> DataFrame:
+    """Load a folder of plain matrix files into the table ``matrix_lines`` of a data folder. Returns it as stored."""
+    return replace_table(read_matrix_files(spark, files_path), MATRIX_LINES.path(output_dir))
 
 
-def import_replays(spark: SparkSession, files_path: str, replays_path: str) -> None:
-    """Load plain replay files into a new table of replays."""
-    read_replay_files(spark, files_path).write.parquet(replays_path)
+def import_replays(spark: SparkSession, files_path: str, output_dir: str) -> DataFrame:
+    """Load a folder of plain replay files into the table ``replay_files`` of a data folder.
+
+    Every file becomes a row, also one that is listed as ``rejected``. Returns the rows as stored, with their audit.
+    """
+    files = replace_table(read_replay_files(spark, files_path), REPLAY_FILES.path(output_dir))
+    audit = lookup_table(audit_replays(files))
+    rejected = files.select("file_id", "name").join(audit, "file_id").where("status != 'ok'")
+    replace_json(rejected.select("file_id", "name", "status"), f"{output_dir}/rejected")
+    return files.join(audit, "file_id")
 
 
 def export_matrices(spark: SparkSession, lines_path: str, files_path: str) -> None:
-    """Write a table of matrix lines out as plain text files, into a new folder."""
-    write_matrix_files(MATRIX_LINES.read(spark, lines_path), files_path)
+    """Write a table of matrix lines out as plain text files, over any files of the same names."""
+    write_matrix_files(spark.read.schema(f"{MATRIX_LINES.schema}, name string").parquet(lines_path), files_path)
 
 
 def export_replays(spark: SparkSession, replays_path: str, files_path: str) -> None:
-    """Write a table of replays out as plain files, one JSON array each, into a new folder."""
-    write_replay_files(REPLAY_FILES.read(spark, replays_path), files_path)
+    """Write a table of replays out as plain files, one each, over any files of the same names."""
+    write_replay_files(spark.read.schema(f"{REPLAY_FILES.schema}, name string").parquet(replays_path), files_path)
 
 
 def convert_matrices(

@@ -1,13 +1,11 @@
 """Queries over matrix files and replay files."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tapewatch.jobs import datasets
 from tapewatch.operators import matrix
 from tapewatch.operators.episodes import plan_episodes
-from tapewatch.sources.loose_files import exported_file_id
 from tapewatch.sources.replays import audit_replays
 from tapewatch.sources.storage import scratch_folder
 from tapewatch.sources.tables import MATRIX_LINES, REPLAY_FILES
@@ -67,20 +65,17 @@ def build_feature_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     return datasets.build_features(spark, REPLAY_FILES.path(data_dir), scratch_folder(spark, "features"))
 
 
-def _through_plain_files(spark: SparkSession, path: str, export: Callable, load: Callable) -> DataFrame:
-    folder = scratch_folder(spark, "plain")
-    export(spark, path, f"{folder}/files")
-    load(spark, f"{folder}/files", f"{folder}/table")
-    return spark.read.parquet(f"{folder}/table").withColumn("file_id", exported_file_id())
-
-
-def replay_file_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ``replay_file_audit`` of the replays after they were exported as plain files and imported again."""
-    path = REPLAY_FILES.path(data_dir)
-    return audit_replays(_through_plain_files(spark, path, datasets.export_replays, datasets.import_replays))
+def import_replay_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every replay, with its size and status, after it has twice been exported as a plain file and imported again."""
+    for folder in (scratch_folder(spark, "first"), scratch_folder(spark, "second")):
+        datasets.export_replays(spark, REPLAY_FILES.path(data_dir), f"{folder}/files")
+        imported, data_dir = datasets.import_replays(spark, f"{folder}/files", folder), folder
+    size = F.octet_length("body").cast("long").alias("size_bytes")
+    return imported.select("file_id", "body", size, "status", "events")
 
 
-def matrix_file_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ``orient_matrix_samples`` of the matrices after they were exported as plain files and imported again."""
-    lines = _through_plain_files(spark, MATRIX_LINES.path(data_dir), datasets.export_matrices, datasets.import_matrices)
-    return matrix.oriented_samples(lines, matrix.file_shapes(lines))
+def import_matrix_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every line of every matrix, numbered from 0, after they have been exported as plain files and imported again."""
+    folder = scratch_folder(spark, "plain")
+    datasets.export_matrices(spark, MATRIX_LINES.path(data_dir), f"{folder}/files")
+    return datasets.import_matrices(spark, f"{folder}/files", folder).drop("name")

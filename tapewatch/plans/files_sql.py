@@ -81,6 +81,18 @@ SELECT file_id, status, events, events - spoofing AS normal, spoofing,
        CASE WHEN events = 0 THEN 0 ELSE round(100 * spoofing / events, 4) END AS spoofing_percent
 FROM counts"""
 
+WHOLE_REPLAYS = f"""
+WITH {_REPLAYS}
+SELECT file_id, coalesce(files.body, '') AS body, coalesce(strlen(files.body), 0) AS size_bytes, status,
+       len(accepted) AS events
+FROM replay_files files JOIN replays USING (file_id)"""
+
+NUMBERED_LINES = r"""
+WITH files AS (
+    SELECT file_id, regexp_split_to_array(string_agg(line || chr(10), '' ORDER BY line_no), '\r\n|\r|\n')[:-2] AS lines
+    FROM matrix_lines GROUP BY file_id)
+SELECT file_id, generate_subscripts(lines, 1) - 1 AS line_no, unnest(lines) AS line FROM files"""
+
 REPLAY_EVENTS = f"""
 WITH {_REPLAYS},
 elements AS (SELECT file_id, generate_subscripts(accepted, 1) - 1 AS event_no, unnest(accepted) AS x FROM replays)

@@ -1,66 +1,85 @@
-"""Plain files on disk, to and from the tables that the jobs work on.
+"""Plain files on disk, to and from the tables that the jobs work on, byte for byte.
 
-Imported files get a ``file_id`` from 1 in the order of their paths, and keep their ``path``.
+A file's ``file_id`` comes from its ``name`` alone: it is the number in a name such as ``17.json``, and a hash of
+any other name. So an id, and with it the file's episodes and its side of the hold-out split, does not depend on
+what else lies in the folder. A file is exported under its ``name`` if it has one, and else under its id.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tapewatch.operators.execution import lookup_table
-from tapewatch.operators.ranges import numbered
+from tapewatch.operators.ranges import sums_before
+from tapewatch.sources.storage import Location, checkpoint
+from tapewatch.sources.task_files import write_named_files
 
 
 def read_replay_files(spark: SparkSession, path: str) -> DataFrame:
-    """JSON files, each one array of events, as rows of ``tables.REPLAY_FILES``."""
-    documents = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
-    documents = documents.select(F.col("_metadata.file_path").alias("path"), F.col("value").alias("body"))
-    return _with_file_ids(documents, path).withColumn("first_event_no", F.lit(0).cast("long"))
+    """Each file as one row of ``tables.REPLAY_FILES`` with its ``name``, whatever it holds. An empty one stays."""
+    documents, files = _opened(spark, path, wholetext=True)
+    # A scan passes over the files without a byte, so these are known only from the listing.
+    sized = spark.read.load(path, "binaryFile", recursiveFileLookup=True).select(*_identity("_metadata.file_path"))
+    empty = files.join(sized, "file_id", "left_anti").withColumn("body", F.lit(""))
+    read = documents.select(*_identity("_metadata.file_path"), F.col("value").alias("body"))
+    return read.union(empty).withColumn("first_event_no", F.lit(0).cast("long"))
+
+
+def read_matrix_files(spark: SparkSession, path: str) -> DataFrame:
+    """Text files as rows of ``tables.MATRIX_LINES`` with their ``name``. A large file is read by many tasks.
+
+    A line ends at LF, CR LF or a lone CR, and a byte order mark at the start of a file is dropped. ``line_no``
+    counts from 0 without gaps: it is the line's place in its split, plus the lines of the splits before that.
+    """
+    split = ["file_id", "offset"]
+    text, _ = _opened(spark, path)
+    lines = text.select(
+        *_identity("_metadata.file_path"),
+        F.col("_metadata.file_block_start").alias("offset"),
+        F.monotonically_increasing_id().alias("place"),
+        F.col("value").alias("line"),
+    )
+    lines = checkpoint(lines)
+    splits = checkpoint(lines.groupBy(*split).agg(F.count("*").alias("lines"), F.min("place").alias("first_place")))
+    placed = lines.join(lookup_table(sums_before(splits, ["file_id"], ["offset"], {"before": F.col("lines")})), split)
+    return placed.selectExpr("file_id", "name", "place - first_place + before as line_no", "line")
 
 
 def write_replay_files(documents: DataFrame, path: str) -> None:
-    """Write each replay of ``tables.REPLAY_FILES`` as one file, into a new folder.
+    """Write each replay of ``tables.REPLAY_FILES`` as one file. A null body gives an empty file.
 
     The documents of a long replay are streamed into one array: where two meet, their brackets become a comma.
     """
-    in_file = Window.partitionBy("file_id").orderBy("first_event_no")
+    in_file = Window.partitionBy("name").orderBy("first_event_no")
     body = F.col("body")
-    body = F.when(F.lag("file_id").over(in_file).isNull(), body).otherwise(F.regexp_replace(body, r"\A\s*\[", ""))
-    body = F.when(F.lead("file_id").over(in_file).isNull(), body).otherwise(F.regexp_replace(body, r"]\s*\z", ","))
-    _write_lines(documents.withColumn("line", body), "first_event_no", path)
+    body = F.when(F.lag("name").over(in_file).isNull(), body).otherwise(F.regexp_replace(body, r"\A\s*\[", ""))
+    body = F.when(F.lead("name").over(in_file).isNull(), body).otherwise(F.regexp_replace(body, r"]\s*\z", ","))
+    write_named_files(_named(documents, "json").withColumns({"place": F.col("first_event_no"), "content": body}), path)
 
 
 def write_matrix_files(lines: DataFrame, path: str) -> None:
-    """Write each matrix of ``tables.MATRIX_LINES`` as one file, into a new folder."""
-    _write_lines(lines.repartition("file_id"), "line_no", path)
+    """Write each matrix of ``tables.MATRIX_LINES`` as one file, with a line feed after every line."""
+    pieces = {"place": F.col("line_no"), "content": F.concat("line", F.lit("\n"))}
+    write_named_files(_named(lines, "txt").withColumns(pieces), path)
 
 
-def _write_lines(lines_by_file: DataFrame, order: str, path: str) -> None:
-    in_order = lines_by_file.sortWithinPartitions("file_id", order).select("file_id", "line")
-    in_order.write.partitionBy("file_id").option("maxRecordsPerFile", 0).text(path)
+def _named(rows: DataFrame, extension: str) -> DataFrame:
+    by_id = F.concat(F.col("file_id").cast("string"), F.lit(f".{extension}"))
+    return rows.withColumn("name", F.coalesce("name", by_id) if "name" in rows.columns else by_id)
 
 
-def exported_file_id() -> Column:
-    """The id that an imported file had when it was exported, from its ``path``."""
-    return F.regexp_extract("path", r"/file_id=(-?\d+)/[^/]*$", 1).try_cast("long")
-
-
-def read_matrix_files(spark: SparkSession, path: str) -> DataFrame:
-    """Text files as rows of ``tables.MATRIX_LINES``. A large file is read by many tasks.
-
-    ``line_no`` rises through a file but has gaps: lines are counted within each split, starting
-    from a multiple of its byte offset that no line of an earlier split can reach.
-    """
-    lines = spark.read.text(path, recursiveFileLookup=True).select(
-        F.col("_metadata.file_path").alias("path"),
-        F.col("_metadata.file_block_start").alias("offset"),
-        F.monotonically_increasing_id().alias("place"),
-        F.col("value").alias("line"),
-    )
-    within_split = F.row_number().over(Window.partitionBy("path", "offset").orderBy("place"))
-    return _with_file_ids(lines.select("path", (2 * F.col("offset") + within_split).alias("line_no"), "line"), path)
+def _identity(uri: str) -> tuple[Column, Column]:
+    name = F.url_decode(F.replace(F.substring_index(uri, "/", -1), F.lit("+"), F.lit("%2B")))
+    number = F.regexp_extract(name, r"\A(-?\d+)(\.[A-Za-z]\w*)*\z", 1).try_cast("long")
+    return F.coalesce(number, F.shiftrightunsigned(F.xxhash64(name), 1)).alias("file_id"), name.alias("name")
 
 
-def _with_file_ids(rows: DataFrame, path: str) -> DataFrame:
-    listing = rows.sparkSession.read.load(path, "binaryFile", recursiveFileLookup=True)
-    ids = numbered(listing.select(F.col("_metadata.file_path").alias("path")), [], ["path"], "file_id")
-    return rows.join(lookup_table(ids), "path")
+def _opened(spark: SparkSession, path: str, wholetext: bool = False) -> tuple[DataFrame, DataFrame]:
+    """The text in a folder, and the (file_id, name) of its files, from the listing that Spark has made for that."""
+    if not Location(spark, path).exists():
+        raise FileNotFoundError(f"there is no folder of files to import at {path}")
+    text = spark.read.text(path, wholetext=wholetext, recursiveFileLookup=True)
+    files = checkpoint(spark.createDataFrame(text.inputFiles(), "string").select(*_identity("value")))
+    rivals = files.groupBy("file_id").agg(F.min("name"), F.max("name"), F.count("*").alias("files")).where("files > 1")
+    if clash := rivals.first():
+        raise ValueError(f"the files {clash[1]} and {clash[2]} in {path} would both get the id {clash.file_id}")
+    return text, files

@@ -16,7 +16,7 @@ from tapewatch.functions.documents import (
     is_json,
     is_object,
     number_member,
-    with_number_text,
+    object_texts,
 )
 from tapewatch.functions.numbers import percent
 from tapewatch.operators.execution import computed_once, lookup_table
@@ -67,20 +67,22 @@ def audit_replays(files: DataFrame) -> DataFrame:
     )
 
 
-def replay_events(files: DataFrame) -> Replays:
-    """Events as ``file_id``, ``event_no`` and the columns of ``wire.REPLAY_FIELDS``."""
-    return _split(files, F.col("events"), [field.read(F.col("event")) for field in REPLAY_FIELDS])
+def replay_events(files: DataFrame, fields: Sequence[WireField] = REPLAY_FIELDS) -> Replays:
+    """Events as ``file_id``, ``event_no`` and the columns of ``fields``."""
+    return _split(files, F.col("events"), [field.read(F.col("event")) for field in fields])
 
 
 def replay_entries(files: DataFrame) -> Replays:
-    """Events as ``file_id``, ``event_no`` and their own JSON text in ``data``."""
-    return _split(files, F.from_json(with_number_text(F.col("body")), "array<string>"), [F.col("event").alias("data")])
+    """Events as ``file_id``, ``event_no`` and their own JSON text, character for character, in ``data``."""
+    texts = object_texts(F.when(F.col("status") == "ok", F.col("body")))
+    return _split(files, texts, [F.col("event").alias("data")])
 
 
 def _split(files: DataFrame, elements: Column, columns: Sequence[Column]) -> Replays:
-    exploded = F.posexplode_outer(F.when(F.col("status") == "ok", elements)).alias("pos", "event")
+    exploded = F.posexplode_outer(F.when(F.col("status") == "ok", F.col("events"))).alias("pos", "event")
     event_no = (F.coalesce("first_event_no", F.lit(0)) + F.col("pos")).alias("event_no")
-    rows = checkpoint(_parsed(files).select("*", exploded).select("file_id", "status", event_no, *columns))
+    documents = _parsed(files).withColumn("events", elements)
+    rows = checkpoint(documents.select("*", exploded).select("file_id", "status", event_no, *columns))
     verdicts = checkpoint(rows.groupBy("file_id").agg(_worst_status(), F.count("event_no").alias("events")))
     sizes, rejected = verdicts.where("status = 'ok'"), verdicts.where("status != 'ok'")
 

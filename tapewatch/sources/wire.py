@@ -6,7 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tapewatch.functions.documents import accepting_repeated_keys, integer_member, member
+from tapewatch.functions.documents import accepting_repeated_keys, integer_member, member, with_number_text
 from tapewatch.operators.execution import computed_once
 from tapewatch.sources.tables import DEPTH_SIDE
 
@@ -51,5 +51,5 @@ def to_wire(fields: Sequence[WireField] = STREAM_FIELDS) -> Column:
 def from_wire(entries: DataFrame, fields: Sequence[WireField] = STREAM_FIELDS) -> DataFrame:
     """Replace the JSON text in ``data`` by the event's columns. Keys are case-sensitive."""
     others = [name for name in entries.columns if name != "data"]
-    parsed = computed_once(accepting_repeated_keys(entries), data=F.try_parse_json("data"))
+    parsed = computed_once(accepting_repeated_keys(entries), data=F.try_parse_json(with_number_text(F.col("data"))))
     return parsed.select(*others, *(field.read(F.col("data")) for field in fields))

@@ -1,4 +1,4 @@
-"""What the dataset jobs write, plain files on disk, and the command line."""
+"""What the dataset jobs write, and the command line."""
 
 import json
 
@@ -9,9 +9,9 @@ from tapewatch.jobs import datasets
 from tapewatch.operators.episodes import EpisodeSettings
 from tapewatch.plans import files_sql
 from tapewatch.plans.feed import feed_message_triage
-from tapewatch.sources.loose_files import read_matrix_files, read_replay_files
 from tapewatch.sources.replays import audit_replays, replay_events
 from tapewatch.sources.tables import MATRIX_LINES, REPLAY_FILES
+from tapewatch.sources.wire import from_wire
 from tests.support.folders import assert_same, grouped, json_records, limits, only, rows_of
 
 EVENT = ("file_id", "event_ms", "bids", "asks")
@@ -110,15 +110,6 @@ def test_publishing_again_replaces_the_entries_and_nothing_else(spark, made_up,
     assert (tmp_path / "notes.txt").exists()
 
 
-def test_replays_survive_export_and_import(spark, made_up, tmp_path):
-    datasets.export_replays(spark, REPLAY_FILES.path(made_up.path), f"{tmp_path}/plain")
-    imported = rows_of(read_replay_files(spark, f"{tmp_path}/plain"))
-    assert sorted(row["file_id"] for row in imported) == list(range(1, len(imported) + 1))
-    assert sorted(row["body"] for row in imported) == sorted(
-        f"{row['body'] or ''}\n" for row in made_up.table("replay_files")
-    )
-
-
 def test_a_replay_of_many_documents_stays_one_book_through_export_and_import(spark, made_up, tmp_path):
     def features(page_items):
         folder = f"{tmp_path}/{page_items}"
@@ -126,23 +117,21 @@ def test_a_replay_of_many_documents_stays_one_book_through_export_and_import(spa
             datasets.convert_matrices(spark, MATRIX_LINES.path(made_up.path), folder)
         datasets.export_replays(spark, f"{folder}/replays", f"{folder}/plain")
         datasets.import_replays(spark, f"{folder}/plain", f"{folder}/imported")
-        return rows_of(datasets.build_features(spark, f"{folder}/imported", folder))
+        return rows_of(datasets.build_features(spark, REPLAY_FILES.path(f"{folder}/imported"), folder))
 
     assert_same(features(7), features(10**9), "file_id", "event_no")
     for file_id, events in grouped(made_up.sql(files_sql.CONVERTED_EVENTS), "file_id").items():
-        (exported,) = tmp_path.glob(f"7/plain/file_id={file_id}/part-*")
+        exported = tmp_path / f"7/plain/{file_id}.json"
         assert [event["E"] for event in json.loads(exported.read_text())] == sorted(e["event_ms"] for e in events)
 
 
-def test_matrix_lines_keep_their_order_across_splits(spark, tmp_path):
-    content = {"a b.txt": [f"{n} {n * n}" if n % 3 else "" for n in range(300)], "c.csv": ["1,2", "3,4"]}
-    for name, lines in content.items():
-        (tmp_path / name).write_text("\n".join(lines))
-    session = spark.newSession()
-    session.conf.set("spark.sql.files.maxPartitionBytes", "200")
-    files = grouped(rows_of(read_matrix_files(session, str(tmp_path)).orderBy("line_no")), "file_id")
-    assert [[row["line"] for row in files[number]] for number in (1, 2)] == list(content.values())
-    assert len({row["line_no"] for row in files[1]}) == 300
+def test_published_entries_keep_their_own_text(spark, tmp_path):
+    events = ['{"ids":[7,8], "E":1.50}', '{ "b": [[1e2, 0.10]],\n "note": "\\"}{\\\\", "x": {"y": [{}]} }', "{}"]
+    files = spark.createDataFrame([(5, f" [{' ,'.join(events)}]\n"), (6, "[{}")], "file_id bigint, body string")
+    files.write.parquet(f"{tmp_path}/replays")
+    entries = datasets.publish_replays(spark, f"{tmp_path}/replays", str(tmp_path))
+    assert sorted(entries.collect()) == [(5, number, event) for number, event in enumerate(events)]
+    assert from_wire(entries).where("event_no = 1").first().bids == [["1e2", "0.10"]]
 
 
 def test_messages_that_are_no_depth_data_are_set_aside_unchanged(spark, made_up, tmp_path):
