@@ -13,6 +13,8 @@ PRICE_LIMIT = 1e11
 TICKS_PER_UNIT = 10**8
 TICK_ORIGIN = 5 * 10**18
 
+MICROS_PER_DAY = 86_400_000_000
+
 DECIMAL_TEXT = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
 
 
@@ -78,6 +80,11 @@ def imbalance(bid: Column, ask: Column) -> Column:
     return ratio(F.abs(bid - ask), bid + ask)
 
 
+def utc_day(time: Column) -> Column:
+    """The UTC date, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(time) / MICROS_PER_DAY).cast("int"))
+
+
 def draw(seed: int, purpose: str, *keys: Column | str) -> Column:
     """A uniform number in [0, 1) fixed by its arguments. Unlike ``rand``, it ignores partitioning."""
     return F.shiftrightunsigned(F.xxhash64(F.lit(seed), F.lit(purpose), *keys), 11) / float(2**53)

@@ -1,6 +1,6 @@
 """The cascade over a table of captured books, with everything that a run leaves behind."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,10 +8,8 @@ from pyspark.sql import functions as F
 
 from tapewatch.operators import cascade, wash
 from tapewatch.operators.books import (
-    CAPTURE_ORDER,
     FEATURES,
     captured_books,
-    stored_snapshots,
     with_features,
     with_risk_score,
     with_summary,
@@ -19,11 +17,18 @@ from tapewatch.operators.books import (
 )
 from tapewatch.operators.execution import concurrently, lookup_table
 from tapewatch.operators.forest import Scorer, SpoofingFilter
-from tapewatch.operators.stress import ScenarioGrid, draw_scenarios, mean_and_peak_risk, risk_summary, top_scenarios
-from tapewatch.sources.history import KEPT_SNAPSHOTS, DetectionLog, keep_newest, publish_alerts
-from tapewatch.sources.report import new_run_id, timed, write_report
-from tapewatch.sources.storage import checkpoint
-from tapewatch.sources.stores import VersionedTable
+from tapewatch.operators.stress import (
+    ScenarioGrid,
+    draw_scenarios,
+    is_red_flag,
+    mean_and_peak_risk,
+    risk_summary,
+    top_scenarios,
+)
+from tapewatch.sources.history import DetectionLog, publish_alerts
+from tapewatch.sources.report import StageRecord, new_run_id, timed, write_report
+from tapewatch.sources.snapshots import SnapshotStore
+from tapewatch.sources.storage import checkpoint, observed_checkpoint
 from tapewatch.sources.tables import BOOK_STATES, SCENARIOS, TRADES
 
 _BOOK = ["book_id"]
@@ -38,7 +43,17 @@ class DetectionRun:
     stress_scores: DataFrame
     member_shares: DataFrame
     verdicts: DataFrame
-    stage_seconds: Mapping[str, float]
+    book_stages: Sequence[StageRecord]
+    graph_seconds: float
+
+    def stages(self) -> list[StageRecord]:
+        """The records of the filter and the stress test, which were counted as they ran, and of the wash trading."""
+        flagged = self.verdicts.where(F.col("severity").isNotNull()).groupBy("symbol")
+        flagged = flagged.agg(F.count_if(F.col("severity") == cascade.CRITICAL).alias("critical"))
+        found = self.member_shares.groupBy("symbol").agg(F.count_distinct("community_id").alias("communities"))
+        critical, communities = flagged.join(found, "symbol").agg(F.sum("critical"), F.sum("communities")).first()
+        counts = self.book_stages[-1].books_out, critical or 0, communities or 0
+        return [*self.book_stages, StageRecord("wash_trading", *counts, self.graph_seconds)]
 
     def alerts(self) -> DataFrame:
         return cascade.alerts(self.verdicts, ["book_id", "symbol", F.col("captured_at").alias("alerted_at")])
@@ -87,16 +102,29 @@ def run_cascade(
         shares = wash.member_shares(wash.trade_graph(trades, _BY_SYMBOL), _BY_SYMBOL)
         return shares, lookup_table(wash.suspect_groups(wash.summarize_communities(shares, _BY_SYMBOL), _BY_SYMBOL))
 
-    def test_books() -> tuple[DataFrame, DataFrame, DataFrame]:
+    def test_books() -> tuple[DataFrame, DataFrame, DataFrame, list[StageRecord]]:
         with timed(seconds, "filter"):
-            books = checkpoint(scorer(with_features(with_risk_score(captured_books(captures)))))
-        with timed(seconds, "stress_test"):
+            books, gate = observed_checkpoint(
+                scorer(with_features(with_risk_score(captured_books(captures)))),
+                passed=F.count_if(thresholds.is_suspicious()),
+                results=F.count("prob_spoofing"),
+            )
+        with timed(seconds, "stress"):
             scores = store(cascade.stress_suspicious(books, _BOOK, ScenarioGrid.of(scenarios), thresholds))
-            return books, scores, checkpoint(mean_and_peak_risk(scores, _BOOK))
-
-    (shares, leaders), (books, scores, risks) = concurrently(captures.sparkSession, find_groups, test_books)
+            risks, test = observed_checkpoint(
+                mean_and_peak_risk(scores, _BOOK, F.count("*").alias("scores")),
+                passed=F.count_if(is_red_flag(thresholds.risk)),
+                results=F.sum("scores"),
+            )
+        stages = [
+            StageRecord("filter", gate.rows, gate.passed, gate.results, seconds["filter"]),
+            StageRecord("stress", gate.passed, test.passed, test.results or 0, seconds["stress"]),
+        ]
+        return books, scores, risks.drop("scores"), stages
+
+    (shares, leaders), (books, scores, risks, stages) = concurrently(captures.sparkSession, find_groups, test_books)
     assessed = cascade.verdicts(books.drop("bids", "asks"), _BOOK, risks, leaders, thresholds)
-    return DetectionRun(books, scores, shares, store(assessed), seconds)
+    return DetectionRun(books, scores, shares, store(assessed), stages, seconds["trade_graph"])
 
 
 def read_scenarios(spark: SparkSession, path: str | None) -> DataFrame:
@@ -113,11 +141,13 @@ def detect_books(
     run_id: str | None = None,
     scenarios_path: str | None = None,
     thresholds: cascade.Thresholds = cascade.Thresholds(),
+    snapshots_dir: str | None = None,
 ) -> DataFrame:
     """Run the cascade over captured books with a saved filter. Returns the verdicts.
 
-    The run's report goes to ``runs/<run_id>`` under ``output_dir``. The tables ``alerts``,
-    ``detections``, ``latest_snapshots`` and ``snapshot_history`` there are shared by all runs.
+    The run's report goes to ``runs/<run_id>`` under ``output_dir``. The tables ``alerts`` and
+    ``detections`` there are shared by all runs. The books go to the ``SnapshotStore`` in
+    ``snapshots_dir``, by default ``snapshots`` there, which a live detector may share.
     """
     run = run_cascade(
         BOOK_STATES.read(spark, books_path, spread=True),
@@ -127,15 +157,11 @@ def detect_books(
         thresholds,
         store_stages=True,
     )
-    snapshots = stored_snapshots(run.books.drop(*FEATURES, "prob_spoofing"))
-    cache = VersionedTable(spark, f"{output_dir}/latest_snapshots")
-    history = VersionedTable(spark, f"{output_dir}/snapshot_history")
     concurrently(
         spark,
-        lambda: write_report(spark, run.artifacts(), f"{output_dir}/runs", run_id or new_run_id(), run.stage_seconds),
+        lambda: write_report(spark, run.artifacts(), f"{output_dir}/runs", run_id or new_run_id(), run.stages()),
         lambda: publish_alerts(run.alerts(), f"{output_dir}/alerts"),
         lambda: DetectionLog(spark, output_dir).upsert(run.detections()),
-        lambda: keep_newest(cache, snapshots, CAPTURE_ORDER),
-        lambda: keep_newest(history, snapshots, CAPTURE_ORDER, KEPT_SNAPSHOTS),
+        lambda: SnapshotStore(spark, snapshots_dir or f"{output_dir}/snapshots").add_captures(run.books),
     )
     return run.verdicts

@@ -40,6 +40,7 @@ class Book(Protocol):
 
     INPUTS: Sequence[str]  # The columns that ``apply`` takes, ``seq`` first.
     MEASURES: Sequence[str]  # The columns that ``measure`` gives.
+    TOTALS: Sequence[str]  # Those of them that a saved book keeps.
     EMPTY: State
     WIDTH: int  # Numbers per resting item.
     ITEM_KEY: int  # Which of them identifies the item on its side.
@@ -131,6 +132,7 @@ class LevelBook:
         *("best_ask", "ask_levels", "ask_total", "largest_ask"),
         *("cancelled", "new_levels", "traded"),
     )
+    TOTALS = ()
     EMPTY = State(None, [], [], [])
     WIDTH = 2
     ITEM_KEY = 0
@@ -211,7 +213,8 @@ class OrderBook:
     """
 
     INPUTS = ("seq", "action_code", "is_add", "id", "side_code", "ticks", "lots")
-    MEASURES = ("outcome", "filled", "best_bid", "best_ask", "orders_added", "orders_removed", "traded_lots")
+    TOTALS = ("orders_added", "orders_removed", "traded_lots")
+    MEASURES = ("outcome", "filled", "best_bid", "best_ask", *TOTALS)
     EMPTY = State(None, [0, 0, 0], [], [])
     WIDTH = 4
     ITEM_KEY = 2

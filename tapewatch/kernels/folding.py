@@ -24,7 +24,8 @@ class Fold:
     Rows that are equal in ``order`` are copies and apply once. The output has the ``keep`` columns
     of each event, then the book's measures after it, then columns that are null except on a
     group's last event, where they hold ``close_book(book)``. Without ``each_event`` it has only
-    those last rows.
+    those last rows. With ``step`` it has the last row of each run that is equal in these columns,
+    and every one of them holds ``close_book(book)``.
     """
 
     group: Sequence[str]
@@ -34,26 +35,28 @@ class Fold:
     open_book: Callable[[str | None], Any]
     close_book: Callable[[Any], tuple]
     each_event: bool
+    step: Sequence[str] = ()
 
     def run(self, batches: Iterator[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
         book = None
-        for batch, is_last in self._distinct(batches):
+        for batch, is_last, ends_step in self._distinct(batches):
             openings = batch[OPENING].to_pylist() if batch[OPENING].null_count < len(batch) else repeat(None)
             events = zip(*(_python_values(batch[name]) for name in self.inputs))
             rows, measures, closings = [], [], {}
-            for row, (event, opening, last) in enumerate(zip(events, openings, is_last)):
+            for row, (event, opening, last, stepped) in enumerate(zip(events, openings, is_last, ends_step)):
                 if book is None:
                     book = self.open_book(opening)
                     if opening:
+                        book = None if last else book
                         continue
                 closes = last and batch[CLOSES][row].as_py()
-                if closes:
+                if closes and not self.each_event:
                     # Some measures cover the time since the previous one.
                     book.measure()
                 book.apply(*event)
-                if closes:
+                if closes or (stepped and self.step):
                     closings[len(rows)] = self.close_book(book)
-                if closes or self.each_event:
+                if closes or (stepped and self.each_event):
                     rows.append(row)
                     measures += book.measure()
                 if last:
@@ -61,12 +64,13 @@ class Fold:
             if rows:
                 yield _output(batch.select(self.keep).take(np.array(rows)), measures, closings, schema)
 
-    def _distinct(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[bool]]]:
-        """Each batch without copies, and which of its rows end their group."""
+    def _distinct(self, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list, list]]:
+        """Each batch without copies, and which of its rows end their group and their step."""
         for batch, following in pairwise(chain(filter(len, batches), [None])):
             is_last = _differs_from_next(batch, following, self.group)
             distinct = is_last | _differs_from_next(batch, following, self.order)
-            yield batch.filter(distinct), is_last[distinct].tolist()
+            ends_step = is_last | _differs_from_next(batch, following, self.step) if self.step else distinct
+            yield batch.filter(distinct), is_last[distinct].tolist(), ends_step[distinct].tolist()
 
 
 def _differs_from_next(batch: pa.RecordBatch, following: pa.RecordBatch | None, columns: Sequence[str]) -> np.ndarray:

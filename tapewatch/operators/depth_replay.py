@@ -15,7 +15,12 @@ from tapewatch.functions.book import ASK, BID
 from tapewatch.functions.numbers import from_ticks, ratio, to_price, to_ticks
 from tapewatch.kernels.books import NO_PRICE, LevelBook, ProbedLevelBook
 from tapewatch.operators.books import FEATURES, feature_columns
+from tapewatch.operators.depth import WINDOW_KEY, window_start
+from tapewatch.operators.execution import lookup_table
 from tapewatch.operators.replay import replay, since_last_reset, with_quoted_prices
+from tapewatch.sources.storage import stored_table
+
+BOOK_MEASURES = ("best_bid", "best_ask", "bid_levels", "ask_levels", "bid_total", "ask_total")
 
 
 def describe_books(measured: DataFrame) -> DataFrame:
@@ -42,6 +47,22 @@ def replay_depth(
     return describe_books(replay(events, keys, order, LevelBook, keep)).drop("bids", "asks")
 
 
+def replay_windows(events: DataFrame) -> DataFrame:
+    """Each symbol's packed book and measures after every five-second window of ``logged_at``, as a live detector sees it.
+
+    Of a window with snapshots only the last snapshot applies; otherwise all its events do, in order of ``seq``.
+    ``spoofing_events`` counts the window's distinct events with label 1, whether they apply or not.
+    """
+    snapshot_seq, spoofing_seq = F.when(F.col("is_snapshot"), F.col("seq")), F.when(F.col("label") == 1, F.col("seq"))
+    events = events.withColumn("window_start", window_start(F.col("logged_at")))
+    marked = events.where(F.col("is_snapshot") | (F.col("label") == 1)).groupBy(*WINDOW_KEY)
+    marks = marked.agg(F.max(snapshot_seq).alias("_snapshot"), F.count_distinct(spoofing_seq).alias("_spoofing"))
+    applied = events.join(lookup_table(marks), WINDOW_KEY, "left").where(F.coalesce("_snapshot", "seq") == F.col("seq"))
+    spoofing_events = F.coalesce(F.col("_spoofing").cast("int"), F.lit(0)).alias("spoofing_events")
+    applied = stored_table(applied.select(*WINDOW_KEY, *LevelBook.INPUTS, spoofing_events))
+    return replay(applied, ["symbol"], ["window_start", "seq"], LevelBook, ["spoofing_events"], step=["window_start"])
+
+
 def two_sided_features(described: DataFrame) -> DataFrame:
     """Keep the described books that have both sides, and add the filter's features."""
     spread = F.col("best_ask") - F.col("best_bid")

@@ -52,6 +52,8 @@ def replay(
     book_type: type[Book],
     keep: Sequence[str] = (),
     each_event: bool = True,
+    step: Sequence[str] = (),
+    openings: DataFrame | None = None,
 ) -> DataFrame:
     """Apply the events of each ``keys`` group to its own book, in ``order``. Copies apply once.
 
@@ -60,12 +62,20 @@ def replay(
 
     The result has the ``keys``, ``order`` and ``keep`` columns and the book's ``MEASURES`` after
     each event. A group's last event also carries the closing book, packed in ``bids`` and
-    ``asks``. Without ``each_event`` only those last rows are returned.
+    ``asks``. Without ``each_event`` only those last rows are returned. ``step`` names the first
+    columns of ``order``: events that are equal in them give one row together, which carries the book.
+
+    ``openings`` holds closing rows of an earlier replay, from whose books these groups go on.
     """
     shown = list(dict.fromkeys([*keys, *order, *keep]))
     log = log.select(*dict.fromkeys([*shown, *book_type.INPUTS]))
-    cuts = find_cuts(log, keys, order)
-    log = in_ranges(log, cuts, book_type) if cuts else _whole(log)
+    cuts = find_cuts(log, keys, step or order)
+    if openings is not None:
+        openings = _whole(openings).select(*keys, RANGE, CLOSES, _saved_book(book_type).alias(OPENING))
+    hot_openings, openings = cuts.separate(openings) if cuts and openings else (None, openings)
+    log = in_ranges(log, cuts, book_type, order, hot_openings) if cuts else _whole(log)
+    if openings is not None:
+        log = log.unionByName(openings, allowMissingColumns=True)
     fold = Fold(
         group=[*keys, RANGE],
         order=order,
@@ -74,6 +84,7 @@ def replay(
         open_book=lambda opening: book_type(load_state(book_type, opening)),
         close_book=lambda book: book.sides(),
         each_event=each_event,
+        step=step,
     )
     return _run(fold, log if each_event else log.where(CLOSES), f"{measure_columns(book_type)}, {PACKED_BOOK}")
 
@@ -103,14 +114,25 @@ def _whole(log: DataFrame) -> DataFrame:
     return log.withColumns({RANGE: F.lit(0), OPENING: F.lit(None).cast("string"), CLOSES: F.lit(True)})
 
 
-def in_ranges(log: DataFrame, cuts: Cuts, book_type: type[Book]) -> DataFrame:
-    """The log with the range that each event is replayed in, and a row with each range's opening."""
-    piece = [*cuts.keys, RANGE]
+def _saved_book(book_type: type[Book]) -> Column:
+    """A closing row's book as the JSON text of a ``State``."""
+    totals = F.array(*book_type.TOTALS).cast("array<bigint>")
+    return F.format_string("[%d,%s,%s,%s]", "seq", *map(F.to_json, (totals, "bids", "asks")))
+
+
+def in_ranges(
+    log: DataFrame, cuts: Cuts, book_type: type[Book], order: Sequence[str] = (), openings: DataFrame | None = None
+) -> DataFrame:
+    """The log with the range that each event is replayed in, and a row with each range's opening.
+
+    ``order`` is needed if it is finer than that of the cuts. ``openings`` holds the book before a log's first range.
+    """
+    piece, order = [*cuts.keys, RANGE], order or cuts.order
     hot, cold = cuts.separate(log)
     if cuts.has_copies:
-        hot = checkpoint(hot.dropDuplicates([*cuts.keys, *cuts.order]))
+        hot = checkpoint(hot.dropDuplicates([*cuts.keys, *order]))
         log = cold.unionByName(hot)
-    while (plan := _opening_books(hot, cuts, book_type)) is None:
+    while (plan := _opening_books(hot, cuts, book_type, order, openings)) is None:
         cuts = cuts.merged(_FEWEST_RANGES)
     plan = plan.withColumn(CLOSES, F.col(RANGE) == F.max(RANGE).over(Window.partitionBy(*cuts.keys)))
 
@@ -119,16 +141,18 @@ def in_ranges(log: DataFrame, cuts: Cuts, book_type: type[Book]) -> DataFrame:
     return events.unionByName(plan.select(*piece, OPENING, CLOSES), allowMissingColumns=True)
 
 
-def _opening_books(hot: DataFrame, cuts: Cuts, book_type: type[Book]) -> DataFrame | None:
+def _opening_books(
+    hot: DataFrame, cuts: Cuts, book_type: type[Book], order: Sequence[str], openings: DataFrame | None
+) -> DataFrame | None:
     """One row per range, with its proven ``OPENING``. None if the ranges are too short to settle."""
     piece = [*cuts.keys, RANGE]
     last_ranges = cuts.last_ranges()
     events = cuts.assign(hot).join(F.broadcast(last_ranges), piece, "left_anti")
     events = events.withColumn(OPENING, F.lit(None).cast("string"))
     if book_type.RESET_FLAG:
-        events = since_last_reset(events, piece, cuts.order, book_type.RESET_FLAG)
+        events = since_last_reset(events, piece, order, book_type.RESET_FLAG)
 
-    trial = Fold(piece, cuts.order, book_type.INPUTS, piece, partial(Trial, book_type), Trial.report, each_event=False)
+    trial = Fold(piece, order, book_type.INPUTS, piece, partial(Trial, book_type), Trial.report, each_event=False)
 
     def attempt(rows: DataFrame) -> DataFrame:
         return _run(trial, rows.withColumn(CLOSES, F.lit(True)), "trial string")
@@ -138,7 +162,13 @@ def _opening_books(hot: DataFrame, cuts: Cuts, book_type: type[Book]) -> DataFra
         arranged = trials.repartition(*cuts.keys).sortWithinPartitions(*piece)
         return arranged.mapInArrow(partial(stitch, book_type=book_type, schema=to_arrow_schema(schema)), schema)
 
-    trials = checkpoint(attempt(events).unionByName(last_ranges, allowMissingColumns=True))
+    first_tries, untried = events, last_ranges
+    if openings is not None:
+        # A given book enters the chain as a range before the first, which resets the book to it.
+        reset = F.format_string("[%1$s,%1$s,true]", OPENING).alias("trial")
+        untried = untried.unionByName(openings.select(*cuts.keys, F.lit(-1).alias(RANGE), reset), True)
+        first_tries = events.unionByName(openings.drop(CLOSES), allowMissingColumns=True)
+    trials = checkpoint(attempt(first_tries).unionByName(untried, allowMissingColumns=True))
     plan = checkpoint(chain(trials))
     pending, slow_passes = plan.where("retry").count(), 0
     while pending:
@@ -155,7 +185,7 @@ def _opening_books(hot: DataFrame, cuts: Cuts, book_type: type[Book]) -> DataFra
     if slow_passes >= _SLOW_PASSES:
         slowest = wrong.select(*cuts.keys).first().asDict()
         warnings.warn(f"the ranges of {slowest} had to be settled one after another", SequentialLogWarning, 2)
-    return plan
+    return plan.where(F.col(RANGE) >= 0)
 
 
 def _run(fold: Fold, log: DataFrame, added_columns: str) -> DataFrame:

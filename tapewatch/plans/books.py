@@ -5,9 +5,8 @@ from pyspark.sql import functions as F
 
 from tapewatch.operators import books
 from tapewatch.operators.ranges import maxima_before
-from tapewatch.sources.history import KEPT_SNAPSHOTS, keep_newest
+from tapewatch.sources.snapshots import SnapshotStore
 from tapewatch.sources.storage import scratch_folder
-from tapewatch.sources.stores import VersionedTable
 from tapewatch.sources.tables import BOOK_STATES
 
 SNAPSHOT_SUMMARY = ("best_bid", "best_ask", "spread", "num_orders", "cancel_rate")
@@ -77,8 +76,7 @@ def capture_level_churn(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def snapshot_history_retention(spark: SparkSession, data_dir: str, history_dir: str | None = None) -> DataFrame:
     """Merge the books into a stored history of each symbol's newest 100 snapshots, and read it back."""
-    history = VersionedTable(spark, history_dir or scratch_folder(spark, "history"))
-    identity = ["book_id", "symbol", "captured_at"]
-    snapshots = books.stored_snapshots(load_books(spark, data_dir)).select(*identity, *SNAPSHOT_SUMMARY)
-    keep_newest(history, snapshots, books.CAPTURE_ORDER, KEPT_SNAPSHOTS)
-    return history.read().select(*identity, "recency", *SNAPSHOT_SUMMARY)
+    store = SnapshotStore(spark, history_dir or scratch_folder(spark, "history"))
+    store.add_captures(load_books(spark, data_dir))
+    history = books.stored_snapshots(store.history()).withColumnRenamed("snapshot_at", "captured_at")
+    return history.select("book_id", "symbol", "captured_at", "recency", *SNAPSHOT_SUMMARY)

@@ -11,7 +11,7 @@ from tapewatch.operators.cascade import VERDICT
 from tapewatch.operators.forest import score_by_imbalance
 from tapewatch.plans.training import saved_filter
 from tapewatch.sources.history import DetectionLog, publish_alerts
-from tapewatch.sources.report import new_run_id, write_report
+from tapewatch.sources.report import new_run_id, read_stages, write_report
 from tapewatch.sources.storage import scratch_folder
 from tapewatch.sources.tables import BOOK_STATES, SCENARIOS, TRADES
 
@@ -59,7 +59,14 @@ def detection_history(spark: SparkSession, data_dir: str, hours: int = 168, limi
 def write_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save every stage of a run under a new run id, and list the artifacts with their record counts."""
     run = _baseline_run(spark, data_dir, store_stages=True)
-    return write_report(spark, run.artifacts(), scratch_folder(spark, "runs"), new_run_id(), run.stage_seconds)
+    return write_report(spark, run.artifacts(), scratch_folder(spark, "runs"), new_run_id(), run.stages())
+
+
+def cascade_stage_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The books that each stage of a run received and passed on, as its report has them beside their times."""
+    run, folder, run_id = _baseline_run(spark, data_dir, store_stages=True), scratch_folder(spark, "runs"), new_run_id()
+    write_report(spark, run.artifacts(), folder, run_id, run.stages())
+    return read_stages(spark, folder, run_id).drop("seconds")
 
 
 def detect_captured_books(spark: SparkSession, data_dir: str) -> DataFrame:

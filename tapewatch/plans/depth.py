@@ -6,13 +6,12 @@ from pyspark.sql import functions as F
 from tapewatch.operators import depth, depth_replay, ladders
 from tapewatch.operators.books import resting_orders, with_risk_score, with_suspect
 from tapewatch.operators.depth import EVENT_KEY
+from tapewatch.operators.depth_replay import BOOK_MEASURES
 from tapewatch.operators.ranges import ranked
 from tapewatch.sources.storage import replace_table, scratch_folder
 from tapewatch.sources.tables import DEPTH_EVENTS, DEPTH_PROBES
 from tapewatch.sources.wire import from_wire, to_wire
 
-BOOK_MEASURES = ("best_bid", "best_ask", "bid_levels", "ask_levels", "bid_total", "ask_total")
-
 
 def depth_wire_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct event, exported in the wire format and parsed back."""

@@ -5,29 +5,33 @@ needs that, and otherwise in none.
 """
 
 from collections.abc import Callable
+from math import ceil
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tapewatch.operators.books import FEATURES
+from tapewatch.functions.book import suspect_order
+from tapewatch.jobs.snapshots import reanalyse_snapshots, store_captures
+from tapewatch.operators.books import FEATURES, with_summary
 from tapewatch.operators.cascade import VERDICT
-from tapewatch.operators.depth import EVENT_KEY
+from tapewatch.operators.depth import EVENT_KEY, WINDOW_KEY
+from tapewatch.operators.depth_replay import BOOK_MEASURES
 from tapewatch.operators.execution import concurrently, lookup_table
 from tapewatch.operators.forest import score_by_imbalance
 from tapewatch.operators.ladders import published_levels
 from tapewatch.operators.stress import ScenarioGrid
 from tapewatch.operators.wash import ringleaders
 from tapewatch.plans.books import SNAPSHOT_SUMMARY
-from tapewatch.plans.depth import BOOK_MEASURES
 from tapewatch.plans.training import saved_filter
 from tapewatch.sources import tables
 from tapewatch.sources.history import DetectionLog
+from tapewatch.sources.snapshots import SnapshotStore
 from tapewatch.sources.storage import scratch_folder
-from tapewatch.sources.stores import VersionedTable
+from tapewatch.sources.stores import KeyedTable
 from tapewatch.sources.wire import from_wire
-from tapewatch.streaming import detector, feed, trackers
+from tapewatch.streaming import detector, feed, reconcile, trackers
 from tapewatch.streaming.books import books_per_window
-from tapewatch.streaming.detector import WINDOW_KEY
 from tapewatch.streaming.playback import Playback, play, play_by_sequence, play_by_time
 from tapewatch.streaming.runtime import open_stream
 
@@ -66,7 +70,7 @@ def ingest_depth_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_feed_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's running totals at its end: messages, depth updates, bytes in and out, and rates."""
     output = _drain(spark, feed.track_feed_totals, _in_any_order(spark, tables.FEED_MESSAGES, data_dir))
-    return VersionedTable(spark, output).read()
+    return KeyedTable(spark, output, []).read()
 
 
 def stream_depth_books(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,6 +79,24 @@ def stream_depth_books(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(output).select(*EVENT_KEY, *BOOK_MEASURES, "cancel_rate")
 
 
+def reconcile_depth_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What became of each symbol's rows on the stream as it was logged, and how often its live book was wrong."""
+    output = _drain(spark, reconcile.record_live_books, _depth_as_logged(spark, data_dir))
+    return reconcile.reconcile_live_books(spark, tables.DEPTH_EVENTS.path(data_dir), output).drop("waiting")
+
+
+def drain_depth_backlog(spark: SparkSession, data_dir: str, batches: int = 12, min_events: int = 100) -> DataFrame:
+    """Each symbol's closing book, and how far each of about so many equal ``batches`` of the backlog brought it."""
+    distinct = tables.DEPTH_EVENTS.load(spark, data_dir).select(*EVENT_KEY).distinct().count()
+    folder, max_events = scratch_folder(spark, "backlog"), max(min_events, ceil(distinct / batches))
+    backlog = tables.DEPTH_EVENTS.path(data_dir)
+    trackers.drain_backlog(spark, backlog, f"{folder}/output", f"{folder}/checkpoint", max_events)
+    step = F.struct("batch_no", "events", "last_seq", *trackers.PROGRESS_MEASURES)
+    closing = (F.max_by(name, "batch_no").alias(name) for name in trackers.PROGRESS_MEASURES)
+    by_symbol = spark.read.parquet(f"{folder}/output").groupBy("symbol")
+    return by_symbol.agg(F.sum("events").alias("events"), *closing, F.sort_array(F.collect_list(step)).alias("batches"))
+
+
 def stream_trigger_books(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's quotes and features every five seconds, as the live detector sees them."""
     output = _drain(spark, trackers.record_window_books, _depth_as_logged(spark, data_dir))
@@ -89,26 +111,27 @@ def stream_late_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_level_upserts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The currently published price levels, from a table maintained by the depth stream."""
     output = _drain(spark, trackers.track_published_levels, _in_any_order(spark, tables.DEPTH_EVENTS, data_dir))
-    return published_levels(VersionedTable(spark, output).read())
+    return published_levels(KeyedTable(spark, output).read())
 
 
 def stream_snapshot_cache(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's latest captured book, from a table maintained by the stream of captures."""
     output = _drain(spark, trackers.track_latest_captures, _in_any_order(spark, tables.BOOK_STATES, data_dir))
     columns = ("symbol", "book_id", "captured_at", *SNAPSHOT_SUMMARY, "suspect_order_id", "market_order_volume")
-    return VersionedTable(spark, output).read().select(*columns)
+    return KeyedTable(spark, output).read().select(*columns)
 
 
 def stream_order_books(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's quotes, counters and risk score after matching the order stream."""
     output = _drain(spark, trackers.track_order_books, _in_sequence(spark, tables.ORDER_EVENTS, data_dir))
-    return VersionedTable(spark, output).read().drop("recency")
+    return KeyedTable(spark, output).read()
 
 
 def stream_wash_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The members and ringleaders of all circles, from tables maintained as trades stream in."""
     output = _drain(spark, trackers.track_communities, _in_any_order(spark, tables.TRADES, data_dir))
-    return VersionedTable(spark, f"{output}/members").read()
+    _, members = trackers.community_tables(spark, output)
+    return members.read()
 
 
 def _watched_by_imbalance(spark: SparkSession, data_dir: str, leaders: DataFrame | None = None) -> str:
@@ -143,14 +166,40 @@ def detect_depth_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{_watched_depth(spark, data_dir)}/verdicts").select(*WINDOW_KEY, *FEATURES, *VERDICT)
 
 
+def _leaders(spark: SparkSession, data_dir: str) -> DataFrame:
+    return lookup_table(ringleaders(tables.TRADES.load(spark, data_dir), ["symbol"]))
+
+
 def live_detection_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Everything that a live detector logs when it filters by imbalance, looked up by UTC day."""
-    leaders = lookup_table(ringleaders(tables.TRADES.load(spark, data_dir), ["symbol"]))
-    log = DetectionLog(spark, _watched_by_imbalance(spark, data_dir, leaders))
+    log = DetectionLog(spark, _watched_by_imbalance(spark, data_dir, _leaders(spark, data_dir)))
     findings = ("avg_risk", "max_risk", "community_id", "ringleader")
     return log.daily_lookups().select("symbol", "detected_at", "detection_type", "since", "position", *findings)
 
 
+def live_snapshot_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The red-flagged snapshots that a detector has kept when it filters by imbalance, the latest with their ladders."""
+
+    def ladder(side: str) -> Column:
+        return F.when(F.col("recency") == 1, F.transform(side, lambda level: level.dropFields("order_id"))).alias(side)
+
+    folder = _watched_by_imbalance(spark, data_dir, _leaders(spark, data_dir))
+    history = with_summary(SnapshotStore(spark, f"{folder}/snapshots").history())
+    return history.select(
+        *("symbol", F.col("snapshot_at").alias("window_start"), "recency"),
+        *("best_bid", "best_ask", "spread", "cancel_rate", "num_orders"),
+        suspect_order(F.col("bids"))["price"].alias("suspect_price"),
+        *map(ladder, ("bids", "asks")),
+    )
+
+
+def reanalyse_latest_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each symbol's latest snapshot, from a store of captured and of live red-flagged books, stress-tested again."""
+    folder = _watched_by_imbalance(spark, data_dir)
+    store_captures(spark, tables.BOOK_STATES.path(data_dir), f"{folder}/snapshots")
+    return reanalyse_snapshots(spark, f"{folder}/snapshots", folder, tables.SCENARIOS.path(data_dir))
+
+
 def detect_live_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Like ``detect_depth_stream``, from the raw feed of the subscribed symbols through the collector."""
     playback, model_dir = concurrently(

@@ -34,9 +34,6 @@ PAGE_ITEMS = Setting("spark.tapewatch.pageItems", 10_000)
 # Rows that the busiest task gets on average in one micro-batch, when an archive is played to a job that keeps books.
 PLAYBACK_ROWS = Setting("spark.tapewatch.playbackRows", 1_000_000)
 
-# Buckets of a new keyed table. A batch rewrites only those that hold one of its keys.
-TABLE_BUCKETS = Setting("spark.tapewatch.tableBuckets", 16)
-
 
 def task_count(rows: DataFrame) -> int:
     """Tasks for a stage whose cost is CPU time, which adaptive execution would merge into too few.

@@ -1,19 +1,16 @@
-"""What detection runs leave for others to read: alerts, detections and book snapshots."""
+"""What detection runs leave for others to read: alerts and detections."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapewatch.operators.books import newest
+from tapewatch.functions.numbers import MICROS_PER_DAY, utc_day
 from tapewatch.operators.ranges import numbered
 from tapewatch.sources.storage import Location, checkpoint
-from tapewatch.sources.stores import BatchFolder, VersionedTable
+from tapewatch.sources.stores import BatchFolder
 
 KEPT_DETECTIONS = 1_000
-KEPT_SNAPSHOTS = 100
-
-_MICROS_PER_DAY = 86_400_000_000
 
 
 def publish_alerts(alerts: DataFrame, path: str) -> DataFrame:
@@ -26,21 +23,6 @@ def publish_alerts(alerts: DataFrame, path: str) -> DataFrame:
     return spark.read.schema(alerts.schema).parquet(path)
 
 
-def keep_newest(
-    table: VersionedTable, rows: DataFrame, order: Sequence[str], count: int = 1, batch_id: int | None = None
-) -> None:
-    """Merge rows into a table that holds each symbol's last ``count`` rows in ``order``."""
-
-    def merge(stored: DataFrame | None) -> DataFrame:
-        if stored is None:
-            return newest(rows, ["symbol"], order, count)
-        known = stored.drop("recency")
-        arrived = newest(rows, ["symbol"], order, count).drop("recency")
-        return newest(known.unionByName(arrived).dropDuplicates(["symbol", *order]), ["symbol"], order, count)
-
-    table.upsert(rows, ["symbol"], merge, batch_id)
-
-
 class DetectionLog:
     """Detection records keyed by book and type, partitioned by day so that a time range reads little."""
 
@@ -59,11 +41,12 @@ class DetectionLog:
 
     def append(self, records: DataFrame, batch_id: int) -> None:
         """Add a micro-batch of new records, exactly once."""
-        self._batches.append(records.withColumn("day", _day(F.col("detected_at"))).hint("rebalance", "day"), batch_id)
+        dated = records.withColumn("day", utc_day(F.col("detected_at")))
+        self._batches.append(dated.hint("rebalance", "day"), batch_id)
 
     def upsert(self, records: DataFrame) -> None:
         """Insert or replace records. Only the days that they fall on are rewritten."""
-        merged = records.withColumn("day", _day(F.col("detected_at")))
+        merged = records.withColumn("day", utc_day(F.col("detected_at")))
         if Location(self._spark, self._path).names():
             merged = checkpoint(merged)
             days = [day for day, in merged.select("day").distinct().collect()]
@@ -79,9 +62,9 @@ class DetectionLog:
         """The records from ``since`` to ``until``, both included and both optional."""
         records, time = self._stored(), F.col("detected_at")
         if since is not None:
-            records = records.where((F.col("day") >= _day(since)) & (time >= since))
+            records = records.where((F.col("day") >= utc_day(since)) & (time >= since))
         if until is not None:
-            records = records.where((F.col("day") <= _day(until)) & (time <= until))
+            records = records.where((F.col("day") <= utc_day(until)) & (time <= until))
         return records.drop("day")
 
     def hours_before_newest(self, hours: int) -> Column | None:
@@ -91,7 +74,7 @@ class DetectionLog:
             return None
         last_day = self._stored().where(F.col("day") == max(days).removeprefix("day="))
         newest = last_day.agg(F.unix_micros(F.max("detected_at"))).first()[0]
-        return F.timestamp_micros(F.lit(newest - hours * _MICROS_PER_DAY // 24))
+        return F.timestamp_micros(F.lit(newest - hours * MICROS_PER_DAY // 24))
 
     def lookup(
         self,
@@ -110,7 +93,7 @@ class DetectionLog:
 
     def daily_lookups(self) -> DataFrame:
         """The ``lookup`` of every UTC day that has records, all in one plan, with its midnight as ``since``."""
-        midnight = F.timestamp_micros(F.unix_date("day").cast("long") * _MICROS_PER_DAY)
+        midnight = F.timestamp_micros(F.unix_date("day").cast("long") * MICROS_PER_DAY)
         records = numbered(self._stored(), ["day"], self.SYMBOL_ORDER, "position")
         return records.withColumn("since", midnight).drop("day")
 
@@ -124,8 +107,3 @@ class DetectionLog:
     def _write(self, records: DataFrame, mode: str) -> None:
         writer = records.hint("rebalance", "day").write.mode("overwrite").option("partitionOverwriteMode", mode)
         writer.partitionBy("day").parquet(self._path)
-
-
-def _day(time: Column) -> Column:
-    """The UTC date, whatever the session's time zone."""
-    return F.date_from_unix_date(F.floor(F.unix_micros(time) / _MICROS_PER_DAY).cast("int"))

@@ -2,8 +2,9 @@
 
 import time
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from dataclasses import asdict, dataclass
 from datetime import UTC, datetime
 from functools import partial, reduce
 
@@ -13,6 +14,19 @@ from pyspark.sql import functions as F
 from tapewatch.operators.execution import concurrently
 from tapewatch.sources.storage import Location, replace_csv, replace_json
 
+STAGES_FILE = "stages.json"
+
+
+@dataclass(frozen=True)
+class StageRecord:
+    """The books that a stage received and passed on, how many ``results`` it computed, and in what time."""
+
+    stage: str
+    books_in: int
+    books_out: int
+    results: int
+    seconds: float
+
 
 def new_run_id() -> str:
     return f"{datetime.now(UTC):%Y%m%d_%H%M%S}_{uuid.uuid4().hex[:8]}"
@@ -31,12 +45,12 @@ def write_report(
     artifacts: Mapping[str, DataFrame],
     output_dir: str,
     run_id: str,
-    stage_seconds: Mapping[str, float] | None = None,
+    stages: Sequence[StageRecord] = (),
 ) -> DataFrame:
-    """Write each table in the format that its name ends in, then ``manifest.json``.
+    """Write each table in the format that its name ends in, and any ``stages``, then ``manifest.json``.
 
-    The manifest lists only complete artifacts, also when a write fails, and any ``stage_seconds``. The
-    result has one row per artifact, with the number of ``records`` read back from it.
+    The manifest lists only complete files, also when a write fails. The result has one row per
+    artifact, with the number of ``records`` read back from it.
     """
     if run_id in ("", ".", "..") or "/" in run_id:
         raise ValueError(f"a run id must be a plain folder name, not {run_id!r}")
@@ -45,8 +59,6 @@ def write_report(
 
     def write_manifest() -> None:
         manifest = {"run_id": run_id, "run_dir": run_dir, "files": sorted(complete)}
-        if stage_seconds:
-            manifest["stage_seconds"] = dict(stage_seconds)
         Location(spark, f"{run_dir}/manifest.json").write_json(manifest)
 
     def write(name: str) -> None:
@@ -67,7 +79,18 @@ def write_report(
     # A rerun must not leave the earlier manifest vouching for artifacts that it is rewriting.
     write_manifest()
     try:
+        if stages:
+            records = [{"stage_no": number, **asdict(stage)} for number, stage in enumerate(stages, 1)]
+            Location(spark, f"{run_dir}/{STAGES_FILE}").write_json({"stages": records})
+            complete.append(STAGES_FILE)
         concurrently(spark, *(partial(write, name) for name in artifacts))
     finally:
         write_manifest()
     return reduce(DataFrame.union, map(count, artifacts))
+
+
+def read_stages(spark: SparkSession, output_dir: str, run_id: str) -> DataFrame:
+    """The stage records of a run, with their ``stage_no`` from 1."""
+    record = "stage string, stage_no int, books_in bigint, books_out bigint, results bigint, seconds double"
+    document = spark.read.json(f"{output_dir}/{run_id}/{STAGES_FILE}", f"stages array<struct<{record}>>", multiLine=True)
+    return document.select(F.inline("stages"))

@@ -1,27 +1,23 @@
 """Parquet folders that stay correct when a batch is retried or a job is restarted."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from tapewatch.settings import TABLE_BUCKETS
 from tapewatch.sources.storage import Location, OwnFolder
 
 # A write counts as complete once it has a _SUCCESS file, which some clusters turn off by default.
 MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
-_MANIFEST = "_manifest.json"
+# Batches after which a keyed table writes over the same partition again.
+_SLOTS = 8
 
-# Gives a table's new rows from its stored ones, or from None at first.
-Merge = Callable[[DataFrame | None], DataFrame]
 
-
-def last_complete(spark: SparkSession, parent: str, prefix: str = "", mark: str = "_SUCCESS") -> str | None:
-    """The path of the last folder in ``parent`` whose name starts with ``prefix`` and that has its ``mark``."""
+def last_complete(spark: SparkSession, parent: str, prefix: str) -> str | None:
+    """The path of the last folder in ``parent`` whose name starts with ``prefix`` and that was written to its end."""
     names = sorted((name for name in Location(spark, parent).names() if name.startswith(prefix)), reverse=True)
-    return next((f"{parent}/{name}" for name in names if Location(spark, f"{parent}/{name}/{mark}").exists()), None)
+    return next((f"{parent}/{name}" for name in names if Location(spark, f"{parent}/{name}/_SUCCESS").exists()), None)
 
 
 class BatchFolder:
@@ -52,61 +48,93 @@ class BatchFolder:
                 Location(spark, f"{staged}/{part}/{name}").move_to(target)
 
 
-class VersionedTable:
-    """A keyed table in hash buckets. A merge writes only the buckets that it touches, as a new version.
+class KeyedTable:
+    """The rows that each batch of one stream changed, of which readers take the latest for each ``key``.
 
-    A version is complete once it has its manifest, which says in which version each bucket now lies. Readers
-    see only complete versions. There is one writer at a time.
+    Batches write to a few partitions in turn, so the table does not grow with the age of the stream. Each takes
+    along what is still current in the partition that the next one will write over. No batch changes what it
+    reads, and so a retry, even of one that died while writing, comes to the same rows.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
-        self._spark, self._path = spark, path
-        self._written: dict[str, OwnFolder] = {}
+    def __init__(self, spark: SparkSession, path: str, key: Sequence[str] = ("symbol",), schema: str | None = None):
+        self._spark, self._path, self._key = spark, path, list(key)
+        self._schema = schema and f"{schema}, batch_id bigint"
 
     def read(self) -> DataFrame:
-        manifest = self._manifest()
-        if manifest is None:
+        changes = self._changes(range(_SLOTS))
+        if changes is None:
             raise FileNotFoundError(f"nothing has been stored at {self._path}")
-        return self._read(manifest, manifest["versions"])
-
-    def update(self, merge: Merge, batch_id: int | None = None) -> None:
-        """``upsert`` for a table without a key, all of whose rows may change."""
-        self.upsert(None, (), merge, batch_id)
+        return self._latest(changes).drop("batch_id")
+
+    def before(self, batch_id: int, keys: DataFrame | None = None) -> DataFrame | None:
+        """The rows as a batch finds them, optionally only those of some ``keys``. None before the first batch."""
+        changes = self._changes(range(batch_id + 1, batch_id + _SLOTS))
+        if changes is None:
+            return None
+        return self._latest(changes if keys is None else changes.join(keys, self._key, "left_semi")).drop("batch_id")
+
+    def upsert(self, changed: DataFrame, batch_id: int) -> None:
+        """Replace all rows of each key in ``changed``. Every batch must call this, and with an empty key all are one."""
+        stamp, oldest = F.lit(batch_id).cast("long"), batch_id + 1 - _SLOTS
+        rows = changed.withColumn("batch_id", stamp)
+        self._schema = rows.schema
+        if self._changes([oldest]) is not None:
+            current = self._latest(rows.unionByName(self._changes(range(oldest, batch_id))))
+            rows = current.where(F.col("batch_id").isin(oldest, batch_id)).withColumn("batch_id", stamp)
+        rows.write.mode("overwrite").parquet(self._slot(batch_id))
+
+    def _slot(self, batch_id: int) -> str:
+        return f"{self._path}/slot={batch_id % _SLOTS}"
+
+    def _changes(self, batch_ids: Iterable[int]) -> DataFrame | None:
+        present = {f"{self._path}/{name}" for name in Location(self._spark, self._path).names()}
+        slots = [slot for slot in map(self._slot, batch_ids) if slot in present]
+        return self._spark.read.load(slots, "parquet", self._schema) if slots else None
+
+    def _latest(self, changes: DataFrame) -> DataFrame:
+        age = F.rank().over(Window.partitionBy(*self._key).orderBy(F.desc("batch_id")))
+        return changes.withColumn("_age", age).where("_age = 1").drop("_age")
+
+
+class PartitionedTable:
+    """A plain partitioned Parquet table, of which a writer replaces some partitions by Spark's partition overwrite.
+
+    That deletes a partition just before it moves the new one in. So the new rows are written aside first, and if
+    the writer dies in between, the next one finishes its work. There is one writer at a time.
+    """
 
-    def upsert(self, arrived: DataFrame | None, key: Sequence[str], merge: Merge, batch_id: int | None = None) -> None:
-        """Replace the buckets in which the ``key`` of an ``arrived`` row falls by ``merge`` of their rows.
+    def __init__(self, spark: SparkSession, path: str, schema: str, partition: str, order: Sequence[str] = ()):
+        self._spark, self._path, self._schema, self._partition, self._order = spark, path, schema, partition, order
 
-        A ``batch_id`` that is already stored is skipped.
-        """
-        last = self._manifest()
-        stored_id, versions = (last["batch_id"], last["versions"]) if last else (-1, {})
-        batch_id = stored_id + 1 if batch_id is None else batch_id
-        if batch_id <= stored_id:
-            return
-        buckets = last["buckets"] if last else TABLE_BUCKETS.of(self._spark)
-        bucket, touched = F.pmod(F.hash(*key), F.lit(buckets)) if key else F.lit(0), set(versions)
-        if last and key:
-            touched = {f"bucket={number}" for (number,) in arrived.select(bucket).distinct().collect()}
-            if not touched:
-                return
-        merged = merge(self._read(last, touched & set(versions)) if last else None)
-
-        version = OwnFolder(self._spark, self._path, f"{batch_id:010d}")
-        bucketed = merged.withColumn("bucket", bucket)
-        (bucketed.hint("rebalance", "bucket") if key else bucketed).write.parquet(version.path, partitionBy="bucket")
-        now = {name: holder for name, holder in versions.items() if name not in touched}
-        now |= dict.fromkeys(version.names(), version.name)
-        manifest = {"batch_id": batch_id, "buckets": buckets, "schema": merged.schema.jsonValue(), "versions": now}
-        Location(self._spark, f"{version.path}/{_MANIFEST}").publish_json(manifest)
-        # What the version before this one needs stays, for readers that are still on it.
-        for unused in self._written.keys() - {*now.values(), *versions.values()}:
-            self._written.pop(unused).remove()
-        self._written[version.name] = version
-
-    def _manifest(self) -> dict | None:
-        version = last_complete(self._spark, self._path, mark=_MANIFEST)
-        return version and Location(self._spark, f"{version}/{_MANIFEST}").read_json()
-
-    def _read(self, manifest: dict, buckets: Sequence[str]) -> DataFrame:
-        paths = (f"{self._path}/{manifest['versions'][name]}/{name}" for name in buckets)
-        return self._spark.read.schema(StructType.fromJson(manifest["schema"])).parquet(*paths)
+    def read(self) -> DataFrame:
+        return self._spark.read.schema(self._schema).parquet(self._path)
+
+    def read_for_update(self) -> DataFrame:
+        """``read``, after creating the table or finishing an interrupted replacement."""
+        Location(self._spark, self._path).make_folder()
+        for name in Location(self._spark, f"{self._path}/_pending").names():
+            pending = f"{self._path}/_pending/{name}"
+            ready, done = (Location(self._spark, f"{pending}/{mark}") for mark in ("_ready.json", "_done.json"))
+            if ready.exists() and not done.exists():
+                self._move_in(pending, ready.read_json()["emptied"])
+                done.publish_json({})
+        return self.read()
+
+    def replace(self, rows: DataFrame, partitions: Iterable[str | int]) -> None:
+        """Make ``rows`` the whole content of these ``partitions``. They may be computed from ``read_for_update``."""
+        pending = OwnFolder(self._spark, f"{self._path}/_pending", "rows")
+        self._write(rows.hint("rebalance", self._partition), pending.path)
+        emptied = sorted({f"{self._partition}={value}" for value in partitions} - set(pending.names()))
+        Location(self._spark, f"{pending.path}/_ready.json").publish_json({"emptied": emptied})
+        self._move_in(pending.path, emptied)
+        pending.remove()
+
+    def _move_in(self, pending: str, emptied: Sequence[str]) -> None:
+        rows = self._spark.read.schema(self._schema).parquet(pending)
+        self._write(rows, self._path)
+        for name in emptied:
+            rows.drop(self._partition).limit(0).write.mode("overwrite").parquet(f"{self._path}/{name}")
+
+    def _write(self, rows: DataFrame, path: str) -> None:
+        writer = rows.sortWithinPartitions(self._partition, *self._order).write.mode("overwrite")
+        writer.option("partitionOverwriteMode", "dynamic").parquet(path, partitionBy=self._partition)

@@ -1,12 +1,15 @@
-"""Order books as streaming state.
+"""Order books in event-time windows, as streaming state.
 
 Each symbol's book lives in Spark's state store and is checkpointed together with the source's
-offsets, so a restart finds it as it was. Books keep all their levels and never expire.
+offsets, so a restart finds it as it was. Books keep all their levels and never expire. A symbol's
+share of a batch goes through one task, which suits a few seconds of a live feed. An archive is
+caught up on in batch, and a backlog is played in bounded batches.
 
-No event vanishes: one that cannot be applied is listed in a side table; see ``unapplied_events``.
+No event vanishes: one that cannot be applied is kept whole in a side table; see ``unapplied_events``.
 """
 
 import heapq
+import json
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -23,44 +26,48 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import StructType
 
-from tapewatch.kernels.books import STATE_SCHEMA, LevelBook, OrderBook, State
+from tapewatch.kernels.books import STATE_SCHEMA, LevelBook, State
 from tapewatch.kernels.folding import as_tuples
+from tapewatch.operators.books import newest
 from tapewatch.operators.depth import WINDOW_MS, packed_events, window_start
-from tapewatch.operators.depth_replay import describe_books, two_sided_features
+from tapewatch.operators.depth_replay import describe_books, replay_windows, two_sided_features
 from tapewatch.operators.execution import concurrently
-from tapewatch.operators.order_replay import closing_rows_as_books, encoded_orders
-from tapewatch.operators.replay import PACKED_BOOK, measure_columns, with_quoted_prices
+from tapewatch.operators.replay import PACKED_BOOK, measure_columns
+from tapewatch.sources.storage import stored_table
 from tapewatch.sources.stores import BatchFolder
-from tapewatch.streaming.runtime import Drain, cached, for_each_batch
+from tapewatch.sources.tables import DEPTH_EVENTS
+from tapewatch.streaming.runtime import ARCHIVE_BATCH, Drain, cached, catch_up_once, for_each_batch, open_stream
 
 # Why an event was not applied: it is a copy of one just seen, or its book has moved past it.
 # The state keeps no history, so the second also holds for a copy that comes much later.
 REPEATED, PASSED = "repeated", "passed"
 
-# A book to go on from, as of a ``seq``. One of orders also has the ``totals`` of its counters.
-OPENING_SCHEMA = f"symbol string, seq bigint, {PACKED_BOOK}"
-ORDER_OPENING_SCHEMA = f"{OPENING_SCHEMA}, totals array<bigint>"
+# What an archive hands to the stream after it: events, and books to go on from.
+_HANDOVER_SCHEMA = f"{DEPTH_EVENTS.schema}, opening array<array<bigint>>"
+
+_EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
 _FRAME_ROWS = 10_000
 
 
 class _Unapplied(NamedTuple):
-    seq: int
+    event: str
     reason: str
 
 
 @dataclass(frozen=True)
 class BookStream:
-    """The output of a stateful operator, and how to ``finish`` those of its rows that are results."""
+    """The output of a stateful operator, how to ``finish`` those of its rows that are results, and what went in."""
 
     rows: DataFrame
     finish: Callable[[DataFrame], DataFrame]
+    event_schema: StructType
 
     def start(
         self, handle: Callable[[DataFrame, int], None], output_dir: str, checkpoint_dir: str, drain: Drain
     ) -> StreamingQuery:
         """Call ``handle(results, batch_id)`` for each batch, and list its unapplied events under ``output_dir``."""
-        side_table = BatchFolder(self.rows.sparkSession, _unapplied_path(output_dir))
+        side_table = BatchFolder(self.rows.sparkSession, unapplied_path(output_dir))
 
         def set_aside(events: DataFrame, batch_id: int) -> None:
             if events.count():
@@ -70,20 +77,26 @@ class BookStream:
             with cached(batch) as rows:
                 is_result = F.col("reason").isNull()
                 results = self.finish(rows.where(is_result).drop("unapplied", "reason"))
-                unapplied = rows.where(~is_result).select("symbol", F.col("unapplied").alias("seq"), "reason")
+                whole = F.from_json("unapplied", self.event_schema, _EXACT_TIMES).alias("event")
+                unapplied = rows.where(~is_result).select(whole, "reason").select("event.*", "reason")
                 writes = partial(handle, results, batch_id), partial(set_aside, unapplied, batch_id)
                 concurrently(rows.sparkSession, *writes)
 
         return for_each_batch(self.rows, split, checkpoint_dir, drain)
 
 
-def _unapplied_path(output_dir: str) -> str:
+def unapplied_path(output_dir: str) -> str:
     return f"{output_dir}/_side/unapplied"
 
 
-def unapplied_events(spark: SparkSession, output_dir: str) -> DataFrame:
-    """The ``symbol``, ``seq`` and ``reason`` of each event that the job with this output could not apply."""
-    return spark.read.schema("symbol string, seq bigint, reason string").parquet(_unapplied_path(output_dir))
+def unapplied_events(spark: SparkSession, output_dir: str, schema: str = DEPTH_EVENTS.schema) -> DataFrame:
+    """Each event of this ``schema`` that the job with this output could not apply, whole and with the ``reason``."""
+    return spark.read.schema(f"{schema}, reason string").parquet(unapplied_path(output_dir))
+
+
+def _whole_event(events: DataFrame) -> Column:
+    """The event as one text, which a stateful operator can hand back unread."""
+    return F.to_json(F.struct(*events.columns), _EXACT_TIMES).alias("event")
 
 
 def _per_symbol(
@@ -96,7 +109,7 @@ def _per_symbol(
     timeout: str = GroupStateTimeout.NoTimeout,
 ) -> DataFrame:
     """Call ``advance`` with a symbol's new ``inputs``, sorted; it yields tuples of ``output``, or ``_Unapplied``."""
-    schema = StructType.fromDDL(f"symbol string, unapplied bigint, reason string, {output}")
+    schema = StructType.fromDDL(f"symbol string, unapplied string, reason string, {output}")
     columns, no_result = to_arrow_schema(events.select(*inputs).schema), (None,) * (len(schema) - 3)
 
     def as_table(frame: pd.DataFrame) -> pa.Table:
@@ -118,66 +131,6 @@ def _per_symbol(
     return events.groupBy("symbol").applyInPandasWithState(run, schema, state_schema, "append", timeout)
 
 
-def _apply(book: LevelBook | OrderBook, event: Sequence) -> _Unapplied | None:
-    """Apply an event unless the book has reached it already."""
-    if book.last_seq is not None and event[0] <= book.last_seq:
-        return _Unapplied(event[0], REPEATED if event[0] == book.last_seq else PASSED)
-    book.apply(*event)
-    return None
-
-
-def books_per_event(events: DataFrame, openings: DataFrame | None = None) -> BookStream:
-    """``replay_depth`` on a stream in which each symbol's events first arrive in order of batch.
-
-    Order within a batch is free, and copies may come at any later time. ``openings`` is a stream of
-    ``OPENING_SCHEMA`` that brings, with the first batch, the books to go on from.
-    """
-
-    def advance(arrived: pa.Table, state: GroupState) -> Iterator[tuple]:
-        book = LevelBook(state.getOption or LevelBook.EMPTY)
-        for is_event, seq, is_snapshot, *sides in as_tuples(arrived):
-            if is_event:
-                yield _apply(book, (seq, is_snapshot, *sides)) or (seq, *book.measure())
-            else:
-                book = LevelBook(State(seq, [], *sides))
-        state.update(book.state())
-
-    packed = packed_events(events).select("symbol", *LevelBook.INPUTS, F.lit(True).alias("is_event"))
-    if openings is not None:
-        packed = packed.unionByName(openings.withColumns({"is_snapshot": F.lit(True), "is_event": F.lit(False)}))
-    output = f"seq bigint, {measure_columns(LevelBook)}"
-    books = _per_symbol(packed, ["is_event", *LevelBook.INPUTS], ["is_event", "seq"], advance, output, STATE_SCHEMA)
-    return BookStream(books, describe_books)
-
-
-def order_books_per_batch(events: DataFrame, openings: DataFrame | None = None) -> BookStream:
-    """Match an order stream, arriving as for ``books_per_event``; emit each book that a batch changed.
-
-    ``openings`` is a stream of ``ORDER_OPENING_SCHEMA`` that brings, with the first batch, the books to go on from.
-    """
-    opening = ["seq", "totals", "bids", "asks"]
-
-    def advance(arrived: pa.Table, state: GroupState) -> Iterator[tuple]:
-        book = OrderBook(state.getOption or OrderBook.EMPTY)
-        seq_before = book.last_seq
-        if not arrived["is_event"][0].as_py():
-            book, arrived = OrderBook(next(as_tuples(arrived[:1].select(opening)))), arrived[1:]
-        yield from filter(None, (_apply(book, event) for event in as_tuples(arrived.select(OrderBook.INPUTS))))
-        if book.last_seq != seq_before:
-            saved = book.state()
-            state.update(saved)
-            yield book.last_seq, *book.measure(), saved.bids, saved.asks
-
-    encoded = encoded_orders(events).select("symbol", *OrderBook.INPUTS, F.lit(True).alias("is_event"))
-    if openings is not None:
-        # Nulls would turn the 64-bit integers of these columns into floats.
-        unused = {name: F.lit(0).cast(encoded.schema[name].dataType) for name in (*OrderBook.INPUTS[1:], "is_event")}
-        encoded = encoded.withColumns(dict.fromkeys(opening[1:], F.array())).unionByName(openings.withColumns(unused))
-    output = f"last_seq bigint, {measure_columns(OrderBook)}, {PACKED_BOOK}"
-    books = _per_symbol(encoded, encoded.columns[1:], ["is_event", "seq"], advance, output, STATE_SCHEMA)
-    return BookStream(books, lambda rows: closing_rows_as_books(with_quoted_prices(rows)).drop("outcome", "filled"))
-
-
 class _TimedEvent(NamedTuple):
     window: int
     arrival: int
@@ -187,10 +140,12 @@ class _TimedEvent(NamedTuple):
     asks: list
     spoofing: bool
     is_last: bool
+    event: str
 
 
 _TIMED_EVENT = (
-    f"window bigint, arrival bigint, seq bigint, is_snapshot boolean, {PACKED_BOOK}, spoofing boolean, is_last boolean"
+    f"window bigint, arrival bigint, seq bigint, is_snapshot boolean, {PACKED_BOOK}, "
+    "spoofing boolean, is_last boolean, event string"
 )
 _position = itemgetter(0, 1, 2)
 
@@ -212,7 +167,10 @@ def books_per_window(
 
     def advance(arrived: pa.Table, state: GroupState) -> Iterator[tuple]:
         *saved, waiting, last_closed = state.getOption or (*LevelBook.EMPTY, [], None)
-        book = LevelBook(saved)
+        if len(arrived) and not arrived["is_event"][0].as_py():
+            last_closed, seq, sides = next(as_tuples(arrived[:1].select(["window", "seq", "opening"])))
+            saved, arrived = State(seq, [], *json.loads(sides)), arrived[1:]
+        book, arrived = LevelBook(saved), arrived.select(_TimedEvent._fields)
         latest = max((row[0] for row in (*waiting[-1:], *as_tuples(arrived[-1:]))), default=0)
         clock = max(state.getCurrentWatermarkMs(), latest - lateness_ms)
         in_order = map(_TimedEvent._make, heapq.merge(waiting, as_tuples(arrived), key=_position))
@@ -220,12 +178,12 @@ def books_per_window(
         waiting, has_ended = [], False
         for window, events_and_copies in groupby(in_order, attrgetter("window")):
             if last_closed is not None and window <= last_closed:
-                yield from (_Unapplied(event.seq, PASSED) for event in events_and_copies)
+                yield from (_Unapplied(event.event, PASSED) for event in events_and_copies)
                 continue
             members = []
             for _, copies in groupby(events_and_copies, _position):
                 members.append(next(copies))
-                yield from (_Unapplied(copy.seq, REPEATED) for copy in copies)
+                yield from (_Unapplied(copy.event, REPEATED) for copy in copies)
             if window + WINDOW_MS > clock:
                 waiting += map(tuple, members)
                 continue
@@ -244,8 +202,12 @@ def books_per_window(
     def optional(name: str) -> Column:
         return F.col(name) if name in events.columns else F.lit(None)
 
-    timed = packed_events(events.withWatermark("logged_at", f"{lateness_ms} milliseconds")).withColumns(
+    plain, opening = events.drop("opening"), optional("opening").cast("array<array<bigint>>")
+    marked = events.withColumn("event", _whole_event(plain)).withWatermark("logged_at", f"{lateness_ms} milliseconds")
+    timed = packed_events(marked).withColumns(
         {
+            "is_event": opening.isNull(),
+            "opening": F.to_json(opening),
             "window": F.unix_millis(window_start(F.col("logged_at"))),
             "arrival": F.unix_micros("logged_at") if in_arrival_order else F.lit(0).cast("long"),
             "spoofing": optional("label").eqNullSafe(1),
@@ -255,15 +217,42 @@ def books_per_window(
     # Spark would silently drop the rows behind the watermark. Without a time of their own, none is behind it.
     untimed = F.lit(None).cast("timestamp").alias("logged_at", metadata=timed.schema["logged_at"].metadata)
     windows = _per_symbol(
-        timed.select("symbol", untimed, *_TimedEvent._fields),
-        _TimedEvent._fields,
-        _position(_TimedEvent._fields),
+        timed.select("symbol", untimed, "is_event", "opening", *_TimedEvent._fields),
+        ["is_event", "opening", *_TimedEvent._fields],
+        ["is_event", *_position(_TimedEvent._fields)],
         advance,
         f"window_start bigint, spoofing_events int, {measure_columns(LevelBook)}, {PACKED_BOOK}",
         f"{STATE_SCHEMA}, waiting array<struct<{_TIMED_EVENT}>>, last_closed bigint",
         GroupStateTimeout.EventTimeTimeout,
     )
-    return BookStream(windows, lambda rows: two_sided_features(describe_books(_with_window_times(rows))))
+    return BookStream(windows, lambda rows: two_sided_features(describe_books(_with_window_times(rows))), plain.schema)
+
+
+def after_archive(
+    events: DataFrame, archive_path: str | None, handle: Callable[[DataFrame, int], None], checkpoint_dir: str
+) -> DataFrame:
+    """Have ``handle`` take the windows of an archive in one batch, and return the stream that goes on from there.
+
+    The archive is replayed by all tasks, with a hot symbol split among them, and only once for a checkpoint. Its
+    closing books reach ``books_per_window`` with the first batch. So do the events of its last window, which the
+    stream may still add to.
+    """
+    if not archive_path:
+        return events
+    spark, handover = events.sparkSession, f"{checkpoint_dir}/archive/handover"
+
+    def replay_archive() -> None:
+        archive, time = DEPTH_EVENTS.read(spark, archive_path), F.col("logged_at")
+        is_closed = F.unix_micros(time) < archive.agg(F.unix_micros(window_start(F.max(time)))).first()[0]
+        windows = stored_table(replay_windows(archive.where(is_closed)))
+        handle(two_sided_features(describe_books(windows.drop("seq"))), ARCHIVE_BATCH)
+        closing = newest(windows, ["symbol"], ["window_start"], 1)
+        closing = closing.selectExpr("symbol", "seq", "window_start as logged_at", "array(bids, asks) as opening")
+        rest = archive.where(~is_closed).unionByName(closing, allowMissingColumns=True)
+        BatchFolder(spark, handover).append(rest, ARCHIVE_BATCH)
+
+    catch_up_once(spark, checkpoint_dir, replay_archive)
+    return events.unionByName(open_stream(spark, handover, _HANDOVER_SCHEMA), allowMissingColumns=True)
 
 
 def _with_window_times(rows: DataFrame) -> DataFrame:
@@ -274,26 +263,27 @@ def late_events(events: DataFrame) -> BookStream:
     """Events whose symbol had a higher ``seq`` in an earlier window, on a stream in ``logged_at`` order."""
 
     def advance(arrived: pa.Table, state: GroupState) -> Iterator[tuple]:
-        first_window, first_seq = next(as_tuples(arrived[:1]))
+        first_window, first_seq, _ = next(as_tuples(arrived[:1]))
         current, highest_before, highest, reported = state.getOption or (first_window, None, first_seq, [])
         reported = set(reported)
-        for window, seq in as_tuples(arrived):
+        for window, seq, event in as_tuples(arrived):
             if window > current:
                 current, highest_before, reported = window, highest, set()
             highest = max(highest, seq)
             if window < current:
-                yield _Unapplied(seq, PASSED)
+                yield _Unapplied(event, PASSED)
             elif highest_before is not None and seq < highest_before and seq not in reported:
                 reported.add(seq)
                 yield seq, window, highest_before
         state.update((current, highest_before, highest, sorted(reported)))
 
+    window_ms = F.unix_millis(window_start(F.col("logged_at"))).alias("window")
     late = _per_symbol(
-        events.select("symbol", "seq", F.unix_millis(window_start(F.col("logged_at"))).alias("window")),
-        ["window", "seq"],
+        events.select("symbol", "seq", window_ms, _whole_event(events)),
+        ["window", "seq", "event"],
         ["window", "seq"],
         advance,
         "seq bigint, window_start bigint, last_seq bigint",
         "window bigint, highest_before bigint, highest bigint, reported array<bigint>",
     )
-    return BookStream(late, _with_window_times)
+    return BookStream(late, _with_window_times, events.schema)

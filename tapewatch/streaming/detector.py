@@ -1,11 +1,12 @@
 """The live detector: the cascade on every symbol's book, every five seconds.
 
 Under its ``output_dir`` a detector appends to the Parquet folders ``verdicts`` and ``alerts`` and to a
-``DetectionLog``, which can be read by time. It keeps each symbol's latest red-flagged book in the
-``VersionedTable`` ``flagged_books``, and its newest hundred in ``snapshot_history``. A failed batch is
-retried after a restart, and nothing is written twice.
+``DetectionLog``, which can be read by time. Its red-flagged books go to a ``SnapshotStore``, by default
+``snapshots`` there, which runs over captured books may share. A failed batch is retried after a restart,
+and nothing is written twice.
 """
 
+from collections.abc import Callable
 from contextlib import ExitStack
 from dataclasses import dataclass
 from functools import partial
@@ -17,27 +18,26 @@ from pyspark.sql.streaming import StreamingQuery
 from tapewatch.functions.numbers import PRICE
 from tapewatch.jobs.detection import read_scenarios
 from tapewatch.operators import cascade
-from tapewatch.operators.books import FEATURES, with_suspect
-from tapewatch.operators.depth import WINDOW_MS
+from tapewatch.operators.books import FEATURES
+from tapewatch.operators.depth import WINDOW_KEY, WINDOW_MS
 from tapewatch.operators.depth_replay import levels_as_orders
 from tapewatch.operators.execution import concurrently, lookup_table
 from tapewatch.operators.feed import subscription_list
 from tapewatch.operators.forest import Scorer, SpoofingFilter
 from tapewatch.operators.stress import ScenarioGrid, mean_and_peak_risk
 from tapewatch.operators.wash import ringleaders
-from tapewatch.sources.history import KEPT_SNAPSHOTS, DetectionLog, keep_newest
+from tapewatch.sources.history import DetectionLog
 from tapewatch.sources.replays import REPLAY_START_MS, REPLAY_STEP_MS, replay_entries
+from tapewatch.sources.snapshots import SnapshotStore
 from tapewatch.sources.storage import Location, replace_json
-from tapewatch.sources.stores import BatchFolder, VersionedTable
+from tapewatch.sources.stores import BatchFolder
 from tapewatch.sources.tables import DEPTH_EVENTS, INSTRUMENTS, REPLAY_FILES, TRADES
 from tapewatch.sources.wire import REPLAY_FIELDS, from_wire
-from tapewatch.streaming.books import BookStream, books_per_window
+from tapewatch.streaming.books import BookStream, after_archive, books_per_window
 from tapewatch.streaming.feed import ENTRY_SCHEMA, collect_feed
-from tapewatch.streaming.playback import play_by_time
+from tapewatch.streaming.playback import Playback, play_by_time
 from tapewatch.streaming.runtime import Drain, Source, cached, open_stream
 
-WINDOW_KEY = ["symbol", "window_start"]
-
 _REPLAY_ENTRY_SCHEMA = "file_id bigint, event_no bigint, logged_at timestamp, data string, is_last boolean"
 
 
@@ -49,6 +49,7 @@ class Detector:
     grid: ScenarioGrid
     leaders: DataFrame | None = None
     thresholds: cascade.Thresholds = cascade.STREAM_THRESHOLDS
+    snapshots_dir: str | None = None
 
     @classmethod
     def load(
@@ -58,6 +59,7 @@ class Detector:
         trades_path: str,
         scenarios_path: str | None = None,
         thresholds: cascade.Thresholds = cascade.STREAM_THRESHOLDS,
+        snapshots_dir: str | None = None,
         by_symbol: bool = True,
     ) -> "Detector":
         """Load the saved filter and find the suspect group of each symbol, or of the whole market."""
@@ -67,11 +69,15 @@ class Detector:
             lambda: ScenarioGrid.of(read_scenarios(spark, scenarios_path)),
             lambda: lookup_table(ringleaders(TRADES.read(spark, trades_path), ["symbol"] if by_symbol else [])),
         )
-        return cls(scorer, grid, leaders, thresholds)
+        return cls(scorer, grid, leaders, thresholds, snapshots_dir)
 
     def watch(self, books: BookStream, output_dir: str, checkpoint_dir: str, drain: Drain = False) -> StreamingQuery:
         """Start assessing a stream from ``books_per_window``."""
-        findings = _Findings(books.rows.sparkSession, output_dir)
+        return books.start(self.assessor(books.rows.sparkSession, output_dir), output_dir, checkpoint_dir, drain)
+
+    def assessor(self, spark: SparkSession, output_dir: str) -> Callable[[DataFrame, int], None]:
+        """What is done with each batch of five-second books, be it from a stream or from an archive."""
+        findings = _Findings(spark, output_dir, self.snapshots_dir or f"{output_dir}/snapshots")
 
         def assess(batch: DataFrame, batch_id: int) -> None:
             with cached(self.scorer(batch)) as scored:
@@ -80,17 +86,15 @@ class Detector:
                 with cached(cascade.verdicts(scored, WINDOW_KEY, risks, self.leaders, self.thresholds)) as assessed:
                     findings.publish(assessed, batch_id)
 
-        return books.start(assess, output_dir, checkpoint_dir, drain)
+        return assess
 
 
 class _Findings:
     """The tables that a detector writes."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, snapshots_dir: str):
         self._verdicts, self._alerts = BatchFolder(spark, f"{folder}/verdicts"), BatchFolder(spark, f"{folder}/alerts")
-        self._log = DetectionLog(spark, folder)
-        self._latest = VersionedTable(spark, f"{folder}/flagged_books")
-        self._history = VersionedTable(spark, f"{folder}/snapshot_history")
+        self._log, self._snapshots = DetectionLog(spark, folder), SnapshotStore(spark, snapshots_dir)
 
     def publish(self, assessed: DataFrame, batch_id: int) -> None:
         verdicts = assessed.select(*WINDOW_KEY, "spoofing_events", *FEATURES, *cascade.VERDICT)
@@ -100,14 +104,13 @@ class _Findings:
         alerts = alerts.withColumn("prob_spoofing", F.round("prob_spoofing", 4))
         # A streamed book has no id of its own.
         book = F.xxhash64(*WINDOW_KEY).alias("book_id"), "symbol", F.col("window_start").alias("detected_at")
-        flagged = with_suspect(levels_as_orders(assessed.where(F.col("severity").isNotNull())))
+        flagged = levels_as_orders(assessed.where(F.col("severity").isNotNull()))
         concurrently(
             assessed.sparkSession,
             lambda: self._verdicts.append(verdicts.hint("rebalance"), batch_id),
             lambda: self._alerts.append(alerts.hint("rebalance"), batch_id),
             lambda: self._log.append(cascade.detections(assessed, book, flagged_only=True), batch_id),
-            lambda: keep_newest(self._latest, flagged, ["window_start"], 1, batch_id),
-            lambda: keep_newest(self._history, flagged, ["window_start"], KEPT_SNAPSHOTS, batch_id),
+            lambda: self._snapshots.add_live(flagged),
         )
 
 
@@ -121,11 +124,17 @@ def watch_depth(
     scenarios_path: str | None = None,
     thresholds: cascade.Thresholds = cascade.STREAM_THRESHOLDS,
     drain: Drain = False,
+    snapshots_dir: str | None = None,
+    archive_path: str | None = None,
 ) -> StreamingQuery:
-    """Run the detector on a stream of depth events."""
-    detector = Detector.load(spark, model_dir, trades_path, scenarios_path, thresholds)
-    books = books_per_window(open_stream(spark, source, DEPTH_EVENTS.schema))
-    return detector.watch(books, output_dir, checkpoint_dir, drain)
+    """Run the detector on a stream of depth events.
+
+    With ``archive_path`` it first catches up on that table in batch. Name the same archive on a restart.
+    """
+    detector = Detector.load(spark, model_dir, trades_path, scenarios_path, thresholds, snapshots_dir)
+    assess = detector.assessor(spark, output_dir)
+    events = after_archive(open_stream(spark, source, DEPTH_EVENTS.schema), archive_path, assess, checkpoint_dir)
+    return books_per_window(events).start(assess, output_dir, checkpoint_dir, drain)
 
 
 def watch_feed(
@@ -140,6 +149,7 @@ def watch_feed(
     thresholds: cascade.Thresholds = cascade.STREAM_THRESHOLDS,
     symbol_limit: int | None = None,
     drain: Drain = False,
+    snapshots_dir: str | None = None,
 ) -> None:
     """Run the collector and the detector on a raw feed, until it is drained or one of them stops.
 
@@ -148,20 +158,26 @@ def watch_feed(
     """
     detector, symbols = concurrently(
         spark,
-        lambda: Detector.load(spark, model_dir, trades_path, scenarios_path, thresholds),
+        lambda: Detector.load(spark, model_dir, trades_path, scenarios_path, thresholds, snapshots_dir),
         lambda: lookup_table(subscription_list(INSTRUMENTS.read(spark, instruments_path), symbol_limit)),
     )
     handed_over = f"{output_dir}/feed/events"
     Location(spark, handed_over).make_folder()
-    events = from_wire(open_stream(spark, handed_over, ENTRY_SCHEMA))
-    events = events.withColumnsRenamed({"received_at": "logged_at", "message_id": "seq"})
-    books = books_per_window(events, in_arrival_order=True)
-
     collect = partial(collect_feed, spark, source, f"{output_dir}/feed", f"{checkpoint_dir}/collector", symbols=symbols)
-    watch = partial(detector.watch, books, output_dir, f"{checkpoint_dir}/detector")
+
+    def watch(entries: Source = handed_over, drain: Drain = False) -> StreamingQuery:
+        events = from_wire(open_stream(spark, entries, ENTRY_SCHEMA))
+        events = events.withColumnsRenamed({"received_at": "logged_at", "message_id": "seq"})
+        books = books_per_window(events, in_arrival_order=True)
+        return detector.watch(books, output_dir, f"{checkpoint_dir}/detector", drain)
+
     if drain:
-        for _ in [None] if drain is True else drain:
-            collect(drain=True).awaitTermination()
+        collect(drain=drain).awaitTermination()
+        if isinstance(drain, Playback):
+            collected = spark.read.schema(ENTRY_SCHEMA).parquet(handed_over)
+            played = play_by_time(collected, "symbol", "received_at", "message_id", f"{checkpoint_dir}/collected")
+            watch(played.source, played)
+        else:
             watch(drain=True).awaitTermination()
         return
     with ExitStack() as running:

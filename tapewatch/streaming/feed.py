@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tapewatch.operators.execution import concurrently
 from tapewatch.operators.feed import feed_totals, is_depth_message, normalize_messages
-from tapewatch.sources.stores import BatchFolder, VersionedTable
+from tapewatch.sources.stores import BatchFolder, KeyedTable
 from tapewatch.sources.tables import FEED_MESSAGES
 from tapewatch.sources.wire import to_wire
 from tapewatch.streaming.runtime import Drain, Source, cached, for_each_batch, open_stream
@@ -58,12 +58,12 @@ def collect_feed(
 def track_feed_totals(
     spark: SparkSession, source: Source, table_dir: str, checkpoint_dir: str, drain: Drain = False
 ) -> StreamingQuery:
-    """Keep a feed's running ``feed_totals`` in a one-row ``VersionedTable``."""
-    table = VersionedTable(spark, table_dir)
+    """Keep a feed's running ``feed_totals`` in a ``KeyedTable`` of one row and no key."""
+    table = KeyedTable(spark, table_dir, [])
     totals = feed_totals(open_stream(spark, source, FEED_MESSAGES.schema).where(F.col("message_id").isNotNull()))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         with cached(batch) as current:
-            table.update(lambda _: current, batch_id)
+            table.upsert(current, batch_id)
 
     return for_each_batch(totals, publish, checkpoint_dir, drain, "complete")

@@ -1,102 +1,84 @@
-"""Plays recorded data to the streaming jobs, for backtests and for catching up on an archive.
+"""Plays recorded data to the streaming jobs, for backtests and for working through a backlog.
 
-Order comes from the data alone. The rows are sorted into batches, and a batch reaches the folder that the
-job reads only once the job has finished the one before. File times and listing order play no part.
+Order comes from the data alone. The rows are sorted once, and one running query then reads them a bounded number
+at a time; see ``sources.sorted_source``. How they were stored, and file times, play no part.
+
+Playing into the same folder again resumes the same playback, so a stopped job can simply be rerun.
 """
 
-import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from math import ceil
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tapewatch.operators.execution import lookup_table
 from tapewatch.settings import PLAYBACK_ROWS, task_count
-from tapewatch.sources.storage import Location, OwnFolder, session_settings
+from tapewatch.sources.sorted_source import SortedTableSource
+from tapewatch.sources.storage import Location, OwnFolder
 from tapewatch.sources.stores import MARK_SUCCESS, last_complete
-from tapewatch.streaming.runtime import StreamSource
 
 _MIN_FILE_ROWS = 5_000
 
-# Windows that fall due between two batches can wait for the second.
-_NO_IDLE_BATCHES = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
-
 
 @dataclass(frozen=True)
 class Playback:
-    """Batches that wait for a job. Give the job ``source`` to read, and the playback itself as ``drain``."""
-
-    spark: SparkSession
-    waiting: str
-    source: StreamSource
+    """Rows that wait for a job. Give the job ``source`` to read, and the playback itself as ``drain``."""
 
-    def __iter__(self) -> Iterator[None]:
-        """Release one batch a step. There is always a last step, in which a resumed job can finish."""
-        names = sorted(Location(self.spark, self.waiting).names(), key=lambda name: (len(name), name))
-        for name in names:
-            target = Location(self.spark, f"{self.source.path}/{uuid.uuid4().hex}")
-            Location(self.spark, f"{self.waiting}/{name}").move_to(target)
-            if name != names[-1]:
-                with session_settings(self.spark, _NO_IDLE_BATCHES):
-                    yield
-        yield
+    source: DataFrame
 
 
-def play(rows: DataFrame, folder: str, batches: int = 3) -> Playback:
-    """Deal rows out to batches without a shuffle, for the jobs that take their input in any order.
-
-    Playing into the same folder again resumes the same playback, so a stopped job can simply be rerun.
-    """
-    return _stored(rows.withColumn("batch", F.pmod(F.monotonically_increasing_id(), F.lit(batches))), folder)
+def play(rows: DataFrame, folder: str) -> Playback:
+    """Play rows as they lie, without a shuffle, to the jobs that take their input in any order."""
+    return _stored(rows, folder, _batch_rows(rows, rows.count(), 0, fewest_batches=3))
 
 
 def play_by_time(rows: DataFrame, book: str, time: str, tie: str, folder: str) -> Playback:
-    """``play`` in order of ``time``, with a bounded share of each ``book`` a batch, and let the last windows close.
+    """``play`` in order of ``time``, in batches sized by the busiest ``book``, and let the last windows close.
 
     They are closed by a heartbeat: a row that holds nothing but a time, which jobs read as a
     clock and not as data.
     """
     books = rows.groupBy(book).agg(F.count("*").alias("rows"), F.unix_micros(F.max(time)).alias("last"))
-    total, busiest, last = books.agg(F.sum("rows"), F.max("rows"), F.max("last")).first()
+    total, busiest, last = (value or 0 for value in books.agg(F.sum("rows"), F.max("rows"), F.max("last")).first())
     if total:
         closing = F.timestamp_micros(F.lit(last)) + F.expr("interval 1 minute")
         heartbeat = rows.sparkSession.range(0, 1, numPartitions=1).select(closing.alias(time))
         rows = rows.unionByName(heartbeat, allowMissingColumns=True)
-    return _in_order(rows, [time, tie], folder, total or 0, busiest or 0, fewest_batches=2)
+    batch_rows = _batch_rows(rows, total + 1, busiest, fewest_batches=2)
+    return _stored(_sorted(rows, [time, tie], total, batch_rows), folder, batch_rows)
 
 
-def play_by_sequence(events: DataFrame, folder: str) -> Playback:
-    """``play`` each symbol's events in order of ``seq``, side by side and with a bounded share of each a batch."""
+def play_by_sequence(events: DataFrame, folder: str, batch_rows: int | None = None) -> Playback:
+    """``play`` each symbol's events in order of ``seq``, side by side, and no more than ``batch_rows`` at a time."""
     seq = F.col("seq").cast("double")
     extent = F.min(seq).alias("_first"), F.max(seq).alias("_last"), F.count("*").alias("_rows")
     spans = lookup_table(events.groupBy("symbol").agg(*extent))
-    total, busiest = spans.agg(F.sum("_rows"), F.max("_rows")).first()
+    total, busiest = (value or 0 for value in spans.agg(F.sum("_rows"), F.max("_rows")).first())
+    batch_rows = batch_rows or _batch_rows(events, total, busiest, fewest_batches=3)
     progress = (seq - F.col("_first")) / (F.col("_last") - F.col("_first") + 1)
-    placed = events.join(spans, "symbol").select(*events.columns, progress.alias("progress"))
-    return _in_order(placed, ["progress", "seq"], folder, total or 0, busiest or 0, fewest_batches=3)
+    placed = events.join(spans, "symbol").select(*events.columns, progress.alias("_progress"))
+    return _stored(_sorted(placed, ["_progress", "seq"], total, batch_rows).drop("_progress"), folder, batch_rows)
 
 
-def _in_order(
-    rows: DataFrame, order: Sequence[str], folder: str, total: int, busiest: int, fewest_batches: int
-) -> Playback:
+def _batch_rows(rows: DataFrame, total: int, busiest: int, fewest_batches: int) -> int:
     """A batch is as large as the cluster can take: it is limited by the rows of its busiest task."""
-    tasks = task_count(rows)
-    batches = max(fewest_batches, ceil(max(busiest, total / tasks) / PLAYBACK_ROWS.of(rows.sparkSession)))
-    files_per_batch = max(1, min(tasks, total // batches // _MIN_FILE_ROWS))
-    ranges = rows.repartitionByRange(batches * files_per_batch, *order)
-    return _stored(ranges.withColumn("batch", F.floor(F.spark_partition_id() / files_per_batch)), folder)
-
-
-def _stored(batched: DataFrame, folder: str) -> Playback:
-    spark = batched.sparkSession
-    waiting = last_complete(spark, folder, "waiting")
-    if waiting is None:
-        waiting = OwnFolder(spark, folder, "waiting").path
-        batched.write.options(**MARK_SUCCESS).parquet(waiting, partitionBy="batch")
-        if not Location(spark, waiting).names():
-            # An empty table is one empty batch, so that the job still creates its outputs.
-            batched.drop("batch").limit(0).write.parquet(f"{waiting}/batch=0")
-    Location(spark, f"{folder}/released").make_folder()
-    return Playback(spark, waiting, StreamSource(f"{folder}/released", options={"recursiveFileLookup": "true"}))
+    batches = ceil(max(busiest, total / task_count(rows)) / PLAYBACK_ROWS.of(rows.sparkSession))
+    return max(1, ceil(total / max(batches, fewest_batches)))
+
+
+def _sorted(rows: DataFrame, order: Sequence[str], total: int, batch_rows: int) -> DataFrame:
+    """Sort into so many files that every task has one of each batch to read."""
+    file_rows = max(_MIN_FILE_ROWS, batch_rows // task_count(rows))
+    return rows.repartitionByRange(max(1, total // file_rows), *order).sortWithinPartitions(*order)
+
+
+def _stored(rows: DataFrame, folder: str, batch_rows: int) -> Playback:
+    spark = rows.sparkSession
+    table = last_complete(spark, folder, "rows")
+    if table is None:
+        rows.write.options(**MARK_SUCCESS).parquet(table := OwnFolder(spark, folder, "rows").path)
+    spark.dataSource.register(SortedTableSource)
+    path, schema = Location(spark, table).qualified, rows.schema.toNullable()
+    return Playback(spark.readStream.load(path, SortedTableSource.name(), schema, batchRows=batch_rows))

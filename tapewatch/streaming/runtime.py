@@ -1,7 +1,7 @@
 """How streaming jobs read their input and when they run."""
 
 import re
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 
@@ -9,9 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tapewatch.sources.storage import Location
+from tapewatch.streaming.playback import Playback
 
 TRIGGER_INTERVAL = "5 seconds"
 
+# The rows of an archive come before those of batch 0.
+ARCHIVE_BATCH = -1
+
 # By default a file stream ignores a file that is dated a week before the newest one.
 _ANY_FILE_TIME = {"maxFileAge": "36500d"}
 _ADAPTIVE = "spark.sql.adaptive.enabled"
@@ -29,8 +33,8 @@ class StreamSource:
 # A folder of Parquet files, another file source, or a stream opened with any connector.
 Source = str | StreamSource | DataFrame
 
-# Whether a job stops after the input that is there now. A ``playback.Playback`` drains it at each of its steps.
-Drain = bool | Iterable[None]
+# Whether a job stops after the input that is there now. Given a playback, it returns once that has ended.
+Drain = bool | Playback
 
 
 def open_stream(spark: SparkSession, source: Source, schema: str) -> DataFrame:
@@ -65,12 +69,25 @@ def cached(batch: DataFrame) -> Iterator[DataFrame]:
         batch.unpersist()
 
 
+def catch_up_once(spark: SparkSession, checkpoint_dir: str, run: Callable[[], None]) -> None:
+    """``run`` the batch work that comes before a stream, unless it has been completed for this checkpoint."""
+    done = Location(spark, f"{checkpoint_dir}/archive/caught_up.json")
+    if done.exists():
+        return
+    if Location(spark, f"{checkpoint_dir}/offsets").names():
+        raise ValueError(f"the stream of {checkpoint_dir} has begun, so no archive can come before it")
+    run()
+    done.publish_json({})
+
+
 def _start(writer: DataStreamWriter, drain: Drain) -> StreamingQuery:
     if isinstance(drain, bool):
         return writer.trigger(**{"availableNow": True} if drain else {"processingTime": TRIGGER_INTERVAL}).start()
-    for _ in drain:
-        query = writer.trigger(availableNow=True).start()
-        query.awaitTermination()
+    query = writer.start()
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
     return query
 
 

@@ -1,8 +1,8 @@
 """Streaming jobs that keep a table up to date. Each resumes from its checkpoint after a stop.
 
 Jobs named ``record_*`` append to a Parquet folder. Those named ``track_*`` maintain a
-``VersionedTable``, in which a replayed batch changes nothing. Jobs that need their events in
-order list those that they could not apply; see ``books.unapplied_events``.
+``KeyedTable``, in which a replayed batch changes nothing. Jobs that need their events in
+order keep those that they could not apply; see ``books.unapplied_events``.
 """
 
 from collections.abc import Callable
@@ -11,54 +11,38 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tapewatch.kernels.books import LevelBook
+from tapewatch.kernels.books import LevelBook, OrderBook
 from tapewatch.operators import wash
-from tapewatch.operators.books import CAPTURE_ORDER, captured_books, newest, stored_snapshots, with_risk_score
+from tapewatch.operators.books import CAPTURE_ORDER, captured_books, stored_snapshots, with_risk_score
+from tapewatch.operators.depth import EVENT_KEY
 from tapewatch.operators.depth_replay import describe_books
-from tapewatch.operators.execution import concurrently
+from tapewatch.operators.execution import concurrently, lookup_table
 from tapewatch.operators.ladders import merge_published_levels
-from tapewatch.operators.order_replay import replay_orders
-from tapewatch.operators.replay import replay
-from tapewatch.sources.history import keep_newest
-from tapewatch.sources.storage import Location, checkpoint
-from tapewatch.sources.stores import BatchFolder, VersionedTable
-from tapewatch.sources.tables import BOOK_STATES, DEPTH_EVENTS, ORDER_EVENTS, TRADES
-from tapewatch.streaming.books import (
-    OPENING_SCHEMA,
-    ORDER_OPENING_SCHEMA,
-    BookStream,
-    books_per_event,
-    books_per_window,
-    late_events,
-    order_books_per_batch,
-)
-from tapewatch.streaming.runtime import Drain, Source, for_each_batch, open_stream
-
-# The rows of an archive come before those of batch 0.
-_ARCHIVE_BATCH = -1
-
-
-def _record(stream: BookStream, table_dir: str, checkpoint_dir: str, drain: Drain) -> StreamingQuery:
-    table = BatchFolder(stream.rows.sparkSession, table_dir)
-
-    def append(rows: DataFrame, batch_id: int) -> None:
-        table.append(rows.drop("bids", "asks"), batch_id)
-
-    return stream.start(append, table_dir, checkpoint_dir, drain)
-
-
-def _catch_up(
-    spark: SparkSession, archive_path: str | None, run: Callable[[], DataFrame], schema: str, checkpoint_dir: str
-) -> DataFrame | None:
-    """``run`` an archive's batch replay, once for a checkpoint. Returns its closing books as a stream."""
-    if not archive_path:
-        return None
-    folder = f"{checkpoint_dir}/archive"
-    openings, done = BatchFolder(spark, f"{folder}/openings"), Location(spark, f"{folder}/caught_up.json")
-    if not done.exists():
-        openings.append(run(), _ARCHIVE_BATCH)
-        done.publish_json({"archive_path": archive_path})
-    return open_stream(spark, f"{folder}/openings", schema)
+from tapewatch.operators.order_replay import closing_rows_as_books, encoded_orders
+from tapewatch.operators.replay import with_quoted_prices
+from tapewatch.sources.storage import checkpoint
+from tapewatch.sources.stores import BatchFolder, KeyedTable
+from tapewatch.sources.tables import BOOK_STATES, DEPTH_EVENTS, ORDER_EVENTS, TRADES, Table
+from tapewatch.streaming.books import after_archive, books_per_window, late_events
+from tapewatch.streaming.playback import play_by_sequence
+from tapewatch.streaming.runtime import ARCHIVE_BATCH, Drain, Source, cached, catch_up_once, for_each_batch, open_stream
+from tapewatch.streaming.sequenced import InSequence
+
+# What ``drain_backlog`` records of a book.
+PROGRESS_MEASURES = ("best_bid", "best_ask", "bid_total", "ask_total")
+
+
+def _appender(spark: SparkSession, table_dir: str) -> Callable[[DataFrame, int], None]:
+    table = BatchFolder(spark, table_dir)
+    return lambda rows, batch_id: table.append(rows.drop("bids", "asks"), batch_id)
+
+
+def _follow(
+    spark: SparkSession, apply: InSequence, table: Table, source: Source, archive_path: str | None, drain: Drain
+) -> StreamingQuery:
+    if archive_path:
+        catch_up_once(spark, apply.checkpoint_dir, lambda: apply(table.read(spark, archive_path), ARCHIVE_BATCH))
+    return for_each_batch(open_stream(spark, source, table.schema), apply, apply.checkpoint_dir, drain)
 
 
 def record_event_books(
@@ -71,26 +55,57 @@ def record_event_books(
 ) -> StreamingQuery:
     """Append the measures of each symbol's book after every depth event.
 
-    With ``archive_path`` the job first catches up on that table in batch, where a hot symbol is split over
-    many tasks, and the stream goes on from the books that it leaves. Name the same archive on a restart.
+    With ``archive_path`` the job first applies that table, and the stream goes on from the books that it leaves.
     """
+    append = _appender(spark, table_dir)
 
-    def record_archive() -> DataFrame:
-        replayed = checkpoint(replay(DEPTH_EVENTS.read(spark, archive_path), ["symbol"], ["seq"], LevelBook))
-        BatchFolder(spark, table_dir).append(describe_books(replayed).drop("bids", "asks"), _ARCHIVE_BATCH)
-        return replayed.where("bids is not null").select("symbol", "seq", "bids", "asks")
+    def publish(replayed: DataFrame, batch_id: int) -> None:
+        append(describe_books(replayed), batch_id)
 
-    openings = _catch_up(spark, archive_path, record_archive, OPENING_SCHEMA, checkpoint_dir)
-    books = books_per_event(open_stream(spark, source, DEPTH_EVENTS.schema), openings)
-    return _record(books, table_dir, checkpoint_dir, drain)
+    apply = InSequence(LevelBook, publish, table_dir, checkpoint_dir)
+    return _follow(spark, apply, DEPTH_EVENTS, source, archive_path, drain)
+
+
+def drain_backlog(
+    spark: SparkSession, backlog_path: str, table_dir: str, checkpoint_dir: str, max_events: int
+) -> StreamingQuery:
+    """Apply stored depth events, which may lie in any order, in one query of batches of ``max_events`` at most.
+
+    Repeated events count once. For each symbol that a batch advances, a row is appended with the ``batch_no``, the
+    number of ``events``, and the quotes and totals at their ``last_seq``. A rerun goes on from the position reached
+    in the backlog as it was first read, also with another ``max_events``.
+    """
+    if max_events < 1:
+        raise ValueError("a batch must be allowed at least one event")
+    table = BatchFolder(spark, table_dir)
+
+    def publish(replayed: DataFrame, batch_id: int) -> None:
+        closing = (F.max_by(name, "seq").alias(name) for name in PROGRESS_MEASURES)
+        by_symbol = replayed.groupBy("symbol", F.lit(batch_id).cast("long").alias("batch_no"))
+        progress = by_symbol.agg(F.count("*").alias("events"), F.max("seq").alias("last_seq"), *closing)
+        table.append(with_quoted_prices(progress), batch_id)
+
+    events = DEPTH_EVENTS.read(spark, backlog_path).dropDuplicates(EVENT_KEY)
+    playback = play_by_sequence(events, f"{checkpoint_dir}/backlog", max_events)
+    apply = InSequence(LevelBook, publish, table_dir, checkpoint_dir)
+    return for_each_batch(playback.source, apply, checkpoint_dir, playback)
 
 
 def record_window_books(
-    spark: SparkSession, source: Source, table_dir: str, checkpoint_dir: str, drain: Drain = False
+    spark: SparkSession,
+    source: Source,
+    table_dir: str,
+    checkpoint_dir: str,
+    drain: Drain = False,
+    archive_path: str | None = None,
 ) -> StreamingQuery:
-    """Append the measures and features of each symbol's book every five seconds."""
-    books = books_per_window(open_stream(spark, source, DEPTH_EVENTS.schema), with_levels=False)
-    return _record(books, table_dir, checkpoint_dir, drain)
+    """Append the measures and features of each symbol's book every five seconds.
+
+    With ``archive_path`` the job first catches up on that table in batch. Name the same archive on a restart.
+    """
+    append = _appender(spark, table_dir)
+    events = after_archive(open_stream(spark, source, DEPTH_EVENTS.schema), archive_path, append, checkpoint_dir)
+    return books_per_window(events, with_levels=False).start(append, table_dir, checkpoint_dir, drain)
 
 
 def record_late_events(
@@ -98,17 +113,19 @@ def record_late_events(
 ) -> StreamingQuery:
     """Append the depth events that came too late to be applied in sequence."""
     late = late_events(open_stream(spark, source, DEPTH_EVENTS.schema))
-    return _record(late, table_dir, checkpoint_dir, drain)
+    return late.start(_appender(spark, table_dir), table_dir, checkpoint_dir, drain)
 
 
 def track_published_levels(
     spark: SparkSession, source: Source, table_dir: str, checkpoint_dir: str, drain: Drain = False
 ) -> StreamingQuery:
     """Merge depth events, in any order, into a level table; read it with ``published_levels``."""
-    table = VersionedTable(spark, table_dir)
+    table = KeyedTable(spark, table_dir)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        table.upsert(batch, ["symbol"], lambda stored: merge_published_levels(stored, batch), batch_id)
+        with cached(batch) as events:
+            stored = table.before(batch_id, lookup_table(events.select("symbol").distinct()))
+            table.upsert(merge_published_levels(stored, events), batch_id)
 
     return for_each_batch(open_stream(spark, source, DEPTH_EVENTS.schema), merge, checkpoint_dir, drain)
 
@@ -116,14 +133,18 @@ def track_published_levels(
 def track_latest_captures(
     spark: SparkSession, source: Source, table_dir: str, checkpoint_dir: str, drain: Drain = False
 ) -> StreamingQuery:
-    """Keep each symbol's latest captured book, with its orders. Captures may come in any order."""
-    table = VersionedTable(spark, table_dir)
+    """Keep each symbol's latest captured book, with its orders. Captures may come in any order.
+
+    Spark's state store decides which one that is, and hands on the symbols that a batch touched.
+    """
+    table, captures = KeyedTable(spark, table_dir), open_stream(spark, source, BOOK_STATES.schema)
+    latest = captures.groupBy("symbol").agg(F.max_by(F.struct(*captures.columns), F.struct(*CAPTURE_ORDER)).alias("row"))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        latest = captured_books(newest(batch, ["symbol"], CAPTURE_ORDER, 1))
-        keep_newest(table, stored_snapshots(latest), CAPTURE_ORDER, batch_id=batch_id)
+        with cached(batch) as changed:
+            table.upsert(stored_snapshots(captured_books(changed.select("row.*"))), batch_id)
 
-    return for_each_batch(open_stream(spark, source, BOOK_STATES.schema), merge, checkpoint_dir, drain)
+    return for_each_batch(latest, merge, checkpoint_dir, drain, "update")
 
 
 def track_order_books(
@@ -136,21 +157,23 @@ def track_order_books(
 ) -> StreamingQuery:
     """Match an order stream and keep each symbol's quotes, counters and risk score.
 
-    ``archive_path`` names an order log to catch up on in batch first, as in ``record_event_books``.
+    ``archive_path`` names an order log to apply first, as in ``record_event_books``.
     """
-    table = VersionedTable(spark, table_dir)
+    table = KeyedTable(spark, table_dir)
+
+    def publish(replayed: DataFrame, batch_id: int) -> None:
+        closing = with_quoted_prices(replayed.where(F.col("bids").isNotNull())).withColumnRenamed("seq", "last_seq")
+        scored = with_risk_score(closing_rows_as_books(closing))
+        table.upsert(scored.drop("outcome", "filled", "bids", "asks"), batch_id)
 
-    def merge(changed: DataFrame, batch_id: int) -> None:
-        keep_newest(table, with_risk_score(changed).drop("bids", "asks"), ["last_seq"], batch_id=batch_id)
+    apply = InSequence(OrderBook, publish, table_dir, checkpoint_dir, encoded_orders)
+    return _follow(spark, apply, ORDER_EVENTS, source, archive_path, drain)
 
-    def match_archive() -> DataFrame:
-        closing = replay_orders(ORDER_EVENTS.read(spark, archive_path), each_event=False)
-        totals = F.array("orders_added", "orders_removed", "traded_lots")
-        return closing.select("symbol", "seq", "bids", "asks", totals.alias("totals"))
 
-    openings = _catch_up(spark, archive_path, match_archive, ORDER_OPENING_SCHEMA, checkpoint_dir)
-    books = order_books_per_batch(open_stream(spark, source, ORDER_EVENTS.schema), openings)
-    return books.start(merge, table_dir, checkpoint_dir, drain)
+def community_tables(spark: SparkSession, output_dir: str) -> tuple[KeyedTable, KeyedTable]:
+    """The edges and the members that ``track_communities`` keeps."""
+    edges = KeyedTable(spark, f"{output_dir}/edges", ["buyer", "seller"])
+    return edges, KeyedTable(spark, f"{output_dir}/members", ["account"])
 
 
 def track_communities(
@@ -160,32 +183,31 @@ def track_communities(
 
     A copy of a trade may come at any time, so ids are remembered for good. They go to the folder
     ``trade_ids`` and not to the state store, which would have to hold them all. A batch reads only
-    the files there whose ids overlap its own.
+    the files there whose ids overlap its own. It searches for circles from its new edges only, and
+    values again only the communities in which it has a trade.
     """
-    edges, members = VersionedTable(spark, f"{output_dir}/edges"), VersionedTable(spark, f"{output_dir}/members")
+    edges, members = community_tables(spark, output_dir)
     ids_dir = f"{output_dir}/trade_ids"
     trade_ids = BatchFolder(spark, ids_dir)
 
-    def grown(known: DataFrame | None) -> DataFrame:
-        shares = wash.member_shares(edges.read(), known=known)
-        named = wash.with_community(shares, wash.summarize_communities(shares))
-        return named.select("account", "community_id", "shapley_value", "is_ringleader")
-
     def merge(batch: DataFrame, batch_id: int) -> None:
         trades = checkpoint(wash.distinct_trades(batch))
         in_reach = F.col("trade_id").between(*trades.agg(F.min("trade_id"), F.max("trade_id")).first())
         seen = spark.read.schema("trade_id bigint, batch_id bigint").parquet(ids_dir)
         fresh = checkpoint(trades.join(seen.where(in_reach & (F.col("batch_id") < batch_id)), "trade_id", "left_anti"))
-        new = fresh.select("buyer", "seller", "volume", F.lit(1).alias("trade_count"))
-
-        def summed(old: DataFrame | None) -> DataFrame:
-            return wash.sum_edges(new if old is None else old.unionByName(new))
-
+        traded = lookup_table(wash.sum_edges(fresh.withColumn("trade_count", F.lit(1))))
+        earlier = edges.before(batch_id, traded)
         concurrently(
             spark,
             lambda: trade_ids.append(fresh.selectExpr("trade_id", f"bigint({batch_id}) as batch_id"), batch_id),
-            lambda: edges.upsert(new, ["buyer", "seller"], summed, batch_id),
+            lambda: edges.upsert(wash.sum_edges(traded.unionByName(earlier)) if earlier else traded, batch_id),
         )
-        members.update(grown, batch_id)
+        if earlier is None:
+            shares = wash.member_shares(edges.read())
+        else:
+            new = traded.join(earlier, ["buyer", "seller"], "left_anti")
+            shares = wash.changed_shares(edges.read(), members.before(batch_id), new, traded)
+        named = wash.with_community(shares, wash.summarize_communities(shares))
+        members.upsert(named.select("account", "community_id", "shapley_value", "is_ringleader"), batch_id)
 
     return for_each_batch(open_stream(spark, source, TRADES.schema), merge, checkpoint_dir, drain)

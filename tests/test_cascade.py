@@ -8,9 +8,10 @@ import pytest
 
 from tapewatch.jobs.detection import detect_books
 from tapewatch.operators import cascade as operators
+from tapewatch.operators.books import stored_snapshots
 from tapewatch.plans import books_sql, cascade, wash_sql
 from tapewatch.sources.history import DetectionLog
-from tapewatch.sources.stores import VersionedTable
+from tapewatch.sources.snapshots import SnapshotStore
 from tapewatch.sources.tables import BOOK_STATES, SCENARIOS, TRADES
 from tests.support import brute_force
 from tests.support.expected import leaders_by_symbol, stressed_books
@@ -115,6 +116,21 @@ def test_report_lists_each_artifact_with_its_records(data):
     }
 
 
+def test_each_stage_counts_the_books_that_it_received_and_passed_on(data):
+    captures = data.table("book_states")
+    verdicts = [verdict_of(data, row, brute_force.Book.captured(row).features()["imbalance"]) for row in captures]
+    gated = [verdict for verdict in verdicts if verdict["status"] != "NORMAL"]
+    flagged = [verdict for verdict in gated if verdict["severity"]]
+    runnable = sum(scenario["market_volume"] is not None for scenario in data.table("scenarios"))
+    symbols = {verdict["symbol"] for verdict in flagged}
+    communities = sum(row["symbol"] in symbols for row in data.sql(wash_sql.SYMBOL_COMMUNITIES))
+    assert sorted(tuple(row.values()) for row in data.run(cascade.cascade_stage_report)) == [
+        ("filter", 1, len(verdicts), len(gated), len(verdicts)),
+        ("stress", 2, len(gated), len(flagged), len(gated) * runnable),
+        ("wash_trading", 3, len(flagged), sum(verdict["severity"] == "CRITICAL" for verdict in flagged), communities),
+    ]
+
+
 def test_the_learned_probability_fixes_the_rest_of_the_verdict(data):
     result = data.run(cascade.detect_captured_books)
     probabilities, expected = {row["book_id"]: row["prob_spoofing"] for row in result}, []
@@ -139,13 +155,15 @@ def test_a_second_run_adds_a_report_but_no_alerts_or_detections(spark, made_up,
     assert {path: path.stat().st_mtime_ns for path in (tmp_path / "runs/first").rglob("*")} == first_files
 
     manifest = json.loads((tmp_path / "runs/second/manifest.json").read_text())
-    assert (manifest["run_id"], len(manifest["files"])) == ("second", 10)
-    assert set(manifest["stage_seconds"]) == {"filter", "stress_test", "trade_graph"}
-    assert min(manifest["stage_seconds"].values()) > 0
+    assert (manifest["run_id"], len(manifest["files"]), manifest["files"][-1]) == ("second", 11, "stages.json")
+    stages = json.loads((tmp_path / "runs/second/stages.json").read_text())["stages"]
+    assert [stage["stage"] for stage in stages] == ["filter", "stress", "wash_trading"]
+    assert min(stage["seconds"] for stage in stages) > 0
     reported = json_records(tmp_path / "runs/second/10_final_result.json")
     assert_same(only(reported, "book_id", "status"), only(verdicts, "book_id", "status"), "book_id")
     latest = made_up.sql(books_sql.LATEST_SNAPSHOTS)
-    cached = rows_of(VersionedTable(spark, f"{tmp_path}/latest_snapshots").read())
+    stored = SnapshotStore(spark, f"{tmp_path}/snapshots").latest().withColumnRenamed("snapshot_at", "captured_at")
+    cached = rows_of(stored_snapshots(stored))
     assert_same(only(cached, *latest[0]), latest, "symbol")
 
 

@@ -7,16 +7,17 @@ from datetime import timedelta
 
 import pytest
 
+from tapewatch.operators.depth_replay import BOOK_MEASURES
 from tapewatch.operators.forest import score_by_imbalance
 from tapewatch.operators.ladders import published_levels
 from tapewatch.operators.stress import ScenarioGrid
 from tapewatch.operators.wash import ringleaders
 from tapewatch.plans import books_sql, depth_sql, feed_sql, streams, wash_sql
-from tapewatch.plans.depth import BOOK_MEASURES
 from tapewatch.sources import tables
-from tapewatch.sources.history import KEPT_SNAPSHOTS, DetectionLog
+from tapewatch.sources.history import DetectionLog
+from tapewatch.sources.snapshots import KEPT_SNAPSHOTS, SnapshotStore
 from tapewatch.sources.storage import checkpoint
-from tapewatch.sources.stores import VersionedTable
+from tapewatch.sources.stores import KeyedTable
 from tapewatch.sources.wire import from_wire
 from tapewatch.streaming import feed, trackers
 from tapewatch.streaming.books import books_per_window
@@ -92,26 +93,27 @@ def test_late_events(spark, made_up, interrupted):
 
 def test_published_levels_in_any_order(spark, made_up, interrupted):
     output = interrupted(trackers.track_published_levels, tables.DEPTH_EVENTS, *halves(made_up.table("depth_events")))
-    levels = published_levels(VersionedTable(spark, output).read())
+    levels = published_levels(KeyedTable(spark, output).read())
     assert_holds(levels, made_up.sql(depth_sql.PUBLISHED_LEVELS), "symbol", "side", "price")
 
 
 def test_an_older_capture_never_replaces_a_newer_one(spark, made_up, interrupted):
     older, newer = halves(made_up.table("book_states"), "captured_at")
-    cache = VersionedTable(spark, interrupted(trackers.track_latest_captures, tables.BOOK_STATES, newer, older)).read()
+    cache = KeyedTable(spark, interrupted(trackers.track_latest_captures, tables.BOOK_STATES, newer, older)).read()
     assert_holds(cache, made_up.sql(books_sql.LATEST_SNAPSHOTS), "symbol")
     assert all(len(row["bids"]) + len(row["asks"]) == row["num_orders"] for row in rows_of(cache))
 
 
 def test_order_books(spark, made_up, interrupted):
     output = interrupted(trackers.track_order_books, tables.ORDER_EVENTS, *in_sequence(made_up.table("order_events")))
-    assert_holds(VersionedTable(spark, output).read(), expected.closing_order_measures(made_up), "symbol")
+    assert_holds(KeyedTable(spark, output).read(), expected.closing_order_measures(made_up), "symbol")
 
 
 def test_trade_graph_and_communities(spark, made_up, interrupted):
     output = interrupted(trackers.track_communities, tables.TRADES, *halves(made_up.table("trades")))
-    assert_holds(VersionedTable(spark, f"{output}/edges").read(), made_up.sql(wash_sql.TRADE_EDGES), "buyer", "seller")
-    assert_holds(VersionedTable(spark, f"{output}/members").read(), made_up.sql(wash_sql.MEMBER_SHARES), "account")
+    edges, members = trackers.community_tables(spark, output)
+    assert_holds(edges.read(), made_up.sql(wash_sql.TRADE_EDGES), "buyer", "seller")
+    assert_holds(members.read(), made_up.sql(wash_sql.MEMBER_SHARES), "account")
 
 
 def test_collector(spark, made_up, interrupted):
@@ -131,7 +133,7 @@ def final_totals(data):
 def test_feed_totals(spark, made_up, interrupted):
     messages = made_up.table("feed_messages")
     output = interrupted(feed.track_feed_totals, tables.FEED_MESSAGES, messages[::2], messages[1::2])
-    assert_holds(VersionedTable(spark, output).read(), final_totals(made_up))
+    assert_holds(KeyedTable(spark, output, []).read(), final_totals(made_up))
 
 
 def test_feed_totals_without_a_stop(data):
@@ -164,9 +166,10 @@ def test_detector(spark, made_up, interrupted):
     assert by_key(logged, "symbol", "detected_at", "detection_type").keys() == stages
     newest_first = sorted(alerts, key=lambda alert: alert["window_start"], reverse=True)
     history = [alert for own in grouped(newest_first, "symbol").values() for alert in own[:KEPT_SNAPSHOTS]]
-    assert_holds(VersionedTable(spark, f"{output}/snapshot_history").read(), only(history, *window), *window)
+    store = SnapshotStore(spark, f"{output}/snapshots")
+    assert_holds(store.history().withColumnRenamed("snapshot_at", window[1]), only(history, *window), *window)
     latest = [max(own, key=lambda alert: alert["window_start"]) for own in grouped(alerts, "symbol").values()]
-    assert_holds(VersionedTable(spark, f"{output}/flagged_books").read(), only(latest, *window, "avg_risk"), "symbol")
+    assert_holds(store.latest().withColumnRenamed("snapshot_at", window[1]), only(latest, *window, "avg_risk"), "symbol")
 
 
 def test_a_live_feed_stops_as_a_whole_and_resumes(spark, made_up, model_dir, tmp_path):
