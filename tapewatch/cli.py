@@ -6,14 +6,15 @@ A job's options are the parameters of its function, and the fields of its settin
 import argparse
 import dataclasses
 import inspect
+import json
 from collections.abc import Callable, Sequence
-from typing import Any, get_args
+from typing import Any, get_args, get_origin
 
 from pyspark.sql.streaming import StreamingQuery
 
-from tapewatch.jobs import datasets, detection, training, wash
+from tapewatch.jobs import archive, backtests, datasets, detection, snapshots, training, wash
 from tapewatch.session import build_session
-from tapewatch.streaming import detector, feed, trackers
+from tapewatch.streaming import detector, feed, reconcile, trackers
 
 JOBS = (
     datasets.import_matrices,
@@ -26,13 +27,22 @@ JOBS = (
     datasets.publish_replays,
     training.train_filter,
     training.train_from_matrices,
+    backtests.backtest_episodes,
+    backtests.tune_thresholds,
+    archive.archive_feed,
     detection.detect_books,
+    snapshots.store_captures,
+    snapshots.fetch_snapshot,
+    snapshots.reanalyse_snapshots,
     wash.report_wash_trading,
     feed.collect_feed,
     feed.track_feed_totals,
     detector.watch_depth,
     detector.watch_feed,
     detector.watch_replays,
+    reconcile.record_live_books,
+    reconcile.reconcile_live_books,
+    trackers.drain_backlog,
     trackers.record_event_books,
     trackers.record_window_books,
     trackers.record_late_events,
@@ -52,6 +62,8 @@ def _parameters(job: Callable) -> list[inspect.Parameter]:
 def _add_option(command: argparse.ArgumentParser, name: str, annotation: Any, default: Any) -> None:
     kind = (get_args(annotation) or [annotation])[0]
     how = {"action": argparse.BooleanOptionalAction} if kind is bool else {"type": kind}
+    if get_origin(annotation) is Sequence:
+        how["nargs"] = "+"
     if default is inspect.Parameter.empty:
         command.add_argument(f"--{name.replace('_', '-')}", required=True, **how)
     else:
@@ -89,3 +101,5 @@ def main(arguments: Sequence[str] | None = None) -> None:
     result = job(build_session(), *map(value, _parameters(job)))
     if isinstance(result, StreamingQuery):
         result.awaitTermination()
+    elif isinstance(result, dict):
+        print(json.dumps(result, indent=2, default=str))

@@ -1,6 +1,7 @@
 """Training the spoofing filter, from feature CSV or all the way from matrix files."""
 
 import time
+import warnings
 from dataclasses import asdict
 from datetime import UTC, datetime
 
@@ -26,6 +27,11 @@ SPARSE_EPISODES = EpisodeSettings(events_per_episode=500, min_events=50)
 # Neighbouring events are nearly equal, so whole files are held out for testing: one in this many.
 HOLD_OUT_EVERY = 5
 
+_REPORT_SCHEMA = (
+    "scope string, train_support bigint, support bigint, precision double, recall double, f1 double, "
+    "tn bigint, fp bigint, fn bigint, tp bigint, accuracy double, roc_auc double, importances array<double>"
+)
+
 
 def train_filter(
     spark: SparkSession,
@@ -35,7 +41,7 @@ def train_filter(
     metrics_path: str,
     settings: ForestSettings = ForestSettings(),
 ) -> DataFrame:
-    """Fit the filter on feature CSV, skipping unusable rows, and save it with its test metrics.
+    """Fit the filter on feature CSV, skipping unusable rows, and save it with a report on its test.
 
     Returns the test rows with their ``prob_spoofing``.
     """
@@ -44,13 +50,29 @@ def train_filter(
         lambda: usable_rows(read_feature_cells(spark, train_csv)),
         lambda: usable_rows(read_feature_cells(spark, test_csv)),
     )
-    return fit_and_save(train, test, model_dir, metrics_path, settings)
+    return fit_and_save(train, test, model_dir, metrics_path, settings, train_csv, test_csv)
+
+
+def _label_counts(normal: int, spoofing: int) -> dict:
+    total = normal + spoofing
+    share = round(100 * spoofing / total, 4) if total else 0.0
+    return {"total": total, "normal": normal, "spoofing": spoofing, "spoofing_percent": share}
 
 
 def fit_and_save(
-    train: DataFrame, test: DataFrame, model_dir: str, metrics_path: str, settings: ForestSettings = ForestSettings()
+    train: DataFrame,
+    test: DataFrame,
+    model_dir: str,
+    metrics_path: str,
+    settings: ForestSettings = ForestSettings(),
+    train_path: str | None = None,
+    test_path: str | None = None,
 ) -> DataFrame:
-    """``train_filter`` for labelled feature rows that are already typed."""
+    """``train_filter`` for labelled feature rows that are already typed, and were read from the two paths.
+
+    The report is one JSON document, which replaces an earlier one; see ``read_training_report``. Test rows that lack
+    a label give a warning, and a report without an area under the curve.
+    """
     spark = train.sparkSession
     training = TrainingSet.of(train)
     started = time.monotonic()
@@ -58,14 +80,19 @@ def fit_and_save(
     seconds = time.monotonic() - started
     scored, _ = concurrently(spark, lambda: checkpoint(fitted.score(test)), lambda: fitted.save(model_dir))
     metrics = evaluate(scored)
+    tested = _label_counts(metrics["normal_support"], metrics["spoofing_support"])
+    if not (tested["normal"] and tested["spoofing"]):
+        warnings.warn(f"the test rows lack a label class, so their metrics say little: {tested}", stacklevel=2)
     Location(spark, metrics_path).write_json(
         {
             "created_at": datetime.now(UTC).isoformat(timespec="seconds"),
+            "train_path": train_path,
+            "test_path": test_path,
             "model_dir": model_dir,
             "feature_columns": FEATURES,
             "settings": asdict(settings),
-            "train": {"normal": training.normal, "spoofing": training.spoofing, "seconds": round(seconds, 2)},
-            "test": {"normal": metrics["tn"] + metrics["fp"], "spoofing": metrics["fn"] + metrics["tp"]},
+            "train": {**_label_counts(training.normal, training.spoofing), "seconds": round(seconds, 2)},
+            "test": tested,
             "metrics": metrics,
             "feature_importances": fitted.importances(),
         }
@@ -73,6 +100,19 @@ def fit_and_save(
     return scored
 
 
+def read_training_report(spark: SparkSession, metrics_path: str) -> DataFrame:
+    """A saved report as one row for each scope: normal, spoofing, macro and weighted."""
+    report = Location(spark, metrics_path).read_json()
+    metrics, train = report["metrics"], report["train"]
+    importances = [report["feature_importances"][name] for name in report["feature_columns"]]
+    rows = [
+        {name.removeprefix(f"{scope}_"): value for name, value in metrics.items()}
+        | {"scope": scope, "train_support": train.get(scope, train["total"]), "importances": importances}
+        for scope in ("normal", "spoofing", "macro", "weighted")
+    ]
+    return spark.createDataFrame(rows, _REPORT_SCHEMA)
+
+
 def train_from_matrices(
     spark: SparkSession,
     lines_path: str,

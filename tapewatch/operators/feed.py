@@ -70,6 +70,7 @@ def normalize_messages(messages: DataFrame) -> DataFrame:
     stream = F.when(F.col("wrapped"), string_member(F.col("_document"), "stream"))
     event = {
         "symbol": F.lower(F.trim(F.coalesce(F.substring_index(stream, "@", 1), "channel_symbol"))),
+        "seq": F.when(is_snapshot, integer_member(body, "lastUpdateId")).otherwise(integer_member(body, "u")),
         "event_type": F.when(is_snapshot, SNAPSHOT).otherwise(DELTA),
         "event_ms": F.when(is_snapshot, F.unix_millis("received_at")).otherwise(integer_member(body, "E")),
         "bids": side("bids", "b"),

@@ -54,17 +54,19 @@ def confusion_counts(scored: DataFrame) -> DataFrame:
     )
 
 
+def class_measures(hits: Column, false_alarms: Column, misses: Column) -> dict[str, Column]:
+    """One class's ``precision``, ``recall`` and ``f1``; 0 where one is undefined."""
+    f1 = ratio(2 * hits, 2 * hits + false_alarms + misses)
+    return dict(zip(_MEASURES, (ratio(hits, hits + false_alarms), ratio(hits, hits + misses), f1)))
+
+
 def class_report(confusion: DataFrame) -> DataFrame:
     """Precision, recall and F1 for the scopes normal, spoofing, macro and weighted, with accuracy."""
     tn, fp, fn, tp = map(F.col, ("tn", "fp", "fn", "tp"))
     total = tn + fp + fn + tp
 
     def of_class(hits: Column, false_alarms: Column, misses: Column) -> Column:
-        return F.array(
-            ratio(hits, hits + false_alarms),
-            ratio(hits, hits + misses),
-            ratio(2 * hits, 2 * hits + false_alarms + misses),
-        )
+        return F.array(*class_measures(hits, false_alarms, misses).values())
 
     def row(scope: str, measures: Column, support: Column) -> Column:
         named = (measures[place].alias(name) for place, name in enumerate(_MEASURES))
@@ -108,7 +110,7 @@ def evaluate(scored: DataFrame) -> dict:
         return {
             **confusion.first().asDict(),
             "accuracy": report["weighted"].accuracy,
-            **{f"{scope}_{name}": report[scope][name] for scope in ("weighted", "spoofing") for name in _MEASURES},
+            **{f"{scope}_{name}": report[scope][name] for scope in report for name in (*_MEASURES, "support")},
         }
 
     measures, area = concurrently(scored.sparkSession, measure_predictions, lambda: area_under_roc(scored).first())

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tapewatch.jobs.archive import archive_messages, depth_archive
 from tapewatch.operators import feed
 from tapewatch.operators.books import FEATURES, with_features, with_risk_score
 from tapewatch.operators.depth_replay import closing_books
@@ -48,3 +49,12 @@ def feed_to_book_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     books = with_features(with_risk_score(closing_books(events, order=["received_at", "seq"])))
     counts = events.groupBy("symbol").agg(F.count("*").alias("events"))
     return books.join(counts, "symbol").select("symbol", "events", "best_bid", "best_ask", *FEATURES, "heuristic_score")
+
+
+def archive_depth_feed(spark: SparkSession, data_dir: str, instalments: int = 3) -> DataFrame:
+    """The depth archive that grows from the raw feed, when that is loaded in instalments that follow no order."""
+    messages, folder = FEED_MESSAGES.load(spark, data_dir, spread=True), scratch_folder(spark, "archive")
+    for instalment in range(instalments):
+        archive_messages(messages.where(F.pmod(F.hash("message_id"), F.lit(instalments)) == instalment), folder)
+    event = ("event_type", "event_ms", "bids", "asks", "is_snapshot")
+    return depth_archive(spark, folder).read().select("symbol", "seq", "message_id", "logged_at", "day", *event)

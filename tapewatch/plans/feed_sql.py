@@ -45,6 +45,18 @@ MESSAGE_KINDS = f"WITH {_MESSAGES} SELECT message_id, kind, wrapped, payload_byt
 
 NORMALIZED_EVENTS = f"WITH {_EVENTS} SELECT * FROM events"
 
+ARCHIVED_EVENTS = f"""
+WITH {_EVENTS},
+numbered AS (
+    SELECT events.*, received_at AS logged_at,
+           body->(CASE WHEN is_snapshot THEN '$.lastUpdateId' ELSE '$.u' END) AS number,
+           CASE WHEN json_type(number) IN ('BIGINT', 'UBIGINT') THEN try_cast(number::VARCHAR AS BIGINT) END AS seq
+    FROM events JOIN messages USING (message_id))
+SELECT symbol, seq, message_id, logged_at, make_timestamp(epoch_us(logged_at))::DATE AS day,
+       event_type, event_ms, bids, asks, is_snapshot
+FROM numbered WHERE symbol IS NOT NULL AND seq IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY symbol, seq ORDER BY logged_at, message_id) = 1"""
+
 SUBSCRIPTION_LIST = f"""
 WITH {_SYMBOLS} SELECT symbol, row_number() OVER (ORDER BY symbol)::INT AS position FROM symbols"""
 

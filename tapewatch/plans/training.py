@@ -5,7 +5,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tapewatch.jobs.training import fit_and_save, train_from_matrices
+from tapewatch.jobs.backtests import backtest_episodes, tune_thresholds
+from tapewatch.jobs.training import fit_and_save, read_training_report, train_from_matrices
 from tapewatch.operators import metrics
 from tapewatch.operators.cascade import STREAM_THRESHOLDS, Thresholds
 from tapewatch.operators.execution import concurrently
@@ -14,7 +15,7 @@ from tapewatch.plans.books import book_features
 from tapewatch.plans.depth import event_features
 from tapewatch.sources import feature_csv
 from tapewatch.sources.storage import checkpoint, replace_csv, replace_json, scratch_folder
-from tapewatch.sources.tables import FEATURE_ROWS, MATRIX_LINES
+from tapewatch.sources.tables import DEPTH_EVENTS, FEATURE_ROWS, MATRIX_LINES, REPLAY_FILES, SCENARIOS
 
 # The forest sizes that are compared: quick, default and large.
 COMPARED_FORESTS = (ForestSettings(20, 6), ForestSettings(80, 8), ForestSettings(200, 10))
@@ -87,13 +88,25 @@ def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.area_under_roc(score_by_imbalance(rows), ["dataset"])
 
 
+def _trained(spark: SparkSession, data_dir: str) -> tuple[DataFrame, str]:
+    """The scored test rows of a filter that is trained and saved, and the path of its report."""
+    folder, source = scratch_folder(spark, "model"), FEATURE_ROWS.path(data_dir)
+    train, test, report = _dataset(spark, data_dir, "train"), _dataset(spark, data_dir, "test"), f"{folder}/metrics.json"
+    return fit_and_save(train, test, folder, report, train_path=source, test_path=source), report
+
+
 def train_spoofing_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the filter, save it with its metrics, and return its prediction for each test row."""
-    folder, test = scratch_folder(spark, "model"), _dataset(spark, data_dir, "test")
-    scored = fit_and_save(_dataset(spark, data_dir, "train"), test, folder, f"{folder}/metrics.json")
+    scored, _ = _trained(spark, data_dir)
     return metrics.with_prediction(scored).select("row_id", "label", "prob_spoofing", "prediction")
 
 
+def write_training_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train and test the filter, and read its report back: supports, measures per scope, and feature importances."""
+    _, report = _trained(spark, data_dir)
+    return read_training_report(spark, report)
+
+
 def score_with_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every feature row, labelled or not, scored by the filter before saving and after loading."""
     fitted, folder = fitted_filter(spark, data_dir), scratch_folder(spark, "model")
@@ -143,6 +156,18 @@ def backtest_depth_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("symbol", "seq", "label", "imbalance", "prob_spoofing", flagged)
 
 
+def backtest_spoof_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each known episode in the replays, with when the filter catches it and whether its wall still stood."""
+    replays, model_dir = REPLAY_FILES.path(data_dir), saved_filter(spark, data_dir)
+    return backtest_episodes(spark, replays, model_dir, scratch_folder(spark, "backtest"))
+
+
+def tune_detector_thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a detector that filters by imbalance would catch, miss and falsely flag under each pair of thresholds."""
+    archive, scenarios = DEPTH_EVENTS.path(data_dir), SCENARIOS.path(data_dir)
+    return tune_thresholds(spark, archive, scratch_folder(spark, "tuning"), scenarios_path=scenarios)
+
+
 def matrix_to_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole offline chain from matrix files to a saved model, with every event's score."""
     return train_from_matrices(spark, MATRIX_LINES.path(data_dir), scratch_folder(spark, "chain"))

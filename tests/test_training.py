@@ -153,7 +153,9 @@ def test_training_from_csv_files_with_different_column_orders(spark, made_up, tm
     report = json.loads((tmp_path / "metrics.json").read_text())
     assert report["settings"] == {"num_trees": 5, "max_depth": 3, "seed": 42}
     assert report["train"]["spoofing"] == sum(row["label"] for row in train) == len(train) - report["train"]["normal"]
-    assert sum(report["test"].values()) == len(test) and report["metrics"]["roc_auc"] > 0.9
+    assert report["test"]["normal"] + report["test"]["spoofing"] == len(test) and report["metrics"]["roc_auc"] > 0.9
+    assert [report[name] for name in ("train_path", "test_path", "model_dir")] == locations[:3]
+    assert report["test"]["spoofing_percent"] == round(100 * report["test"]["spoofing"] / len(test), 4)
     assert SpoofingFilter.load(spark, locations[2]).model.stages[1].getNumTrees == 5
 
 
