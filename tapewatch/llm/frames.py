@@ -1,13 +1,13 @@
 """What the corpus operators share: row identity, joining results back, and room for intermediate tables."""
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tapewatch.settings import task_count
-from tapewatch.sources.storage import Store, scratch_tables, session_settings
+from tapewatch.sources.storage import Store, scratch_tables, session_settings, stored_table, temporary_folder
 
 # A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -91,6 +91,20 @@ def workspace(spark: SparkSession) -> Iterator[Store]:
         # Once a step is stored, nothing reads its shuffle files again.
         "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
         "spark.sql.execution.arrow.maxBytesPerBatch": "2m",
+        # Bloom filters are read inside array functions. The ban guards against correlated subqueries; these are not.
+        "spark.sql.analyzer.allowSubqueryExpressionsInLambdasOrHigherOrderFunctions": "true",
     }
     with session_settings(spark, settings), scratch_tables(spark) as store:
         yield store
+
+
+@contextmanager
+def latest_table(spark: SparkSession) -> Iterator[Store]:
+    """Scratch tables for a chain of steps: each goes once the next is stored, and the last when the block ends."""
+    with ExitStack() as held:
+
+        def advance(rows: DataFrame) -> DataFrame:
+            with held.pop_all():
+                return stored_table(rows, held.enter_context(temporary_folder(spark, "step")))
+
+        yield advance

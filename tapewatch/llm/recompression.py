@@ -1,104 +1,166 @@
-"""Recompression (Jeż, 2015): rounds that replace runs, and then pairs, of symbols by new symbols.
+"""What one task does to its block of texts in a round of recompression (Jeż, 2015).
 
-A new symbol's name is a hash of what it replaces, and a bit of each name says whether the symbol may be
-the left or the right half of a pair in that round. So every task gives the same names as every other, as if
-there were one dictionary for the corpus, and the rounds need no shuffle between them.
+A round replaces *phrases* by new symbols: every run of one symbol, and every left symbol that a right one follows.
+A task only lists its phrases and rewrites them. Their names come from the corpus-wide dictionary of the round.
 
-Equal passages are compressed alike except at their edges. Each symbol therefore carries its *context*: the
-words that decided that it was formed. Wherever those words recur, the same symbol is formed.
+Equal passages are compressed alike except at their edges, so each symbol carries its *context*: the words that
+decided that it was formed. It is *interior* to the windows that hold its context, and equal windows have
+equal interior symbols. A window stays *open* for as long as it may still be a repeat.
 """
 
-import math
-from collections.abc import Iterator
+from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 
-from tapewatch.llm.packed import GOLDEN, mix, opens_run
+from tapewatch.llm.packed import mix, offsets, opens_run
 
-# The context of a symbol that depends on words outside the block. It fits into no window.
-_BEYOND = 1 << 40
+# The end of a context that depends on a symbol that is missing.
+_BEYOND = 1 << 30
 
-_NUMBER_BITS, _NAME_BITS = 24, 16
+# Words have negative names, so that none is mistaken for a phrase or for the length of a run.
+_WORD_BIT = np.uint64(1 << 63)
 
 
 class Symbols(NamedTuple):
-    """Symbols with their size in words, and the span of words that is their context."""
+    """Symbols in order: each spells the words from ``start`` to ``end``, and its context is ``first`` to ``stop``."""
 
     name: np.ndarray
-    size: np.ndarray
     start: np.ndarray
     end: np.ndarray
+    first: np.ndarray
+    stop: np.ndarray
 
-    def where(self, chosen: np.ndarray) -> "Symbols":
-        return Symbols(*(column[chosen] for column in self))
+    @classmethod
+    def unpack(cls, packed: bytes) -> "Symbols":
+        table = pq.ParquetFile(pa.BufferReader(packed)).read(use_threads=False)
+        return cls(*(column.to_numpy() for column in table.columns))
 
+    def pack(self) -> bytes:
+        sink, places = pa.BufferOutputStream(), dict.fromkeys(self._fields[1:], "DELTA_BINARY_PACKED")
+        options = {"use_dictionary": ["name"], "column_encoding": places, "write_statistics": False}
+        pq.write_table(pa.table(self._asdict()), sink, compression="zstd", **options)
+        return sink.getvalue().to_pybytes()
 
-def _pair_name(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    return mix(left * GOLDEN + right)
+    def take(self, numbers: np.ndarray) -> "Symbols":
+        return Symbols(*(column.take(numbers) for column in self))
 
+    def neighbours(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Whether each symbol touches the one before it, and how far the contexts of those beside it reach."""
+        touches = self.start == np.roll(self.end, 1)
+        before = np.where(touches, np.roll(self.first, 1), -_BEYOND)
+        return touches, before, np.roll(np.where(touches, self.stop, _BEYOND), -1)
 
-def name_runs(symbols: Symbols) -> tuple[Symbols, np.ndarray]:
-    """Replace each run of one symbol. Returns the shorter sequence, and which of its symbols are new."""
-    first = np.flatnonzero(opens_run(symbols.name))
-    count = np.diff(first, append=len(symbols.name))
-    name, is_new = symbols.name[first], count > 1
-    name[is_new] = mix(name[is_new] ^ mix(count[is_new]))
-    # Only a different neighbour on either side shows that a run is complete.
-    start, end = np.append(-_BEYOND, symbols.start)[first], np.append(symbols.end, _BEYOND)[first + count]
-    return Symbols(name, symbols.size[first] * count, start, end), is_new
 
+class Phrases(NamedTuple):
+    """The next ``sequence`` before it is named. Its symbols number ``new`` are the phrases number ``slots``.
 
-def name_pairs(symbols: Symbols, round_no: int) -> tuple[Symbols, np.ndarray]:
-    """Replace each left symbol that a right one follows. Returns the same as ``name_runs``."""
-    is_left = (symbols.name >> round_no & 1) == 0
-    first = np.flatnonzero(np.append(True, ~is_left[:-1] | is_left[1:]))
-    is_new = np.diff(first, append=len(is_left)) > 1
-    name, last = symbols.name[first], first + is_new
-    name[is_new] = _pair_name(name[is_new], symbols.name[last[is_new]])
-    # A symbol that stays single depends on the neighbour that it could have joined.
-    start = np.append(-_BEYOND, symbols.start)[first + is_left[first]]
-    end = np.append(symbols.end, _BEYOND)[last + is_left[last]]
-    return Symbols(name, np.add.reduceat(symbols.size, first), start, end), is_new
+    A row of ``distinct`` is the two names of a pair, or the name and the length of a run.
+    """
+
+    sequence: Symbols
+    new: np.ndarray
+    slots: np.ndarray
+    distinct: np.ndarray
+
+
+def covered(starts: np.ndarray, stops: np.ndarray, size: int) -> np.ndarray:
+    """Whether each of ``size`` places lies in one of these ranges, whose starts and stops both ascend."""
+    starts[1:] = np.maximum(starts[1:], stops[:-1])
+    lengths = np.diff(np.column_stack([starts, stops]).ravel().clip(0, size), prepend=0, append=size)
+    return np.repeat(np.arange(len(lengths)) % 2 == 1, lengths)
 
 
-def _formed(words: np.ndarray, rounds: int) -> Iterator[Symbols]:
-    """The symbols that each step forms, after the seams between unequal words, for windows too plain to hold any."""
-    place = np.arange(len(words))
-    seam = np.flatnonzero(words[:-1] != words[1:])
-    yield Symbols(_pair_name(words[seam], words[seam + 1]), np.full(len(seam), 2), seam, seam + 2)
-    symbols = Symbols(words, np.ones_like(place), place, place + 1)
-    for round_no in range(rounds):
-        symbols, is_new = name_runs(symbols)
-        yield symbols.where(is_new)
-        symbols, is_new = name_pairs(symbols, round_no)
-        yield symbols.where(is_new)
+def _groups(opens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return np.flatnonzero(opens), np.flatnonzero(np.roll(opens, -1))
 
 
-def top_symbols(words: np.ndarray, length: int) -> tuple[Symbols, np.ndarray]:
-    """The interior symbols of a block of word hashes, and for each window the number of its top one.
+def _join_runs(symbols: Symbols) -> tuple[Symbols, np.ndarray]:
+    """One symbol for each run, and its length. Only a different neighbour on either side shows that it is whole."""
+    touches, before, after = symbols.neighbours()
+    head, tail = _groups(~touches | opens_run(symbols.name))
+    runs = Symbols(symbols.name[head], symbols.start[head], symbols.end[tail], before[head], after[tail])
+    return runs, tail - head + 1
 
-    The top symbol is the largest, up to an eighth of a window, whose context lies inside the window. Of
-    equally large ones it is that with the least context, which the most windows can agree on.
+
+def _join_pairs(symbols: Symbols, lengths: np.ndarray, round_no: int) -> tuple[Symbols, np.ndarray]:
+    """One symbol for each pair, and for all symbols the second half of their phrase; 1 if they are none.
+
+    A run has no name yet, so it waits a round. A symbol that stays single depends on the one that it could have joined.
     """
-    n_windows, enough = len(words) - length + 1, max(2, length // 8)
-    # A round shortens the sequence by a quarter.
-    formed = _formed(words, rounds=int(math.log(enough, 4 / 3)))
-    place = np.arange(n_windows)
-    firsts = Symbols(words[:n_windows], np.ones_like(place), place, place + 1)
-    symbols = Symbols(*map(np.concatenate, zip(firsts, *formed)))
-
-    number = np.flatnonzero(symbols.end - symbols.start <= length)[n_windows:]
-    name, size, start, end = symbols.where(number)
-    merit = np.minimum(size, enough) * length - (end - start)
-    rank = (merit << _NAME_BITS | (name >> 64 - _NAME_BITS).astype(np.int64)) << _NUMBER_BITS | number
-    first, stop = np.maximum(end - length, 0), np.minimum(start + 1, n_windows)
-
-    # Each symbol bids for a range of windows: two spans of a power of two, which are halved down to windows.
-    best, powers = np.zeros(n_windows, np.int64), np.frexp(stop - first)[1] - 1
-    for power in reversed(range(length.bit_length())):
-        width, bids = 1 << power, powers == power
-        best[width:] = np.maximum(best[width:], best[:-width])
-        np.maximum.at(best, first[bids], rank[bids])
-        np.maximum.at(best, stop[bids] - width, rank[bids])
-    return symbols, np.where(best > 0, best & (1 << _NUMBER_BITS) - 1, place)
+    touches, before, after = symbols.neighbours()
+    is_left, is_named = mix(symbols.name + round_no).view(np.int64) < 0, lengths == 1
+    head, tail = _groups(~(touches & ~is_left & is_named & np.roll(is_left & is_named, 1)))
+    first, stop = np.where(is_left, symbols.first, before), np.where(is_left, after, symbols.stop)
+    pairs = Symbols(symbols.name[head], symbols.start[head], symbols.end[tail], first[head], stop[tail])
+    return pairs, np.where(tail > head, symbols.name[tail], lengths[head])
+
+
+def _interior(symbols: Symbols, opened: np.ndarray, window: int) -> np.ndarray:
+    """The numbers of the symbols that are interior to an open window. ``opened`` counts those before each place."""
+    return np.flatnonzero(opened.take(symbols.first + 1, mode="clip") > opened.take(symbols.stop - window, mode="clip"))
+
+
+@dataclass(frozen=True)
+class Block:
+    """Texts end to end: their open windows, their present ``sequence``, and the ``levels`` that it was built from.
+
+    The first level is the words, and each further one the symbols of a round, packed. Only interior symbols are kept.
+    """
+
+    window: int
+    is_open: np.ndarray
+    sequence: Symbols
+    levels: tuple[bytes, ...] = ()
+
+    @classmethod
+    def of_words(cls, hashes: np.ndarray, bounds: np.ndarray, window: int) -> "Block":
+        place = np.arange(len(hashes), dtype=np.int32)
+        words = Symbols((hashes | _WORD_BIT).view(np.int64), place, place + 1, place, place + 1)
+        return cls(window, place + window <= np.repeat(bounds[1:], np.diff(bounds)), words)
+
+    def phrases(self, round_no: int) -> Phrases:
+        sequence, seconds = _join_pairs(*_join_runs(self.sequence), round_no)
+        kept = _interior(sequence, offsets(self.is_open), self.window)
+        sequence, seconds = sequence.take(kept), seconds[kept]
+        new = np.flatnonzero(seconds != 1)
+        halves = np.column_stack([sequence.name[new], seconds[new]]).tobytes()
+        coded = pa.Array.from_buffers(pa.binary(16), len(new), [None, pa.py_buffer(halves)]).dictionary_encode()
+        distinct = np.frombuffer(coded.dictionary.buffers()[1] or b"", np.int64, 2 * len(coded.dictionary))
+        return Phrases(sequence, new, coded.indices.to_numpy(), distinct.reshape(-1, 2))
+
+    def rewritten(self, round_no: int, slots: np.ndarray, names: np.ndarray) -> "Block":
+        """Give the shared phrases their ``names``. Any other occurs once, and closes the windows that hold it."""
+        sequence, new, slot_of, distinct = self.phrases(round_no)
+        name_of = np.zeros(len(distinct), np.int64)
+        name_of[slots] = names
+        sequence.name[new] = name_of[slot_of]
+        lone = sequence.take(new[name_of[slot_of] == 0])
+        is_open = self.is_open & ~covered(lone.stop - self.window, lone.first + 1, len(self.is_open))
+        opened, parts = offsets(is_open), (sequence, *([] if self.levels else [self.sequence]), sequence.take(new))
+        sequence, *added = (part.take(_interior(part, opened, self.window)) for part in parts)
+        return Block(self.window, is_open, sequence, (*self.levels, *(level.pack() for level in added)))
+
+    def signatures(self) -> tuple[np.ndarray, ...]:
+        """For each open window, the two halves of a 128-bit digest of its highest interior symbols, which spell it."""
+        levels = list(map(Symbols.unpack, self.levels))
+        return tuple(self._digests(levels, seed) for seed in (1, 2))
+
+    def _digests(self, levels: list[Symbols], seed: int) -> np.ndarray:
+        """A polynomial with a term for each symbol that spells a window, by its name and place.
+
+        A symbol takes over from those that it replaced in all the windows that it is interior to, by one step up
+        and one step down of a running sum.
+        """
+        size, base = len(self.is_open), int(mix(np.array([seed]))[0]) & ~7 | 5
+        powers, inverses = (np.full(size, pow(base, sign, 1 << 64), np.uint64).cumprod() for sign in (1, -1))
+        terms, steps = np.zeros(size + 1, np.uint64), np.zeros(size + 1, np.uint64)
+        for level in levels:
+            replaced = np.add.reduceat(terms, np.column_stack([level.start, level.end]).ravel())[::2]
+            gain = mix(mix(level.name) + np.uint64(seed)) * powers[level.start] - replaced
+            terms[level.start] += gain
+            np.add.at(steps, np.maximum(level.stop - self.window, 0), gain)
+            np.subtract.at(steps, level.first + 1, gain)
+        return (steps.cumsum()[:-1] * inverses)[self.is_open].view(np.int64)

@@ -1,7 +1,7 @@
-"""The exact check that both substring deduplicators end with.
+"""The exact check that a search for repeated windows ends with.
 
-Each picks an *anchor* inside every window of a text, by the window's content alone, so that equal windows
-have equal anchors. Consecutive windows with the same anchor form a *stretch*, and its *body* is the text
+The search picks an *anchor* inside every window of a text, by the window's content alone, so that equal
+windows have equal anchors. Consecutive windows with the same anchor form a *stretch*, and its *body* is the text
 that they cover. A stretch whose anchor occurs nowhere else holds no repeat. The others are suspects, and
 this module reads their bodies and decides window by window.
 """

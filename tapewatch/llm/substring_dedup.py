@@ -1,79 +1,154 @@
-"""Removing every long run of words that occurs twice, by recompression.
+"""Removing every long run of words that occurs twice, by recompression in Spark rounds.
 
-Equal windows of words have the same top symbol, so one count of top symbols over the corpus reveals where
-repeats can be. There is about one to a dozen words. Only the stretches around shared ones are read again.
+1. Texts are stored in blocks, as sequences of symbols. At first a symbol is a word.
+2. In each round the runs and pairs of all blocks meet in a shuffle, where equal ones get one name. The names
+   go back to the blocks, which replace their runs and pairs by them.
+3. Shared symbols reveal the repeats: a window with an interior symbol that occurs nowhere else is none, and
+   leaves the rounds. Most text that is not repeated is gone after the first.
+4. They verify them too. A window that is left is spelled by its highest interior symbols, and is repeated
+   exactly if another is spelled by the same. No text is compared.
+
+A block lists each of its phrases once, so however common a phrase is, it is one row in a block's thousands.
 """
 
+import math
 from collections.abc import Iterator
 from functools import partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tapewatch.functions.arrays import let
-from tapewatch.llm import repeats
-from tapewatch.llm.frames import attach, row_key, whole_text, with_fields, words_of, workspace
-from tapewatch.llm.packed import flat_bytes, flat_words, offsets, places_within
-from tapewatch.llm.recompression import top_symbols
+from tapewatch.llm.frames import attach, latest_table, row_key, whole_text, with_fields, words_of, workspace
+from tapewatch.llm.packed import flat_words, opens_run
+from tapewatch.llm.recompression import Block, Symbols
 from tapewatch.llm.spans import gaps, total_length
-from tapewatch.sources.storage import scratch_tables
+from tapewatch.sources.storage import scratch_tables, stored_table
 
-# The ranks of symbols are packed into 64 bits, which bounds a window.
-MAX_WINDOW = 10_000
+_BLOCK_SCHEMA = "row_keys array<binary>, bounds array<bigint>, is_open binary, sequence binary, levels array<binary>"
+_PHRASE_SCHEMA = "block bigint, slot int, first bigint, second bigint, times int"
+_WINDOW_SCHEMA = "block bigint, place int, high bigint, low bigint"
+_SPAN_SCHEMA = "row_key binary, removed_spans array<struct<start:int,end:int>>"
 
-# Most rivals that one task compares. The windows of a larger crowd are counted across the cluster.
-TASK_RIVALS = 256
+# A name has the number of its round above so many bits.
+_NAME_BITS = 57
 
-_BLOCK_WORDS = 1 << 16
-_SCHEMA = "row_key binary, start int, windows int, times int, offset int, size int, anchor bigint"
 
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.StructScalar]:
+    return chain.from_iterable(batch.to_struct_array() for batch in batches)
 
-def _symbol_stretches(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    """The stretches of windows with one top symbol."""
-    for batch in batches:
-        hashes, starts, sizes, bounds = flat_words(batch["text"])
-        _, text_starts = flat_bytes(batch["text"])
-        for first in range(0, len(hashes) - length + 1, _BLOCK_WORDS):
-            block = hashes[first : first + _BLOCK_WORDS + length - 1]
-            symbols, chosen = top_symbols(block, length)
-            row, start, windows, times = repeats.find_stretches(block, chosen, bounds - first, length)
-            top, word, totals = symbols.where(chosen[start]), first + start, offsets(block)
-            last_word = word + windows + length - 2
-            numbers = {
-                "start": word - bounds[row],
-                "windows": windows,
-                "times": times,
-                "offset": starts[word] - text_starts[row],
-                "size": starts[last_word] + sizes[last_word] - starts[word],
-            }
-            yield pa.record_batch(
-                {
-                    "row_key": batch["row_key"].take(row),
-                    **{name: values.astype(np.int32) for name, values in numbers.items()},
-                    # A true repeat shares the context too, and that tells a common phrase from a passage.
-                    "anchor": (top.name + totals[top.end] - totals[top.start]).view(np.int64),
-                }
-            )
-
-
-def _shared_windows(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    """Verify rivals on their words themselves: each word, and then each window, is looked up in a dictionary."""
+
+def _open_windows(row: pa.StructScalar) -> np.ndarray:
+    return np.unpackbits(np.frombuffer(row["is_open"].as_buffer(), np.uint8)).view(bool)
+
+
+def _loaded(row: pa.StructScalar, window: int) -> Block:
+    levels = tuple(level.as_py() for level in row.get("levels", ()))
+    return Block(window, _open_windows(row), Symbols.unpack(row["sequence"].as_py()), levels)
+
+
+def _saved(block: Block, row_keys: pa.Array, bounds: pa.Array) -> pa.RecordBatch:
+    return pa.record_batch(
+        {
+            "row_keys": pa.ListArray.from_arrays([0, len(row_keys)], row_keys),
+            "bounds": pa.ListArray.from_arrays([0, len(bounds)], bounds),
+            "is_open": [np.packbits(block.is_open).tobytes()],
+            "sequence": [block.sequence.pack()],
+            "levels": pa.array([block.levels], pa.list_(pa.binary())),
+        }
+    )
+
+
+def _word_blocks(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        rivals = batch["rivals"].flatten()
-        windows, copies = (rivals.field(name).to_numpy() for name in ("windows", "copies"))
-        words = pc.ascii_split_whitespace(rivals.field("body").cast(pa.string(), safe=False))
-        row, first = np.repeat(np.arange(len(windows)), windows), places_within(windows)
-        numbers = words.flatten().dictionary_encode().indices.to_numpy()
-        spelled = sliding_window_view(numbers, length)[words.offsets.to_numpy()[row] + first]
-        packed = pa.Array.from_buffers(pa.binary(spelled[0].nbytes), len(spelled), [None, pa.py_buffer(spelled)])
-        which = packed.dictionary_encode().indices.to_numpy()
-        shared = np.zeros((len(windows), windows.max()), bool)
-        shared[row, first] = (np.bincount(which)[which] > 1) & (copies[row] == 1)
-        yield repeats.shared_ranges(rivals.field("body_key"), shared)
+        words = flat_words(batch["text"])
+        block = Block.of_words(words.hashes, words.bounds, window)
+        if block.is_open.any():
+            yield _saved(block, batch["row_key"], pa.array(words.bounds))
+
+
+def _list_phrases(batches: Iterator[pa.RecordBatch], window: int, round_no: int) -> Iterator[pa.RecordBatch]:
+    for row in _rows(batches):
+        phrases = _loaded(row, window).phrases(round_no)
+        first, second = phrases.distinct.T
+        seats = {"block": pa.repeat(row["block"], len(first)), "slot": np.arange(len(first), dtype=np.int32)}
+        times = np.bincount(phrases.slots).astype(np.int32)
+        yield pa.record_batch({**seats, "first": first, "second": second, "times": times})
+
+
+def _rewrite(batches: Iterator[pa.RecordBatch], window: int, round_no: int) -> Iterator[pa.RecordBatch]:
+    for row in _rows(batches):
+        slots, names = (field.to_numpy() for field in row["answers"].values.flatten())
+        block = _loaded(row, window).rewritten(round_no, slots, names)
+        if block.is_open.any():
+            saved = _saved(block, row["row_keys"].values, row["bounds"].values)
+            yield saved.append_column("block", pa.repeat(row["block"], 1))
+
+
+def _list_windows(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
+    for row in _rows(batches):
+        block = _loaded(row, window)
+        place, (high, low) = np.flatnonzero(block.is_open).astype(np.int32), block.signatures()
+        yield pa.record_batch({"block": pa.repeat(row["block"], len(place)), "place": place, "high": high, "low": low})
+
+
+def _removed_spans(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
+    """The maximal runs of each text's words in open windows, once those that were spelled by no other are closed."""
+    for row in _rows(batches):
+        is_open, bounds = _open_windows(row), row["bounds"].values.to_numpy()
+        is_open[row["answers"].values.field("place").to_numpy()] = False
+        places = np.flatnonzero(is_open)
+        text = np.searchsorted(bounds, places, "right") - 1
+        starts = (places - bounds[text]).astype(np.int32)
+        opens = opens_run(text) | (np.diff(places, prepend=0) > window)
+        spans = pa.StructArray.from_arrays([starts[opens], starts[np.roll(opens, -1)] + window], ["start", "end"])
+        texts, firsts = np.unique(text[opens], return_index=True)
+        by_text = pa.ListArray.from_arrays(np.append(firsts, len(spans)).astype(np.int32), spans)
+        yield pa.record_batch({"row_key": row["row_keys"].values.take(texts), "removed_spans": by_text})
+
+
+def _by_block(answers: DataFrame) -> DataFrame:
+    answer = F.struct(*answers.drop("block").columns)
+    return answers.repartition("block").groupBy("block").agg(F.collect_list(answer).alias("answers"))
+
+
+def _with_answers(blocks: DataFrame, by_block: DataFrame) -> DataFrame:
+    # Each block needs only its own answers, so they are never worth a broadcast.
+    return blocks.join(by_block.hint("merge"), "block", "left").withColumn("answers", F.coalesce("answers", F.array()))
+
+
+def name_phrases(phrases: DataFrame, round_no: int) -> DataFrame:
+    """The (block, slot, name) of each listed phrase that occurs twice or more in the corpus.
+
+    A phrase is named after the first row that lists it, so different phrases never share a name.
+    """
+    same = Window.partitionBy("first", "second")
+    numbered = phrases.withColumn("number", F.monotonically_increasing_id() + ((round_no + 1) << _NAME_BITS))
+    named = numbered.withColumns({"name": F.min("number").over(same), "total": F.sum("times").over(same)})
+    return named.where(F.col("total") > 1).select("block", "slot", "name")
+
+
+def _repeated_spans(texts: DataFrame, window: int, rounds: int) -> DataFrame:
+    """The stored (row_key, removed_spans) of the texts that hold a repeat."""
+    spark = texts.sparkSession
+    with workspace(spark) as store, latest_table(spark) as advance:
+        words = texts.mapInArrow(partial(_word_blocks, window=window), _BLOCK_SCHEMA)
+        blocks = advance(words.withColumn("block", F.monotonically_increasing_id()))
+        for round_no in range(rounds):
+            listing, rewriting = (partial(task, window=window, round_no=round_no) for task in (_list_phrases, _rewrite))
+            names = name_phrases(blocks.drop("levels").mapInArrow(listing, _PHRASE_SCHEMA), round_no)
+            with scratch_tables(spark) as briefly:
+                blocks = advance(_with_answers(blocks, briefly(_by_block(names))).mapInArrow(rewriting, blocks.schema))
+
+        # The count names the place of each signature that occurs once, so a common one is never joined back.
+        windows = blocks.mapInArrow(partial(_list_windows, window=window), _WINDOW_SCHEMA).groupBy("high", "low")
+        counts = windows.agg(F.count("*").alias("count"), *(F.max(name).alias(name) for name in ("block", "place")))
+        lone = store(_by_block(counts.where(F.col("count") == 1).select("block", "place")))
+        judged = _with_answers(blocks.drop("sequence", "levels"), lone)
+        return stored_table(judged.mapInArrow(partial(_removed_spans, window=window), _SPAN_SCHEMA).distinct())
 
 
 def _remaining(words: Column, removed: Column) -> Column:
@@ -90,36 +165,22 @@ def _remaining(words: Column, removed: Column) -> Column:
     )
 
 
-def remove_repeated_words(docs: DataFrame, window: int = 35, task_rivals: int = TASK_RIVALS) -> DataFrame:
+def remove_repeated_words(docs: DataFrame, window: int = 35, rounds: int | None = None) -> DataFrame:
     """Remove each word inside a run of ``window`` words that also starts anywhere else.
 
     Adds ``n_words``, ``removed_spans`` (maximal runs of words), ``n_removed`` and ``kept_text`` (the other words,
-    joined by spaces), replacing any of those names. Words are compared as they are, white space aside.
-    ``task_rivals`` never changes the result.
+    joined by spaces), replacing any of those names. Words are compared as they are, white space aside. By default
+    the ``rounds`` go on until the context of a typical symbol fills a window; their number never changes the result.
 
     Repeats may overlap and lie in one document, but never cross documents. No occurrence is spared, so there
-    are no ties: copies, and repeated rows, lose all their words. A null, empty or shorter text loses none.
-    Ids may be null or repeat, and an empty table stays empty.
+    are no ties: copies, and repeated rows, lose all their words. A null, empty or shorter text loses none, and
+    a very long one is compressed whole, by one task. Ids may be null or repeat, and an empty table stays empty.
     """
-    if not 1 <= window <= MAX_WINDOW:
-        raise ValueError(f"a window needs 1 to {MAX_WINDOW} words")
-
-    comparison = repeats.Comparison(
-        anchor=F.col("anchor"),
-        in_task=partial(_shared_windows, length=window),
-        task_rivals=task_rivals,
-        units=words_of(F.col("body")),
-        window_at=lambda words, first: F.concat_ws(" ", F.slice(words, first + 1, window)),
-    )
-    texts = docs.select(row_key().alias("row_key"), whole_text().alias("text"))
-    with workspace(docs.sparkSession) as store:
-        with scratch_tables(docs.sparkSession) as briefly:
-            stretches = briefly(texts.mapInArrow(partial(_symbol_stretches, length=window), _SCHEMA))
-            counts = stretches.groupBy("anchor").agg(F.sum("times").alias("count"))
-            shared = briefly(counts.where(F.col("count") > 1).select("anchor"))
-            suspects = stretches.join(shared, "anchor", "left_semi").select(*stretches.columns)
-            suspects = store(repeats.suspects_by_row(suspects))
-        spans = repeats.repeated_spans(docs, suspects, window, comparison, store)
+    if window < 1 or not (rounds is None or 1 <= rounds < 1 << 63 - _NAME_BITS):
+        raise ValueError("a window needs a word, and there may be 1 to 63 rounds")
+    # A round makes symbols a third longer, and a context is about eight symbols wide.
+    rounds = rounds or max(1, round(math.log(window / 8, 4 / 3)))
+    spans = _repeated_spans(docs.select(row_key().alias("row_key"), whole_text().alias("text")), window, rounds)
     removed = F.coalesce("removed_spans", F.array())
     result = let(words_of(whole_text()), lambda words: _remaining(words, removed))
     return with_fields(attach(docs, row_key(), spans), result)

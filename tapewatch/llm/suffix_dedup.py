@@ -98,8 +98,8 @@ def remove_repeated_bytes(
     parts; neither that nor ``task_rivals`` changes the result.
 
     Matches may overlap and lie in one document, but never cross documents. No occurrence is spared, so there
-    are no ties: copies, and repeated rows, lose all their bytes. A null, empty or shorter text loses none.
-    Ids may be null or repeat, and an empty table stays empty.
+    are no ties: copies, and repeated rows, lose all their bytes. A null, empty or shorter text loses none, and
+    a very long one is indexed to its end, a block at a time. Ids may be null or repeat, and an empty table stays empty.
     """
     spark = docs.sparkSession
     with workspace(spark) as store:

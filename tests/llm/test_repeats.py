@@ -1,6 +1,7 @@
 """The two substring deduplicators against a count of all windows."""
 
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -9,8 +10,8 @@ from hypothesis import strategies as st
 
 from tapewatch.llm import queries
 from tapewatch.llm.packed import mix
-from tapewatch.llm.recompression import top_symbols
-from tapewatch.llm.substring_dedup import remove_repeated_words
+from tapewatch.llm.recompression import Block, Symbols
+from tapewatch.llm.substring_dedup import name_phrases, remove_repeated_words
 from tapewatch.llm.suffix_dedup import remove_indexed_repeats, remove_repeated_bytes
 from tapewatch.llm.suffix_index import SuffixIndex, sampled_suffixes
 from tapewatch.sources.storage import stored_table
@@ -78,15 +79,15 @@ def test_byte_matches_of_every_size(spark, alphabet, length, batches, task_rival
 
 
 @pytest.mark.parametrize(
-    ("vocabulary", "longest_run", "length", "task_rivals"),
-    [(2, 1, 12, 256), (4, 30, 35, 30), (900, 1, 35, 2), (900, 2, 1, 256)],
+    ("vocabulary", "longest_run", "length", "rounds"),
+    [(2, 1, 12, None), (4, 30, 35, None), (900, 1, 35, 2), (900, 2, 1, None)],
 )
-def test_word_matches_of_every_size(spark, vocabulary, longest_run, length, task_rivals):
+def test_word_matches_of_every_size(spark, vocabulary, longest_run, length, rounds):
     rng = random.Random(vocabulary)
     runs = ([f"w{rng.randrange(vocabulary)}"] * rng.randint(1, longest_run) for _ in range(120 * length))
     source = [word for run in runs for word in run][: 120 * length]
     rows = list(enumerate(rng.choice((" ", "\n", " \t")).join(["", *text]) for text in patchwork(rng, source, length)))
-    result = remove_repeated_words(frame(spark, rows), length, task_rivals)
+    result = remove_repeated_words(frame(spark, rows), length, rounds)
     assert_cut(result, "kept_text", expected_words(rows, length))
 
 
@@ -115,16 +116,51 @@ def test_an_index_grows_like_a_binary_counter_over_several_runs(spark, tmp_path)
         SuffixIndex(spark, str(tmp_path), min_length=100)
 
 
-WORDS = st.lists(st.integers(0, 3), max_size=40)
+def test_equal_phrases_get_one_name_and_lone_ones_get_none(spark):
+    listed = [(0, 0, -5, -6, 1), (0, 1, -6, -5, 1), (0, 2, -5, 3, 2), (1, 0, -5, 2, 1), (1, 1, -5, -6, 1)]
+    phrases = frame(spark, listed, "block bigint, slot int, first bigint, second bigint, times int")
+    names, later = ({(block, slot): name for block, slot, name in name_phrases(phrases, n).collect()} for n in (0, 1))
+    assert set(names) == {(0, 0), (0, 2), (1, 1)}
+    assert names[0, 0] == names[1, 1] != names[0, 2]
+    assert not set(names.values()) & set(later.values())
+
+
+def recompressed(texts, window, rounds):
+    """A block for each text, after rounds whose dictionary is a plain one."""
+    blocks, names = [Block.of_words(mix(np.array(text)), np.array([0, len(text)]), window) for text in texts], {}
+    for round_no in range(rounds):
+        found = [block.phrases(round_no) for block in blocks]
+        listed = [[(round_no, *phrase) for phrase in phrases.distinct.tolist()] for phrases in found]
+        counts = Counter(distinct[slot] for distinct, phrases in zip(listed, found) for slot in phrases.slots)
+        for number, distinct in enumerate(listed):
+            slots = [slot for slot, phrase in enumerate(distinct) if counts[phrase] > 1]
+            given = [names.setdefault(distinct[slot], 1000 + len(names)) for slot in slots]
+            blocks[number] = blocks[number].rewritten(round_no, slots, given)
+    return blocks
+
+
+WORDS = st.lists(st.integers(0, 3), max_size=60)
 
 
 @settings(max_examples=300, deadline=None)
 @given(WORDS.filter(bool), WORDS, WORDS)
-def test_the_top_symbol_of_a_window_ignores_its_surroundings(window, before, after):
-    def top(words, start):
-        symbols, chosen = top_symbols(mix(np.array(words)), len(window))
-        name, size, context_start, context_end = symbols.where(chosen[start])
-        assert start <= context_start < context_end <= start + len(window)
-        return name, size, context_start - start, context_end - start
-
-    assert top(before + window + after, len(before)) == top(window, 0)
+def test_the_interior_symbols_of_a_window_ignore_its_surroundings(window, before, after):
+    def interior(block, start):
+        symbols = (symbol for level in block.levels for symbol in zip(*Symbols.unpack(level)))
+        moved = ((name, *(place - start for place in places)) for name, *places in symbols)
+        return {symbol for symbol in moved if symbol[-2] >= 0 and symbol[-1] <= len(window)}
+
+    surrounded, alone = recompressed([before + window + after, window], len(window), rounds=6)
+    assert surrounded.is_open[len(before)] and alone.is_open[0]
+    assert interior(surrounded, len(before)) == interior(alone, 0)
+    number = surrounded.is_open[: len(before)].sum()
+    assert [half[number] for half in surrounded.signatures()] == [half[0] for half in alone.signatures()]
+
+
+def test_rounds_build_high_symbols_on_a_repeat_and_clear_the_rest():
+    rng = random.Random(2)
+    shared, *own = ([rng.randrange(10**6) for _ in range(3000)] for _ in range(3))
+    block, _ = recompressed([own[0] + shared, shared + own[1]], 35, rounds=5)
+    assert block.is_open[3000 : 6000 - 34].all() and block.is_open[:2950].sum() < 30
+    longest = [(level.end - level.start).max() for level in map(Symbols.unpack, block.levels)]
+    assert len(longest) == 6 and longest[:2] == [1, 2] and max(longest) >= 8
