@@ -3,7 +3,10 @@
 The first Bloom filter holds the listed keys. The second holds the other keys of the universe that the
 first lets through, the third the listed keys that the second lets through, and so on until a filter makes
 no mistake (Larisch and others, "CRLite", 2017). The size follows the list, and only the logarithm of the
-universe. Filters are built and read with built-in functions.
+universe.
+
+Filters are built and read with built-in functions. Each is a stored table of one row, which reaches the tasks
+as a scalar subquery. Expressions that read a filter must be applied to their DataFrame inside a ``workspace``.
 """
 
 import math
@@ -12,44 +15,60 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tapewatch.llm.frames import workspace
+from tapewatch.llm.frames import latest_table, workspace
+from tapewatch.sources.storage import Store, stored_table
 
 # Each hash halves a filter's mistakes. With eight, a few levels do, and each level is a Spark job.
 LEVEL_HASHES = 8
 
+# Most 64-bit words in a filter, which every executor holds: 64 MB.
+MAX_WORDS = 1 << 23
+
+# Keys of one cascade. At up to 23 hashes they fill no more than half of the largest filter.
+SHARD_KEYS = 16_000_000
+
+_CHUNK_BITS = 12
+
+
+def _bit_number(key: Column, seed: int, hash_no: Column, n_words: int) -> Column:
+    return F.pmod(F.xxhash64(F.lit(seed), hash_no, key), F.lit(64 * n_words))
+
 
-def _bit_number(key: Column, level: int, hash_no: Column, n_words: int) -> Column:
-    return F.pmod(F.xxhash64(F.lit(level), hash_no, key), F.lit(64 * n_words))
+def _in_order(place: str, value: str) -> Column:
+    return F.sort_array(F.collect_list(F.struct(place, value)))[value]
 
 
 @dataclass(frozen=True)
 class BloomFilter:
-    """One level of a cascade, as 64-bit words."""
+    """A Bloom filter, stored as the one array of ``n_words`` numbers that the table ``words`` holds."""
 
-    level: int
+    seed: int
     hashes: int
-    words: tuple[int, ...]
+    n_words: int
+    words: DataFrame
 
     @classmethod
-    def of(cls, keys: DataFrame, count: int, level: int, hashes: int) -> "BloomFilter":
-        """A half-full filter of the ``count`` values of ``key``. Only its words are collected."""
-        n_words = math.ceil(count * hashes / math.log(2) / 64)
-        bit = _bit_number(F.col("key"), level, F.col("hash_no"), n_words)
-        filled = (
-            keys.select("key", F.explode(F.sequence(F.lit(1), F.lit(hashes))).alias("hash_no"))
-            .groupBy(F.shiftright(bit, 6))
-            .agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), (bit % 64).cast("int"))))
+    def of(cls, keys: DataFrame, count: int, store: Store, seed: int = 0, hashes: int = LEVEL_HASHES) -> "BloomFilter":
+        """A half-full filter of the ``count`` values of ``key``. It has fewer hashes if ``MAX_WORDS`` demands it."""
+        n_words = min(MAX_WORDS, int(count * hashes / math.log(2) / 64) + 1)
+        hashes = max(1, min(hashes, round(64 * n_words * math.log(2) / max(count, 1))))
+        bit = _bit_number(F.col("key"), seed, F.col("hash_no"), n_words)
+        bits = keys.select("key", F.explode(F.sequence(F.lit(1), F.lit(hashes))).alias("hash_no")).select(
+            F.shiftright(bit, 6).alias("place"),
+            F.call_function("shiftleft", F.lit(1).cast("long"), (bit % 64).cast("int")).alias("word"),
         )
-        words = dict(filled.collect())
-        return cls(level, hashes, tuple(words.get(place, 0) for place in range(n_words)))
+        blanks = keys.sparkSession.range(n_words, numPartitions=1).select("id", F.lit(0))
+        words = bits.union(blanks).groupBy("place").agg(F.bit_or("word").alias("word"))
+        chunk = F.shiftright("place", _CHUNK_BITS).alias("chunk")
+        chunks = words.groupBy(chunk).agg(_in_order("place", "word").alias("words"))
+        return cls(seed, hashes, n_words, store(chunks.agg(F.flatten(_in_order("chunk", "words")).alias("words"))))
 
     def admits(self, key: Column) -> Column:
-        # One string reaches the JVM far faster than a list, and is folded into a constant there.
-        words = F.split(F.lit(",".join(map(str, self.words))), ",").cast("array<bigint>")
+        """True for every key of the filter, and for a few others."""
 
         def is_set(hash_no: Column) -> Column:
-            bit = _bit_number(key, self.level, hash_no, len(self.words))
-            return F.getbit(words[F.shiftright(bit, 6).cast("int")], (bit % 64).cast("int")) == 1
+            bit = _bit_number(key, self.seed, hash_no, self.n_words)
+            return F.getbit(self.words.scalar()[F.shiftright(bit, 6).cast("int")], (bit % 64).cast("int")) == 1
 
         return F.forall(F.sequence(F.lit(1), F.lit(self.hashes)), is_set)
 
@@ -62,21 +81,21 @@ class BloomCascade:
     def build(cls, listed: DataFrame, universe: DataFrame, hashes: int = LEVEL_HASHES) -> "BloomCascade":
         """Encode which keys of ``universe`` are ``listed``. Both have a column ``key``, which may repeat.
 
-        The caller bounds the list: the cascade takes two to six bytes for each of its keys.
+        The cascade takes two to four bytes for each listed key, of which there may be about ``SHARD_KEYS``.
         """
         count = listed.count()
         if not count:
             return cls(())
         # The first level lets through about as many wrong keys as there are listed ones, at any size.
         first_hashes = max(hashes, math.ceil(math.log2(1 + universe.count() / count)))
-        levels = [BloomFilter.of(listed, count, 0, first_hashes)]
         with workspace(listed.sparkSession) as store:
+            levels = [BloomFilter.of(listed, count, stored_table, 0, first_hashes)]
             admitted = universe.where(levels[0].admits(F.col("key"))).select("key", F.lit(False).alias("listed"))
             both = admitted.union(listed.select("key", F.lit(True)))
             undecided = store(both.groupBy("key").agg(F.max("listed").alias("listed")))
             while count := (mistaken := undecided.where(F.col("listed") == (len(levels) % 2 == 0))).count():
-                levels.append(BloomFilter.of(mistaken, count, len(levels), hashes))
-                undecided = undecided.where(levels[-1].admits(F.col("key")))
+                levels.append(BloomFilter.of(mistaken, count, stored_table, len(levels), hashes))
+                undecided = store(undecided.where(levels[-1].admits(F.col("key"))))
         return cls(tuple(levels))
 
     def contains(self, key: Column) -> Column:
@@ -85,3 +104,27 @@ class BloomCascade:
         for level in reversed(self.levels):
             verdict = level.admits(key) & ~verdict
         return verdict
+
+
+def keep_listed(rows: DataFrame, keys: str, listed: DataFrame, shard_keys: int = SHARD_KEYS) -> DataFrame:
+    """Leave in the array column ``keys`` exactly those that are a ``key`` of ``listed``. No row is shuffled.
+
+    The list is hashed into shards of about ``shard_keys`` keys. Each has its own cascade and its own pass over
+    the rows, so an executor holds one cascade at a time however long the list is.
+    """
+    shards = max(1, math.ceil(listed.count() / shard_keys))
+
+    def sifted(rows: DataFrame, shard: int) -> DataFrame:
+        def is_due(key: Column) -> Column:
+            return F.pmod(F.hash(key), F.lit(shards)) == shard
+
+        # A plain explode would make the optimizer work out every array twice, to see first whether it is empty.
+        universe = rows.select(F.explode_outer(keys).alias("key"))
+        cascade = BloomCascade.build(*(table.where(is_due(F.col("key"))) for table in (listed, universe)))
+        return rows.withColumn(keys, F.filter(keys, lambda key: ~is_due(key) | cascade.contains(key)))
+
+    with workspace(rows.sparkSession), latest_table(rows.sparkSession) as advance:
+        for shard in range(shards - 1, 0, -1):
+            # The result reads the table of the last pass but one, which must outlast this block.
+            rows = (advance if shard > 1 else stored_table)(sifted(rows, shard))
+        return sifted(rows, 0)

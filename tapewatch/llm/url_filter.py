@@ -10,9 +10,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapewatch.functions.arrays import let
-from tapewatch.llm.bloom_cascade import BloomCascade
-from tapewatch.llm.frames import attach, lower_ascii, unused_name, with_fields
-from tapewatch.sources.storage import stored_table
+from tapewatch.llm.bloom_cascade import SHARD_KEYS, keep_listed
+from tapewatch.llm.frames import lower_ascii, unused_name, with_fields
 
 RULE_SCHEMA = "verdict string, host string, path string"
 VERDICTS = ("allow", "block")
@@ -20,9 +19,6 @@ VERDICTS = ("allow", "block")
 # Words in a host name that mark advertising, adult, gambling, drug and spam sites.
 BLOCKED_WORDS = ("ads", "adult", "bets", "betting", "casino", "pills", "poker", "porn", "spam", "viagra", "xxx")
 
-# Most keys in a cascade, which travels with the plan: about 10 MB. A longer list is joined.
-CASCADE_KEYS = 2_000_000
-
 
 def _url_part(group: int) -> Column:
     return F.coalesce(F.regexp_extract(F.col("url").cast("string"), "://([^/?#]*)([^?#]*)", group), F.lit(""))
@@ -64,23 +60,24 @@ def _judgement(host: Column, path: Column, listed: Column) -> Column:
 
 
 def judge_urls(
-    pages: DataFrame, rules: DataFrame, blocked_words: Sequence[str] = BLOCKED_WORDS, cascade_keys: int = CASCADE_KEYS
+    pages: DataFrame, rules: DataFrame, blocked_words: Sequence[str] = BLOCKED_WORDS, shard_keys: int = SHARD_KEYS
 ) -> DataFrame:
     """Add ``host``, ``path``, ``rule``, ``verdict`` and ``blocked_word`` by ``url``, replacing any of those names.
 
     ``rules`` has the columns of ``RULE_SCHEMA``. A rule fits its host and all subdomains if the URL's path
     starts with the rule's. The longest rule wins; on a tie the longer host, and then ``block``. Where no
-    rule fits, a host with a blocked word is blocked and any other is allowed.
+    rule fits, a host with a blocked word is blocked and any other is allowed. A list of any length goes
+    through cascades, of ``shard_keys`` keys each; that number never changes the result.
 
     A null URL, or one without ``://``, has an empty host and path. A rule with a null path fits every path,
     and one with a null host or an unknown verdict is ignored. Repeated rules count once, repeated pages
-    each get their verdict, and either table may be empty. ``pages`` is read more than once, so it must
-    give the same rows each time.
+    each get their verdict, and either table may be empty. A very long URL is read whole, and has no more rule
+    keys than a short one. ``pages`` is read more than once, so it must give the same rows each time.
     """
     rule_host, rule_path = lower_ascii(F.col("host")), F.coalesce("path", F.lit(""))
     usable = rules.where(F.col("verdict").isin(*VERDICTS) & F.col("host").isNotNull())
-    count, most_labels, path_lengths = usable.agg(
-        F.count("*"), F.max(F.size(F.split("host", r"\."))), F.sort_array(F.collect_set(F.length(rule_path)))
+    most_labels, path_lengths = usable.agg(
+        F.max(F.size(F.split("host", r"\."))), F.sort_array(F.collect_set(F.length(rule_path)))
     ).first()
     words = pages.sparkSession.range(1).select(F.explode(F.lit(list(blocked_words)).cast("array<string>")))
     listed = usable.select(_key(F.col("verdict"), rule_host, rule_path).alias("key"))
@@ -88,11 +85,6 @@ def judge_urls(
 
     host, path = lower_ascii(_url_part(1)), _url_part(2)
     keys = let(F.array(host, path), lambda parts: _possible_keys(parts[0], parts[1], most_labels or 1, path_lengths))
-    if count + len(blocked_words) <= cascade_keys:
-        cascade = BloomCascade.build(listed, pages.select(F.explode(keys).alias("key")))
-        return with_fields(pages, let(F.filter(keys, cascade.contains), lambda found: _judgement(host, path, found)))
-
-    place, name = F.concat(host, path), unused_name(pages, "listed_keys")
-    fitting = pages.select(place.alias("place"), F.explode(keys).alias("key")).join(listed, "key", "left_semi")
-    found = stored_table(fitting.groupBy("place").agg(F.collect_set("key").alias(name)))
-    return with_fields(attach(pages, place, found), _judgement(host, path, F.col(name))).drop(name)
+    name = unused_name(pages, "listed_keys")
+    found = keep_listed(pages.withColumn(name, keys), name, listed, shard_keys)
+    return with_fields(found, _judgement(host, path, F.col(name))).drop(name)

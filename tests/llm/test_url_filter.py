@@ -6,8 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tapewatch.llm import queries
-from tapewatch.llm.bloom_cascade import BloomCascade
-from tapewatch.llm.url_filter import BLOCKED_WORDS, CASCADE_KEYS, RULE_SCHEMA, judge_urls
+from tapewatch.llm.bloom_cascade import SHARD_KEYS, BloomCascade
+from tapewatch.llm.frames import workspace
+from tapewatch.llm.url_filter import BLOCKED_WORDS, RULE_SCHEMA, judge_urls
 from tests.llm import brute_force
 from tests.llm.made_up import bag, frame
 
@@ -23,13 +24,14 @@ def test_a_cascade_is_exact_where_its_first_filter_is_not(spark):
     is_listed = F.col("key") % 20 == 0
     cascade = BloomCascade.build(universe.where(is_listed), universe.union(universe), hashes=3)
     assert len(cascade.levels) > 3
-    assert universe.where(cascade.levels[0].admits(F.col("key")) != is_listed).count() > 100
-    assert universe.where(cascade.contains(F.col("key")) != is_listed).count() == 0
-    assert 8 * sum(len(level.words) for level in cascade.levels) < 2 * 2000
+    with workspace(spark):
+        assert universe.where(cascade.levels[0].admits(F.col("key")) != is_listed).count() > 100
+        assert universe.where(cascade.contains(F.col("key")) != is_listed).count() == 0
+    assert 8 * sum(level.n_words for level in cascade.levels) < 2 * 2000
 
 
-@pytest.mark.parametrize("cascade_keys", [CASCADE_KEYS, 0], ids=["cascade", "join"])
-def test_many_overlapping_rules(spark, capsys, cascade_keys):
+@pytest.mark.parametrize("shard_keys", [SHARD_KEYS, 40], ids=["one cascade", "three cascades"])
+def test_many_overlapping_rules(spark, capsys, shard_keys):
     rng = random.Random(1)
 
     def host(depth):
@@ -42,11 +44,22 @@ def test_many_overlapping_rules(spark, capsys, cascade_keys):
     urls = [f"http://{host(4)}{path(6)}" for _ in range(1500)]
     unusable = [(None, "a", ""), ("block", None, ""), ("word", "a", "")]
     listed = frame(spark, [*rules, *unusable, ("block", "B.B", None)], RULE_SCHEMA)
-    judged = judge_urls(frame(spark, zip(urls), "url string"), listed, cascade_keys=cascade_keys)
+    judged = judge_urls(frame(spark, zip(urls), "url string"), listed, shard_keys=shard_keys)
     expected = ((url, *brute_force.url_verdict(url, [*rules, ("block", "b.b", "")], BLOCKED_WORDS)) for url in urls)
     assert bag(judged.drop("blocked_word").collect()) == bag(expected)
     judged.explain()
-    assert ("Join" in capsys.readouterr().out) == (cascade_keys == 0)
+    assert "Join" not in capsys.readouterr().out
+
+
+def test_millions_of_rules_need_no_join_and_no_long_plan(spark, capsys):
+    rules = spark.range(0, 4_200_000, 2).selectExpr("'block'", "concat('site', id, '.example')", "'/'")
+    pages = spark.range(0, 5_000_000, 97).selectExpr("id", "concat('https://www.site', id, '.example/a') as url")
+    judged = judge_urls(pages, rules.toDF("verdict", "host", "path"))
+    expected = {number: number % 2 == 0 and number < 4_200_000 for number in range(0, 5_000_000, 97)}
+    assert dict(judged.select("id", F.col("verdict") == "block").collect()) == expected
+    judged.explain()
+    plan = capsys.readouterr().out
+    assert "Join" not in plan and "Exchange" not in plan and len(plan) < 50_000
 
 
 def test_without_any_list_everything_is_allowed(spark):
