@@ -4,18 +4,20 @@ The fingerprint of a window of words is its smallest k-gram hash. Neighbouring w
 so a document has far fewer fingerprints than words, and yet a window that it shares with the benchmark
 has the same fingerprint on both sides. Fingerprints are joined, and each hit is extended to the windows
 around it, which are compared word for word. So nothing is missed, and no hash decides a result.
-"""
 
-from functools import reduce
+An item shorter than a window is below winnowing's guarantee, and is probed apart: its fingerprint is the hash of
+all its words, and a document offers only the grams that a Bloom filter of those lets through.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapewatch.functions.arrays import let
-from tapewatch.llm.frames import attach, lower_ascii, row_key, unused_name, whole_text, words_of, workspace
+from tapewatch.llm.bloom_cascade import BloomFilter
+from tapewatch.llm.frames import attach, lower_ascii, row_key, unused_name, whole_text, with_fields, words_of, workspace
 from tapewatch.llm.spans import merged, sliding, span, total_length
 from tapewatch.operators.execution import lookup_table
-from tapewatch.sources.storage import stored_table
+from tapewatch.sources.storage import Store, stored_table
 
 # A word is a run of ASCII letters and digits and of anything beyond ASCII.
 _WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -43,7 +45,12 @@ def winnow(words: Column, gram: int, window: int) -> Column:
     return let(sliding(F.transform(words, lambda word: F.xxhash64(word)), gram, F.xxhash64), chosen)
 
 
-def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
+def _excerpt(words: Column, start: Column, end: Column) -> Column:
+    """Some words of a text, with nulls past its end. ``slice`` would copy all of them first."""
+    return F.transform(F.sequence(start, end - 1), lambda place: F.get(words, place))
+
+
+def item_windows(benchmark: DataFrame, window: int) -> DataFrame:
     """The distinct (item, passage) of the benchmark, with the passage's ``length`` in words."""
 
     def passages(words: Column) -> Column:
@@ -54,20 +61,44 @@ def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
     return windows.distinct().withColumn("length", F.size(F.split("passage", " ")))
 
 
-def _suspect_spans(docs: DataFrame, windows: DataFrame, window: int, gram: int) -> DataFrame:
-    """For each row with a hit, the word spans where a benchmark window would lie."""
-    lengths = sorted({window, *(length for (length,) in windows.select("length").distinct().collect())})
+def _whole_items(words: Column, lengths: list[int], short_items: BloomFilter) -> Column:
+    """The (fingerprint, place) of the grams that may be a short item. Most are ruled out by their first word."""
+
+    def grams(place: Column) -> Column:
+        hashes = F.transform(F.lit(lengths), lambda length: F.xxhash64(_excerpt(words, place, place + length)))
+        admitted = F.filter(hashes, short_items.admits)
+        return F.transform(admitted, lambda value: F.struct(value.alias("fingerprint"), place.alias("place")))
+
+    places = F.transform(words, lambda word, place: F.when(short_items.admits(_opening(word)), place))
+    return F.flatten(F.transform(F.array_compact(places), grams))
 
-    def fingerprinted(length: int) -> DataFrame:
-        chosen = winnow(F.split("passage", " "), min(gram, length), length)
-        return windows.where(F.col("length") == length).select("length", F.inline(chosen))
 
-    known = reduce(DataFrame.union, map(fingerprinted, lengths)).withColumnRenamed("place", "lead").distinct()
-    # A short window chooses whatever a longer one does, so each gram size needs only its shortest window.
-    shortest = {min(gram, length): length for length in reversed(lengths)}
-    chosen = let(_words(), lambda words: F.concat(*(winnow(words, *sizes) for sizes in shortest.items())))
+def _opening(word: Column) -> Column:
+    return F.bitwise_not(F.xxhash64(word))
+
+
+def fingerprints(
+    docs: DataFrame, windows: DataFrame, window: int, gram: int, store: Store
+) -> tuple[DataFrame, DataFrame]:
+    """Both sides of the join: (row_key, fingerprint, place), and (length, fingerprint, lead) of ``item_windows``."""
+    passage, is_short = F.split("passage", " "), F.col("length") < window
+    lengths = dict(windows.where(is_short).groupBy("length").count().collect())
+    probes = [lambda words: winnow(words, gram, window)]
+    if lengths:
+        keys = F.explode(F.array(F.xxhash64(passage), _opening(passage[0]))).alias("key")
+        short_items = BloomFilter.of(windows.where(is_short).select(keys), 2 * sum(lengths.values()), store)
+        probes.append(lambda words: _whole_items(words, sorted(lengths), short_items))
+    offered = let(_words(), lambda words: F.concat(*(probe(words) for probe in probes)))
     keyed = docs.select(row_key().alias("row_key"), "text")
-    hits = keyed.select("row_key", F.inline(chosen)).join(lookup_table(known), "fingerprint")
+
+    winnowed = windows.where(~is_short).select("length", F.inline(winnow(passage, gram, window)))
+    known = winnowed.union(windows.where(is_short).select("length", F.xxhash64(passage), F.lit(0)))
+    return keyed.select("row_key", F.inline(offered)), known.withColumnRenamed("place", "lead").distinct()
+
+
+def _suspect_spans(offered: DataFrame, known: DataFrame) -> DataFrame:
+    """For each row with a hit, the word spans where a benchmark window would lie."""
+    hits = offered.join(lookup_table(known), "fingerprint")
     start = F.col("place") - F.col("lead")
     suspects = F.collect_set(span(start, start + F.col("length")))
     return hits.where(start >= 0).groupBy("row_key").agg(suspects.alias("suspects"))
@@ -80,16 +111,18 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, window: int, gram: int) -> Dat
 
     def quoted(words: Column) -> Column:
         def passage(suspect: Column) -> Column:
-            places = F.sequence(suspect["start"], suspect["end"] - 1)
-            text = F.array_join(F.transform(places, lambda place: words[place]), " ")
+            text = F.array_join(_excerpt(words, suspect["start"], suspect["end"]), " ")
             return F.struct(suspect.alias("span"), text.alias("passage"))
 
         return F.transform(F.filter("suspects", lambda suspect: suspect["end"] <= F.size(words)), passage)
 
     with workspace(docs.sparkSession) as store:
-        windows = store(_item_windows(benchmark, window))
-        suspects = store(_suspect_spans(docs, windows, window, gram))
-        texts = docs.select(row_key().alias("row_key"), "text").join(suspects, "row_key")
+        windows = store(item_windows(benchmark, window))
+        suspects = store(_suspect_spans(*fingerprints(docs, windows, window, gram, store)))
+        # Only the texts of suspects, and a few others, are worth an exchange.
+        suspected = BloomFilter.of(suspects.select(F.col("row_key").alias("key")), suspects.count(), store)
+        keyed = with_fields(docs.select("doc_id", "text"), F.struct(row_key().alias("row_key")))
+        texts = keyed.where(suspected.admits(F.col("row_key"))).join(suspects, "row_key")
         confirmed = texts.select("row_key", F.inline(let(_words(), quoted))).join(windows, "passage")
         leaks = confirmed.groupBy("row_key").agg(
             F.sort_array(F.collect_set("span")).alias("hit_spans"),

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tapewatch import settings
 from tapewatch.llm import queries
-from tapewatch.llm.decontamination import drop_contaminated, find_contamination, winnow
+from tapewatch.llm.decontamination import drop_contaminated, find_contamination, fingerprints, item_windows, winnow
+from tapewatch.llm.frames import workspace
 from tests.llm import brute_force
 from tests.llm.made_up import bag, frame, prose
 from tests.support.folders import limits
@@ -60,3 +61,15 @@ def test_a_window_at_the_end_of_a_very_long_text(spark):
 def test_winnowing_keeps_about_two_grams_in_seven(spark):
     docs = frame(spark, [(1, prose(random.Random(2), 7000))])
     assert docs.select(F.size(winnow(F.split("text", " "), 5, 10))).first()[0] == pytest.approx(2000, rel=0.1)
+
+
+def test_short_items_do_not_multiply_the_fingerprints_that_are_joined(spark):
+    rng = random.Random(3)
+    docs, long_item = frame(spark, [(number, prose(rng, 500)) for number in range(20)]), ("long", prose(rng, 30))
+
+    def offered(items):
+        with workspace(spark) as store:
+            return fingerprints(docs, item_windows(frame(spark, items, ITEM_SCHEMA), 10), 10, 5, store)[0].count()
+
+    short_items = [(f"short {length}", " ".join([*["the"] * (length - 1), "end"])) for length in range(1, 10)]
+    assert offered([long_item]) <= offered([long_item, *short_items]) < 0.31 * 20 * 500
