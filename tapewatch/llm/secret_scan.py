@@ -29,7 +29,7 @@ _SEPARATORS = ("+/", "_-")
 
 @dataclass(frozen=True)
 class Shape:
-    """A secret that is known by its looks: ``group`` of a match, if it has ``min_length`` characters."""
+    """A secret that is known by its looks: a match that ends in a ``group`` of ``min_length`` characters or more."""
 
     kind: str
     pattern: str
@@ -49,15 +49,24 @@ SHAPES = (
 )
 
 
-def _finding(kind: str, match: Column, p_value: Column) -> Column:
-    start, end = match["start"].alias("start"), match["end"].alias("end")
-    return F.struct(F.lit(kind).alias("kind"), start, end, p_value.cast("double").alias("p_value"))
+def _finding(kind: str, match: Column, p_value: Column, secret: Column) -> Column:
+    fields = {
+        "kind": F.lit(kind),
+        "start": match["start"],
+        "end": match["end"],
+        "p_value": p_value.cast("double"),
+        "secret_start": match["end"] - F.length(secret),
+    }
+    return F.struct(*(value.alias(name) for name, value in fields.items()))
 
 
 def _shaped(text: Column, shape: Shape) -> Column:
-    found = spans.matches(text, shape.pattern, shape.group)
-    long_enough = F.filter(found, lambda match: match["end"] - match["start"] >= shape.min_length)
-    return F.transform(long_enough, lambda match: _finding(shape.kind, match, F.lit(None)))
+    def finding(match: Column) -> Column:
+        secret = F.regexp_extract(match["value"], shape.pattern, shape.group) if shape.group else match["value"]
+        return _finding(shape.kind, match, F.lit(None), secret)
+
+    found = F.transform(spans.matches(text, shape.pattern), finding)
+    return F.filter(found, lambda item: item["end"] - item["secret_start"] >= shape.min_length)
 
 
 def _runs(token: Column, symbols: str, min_length: int) -> Column:
@@ -104,7 +113,7 @@ def _tested_tokens(text: Column, min_length: int) -> Column:
         token = match["value"]
         alphabet = F.when(token.rlike("[0-9]") & token.rlike("[A-Za-z]"), infer_alphabet(token))
         p_value = let(alphabet, lambda symbols: F.when(symbols.isNotNull(), randomness(token, symbols)))
-        return _finding(RANDOM, match, p_value)
+        return _finding(RANDOM, match, p_value, token)
 
     tokens = spans.matches(text, rf"(?<![\w+/-])[\w+/-]{{{min_length},}}+")
     parts = F.flatten(F.transform(tokens, lambda token: _parts(token, min_length)))
@@ -130,8 +139,9 @@ def _not_dismissed(tokens: Column, rate: float) -> Column:
 def secret_spans(
     text: Column, shapes: Sequence[Shape] = SHAPES, min_length: int = 20, false_discovery_rate: float = 0.02
 ) -> Column:
-    """The (kind, start, end, p_value) of the secrets in a text, by start.
+    """The (kind, start, end, p_value, secret_start) of the secrets in a text, by start.
 
+    A span is a whole match, such as ``token=abcdef``, and the secret itself begins at ``secret_start``.
     Tokens of ``min_length`` characters or more are tested. Those that pass have the kind ``random``
     and a p-value, unless another span covers them. Spans of two shapes, or two parts of a token, may overlap.
     """
@@ -153,7 +163,11 @@ def find_secrets(docs: DataFrame, **options) -> DataFrame:
 
 
 def redact_secrets(docs: DataFrame, **options) -> DataFrame:
-    """Replace the secrets in ``text`` by placeholders such as ``<HEX>``. Nothing else changes, and null stays null."""
+    """Replace the secrets in ``text`` by placeholders such as ``<HEX>``. The name that one is assigned to stays.
+
+    No other column changes, whatever its name. Null stays null, and the cases of ``find_secrets`` hold here too.
+    """
     name = unused_name(docs, "secret_spans")
     found = with_fields(docs, F.struct(secret_spans(whole_text(), **options).alias(name)))
-    return found.withColumn("text", spans.redacted(F.col("text"), F.col(name))).drop(name)
+    secrets = spans.in_order(F.transform(name, lambda item: item.withField("start", item["secret_start"])))
+    return found.withColumn("text", spans.redacted(F.col("text"), secrets)).drop(name)

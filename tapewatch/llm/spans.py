@@ -43,17 +43,14 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
     return let(values, lambda items: F.aggregate(steps(items), items, doubled))
 
 
-def matches(text: Column, pattern: str, group: int = 0) -> Column:
-    """The leftmost non-overlapping matches of a pattern, as spans with their ``value``, in code points.
-
-    With ``group``, a span is that group of its match, which must end where the match does.
-    """
+def matches(text: Column, pattern: str) -> Column:
+    """The leftmost non-overlapping matches of a pattern, as spans with their ``value``, in code points."""
 
     def located(found: Column) -> Column:
         gaps = F.slice(F.split(text, pattern), 1, F.size(found))
         strides = F.zip_with(gaps, found, lambda gap, match: F.length(gap) + F.length(match))
         return F.zip_with(
-            F.regexp_extract_all(text, F.lit(pattern), group) if group else found,
+            found,
             running(strides, lambda before, stride: before + stride),
             lambda value, end: span(end - F.length(value), end).withField("value", value),
         )

@@ -1,11 +1,16 @@
 """What the corpus operators compute, stated as directly as possible and with no regard for speed."""
 
 import hashlib
+import math
 import re
 import string
+import unicodedata
 from collections import Counter
 from fractions import Fraction
-from itertools import combinations, groupby
+from itertools import combinations, groupby, pairwise
+from statistics import NormalDist
+
+import xxhash
 
 _LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
@@ -69,7 +74,7 @@ def shaped_secrets(text):
         "hex": ("[0-9a-f]+", 0, 24),
     }
     found = [
-        (kind, *match.span(group))
+        (kind, *match.span())
         for kind, (pattern, group, shortest) in kinds.items()
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= shortest
@@ -77,6 +82,76 @@ def shaped_secrets(text):
     return sorted(found, key=lambda item: item[1])
 
 
+def randomness(token, alphabet):
+    """Fisher's combination of two chi-squared tests, a runs test and a test of serial correlation."""
+    size, length, tail = len(alphabet), len(token), lambda score: NormalDist().cdf(-score)
+
+    def chi_squared(classes):
+        due = {members: length * len(members) / size for members in classes if members}
+        statistic = sum((sum(map(token.count, members)) - count) ** 2 / count for members, count in due.items())
+        freedom = len(due) - 1
+        return tail(((statistic / freedom) ** (1 / 3) - 1 + 2 / (9 * freedom)) / math.sqrt(2 / (9 * freedom)))
+
+    steps = list(pairwise(alphabet.index(symbol) - (size - 1) / 2 for symbol in token))
+    changes, products = sum(one * other < 0 for one, other in steps), sum(one * other for one, other in steps)
+    p_values = (
+        chi_squared(alphabet),
+        chi_squared(re.sub(others, "", alphabet) for others in ("[^0-9]", "[^A-Z]", "[0-9A-Z]")),
+        2 * tail(abs(changes - len(steps) / 2) / math.sqrt(len(steps) / 4)),
+        2 * tail(abs(products) / ((size**2 - 1) / 12) / math.sqrt(len(steps))),
+    )
+    evidence = -sum(math.log(max(p_value, 1e-300)) for p_value in p_values)
+    return sum(math.exp(-evidence) * evidence**power / math.factorial(power) for power in range(4))
+
+
+def random_tokens(tokens, alphabets, rate=0.02):
+    """The tokens of one document that weighted false-discovery control does not dismiss, with their p-values."""
+    tested = [token for token in tokens if len(token) >= 20 and re.search("[0-9]", token) and not token.isdigit()]
+    p_values = {token: randomness(token, next(a for a in alphabets if set(token) <= set(a))) for token in tested}
+    mean_weight = sum(1 / len(token) / len(tested) for token in tested)
+    weighted = {token: p_value * mean_weight * len(token) for token, p_value in p_values.items()}
+    ranked = enumerate(sorted(weighted.values()), 1)
+    cutoff = max((value for rank, value in ranked if value <= rate * rank / len(tested)), default=-1)
+    return {token: p_values[token] for token in tested if weighted[token] > cutoff}
+
+
+def rendezvous_shard(key, weights):
+    """The shard with the highest bid. Spark's ``xxhash64`` starts at 42, seeds a value by the last and skips nulls."""
+    key_hash = 42 if key is None else xxhash.xxh64_intdigest(str(key).encode(), 42)
+    seed = xxhash.xxh64_intdigest(key_hash.to_bytes(8, "little"), 42)
+    draws = (xxhash.xxh64_intdigest(shard.to_bytes(4, "little"), seed) / 2**64 for shard in range(len(weights)))
+    bids = [draw ** (1 / weight) if weight else 0 for draw, weight in zip(draws, weights)]
+    return bids.index(max(bids))
+
+
+def shard_order(key):
+    """Where a key comes within its shard: by its hash as a signed number."""
+    return 42 if key is None else int.from_bytes(xxhash.xxh64_digest(str(key).encode(), 42), signed=True)
+
+
+def is_good(text, stop_words):
+    """The verdict of the default quality rules. Without ``stop_words``, the rule about them does not apply."""
+    found, counts = words(text), quality_counts(text)
+    if len(found) < 20:
+        return False
+    lines = [line for line in text.split("\n") if words(line)]
+    kinds = [unicodedata.category(character) for word in found for character in word]
+    always = (
+        2.5 <= len(kinds) / len(found) <= 12,
+        counts["n_symbols"] / len(found) <= 0.1,
+        sum(kind[0] not in "LM" for kind in kinds) / len(kinds) <= 0.4,
+        kinds.count("Lu") / len(kinds) <= 0.4,
+        counts["n_repeat_words"] / len(found) <= 0.3,
+        counts["n_dup_lines"] / len(lines) <= 0.5,
+    )
+    if_long = (
+        not stop_words or sum(word in stop_words for word in found) / len(found) >= 0.04,
+        sum(bool(re.match(r"(?a)\s*[-*•‣◦]\s", line)) for line in lines) / len(lines) <= 0.9,
+        sum(line.rstrip(" ").removesuffix("\r").endswith(("...", "…")) for line in lines) / len(lines) <= 0.5,
+    )
+    return all(always) and (len(found) < 50 or all(if_long))
+
+
 def quality_counts(text):
     found = tuple(words(text))
     lines = [line for line in (text or "").split("\n") if words(line)]

@@ -33,6 +33,27 @@ def test_leaked_secrets(spark, corpus):
     assert bag(queries.leaked_secrets(spark, corpus.path).collect()) == bag(expected(*row) for row in corpus.documents)
 
 
+def test_an_assignment_is_reported_with_its_name(spark):
+    found, too_short = found_in(spark, ["password=hunter22", "password=abcde"])
+    assert (found, too_short) == ([("assign", 0, 17, None, 9)], [])
+
+
+def test_the_battery_and_its_false_discovery_control_equal_plain_python(spark):
+    rng, alphabets = random.Random(8), list(randomness.ENCODINGS.values())
+
+    def token():
+        alphabet = rng.choice(alphabets[1:6])
+        return "".join(rng.choices(rng.sample(alphabet, rng.randint(12, len(alphabet))), k=rng.randint(15, 70)))
+
+    families = [[token() for _ in range(rng.randint(1, 8))] for _ in range(150)]
+    texts, verdicts = list(map(" ".join, families)), []
+    for tokens, text, spans in zip(families, texts, found_in(spark, texts)):
+        expected = brute_force.random_tokens(tokens, alphabets)
+        assert {text[span.start : span.end]: span.p_value for span in spans} == pytest.approx(expected, rel=0.01)
+        verdicts += [token in expected for token in tokens]
+    assert 0.2 < statistics.mean(verdicts) < 0.8
+
+
 def test_jumbled_fragments_match_the_plain_patterns(spark):
     fragments = (
         *("token", "Api_Key=", "passwd :", "ſecret=", "to\u212aen=", "=", " ", "'", '"', "abc", "é😀", "\n"),
@@ -102,6 +123,12 @@ def test_redaction_keeps_the_name_of_an_assignment(spark):
     assert sorted(redact_secrets(frame(spark, enumerate(cases))).collect()) == list(enumerate(cases.values()))
 
 
+@pytest.mark.parametrize("count", [0, 2])
+def test_redaction_leaves_a_clashing_column_alone(spark, count):
+    docs = frame(spark, [("token=abcdef", "mine")] * count, "text string, secret_spans string")
+    assert redact_secrets(docs).collect() == [("token=<ASSIGN>", "mine")] * count
+
+
 def test_a_very_long_key_and_very_many_secrets(spark):
     key = "".join(random.Random(5).choices(randomness.ENCODINGS["base64"], k=300_000))
     one, many = found_in(spark, [key, "é password=hunter22 " * 50_000])
