@@ -64,7 +64,8 @@ def assign_shards(rows: DataFrame, key: str, weights: Sequence[float], tie_break
 def write_shards(rows: DataFrame, key: str, weights: Sequence[float], path: str) -> None:
     """Write the rows as Parquet into one new folder per shard, ``shard=<number>``. ``path`` must not exist.
 
-    A large shard is written by many tasks, as files of about the session's advisory partition size.
+    A large shard is written by many tasks, as files of about the session's advisory partition size. The
+    folder's number replaces a column named ``shard``, and an empty table writes no folder but ``path``.
     """
     sharded = rows.withColumn("shard", rendezvous_shard(F.col(key), weights))
     sharded.hint("rebalance", "shard").write.partitionBy("shard").parquet(path)

@@ -3,7 +3,7 @@
 import random
 
 from tapewatch.llm import queries
-from tapewatch.llm.quality import Rule, apply_rules, keep_good
+from tapewatch.llm.quality import STOP_WORDS, Rule, apply_rules, keep_good
 from tests.llm import brute_force
 from tests.llm.made_up import bag, frame, prose
 
@@ -25,6 +25,15 @@ def test_quality_verdicts(spark, corpus):
     assert not any(row.kept and row.base_failed for row in rows)
 
 
+def test_verdicts_equal_the_rules_in_plain_python(spark, corpus):
+    stop_words = set(" ".join(STOP_WORDS.values()).split())
+    expected = (
+        (doc_id, brute_force.is_good(text, stop_words if language in (None, *STOP_WORDS) else None))
+        for doc_id, text, language in corpus.rows("documents", "doc_id", "text", "lang")
+    )
+    assert bag(queries.quality_verdicts(spark, corpus.path).select("doc_id", "kept").collect()) == bag(expected)
+
+
 def test_verdicts_agree_with_the_labels(spark, sample_corpus):
     labels = dict(sample_corpus.rows("labels", "doc_id", "quality"))
     verdicts = queries.quality_verdicts(spark, sample_corpus.path).where("n_words >= 20").collect()

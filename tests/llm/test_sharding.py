@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tapewatch.llm import queries
 from tapewatch.llm.sharding import assign_shards, rendezvous_shard, write_shards
 from tapewatch.sources.storage import session_settings
+from tests.llm import brute_force
 from tests.llm.made_up import bag, frame, odd_documents
 
 
@@ -27,12 +28,27 @@ def test_document_shards(spark, corpus):
     assert_gapless(rows)
 
 
+def test_shards_and_slots_equal_plain_python(spark, corpus):
+    def order(row):
+        content = (row[1] or "").encode()
+        return brute_force.shard_order(row[0]), len(content), zlib.crc32(content)
+
+    expected, filled = [], Counter()
+    for row in sorted(corpus.documents, key=order):
+        shard, grown = (brute_force.rendezvous_shard(row[0], [1] * shards) for shards in (16, 17))
+        expected.append((row[0], order(row)[2], shard, filled[shard], grown))
+        filled[shard] += 1
+    found = queries.document_shards(spark, corpus.path).select("doc_id", "text_crc32", "shard", "slot", "grown_shard")
+    assert bag(found.collect()) == bag(expected)
+
+
 def test_shares_follow_the_weights_and_changes_move_few_keys(spark):
     layouts = ([1, 2, 5], [1, 2, 5, 2], [1, 0, 5])
     placed = spark.range(40_000).select(*(rendezvous_shard(F.col("id"), weights) for weights in layouts)).collect()
     for weights, shards in zip(layouts, zip(*placed)):
         shares = [shards.count(shard) / len(shards) for shard in range(len(weights))]
         assert shares == pytest.approx([weight / sum(weights) for weight in weights], abs=0.01)
+        assert list(shards[:500]) == [brute_force.rendezvous_shard(key, weights) for key in range(500)]
     assert all(grown in (shard, 3) and (shrunk == shard or shard == 1) for shard, grown, shrunk in placed)
 
 
@@ -60,3 +76,11 @@ def test_written_shards_hold_every_row(spark, tmp_path):
     assert sorted(path.name for path in tmp_path.glob("shards/shard=*")) == ["shard=0", "shard=1", "shard=2"]
     expected = assign_shards(docs, "doc_id", [1, 1, 1]).select("doc_id", "text", "shard")
     assert bag(spark.read.parquet(str(tmp_path / "shards")).collect()) == bag(expected.collect())
+
+
+@pytest.mark.parametrize("rows", [[], [(1, "long " * 2_000_000, "stale")]], ids=["empty", "very long"])
+def test_writing_replaces_a_shard_column(spark, tmp_path, rows):
+    path = str(tmp_path / "shards")
+    write_shards(frame(spark, rows, "doc_id bigint, text string, shard string"), "doc_id", [0, 1], path)
+    written = spark.read.schema("doc_id bigint, text string, shard int").parquet(path)
+    assert bag(written.collect()) == bag((doc_id, text, 1) for doc_id, text, _ in rows)
