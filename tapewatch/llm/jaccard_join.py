@@ -8,31 +8,42 @@ Two similar sets differ in few shingles, so they agree in some segment, exactly
    that the principle asks for over the segments whose inverted lists are shortest.
 3. Each set is verified against its *hub*, the most typical set that it meets in a list. The sets that pass
    are connected through it and are never compared with each other, however many they are.
-4. The remaining candidates are verified in tiles of bounded size, and all links are closed into components.
+4. The probes that lead to another component are screened by size and parities. While many are left, each set
+   verifies its most promising one and the components grow. Then all the rest are verified.
+
+No pair is verified twice, or once it is known to be connected. Only verification moves a set's shingles.
 """
 
+import math
 from fractions import Fraction
+from itertools import count
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tapewatch.llm import segments
+from tapewatch.llm import candidates, segments
+from tapewatch.llm.bloom_cascade import BloomFilter
 from tapewatch.llm.components import component_roots
-from tapewatch.llm.frames import attach, digest, row_key, spread, unused_name, whole_text, workspace
-from tapewatch.llm.overlaps import LINK_SCHEMA, Verifier
-from tapewatch.settings import task_count
+from tapewatch.llm.frames import attach, digest, row_key, spread, unused_name, whole_text, with_fields, workspace
 from tapewatch.sources.storage import Store, scratch_tables, stored_table
 
-# Bytes of text that a tile indexes, where a short text counts as a thousandth of that, and how many times as
-# much it streams past the index.
-BLOCK_BYTES = 1 << 20
-_BLOCKS_PER_PARTY = 4
+# Members of an inverted list that a task holds at a time.
+BLOCK_MEMBERS = 1024
+
+# All the candidates that are left are verified at once when they are no more than this many for each indexed set.
+_LAST_PAIRS_PER_SET = 2
 
 
-def _distinct_sets(docs: DataFrame, partitioning: segments.Partitioning) -> DataFrame:
-    texts = docs.groupBy(whole_text().alias("text")).agg(F.min("doc_id").alias("first_id"))
+def _distinct_sets(docs: DataFrame, keys: DataFrame, partitioning: segments.Partitioning, store: Store) -> DataFrame:
+    """One row for each text. Copies are counted by their ``keys``, and only they are shuffled."""
+    copied = store(keys.groupBy(F.col("text_key").alias("key")).count().where("count > 1"))
+    may_be_copy = BloomFilter.of(copied, copied.count(), store).admits(F.col("text_key"))
+    texts = docs.select(F.col("doc_id").alias("first_id"), whole_text().alias("text"))
+    texts = with_fields(texts, F.struct(digest(F.col("text")).alias("text_key")))
+    copies = texts.where(may_be_copy).groupBy("text_key")
+    collapsed = copies.agg(F.min("first_id").alias("first_id"), F.first("text").alias("text"))
+    named = texts.where(~may_be_copy).unionByName(collapsed).withColumn("set_id", F.monotonically_increasing_id())
     measure = F.arrow_udf(partitioning.measure, segments.MEASURE_SCHEMA)
-    named = texts.withColumns({"set_id": F.monotonically_increasing_id(), "text_key": digest(F.col("text"))})
     return named.withColumn("measure", measure("text")).select(*named.columns, "measure.*")
 
 
@@ -58,7 +69,8 @@ def _list_members(entries: DataFrame, store: Store) -> DataFrame:
     )
     matched = entries.join(store(lengths.where("wholes > 0 AND wholes + deletions > 1")), "signature")
     entry = F.struct("segment", "signature", "share", "wholes", "deletions")
-    seats = matched.repartition("seat").groupBy("seat", "spare").agg(F.collect_list(entry).alias("entries"))
+    by_seat = matched.repartition("seat").groupBy("seat", "segments", "spare")
+    seats = by_seat.agg(F.collect_list(entry).alias("entries"))
     return seats.mapInArrow(segments.allocate_probes, segments.MEMBER_SCHEMA)
 
 
@@ -71,62 +83,41 @@ def _meetings(members: DataFrame, store: Store) -> DataFrame:
     return members.drop("typicality").join(store(lists.where("met").drop("met")), "list_id")
 
 
-def _families(meetings: DataFrame, texts: DataFrame, verifier: Verifier, store: Store) -> DataFrame:
-    """Each set with its ``family``: twice its hub's id, plus 1 if the two are similar."""
-    hubs = store(meetings.groupBy("set_id").agg(F.max("leader")["id"].alias("hub")))
-    hub_texts = texts.select(F.col("set_id").alias("hub"), F.col("text").alias("hub_text"))
-    similar = F.arrow_udf(verifier.pairs, "boolean")("text", "hub_text")
-    pairs = hubs.join(texts, "set_id").join(hub_texts, "hub")
-    return pairs.select("set_id", "text", (2 * F.col("hub") + similar.cast("long")).alias("family"))
-
-
-def _visits(meetings: DataFrame, families: DataFrame, block_bytes: int, store: Store) -> DataFrame:
-    """Each pair of families that meet in a list, with their bytes. The smaller is the ``visitor``."""
-    weight = F.sum(F.greatest(F.length("text"), F.lit(block_bytes // 1000))).alias("bytes")
-    present = meetings.join(families.select("set_id", "family"), "set_id").select("list_id", "family", "probing")
-    present = store(present.distinct().join(store(families.groupBy("family").agg(weight)), "family"))
-    probing = present.where("probing").select("list_id", F.struct("bytes", "family").alias("one"))
-    filed = present.where("NOT probing").select("list_id", F.struct("bytes", "family").alias("other"))
-    met = probing.join(filed, "list_id").where("one.family != other.family OR one.family % 2 = 0")
-    return met.select(F.least("one", "other").alias("visitor"), F.greatest("one", "other").alias("host")).distinct()
-
-
-def _tiles(visits: DataFrame, families: DataFrame, block_bytes: int, store: Store) -> DataFrame:
-    """Cut each host into blocks and its visitors into parties. A tile is one block with one party."""
-
-    def one_of(count: str) -> Column:
-        return F.pmod(F.xxhash64("set_id"), F.col(count))
-
-    def each_of(count: str) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
-
-    layouts = visits.groupBy(F.col("host.family").alias("host")).agg(
-        F.ceil(F.max("host.bytes") / block_bytes).alias("blocks"),
-        F.ceil(F.sum("visitor.bytes") / (_BLOCKS_PER_PARTY * block_bytes)).alias("parties"),
-    )
-    layouts = store(layouts)
-    hosts = families.join(layouts, F.col("family") == F.col("host"))
-    hosts = hosts.withColumns({"block": one_of("blocks"), "party": each_of("parties")})
-    visitors = visits.select("visitor.family", F.col("host.family").alias("host")).join(layouts, "host")
-    visitors = visitors.join(families, "family").withColumns({"block": each_of("blocks"), "party": one_of("parties")})
-    both = hosts.withColumn("is_visitor", F.lit(False)).unionByName(visitors.withColumn("is_visitor", F.lit(True)))
-    # Two tiles with one hash would only compare more pairs.
-    tiled = both.select(F.xxhash64("host", "block", "party").alias("tile"), "is_visitor", "set_id", "text")
-    return tiled.repartition(task_count(tiled), "tile").sortWithinPartitions("tile", "is_visitor")
-
-
-def _links(sets: DataFrame, partitioning: segments.Partitioning, block_bytes: int, store: Store) -> DataFrame:
-    """Verified links between sets that connect whatever all similar pairs would."""
-    verifier = Verifier(partitioning.width, partitioning.threshold)
-    open_sets = store(sets.select("set_id", "text").join(store(_open_sets(sets, partitioning)), "set_id"))
+def _connect(meetings: DataFrame, sets: DataFrame, threshold: Fraction, block_members: int, store: Store) -> DataFrame:
+    """The ``component_roots`` of all similar pairs, from as few verified ones as will do."""
+    pairs = meetings.groupBy(F.col("set_id").alias("one")).agg(F.max("leader")["id"].alias("other"))
+    tried = roots = pairs.limit(0)
+    members, few, left, is_last = meetings, _LAST_PAIRS_PER_SET * sets.count(), math.inf, False
+    for pass_no in count():
+        unordered = pairs.select(F.greatest("one", "other").alias("one"), F.least("one", "other").alias("other"))
+        verdicts = store(candidates.verified(store(unordered.where("one > other").subtract(tried)), sets, threshold))
+        tried = tried.union(verdicts.select("one", "other"))
+        roots = component_roots(verdicts.where("is_similar").select("one", "other").union(roots), store)
+        if is_last:
+            break
+        with scratch_tables(sets.sparkSession) as briefly:
+            contested = candidates.contested_members(members, roots, block_members, briefly)
+            members = store(candidates.with_chains(contested, sets))
+        screened = candidates.screened_pairs(members, threshold)
+        best = store(candidates.best_pairs(screened, pass_no))
+        before, left = left, best.agg(F.sum("others")).first()[0]
+        if left is None:
+            break
+        # Candidates that outlast a pass are mostly near misses, which no other link will settle.
+        is_last = left <= few or left > 0.8 * before
+        pairs = candidates.remaining_pairs(screened, sets, threshold) if is_last else best
+    return roots
+
+
+def _roots(sets: DataFrame, partitioning: segments.Partitioning, block_members: int, store: Store) -> DataFrame:
+    """Index the sets that may have a partner, and connect the similar ones."""
+    sketch = F.arrow_udf(partitioning.sketch, segments.SKETCH_SCHEMA)("text").alias("sketch")
+    texts = sets.select("set_id", "size", "text").join(store(_open_sets(sets, partitioning)), "set_id")
+    open_sets = store(texts.select("*", sketch).select("set_id", "size", "own_open", "guest_open", "sketch.*"))
     with scratch_tables(sets.sparkSession) as briefly:
         entries = briefly(spread(open_sets).mapInArrow(partitioning.index_entries, segments.ENTRY_SCHEMA))
         meetings = store(_meetings(briefly(_list_members(entries, briefly)), briefly))
-    texts = open_sets.select("set_id", F.col("text").cast("binary"))
-    families = store(_families(meetings, texts, verifier, store))
-    to_hubs = families.where(F.col("family") % 2 == 1).select("set_id", F.shiftright("family", 1))
-    tiles = _tiles(store(_visits(meetings, families, block_bytes, store)), families, block_bytes, store)
-    return tiles.mapInArrow(verifier.tiles, LINK_SCHEMA).union(to_hubs)
+    return _connect(meetings, open_sets, partitioning.threshold, block_members, store)
 
 
 def _labels(sets: DataFrame, roots: DataFrame, store: Store) -> DataFrame:
@@ -143,25 +134,27 @@ def _labels(sets: DataFrame, roots: DataFrame, store: Store) -> DataFrame:
 
 
 def group_near_duplicates(
-    docs: DataFrame, width: int = 5, threshold: float = 0.8, block_bytes: int = BLOCK_BYTES
+    docs: DataFrame, width: int = 5, threshold: float = 0.8, block_members: int = BLOCK_MEMBERS
 ) -> DataFrame:
     """Link documents whose sets of ``width``-word shingles have a Jaccard similarity of ``threshold`` or more.
 
     Adds ``n_shingles``, ``component_id`` (the smallest ``doc_id`` reachable by links) and ``is_first`` (whether this
     is that document), replacing any of those names. A to Z are lower-cased, and a text of fewer words than a
-    shingle is one shingle. A pair exactly on the threshold links. ``block_bytes`` never changes the result.
+    shingle is one shingle. A pair exactly on the threshold links. ``block_members`` never changes the result.
 
     A null, empty or blank text has no shingles and links with nothing. A null id links like any other but
     names a component only if there is no other. Of different texts under one id only one is first, while
-    repeated rows get equal results. An empty table stays empty.
+    repeated rows get equal results. A very long text is shingled whole, and an empty table stays empty.
     """
     if width < 1 or not 0 < threshold <= 1:
         raise ValueError("a shingle needs a word, and the threshold must be above 0 and at most 1")
     partitioning = segments.Partitioning(width, Fraction(threshold).limit_denominator(10_000))
     with workspace(docs.sparkSession) as store:
-        sets = store(_distinct_sets(docs, partitioning))
-        roots = component_roots(_links(sets, partitioning, block_bytes, store), store)
-        labelled = attach(docs, digest(whole_text()), stored_table(_labels(sets, roots, store)))
+        keys = store(docs.select(row_key().alias("row_key"), digest(whole_text()).alias("text_key")))
+        sets = store(_distinct_sets(docs, keys, partitioning, store))
+        labels = store(_labels(sets, _roots(sets, partitioning, block_members, store), store))
+        # Copies share a text's key, but not a row's, so the caller's wide rows are joined evenly.
+        labelled = attach(docs, row_key(), stored_table(keys.distinct().join(labels, "text_key").drop("text_key")))
     alone = F.col("n_shingles") == 0
     component_id = F.when(alone, F.col("doc_id")).otherwise(F.col("component_id"))
     is_first = alone | (F.col("is_first") & F.col("doc_id").eqNullSafe(component_id))

@@ -3,6 +3,9 @@
 Sets are sorted into bands by size, and each band hashes shingles into its own number of segments. A pair
 is examined in the band of its larger set. So a set has a *seat* in its own band, and a second one as a guest
 of the next if a partner could be that large. A seat's number is twice the set's, plus 1 for a guest.
+
+A segment is cut once more, into eight *cells*. A seat's *parities* say which of its cells hold an odd number of
+shingles, in one byte a segment. Its *fine* parities do the same for cells of a quarter of the size.
 """
 
 import math
@@ -18,9 +21,15 @@ import pyarrow.compute as pc
 from tapewatch.llm.packed import GOLDEN, flat_words, mix, offsets, opens_run, places_within
 
 MEASURE_SCHEMA = "struct<size:bigint,own_distance:bigint,guest_distance:bigint>"
+SKETCH_SCHEMA = "struct<shingles:array<bigint>,parities:array<array<bigint>>,fine_parities:array<array<bigint>>>"
 SUBSET_SCHEMA = "signature bigint, seat bigint"
-ENTRY_SCHEMA = "signature bigint, seat bigint, segment int, spare int, share float"
-MEMBER_SCHEMA = "list_id bigint, set_id bigint, probing boolean, typicality double"
+ENTRY_SCHEMA = "signature bigint, seat bigint, segment int, segments int, spare int, share float"
+MEMBER_SCHEMA = (
+    "list_id bigint, set_id bigint, is_guest boolean, segment int, probing boolean, allowed int, typicality double"
+)
+
+# A chain of segments reaches over this many 64-bit words of parities.
+CHAIN_WORDS = 8
 
 
 class Sets(NamedTuple):
@@ -54,6 +63,14 @@ class Partitioning:
         distances = (np.where(partner > 0, self._distance(sizes, partner), -1) for partner in partners)
         return pa.StructArray.from_arrays([sizes, *distances], ["size", "own_distance", "guest_distance"])
 
+    def sketch(self, texts: pa.Array) -> pa.Array:
+        """Each set's shingles, and both kinds of parities for its own seat and for that as a guest."""
+        sets = self._sets(texts)
+        n_segments = np.column_stack([self._segment_counts(self._ceilings(sets.sizes, guest)) for guest in (0, 1)])
+        shingles = pa.ListArray.from_arrays(offsets(sets.sizes), sets.tokens.view(np.int64))
+        parities = (_parities(sets, parts * n_segments) for parts in (1, 4))
+        return pa.StructArray.from_arrays([shingles, *parities], ["shingles", "parities", "fine_parities"])
+
     def subset_signatures(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """A signature for each segment in which a seat has any shingle."""
         for batch in batches:
@@ -71,11 +88,12 @@ class Partitioning:
         two probes, and a seat needs one more than a partner can differ in: ``spare`` is how many it may skip.
         """
         for batch in batches:
-            sets, ids = self._sets(batch["text"]), batch["set_id"].to_numpy()
+            sets = Sets(batch["shingles"].flatten().to_numpy().view(np.uint64), batch["size"].to_numpy())
+            ids = batch["set_id"].to_numpy()
             for guest, is_open in enumerate((batch["own_open"], batch["guest_open"])):
                 ceilings = self._ceilings(sets.sizes, guest) * is_open.to_numpy(zero_copy_only=False)
                 needed = 0 if guest else self._distance(sets.sizes, sets.sizes) + 1
-                spare = 2 * self._segment_counts(ceilings) - needed
+                n_segments = self._segment_counts(ceilings)
                 cut = self._subsets(sets, ceilings)
                 wholes = np.arange(len(cut.row))
                 source = np.append(wholes, np.repeat(wholes, cut.count))
@@ -85,7 +103,8 @@ class Partitioning:
                         "signature": (cut.signature[source] - np.pad(cut.tokens, (len(wholes), 0))).view(np.int64),
                         "seat": 2 * ids[row] + guest,
                         "segment": cut.segment[source].astype(np.int32),
-                        "spare": spare[row].astype(np.int32),
+                        "segments": n_segments[row].astype(np.int32),
+                        "spare": (2 * n_segments - needed)[row].astype(np.int32),
                         "share": pa.array((cut.count[source] / sets.sizes[row]).astype(np.float32), mask=is_deletion),
                     }
                 )
@@ -128,21 +147,49 @@ class Partitioning:
 
     def _subsets(self, sets: Sets, ceilings: np.ndarray) -> Subsets:
         n_segments = self._segment_counts(ceilings)
-        tokens, sizes = sets.tokens[np.repeat(ceilings > 0, sets.sizes)], sets.sizes * (ceilings > 0)
-        # A segment is a range of hashes, so the sorted shingles of a set are in the order of their segments.
-        segment_of = (tokens >> 33).astype(np.int64) * np.repeat(n_segments, sizes) >> 31
-        count = np.bincount(np.repeat(offsets(n_segments)[:-1], sizes) + segment_of, minlength=n_segments.sum())
+        (tokens, sizes), cell = _cells(sets, n_segments)
+        count = np.bincount(np.repeat(offsets(n_segments)[:-1], sizes) + (cell >> 3), minlength=n_segments.sum())
         row, segment = np.repeat(np.arange(len(sizes)), n_segments), places_within(n_segments)
         signature = np.diff(offsets(tokens)[offsets(count)]) + mix(ceilings[row] << 31 ^ segment)
         return Subsets(row, segment, count, signature, tokens)
 
 
+def _cells(sets: Sets, n_segments: np.ndarray) -> tuple[Sets, np.ndarray]:
+    """The sets that have segments, and the cell of each shingle. Cells are ranges of hashes, so they ascend too."""
+    seated = Sets(sets.tokens[np.repeat(n_segments > 0, sets.sizes)], sets.sizes * (n_segments > 0))
+    return seated, (seated.tokens >> 33).astype(np.int64) * np.repeat(n_segments, seated.sizes) >> 28
+
+
+def _parities(sets: Sets, n_segments: np.ndarray) -> pa.Array:
+    """For each set, the words of parities of both its seats, whose numbers of segments are a row of ``n_segments``."""
+    edges = offsets((n_segments.ravel() + 7) // 8)
+    bits = np.zeros(64 * edges[-1], np.uint8)
+    for guest in (0, 1):
+        (_, sizes), cell = _cells(sets, n_segments[:, guest])
+        np.bitwise_xor.at(bits, 64 * np.repeat(edges[guest:-1:2], sizes) + cell, np.uint8(1))
+    seats = pa.ListArray.from_arrays(edges, np.packbits(bits, bitorder="little").view("<i8"))
+    return pa.ListArray.from_arrays(np.arange(0, len(edges), 2), seats)
+
+
+def _chain_probes(n_segments: np.ndarray, seat: np.ndarray, segment: np.ndarray, taken: np.ndarray) -> np.ndarray:
+    """The probes in the chain from each given segment, which has ``taken`` of them. All other segments have two."""
+    rings = (n_segments + 7) // 8 * 8
+    probes = 2 * (places_within(rings) < np.repeat(n_segments, rings))
+    base, ring = offsets(rings)[seat], rings[seat]
+    probes[base + segment] = taken
+    first = np.where(ring > 8 * CHAIN_WORDS, segment, 0)
+    stop, before = (first // 8 + CHAIN_WORDS) * 8, offsets(probes)
+    wrapped = before[base + np.clip(stop - ring, 0, first)] - before[base]
+    return before[base + np.minimum(stop, ring)] - before[base + first] + wrapped
+
+
 def allocate_probes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Who is filed in, and who is probing, each inverted list. A list of deletions has the inverted signature.
 
     A row is a seat with those of its ``entries`` that match another, as (segment, signature, share, wholes,
     deletions); the last two are the lengths of the signature's lists. A segment's exact probe looks for its
     subset, and its near probe for one shingle more or less. The seat skips the costliest that it can spare.
+    A probe is ``allowed`` one difference less in the chain from its segment than that has probes.
     ``typicality`` is how many other sets hold the subset of an average one of its shingles.
     """
     for batch in batches:
@@ -161,14 +208,19 @@ def allocate_probes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         costlier = np.searchsorted(owner, owner, "right") - np.arange(len(owner)) - 1
         taken[by_cost] = costlier >= batch["spare"].to_numpy()[owner]
         exact, near = taken.reshape(-1, 2)[slot].T
+        chains = _chain_probes(batch["segments"].to_numpy(), *np.divmod(slots, 1 << 32), taken.reshape(-1, 2).sum(1))
 
-        filed = np.where(is_whole, signature, ~signature)
-        member = np.concatenate([row, row[exact & is_whole], row[near]])
+        entry = np.concatenate([np.arange(len(row)), np.flatnonzero(exact & is_whole), np.flatnonzero(near)])
+        filed, is_filed = np.where(is_whole, signature, ~signature), np.arange(len(entry)) < len(row)
+        seat = batch["seat"].to_numpy()[row[entry]]
         yield pa.record_batch(
             {
                 "list_id": np.concatenate([filed, filed[exact & is_whole], ~filed[near]]),
-                "set_id": batch["seat"].to_numpy()[member] >> 1,
-                "probing": np.arange(len(member)) >= len(row),
-                "typicality": np.bincount(row, np.nan_to_num(share) * (wholes - 1))[member],
+                "set_id": seat >> 1,
+                "is_guest": seat % 2 == 1,
+                "segment": segment[entry],
+                "probing": ~is_filed,
+                "allowed": pa.array((chains[slot[entry]] - 1).astype(np.int32), mask=is_filed),
+                "typicality": np.bincount(row, np.nan_to_num(share) * (wholes - 1))[row[entry]],
             }
         )

@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from tapewatch.llm import queries
+from tapewatch.llm import candidates, queries
 from tapewatch.llm.components import component_roots
 from tapewatch.llm.frames import workspace
 from tapewatch.llm.jaccard_join import drop_near_duplicates, group_near_duplicates
@@ -47,7 +47,25 @@ def test_a_large_group_of_near_copies_in_many_blocks(spark):
     rng = random.Random(3)
     base = prose(rng, 140)
     rows = [(number, edited(rng, base, rng.randint(1, 6))) for number in range(400)]
-    assert 20 < len(assert_grouped(spark, rows, block_bytes=20_000)) < 300
+    assert 20 < len(assert_grouped(spark, rows, block_members=20)) < 300
+
+
+@pytest.mark.parametrize(("n_words", "changes"), [(200, 4), (200, 3), (700, 10)])
+def test_few_pairs_of_templated_texts_are_verified_and_none_twice(spark, monkeypatch, n_words, changes):
+    rng, tried, verified = random.Random(6), [], candidates.verified
+    template = prose(rng, n_words).split()
+
+    def filled_in(number):
+        changed = rng.sample(range(n_words), changes)
+        return " ".join(f"own{number}" if place in changed else word for place, word in enumerate(template))
+
+    def recorded(pairs, *others):
+        tried.extend(pairs.collect())
+        return verified(pairs, *others)
+
+    monkeypatch.setattr(candidates, "verified", recorded)
+    assert_grouped(spark, [(number, filled_in(number)) for number in range(300)])
+    assert len(set(map(frozenset, tried))) == len(tried) < 0.05 * 300 * 299 / 2
 
 
 def test_very_long_texts(spark):
