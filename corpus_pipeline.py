@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 
 from tapewatch.llm import bpe
 from tapewatch.llm.decontamination import drop_contaminated
-from tapewatch.llm.frames import spread, unused_name
+from tapewatch.llm.frames import latest_table, spread, unused_name
 from tapewatch.llm.jaccard_join import drop_near_duplicates
 from tapewatch.llm.pii import redact_pii
 from tapewatch.llm.quality import keep_good
 from tapewatch.llm.queries import DOCUMENTS, TOKENIZER, load_benchmark
-from tapewatch.sources.storage import stored_table
+from tapewatch.llm.secret_scan import redact_secrets
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -34,11 +34,13 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def scrub_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by placeholders, and recount ``n_chars`` where a text changed. Every row stays."""
+    """Replace personal data and secrets by placeholders. Every row stays; any ``n_chars`` follows a changed text."""
     original = unused_name(docs, "original")
-    scrubbed = redact_pii(spread(docs).withColumn(original, F.col("text")))
-    n_chars = F.when(F.col("text") != F.col(original), F.length("text")).otherwise(F.col("n_chars"))
-    return scrubbed.withColumn("n_chars", n_chars).drop(original)
+    scrubbed = redact_secrets(redact_pii(spread(docs).withColumn(original, F.col("text"))))
+    if "n_chars" in docs.columns:
+        n_chars = F.when(F.col("text") != F.col(original), F.length("text")).otherwise(F.col("n_chars"))
+        scrubbed = scrubbed.withColumn("n_chars", n_chars)
+    return scrubbed.drop(original)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,8 +59,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to a data folder's ``documents``. Each result is stored under ``spark.checkpoint.dir``."""
+    """Apply the stages to a data folder's ``documents``.
+
+    Each result is written under ``spark.checkpoint.dir`` and read again, and is removed once the next is stored.
+    """
     docs = DOCUMENTS.load(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = stored_table(stage(spark, docs, sf_dir))
-    return docs
+    *stages, last = (stage for _, stage in STAGES)
+    with latest_table(spark) as advance:
+        for stage in stages:
+            docs = advance(stage(spark, docs, sf_dir))
+        return stored_table(last(spark, docs, sf_dir))
