@@ -45,6 +45,10 @@ def _open_windows(row: pa.StructScalar) -> np.ndarray:
     return np.unpackbits(np.frombuffer(row["is_open"].as_buffer(), np.uint8)).view(bool)
 
 
+def _answers(row: pa.StructScalar) -> np.ndarray:
+    return np.frombuffer(row["answers"].as_py() or b"", np.int64)
+
+
 def _loaded(row: pa.StructScalar, window: int) -> Block:
     levels = tuple(level.as_py() for level in row.get("levels", ()))
     return Block(window, _open_windows(row), Symbols.unpack(row["sequence"].as_py()), levels)
@@ -81,8 +85,7 @@ def _list_phrases(batches: Iterator[pa.RecordBatch], window: int, round_no: int)
 
 def _rewrite(batches: Iterator[pa.RecordBatch], window: int, round_no: int) -> Iterator[pa.RecordBatch]:
     for row in _rows(batches):
-        slots, names = (field.to_numpy() for field in row["answers"].values.flatten())
-        block = _loaded(row, window).rewritten(round_no, slots, names)
+        block = _loaded(row, window).rewritten(round_no, *_answers(row).reshape(2, -1))
         if block.is_open.any():
             saved = _saved(block, row["row_keys"].values, row["bounds"].values)
             yield saved.append_column("block", pa.repeat(row["block"], 1))
@@ -99,7 +102,7 @@ def _removed_spans(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[p
     """The maximal runs of each text's words in open windows, once those that were spelled by no other are closed."""
     for row in _rows(batches):
         is_open, bounds = _open_windows(row), row["bounds"].values.to_numpy()
-        is_open[row["answers"].values.field("place").to_numpy()] = False
+        is_open[_answers(row)] = False
         places = np.flatnonzero(is_open)
         text = np.searchsorted(bounds, places, "right") - 1
         starts = (places - bounds[text]).astype(np.int32)
@@ -111,13 +114,18 @@ def _removed_spans(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[p
 
 
 def _by_block(answers: DataFrame) -> DataFrame:
-    answer = F.struct(*answers.drop("block").columns)
-    return answers.repartition("block").groupBy("block").agg(F.collect_list(answer).alias("answers"))
+    """Pack the columns of each block's answers end to end. They are no more than the block has words."""
+
+    def pack(table: pa.Table) -> pa.Table:
+        numbers = np.concatenate(table.drop_columns("block").columns, dtype=np.int64)
+        return pa.table({"block": table["block"][:1], "answers": [numbers.tobytes()]})
+
+    return answers.groupBy("block").applyInArrow(pack, "block bigint, answers binary")
 
 
 def _with_answers(blocks: DataFrame, by_block: DataFrame) -> DataFrame:
     # Each block needs only its own answers, so they are never worth a broadcast.
-    return blocks.join(by_block.hint("merge"), "block", "left").withColumn("answers", F.coalesce("answers", F.array()))
+    return blocks.join(by_block.hint("merge"), "block", "left")
 
 
 def name_phrases(phrases: DataFrame, round_no: int) -> DataFrame:
