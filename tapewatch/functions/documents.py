@@ -5,6 +5,7 @@ a null one, and the number 1 as against the string "1".
 """
 
 import re
+import warnings
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -12,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tapewatch.functions.arrays import let
+from tapewatch.session import REPEATED_KEYS
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
@@ -25,9 +27,12 @@ _NEXT_BRACE = re.compile(rf'(?:[^"{{}}]++|{_STRING})*+([{{}}]|\Z)')
 def accepting_repeated_keys(rows: DataFrame) -> DataFrame:
     """Let the last value of a repeated key win in the JSON parsed from ``rows``, as it does in most parsers.
 
-    Spark offers this only as a setting of the session, where it must stay until the plan runs.
+    Spark offers this only as a setting of the session, where it must stay until the plan runs. ``build_session`` has
+    it. A session that has chosen either way is left alone, and any other is changed with a warning.
     """
-    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    if rows.sparkSession.conf.get(REPEATED_KEYS, None) is None:
+        warnings.warn(f"turning on {REPEATED_KEYS} in this session; set it yourself to decide", stacklevel=2)
+        rows.sparkSession.conf.set(REPEATED_KEYS, "true")
     return rows
 
 

@@ -7,9 +7,9 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import AtomicType, BinaryType, StringType, StructType
 
-from tapewatch.settings import BROADCAST_ROWS
+from tapewatch.settings import BROADCAST_BYTES, BROADCAST_ROWS
 from tapewatch.sources.storage import checkpoint
 
 
@@ -24,13 +24,25 @@ def computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select(*kept, F.inline(F.array(F.struct(*fields))))
 
 
+def _row_bytes(rows: DataFrame) -> Column:
+    """Eight bytes for each column, and the length of every text, binary or nested value."""
+    total = F.lit(8 * len(rows.columns)).cast("long")
+    for place, field in enumerate(rows.schema):
+        if isinstance(field.dataType, StringType | BinaryType):
+            total += F.coalesce(F.octet_length(rows[place]), F.lit(0))
+        elif not isinstance(field.dataType, AtomicType):
+            total += F.octet_length(F.to_json(F.struct(rows[place])))
+    return total
+
+
 def lookup_table(rows: DataFrame) -> DataFrame:
-    """Store the narrow side of a many-to-one join, and broadcast it if it is counted as small.
+    """Store the narrow side of a many-to-one join, and broadcast it if its rows and bytes are counted as few.
 
     Beyond the limit it is joined through a shuffle, where adaptive execution splits hot keys.
     """
     stored = checkpoint(rows)
-    return broadcast_if_small(stored, stored.count())
+    ((count, size),) = stored.agg(F.count("*"), F.sum(_row_bytes(stored))).collect()
+    return broadcast_if_small(stored, count) if (size or 0) <= BROADCAST_BYTES.of(rows.sparkSession) else stored
 
 
 def broadcast_if_small(rows: DataFrame, count: int) -> DataFrame:

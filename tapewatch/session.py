@@ -5,10 +5,14 @@ from collections.abc import Mapping
 from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
+# Lets the last value of a repeated JSON key win, as it does in most parsers.
+REPEATED_KEYS = "spark.sql.variant.allowDuplicateKeys"
+
 DEFAULTS = {
     "spark.app.name": "tapewatch",
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    REPEATED_KEYS: "true",
     # A dealer account skews joins on the trade graph; split those even if it costs a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.checkpoint.compress": "true",

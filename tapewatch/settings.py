@@ -19,8 +19,9 @@ class Setting:
 # A group is hot, and is cut into ranges, if it has more rows than this and than a task's fair share.
 HOT_GROUP_ROWS = Setting("spark.tapewatch.hotGroupRows", 500_000)
 
-# Most rows in a lookup table that is broadcast. Larger ones are joined through a shuffle.
+# Most rows and bytes in a lookup table that is broadcast. Larger ones are joined through a shuffle.
 BROADCAST_ROWS = Setting("spark.tapewatch.broadcastRows", 500_000)
+BROADCAST_BYTES = Setting("spark.tapewatch.broadcastBytes", 64 << 20)
 
 # Most edges in a piece of the trade graph that one task solves. Larger pieces are split first.
 TASK_EDGES = Setting("spark.tapewatch.taskEdges", 1_000_000)

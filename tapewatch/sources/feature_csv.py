@@ -15,6 +15,9 @@ from tapewatch.sources.storage import checkpoint, replace_csv
 
 CSV_COLUMNS = (*FEATURES, "label")
 
+# Most different headers in one folder. Each is a scan of its own.
+MAX_LAYOUTS = 1_000
+
 
 def write_feature_csv(rows: DataFrame, path: str) -> None:
     replace_csv(rows.select(*CSV_COLUMNS), path)
@@ -30,7 +33,9 @@ def read_feature_cells(
     """
     wanted, layouts = [*extra, *CSV_COLUMNS], []
     files = checkpoint(_file_headers(spark, path))
-    headers = files.groupBy("header").agg(F.min("_file")).collect()
+    headers = files.groupBy("header").agg(F.min("_file")).take(MAX_LAYOUTS + 1)
+    if len(headers) > MAX_LAYOUTS:
+        raise ValueError(f"the files in {path} have over {MAX_LAYOUTS} different first lines; do they lack a header?")
     for header, example in headers:
         names = [name.strip() for name in next(csv.reader([header]))]
         missing = [name for name in wanted if name not in names]

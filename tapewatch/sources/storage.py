@@ -1,6 +1,8 @@
 """Shared storage: scratch space, reliable checkpoints and small files on any Hadoop file system."""
 
+import atexit
 import json
+import shutil
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping
@@ -91,7 +93,8 @@ def _checkpoint_root(spark: SparkSession) -> str:
     elif not current:
         if not context.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="tapewatch-"))
+        context.setCheckpointDir(own := tempfile.mkdtemp(prefix="tapewatch-"))
+        atexit.register(shutil.rmtree, own, ignore_errors=True)
     return context.getCheckpointDir()
 
 
