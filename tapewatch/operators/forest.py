@@ -88,7 +88,8 @@ class SpoofingFilter:
         assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="_features")
         # Declaring the two classes spares the estimator a pass to count them.
         rows = training.rows.withMetadata("label", {"ml_attr": {"type": "nominal", "num_vals": 2}})
-        return cls(Pipeline(stages=[assembler, forest]).fit(rows))
+        # A copy has no training summary. That holds the session, which cannot go to tasks once it has observed metrics.
+        return cls(Pipeline(stages=[assembler, forest]).fit(rows).copy())
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "SpoofingFilter":

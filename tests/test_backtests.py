@@ -9,9 +9,10 @@ from tapewatch import cli
 from tapewatch.jobs import backtests
 from tapewatch.jobs.training import fit_and_save, read_training_report
 from tapewatch.operators.books import FEATURES
-from tapewatch.operators.forest import ForestSettings, SpoofingFilter
+from tapewatch.operators.forest import ForestSettings, SpoofingFilter, TrainingSet
 from tapewatch.plans import training, training_sql
 from tapewatch.sources.feature_csv import usable_rows
+from tapewatch.sources.storage import observed_checkpoint
 from tapewatch.sources.tables import FEATURE_ROWS, REPLAY_FILES
 from tests.support import brute_force, expected
 from tests.support.brute_force import share
@@ -128,6 +129,12 @@ def test_the_training_report_follows_from_the_predictions(made_up):
     assert all(len(row["importances"]) == 5 and sum(row["importances"]) == pytest.approx(1) for row in report)
 
 
+def test_a_fresh_filter_scores_in_a_session_that_has_observed_metrics(spark, made_up):
+    rows, seen = observed_checkpoint(usable_rows(FEATURE_ROWS.load(spark, made_up.path)))
+    fitted = SpoofingFilter.fit(TrainingSet.of(rows), ForestSettings(2, 2))
+    assert fitted.score(rows).where("prob_spoofing between 0 and 1").count() == seen.rows
+
+
 def test_test_rows_of_one_label_give_a_warning_and_a_report(spark, made_up, tmp_path):
     rows, path = usable_rows(FEATURE_ROWS.load(spark, made_up.path)), f"{tmp_path}/report.json"
     with pytest.warns(UserWarning, match="lack a label class"):
