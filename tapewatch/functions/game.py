@@ -7,9 +7,14 @@ a position by its moves (C cancels the suspect, M is the market's sale, T takes
     with the suspect:  none, T    M, MT
     without it:        C, CT      CM, CMT    MC, MCT    TC, TCT    MTC, MTCT
 
-A side of a board is a *queue*: its orders' ``ranks``, lowest first, and ``ends``, the running total of their lots from 0.
+A side of a book is a *queue*: its orders' ``ranks``, lowest first, and ``ends``, their running total of lots from 0.
+
+Spark interprets whatever stands inside an array function. So the game is laid out as a few flat projections, which
+are compiled, and only the three positions after a sale have to be searched for.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -17,8 +22,8 @@ from tapewatch.functions.arrays import array_total, let, running_totals
 from tapewatch.functions.book import QUIET_SPREAD, SCORED_LEVELS, heuristic_score
 from tapewatch.functions.numbers import TICKS_PER_UNIT, ratio, to_ticks
 
-# Levels past the market's sale that can still matter: two that it takes whole, and the scored ones.
-_LOOKAHEAD = 2 + SCORED_LEVELS
+# Levels past the market's sale that can still matter: two that it takes whole, the suspect's, and the scored ones.
+_LOOKAHEAD = 3 + SCORED_LEVELS
 
 
 def _struct(**fields: Column) -> Column:
@@ -34,44 +39,46 @@ def _queue(orders: Column, sign: Column, reach: Column) -> Column:
 
     def trimmed(whole: Column) -> Column:
         ranks, ends = whole["ranks"], whole["ends"]
-        beyond_reach = F.array_distinct(F.slice(ranks, _count_up_to(ends, reach), F.size(ranks)))
+        beyond_reach = F.array_distinct(F.slice(ranks, _count_up_to(ends, whole["reach"]), F.size(ranks)))
         kept = F.coalesce(F.array_position(ranks, F.get(beyond_reach, _LOOKAHEAD)).cast("int") - 1, F.size(ranks))
         return let(kept, lambda count: _struct(ranks=F.slice(ranks, 1, count), ends=F.slice(ends, 1, count + 1)))
 
     ranks = F.transform(orders, lambda order: sign * to_ticks(order["price"]))
-    return let(_struct(ranks=ranks, ends=running_totals(orders["volume"])), trimmed)
+    return let(_struct(ranks=ranks, ends=running_totals(orders["volume"]), reach=reach), trimmed)
 
 
 def playable(bids: Column, asks: Column, suspect_id: Column, added: Column, removed: Column, reach: Column) -> Column:
-    """What ``minimax_risk`` needs of a book, for sales of at most ``reach`` lots. It is worked out once a book.
+    """What ``game_steps`` needs of a book, for sales of at most ``reach`` lots. It is worked out once a book.
 
-    Its ``queues`` are the bids and asks with the suspect, and then those without.
+    Its ``queues`` are the bids, the asks, and the asks without the suspect.
     """
-    others = (F.filter(side, lambda order: ~order["order_id"].eqNullSafe(suspect_id)) for side in (bids, asks))
-    sides = F.array(bids, asks, *others)
     place = F.nullif(F.array_position(bids["order_id"], suspect_id), F.lit(0)).cast("int") - 1
+    lots = F.coalesce(F.get(bids, place)["volume"], F.lit(0))
+    ahead = array_total(F.slice(bids, 1, F.coalesce(place, F.lit(0)))["volume"])
+    sides = F.array(bids, asks, F.filter(asks, lambda order: ~order["order_id"].eqNullSafe(suspect_id)))
+    signs, reaches = F.lit([-1, 1, 1]), F.array(reach + F.when(ahead <= reach, lots).otherwise(0), F.lit(0), F.lit(0))
     return _struct(
-        queues=F.transform(sides, lambda side, at: _queue(side, at % 2 * 2 - 1, reach * (1 - at % 2))),
+        queues=F.transform(sides, lambda side, at: _queue(side, signs[at], reaches[at])),
         suspect_ticks=to_ticks(F.get(bids, place)["price"]),
-        suspect_lots=F.coalesce(F.get(bids, place)["volume"], F.lit(0)),
-        lots_ahead=array_total(F.slice(bids, 1, F.coalesce(place, F.lit(0)))["volume"]),
+        suspect_lots=lots,
+        lots_ahead=ahead,
         suspect_asks=F.array_contains(asks["order_id"], suspect_id).eqNullSafe(True),
         added=added,
         removed=removed,
     )
 
 
-def _joined(queue: Column, noise: Column, is_bid: Column) -> Column:
-    """The queue with the noise orders of its side at the back of their levels, and the ``level_ends`` among its ends."""
+def _joined(queue: Column, orders: Column) -> Column:
+    """The bids with these orders at the back of their levels, and the ``level_ends`` among their ends."""
 
     def join(before: Column, order: Column) -> Column:
-        ranks, ends, rank = before["ranks"], before["ends"], F.when(is_bid, -order["ticks"]).otherwise(order["ticks"])
+        ranks, ends, rank = before["ranks"], before["ends"], -order["ticks"]
 
         def at(place: Column) -> Column:
             behind = F.transform(F.slice(ends, place, F.size(ends)), lambda end: end + order["lots"])
             return _struct(ranks=F.array_insert(ranks, place, rank), ends=F.concat(F.slice(ends, 1, place), behind))
 
-        return F.when(order["is_bid"] == is_bid, let(_count_up_to(ranks, rank) + 1, at)).otherwise(before)
+        return let(_count_up_to(ranks, rank) + 1, at)
 
     def with_levels(joined: Column) -> Column:
         def ends_level(_: Column, at: Column) -> Column:
@@ -79,85 +86,95 @@ def _joined(queue: Column, noise: Column, is_bid: Column) -> Column:
 
         return joined.withField("level_ends", F.filter(joined["ends"], ends_level))
 
-    return F.aggregate(noise, queue, join, with_levels)
-
-
-def _board(queues: Column, number: int, added: Column, removed: Column) -> Column:
-    bids, asks = queues[2 * number], queues[2 * number + 1]
-    ask_depth = F.coalesce(F.get(asks["level_ends"], SCORED_LEVELS), F.array_max(asks["ends"]))
-    return _struct(bids=bids, best_ask=F.get(asks["ranks"], 0), ask_depth=ask_depth, added=added, removed=removed)
+    return F.aggregate(orders, queue, join, with_levels)
 
 
-def _position(board: Column, sold: Column) -> Column:
-    """The ``score`` once ``sold`` lots have hit the bids and, unless the book is quiet, the ``level_end`` next in line."""
-    bids = board["bids"]
+class _Step(dict[str, Column]):
+    """The columns of one projection."""
 
-    def scored(filled: Column, levels: Column, spread: Column) -> Column:
-        depth = F.coalesce(F.get(levels, SCORED_LEVELS - 1), F.array_max(levels), sold) - sold
-        score = heuristic_score(spread, depth, board["ask_depth"], ratio(board["removed"] + filled, board["added"]))
-        return _struct(score=score, level_end=F.when(spread < QUIET_SPREAD, levels[0]))
+    def __init__(self, name: str):
+        self._name = name
 
-    def after(filled: Column) -> Column:
-        best_ask, best_rank = board["best_ask"], F.get(bids["ranks"], filled)
-        # Only a gap of nearly the whole price range is too wide for a whole number.
-        gap = F.coalesce(F.try_add(best_ask, best_rank), best_ask.cast("double") + best_rank)
-        levels = F.filter(bids["level_ends"], lambda end: end > sold)
-        return F.zip_with(F.array(levels), F.array(gap / TICKS_PER_UNIT), lambda a, b: scored(filled, a, b))[0]
-
-    return let(_count_up_to(bids["ends"], sold) - 1, after)
+    def __call__(self, value: Column) -> Column:
+        """Have this step compute ``value``, and return the column in which later steps find it."""
+        self[name := f"_{self._name}_{len(self)}"] = value
+        return F.col(name)
 
 
-def _lines(board: Column, *starts: Column) -> Column:
-    """For each number of lots sold that is not null, the position ``now`` and, if play may go on, the one ``taken``."""
+class _Board(NamedTuple):
+    """From ``gap`` lots on, the board's next order is one further back in the book's queue."""
 
-    def line(now: Column) -> Column:
-        return _struct(now=now, taken=F.when(now["level_end"].isNotNull(), _position(board, now["level_end"])))
+    ends: Column
+    level_ends: Column
+    gap: Column
+    removed: Column
+    best_ask: Column
+    ask_depth: Column
 
-    return F.transform(F.array(*starts), lambda sold: F.when(sold.isNotNull(), let(_position(board, sold), line)))
 
+class _Position(NamedTuple):
+    """``sold`` lots have hit the bids and ``filled`` so many orders. The best level is now number ``level``, from 1."""
 
-def _endgame(line: Column, reply: Column | None = None) -> Column:
-    """The value with the market to move: it may stop, or take the best level and face any ``reply``."""
-    taken = line["taken"]["score"]
-    return F.least(line["now"]["score"], taken if reply is None else F.greatest(taken, _endgame(reply)))
+    board: _Board
+    sold: Column
+    filled: Column
+    level: Column
+    score: Column
+    is_lively: Column
 
 
-def minimax_risk(book: Column, noise: Column, sale: Column) -> Column:
-    """The value of the game on a ``playable`` book, once the ``noise`` orders have joined it.
+def game_steps(book: Column, noise: Column, sale: Column) -> list[dict[str, Column]]:
+    """Projections that end in ``risk_score``, the game's value on a ``playable`` book with the ``noise`` orders in it.
 
     A move that is not open gives null, which both ``least`` and ``greatest`` pass over.
     """
-    lots, start = book["suspect_lots"], F.lit(0).cast("long")
-    outbidding = F.filter(noise, lambda order: order["is_bid"] & (order["ticks"] > book["suspect_ticks"]))
-
-    def set_up(queues: Column) -> Column:
-        added, has_suspect = book["added"] + F.size(noise), (lots > 0) | book["suspect_asks"]
-        return _struct(
-            standing=_board(queues, 0, added, book["removed"]),
-            cancelled=_board(queues, 1, added, book["removed"] + has_suspect.cast("long")),
-            ahead=book["lots_ahead"] + array_total(outbidding["lots"]),
-        )
-
-    def play(game: Column) -> Column:
-        def cancel(sold: Column) -> Column:
-            """The same position on the other board. If the suspect is filled, it is the same book."""
-            return sold - F.greatest(F.least(sold - game["ahead"], lots), start)
-
-        def answer(line: Column) -> Column:
-            sold = line["now"]["level_end"]
-            still_rests = book["suspect_asks"] | ((lots > 0) & (sold <= game["ahead"]))
-            return F.when(line["taken"]["level_end"].isNotNull() & still_rests, cancel(sold))
-
-        def value(standing: Column, cancelled: Column) -> Column:
-            c, cm, mc, tc, mtc = (cancelled[number] for number in range(5))
-            if_market_waits = F.greatest(_endgame(standing[0], tc), _endgame(c))
-            if_market_sells = F.greatest(_endgame(standing[1], mtc), _endgame(mc))
-            return F.greatest(F.least(if_market_waits, if_market_sells), F.least(_endgame(c), _endgame(cm)))
-
-        def with_cancellations(standing: Column) -> Column:
-            starts = start, sale, cancel(sale), answer(standing[0]), answer(standing[1])
-            return let(_lines(game["cancelled"], *starts), lambda cancelled: value(standing, cancelled))
-
-        return let(_lines(game["standing"], start, sale), with_cancellations)
-
-    return let(let(F.transform(book["queues"], lambda queue, at: _joined(queue, noise, at % 2 == 0)), set_up), play)
+    steps = join, set_up, search, measure = [_Step(name) for name in ("join", "set_up", "search", "measure")]
+    new_bids, lots = F.filter(noise, lambda order: order["is_bid"]), book["suspect_lots"]
+    bids, new_asks = join(_joined(book["queues"][0], new_bids)), join(F.filter(noise, lambda order: ~order["is_bid"]))
+    outbidding = F.filter(new_bids, lambda order: order["ticks"] > book["suspect_ticks"])
+    ahead, added = join(book["lots_ahead"] + array_total(outbidding["lots"])), join(book["added"] + F.size(noise))
+
+    def cancel(sold: Column) -> Column:
+        """The same place on the other board. If the suspect is filled, it is the same book."""
+        return F.least(sold, F.greatest(ahead, sold - lots))
+
+    def ask_side(queue: Column) -> tuple[Column, Column]:
+        levels = F.sort_array(F.array_union(queue["ranks"], new_asks["ticks"]))
+        last = set_up(F.array_max(F.slice(levels, 1, SCORED_LEVELS)))
+        new_lots = array_total(F.filter(new_asks, lambda order: order["ticks"] <= last)["lots"])
+        return set_up(F.get(levels, 0)), measure(queue["ends"][_count_up_to(queue["ranks"], last)] + new_lots)
+
+    def position(board: _Board, sold: Column, filled: Column, level: Column) -> _Position:
+        best_rank = F.get(bids["ranks"], filled + F.when(sold >= board.gap, 1).otherwise(0))
+        # Only a gap of nearly the whole price range is too wide for a whole number.
+        ticks = F.coalesce(F.try_add(board.best_ask, best_rank), board.best_ask.cast("double") + best_rank)
+        scored_end = F.coalesce(F.get(board.level_ends, level + (SCORED_LEVELS - 1)), F.element_at(board.ends, -1))
+        spread, depth = measure(ticks / TICKS_PER_UNIT), measure(F.greatest(scored_end - sold, F.lit(0)))
+        score = heuristic_score(spread, depth, board.ask_depth, measure(ratio(board.removed + filled, added)))
+        return _Position(board, sold, filled, level, score, spread < QUIET_SPREAD)
+
+    def after_sale(board: _Board, sold: Column) -> _Position:
+        filled, level = _count_up_to(board.ends, sold) - 1, _count_up_to(board.level_ends, sold)
+        return position(board, sold, search(filled), search(level))
+
+    def endgame(now: _Position) -> Column:
+        """The value with the market to move: it may stop, or take the best level and face a cancellation."""
+        sold = F.get(now.board.level_ends, now.level)
+        taken = position(now.board, sold, F.array_position(now.board.ends, sold).cast("int") - 1, now.level + 1)
+        value = taken.score
+        if now.board is standing:
+            may_cancel = taken.is_lively & (book["suspect_asks"] | ((lots > 0) & (sold <= ahead)))
+            value = F.greatest(value, F.when(may_cancel, endgame(position(cancelled, sold, taken.filled, taken.level))))
+        return F.least(now.score, F.when(now.is_lively, value))
+
+    standing = _Board(bids["ends"], bids["level_ends"], F.lit(None), book["removed"], *ask_side(book["queues"][1]))
+    cancelled = _Board(
+        *(set_up(F.array_distinct(F.transform(bids[ends], cancel))) for ends in ("ends", "level_ends")),
+        set_up(F.when(lots > 0, ahead)),
+        set_up(book["removed"] + ((lots > 0) | book["suspect_asks"]).cast("long")),
+        *ask_side(book["queues"][2]),
+    )
+    none, c = (endgame(position(board, F.lit(0), F.lit(0), F.lit(1))) for board in (standing, cancelled))
+    sales = (standing, sale), (cancelled, sale), (cancelled, set_up(cancel(sale)))
+    m, cm, mc = (endgame(after_sale(*sold)) for sold in sales)
+    return [*steps, {"risk_score": F.greatest(F.least(F.greatest(none, c), F.greatest(m, mc)), F.least(c, cm))}]

@@ -14,14 +14,14 @@ see ``functions.noise`` and ``functions.game``.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cache
+from functools import cache, reduce
 from math import ceil
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tapewatch.functions.book import ASK, BID, best_price
-from tapewatch.functions.game import minimax_risk, playable
+from tapewatch.functions.game import game_steps, playable
 from tapewatch.functions.noise import no_orders, placed_noise, quote
 from tapewatch.functions.numbers import draw, from_ticks, integer_between
 from tapewatch.operators.books import with_suspect
@@ -90,10 +90,18 @@ def _expressions() -> dict[str, Column]:
     return {
         "_book": playable(*book),
         "_placed": placed_noise(F.col("_bid"), F.col("_ask"), F.col("noise")),
-        "risk_score": minimax_risk(F.col("_book"), F.col("_orders"), F.col("market_volume")),
     }
 
 
+@cache
+def _game() -> list[dict[str, Column]]:
+    return game_steps(F.col("_book"), F.col("_orders"), F.col("market_volume"))
+
+
+def _played(pairs: DataFrame) -> DataFrame:
+    return reduce(lambda rows, step: rows.withColumns(step), _game(), pairs)
+
+
 def _named(name: str) -> Column:
     return _expressions()[name].alias(name)
 
@@ -101,7 +109,7 @@ def _named(name: str) -> Column:
 def stress_scores(books: DataFrame, keys: Sequence[str], grid: ScenarioGrid) -> DataFrame:
     """The ``risk_score`` of every book under every runnable scenario."""
     pairs, noise_orders = _under_each_scenario(books, keys, grid), F.size("_orders").alias("noise_orders")
-    return pairs.select(*keys, "scenario_id", _named("risk_score"), "market_volume", noise_orders)
+    return _played(pairs).select(*keys, "scenario_id", "risk_score", "market_volume", noise_orders)
 
 
 def perturbed_books(books: DataFrame, keys: Sequence[str], grid: ScenarioGrid) -> DataFrame:
@@ -122,7 +130,7 @@ def adversarial_risk(books: DataFrame, keys: Sequence[str], market_volume: Colum
     sized = with_suspect(books).withColumn("_reach", market_volume.cast("long"))
     undisturbed = F.struct(F.col("_reach").alias("market_volume"), no_orders().alias("_orders"))
     prepared = sized.select(*keys, "_reach", _named("_book")).select("*", F.inline(F.array(undisturbed)))
-    return prepared.select(*keys, _named("risk_score"))
+    return _played(prepared).select(*keys, "risk_score")
 
 
 def _under_each_scenario(books: DataFrame, keys: Sequence[str], grid: ScenarioGrid) -> DataFrame:
