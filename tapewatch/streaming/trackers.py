@@ -141,8 +141,8 @@ def track_latest_captures(
     latest = captures.groupBy("symbol").agg(F.max_by(F.struct(*captures.columns), F.struct(*CAPTURE_ORDER)).alias("row"))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch) as changed:
-            table.upsert(stored_snapshots(captured_books(changed.select("row.*"))), batch_id)
+        with cached(batch.select("row.*")) as changed:
+            table.upsert(stored_snapshots(captured_books(changed)), batch_id)
 
     return for_each_batch(latest, merge, checkpoint_dir, drain, "update")
 
