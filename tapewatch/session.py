@@ -20,6 +20,8 @@ DEFAULTS = {
     # Let every micro-batch and every pass of a loop reuse the code that the first one compiled.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
+    # The JVM never compiles a longer method than this, so a stage that would need one runs faster in pieces.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Recording a Python call site for every column expression dominates the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
