@@ -19,7 +19,7 @@ from tapewatch.llm import repeats
 from tapewatch.llm.frames import attach, row_key, whole_text, workspace
 from tapewatch.llm.packed import flat_bytes
 from tapewatch.llm.spans import gaps, total_length
-from tapewatch.llm.suffix_index import SuffixIndex, sampled_suffixes, sort_depth
+from tapewatch.llm.suffix_index import SuffixIndex, index_layout, sampled_suffixes, sort_depth
 from tapewatch.sources.storage import Store, temporary_folder
 
 # Most rivals that one task sorts together. The windows of a larger crowd are counted across the cluster.
@@ -89,22 +89,24 @@ def remove_indexed_repeats(docs: DataFrame, index: SuffixIndex, task_rivals: int
 
 
 def remove_repeated_bytes(
-    docs: DataFrame, min_length: int = 200, batches: int = 4, task_rivals: int = TASK_RIVALS
+    docs: DataFrame, min_length: int = 200, batches: int | None = None, task_rivals: int = TASK_RIVALS
 ) -> DataFrame:
     """Remove each UTF-8 byte inside a string of ``min_length`` bytes that also starts anywhere else.
 
     Adds ``removed_spans`` (maximal runs), ``n_removed`` and ``kept_bytes``, replacing any of those names. A cut
     may split a character, so ``kept_bytes`` is binary. The corpus enters a temporary index in ``batches``
-    parts; neither that nor ``task_rivals`` changes the result.
+    parts, by default as many as its size calls for; neither that nor ``task_rivals`` changes the result.
 
     Matches may overlap and lie in one document, but never cross documents. No occurrence is spared, so there
     are no ties: copies, and repeated rows, lose all their bytes. A null, empty or shorter text loses none, and
     a very long one is indexed to its end, a block at a time. Ids may be null or repeat, and an empty table stays empty.
     """
     spark = docs.sparkSession
+    text_bytes = docs.agg(F.sum(F.octet_length(whole_text()))).first()[0] or 0
+    batches, buckets = index_layout(text_bytes, min_length, int(spark.conf.get("spark.sql.shuffle.partitions")), batches)
     with workspace(spark) as store:
         with temporary_folder(spark, "suffixes") as folder:
-            index = SuffixIndex(spark, f"{folder}/index", min_length)
+            index = SuffixIndex(spark, f"{folder}/index", min_length, buckets)
             batch = F.pmod(F.xxhash64("place.row_key"), F.lit(batches))
             sampled = sampled_suffixes(docs, min_length).withColumn("batch", batch)
             sampled.write.partitionBy("batch").parquet(f"{folder}/sampled", compression="zstd")

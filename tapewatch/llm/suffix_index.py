@@ -13,6 +13,7 @@ import uuid
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from functools import partial
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -32,12 +33,29 @@ _LEVEL_SCHEMA = f"{_SUFFIX_SCHEMA}, heads_tie boolean"
 
 _BLOCK_BYTES = 1 << 20
 
+# Most entries of a batch, which is all that is ever in a shuffle at once, and of the share of it that one task sorts.
+BATCH_ENTRIES = 1 << 34
+BUCKET_ENTRIES = 1 << 20
+
+# A smaller corpus is still cut into so many batches, which keeps its shuffle files to a fraction of the index.
+_FEWEST_BATCHES = 4
+
 
 def sort_depth(min_length: int) -> int:
     """How many bytes of a suffix an entry holds. More would mean fewer false matches but more entries."""
     return max(1, min_length // 4)
 
 
+def index_layout(text_bytes: int, min_length: int, fewest_buckets: int, batches: int | None = None) -> tuple[int, int]:
+    """The numbers of batches, unless they are given, and of buckets in which to index so much text."""
+    if min_length < 1 or (batches is not None and batches < 1):
+        raise ValueError("min_length and batches must be positive")
+    # Where a window chooses among w suffixes, two in every w + 1 are chosen on average.
+    entries = 2 * text_bytes / (min_length - sort_depth(min_length) + 2)
+    batches = batches or max(_FEWEST_BATCHES, ceil(entries / BATCH_ENTRIES))
+    return batches, max(fewest_buckets, ceil(entries / batches / BUCKET_ENTRIES))
+
+
 def _minimizers(block: np.ndarray, length: int, depth: int) -> np.ndarray:
     """For each window, where its suffix with the smallest hash starts, of those that have ``depth`` bytes in it."""
     grams = octets(block)[: len(block) - depth + 1] << 8 * max(0, 8 - depth)

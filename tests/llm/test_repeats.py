@@ -8,12 +8,12 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tapewatch.llm import queries
+from tapewatch.llm import queries, suffix_index
 from tapewatch.llm.packed import mix
 from tapewatch.llm.recompression import Block, Symbols
 from tapewatch.llm.substring_dedup import name_phrases, remove_repeated_words
 from tapewatch.llm.suffix_dedup import remove_indexed_repeats, remove_repeated_bytes
-from tapewatch.llm.suffix_index import SuffixIndex, sampled_suffixes
+from tapewatch.llm.suffix_index import SuffixIndex, index_layout, sampled_suffixes
 from tapewatch.sources.storage import stored_table
 from tests.llm import brute_force
 from tests.llm.made_up import bag, frame, odd_documents, prose
@@ -100,6 +100,29 @@ def test_texts_longer_than_a_block(spark):
     assert sampled_suffixes(frame(spark, rows[2:]), 200).count() < 50
 
 
+def test_batches_and_buckets_grow_with_the_corpus():
+    assert index_layout(0, 200, 8) == index_layout(10**9, 200, 8) == (4, 8)
+    assert index_layout(10**12, 200, 8) == (4, 3138)
+    assert index_layout(10**14, 200, 8) == (77, 16297)
+    assert index_layout(10**12, 200, 8, batches=1) == (1, 12549)
+    with pytest.raises(ValueError, match="positive"):
+        index_layout(1, 200, 8, batches=0)
+
+
+def test_a_corpus_of_many_batches_loses_the_same_bytes(spark, monkeypatch):
+    rng, add, levels = random.Random(3), SuffixIndex.add, []
+    rows = list(enumerate(map("".join, patchwork(rng, rng.choices("abcdefgh ", k=24_000), 200))))
+
+    def recording(index, suffixes):
+        add(index, suffixes)
+        levels.append(index.level_sizes)
+
+    monkeypatch.setattr(SuffixIndex, "add", recording)
+    monkeypatch.setattr(suffix_index, "BATCH_ENTRIES", sum(len(text) for _, text in rows) / 76 / 5.5)
+    assert_cut(remove_repeated_bytes(frame(spark, rows)), "kept_bytes", expected_bytes(rows, 200))
+    assert levels[-1] == [4, 1, 1]
+
+
 def test_an_index_grows_like_a_binary_counter_over_several_runs(spark, tmp_path):
     rows, sizes = odd_documents(), []
     index = SuffixIndex(spark, str(tmp_path), buckets=3)
