@@ -35,6 +35,7 @@ JOBS = (
     snapshots.fetch_snapshot,
     snapshots.reanalyse_snapshots,
     wash.report_wash_trading,
+    wash.report_daily_circles,
     feed.collect_feed,
     feed.track_feed_totals,
     detector.watch_depth,

@@ -1,14 +1,22 @@
-"""The wash-trading report."""
+"""The wash-trading reports: over a whole trade log, and day by day."""
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tapewatch.functions.numbers import MICROS_PER_DAY
 from tapewatch.operators import wash
 from tapewatch.operators.execution import concurrently
 from tapewatch.settings import PAGE_ITEMS
-from tapewatch.sources.storage import checkpoint, replace_csv, replace_json
+from tapewatch.sources.storage import checkpoint, replace_csv, replace_json, replace_table
+from tapewatch.sources.stores import PartitionedTable
 from tapewatch.sources.tables import TRADES
 
+_DAILY_MEMBERS = (
+    "account string, community_id string, community_size bigint, shapley_value double, is_ringleader boolean, day date"
+)
+
 
 def report_wash_trading(spark: SparkSession, trades_path: str, output_dir: str) -> DataFrame:
     """Find and rank every community across all symbols, and share out its volume.
@@ -35,6 +43,33 @@ def report_wash_trading(spark: SparkSession, trades_path: str, output_dir: str)
     return values
 
 
+def report_daily_circles(
+    spark: SparkSession, trades_path: str, output_dir: str, first_day: str | None = None, last_day: str | None = None
+) -> DataFrame:
+    """Find the circles that close within one UTC day, and keep each account's record of them.
+
+    Only the trades from ``first_day`` to ``last_day`` (ISO dates, both included; by default all) are read, and only
+    those days of ``daily_members`` are replaced. So a nightly run searches one day's graph, and a day that gets late
+    or corrected trades is simply run again. ``account_records`` is then rebuilt from all stored days, and returned.
+    """
+    first, last = (day and date.fromisoformat(day) for day in (first_day, last_day))
+    if first and last and first > last:
+        raise ValueError(f"{first} comes after {last}")
+    table = PartitionedTable(spark, f"{output_dir}/daily_members", _DAILY_MEMBERS, "day", ["account"])
+    trades, stored = TRADES.read(spark, trades_path), table.read_for_update()
+    if first:
+        trades, stored = trades.where(F.col("traded_at") >= _midnight(first)), stored.where(F.col("day") >= first)
+    if last:
+        trades, stored = trades.where(F.col("traded_at") < _midnight(last, 1)), stored.where(F.col("day") <= last)
+    table.replace(wash.daily_members(trades), [str(day) for (day,) in stored.select("day").distinct().collect()])
+    return replace_table(wash.account_records(table.read()), f"{output_dir}/account_records")
+
+
+def _midnight(day: date, days_later: int = 0) -> Column:
+    """The start of a UTC day as a constant, which a Parquet scan can skip files by."""
+    return F.timestamp_micros((F.unix_date(F.lit(day)) + days_later) * F.lit(MICROS_PER_DAY))
+
+
 def _trade_counts(trades: DataFrame) -> DataFrame:
     reports = trades.groupBy("trade_id", wash.is_complete_trade().alias("complete")).count()
     return reports.agg(

@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tapewatch.functions.numbers import utc_day
 from tapewatch.operators.components import components_through, strongly_connected
 from tapewatch.operators.execution import lookup_table
 from tapewatch.operators.ranges import ranked
@@ -17,6 +18,7 @@ from tapewatch.operators.shapley import shapley_values
 from tapewatch.sources.storage import checkpoint
 
 _PARTIES = ["buyer", "seller"]
+_BY_DAY = ["day"]
 
 
 def is_complete_trade() -> Column:
@@ -140,3 +142,32 @@ def with_community(shares: DataFrame, communities: DataFrame, scope: Sequence[st
     """Give each member its community's columns, and ``is_ringleader``."""
     joined = shares.join(lookup_table(communities.drop("shapley_value")), [*scope, "community_id"])
     return joined.withColumn("is_ringleader", F.col("account") == F.col("ringleader"))
+
+
+def daily_members(trades: DataFrame) -> DataFrame:
+    """The members of the circles that close within one UTC ``day``, with their share of that day's volume.
+
+    Over weeks, ordinary trading joins most active accounts into one large circle. Within a day it seldom does.
+    """
+    shares = member_shares(trade_graph(trades.withColumn("day", utc_day(F.col("traded_at"))), _BY_DAY), _BY_DAY)
+    members = with_community(shares, summarize_communities(shares, _BY_DAY), _BY_DAY)
+    return members.select("day", "account", "community_id", "community_size", "shapley_value", "is_ringleader")
+
+
+def account_records(members: DataFrame) -> DataFrame:
+    """How often each account of ``daily_members`` was in a circle and led it, and its longest run of such days.
+
+    An account has one row a day at most, so even a dealer's history is as short as the calendar.
+    """
+    # Along consecutive days, the date and the number of the row rise together.
+    streak = F.date_sub("day", F.row_number().over(Window.partitionBy("account").orderBy("day")))
+    streak_days = F.count("*").over(Window.partitionBy("account", "_streak"))
+    in_streaks = members.withColumn("_streak", streak).withColumn("_streak_days", streak_days)
+    return in_streaks.groupBy("account").agg(
+        F.count("*").alias("days_in_circle"),
+        F.count_if("is_ringleader").alias("days_as_ringleader"),
+        F.max("_streak_days").alias("longest_streak"),
+        F.min("day").alias("first_day"),
+        F.max("day").alias("last_day"),
+        F.sum("shapley_value").alias("shapley_value"),
+    )

@@ -36,6 +36,7 @@ shares AS (
 
 _ACROSS_SYMBOLS = _COMMUNITIES.format(scope="'all'")
 _BY_SYMBOL = _COMMUNITIES.format(scope="symbol")
+_BY_DAY = _COMMUNITIES.format(scope="make_timestamp(epoch_us(traded_at))::DATE")
 
 _COALITIONS = f"""{_TRADES},
 listed AS (SELECT DISTINCT coalition_id, account FROM coalitions WHERE account IS NOT NULL),
@@ -64,6 +65,22 @@ WITH {_BY_SYMBOL}
 SELECT scope AS symbol, community_id, community_size, community_volume, account AS ringleader, shapley_value
 FROM shares JOIN communities USING (scope, community_id) WHERE community_rank = 1 AND is_ringleader"""
 
+DAILY_MEMBERS = f"""
+WITH {_BY_DAY}
+SELECT scope AS day, account, community_id, community_size, shapley_value, is_ringleader
+FROM shares JOIN communities USING (scope, community_id)"""
+
+ACCOUNT_RECORDS = f"""
+WITH {_BY_DAY},
+streaks AS (
+    SELECT account, scope, 1::BIGINT AS days FROM shares
+    UNION
+    SELECT s.account, s.scope, days + 1 FROM streaks t JOIN shares s ON s.account = t.account AND s.scope = t.scope + 1)
+SELECT account, count(*) AS days_in_circle, count(*) FILTER (is_ringleader) AS days_as_ringleader, longest_streak,
+       min(scope) AS first_day, max(scope) AS last_day, sum(shapley_value) AS shapley_value
+FROM shares JOIN (SELECT account, max(days) AS longest_streak FROM streaks GROUP BY 1) USING (account)
+GROUP BY account, longest_streak"""
+
 COALITION_TOTALS = f"""
 WITH {_COALITIONS},
 sizes AS (SELECT coalition_id, count(DISTINCT account) AS members FROM coalitions GROUP BY ALL)
