@@ -10,6 +10,7 @@ from collections.abc import Callable
 from contextlib import ExitStack
 from dataclasses import dataclass
 from functools import partial
+from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,12 +25,13 @@ from tapewatch.operators.depth_replay import levels_as_orders
 from tapewatch.operators.execution import concurrently, lookup_table
 from tapewatch.operators.feed import subscription_list
 from tapewatch.operators.forest import Scorer, SpoofingFilter
-from tapewatch.operators.stress import ScenarioGrid, mean_and_peak_risk
+from tapewatch.operators.stress import ScenarioGrid, mean_and_peak_risk, stress_scores
 from tapewatch.operators.wash import ringleaders
+from tapewatch.settings import task_count
 from tapewatch.sources.history import DetectionLog
 from tapewatch.sources.replays import REPLAY_START_MS, REPLAY_STEP_MS, replay_entries
 from tapewatch.sources.snapshots import SnapshotStore
-from tapewatch.sources.storage import Location, replace_json
+from tapewatch.sources.storage import Location, replace_json, scratch_tables
 from tapewatch.sources.stores import BatchFolder
 from tapewatch.sources.tables import DEPTH_EVENTS, INSTRUMENTS, REPLAY_FILES, TRADES
 from tapewatch.sources.wire import REPLAY_FIELDS, from_wire
@@ -40,6 +42,9 @@ from tapewatch.streaming.runtime import Drain, Source, cached, open_stream
 
 _REPLAY_ENTRY_SCHEMA = "file_id bigint, event_no bigint, logged_at timestamp, data string, is_last boolean"
 
+# Every task first generates the code of the stress test, which fewer scores than this do not repay.
+_TASK_SCORES = 4_000
+
 
 @dataclass(frozen=True)
 class Detector:
@@ -76,18 +81,38 @@ class Detector:
         return books.start(self.assessor(books.rows.sparkSession, output_dir), output_dir, checkpoint_dir, drain)
 
     def assessor(self, spark: SparkSession, output_dir: str) -> Callable[[DataFrame, int], None]:
-        """What is done with each batch of five-second books, be it from a stream or from an archive."""
+        """What is done with each batch of five-second books, be it from a stream or from an archive.
+
+        A batch pays only for the stages that it reaches. Without a suspicious book there is no stress test, and
+        without any book nothing is written, except by the first batch, which creates the tables.
+        """
         findings = _Findings(spark, output_dir, self.snapshots_dir or f"{output_dir}/snapshots")
 
         def assess(batch: DataFrame, batch_id: int) -> None:
-            with cached(self.scorer(batch)) as scored:
-                scores = cascade.stress_suspicious(levels_as_orders(scored), WINDOW_KEY, self.grid, self.thresholds)
-                risks = mean_and_peak_risk(scores, WINDOW_KEY)
+            with cached(self.scorer(batch)) as scored, scratch_tables(spark) as store:
+                books, suspicious = scored.agg(F.count("*"), F.count_if(self.thresholds.is_suspicious())).first()
+                if batch_id > 0 and not books:
+                    return
+                # Stored, so that the large plan of the stress test is not part of every write below.
+                risks = store(self.risks(scored, suspicious)) if suspicious else _no_risks(scored)
                 with cached(cascade.verdicts(scored, WINDOW_KEY, risks, self.leaders, self.thresholds)) as assessed:
                     findings.publish(assessed, batch_id)
 
         return assess
 
+    def risks(self, scored: DataFrame, suspicious: int) -> DataFrame:
+        """The mean and peak risk of the scored books that pass the filter, of which there are ``suspicious``.
+
+        They arrive by symbol and are dealt out by window, so that a hot symbol's are tested by many tasks.
+        """
+        tasks = min(task_count(scored), ceil(suspicious * self.grid.runnable / _TASK_SCORES) or 1)
+        dealt = scored.where(self.thresholds.is_suspicious()).repartition(tasks, *WINDOW_KEY)
+        return mean_and_peak_risk(stress_scores(levels_as_orders(dealt), WINDOW_KEY, self.grid), WINDOW_KEY)
+
+
+def _no_risks(scored: DataFrame) -> DataFrame:
+    return mean_and_peak_risk(scored.limit(0).withColumn("risk_score", F.lit(0.0)), WINDOW_KEY)
+
 
 class _Findings:
     """The tables that a detector writes."""
