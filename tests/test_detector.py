@@ -5,9 +5,10 @@ from operator import itemgetter
 
 from tapewatch.plans import streams, wash_sql
 from tapewatch.sources.tables import DEPTH_EVENTS, SCENARIOS, TRADES
+from tapewatch.streaming.detector import watch_depth
 from tests.support import brute_force, expected
-from tests.support.folders import DataFolder, assert_same, by_key, grouped
-from tests.support.made_up import write_tables
+from tests.support.folders import DataFolder, assert_same, by_key, grouped, rows_of
+from tests.support.made_up import write_table, write_tables
 
 WINDOW = ("symbol", "window_start")
 RECORD = ("detected_at", "symbol", "detection_type")
@@ -38,6 +39,20 @@ def test_verdicts_on_a_depth_stream(data):
     assert_verdicts(data, data.run(streams.detect_depth_stream), books, WINDOW, expected.leaders_by_symbol(data).get)
 
 
+def test_verdicts_go_on_from_an_archive_that_was_assessed_in_batch(spark, made_up, model_dir, tmp_path):
+    events = sorted(made_up.table("depth_events"), key=itemgetter("logged_at"))
+    split, heartbeat = len(events) * 2 // 3, {"logged_at": events[-1]["logged_at"] + timedelta(minutes=1)}
+    (tmp_path / "in").mkdir()
+    write_table(archive := tmp_path / "archive.parquet", DEPTH_EVENTS, events[:split])
+    write_table(tmp_path / "in/live.parquet", DEPTH_EVENTS, [*events[split:], heartbeat])
+    locations = f"{tmp_path}/in", model_dir, TRADES.path(made_up.path), f"{tmp_path}/out", f"{tmp_path}/checkpoint"
+    watch_depth(spark, *locations, SCENARIOS.path(made_up.path), drain=True, archive_path=str(archive)).awaitTermination()
+
+    verdicts = rows_of(spark.read.parquet(f"{tmp_path}/out/verdicts").drop("spoofing_events"))
+    books = expected.window_books(expected.depth_logs(made_up))
+    assert_verdicts(made_up, verdicts, books, WINDOW, expected.leaders_by_symbol(made_up).get)
+
+
 def daily_detections(data):
     leaders, records = expected.leaders_by_symbol(data), []
     for alert in expected.baseline_window_alerts(data):
