@@ -10,7 +10,8 @@ a position by its moves (C cancels the suspect, M is the market's sale, T takes
 A side of a book is a *queue*: its orders' ``ranks``, lowest first, and ``ends``, their running total of lots from 0.
 
 Spark interprets whatever stands inside an array function. So the game is laid out as a few flat projections, which
-are compiled, and only the three positions after a sale have to be searched for.
+are compiled. A book's running totals are never rebuilt for a scenario: those of its noise are kept beside them, and
+only the three positions after a sale have to be searched for.
 """
 
 from typing import NamedTuple
@@ -21,10 +22,33 @@ from pyspark.sql import functions as F
 from tapewatch.functions.arrays import array_total, let, running_totals
 from tapewatch.functions.book import QUIET_SPREAD, SCORED_LEVELS, heuristic_score
 from tapewatch.functions.numbers import TICKS_PER_UNIT, ratio, to_ticks
+from tapewatch.functions.steps import Step, unfused
 
 # Levels past the market's sale that can still matter: two that it takes whole, the suspect's, and the scored ones.
 _LOOKAHEAD = 3 + SCORED_LEVELS
 
+# The rank of a null price. Spark sorts an array several times faster if its type rules out nulls.
+_NO_RANK = -(2**63)
+
+
+class Noise(NamedTuple):
+    """The ``count`` of noise orders in a book, and each side's in order of priority."""
+
+    count: Column
+    bid_ranks: Column
+    bid_lots: Column
+    ask_ranks: Column
+    ask_lots: Column
+
+
+def rank_of(ticks: Column, sign: Column | int) -> Column:
+    """Where a price stands on its side, whose ``sign`` is -1 for bids and 1 for asks."""
+    return F.coalesce(sign * ticks, F.lit(_NO_RANK))
+
+
+def known_rank(rank: Column) -> Column:
+    return F.when(rank != _NO_RANK, rank)
+
 
 def _struct(**fields: Column) -> Column:
     return F.struct(*(value.alias(name) for name, value in fields.items()))
@@ -34,6 +58,13 @@ def _count_up_to(values: Column, limit: Column) -> Column:
     return F.size(F.filter(values, lambda value: value <= limit))
 
 
+def _count_by_sorting(values: Column, limit: Column) -> Column:
+    """``_count_up_to`` for rising values, in functions that Spark compiles."""
+    above = F.coalesce(limit + 1, F.lit(0))
+    place = F.array_position(F.sort_array(F.concat(values, F.array(above))), above).cast("int")
+    return F.when(F.get(values, 0) <= limit, place - 1).otherwise(0)
+
+
 def _queue(orders: Column, sign: Column, reach: Column) -> Column:
     """A side's queue, cut off where no sale of up to ``reach`` lots can bring it into play."""
 
@@ -43,69 +74,78 @@ def _queue(orders: Column, sign: Column, reach: Column) -> Column:
         kept = F.coalesce(F.array_position(ranks, F.get(beyond_reach, _LOOKAHEAD)).cast("int") - 1, F.size(ranks))
         return let(kept, lambda count: _struct(ranks=F.slice(ranks, 1, count), ends=F.slice(ends, 1, count + 1)))
 
-    ranks = F.transform(orders, lambda order: sign * to_ticks(order["price"]))
-    return let(_struct(ranks=ranks, ends=running_totals(orders["volume"]), reach=reach), trimmed)
+    ranks = F.transform(orders, lambda order: rank_of(to_ticks(order["price"]), sign))
+    ends = F.transform(running_totals(orders["volume"]), lambda end: F.coalesce(end, F.lit(0)))
+    return let(_struct(ranks=ranks, ends=ends, reach=reach), trimmed)
 
 
 def playable(bids: Column, asks: Column, suspect_id: Column, added: Column, removed: Column, reach: Column) -> Column:
     """What ``game_steps`` needs of a book, for sales of at most ``reach`` lots. It is worked out once a book.
 
-    Its ``queues`` are the bids, the asks, and the asks without the suspect.
+    Its ``queues`` are the bids, the asks and, if the suspect is an ask, the asks without it.
     """
     place = F.nullif(F.array_position(bids["order_id"], suspect_id), F.lit(0)).cast("int") - 1
     lots = F.coalesce(F.get(bids, place)["volume"], F.lit(0))
     ahead = array_total(F.slice(bids, 1, F.coalesce(place, F.lit(0)))["volume"])
-    sides = F.array(bids, asks, F.filter(asks, lambda order: ~order["order_id"].eqNullSafe(suspect_id)))
+    suspect_asks = F.array_contains(asks["order_id"], suspect_id).eqNullSafe(True)
+    other_asks = F.filter(asks, lambda order: ~order["order_id"].eqNullSafe(suspect_id))
+    sides = F.when(suspect_asks, F.array(bids, asks, other_asks)).otherwise(F.array(bids, asks))
     signs, reaches = F.lit([-1, 1, 1]), F.array(reach + F.when(ahead <= reach, lots).otherwise(0), F.lit(0), F.lit(0))
     return _struct(
         queues=F.transform(sides, lambda side, at: _queue(side, signs[at], reaches[at])),
         suspect_ticks=to_ticks(F.get(bids, place)["price"]),
         suspect_lots=lots,
         lots_ahead=ahead,
-        suspect_asks=F.array_contains(asks["order_id"], suspect_id).eqNullSafe(True),
+        suspect_asks=suspect_asks,
         added=added,
         removed=removed,
     )
 
 
-def _joined(queue: Column, orders: Column) -> Column:
-    """The bids with these orders at the back of their levels, and the ``level_ends`` among their ends."""
+class _Side(NamedTuple):
+    """A queue with noise in it. ``ranks`` are those of all its orders, and ``doubled`` has the noise's twice.
 
-    def join(before: Column, order: Column) -> Column:
-        ranks, ends, rank = before["ranks"], before["ends"], -order["ticks"]
-
-        def at(place: Column) -> Column:
-            behind = F.transform(F.slice(ends, place, F.size(ends)), lambda end: end + order["lots"])
-            return _struct(ranks=F.array_insert(ranks, place, rank), ends=F.concat(F.slice(ends, 1, place), behind))
-
-        return let(_count_up_to(ranks, rank) + 1, at)
-
-    def with_levels(joined: Column) -> Column:
-        def ends_level(_: Column, at: Column) -> Column:
-            return ~F.get(joined["ranks"], at).eqNullSafe(F.get(joined["ranks"], at - 1))
+    So a rank stands further back in ``doubled`` by the number of noise orders before it. ``ends`` are the running
+    totals of the book's own orders, and ``noise_ends`` those of the noise.
+    """
 
-        return joined.withField("level_ends", F.filter(joined["ends"], ends_level))
+    ranks: Column
+    doubled: Column
+    ends: Column
+    noise_ends: Column
 
-    return F.aggregate(orders, queue, join, with_levels)
+    @classmethod
+    def of(cls, queue: Column, noise_ranks: Column, noise_ends: Column, step: Step) -> "_Side":
+        is_mixed = F.get(noise_ranks, 0) < F.try_element_at(queue["ranks"], F.lit(-1))
+        once, twice = F.concat(queue["ranks"], noise_ranks), F.concat(queue["ranks"], noise_ranks, noise_ranks)
+        ranks = F.when(is_mixed, F.sort_array(once)).otherwise(once)
+        doubled = F.when(is_mixed | (F.size(noise_ranks) > 1), F.sort_array(twice)).otherwise(twice)
+        return cls(step(ranks), step(doubled), step(queue["ends"]), noise_ends)
 
+    def places(self, rank: Column) -> list[Column]:
+        """How many of ``ranks`` and of ``doubled`` come before the level of this rank; all of them if it is null."""
+        return [
+            F.coalesce(F.array_position(ranks, rank).cast("int") - 1, F.size(ranks))
+            for ranks in (self.ranks, self.doubled)
+        ]
 
-class _Step(dict[str, Column]):
-    """The columns of one projection."""
+    def before(self, rank: Column, step: Step) -> tuple[Column, Column]:
+        """The orders and the lots before the level of this rank, for the steps after ``step``."""
+        orders, doubled = map(step, self.places(rank))
+        noise = doubled - orders
+        return orders, F.get(self.ends, orders - noise) + F.get(self.noise_ends, noise)
 
-    def __init__(self, name: str):
-        self._name = name
 
-    def __call__(self, value: Column) -> Column:
-        """Have this step compute ``value``, and return the column in which later steps find it."""
-        self[name := f"_{self._name}_{len(self)}"] = value
-        return F.col(name)
+def _few_totals(lots: Column) -> Column:
+    """``running_totals`` of a handful of values, for which appending is faster."""
+    start = F.array(F.lit(0)).cast("array<bigint>")
+    return F.aggregate(lots, start, lambda totals, more: F.array_append(totals, F.element_at(totals, -1) + more))
 
 
 class _Board(NamedTuple):
-    """From ``gap`` lots on, the board's next order is one further back in the book's queue."""
+    """``levels`` are the ranks of its bid levels. ``gap`` is the lots before the suspect, if it lacks that bid."""
 
-    ends: Column
-    level_ends: Column
+    levels: Column
     gap: Column
     removed: Column
     best_ask: Column
@@ -113,68 +153,94 @@ class _Board(NamedTuple):
 
 
 class _Position(NamedTuple):
-    """``sold`` lots have hit the bids and ``filled`` so many orders. The best level is now number ``level``, from 1."""
+    """The best bid level is now number ``level``, from 0."""
 
     board: _Board
-    sold: Column
-    filled: Column
     level: Column
     score: Column
     is_lively: Column
 
 
-def game_steps(book: Column, noise: Column, sale: Column) -> list[dict[str, Column]]:
+def game_steps(book: Column, noise: Noise, sale: Column) -> list[dict[str, Column]]:
     """Projections that end in ``risk_score``, the game's value on a ``playable`` book with the ``noise`` orders in it.
 
     A move that is not open gives null, which both ``least`` and ``greatest`` pass over.
     """
-    steps = join, set_up, search, measure = [_Step(name) for name in ("join", "set_up", "search", "measure")]
-    new_bids, lots = F.filter(noise, lambda order: order["is_bid"]), book["suspect_lots"]
-    bids, new_asks = join(_joined(book["queues"][0], new_bids)), join(F.filter(noise, lambda order: ~order["is_bid"]))
-    outbidding = F.filter(new_bids, lambda order: order["ticks"] > book["suspect_ticks"])
-    ahead, added = join(book["lots_ahead"] + array_total(outbidding["lots"])), join(book["added"] + F.size(noise))
-
-    def cancel(sold: Column) -> Column:
-        """The same place on the other board. If the suspect is filled, it is the same book."""
-        return F.least(sold, F.greatest(ahead, sold - lots))
-
-    def ask_side(queue: Column) -> tuple[Column, Column]:
-        levels = F.sort_array(F.array_union(queue["ranks"], new_asks["ticks"]))
-        last = set_up(F.array_max(F.slice(levels, 1, SCORED_LEVELS)))
-        new_lots = array_total(F.filter(new_asks, lambda order: order["ticks"] <= last)["lots"])
-        return set_up(F.get(levels, 0)), measure(queue["ends"][_count_up_to(queue["ranks"], last)] + new_lots)
+    steps = [Step(name) for name in ("join", "set_up", "sell", "search", "look_up", "measure")]
+    join, set_up, sell, search, look_up, measure = steps
+    lots, suspect_rank, suspect_asks = map(join, (book["suspect_lots"], -book["suspect_ticks"], book["suspect_asks"]))
+    added, removed = look_up(unfused(join(book["added"] + noise.count))), join(book["removed"])
+
+    def own_up_to(rank: Column) -> Column:
+        ranks = book["queues"][0]["ranks"]
+        return F.when(rank < F.try_element_at(ranks, F.lit(-1)), _count_up_to(ranks, rank)).otherwise(F.size(ranks))
+
+    bids = _Side.of(book["queues"][0], noise.bid_ranks, join(_few_totals(noise.bid_lots)), join)
+    asks = _Side.of(book["queues"][1], noise.ask_ranks, join(_few_totals(noise.ask_lots)), join)
+    other_asks = _Side.of(F.get(book["queues"], 2), noise.ask_ranks, asks.noise_ends, join)
+    # For each noise bid, how many of the book's own stand before it, and the sale that fills it.
+    own_before = join(F.transform(noise.bid_ranks, own_up_to))
+    filled_by = set_up(
+        F.transform(own_before, lambda own, at: F.coalesce(bids.ends[own] + bids.noise_ends[at + 1], F.lit(0)))
+    )
+
+    first, first_doubled = bids.places(suspect_rank)
+    ahead = join(book["lots_ahead"]) + F.get(bids.noise_ends, first_doubled - first)
+    gap = set_up(F.when(lots > 0, ahead))
+    levels, is_alone = F.array_distinct(bids.ranks), ~F.get(bids.ranks, first + 1).eqNullSafe(suspect_rank)
+
+    def ask_side(side: _Side) -> tuple[Column, Column]:
+        prices = set_up(F.array_distinct(side.ranks))
+        return sell(known_rank(F.get(prices, 0))), search(side.before(F.get(prices, SCORED_LEVELS), sell)[1])
+
+    def first_levels(board: _Board, count: Column) -> tuple[Column, Column]:
+        """The orders and the lots in so many of a board's levels."""
+        orders, total = bids.before(F.get(board.levels, count), look_up)
+        if board is standing:
+            return orders, total
+        suspects = F.when(total > board.gap, 1).otherwise(0)
+        return orders - suspects, total - suspects * lots
 
     def position(board: _Board, sold: Column, filled: Column, level: Column) -> _Position:
-        best_rank = F.get(bids["ranks"], filled + F.when(sold >= board.gap, 1).otherwise(0))
+        best_rank = look_up(known_rank(F.get(board.levels, level)))
         # Only a gap of nearly the whole price range is too wide for a whole number.
         ticks = F.coalesce(F.try_add(board.best_ask, best_rank), board.best_ask.cast("double") + best_rank)
-        scored_end = F.coalesce(F.get(board.level_ends, level + (SCORED_LEVELS - 1)), F.element_at(board.ends, -1))
+        _, scored_end = first_levels(board, level + SCORED_LEVELS)
         spread, depth = measure(ticks / TICKS_PER_UNIT), measure(F.greatest(scored_end - sold, F.lit(0)))
         score = heuristic_score(spread, depth, board.ask_depth, measure(ratio(board.removed + filled, added)))
-        return _Position(board, sold, filled, level, score, spread < QUIET_SPREAD)
+        return _Position(board, level, score, spread < QUIET_SPREAD)
 
     def after_sale(board: _Board, sold: Column) -> _Position:
-        filled, level = _count_up_to(board.ends, sold) - 1, _count_up_to(board.level_ends, sold)
-        return position(board, sold, search(filled), search(level))
+        suspects = F.when(sold >= board.gap, 1).otherwise(0)
+        reached = sold + suspects * lots
+        new = sell(_count_by_sorting(filled_by, reached))
+        own = F.least(_count_by_sorting(bids.ends, reached - F.get(bids.noise_ends, new)) - 1, F.get(own_before, new))
+        level = F.array_position(board.levels, F.get(bids.ranks, own + new)).cast("int") - 1
+        return position(board, sold, search(own + new - suspects), search(level))
 
     def endgame(now: _Position) -> Column:
         """The value with the market to move: it may stop, or take the best level and face a cancellation."""
-        sold = F.get(now.board.level_ends, now.level)
-        taken = position(now.board, sold, F.array_position(now.board.ends, sold).cast("int") - 1, now.level + 1)
+        filled, sold = first_levels(now.board, now.level + 1)
+        taken = position(now.board, sold, filled, now.level + 1)
         value = taken.score
         if now.board is standing:
-            may_cancel = taken.is_lively & (book["suspect_asks"] | ((lots > 0) & (sold <= ahead)))
-            value = F.greatest(value, F.when(may_cancel, endgame(position(cancelled, sold, taken.filled, taken.level))))
+            may_cancel = taken.is_lively & measure(suspect_asks | (sold <= gap))
+            value = F.greatest(value, F.when(may_cancel, endgame(position(cancelled, sold, filled, taken.level))))
         return F.least(now.score, F.when(now.is_lively, value))
 
-    standing = _Board(bids["ends"], bids["level_ends"], F.lit(None), book["removed"], *ask_side(book["queues"][1]))
+    (best_ask, ask_depth), (other_best, other_depth) = ask_side(asks), ask_side(other_asks)
+    standing = _Board(set_up(levels), F.lit(None), search(unfused(removed)), best_ask, measure(unfused(ask_depth)))
     cancelled = _Board(
-        *(set_up(F.array_distinct(F.transform(bids[ends], cancel))) for ends in ("ends", "level_ends")),
-        set_up(F.when(lots > 0, ahead)),
-        set_up(book["removed"] + ((lots > 0) | book["suspect_asks"]).cast("long")),
-        *ask_side(book["queues"][2]),
+        set_up(F.when((lots > 0) & is_alone, F.array_remove(levels, suspect_rank)).otherwise(levels)),
+        gap,
+        sell(unfused(removed) + ((lots > 0) | suspect_asks).cast("long")),
+        search(F.when(suspect_asks, other_best).otherwise(best_ask)),
+        look_up(F.when(suspect_asks, other_depth).otherwise(ask_depth)),
     )
-    none, c = (endgame(position(board, F.lit(0), F.lit(0), F.lit(1))) for board in (standing, cancelled))
-    sales = (standing, sale), (cancelled, sale), (cancelled, set_up(cancel(sale)))
+    none, c = (endgame(position(board, F.lit(0), F.lit(0), F.lit(0))) for board in (standing, cancelled))
+    # The same place on the other board. If the suspect is filled, it is the same book.
+    sold_then_cancelled = F.least(sale, F.greatest(gap, sale - lots))
+    sales = (standing, sale), (cancelled, sale), (cancelled, sold_then_cancelled)
     m, cm, mc = (endgame(after_sale(*sold)) for sold in sales)
-    return [*steps, {"risk_score": F.greatest(F.least(F.greatest(none, c), F.greatest(m, mc)), F.least(c, cm))}]
+    openings = F.least(F.greatest(none, c), F.greatest(m, mc)), F.least(c, cm)
+    return [*steps, {"risk_score": F.greatest(*openings, unfused(F.lit(None).cast("double")))}]

@@ -3,12 +3,16 @@
 A *quote* is a price twice over: exact ``ticks`` to compare, and the nearest double, ``value``, to price orders from.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tapewatch.functions.arrays import let
 from tapewatch.functions.book import BID
+from tapewatch.functions.game import Noise, known_rank, rank_of
 from tapewatch.functions.numbers import TICK_ORIGIN, TICKS_PER_UNIT, to_ticks
+from tapewatch.functions.steps import Step, unfused
 
 # Where a noise order is priced: in a band relative to its side's best price, or in a fixed band
 # if that side is empty.
@@ -17,57 +21,132 @@ EMPTY_BID_BAND, EMPTY_ASK_BAND = (95.0, 100.0), (110.0, 115.0)
 
 _TICKS_PER_TENTH = TICKS_PER_UNIT // 10
 
+# Each of a scenario's first orders gets compiled projections of its own. Any others share an interpreted loop.
+UNROLLED_ORDERS = 8
+# So many of them fit into one generated method.
+_FUSED_ORDERS = 2
 
-def quote(price: Column) -> Column:
-    return F.when(price.isNotNull(), F.struct(to_ticks(price).alias("ticks"), price.cast("double").alias("value")))
+# What becomes of an order. One that is missing, or has no side, joins neither.
+_JOINS_BIDS, _JOINS_ASKS, _JOINS_NEITHER, _CROSSES = range(4)
 
 
-def no_orders() -> Column:
-    return F.array().cast("array<struct<is_bid:boolean,ticks:bigint,lots:bigint>>")
+class Quotes(NamedTuple):
+    """The best bid and the best ask; null for an empty side."""
 
+    bid_ticks: Column
+    bid_value: Column
+    ask_ticks: Column
+    ask_value: Column
 
-def _nearest_tenth(price: Column) -> Column:
-    """The quote of a price rounded to one decimal by the double's exact value, true ties to even."""
+    @classmethod
+    def of(cls, bid: Column, ask: Column) -> "Quotes":
+        return cls(to_ticks(bid), bid.cast("double"), to_ticks(ask), ask.cast("double"))
 
-    def rounded(tenths: Column) -> Column:
-        # Both products are exact, so what their sum loses to rounding can be recovered.
-        lost = price * 2 - (tenths - price * 8)
-        return F.rint(F.when(tenths - F.floor(tenths) == 0.5, tenths + F.signum(lost) / 2).otherwise(tenths))
 
-    def as_quote(tenths: Column) -> Column:
-        ticks = (tenths.cast("long") - TICK_ORIGIN // _TICKS_PER_TENTH) * _TICKS_PER_TENTH
-        return F.struct(ticks.alias("ticks"), (tenths / 10).alias("value"))
+class Placement(NamedTuple):
+    """Projections, and what can be read after them: the ``noise``, its ``ticks`` in turn, and the new ``quotes``."""
 
-    return let(let(price * 8 + price * 2, rounded), as_quote)
+    steps: list[Step]
+    noise: Noise
+    ticks: Column
+    quotes: Quotes
 
 
-def placed_noise(best_bid: Column, best_ask: Column, noise: Column) -> Column:
-    """The ``orders`` that are placed, and the ``bid`` and ``ask`` quotes after them; null for an empty side.
+def _drawn_price(quotes: Quotes, is_bid: Column, u: Column) -> Column:
+    def in_band(best: Column, band: tuple[float, float], if_empty: tuple[float, float]) -> Column:
+        low, high = (F.coalesce(best * share, F.lit(fixed)) for share, fixed in zip(band, if_empty))
+        return low + (high - low) * u
+
+    as_ask = in_band(quotes.ask_value, ASK_BAND, EMPTY_ASK_BAND)
+    return F.when(is_bid, in_band(quotes.bid_value, BID_BAND, EMPTY_BID_BAND)).otherwise(as_ask)
+
+
+def _nearest_tenths(price: Column) -> Column:
+    """A price in whole tenths, rounded by the double's exact value, true ties to even."""
+    # Both products are exact, so what their sum loses to rounding can be recovered.
+    tenths = price * 8 + price * 2
+    lost = price * 2 - (tenths - price * 8)
+    return F.rint(F.when(tenths - F.floor(tenths) == 0.5, tenths + F.signum(lost) / 2).otherwise(tenths))
+
+
+def _ticks(tenths: Column) -> Column:
+    return (tenths.cast("long") - TICK_ORIGIN // _TICKS_PER_TENTH) * _TICKS_PER_TENTH
+
+
+def _fate(quotes: Quotes, is_bid: Column, ticks: Column) -> Column:
+    crosses = F.when(is_bid, ticks >= quotes.ask_ticks).otherwise(ticks <= quotes.bid_ticks)
+    return F.when(crosses, _CROSSES).when(is_bid, _JOINS_BIDS).when(~is_bid, _JOINS_ASKS).otherwise(_JOINS_NEITHER)
 
-    Each order is priced off the quotes before it, and skipped if it would cross.
-    """
 
-    def state(bid: Column, ask: Column, orders: Column) -> Column:
-        return F.struct(bid.alias("bid"), ask.alias("ask"), orders.alias("orders"))
+def _quotes_after(quotes: Quotes, fate: Column, ticks: Column, tenths: Column) -> Quotes:
+    outbids = (fate == _JOINS_BIDS) & (quotes.bid_ticks.isNull() | (ticks > quotes.bid_ticks))
+    undercuts = fate.isin(_JOINS_ASKS, _JOINS_NEITHER) & (quotes.ask_ticks.isNull() | (ticks < quotes.ask_ticks))
+    changes = zip((outbids, outbids, undercuts, undercuts), (ticks, tenths / 10) * 2, quotes)
+    return Quotes(*(F.when(is_best, new).otherwise(old) for is_best, new, old in changes))
 
-    def place(book: Column, order: Column) -> Column:
-        bid, ask, is_bid = book["bid"], book["ask"], order["side"] == BID
 
-        def in_band(best: Column, band: tuple[float, float], if_empty: tuple[float, float]) -> Column:
-            low, high = (F.coalesce(best["value"] * share, F.lit(fixed)) for share, fixed in zip(band, if_empty))
-            return low + (high - low) * order["u"]
+def _entry(fate: Column, turn: Column, ticks: Column, lots: Column) -> Column:
+    """Entries sort by side and then by priority."""
+    rank = rank_of(ticks, F.when(fate == _JOINS_BIDS, -1).otherwise(1))
+    return F.struct(fate.alias("fate"), rank.alias("rank"), turn.alias("turn"), lots.alias("lots"))
 
-        def at(price: Column) -> Column:
-            placed = F.struct(is_bid.alias("is_bid"), price["ticks"].alias("ticks"), order["volume"].alias("lots"))
-            orders = F.array_append(book["orders"], placed)
-            crosses = F.when(is_bid, price["ticks"] >= ask["ticks"]).otherwise(price["ticks"] <= bid["ticks"])
-            return (
-                F.when(crosses, book)
-                .when(is_bid, state(F.greatest(bid, price), ask, orders))
-                .otherwise(state(bid, F.least(ask, price), orders))
-            )
 
-        drawn = F.when(is_bid, in_band(bid, BID_BAND, EMPTY_BID_BAND)).otherwise(in_band(ask, ASK_BAND, EMPTY_ASK_BAND))
-        return let(let(drawn, _nearest_tenth), at)
+def _placed_in_a_loop(quotes: Quotes, entries: Column, orders: Column) -> Column:
+    def state(now: Quotes, so_far: Column) -> Column:
+        return F.struct(*(value.alias(name) for name, value in now._asdict().items()), so_far.alias("entries"))
 
-    return F.aggregate(noise, state(best_bid, best_ask, no_orders()), place)
+    def place(before: Column, order: Column) -> Column:
+        now, so_far = Quotes(*(before[name] for name in Quotes._fields)), before["entries"]
+        is_bid = order["side"] == BID
+
+        def at(tenths: Column) -> Column:
+            def meeting(fate: Column) -> Column:
+                entry = _entry(fate, F.size(so_far), _ticks(tenths), order["volume"])
+                return state(_quotes_after(now, fate, _ticks(tenths), tenths), F.array_append(so_far, entry))
+
+            return let(_fate(now, is_bid, _ticks(tenths)), meeting)
+
+        return let(let(_drawn_price(now, is_bid, order["u"]), _nearest_tenths), at)
+
+    return F.aggregate(orders, state(quotes, entries), place)
+
+
+def placed_noise(quotes: Quotes, noise: Column, longest: int) -> Placement:
+    """Place the orders of ``noise``, which are ``longest`` at most.
+
+    Each order is priced off the quotes before it, and skipped if it would cross.
+    """
+    steps, fates, entries = [], [], []
+    for turn in range(min(max(longest, 1), UNROLLED_ORDERS)):
+        steps += (Step(f"{name}_{turn}") for name in ("pick", "draw", "round", "judge", "quote"))
+        pick, draw, round_off, judge, requote = steps[-5:]
+        order = F.get(noise, turn)
+        is_bid = pick(order["side"] == BID)
+        tenths = round_off(_nearest_tenths(draw(_drawn_price(quotes, is_bid, pick(order["u"])))))
+        ticks, fate = judge(_ticks(tenths)), judge(_fate(quotes, is_bid, _ticks(tenths)))
+        quotes = _quotes_after(quotes, fate, ticks, tenths)
+        quotes = Quotes(*map(requote, quotes if (turn + 1) % _FUSED_ORDERS else map(unfused, quotes)))
+        fates.append(fate)
+        entries.append(_entry(fate, F.lit(turn), ticks, order["volume"]))
+
+    entries, is_looped = F.array(*entries), longest > UNROLLED_ORDERS
+    if is_looped:
+        steps.append(loop := Step("loop"))
+        end = loop(_placed_in_a_loop(quotes, entries, F.slice(noise, UNROLLED_ORDERS + 1, F.size(noise))))
+        quotes, entries = Quotes(*(end[name] for name in Quotes._fields)), end["entries"]
+
+    def count(wanted: int) -> Column:
+        if is_looped:
+            return F.size(entries) - F.size(F.array_remove(entries["fate"], wanted))
+        return sum((fate == wanted).cast("int") for fate in fates)
+
+    def ticks_of(entry: Column) -> Column:
+        return F.when(entry["fate"] == _JOINS_BIDS, -1).otherwise(1) * known_rank(entry["rank"])
+
+    steps.append(split := Step("split"))
+    in_priority, bids = F.sort_array(entries), count(_JOINS_BIDS)
+    sides = (F.lit(1), bids), (bids + 1, count(_JOINS_ASKS))
+    arrays = (split(F.slice(in_priority[name], *side)) for side in sides for name in ("rank", "lots"))
+    placed = Noise(split(unfused(F.array_size(noise) - count(_CROSSES))), *arrays)
+    in_turn = F.filter(entries, lambda entry: (entry["fate"] != _CROSSES) & (entry["turn"] < F.size(noise)))
+    return Placement(steps, placed, F.transform(in_turn, ticks_of), quotes)

@@ -21,8 +21,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tapewatch.functions.book import ASK, BID, best_price
-from tapewatch.functions.game import game_steps, playable
-from tapewatch.functions.noise import no_orders, placed_noise, quote
+from tapewatch.functions.game import Noise, game_steps, playable
+from tapewatch.functions.noise import Placement, Quotes, placed_noise
 from tapewatch.functions.numbers import draw, from_ticks, integer_between
 from tapewatch.operators.books import with_suspect
 from tapewatch.settings import SCENARIO_BLOCK, task_count
@@ -59,7 +59,7 @@ class ScenarioGrid:
     """The runnable scenarios, packed into blocks of bounded size. Build it once and reuse it.
 
     A grid that is counted as a single block is held as a constant, and travels to the books with their tasks.
-    ``reach`` is its largest sale.
+    ``reach`` is its largest sale, and ``longest`` the most noise orders in a scenario.
     """
 
     blocks: DataFrame | Column
@@ -67,10 +67,12 @@ class ScenarioGrid:
     runnable: int
     total: int
     reach: int
+    longest: int
 
     @classmethod
     def of(cls, scenarios: DataFrame) -> "ScenarioGrid":
-        total, runnable, reach = scenarios.agg(F.count("*"), F.count("market_volume"), F.max("market_volume")).first()
+        extremes = F.max("market_volume"), F.max(F.array_size("noise"))
+        total, runnable, reach, longest = scenarios.agg(F.count("*"), F.count("market_volume"), *extremes).first()
         block_count = max(1, ceil(runnable / SCENARIO_BLOCK.of(scenarios.sparkSession)))
         usable = scenarios.where(F.col("market_volume").isNotNull())
         packed = F.sort_array(F.collect_list(F.struct("scenario_id", "market_volume", "noise"))).alias("scenarios")
@@ -80,69 +82,75 @@ class ScenarioGrid:
         else:
             block = F.pmod(F.hash("scenario_id"), F.lit(block_count)).alias("block")
             blocks = checkpoint(usable.groupBy(block).agg(packed))
-        return cls(blocks, block_count, runnable, total, reach or 0)
+        return cls(blocks, block_count, runnable, total, reach or 0, longest or 0)
 
 
 @cache
-def _expressions() -> dict[str, Column]:
-    """The large expressions, which are built once: a live detector needs them at every trigger."""
+def _book() -> Column:
+    """This and the other large expressions are built once: a live detector needs them at every trigger."""
     book = map(F.col, ("bids", "asks", "suspect_order_id", "orders_added", "orders_removed", "_reach"))
-    return {
-        "_book": playable(*book),
-        "_placed": placed_noise(F.col("_bid"), F.col("_ask"), F.col("noise")),
-    }
+    return playable(*book).alias("_book")
+
+
+@cache
+def _placement(longest: int) -> Placement:
+    return placed_noise(Quotes(*(F.col(f"_{name}") for name in Quotes._fields)), F.col("noise"), longest)
 
 
 @cache
 def _game() -> list[dict[str, Column]]:
-    return game_steps(F.col("_book"), F.col("_orders"), F.col("market_volume"))
+    return game_steps(F.col("_book"), Noise(*(F.col(f"_{name}") for name in Noise._fields)), F.col("market_volume"))
 
 
-def _played(pairs: DataFrame) -> DataFrame:
-    return reduce(lambda rows, step: rows.withColumns(step), _game(), pairs)
+def _named(values: Noise | Quotes) -> list[Column]:
+    return [value.alias(f"_{name}") for name, value in values._asdict().items()]
 
 
-def _named(name: str) -> Column:
-    return _expressions()[name].alias(name)
+def _after(steps: Sequence[dict[str, Column]], pairs: DataFrame) -> DataFrame:
+    return reduce(lambda rows, step: rows.withColumns(step), steps, pairs)
 
 
 def stress_scores(books: DataFrame, keys: Sequence[str], grid: ScenarioGrid) -> DataFrame:
     """The ``risk_score`` of every book under every runnable scenario."""
-    pairs, noise_orders = _under_each_scenario(books, keys, grid), F.size("_orders").alias("noise_orders")
-    return _played(pairs).select(*keys, "scenario_id", "risk_score", "market_volume", noise_orders)
+    placed = _placement(grid.longest)
+    pairs = _after(placed.steps, _under_each_scenario(books, keys, grid))
+    played = _after(_game(), pairs.select(*keys, "scenario_id", "market_volume", "_book", *_named(placed.noise)))
+    return played.select(*keys, "scenario_id", "risk_score", "market_volume", F.col("_count").alias("noise_orders"))
 
 
 def perturbed_books(books: DataFrame, keys: Sequence[str], grid: ScenarioGrid) -> DataFrame:
     """What each runnable scenario's noise does to each book. An order that would cross is skipped."""
-    return _under_each_scenario(books, [*keys, "orders_added"], grid).select(
+    placed = _placement(grid.longest)
+    return _after(placed.steps, _under_each_scenario(books, [*keys, "orders_added"], grid)).select(
         *keys,
         "scenario_id",
-        F.size("_orders").alias("noise_orders"),
-        F.transform("_orders.ticks", from_ticks).alias("noise_prices"),
-        from_ticks(F.col("_placed.bid.ticks")).alias("best_bid"),
-        from_ticks(F.col("_placed.ask.ticks")).alias("best_ask"),
-        (F.col("orders_added") + F.size("_orders")).alias("orders_added"),
+        placed.noise.count.alias("noise_orders"),
+        F.transform(placed.ticks, from_ticks).alias("noise_prices"),
+        from_ticks(placed.quotes.bid_ticks).alias("best_bid"),
+        from_ticks(placed.quotes.ask_ticks).alias("best_ask"),
+        (F.col("orders_added") + placed.noise.count).alias("orders_added"),
     )
 
 
 def adversarial_risk(books: DataFrame, keys: Sequence[str], market_volume: Column) -> DataFrame:
     """The ``risk_score`` of each book as it stands, against a sale of its own ``market_volume``."""
     sized = with_suspect(books).withColumn("_reach", market_volume.cast("long"))
-    undisturbed = F.struct(F.col("_reach").alias("market_volume"), no_orders().alias("_orders"))
-    prepared = sized.select(*keys, "_reach", _named("_book")).select("*", F.inline(F.array(undisturbed)))
-    return _played(prepared).select(*keys, "risk_score")
+    no_noise = Noise(F.lit(0), *[F.slice(F.array(F.lit(0).cast("long")), 1, 0)] * 4)
+    undisturbed = F.struct(F.col("_reach").alias("market_volume"), *_named(no_noise))
+    prepared = sized.select(*keys, "_reach", _book()).select("*", F.inline(F.array(undisturbed)))
+    return _after(_game(), prepared).select(*keys, "risk_score")
 
 
 def _under_each_scenario(books: DataFrame, keys: Sequence[str], grid: ScenarioGrid) -> DataFrame:
-    """Each prepared book beside each scenario, with the noise ``_orders`` that this places in it.
+    """Each prepared book beside each scenario.
 
     If the grid is one block, the books stay where they are. Otherwise a shuffle deals them evenly over the tasks,
     each of which also gets the scenarios, a block at a time. It moves a book once per block and not once per
     scenario, so the grid may be of any size.
     """
-    quotes = quote(best_price(F.col("bids"))).alias("_bid"), quote(best_price(F.col("asks"))).alias("_ask")
+    quotes = _named(Quotes.of(best_price(F.col("bids")), best_price(F.col("asks"))))
     sized = with_suspect(books).withColumn("_reach", F.lit(grid.reach).cast("long"))
-    prepared = sized.select(*keys, *quotes, _named("_book"))
+    prepared = sized.select(*keys, *quotes, _book())
     if grid.block_count == 1:
         pairs = prepared.select("*", F.inline(grid.blocks))
     else:
@@ -155,7 +163,7 @@ def _under_each_scenario(books: DataFrame, keys: Sequence[str], grid: ScenarioGr
         met = dealt.unionByName(copies, allowMissingColumns=True).repartition(tasks, "task", "block")
         met = met.withColumn("_block", its_block).where(F.col("scenarios").isNull())
         pairs = met.select(*prepared.columns, F.inline("_block"))
-    return pairs.select("*", _named("_placed")).withColumn("_orders", F.col("_placed.orders"))
+    return pairs
 
 
 def _cents(value: Column) -> Column:

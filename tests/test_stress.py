@@ -7,6 +7,7 @@ from statistics import fmean, stdev
 
 import pytest
 
+from tapewatch.functions.noise import UNROLLED_ORDERS
 from tapewatch.operators import stress as operators
 from tapewatch.operators.books import captured_books, with_features, with_risk_score
 from tapewatch.plans import stress
@@ -73,6 +74,30 @@ def test_the_game_equals_a_literal_search_on_dense_random_books(spark, tmp_path)
     test_risk_without_noise(data)
 
 
+@pytest.mark.parametrize("longest", [0, UNROLLED_ORDERS + 5])
+def test_scenarios_of_any_length_equal_a_literal_search(spark, tmp_path, longest):
+    rng, sides = random.Random(longest), {"BID": -1, "ASK": 1}
+
+    def order(number, side):
+        price = 20 + sides[side] * rng.randint(0, 14) / 10
+        return {"order_id": number, "side": side, "price": price, "volume": rng.randint(1, 5)}
+
+    def capture(book_id):
+        resting = [order(*drawn) for drawn in enumerate(rng.choices(list(sides), k=rng.randrange(30)), 1)]
+        counters = {"orders_added": 3, "orders_removed": 1, "market_order_volume": 5}
+        return {"book_id": book_id, "symbol": "x", "resting": resting, "suspect_order_id": rng.randrange(9), **counters}
+
+    def scenario(number):
+        drawn = rng.choices(list(sides), k=number % (longest + 1))
+        noise = [{"side": side, "u": rng.random(), "volume": rng.randint(1, 5)} for side in drawn]
+        return {"scenario_id": number, "market_volume": rng.randint(0, 40), "noise": noise}
+
+    tables = {BOOK_STATES: list(map(capture, range(100))), SCENARIOS: list(map(scenario, range(28)))}
+    data = DataFolder(spark, write_tables(tmp_path, tables))
+    test_risk_under_each_scenario(data)
+    test_noise_placement(data)
+
+
 def test_summary(data):
     summaries, expected = data.run(stress.stress_risk_summary), []
     for row in summaries:
