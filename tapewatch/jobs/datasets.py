@@ -15,7 +15,13 @@ from tapewatch.operators.matrix import BOOK_FEATURES, file_shapes, oriented_samp
 from tapewatch.operators.metrics import label_counts
 from tapewatch.operators.ranges import numbered
 from tapewatch.sources.feature_csv import write_feature_csv
-from tapewatch.sources.loose_files import read_matrix_files, read_replay_files, write_matrix_files, write_replay_files
+from tapewatch.sources.loose_files import (
+    packing_small_files,
+    read_matrix_files,
+    read_replay_files,
+    write_matrix_files,
+    write_replay_files,
+)
 from tapewatch.sources.replays import audit_replays, replay_entries, replay_events, to_documents
 from tapewatch.sources.storage import checkpoint, replace_json, replace_table
 from tapewatch.sources.tables import MATRIX_LINES, REPLAY_FILES
@@ -32,7 +38,8 @@ def import_replays(spark: SparkSession, files_path: str, output_dir: str) -> Dat
 
     Every file becomes a row, also one that is listed as ``rejected``. Returns the rows as stored, with their audit.
     """
-    files = replace_table(read_replay_files(spark, files_path), REPLAY_FILES.path(output_dir))
+    with packing_small_files(spark):
+        files = replace_table(read_replay_files(spark, files_path), REPLAY_FILES.path(output_dir))
     audit = lookup_table(audit_replays(files))
     rejected = files.select("file_id", "name").join(audit, "file_id").where("status != 'ok'")
     replace_json(rejected.select("file_id", "name", "status"), f"{output_dir}/rejected")
