@@ -93,6 +93,29 @@ def test_a_circle_is_whole_however_many_hops_it_takes(spark, length):
     assert sorted(found) == [*((n, 0) for n in range(length)), (100, 100), (101, 100), (200, 200), (201, 200)]
 
 
+def test_a_long_thin_path_behind_a_dealer_takes_one_pass_and_no_split_by_labels(spark, monkeypatch):
+    ahead, hops = components._ahead, []
+    monkeypatch.setattr(components, "_ahead", lambda *given: hops.append(1) or ahead(*given))
+    monkeypatch.setattr(components, "_solve_large_pieces", lambda *_: pytest.fail("the search was given up"))
+    star = [pair for account in range(1, 20) for pair in ((account, 0), (0, account))]
+    detour = [(0, 100), *((n, n + 1) for n in range(100, 160)), (160, 0)]
+    dead_end = [(130, 200), *((n, n + 1) for n in range(200, 250)), (250, 249)]
+    found = strongly_connected(spark.createDataFrame([*star, *detour, *dead_end], "src bigint, dst bigint")).collect()
+    assert sorted(found) == [*((n, 0) for n in (*range(20), *range(100, 161))), (249, 249), (250, 249)]
+    assert len(hops) == components._HOPS_PER_PASS
+
+
+def test_each_pass_of_a_search_reads_only_the_arcs_still_open(spark, monkeypatch):
+    spread, read = components._spread, []
+    monkeypatch.setattr(components, "_spread", lambda arcs, *given: read.append(arcs.count()) or spread(arcs, *given))
+    star = [pair for account in range(1, 50) for pair in ((account, 0), (0, account))]
+    detour = [(0, 100), *((n, n + 1) for n in range(100, 109)), (109, 0)]
+    with limits(spark, {settings.TASK_EDGES: 2}):
+        found = strongly_connected(spark.createDataFrame([*star, *detour], "src bigint, dst bigint")).collect()
+    assert sorted(found) == [(n, 0) for n in (*range(50), *range(100, 110))]
+    assert read == [2 * (98 + 11), 2 * 7, 2 * 4]
+
+
 def test_no_vertex_is_expanded_twice_in_one_direction(spark, monkeypatch):
     ahead, expanded = components._ahead, []
 
