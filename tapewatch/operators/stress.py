@@ -25,7 +25,7 @@ from tapewatch.functions.game import Noise, game_steps, playable
 from tapewatch.functions.noise import Placement, Quotes, placed_noise
 from tapewatch.functions.numbers import draw, from_ticks, integer_between
 from tapewatch.operators.books import with_suspect
-from tapewatch.settings import SCENARIO_BLOCK, task_count
+from tapewatch.settings import SCENARIO_BLOCK, TASK_SCORES, task_count
 from tapewatch.sources.storage import checkpoint
 
 RED_FLAG_RISK = 30.0
@@ -110,6 +110,18 @@ def _after(steps: Sequence[dict[str, Column]], pairs: DataFrame) -> DataFrame:
     return reduce(lambda rows, step: rows.withColumns(step), steps, pairs)
 
 
+def dealt_out(books: DataFrame, keys: Sequence[str], count: int, grid: ScenarioGrid) -> DataFrame:
+    """Deal ``count`` books or captures evenly over short tasks, as many for each core, to be tested under ``grid``.
+
+    Spark sizes a task by its bytes, and a few megabytes of books are minutes of work. With about one such task a core,
+    the one that is left over, or that holds a hot symbol, keeps all others waiting. A book's scores stay in its task,
+    so under a grid of one block they are grouped or ranked by ``keys`` without a shuffle.
+    """
+    spark = books.sparkSession
+    cores, scores = spark.sparkContext.defaultParallelism, count * ceil(grid.runnable / grid.block_count)
+    return books.repartition(cores * max(1, ceil(scores / (cores * TASK_SCORES.of(spark)))), *keys)
+
+
 def stress_scores(books: DataFrame, keys: Sequence[str], grid: ScenarioGrid) -> DataFrame:
     """The ``risk_score`` of every book under every runnable scenario."""
     placed = _placement(grid.longest)

@@ -12,8 +12,10 @@ from tapewatch.sources.tables import BOOK_STATES, SCENARIOS
 _BOOK = ["book_id"]
 
 
-def _grid(spark: SparkSession, data_dir: str) -> stress.ScenarioGrid:
-    return stress.ScenarioGrid.of(SCENARIOS.load(spark, data_dir))
+def _books_and_grid(spark: SparkSession, data_dir: str) -> tuple[DataFrame, stress.ScenarioGrid]:
+    """The captured books, dealt out by the work that the scenarios make of them, and those scenarios."""
+    captures, grid = BOOK_STATES.load(spark, data_dir), stress.ScenarioGrid.of(SCENARIOS.load(spark, data_dir))
+    return captured_books(stress.dealt_out(captures, _BOOK, captures.count(), grid)), grid
 
 
 def book_adversarial_risk(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,12 +25,14 @@ def book_adversarial_risk(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def perturb_books(spark: SparkSession, data_dir: str) -> DataFrame:
     """The noise orders that each scenario places in each book, and the quotes that result."""
-    return stress.perturbed_books(load_books(spark, data_dir), _BOOK, _grid(spark, data_dir))
+    books, grid = _books_and_grid(spark, data_dir)
+    return stress.perturbed_books(books, _BOOK, grid)
 
 
 def stress_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The risk of every book under every scenario that can run."""
-    return stress.stress_scores(load_books(spark, data_dir), _BOOK, _grid(spark, data_dir))
+    books, grid = _books_and_grid(spark, data_dir)
+    return stress.stress_scores(books, _BOOK, grid)
 
 
 def stress_seeded_scenarios(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -48,7 +52,8 @@ def stress_risk_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stress_risk_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each book's total stress risk, scaled up for scenarios that failed, and its worst score."""
-    return stress.risk_totals(load_books(spark, data_dir), _BOOK, _grid(spark, data_dir))
+    books, grid = _books_and_grid(spark, data_dir)
+    return stress.risk_totals(books, _BOOK, grid)
 
 
 def stress_top_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,14 +64,14 @@ def stress_top_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
 def stress_red_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """The books whose mean stress risk is above the threshold, with no filter in front."""
     keys = ["book_id", "symbol", "captured_at"]
-    scores = stress.stress_scores(load_books(spark, data_dir), keys, _grid(spark, data_dir))
-    return stress.mean_and_peak_risk(scores, keys).where(stress.is_red_flag())
+    books, grid = _books_and_grid(spark, data_dir)
+    return stress.mean_and_peak_risk(stress.stress_scores(books, keys, grid), keys).where(stress.is_red_flag())
 
 
 def symbol_risk_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's mean, worst, median and tail risk over all its books and scenarios."""
-    grid = _grid(spark, data_dir)
-    scores = stress.stress_scores(load_books(spark, data_dir), ["book_id", "symbol"], grid)
+    books, grid = _books_and_grid(spark, data_dir)
+    scores = stress.stress_scores(books, ["book_id", "symbol"], grid)
     percentiles = F.percentile_approx("risk_score", [0.5, 0.95])
     return scores.groupBy("symbol").agg(
         F.try_divide(F.count("*"), F.lit(grid.runnable)).cast("long").alias("books"),
