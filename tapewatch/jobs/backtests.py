@@ -15,9 +15,9 @@ from tapewatch.operators.depth_replay import describe_books, levels_as_orders, r
 from tapewatch.operators.execution import concurrently
 from tapewatch.operators.forest import SpoofingFilter, score_by_imbalance
 from tapewatch.operators.metrics import class_measures
-from tapewatch.operators.stress import ScenarioGrid, mean_and_peak_risk
+from tapewatch.operators.stress import ScenarioGrid, dealt_out, mean_and_peak_risk
 from tapewatch.sources.replays import replay_events
-from tapewatch.sources.storage import Location, checkpoint, observed_checkpoint, replace_json, replace_table
+from tapewatch.sources.storage import Location, observed_checkpoint, replace_json, replace_table
 from tapewatch.sources.tables import DEPTH_EVENTS, REPLAY_FILES
 from tapewatch.sources.wire import REPLAY_FIELDS, WireField
 
@@ -139,8 +139,11 @@ def tune_thresholds(
     grid = ScenarioGrid.of(read_scenarios(spark, scenarios_path))
     windows = two_sided_features(describe_books(replay_windows(DEPTH_EVENTS.read(spark, archive_path))))
     lowest_gate = Thresholds(min(gate_percents) / 100, inclusive=False)
-    ladders = {side: F.when(lowest_gate.is_suspicious(), F.col(side)) for side in ("bids", "asks")}
-    scored = checkpoint(scorer(windows).withColumns(ladders))
-    risks = mean_and_peak_risk(stress_suspicious(levels_as_orders(scored), WINDOW_KEY, grid, lowest_gate), WINDOW_KEY)
+    passes = lowest_gate.is_suspicious()
+    ladders = {side: F.when(passes, F.col(side)) for side in ("bids", "asks")}
+    scored, seen = observed_checkpoint(scorer(windows).withColumns(ladders), passed=F.count_if(passes))
+    # The replay leaves each symbol's books in one task.
+    books = levels_as_orders(dealt_out(scored.where(passes), WINDOW_KEY, seen.passed, grid))
+    risks = mean_and_peak_risk(stress_suspicious(books, WINDOW_KEY, grid, lowest_gate), WINDOW_KEY)
     outcomes = threshold_outcomes(scored.join(risks, WINDOW_KEY, "left"), gate_percents, risk_thresholds)
     return replace_table(outcomes, f"{output_dir}/thresholds")
