@@ -8,12 +8,14 @@ a position by its moves (C cancels the suspect, M is the market's sale, T takes
     without it:        C, CT      CM, CMT    MC, MCT    TC, TCT    MTC, MTCT
 
 A side of a book is a *queue*: its orders' ``ranks``, lowest first, and ``ends``, their running total of lots from 0.
+Its ``levels`` are the distinct ranks, and ``starts`` their running total of orders from 0.
 
-Spark interprets whatever stands inside an array function. So the game is laid out as a few flat projections, which
-are compiled. A book's running totals are never rebuilt for a scenario: those of its noise are kept beside them, and
-only the three positions after a sale have to be searched for.
+Spark interprets whatever stands inside an array function. So the game is laid out as flat projections, which are
+compiled as one stage. A book's running totals are never rebuilt for a scenario: those of its noise are kept beside
+them, and only the three positions after a sale have to be searched for.
 """
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column
@@ -22,7 +24,7 @@ from pyspark.sql import functions as F
 from tapewatch.functions.arrays import array_total, let, running_totals
 from tapewatch.functions.book import QUIET_SPREAD, SCORED_LEVELS, heuristic_score
 from tapewatch.functions.numbers import TICKS_PER_UNIT, ratio, to_ticks
-from tapewatch.functions.steps import Step, unfused
+from tapewatch.functions.steps import Listed, Numbers, Step, Unrolled
 
 # Levels past the market's sale that can still matter: two that it takes whole, the suspect's, and the scored ones.
 _LOOKAHEAD = 3 + SCORED_LEVELS
@@ -30,15 +32,22 @@ _LOOKAHEAD = 3 + SCORED_LEVELS
 # The rank of a null price. Spark sorts an array several times faster if its type rules out nulls.
 _NO_RANK = -(2**63)
 
+# More than any rank or any sale.
+BEYOND = 2**63 - 1
+
 
 class Noise(NamedTuple):
     """The ``count`` of noise orders in a book, and each side's in order of priority."""
 
     count: Column
-    bid_ranks: Column
-    bid_lots: Column
-    ask_ranks: Column
-    ask_lots: Column
+    bid_ranks: Numbers
+    bid_lots: Numbers
+    ask_ranks: Numbers
+    ask_lots: Numbers
+
+    @classmethod
+    def none(cls) -> "Noise":
+        return cls(F.lit(0), *[Unrolled([F.lit(None).cast("long")])] * 4)
 
 
 def rank_of(ticks: Column, sign: Column | int) -> Column:
@@ -47,7 +56,7 @@ def rank_of(ticks: Column, sign: Column | int) -> Column:
 
 
 def known_rank(rank: Column) -> Column:
-    return F.when(rank != _NO_RANK, rank)
+    return F.when((rank != _NO_RANK) & (rank != BEYOND), rank)
 
 
 def _struct(**fields: Column) -> Column:
@@ -58,21 +67,21 @@ def _count_up_to(values: Column, limit: Column) -> Column:
     return F.size(F.filter(values, lambda value: value <= limit))
 
 
-def _count_by_sorting(values: Column, limit: Column) -> Column:
-    """``_count_up_to`` for rising values, in functions that Spark compiles."""
-    above = F.coalesce(limit + 1, F.lit(0))
-    place = F.array_position(F.sort_array(F.concat(values, F.array(above))), above).cast("int")
-    return F.when(F.get(values, 0) <= limit, place - 1).otherwise(0)
-
-
 def _queue(orders: Column, sign: Column, reach: Column) -> Column:
     """A side's queue, cut off where no sale of up to ``reach`` lots can bring it into play."""
 
+    def first_orders(ranks: Column, ends: Column, count: Column) -> Column:
+        def opens_level(at: Column) -> Column:
+            return (at == count) | ~F.get(ranks, at).eqNullSafe(F.get(ranks, at - 1))
+
+        kept, starts = F.slice(ranks, 1, count), F.filter(F.sequence(F.lit(0), count), opens_level)
+        return _struct(ranks=kept, ends=F.slice(ends, 1, count + 1), levels=F.array_distinct(kept), starts=starts)
+
     def trimmed(whole: Column) -> Column:
         ranks, ends = whole["ranks"], whole["ends"]
         beyond_reach = F.array_distinct(F.slice(ranks, _count_up_to(ends, whole["reach"]), F.size(ranks)))
         kept = F.coalesce(F.array_position(ranks, F.get(beyond_reach, _LOOKAHEAD)).cast("int") - 1, F.size(ranks))
-        return let(kept, lambda count: _struct(ranks=F.slice(ranks, 1, count), ends=F.slice(ends, 1, count + 1)))
+        return let(kept, lambda count: first_orders(ranks, ends, count))
 
     ranks = F.transform(orders, lambda order: rank_of(to_ticks(order["price"]), sign))
     ends = F.transform(running_totals(orders["volume"]), lambda end: F.coalesce(end, F.lit(0)))
@@ -87,13 +96,15 @@ def playable(bids: Column, asks: Column, suspect_id: Column, added: Column, remo
     place = F.nullif(F.array_position(bids["order_id"], suspect_id), F.lit(0)).cast("int") - 1
     lots = F.coalesce(F.get(bids, place)["volume"], F.lit(0))
     ahead = array_total(F.slice(bids, 1, F.coalesce(place, F.lit(0)))["volume"])
+    before, price, after = (F.get(bids, place + offset)["price"] for offset in (-1, 0, 1))
     suspect_asks = F.array_contains(asks["order_id"], suspect_id).eqNullSafe(True)
     other_asks = F.filter(asks, lambda order: ~order["order_id"].eqNullSafe(suspect_id))
     sides = F.when(suspect_asks, F.array(bids, asks, other_asks)).otherwise(F.array(bids, asks))
     signs, reaches = F.lit([-1, 1, 1]), F.array(reach + F.when(ahead <= reach, lots).otherwise(0), F.lit(0), F.lit(0))
     return _struct(
         queues=F.transform(sides, lambda side, at: _queue(side, signs[at], reaches[at])),
-        suspect_ticks=to_ticks(F.get(bids, place)["price"]),
+        suspect_rank=F.when(lots > 0, rank_of(to_ticks(price), -1)),
+        suspect_alone=~(price.eqNullSafe(before) | price.eqNullSafe(after)),
         suspect_lots=lots,
         lots_ahead=ahead,
         suspect_asks=suspect_asks,
@@ -103,144 +114,161 @@ def playable(bids: Column, asks: Column, suspect_id: Column, added: Column, remo
 
 
 class _Side(NamedTuple):
-    """A queue with noise in it. ``ranks`` are those of all its orders, and ``doubled`` has the noise's twice.
+    """A queue with noise in it. Only its ``levels`` take in the noise, and they may be padded with ``BEYOND``.
 
-    So a rank stands further back in ``doubled`` by the number of noise orders before it. ``ends`` are the running
-    totals of the book's own orders, and ``noise_ends`` those of the noise.
+    ``noise`` are the ranks of the noise orders. ``noise_ends`` is their running total of lots, and ``opened`` that of
+    the levels which they add.
     """
 
     ranks: Column
-    doubled: Column
     ends: Column
+    starts: Column
+    levels: Column
+    noise: Numbers
     noise_ends: Column
+    opened: Column
 
     @classmethod
-    def of(cls, queue: Column, noise_ranks: Column, noise_ends: Column, step: Step) -> "_Side":
-        is_mixed = F.get(noise_ranks, 0) < F.try_element_at(queue["ranks"], F.lit(-1))
-        once, twice = F.concat(queue["ranks"], noise_ranks), F.concat(queue["ranks"], noise_ranks, noise_ranks)
-        ranks = F.when(is_mixed, F.sort_array(once)).otherwise(once)
-        doubled = F.when(is_mixed | (F.size(noise_ranks) > 1), F.sort_array(twice)).otherwise(twice)
-        return cls(step(ranks), step(doubled), step(queue["ends"]), noise_ends)
+    def of(cls, queue: Column, noise: Numbers, noise_ends: Column, steps: Sequence[Step]) -> "_Side":
+        unpack, compare, merge = steps
+        ranks, ends, starts, own = (unpack(queue[name]) for name in ("ranks", "ends", "starts", "levels"))
 
-    def places(self, rank: Column) -> list[Column]:
-        """How many of ``ranks`` and of ``doubled`` come before the level of this rank; all of them if it is null."""
-        return [
-            F.coalesce(F.array_position(ranks, rank).cast("int") - 1, F.size(ranks))
-            for ranks in (self.ranks, self.doubled)
-        ]
+        def new_level(rank: Column, at: Column) -> Column:
+            is_new = ~F.array_contains(own, rank) & ~rank.eqNullSafe(F.get(noise.array, at - 1))
+            return F.coalesce(F.when(is_new, rank), F.lit(BEYOND))
 
-    def before(self, rank: Column, step: Step) -> tuple[Column, Column]:
-        """The orders and the lots before the level of this rank, for the steps after ``step``."""
-        orders, doubled = map(step, self.places(rank))
-        noise = doubled - orders
-        return orders, F.get(self.ends, orders - noise) + F.get(self.noise_ends, noise)
+        new = noise.map(new_level).computed_by(compare)
+        levels = F.when(F.get(noise.array, 0).isNull(), own).otherwise(F.sort_array(F.concat(own, new.array)))
+        opened = new.map(lambda rank, _: (rank != BEYOND).cast("int")).totals()
+        return cls(ranks, ends, starts, merge(levels), noise, noise_ends, merge(opened))
 
+    def rank(self, level: Column) -> Column:
+        return F.coalesce(F.get(self.levels, level), F.lit(BEYOND))
 
-def _few_totals(lots: Column) -> Column:
-    """``running_totals`` of a handful of values, for which appending is faster."""
-    start = F.array(F.lit(0)).cast("array<bigint>")
-    return F.aggregate(lots, start, lambda totals, more: F.array_append(totals, F.element_at(totals, -1) + more))
+    def own_orders(self, count: Column, noise: Column) -> Column:
+        """The book's own orders in the first ``count`` levels, which hold so many ``noise`` orders."""
+        return F.coalesce(F.get(self.starts, (count - F.get(self.opened, noise)).cast("int")), F.size(self.ranks))
+
+    def first_levels(self, count: Column, aim: Step, search: Step) -> tuple[Column, Column]:
+        """The orders and the lots in the first ``count`` levels, for the steps after these two."""
+        noise = search(self.noise.count_below(aim(self.rank(count))))
+        own = self.own_orders(aim(count), noise)
+        return own + noise, F.get(self.ends, own) + F.get(self.noise_ends, noise)
 
 
 class _Board(NamedTuple):
-    """``levels`` are the ranks of its bid levels. ``gap`` is the lots before the suspect, if it lacks that bid."""
+    """If it lacks the suspect bid, ``gap`` is the lots before that bid and ``gap_level`` its level, from 0.
+
+    Both boards number their levels alike. ``emptied`` is the one to pass over, if the suspect was alone in it.
+    """
 
-    levels: Column
     gap: Column
+    gap_level: Column
+    emptied: Column
     removed: Column
     best_ask: Column
     ask_depth: Column
 
+    def further(self, level: Column, count: int) -> Column:
+        """The level that stands ``count`` places behind this one."""
+        is_passed = (level < self.emptied) & (self.emptied <= level + count)
+        return F.when(is_passed, level + (count + 1)).otherwise(level + count)
+
 
 class _Position(NamedTuple):
-    """The best bid level is now number ``level``, from 0."""
+    """So many lots are ``sold`` and so many orders ``filled``, and the best bid is now in this ``level``."""
 
     board: _Board
     level: Column
-    score: Column
-    is_lively: Column
+    sold: Column
+    filled: Column
 
 
 def game_steps(book: Column, noise: Noise, sale: Column) -> list[dict[str, Column]]:
     """Projections that end in ``risk_score``, the game's value on a ``playable`` book with the ``noise`` orders in it.
 
-    A move that is not open gives null, which both ``least`` and ``greatest`` pass over.
+    A move that is not open gives null, which both ``least`` and ``greatest`` pass over. Each side, and each of the
+    seven endgames, begins one step after the one before it, which keeps the steps both few and short.
     """
-    steps = [Step(name) for name in ("join", "set_up", "sell", "search", "look_up", "measure")]
-    join, set_up, sell, search, look_up, measure = steps
-    lots, suspect_rank, suspect_asks = map(join, (book["suspect_lots"], -book["suspect_ticks"], book["suspect_asks"]))
-    added, removed = look_up(unfused(join(book["added"] + noise.count))), join(book["removed"])
-
-    def own_up_to(rank: Column) -> Column:
-        ranks = book["queues"][0]["ranks"]
-        return F.when(rank < F.try_element_at(ranks, F.lit(-1)), _count_up_to(ranks, rank)).otherwise(F.size(ranks))
-
-    bids = _Side.of(book["queues"][0], noise.bid_ranks, join(_few_totals(noise.bid_lots)), join)
-    asks = _Side.of(book["queues"][1], noise.ask_ranks, join(_few_totals(noise.ask_lots)), join)
-    other_asks = _Side.of(F.get(book["queues"], 2), noise.ask_ranks, asks.noise_ends, join)
+    steps = [Step(name) for name in ("join", "mix", "merge", "line_up", "set_up", "sell", "search", "settle")]
+    join, mix, _, line_up, set_up, sell, search, settle = steps
+    plays = [Step(f"play_{number}") for number in range(10)]
+    turns = zip(plays, plays[1:], plays[2:], plays[3:])
+    lots, suspect_rank, suspect_asks = (join(book[f"suspect_{name}"]) for name in ("lots", "rank", "asks"))
+    added, removed = join(book["added"] + noise.count), join(book["removed"])
+
+    bids = _Side.of(book["queues"][0], noise.bid_ranks, join(noise.bid_lots.totals()), steps[:3])
+    asks = _Side.of(book["queues"][1], noise.ask_ranks, join(noise.ask_lots.totals()), steps[1:4])
+    other_asks = _Side.of(F.get(book["queues"], 2), noise.ask_ranks, asks.noise_ends, steps[2:5])
+
+    def sale_to_fill(own: Column, at: Column) -> Column:
+        return F.coalesce(F.get(bids.noise_ends, at + 1) + F.get(bids.ends, own), F.lit(BEYOND))
+
     # For each noise bid, how many of the book's own stand before it, and the sale that fills it.
-    own_before = join(F.transform(noise.bid_ranks, own_up_to))
-    filled_by = set_up(
-        F.transform(own_before, lambda own, at: F.coalesce(bids.ends[own] + bids.noise_ends[at + 1], F.lit(0)))
-    )
+    own_before = bids.noise.map(lambda rank, at: bids.own_orders(F.array_position(bids.levels, rank), at + 1))
+    own_before = own_before.computed_by(line_up)
+    filled_by = own_before.map(sale_to_fill).computed_by(set_up)
+    noise_ranks, noise_places = set_up(bids.noise.array), set_up(own_before.array)
 
-    first, first_doubled = bids.places(suspect_rank)
-    ahead = join(book["lots_ahead"]) + F.get(bids.noise_ends, first_doubled - first)
-    gap = set_up(F.when(lots > 0, ahead))
-    levels, is_alone = F.array_distinct(bids.ranks), ~F.get(bids.ranks, first + 1).eqNullSafe(suspect_rank)
+    noise_ahead = F.get(bids.noise_ends, bids.noise.count_below(suspect_rank))
+    gap = mix(F.when(lots > 0, join(book["lots_ahead"]) + noise_ahead))
+    suspect_place = line_up(F.array_position(bids.levels, suspect_rank).cast("int"))
+    gap_level = set_up(F.when(suspect_place > 0, suspect_place - 1))
+    is_alone = join(book["suspect_alone"]) & ~F.array_contains(noise_ranks, suspect_rank).eqNullSafe(True)
 
     def ask_side(side: _Side) -> tuple[Column, Column]:
-        prices = set_up(F.array_distinct(side.ranks))
-        return sell(known_rank(F.get(prices, 0))), search(side.before(F.get(prices, SCORED_LEVELS), sell)[1])
-
-    def first_levels(board: _Board, count: Column) -> tuple[Column, Column]:
-        """The orders and the lots in so many of a board's levels."""
-        orders, total = bids.before(F.get(board.levels, count), look_up)
-        if board is standing:
-            return orders, total
-        suspects = F.when(total > board.gap, 1).otherwise(0)
-        return orders - suspects, total - suspects * lots
-
-    def position(board: _Board, sold: Column, filled: Column, level: Column) -> _Position:
-        best_rank = look_up(known_rank(F.get(board.levels, level)))
-        # Only a gap of nearly the whole price range is too wide for a whole number.
-        ticks = F.coalesce(F.try_add(board.best_ask, best_rank), board.best_ask.cast("double") + best_rank)
-        _, scored_end = first_levels(board, level + SCORED_LEVELS)
-        spread, depth = measure(ticks / TICKS_PER_UNIT), measure(F.greatest(scored_end - sold, F.lit(0)))
-        score = heuristic_score(spread, depth, board.ask_depth, measure(ratio(board.removed + filled, added)))
-        return _Position(board, level, score, spread < QUIET_SPREAD)
+        _, depth = side.first_levels(F.lit(SCORED_LEVELS), sell, search)
+        return settle(known_rank(sell(side.rank(F.lit(0))))), settle(depth)
+
+    def untouched(board: _Board) -> _Position:
+        return _Position(board, settle(board.further(F.lit(-1), 1)), F.lit(0), F.lit(0))
 
     def after_sale(board: _Board, sold: Column) -> _Position:
         suspects = F.when(sold >= board.gap, 1).otherwise(0)
-        reached = sold + suspects * lots
-        new = sell(_count_by_sorting(filled_by, reached))
-        own = F.least(_count_by_sorting(bids.ends, reached - F.get(bids.noise_ends, new)) - 1, F.get(own_before, new))
-        level = F.array_position(board.levels, F.get(bids.ranks, own + new)).cast("int") - 1
-        return position(board, sold, search(own + new - suspects), search(level))
+        unsold = set_up(sold + F.when(sold >= board.gap, lots + 1).otherwise(1))
+        new = sell(filled_by.count_below(unsold))
+        own_unsold = sell(unsold - F.get(bids.noise_ends, filled_by.count_below(unsold)))
+        own = search(F.least(Listed(bids.ends).count_below(own_unsold) - 1, F.get(noise_places, new)))
+        best_rank = F.when(own >= 0, F.least(F.get(bids.ranks, own), F.get(noise_ranks, new)))
+        level = F.coalesce(F.array_position(bids.levels, best_rank).cast("int") - 1, F.size(bids.levels))
+        return _Position(board, *map(settle, (level, sold, own + new - suspects)))
 
     def endgame(now: _Position) -> Column:
         """The value with the market to move: it may stop, or take the best level and face a cancellation."""
-        filled, sold = first_levels(now.board, now.level + 1)
-        taken = position(now.board, sold, filled, now.level + 1)
-        value = taken.score
-        if now.board is standing:
-            may_cancel = taken.is_lively & measure(suspect_asks | (sold <= gap))
-            value = F.greatest(value, F.when(may_cancel, endgame(position(cancelled, sold, filled, taken.level))))
-        return F.least(now.score, F.when(now.is_lively, value))
-
-    (best_ask, ask_depth), (other_best, other_depth) = ask_side(asks), ask_side(other_asks)
-    standing = _Board(set_up(levels), F.lit(None), search(unfused(removed)), best_ask, measure(unfused(ask_depth)))
-    cancelled = _Board(
-        set_up(F.when((lots > 0) & is_alone, F.array_remove(levels, suspect_rank)).otherwise(levels)),
-        gap,
-        sell(unfused(removed) + ((lots > 0) | suspect_asks).cast("long")),
-        search(F.when(suspect_asks, other_best).otherwise(best_ask)),
-        look_up(F.when(suspect_asks, other_depth).otherwise(ask_depth)),
-    )
-    none, c = (endgame(position(board, F.lit(0), F.lit(0), F.lit(0))) for board in (standing, cancelled))
+        board, (aim, look_up, measure, judge) = now.board, next(turns)
+
+        def first_levels(count: Column) -> tuple[Column, Column]:
+            orders, total = bids.first_levels(count, aim, look_up)
+            if board is standing:
+                return orders, total
+            has_gap = aim((count > board.gap_level).eqNullSafe(True))
+            return orders - has_gap.cast("int"), total - F.when(has_gap, lots).otherwise(0)
+
+        def score_and_liveliness(at: _Position) -> tuple[Column, Column]:
+            best_rank = look_up(known_rank(aim(bids.rank(at.level))))
+            # Only a gap of nearly the whole price range is too wide for a whole number.
+            ticks = F.coalesce(F.try_add(board.best_ask, best_rank), board.best_ask.cast("double") + best_rank)
+            _, scored_end = first_levels(board.further(at.level, SCORED_LEVELS))
+            spread, depth = measure(ticks / TICKS_PER_UNIT), measure(F.greatest(scored_end - at.sold, F.lit(0)))
+            cancel_rate = measure(ratio(board.removed + at.filled, added))
+            return heuristic_score(spread, depth, board.ask_depth, cancel_rate), spread < QUIET_SPREAD
+
+        filled, sold = first_levels(next_level := board.further(now.level, 1))
+        stopped, may_take = score_and_liveliness(now)
+        taken, is_lively = score_and_liveliness(_Position(board, next_level, sold, filled))
+        if board is cancelled:
+            return judge(F.least(stopped, F.when(may_take, taken)))
+        may_cancel = judge(is_lively & measure(suspect_asks | (sold <= gap)))
+        answer = endgame(_Position(cancelled, aim(cancelled.further(now.level, 1)), measure(sold), measure(filled)))
+        return F.least(judge(stopped), F.when(judge(may_take), F.greatest(judge(taken), F.when(may_cancel, answer))))
+
+    standing = _Board(*[F.lit(None)] * 3, removed, *ask_side(asks))
+    one_more = settle(removed + ((lots > 0) | suspect_asks).cast("long"))
+    cancelled = _Board(gap, gap_level, sell(F.when(is_alone, gap_level)), one_more, *ask_side(other_asks))
     # The same place on the other board. If the suspect is filled, it is the same book.
     sold_then_cancelled = F.least(sale, F.greatest(gap, sale - lots))
-    sales = (standing, sale), (cancelled, sale), (cancelled, sold_then_cancelled)
-    m, cm, mc = (endgame(after_sale(*sold)) for sold in sales)
+    sales = (cancelled, sale), (cancelled, sold_then_cancelled), (standing, sale)
+    cm, mc, m = (endgame(after_sale(*sold)) for sold in sales)
+    c, none = (endgame(untouched(board)) for board in (cancelled, standing))
     openings = F.least(F.greatest(none, c), F.greatest(m, mc)), F.least(c, cm)
-    return [*steps, {"risk_score": F.greatest(*openings, unfused(F.lit(None).cast("double")))}]
+    return [*steps, *plays, {"risk_score": F.greatest(*openings)}]

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from tapewatch.functions.arrays import let
 from tapewatch.functions.book import BID
-from tapewatch.functions.game import Noise, known_rank, rank_of
+from tapewatch.functions.game import BEYOND, Noise, known_rank, rank_of
 from tapewatch.functions.numbers import TICK_ORIGIN, TICKS_PER_UNIT, to_ticks
-from tapewatch.functions.steps import Step, unfused
+from tapewatch.functions.steps import Listed, Step, Unrolled
 
 # Where a noise order is priced: in a band relative to its side's best price, or in a fixed band
 # if that side is empty.
@@ -25,6 +25,8 @@ _TICKS_PER_TENTH = TICKS_PER_UNIT // 10
 UNROLLED_ORDERS = 8
 # So many of them fit into one generated method.
 _FUSED_ORDERS = 2
+# The rank of a whole tenth ends in seven zero bits, so it can carry the order's turn through a sort.
+_TURN_BITS = 127
 
 # What becomes of an order. One that is missing, or has no side, joins neither.
 _JOINS_BIDS, _JOINS_ASKS, _JOINS_NEITHER, _CROSSES = range(4)
@@ -111,22 +113,34 @@ def _placed_in_a_loop(quotes: Quotes, entries: Column, orders: Column) -> Column
     return F.aggregate(orders, state(quotes, entries), place)
 
 
+def _in_priority(ranks: list[Column], noise: Column, sort: Step, split: Step) -> list[Unrolled]:
+    """A side's ranks and lots in order of priority, from ``ranks`` in turn that are null unless the order joins it."""
+    keys = (F.coalesce(rank.bitwiseOR(turn), F.lit(BEYOND)) for turn, rank in enumerate(ranks))
+    in_priority = sort(F.sort_array(F.array(*keys)))
+    keys = Unrolled([F.get(in_priority, place) for place in range(len(ranks))])
+    return [
+        keys.map(lambda key, _: F.when(key != BEYOND, key.bitwiseAND(~_TURN_BITS))).computed_by(split),
+        keys.map(lambda key, _: F.get(noise, key.bitwiseAND(_TURN_BITS).cast("int"))["volume"]).computed_by(split),
+    ]
+
+
 def placed_noise(quotes: Quotes, noise: Column, longest: int) -> Placement:
     """Place the orders of ``noise``, which are ``longest`` at most.
 
     Each order is priced off the quotes before it, and skipped if it would cross.
     """
-    steps, fates, entries = [], [], []
+    steps, fates, prices, entries = [pick := Step("pick")], [], [], []
     for turn in range(min(max(longest, 1), UNROLLED_ORDERS)):
-        steps += (Step(f"{name}_{turn}") for name in ("pick", "draw", "round", "judge", "quote"))
-        pick, draw, round_off, judge, requote = steps[-5:]
+        steps.append(draw := Step(f"draw_{turn}", fused=turn % _FUSED_ORDERS > 0))
+        steps += (Step(f"{name}_{turn}", fused=True) for name in ("round", "judge", "quote"))
+        round_off, judge, requote = steps[-3:]
         order = F.get(noise, turn)
         is_bid = pick(order["side"] == BID)
         tenths = round_off(_nearest_tenths(draw(_drawn_price(quotes, is_bid, pick(order["u"])))))
         ticks, fate = judge(_ticks(tenths)), judge(_fate(quotes, is_bid, _ticks(tenths)))
-        quotes = _quotes_after(quotes, fate, ticks, tenths)
-        quotes = Quotes(*map(requote, quotes if (turn + 1) % _FUSED_ORDERS else map(unfused, quotes)))
+        quotes = Quotes(*map(requote, _quotes_after(quotes, fate, ticks, tenths)))
         fates.append(fate)
+        prices.append(ticks)
         entries.append(_entry(fate, F.lit(turn), ticks, order["volume"]))
 
     entries, is_looped = F.array(*entries), longest > UNROLLED_ORDERS
@@ -143,10 +157,19 @@ def placed_noise(quotes: Quotes, noise: Column, longest: int) -> Placement:
     def ticks_of(entry: Column) -> Column:
         return F.when(entry["fate"] == _JOINS_BIDS, -1).otherwise(1) * known_rank(entry["rank"])
 
-    steps.append(split := Step("split"))
-    in_priority, bids = F.sort_array(entries), count(_JOINS_BIDS)
-    sides = (F.lit(1), bids), (bids + 1, count(_JOINS_ASKS))
-    arrays = (split(F.slice(in_priority[name], *side)) for side in sides for name in ("rank", "lots"))
-    placed = Noise(split(unfused(F.array_size(noise) - count(_CROSSES))), *arrays)
+    def ranks(side: int, sign: int) -> list[Column]:
+        return [F.when(fate == side, rank_of(ticks, sign)) for fate, ticks in zip(fates, prices)]
+
+    steps.append(sort := Step("sort"))
+    if is_looped:
+        in_priority, bids = F.sort_array(entries), count(_JOINS_BIDS)
+        spans = (F.lit(1), bids), (bids + 1, count(_JOINS_ASKS))
+        sides = [Listed(sort(F.slice(in_priority[name], *span))) for span in spans for name in ("rank", "lots")]
+    else:
+        sides = []
+        for side, sign in (_JOINS_BIDS, -1), (_JOINS_ASKS, 1):
+            steps.append(split := Step(f"split_{side}"))
+            sides += _in_priority(ranks(side, sign), noise, sort, split)
+    placed = Noise(sort(F.array_size(noise) - count(_CROSSES)), *sides)
     in_turn = F.filter(entries, lambda entry: (entry["fate"] != _CROSSES) & (entry["turn"] < F.size(noise)))
     return Placement(steps, placed, F.transform(in_turn, ticks_of), quotes)

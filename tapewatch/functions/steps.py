@@ -1,16 +1,24 @@
 """Long calculations, laid out as a chain of projections that Spark and the JVM both compile."""
 
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from itertools import accumulate
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tapewatch.functions.arrays import let
-
 
 class Step(dict[str, Column]):
-    """The columns of one projection."""
+    """The columns of one projection.
 
-    def __init__(self, name: str):
+    Spark fuses neighbouring projections into one method, and the JVM only interprets a long one. So a step that is
+    not ``fused`` begins with a generator of one row. That starts a new method, and no row is copied on the way there.
+    """
+
+    def __init__(self, name: str, fused: bool = False):
         self._name = name
+        if not fused:
+            self(F.explode(F.lit([0])))
 
     def __call__(self, value: Column) -> Column:
         """Have this step compute ``value``, and return the column in which later steps find it."""
@@ -18,10 +26,55 @@ class Step(dict[str, Column]):
         return F.col(name)
 
 
-def unfused(value: Column) -> Column:
-    """A nullable ``value``, in a form that has its projection compiled by itself, as many short methods.
+@dataclass(frozen=True)
+class Unrolled:
+    """A handful of whole numbers, each in a column of its own. A row that has fewer leaves the last ones null."""
 
-    Spark fuses neighbouring projections into one method, and the JVM only interprets a long one. A projection with
-    an array function is never fused, even if, as here, that function has nothing to do.
-    """
-    return F.coalesce(value, let(F.lit(None), lambda nothing: nothing))
+    values: Sequence[Column]
+
+    @property
+    def array(self) -> Column:
+        return F.array(*self.values)
+
+    def map(self, function: Callable[[Column, Column], Column]) -> "Unrolled":
+        """``function(value, place)`` of each, with places counted from 0."""
+        return Unrolled([function(value, F.lit(place)) for place, value in enumerate(self.values)])
+
+    def computed_by(self, step: Step) -> "Unrolled":
+        return Unrolled([*map(step, self.values)])
+
+    def totals(self) -> Column:
+        """An array of 0 and the sum up to each value."""
+        return F.array(F.lit(0), *accumulate(self.values))
+
+    def count_below(self, limit: Column) -> Column:
+        """How many of these rising values are less than ``limit``; none if that is null."""
+        count = F.when(self.values[-1] < limit, len(self.values))
+        for place in reversed(range(len(self.values) - 1)):
+            count = count.when(self.values[place] < limit, place + 1)
+        return count.otherwise(0)
+
+
+@dataclass(frozen=True)
+class Listed:
+    """Like ``Unrolled``, for an array of any length. Spark interprets its ``map`` and its ``totals``."""
+
+    array: Column
+
+    def map(self, function: Callable[[Column, Column], Column]) -> "Listed":
+        return Listed(F.transform(self.array, function))
+
+    def computed_by(self, step: Step) -> "Listed":
+        return Listed(step(self.array))
+
+    def totals(self) -> Column:
+        start = F.array(F.lit(0)).cast("array<bigint>")
+        return F.aggregate(self.array, start, lambda sums, more: F.array_append(sums, F.element_at(sums, -1) + more))
+
+    def count_below(self, limit: Column) -> Column:
+        known = F.coalesce(limit, F.lit(0))
+        place = F.array_position(F.sort_array(F.concat(self.array, F.array(known))), known).cast("int")
+        return F.when(F.get(self.array, 0) < limit, place - 1).otherwise(0)
+
+
+Numbers = Unrolled | Listed

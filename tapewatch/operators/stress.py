@@ -98,11 +98,16 @@ def _placement(longest: int) -> Placement:
 
 
 @cache
-def _game() -> list[dict[str, Column]]:
-    return game_steps(F.col("_book"), Noise(*(F.col(f"_{name}") for name in Noise._fields)), F.col("market_volume"))
+def _game(longest: int) -> list[dict[str, Column]]:
+    return game_steps(F.col("_book"), _placement(longest).noise, F.col("market_volume"))
 
 
-def _named(values: Noise | Quotes) -> list[Column]:
+@cache
+def _undisturbed_game() -> list[dict[str, Column]]:
+    return game_steps(F.col("_book"), Noise.none(), F.col("_reach"))
+
+
+def _named(values: Quotes) -> list[Column]:
     return [value.alias(f"_{name}") for name, value in values._asdict().items()]
 
 
@@ -125,9 +130,8 @@ def dealt_out(books: DataFrame, keys: Sequence[str], count: int, grid: ScenarioG
 def stress_scores(books: DataFrame, keys: Sequence[str], grid: ScenarioGrid) -> DataFrame:
     """The ``risk_score`` of every book under every runnable scenario."""
     placed = _placement(grid.longest)
-    pairs = _after(placed.steps, _under_each_scenario(books, keys, grid))
-    played = _after(_game(), pairs.select(*keys, "scenario_id", "market_volume", "_book", *_named(placed.noise)))
-    return played.select(*keys, "scenario_id", "risk_score", "market_volume", F.col("_count").alias("noise_orders"))
+    played = _after([*placed.steps, *_game(grid.longest)], _under_each_scenario(books, keys, grid))
+    return played.select(*keys, "scenario_id", "risk_score", "market_volume", placed.noise.count.alias("noise_orders"))
 
 
 def perturbed_books(books: DataFrame, keys: Sequence[str], grid: ScenarioGrid) -> DataFrame:
@@ -147,10 +151,7 @@ def perturbed_books(books: DataFrame, keys: Sequence[str], grid: ScenarioGrid) -
 def adversarial_risk(books: DataFrame, keys: Sequence[str], market_volume: Column) -> DataFrame:
     """The ``risk_score`` of each book as it stands, against a sale of its own ``market_volume``."""
     sized = with_suspect(books).withColumn("_reach", market_volume.cast("long"))
-    no_noise = Noise(F.lit(0), *[F.slice(F.array(F.lit(0).cast("long")), 1, 0)] * 4)
-    undisturbed = F.struct(F.col("_reach").alias("market_volume"), *_named(no_noise))
-    prepared = sized.select(*keys, "_reach", _book()).select("*", F.inline(F.array(undisturbed)))
-    return _after(_game(), prepared).select(*keys, "risk_score")
+    return _after(_undisturbed_game(), sized.select(*keys, "_reach", _book())).select(*keys, "risk_score")
 
 
 def _under_each_scenario(books: DataFrame, keys: Sequence[str], grid: ScenarioGrid) -> DataFrame:
