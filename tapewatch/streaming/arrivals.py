@@ -3,7 +3,7 @@
 import heapq
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
-from itertools import chain
+from itertools import chain, islice
 from operator import itemgetter
 from tempfile import TemporaryFile
 from typing import NamedTuple
@@ -16,6 +16,9 @@ from tapewatch.kernels.folding import as_tuples
 RUN_BYTES = 8 << 20
 _PAGE_ROWS = 128
 
+# The runs share this many unpacked rows while they are merged, so more runs take less of a page each.
+_MERGE_ROWS = 2_048
+
 
 class Arrivals(NamedTuple):
     """Sorted ``rows``, which can be read once, and the ``last`` of them, if there are any."""
@@ -28,25 +31,48 @@ class Arrivals(NamedTuple):
 def in_order(tables: Iterable[pa.Table], order: Sequence[str]) -> Iterator[Arrivals]:
     """The rows of all ``tables``, for the duration of the block. Those that are equal in ``order`` stay as they came."""
     runs = (run.sort_by([(name, "ascending") for name in order]) for run in _gathered(tables))
-    first, second = next(runs, None), next(runs, None)
-    if second is None:
-        yield Arrivals(iter(()), None) if first is None else Arrivals(as_tuples(first), _last_row(first))
+    ahead = list(islice(runs, 2))
+    if len(ahead) < 2:
+        yield Arrivals(as_tuples(ahead[0]), _last_row(ahead[0])) if ahead else Arrivals(iter(()), None)
         return
-    key, pages, lasts = itemgetter(*map(first.column_names.index, order)), [], []
+    schema, runs = ahead[0].schema, chain(_handed_over(ahead), runs)
+    key = itemgetter(*map(schema.names.index, order))
     with TemporaryFile() as file:
-        with pa.ipc.new_file(file, first.schema) as writer:
-            for run in chain((first, second), runs):
-                written = writer.stats.num_record_batches
-                writer.write_table(run, _PAGE_ROWS)
-                pages.append(range(written, writer.stats.num_record_batches))
-                lasts.append(_last_row(run))
-        stored = pa.ipc.open_file(file)
+        with pa.ipc.new_file(file, schema) as writer:
+            pages, last = _write_runs(runs, writer, key)
+        # A worker outlives its task, and would keep what the sorting took.
+        pa.default_memory_pool().release_unused()
+        stored, share = pa.ipc.open_file(file), max(1, _MERGE_ROWS // len(pages))
+
+        def unpacked(number: int, start: int) -> list[tuple]:
+            part = stored.get_batch(number)[start : start + share]
+            return list(as_tuples(pa.Table.from_batches([part]))) if len(part) else []
 
         def read(numbers: range) -> Iterator[tuple]:
             for number in numbers:
-                yield from as_tuples(pa.Table.from_batches([stored.get_batch(number)]))
+                for start in range(0, _PAGE_ROWS, share):
+                    yield from unpacked(number, start)
+
+        yield Arrivals(heapq.merge(*map(read, pages), key=key), last)
+
+
+def _handed_over(tables: list[pa.Table]) -> Iterator[pa.Table]:
+    while tables:
+        yield tables.pop(0)
+
 
-        yield Arrivals(heapq.merge(*map(read, pages), key=key), max(reversed(lasts), key=key))
+def _write_runs(
+    runs: Iterable[pa.Table], writer: pa.ipc.RecordBatchFileWriter, key: itemgetter
+) -> tuple[list[range], tuple]:
+    """The numbers of each run's pages, and the row that comes last of all."""
+    pages, last = [], None
+    for run in runs:
+        written = writer.stats.num_record_batches
+        writer.write_table(run, _PAGE_ROWS)
+        pages.append(range(written, writer.stats.num_record_batches))
+        end = _last_row(run)
+        last = max(end, last or end, key=key)
+    return pages, last
 
 
 def _gathered(tables: Iterable[pa.Table]) -> Iterator[pa.Table]:

@@ -1,6 +1,7 @@
 """A symbol's share of a micro-batch is put in order and applied without being held in memory whole."""
 
 import random
+import tracemalloc
 from datetime import timedelta
 from operator import itemgetter
 
@@ -43,6 +44,25 @@ def test_sorting_holds_a_small_part_of_its_input(monkeypatch):
     assert max(held) < 8 << 20
 
 
+def test_merging_many_runs_holds_no_more_than_merging_few(monkeypatch):
+    monkeypatch.setattr(arrivals, "RUN_BYTES", 1)
+
+    def held_by(runs):
+        parts = ({"seq": range(run, 200 * runs, runs), "event": ["x" * 1_000] * 200} for run in range(runs))
+        before = pa.total_allocated_bytes()
+        tracemalloc.start()
+        try:
+            with arrivals.in_order(map(pa.table, parts), ["seq"]) as arrived:
+                first, _ = next(arrived.rows)
+                held = tracemalloc.get_traced_memory()[0] + pa.total_allocated_bytes() - before
+                assert [first, *(seq for seq, _ in arrived.rows)] == list(range(200 * runs))
+        finally:
+            tracemalloc.stop()
+        return held
+
+    assert held_by(160) < 1.5 * held_by(20)
+
+
 def drained(spark, tmp_path, operator, events, handle):
     (tmp_path / "in").mkdir()
     write_table(tmp_path / "in/0.parquet", DEPTH_EVENTS, events)
