@@ -18,7 +18,10 @@ from pyspark.sql.types import StructType
 
 from tapewatch.sources.task_files import arrow_location
 
-_ARROW_ROWS = 8_192
+_ARROW_ROWS = 2_048
+
+# Without a buffer Arrow loads each column of a row group whole, and row groups grow with the table.
+_READ_OPTIONS = {"buffer_size": 256 << 10, "pre_buffer": False, "coerce_int96_timestamp_unit": "us"}
 
 # Spark names a file by its partition, and by its place among the files of that partition.
 _PART_FILE = re.compile(r"part-(\d+)-.*\bc(\d+)\..*parquet")
@@ -85,7 +88,7 @@ class SortedTableReader(DataSourceStreamReader):
 
     def read(self, partition: _Slice) -> Iterator[pa.RecordBatch]:
         start, stop = partition.start, partition.stop
-        with pq.ParquetFile(partition.file, filesystem=self._system, coerce_int96_timestamp_unit="us") as file:
+        with pq.ParquetFile(partition.file, filesystem=self._system, **_READ_OPTIONS) as file:
             for batch in file.iter_batches(_ARROW_ROWS, [partition.row_group], use_threads=False):
                 if start < len(batch):
                     yield batch[max(start, 0) : stop].cast(self._schema)
