stream_depth_books: fetch copies without shuffling the batch

Symptom: stream_depth_books wrote and read 298 MB of shuffle for 27 MB of depth events.
Evidence: Each batch sent all its events, whole, through a sort-merge join to fetch about 2,100 copies; that was 104 MB of the shuffle and the largest task.
Fix: Store and count the keys that repeat in a batch, and broadcast them while they are within broadcastRows; a batch with more keeps the shuffled join.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1980 -> 1722 s, shuffle 3.13 -> 1.96 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 0.72 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 419 -> 419 MB; at 6 GB of input CPU 5814 -> 5631 s, shuffle 18.67 -> 11.73 GB, spill 5.76 -> 5.76 GB, read 4.16 -> 4.16 GB, longest task 22 -> 18 s, peak JVM execution memory of a task 973 -> 973 MB; with hot keys, at 1 GB of input CPU 1655 -> 1656 s, shuffle 3.13 -> 1.96 GB, spill 0.00 -> 0.00 GB, read 0.72 -> 0.72 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 419 -> 419 MB.

@@ -9,7 +9,7 @@ The books lie in the job's checkpoint folder, under the number of the batch that
 retried batch, finds them as they were. They keep all their levels and never expire.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -81,6 +81,20 @@ class OpenBooks:
         self._table.upsert(replayed.where(F.col("bids").isNotNull()).select(*self._columns), self._batch_id)
 
 
+def _unapplied(arrived: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The ``columns`` and ``reason`` of the stored rows that have a reason, or that repeat an earlier ``_row``.
+
+    Copies are found by their keys alone. The events stay where they are, unless more keys repeat in one batch than
+    may be broadcast.
+    """
+    fresh = arrived.where(F.col("reason").isNull())
+    keys = fresh.groupBy(*EVENT_KEY).agg(F.min("_row").alias("_first"), F.count("*").alias("_copies"))
+    copied, seen = observed_checkpoint(keys.where("_copies > 1").drop("_copies"))
+    copies = fresh.join(broadcast_if_small(copied, seen.rows), EVENT_KEY).where("_row != _first")
+    behind = arrived.where(F.col("reason").isNotNull()).select(*columns, "reason")
+    return copies.select(*columns, F.lit(REPEATED).alias("reason")).union(behind)
+
+
 @dataclass(frozen=True)
 class InSequence:
     """Applies batches in which each symbol's events first arrive in order of batch, and in any order within one.
@@ -103,13 +117,10 @@ class InSequence:
         arrived = arrived.withColumns({"reason": behind, "_row": F.monotonically_increasing_id()})
         arrived, received = observed_checkpoint(arrived)
 
-        fresh = arrived.where(F.col("reason").isNull())
-        copied = fresh.groupBy(*EVENT_KEY).agg(F.min("_row").alias("_first"), F.count("*").alias("_copies"))
-        copies = fresh.join(copied.where("_copies > 1"), EVENT_KEY).where("_row != _first")
-        unapplied = copies.select(*batch.columns, F.lit(REPEATED).alias("reason"))
-        unapplied = unapplied.union(arrived.where(F.col("reason").isNotNull()).select(*unapplied.columns))
         (replayed, applied), (unapplied, set_aside) = concurrently(
-            spark, lambda: books.advance(self.encode(fresh)), lambda: observed_checkpoint(unapplied.hint("rebalance"))
+            spark,
+            lambda: books.advance(self.encode(arrived.where(F.col("reason").isNull()))),
+            lambda: observed_checkpoint(_unapplied(arrived, batch.columns).hint("rebalance")),
         )
         BatchCounts(batch_id, received.rows, applied, set_aside.rows).record(spark, self.output_dir)
 
