@@ -84,7 +84,12 @@ def _differs_from_next(batch: pa.RecordBatch, following: pa.RecordBatch | None,
 
 def _python_values(column: pa.Array) -> list:
     """Whole numbers, with 0 for null; the sides of depth events become lists of ticks and lots."""
-    return _as_list(pack_entries(column) if pa.types.is_list(column.type) else column.cast(pa.int64()).fill_null(0))
+    return _as_list(_packed(column) if pa.types.is_list(column.type) else column.cast(pa.int64()).fill_null(0))
+
+
+def _packed(sides: pa.ListArray) -> pa.ListArray:
+    """Sides come as text entries, or as whole numbers if they were parsed ahead of a shuffle."""
+    return sides if pa.types.is_integer(sides.type.value_type) else pack_entries(sides)
 
 
 def _as_list(column: pa.Array) -> list:

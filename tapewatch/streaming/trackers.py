@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tapewatch.kernels.books import LevelBook, OrderBook
 from tapewatch.operators import wash
 from tapewatch.operators.books import CAPTURE_ORDER, captured_books, stored_snapshots, with_risk_score
-from tapewatch.operators.depth import EVENT_KEY
+from tapewatch.operators.depth import EVENT_KEY, packed_events
 from tapewatch.operators.depth_replay import describe_books
 from tapewatch.operators.execution import concurrently, lookup_table
 from tapewatch.operators.ladders import merge_published_levels
@@ -85,8 +85,9 @@ def drain_backlog(
         progress = by_symbol.agg(F.count("*").alias("events"), F.max("seq").alias("last_seq"), *closing)
         table.append(with_quoted_prices(progress), batch_id)
 
-    events = DEPTH_EVENTS.read(spark, backlog_path).dropDuplicates(EVENT_KEY)
-    playback = play_by_sequence(events, f"{checkpoint_dir}/backlog", max_events)
+    # Every event goes through three shuffles, so it takes only what a book needs, as numbers and not as text.
+    events = packed_events(DEPTH_EVENTS.read(spark, backlog_path).select("symbol", *LevelBook.INPUTS))
+    playback = play_by_sequence(events.dropDuplicates(EVENT_KEY), f"{checkpoint_dir}/backlog", max_events)
     apply = InSequence(LevelBook, publish, table_dir, checkpoint_dir)
     return for_each_batch(playback.source, apply, checkpoint_dir, playback)
 

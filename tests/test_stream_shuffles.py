@@ -2,16 +2,18 @@
 
 from collections import Counter
 from datetime import timedelta
+from decimal import Decimal
 
 import pytest
 
 from tapewatch import settings
+from tapewatch.operators.depth_replay import replay_depth
 from tapewatch.sources.storage import session_settings
 from tapewatch.sources.tables import DEPTH_EVENTS
 from tapewatch.streaming import sequenced, trackers
 from tapewatch.streaming.books import REPEATED, unapplied_events
-from tests.support.folders import assert_same, limits, only, rows_of
-from tests.support.made_up import START, write_table
+from tests.support.folders import assert_same, by_key, limits, only, rows_of
+from tests.support.made_up import ODD_ENTRIES, START, write_table
 
 
 def event(symbol, seq, second=0, **more):
@@ -64,3 +66,44 @@ def test_null_keys_and_an_empty_batch_set_nothing_aside(spark, record_books):
     applied = Counter((row["symbol"], row["seq"]) for row in rows_of(spark.read.parquet(output)))
     assert applied == {("a", None): 2, ("a", 1): 1}
     assert unapplied_events(spark, output).isEmpty()
+
+
+@pytest.fixture
+def drain(spark, tmp_path):
+    """Drains a backlog of these events, and returns its rows of progress in running order."""
+
+    def run(events, max_events):
+        write_table(backlog := tmp_path / "backlog.parquet", DEPTH_EVENTS, events)
+        trackers.drain_backlog(spark, str(backlog), f"{tmp_path}/out", f"{tmp_path}/checkpoint", max_events)
+        return rows_of(spark.read.parquet(f"{tmp_path}/out").orderBy("batch_no"))
+
+    return run
+
+
+def test_a_backlog_is_pruned_and_parsed_once_before_its_first_shuffle(drain, monkeypatch):
+    play, plans = trackers.play_by_sequence, []
+
+    def noting(events, *arguments):
+        plans.append(events._jdf.queryExecution().executedPlan().toString())
+        return play(events, *arguments)
+
+    monkeypatch.setattr(trackers, "play_by_sequence", noting)
+    (progress,) = drain([event("a", 1), event("a", 1)], 5)
+    assert (progress["events"], progress["best_bid"], progress["ask_total"]) == (1, Decimal(10), 200)
+    after_shuffle, before_shuffle = plans[0].split("Exchange")
+    assert "ArrowEvalPython" in before_shuffle and "Python" not in after_shuffle
+    assert not any(name in plans[0] for name in ("logged_at", "event_type", "event_ms", "label"))
+
+
+@pytest.mark.parametrize("hot_rows", [500_000, 4], ids=["whole", "in_ranges"])
+def test_odd_events_in_a_backlog_give_the_books_of_a_batch_replay(spark, tmp_path, drain, hot_rows):
+    # The entries are made up for the test, and many are deliberately corrupt.
+    odd = [event("a", seq, bids=[entry], asks=[["30", str(seq)], entry]) for seq, entry in enumerate(ODD_ENTRIES)]
+    sparse = [event("b", 1, bids=None), event("b", 2, bids=[], asks=[None]), event("b", 3, asks=None, is_snapshot=True)]
+    with limits(spark, {settings.HOT_GROUP_ROWS: hot_rows}):
+        progress = drain([*sparse, *odd, *odd[:3], event(None, 1)], len(odd) // 2 + 2)
+    books = replay_depth(DEPTH_EVENTS.read(spark, f"{tmp_path}/backlog.parquet").where("symbol is not null"))
+    books = by_key(rows_of(books), "symbol", "seq")
+    wanted = [books[row["symbol"], row["last_seq"]] for row in progress]
+    assert only(progress, *trackers.PROGRESS_MEASURES) == only(wanted, *trackers.PROGRESS_MEASURES)
+    assert sum(row["events"] for row in progress) == len(books) == len(odd) + len(sparse)
